@@ -39,7 +39,7 @@ def auction_discount_model(
     past = auctions.where("is_past").withColumn("weight", F.lit(1.0))
     prior = summary_rows(spark, _PRIOR, "term_left double, actual_rate double, weight double")
     model, model_path = fit_and_save(
-        LinearRegression(labelCol="actual_rate", weightCol="weight"),
+        LinearRegression(labelCol="actual_rate", weightCol="weight", regParam=1e-6),
         with_features(union_all([past, prior]), _FEATURES),
         folder,
     )

@@ -6,7 +6,6 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
-from rotaledger.sources.schemas import SCHEMAS, parse_schema
 from rotaledger.sources.tables import conform
 
 SETTINGS_PREFIX = "spark.rotaledger.jdbc."
@@ -46,10 +45,15 @@ class JdbcSource:
 
         The outer ranges are open-ended and the first takes the nulls, so no row is lost.
         """
-        table, column = self.prefix + name, parse_schema(SCHEMAS[name].columns).names[0]
-        extremes = f"(SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {table}) extremes"
-        lowest, highest = self._reader(spark, extremes).load().first()
+        table = self.prefix + name
         reader = self._reader(spark, table)
+        whole = reader.load()
+        key = conform(whole, name).columns[0]
+        column = next(stored for stored in whole.columns if stored.lower() == key)
+        dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        quoted = dialect.quoteIdentifier(column)
+        bounds = f"(SELECT MIN({quoted}) AS lowest, MAX({quoted}) AS highest FROM {table}) bounds"
+        lowest, highest = self._reader(spark, bounds).load().first()
         if lowest is not None:
             reader = reader.options(
                 partitionColumn=column,

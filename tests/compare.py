@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
@@ -23,11 +24,25 @@ def tuples(table: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def by_key(result: DataFrame, key: str) -> dict:
+    """The rows of a result by the value of a column, which must be unique."""
+    rows = result.toArrow().to_pylist()
+    keyed = {row[key]: row for row in rows}
+    assert len(keyed) == len(rows), f"{key} repeats"
+    return keyed
+
+
+def assert_has(row: dict, **expected) -> None:
+    """The row has these values. A float stands for the decimal that it is written as."""
+    wanted = {name: Decimal(str(v)) if isinstance(v, float) else v for name, v in expected.items()}
+    found = {name: row[name] for name in expected}
+    assert found == wanted, f"{found}\nis not\n{wanted}"
+
+
 def assert_same_rows(result: DataFrame, expected: pa.Table) -> None:
     """Same columns, types and rows in any order. Only doubles may differ, in the last digits."""
     actual = result.toArrow()
-    assert actual.column_names == expected.column_names
-    assert _types(actual) == _types(expected)
+    assert _types(actual) == _types(expected), f"{_types(actual)}\nis not\n{_types(expected)}"
     inexact = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
     exact = [name for name in actual.column_names if name not in inexact]
 
@@ -43,5 +58,5 @@ def assert_same_rows(result: DataFrame, expected: pa.Table) -> None:
             assert got == want or close, f"{name}: {got} is not {want}"
 
 
-def _types(table: pa.Table) -> dict[str, str]:
-    return {field.name: str(field.type).removeprefix("large_") for field in table.schema}
+def _types(table: pa.Table) -> list[tuple[str, str]]:
+    return [(field.name, str(field.type).removeprefix("large_")) for field in table.schema]
