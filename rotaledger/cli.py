@@ -64,7 +64,7 @@ def parse_parameters(job: Job, assignments: Sequence[str]) -> dict[str, Any]:
     for assignment in assignments:
         name, equals, text = assignment.partition("=")
         if not equals or name not in names:
-            raise ValueError(f"{job.__name__} takes NAME=VALUE for: {', '.join(names) or 'nothing'}")
+            raise ValueError(f"{assignment!r} is not NAME=VALUE with a name among {names}")
         try:
             value = json.loads(text, parse_float=float if types[name] is float else Decimal)
         except json.JSONDecodeError:

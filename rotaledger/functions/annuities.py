@@ -9,8 +9,8 @@ _TOLERANCE = 1e-14
 # With y the logarithm of the growth factor, an installment k periods ahead is worth exp(-k y).
 _COUNT = "(run.last - run.first + 1)"
 _RUN_WORTH = f"""run.amount * exp(-at.y * run.first)
-    * if(at.y = 0, {_COUNT}, expm1(-at.y * {_COUNT}) / expm1(-at.y))"""
-_RUN_MEAN_TIME = f"""if(abs(at.y) * ({_COUNT} - 1) < 1e-6, (run.first + run.last) / 2,
+    * if(run.first = run.last OR at.y = 0, {_COUNT}, expm1(-at.y * {_COUNT}) / expm1(-at.y))"""
+_RUN_MEAN_TIME = f"""if(abs(at.y) * (run.last - run.first) < 1e-6, (run.first + run.last) / 2,
     run.first + 1 / expm1(at.y) - {_COUNT} / expm1(at.y * {_COUNT}))"""
 
 
@@ -27,7 +27,8 @@ def growth_factor(loan: str, repayments: str) -> Column:
     start = f"""array_max(transform({repayments}, run -> greatest(
         ln(run.amount / {loan}) / run.first, ln(run.amount / {loan}) / run.last)))"""
     step = f"""aggregate(
-        transform({repayments}, run -> struct({_RUN_WORTH} AS worth, {_RUN_MEAN_TIME} AS mean_time)),
+        transform({repayments},
+                  run -> struct({_RUN_WORTH} AS worth, {_RUN_MEAN_TIME} AS mean_time)),
         struct(0D AS worth, 0D AS moment),
         (sums, run) -> struct(sums.worth + run.worth AS worth,
                               sums.moment + run.worth * run.mean_time AS moment),

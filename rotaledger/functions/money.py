@@ -9,6 +9,9 @@ from rotaledger.functions import ColumnLike, as_column
 
 DAYS_PER_YEAR = 365
 
+# A generous bound on the relative error of a few floating-point operations.
+_FLOAT_ERROR = 1e-13
+
 Rate = Decimal | float | str
 
 
@@ -35,7 +38,7 @@ def total(amount: ColumnLike, where: ColumnLike | None = None) -> Column:
 
 def net_total(plus: ColumnLike, minus: ColumnLike, where: ColumnLike | None = None) -> Column:
     """Aggregate: one total less another, so a null on one side never cancels the other."""
-    return total(plus, where) - total(minus, where)
+    return total(F.zeroifnull(as_column(plus)) - F.zeroifnull(as_column(minus)), where)
 
 
 def clamp_zero(amount: ColumnLike) -> Column:
@@ -49,27 +52,31 @@ def cap_at(value: ColumnLike, cap: ColumnLike) -> Column:
     return F.when(value > cap, cap).otherwise(value)
 
 
-def divide_to_cents(numerator: ColumnLike, denominator: ColumnLike) -> Column:
-    """A decimal over a whole number, rounded half up to cents; null for a zero denominator.
+def simple_interest(
+    principal: ColumnLike, rate: ColumnLike, days: ColumnLike, parts: ColumnLike = "1"
+) -> Column:
+    """Actual/365 interest on one of `parts` equal parts of the principal; null for zero parts.
 
-    Spark's `/` rounds its own result, and rounding that again can cross a half cent. The
-    quotient cut off after three decimals decides the cent exactly.
+    The result is the exact value rounded half up to cents. Floating point, which is far cheaper,
+    settles the cent wherever its error cannot reach a half; decimals settle the rest.
     """
-    thousandth = F.expr("0.001")
-    divisor = F.nullif(as_column(denominator), F.lit(0)) * thousandth
-    return F.round(F.call_function("div", as_column(numerator), divisor) * thousandth, 2)
+    principal = as_column(principal).cast("decimal(20,6)")
+    rate = as_column(rate).cast("decimal(7,6)")
+    days = as_column(days)
+    divisor = F.nullif(as_column(parts).cast("bigint"), F.lit(0)) * DAYS_PER_YEAR
 
+    cents = principal.cast("double") * rate.cast("double") * days * 100 / divisor
+    nearest = F.rint(cents)
+    is_clear = F.abs(cents - nearest) + F.abs(cents) * _FLOAT_ERROR < 0.5
+    quick = nearest.cast("bigint") * F.expr("0.01")
+    exact = _divide_to_cents(principal * rate * days.cast("decimal(9,0)"), divisor)
+    return F.when(is_clear, quick).otherwise(exact)
 
-def simple_interest(
-    principal: ColumnLike, rate: ColumnLike, days: ColumnLike, parts: ColumnLike = "1"
-) -> Column:
-    """Actual/365 interest on one of `parts` equal parts of the principal, in cents."""
-    product = (
-        as_column(principal).cast("decimal(20,6)")
-        * as_column(rate).cast("decimal(7,6)")
-        * as_column(days).cast("decimal(9,0)")
-    )
-    return divide_to_cents(product, as_column(parts).cast("bigint") * DAYS_PER_YEAR)
+
+def _divide_to_cents(amount: Column, whole_divisor: Column) -> Column:
+    """Spark's `/` rounds, and rounding again could cross a half cent; cutting off cannot."""
+    thousandth = F.expr("0.001")
+    return F.round(F.call_function("div", amount, whole_divisor * thousandth) * thousandth, 2)
 
 
 def round_whole(amount: ColumnLike) -> Column:

@@ -35,8 +35,8 @@ def clean_route(route: ColumnLike) -> Column:
 def route_controller(route: ColumnLike) -> Column:
     """The text before the route's last separator, or all of it without one."""
     text = dotted(route)
-    tail = F.substring_index(text, ".", -1)
-    return F.when(text.contains("."), F.left(text, F.length(text) - F.length(tail) - 1)).otherwise(text)
+    before_dot = F.length(text) - F.length(F.substring_index(text, ".", -1)) - 1
+    return F.when(text.contains("."), F.left(text, before_dot)).otherwise(text)
 
 
 def route_method(route: ColumnLike) -> Column:

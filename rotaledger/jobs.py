@@ -13,13 +13,13 @@ Job = Callable[..., DataFrame]
 
 def jobs_by_subject() -> dict[str, dict[str, Job]]:
     """The jobs that each subject's package exports."""
-    packages = [
-        import_module(f"{plans.__name__}.{subject.name}")
+    packages = {
+        subject.name: import_module(f"{plans.__name__}.{subject.name}")
         for subject in pkgutil.iter_modules(plans.__path__)
-    ]
+    }
     return {
-        package.__name__.rpartition(".")[2]: {name: getattr(package, name) for name in package.__all__}
-        for package in [*packages, streaming]
+        subject: {name: getattr(package, name) for name in package.__all__}
+        for subject, package in {**packages, "streaming": streaming}.items()
     }
 
 

@@ -1,4 +1,10 @@
-"""Which installments of a ticket its receipts cover: the question behind most reports."""
+"""Which installments of a ticket its receipts cover, and since when: the core of most reports.
+
+Installment numbers are cut into pages with a fixed number of slots. Before any shuffle, receipts
+fold into one row per ticket and page, whose size does not depend on how many there are. Pages
+join the tickets first and the group's schedule last, so the largest relation, tickets times
+installments, flows straight into the next step and is never shuffled.
+"""
 
 from functools import reduce
 from operator import or_
@@ -9,11 +15,12 @@ from pyspark.sql import functions as F
 from rotaledger.ledger.payments import covering
 from rotaledger.ledger.terms import TICKET
 from rotaledger.operators.joins import lookup
-from rotaledger.operators.ranges import spread_ranges
 
-# Installment n is bit (n & 63) of word (n >> 6). These are a range's bits in its end words.
-_FROM_START = "shiftleft(-1L, installfrom & 63)"
-_UP_TO_END = "shiftrightunsigned(-1L, 63 - (installto & 63))"
+# A page of flags is the 64 bits of one number; a page of dates is 16 columns.
+_FLAG_SLOTS = 64
+_DATE_SLOTS = 16
+
+_SLOT_BITS = "shiftleft(-1L, first_slot) & shiftrightunsigned(-1L, 63 - last_slot)"
 
 
 def with_coverage(
@@ -24,72 +31,92 @@ def with_coverage(
     `schedule` has `groupid` and `installno`. Each keyword is a condition on receipts and names a
     boolean result column: whether an active receipt that meets it covers the installment. A null
     installment number, or a null in the ticket, is never covered.
-
-    Receipts fold into 64-bit words per ticket before they are shuffled, so a ticket's state has
-    the same size however many receipts it has. The words join the tickets first and the schedule
-    last, so the largest relation, tickets times installments, is never shuffled.
     """
-    schedule = schedule.withColumn("_word", F.expr("coalesce(shiftright(installno, 6), 0)"))
-    words = schedule.select("groupid", "_word").distinct()
-    paid = lookup(
-        tickets.join(words, "groupid"), _paid_words(receipts, words, views), [*TICKET, "_word"]
-    )
-    return (
-        paid.join(schedule, ["groupid", "_word"])
-        .withColumns({name: F.expr(f"bit_get({name}, installno & 63) <=> 1") for name in views})
-        .drop("_word")
-    )
+    seen = receipts.where(reduce(or_, views.values())).withColumns(views)
+    bitmaps = {name: f"if({name}, {_SLOT_BITS}, 0L)" for name in views}
+    lines = _lines(tickets, schedule, seen, _FLAG_SLOTS, "bit_or", bitmaps)
+    slot = _slot("installno", _FLAG_SLOTS)
+    return lines.withColumns({name: F.expr(f"bit_get({name}, {slot}) <=> 1") for name in views})
 
 
-def _paid_words(receipts: DataFrame, words: DataFrame, views: dict[str, Column]) -> DataFrame:
-    """Per ticket and scheduled word, one bitmap of covered installments for each view."""
-    ranges = (
-        covering(receipts)
-        .where(reduce(or_, views.values()))
-        .withColumns(views)
+def with_first_payment(tickets: DataFrame, schedule: DataFrame, receipts: DataFrame) -> DataFrame:
+    """The same pairs with `paid_at`, the date of the earliest covering receipt, or null."""
+    dates = {
+        f"_paid_{slot}": f"if({slot} BETWEEN first_slot AND last_slot, receipt_date, NULL)"
+        for slot in range(_DATE_SLOTS)
+    }
+    lines = _lines(tickets, schedule, receipts, _DATE_SLOTS, "min", dates)
+    choices = " ".join(f"WHEN {slot} THEN {name}" for slot, name in enumerate(dates))
+    paid_at = F.expr(f"CASE {_slot('installno', _DATE_SLOTS)} {choices} END")
+    return lines.withColumn("paid_at", paid_at).drop(*dates)
+
+
+def covered_ranges(receipts: DataFrame) -> DataFrame:
+    """A few ranges per ticket that cover just what all its receipts do. They may still overlap."""
+
+    def slots_of(bits: str) -> str:
+        return f"filter(sequence(0, length(bin(bits)) - 1), slot -> bit_get({bits}, slot) = 1)"
+
+    starts = slots_of("bits & ~shiftleft(bits, 1)")
+    ends = slots_of("bits & ~shiftrightunsigned(bits, 1)")
+    return (
+        _spans(receipts, _FLAG_SLOTS, "bit_or", {"bits": _SLOT_BITS})
+        .selectExpr("*", f"inline(arrays_zip({starts}, {ends})) AS (first_slot, last_slot)")
         .selectExpr(
             *TICKET,
-            *views,
-            "shiftright(installfrom, 6) AS first_word",
-            "shiftright(installto, 6) AS last_word",
-            f"{_FROM_START} & if(first_word = last_word, {_UP_TO_END}, -1L) AS head",
-            f"{_UP_TO_END} AS tail",
-        )
-    )
-    spans = ranges.groupBy(*TICKET, "first_word", "last_word").agg(
-        *(
-            F.expr(f"bit_or(if({name}, {end}, 0L)) AS {name}_{end}")
-            for name in views
-            for end in ("head", "tail")
+            f"first_page * {_FLAG_SLOTS} + first_slot AS installfrom",
+            f"last_page * {_FLAG_SLOTS} + last_slot AS installto",
         )
     )
-    bitmaps = (
-        F.expr(
-            f"""bit_or(CASE WHEN _word = first_word THEN {name}_head
-                            WHEN _word = last_word THEN {name}_tail
-                            WHEN {name}_head != 0 THEN -1L END) AS {name}"""
-        )
-        for name in views
-    )
-    return (
-        spans.join(words, "groupid")
-        .where("_word BETWEEN first_word AND last_word")
-        .groupBy(*TICKET, "_word")
-        .agg(*bitmaps)
-    )
 
 
-def receipt_installments(receipts: DataFrame, schedule: DataFrame) -> DataFrame:
-    """One row per active receipt and `installno` it covers, complete for scheduled numbers."""
-    return spread_ranges(
-        covering(receipts), schedule, ["groupid"], "installno", "installfrom", "installto"
+def _page(number: str, slots: int) -> str:
+    return f"shiftright({number}, {slots.bit_length() - 1})"
+
+
+def _slot(number: str, slots: int) -> str:
+    return f"({number} & {slots - 1})"
+
+
+def _lines(
+    tickets: DataFrame,
+    schedule: DataFrame,
+    receipts: DataFrame,
+    slots: int,
+    fold: str,
+    cells: dict[str, str],
+) -> DataFrame:
+    """Tickets times schedule rows, each with the folded cells of its page."""
+    schedule = schedule.selectExpr("*", f"coalesce({_page('installno', slots)}, 0) AS _page")
+    pages = schedule.select("groupid", "_page").distinct()
+    folded = (
+        _spans(receipts, slots, fold, cells)
+        .join(pages, "groupid")
+        .where("_page BETWEEN first_page AND last_page")
+        .groupBy(*TICKET, "_page")
+        .agg(*(F.expr(f"{fold}({name}) AS {name}") for name in cells))
     )
+    paged = lookup(tickets.join(pages, "groupid"), folded, [*TICKET, "_page"])
+    return paged.join(schedule, ["groupid", "_page"]).drop("_page")
 
 
-def first_payments(receipts: DataFrame, schedule: DataFrame) -> DataFrame:
-    """`paid_at` per ticket and installment: the date of its earliest covering receipt."""
+def _spans(receipts: DataFrame, slots: int, fold: str, cells: dict[str, str]) -> DataFrame:
+    """Per ticket and span of pages, the aggregate `fold` of each cell.
+
+    A range has up to three pieces: its first page, its last page and the full pages between, which
+    stay one piece even for `1..9999`. Cells are SQL over a piece's `first_slot` and `last_slot`.
+    """
+    head, tail = _page("installfrom", slots), _page("installto", slots)
     return (
-        receipt_installments(receipts.where("receipt_date IS NOT NULL"), schedule)
-        .groupBy(*TICKET, "installno")
-        .agg(F.min("receipt_date").alias("paid_at"))
+        covering(receipts)
+        .selectExpr("*", f"explode(sequence(0, least({tail} - {head}, 2))) AS piece")
+        .selectExpr(
+            "*",
+            f"CASE piece WHEN 0 THEN {head} WHEN 1 THEN {tail} ELSE {head} + 1 END AS first_page",
+            f"CASE piece WHEN 0 THEN {head} WHEN 1 THEN {tail} ELSE {tail} - 1 END AS last_page",
+            f"if(piece = 0, {_slot('installfrom', slots)}, 0) AS first_slot",
+            f"if(last_page = {tail}, {_slot('installto', slots)}, {slots - 1}) AS last_slot",
+        )
+        .groupBy(*TICKET, "first_page", "last_page")
+        .agg(*(F.expr(f"{fold}({cell}) AS {name}") for name, cell in cells.items()))
     )

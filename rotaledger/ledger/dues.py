@@ -8,10 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rotaledger.functions.dates import Moment, dated_by
-from rotaledger.ledger.coverage import first_payments, with_coverage
+from rotaledger.ledger.coverage import with_coverage, with_first_payment
 from rotaledger.ledger.roster import holder_rows, in_groups
-from rotaledger.ledger.terms import ACTIVE, TICKET
-from rotaledger.operators.joins import lookup
+from rotaledger.ledger.terms import ACTIVE
 from rotaledger.sources.tables import Tables
 
 
@@ -35,9 +34,7 @@ def debtors(tables: Tables, holders: DataFrame | None = None) -> DataFrame:
 
 def dues(tables: Tables, holders: DataFrame | None = None) -> DataFrame:
     """Every due with `due_at` and `paid_at`, which is null if it was never paid."""
-    schedule = due_schedule(tables)
-    owed = debtors(tables, holders).join(schedule, "groupid")
-    return lookup(owed, first_payments(tables.receipts, schedule), [*TICKET, "installno"])
+    return with_first_payment(debtors(tables, holders), due_schedule(tables), tables.receipts)
 
 
 def open_dues(tables: Tables, as_of: Moment, holders: DataFrame | None = None) -> DataFrame:

@@ -63,47 +63,63 @@ def unpaid_plan(tickets: DataFrame, tables: Tables, as_of: Moment) -> DataFrame:
 
 
 def with_payout_marks(tickets: DataFrame, tables: Tables) -> DataFrame:
-    """Add what `distinct_fees` needs to know of a ticket's active payouts, of any date.
+    """Add what `with_late_fees` needs to know of a ticket's active payouts, of any date.
 
     A payout puts the installments after the one it is booked on at the prized rate. However many
     there are, only the lowest and highest of those numbers matter, and whether one has none.
     """
+    all_numbered = F.expr("every(installment_no IS NOT NULL)")
     marks = payouts_by(tables).groupBy(*TICKET).agg(
         F.min("installment_no").alias("first_payout_no"),
-        F.expr("if(every(installment_no IS NOT NULL), max(installment_no), NULL) AS last_payout_no"),
+        F.when(all_numbered, F.max("installment_no")).alias("last_payout_no"),
     )
     return lookup(tickets, marks, TICKET)
 
 
-def distinct_fees(policy: Column, days: Column) -> Column:
-    """The one or two different fees that a ticket's payouts yield for an unpaid estimate."""
+def with_late_fees(lines: DataFrame, policy: Column, cutoff: Column) -> DataFrame:
+    """Add `days_late` and `late_fee` to unpaid estimates that carry their ticket's payout marks.
+
+    Where the payouts yield two different fees, the line is repeated with `fee_no` 0 and 1.
+    """
     charged = (policy.mode == "Y") | ((policy.mode == "N") & F.expr("late_interest_option = 'Y'"))
 
-    def fee(rate: Column) -> Column:
-        return F.when(charged, round_whole(simple_interest("share", rate, days))).otherwise(0)
+    def fee(rate: str) -> Column:
+        interest = simple_interest("share", rate, "days_late")
+        return F.when(charged, round_whole(interest)).otherwise(0)
 
-    prized, regular = fee(policy.prized_rate), fee(policy.regular_rate)
-    return (
-        F.when(F.expr("installno > last_payout_no"), F.array(prized))
-        .when(F.expr("installno > first_payout_no"), F.array_distinct(F.array(prized, regular)))
-        .otherwise(F.array(regular))
+    def rate_after(mark: str) -> Column:
+        is_prized = F.expr(f"installno > {mark}")
+        return F.when(is_prized, policy.prized_rate).otherwise(policy.regular_rate)
+
+    rated = lines.withColumns(
+        {
+            "days_late": days_between("auctiondate", cutoff),
+            "rate": rate_after("last_payout_no"),
+            "other_rate": rate_after("first_payout_no"),
+        }
+    )
+    return rated.withColumns(
+        {"fee": fee("rate"), "other_fee": F.when(F.expr("other_rate != rate"), fee("other_rate"))}
+    ).selectExpr(
+        "* EXCEPT (rate, other_rate, fee, other_fee)",
+        "posexplode(if(other_fee != fee, array(fee, other_fee), array(fee))) AS (fee_no, late_fee)",
     )
 
 
 def unpaid_plan_with_fees(
     tickets: DataFrame, tables: Tables, as_of: Moment, policy: FeePolicy
 ) -> DataFrame:
-    """`unpaid_plan` with `days_late`, and with each line repeated per distinct `late_fee`."""
-    return (
-        unpaid_plan(with_payout_marks(tickets, tables), tables, as_of)
-        .withColumn("days_late", days_between("auctiondate", instant(as_of)))
-        .withColumn("late_fee", F.explode(distinct_fees(policy.as_column(), F.col("days_late"))))
-    )
+    """`unpaid_plan` with each line once per distinct `late_fee`."""
+    lines = unpaid_plan(with_payout_marks(tickets, tables), tables, as_of)
+    return with_late_fees(lines, policy.as_column(), instant(as_of))
 
 
-def holder_arrears(tickets: DataFrame, lines: DataFrame, tables: Tables, as_of: Moment) -> DataFrame:
+def holder_arrears(
+    tickets: DataFrame, lines: DataFrame, tables: Tables, as_of: Moment
+) -> DataFrame:
     """Per ticket row: the sums of its unpaid lines, and `arrear`, what its account cannot meet."""
-    summed = [name for name in ("amount", "balance", "dividend", "late_fee") if name in lines.columns]
+    amounts = ("amount", "balance", "dividend", "late_fee")
+    summed = [name for name in amounts if name in lines.columns]
     funds = lookup(tickets, account_balances_at(tables, as_of), ACCOUNT)
     return (
         union_all(

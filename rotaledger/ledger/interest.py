@@ -6,12 +6,18 @@ from pyspark.sql import functions as F
 from rotaledger.functions.dates import Moment, days_between, instant
 from rotaledger.functions.money import fraction, simple_interest, total
 from rotaledger.ledger.auctions import auctions_held, winning_bids
-from rotaledger.ledger.coverage import receipt_installments, with_coverage
+from rotaledger.ledger.coverage import with_coverage
 from rotaledger.ledger.dues import debtors
+from rotaledger.ledger.payments import covering
 from rotaledger.ledger.terms import ACCOUNT, ACTIVE, TICKET
 from rotaledger.operators.joins import lookup, union_all
+from rotaledger.operators.ranges import spread_ranges
 from rotaledger.sources.tables import Tables
 
+# All that a holder row contributes to its interest.
+_TERMS = [*TICKET, "duration", "principal", "prized_rate", "regular_rate"]
+_TOTALS = ("total_late_days", "total_interest")
+
 
 def installments_won(tables: Tables) -> DataFrame:
     """Per ticket and `won_at`, the `win_count`. `won_at` is null for a cancelled auction."""
@@ -22,67 +28,86 @@ def installments_won(tables: Tables) -> DataFrame:
     )
 
 
-def late_lines(tables: Tables, as_of: Moment | None, now: Moment) -> DataFrame:
-    """Per account, rows of `late_days` and `interest`; lines that add nothing are left out.
+def account_interest(tables: Tables, as_of: Moment | None, now: Moment) -> DataFrame:
+    """`total_late_days` and `total_interest` for the account of each current holder.
+
+    They sum lines, each a combination of holder, auction by the cutoff, covering receipt of any
+    date and winning bid; overlapping receipts or repeated wins therefore count again. Days run
+    from the auction to the receipt, or to the cutoff without one. A winner pays the prized rate
+    unless its receipt stops at the installment it won. Unpaid installments at the other rate
+    accrue interest until `now`, although their days stop at the cutoff. Without a cutoff both run
+    until `now`.
 
-    A line combines a current holder, an auction by the cutoff, a covering receipt of any date and
-    a winning bid; overlapping receipts or repeated wins therefore count again. Days run from the
-    auction to the receipt, or to the cutoff without one. A winner pays the prized rate unless its
-    receipt stops at the installment it won. Unpaid installments at the other rate accrue interest
-    until `now`, although their days stop at the cutoff. Without a cutoff both run until `now`.
+    Holder rows with the same ticket and terms share one set of lines, so copies of a holder are
+    never paired with the ticket's receipts one by one.
     """
+    holders = debtors(tables).select(
+        *ACCOUNT,
+        "duration",
+        F.expr("CAST(pot * pct AS decimal(20,6)) AS principal"),
+        fraction("pm_late_fee_perc").alias("prized_rate"),
+        fraction("npm_late_fee_perc").alias("regular_rate"),
+    )
+    interest = simple_interest(
+        principal="principal",
+        rate="if(is_prized, prized_rate, regular_rate)",
+        days="if(is_prized OR receipt_date IS NOT NULL, days, days_until_now)",
+        parts="duration",
+    )
+    per_terms = (
+        _late_lines(holders.select(*_TERMS).distinct(), tables, as_of, now)
+        .groupBy(*_TERMS)
+        .agg(
+            F.expr("sum(copies * days) AS total_late_days"),
+            F.sum(F.col("copies") * interest).alias("total_interest"),
+        )
+    )
+    # Inside a struct nulls equal each other, as they must here.
+    terms = F.struct(*_TERMS).alias("terms")
+    return (
+        lookup(holders.select(*ACCOUNT, terms), per_terms.select(*_TOTALS, terms), ["terms"])
+        .groupBy(*ACCOUNT)
+        .agg(*(total(name).alias(name) for name in _TOTALS))
+    )
+
+
+def _late_lines(terms: DataFrame, tables: Tables, as_of: Moment | None, now: Moment) -> DataFrame:
+    """The lines that add anything, with their `days`, `is_prized` and number of `copies`."""
     end = instant(now if as_of is None else as_of)
     auctions = (
         auctions_held(tables, as_of)
         .groupBy("groupid", "installno", "auctiondate")
-        .agg(F.count("*").alias("auction_count"))
-        .withColumns(
-            {
-                "days": days_between("auctiondate", end),
-                "days_until_now": days_between("auctiondate", instant(now)),
-            }
+        .agg(
+            F.count("*").alias("auction_count"),
+            days_between("auctiondate", end).alias("days"),
+            days_between("auctiondate", instant(now)).alias("days_until_now"),
         )
     )
-    holders = debtors(tables).join(installments_won(tables), TICKET, "left")
-
+    cases = terms.join(installments_won(tables), TICKET, "left")
+    receipts = covering(tables.receipts)
     late_payments = (
-        receipt_installments(tables.receipts, auctions)
+        spread_ranges(receipts, auctions, ["groupid"], "installno", "installfrom", "installto")
         .select(*TICKET, "installno", "installto", "receipt_date")
         .join(auctions, ["groupid", "installno"])
         .withColumn("days", F.coalesce(days_between("auctiondate", "receipt_date"), "days"))
         .where("days > 0 OR receipt_date IS NULL")
     )
-    unpaid = with_coverage(holders, auctions, tables.receipts, is_paid=F.lit(True))
-    lines = union_all([holders.join(late_payments, TICKET), unpaid.where("NOT is_paid")]).selectExpr(
-        "*",
-        "auction_count * coalesce(win_count, 1) AS copies",
-        "won_at IS NOT NULL AND (installto IS NULL OR installto > won_at) AS is_prized",
-    )
-    interest = simple_interest(
-        principal="pot * pct",
-        rate=fraction("if(is_prized, pm_late_fee_perc, npm_late_fee_perc)"),
-        days="if(is_prized OR receipt_date IS NOT NULL, days, days_until_now)",
-        parts="duration",
-    )
-    return lines.select(
-        *ACCOUNT,
-        F.expr("copies * greatest(days, 0) AS late_days"),
-        F.when(F.expr("days >= 0"), F.col("copies") * interest).alias("interest"),
-    )
-
-
-def accrued(lines: DataFrame) -> DataFrame:
-    """`total_late_days` and `total_interest` per account."""
-    return lines.groupBy(*ACCOUNT).agg(
-        total("late_days").alias("total_late_days"), total("interest").alias("total_interest")
+    paid = lookup(late_payments, cases, TICKET, "inner")
+    unpaid = with_coverage(cases, auctions, receipts, is_paid=F.lit(True)).where("NOT is_paid")
+    return (
+        union_all([paid, unpaid])
+        .where("days >= 0")
+        .selectExpr(
+            "*",
+            "auction_count * coalesce(win_count, 1) AS copies",
+            "won_at IS NOT NULL AND (installto IS NULL OR installto > won_at) AS is_prized",
+        )
     )
 
 
 def with_late_interest(
     holders: DataFrame, tables: Tables, as_of: Moment | None, now: Moment
 ) -> DataFrame:
-    """Add to holder rows their account's `total_late_days` and `total_interest`."""
-    totals = lookup(holders, accrued(late_lines(tables, as_of, now)), ACCOUNT)
-    return totals.withColumns(
-        {name: F.expr(f"coalesce({name}, 0)") for name in ("total_late_days", "total_interest")}
-    )
+    """Add to holder rows their account's totals, which are 0 if the account has a null in it."""
+    totals = lookup(holders, account_interest(tables, as_of, now), ACCOUNT)
+    return totals.withColumns({name: F.zeroifnull(name) for name in _TOTALS})

@@ -89,8 +89,9 @@ def _future_dividend_steps(tables: Tables, as_of: Moment) -> DataFrame:
     )
     group = Window.partitionBy("groupid")
     in_order = group.orderBy("dividend_for")
+    reach = F.expr("max(if(declared, dividend_for, NULL))").over(group)
     return (
-        per_installment.withColumn("reach", F.expr("max(if(declared, dividend_for, NULL))").over(group))
+        per_installment.withColumn("reach", reach)
         .where("dividend_for > reach")
         .select(
             F.expr("groupid AS step_group"),
@@ -139,9 +140,9 @@ def position_totals(tables: Tables, as_of: Moment) -> DataFrame:
     A holder is booked once per pair of a win and a payout of its ticket, and once if there is no
     such pair. The pairs are counted here instead of being listed.
     """
-    holders = with_advance_value(positions(tables, as_of), tables, as_of)
     facts = ticket_payouts(tables, as_of).join(unclaimed_dividends(tables, as_of), TICKET, "full")
-    booked = lookup(holders, facts, TICKET).selectExpr(
+    holders = lookup(positions(tables, as_of), facts, TICKET)
+    booked = with_advance_value(holders, tables, as_of).selectExpr(
         "*",
         "greatest(win_count * payout_count, 1) AS bookings",
         "nullif(win_count * valued_count, 0) AS drawn",

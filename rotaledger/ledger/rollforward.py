@@ -39,9 +39,8 @@ def with_roll_forward(
     """
     check_period(date_from, date_to)
     moved = lookup(holders, _ticket_movements(tables, date_from, date_to, gross), TICKET)
-    return moved.withColumns({name: F.expr(f"coalesce({name}, 0)") for name in _AMOUNTS}).withColumn(
-        "balance", clamp_zero("added + prev_bal - paid")
-    )
+    filled = moved.withColumns({name: F.zeroifnull(name) for name in _AMOUNTS})
+    return filled.withColumn("balance", clamp_zero("added + prev_bal - paid"))
 
 
 def _ticket_movements(tables: Tables, date_from: Moment, date_to: Moment, gross: bool) -> DataFrame:
@@ -55,6 +54,7 @@ def _ticket_movements(tables: Tables, date_from: Moment, date_to: Moment, gross:
         total("own_emdue").alias("twins_emdue"),
         F.min_by("pct", "holder_id").alias("pct"),
     )
+    scheduled = _schedule_totals(twins.select(*TICKET), tables, date_from, date_to)
     collected = (
         receipts_by(tables)
         .where(on_days("receipt_date", date_from, date_to))
@@ -67,7 +67,7 @@ def _ticket_movements(tables: Tables, date_from: Moment, date_to: Moment, gross:
         return f"({part}_lines * twins_emdue - {dividend}) * pct"
 
     return (
-        twins.join(_schedule_totals(twins.select(*TICKET), tables, date_from, date_to), TICKET, "left")
+        twins.join(scheduled, TICKET, "left")
         .join(collected, TICKET, "left")
         .selectExpr(
             *TICKET,

@@ -57,22 +57,21 @@ def with_money(tickets: DataFrame, tables: Tables, as_of: Moment) -> DataFrame:
     the statement has always shown it so.
     """
     money = ticket_receipts(tables, as_of).join(ticket_payouts(tables, as_of), TICKET, "full")
-    discounts = (
-        wins_by(tables, as_of)
-        .selectExpr(*TICKET, "false AS is_drawn", "coalesce(maxaucdisc, 0) AS discount")
-        .distinct()
-    )
+    won = [f"won_{column}" for column in TICKET]
+    discounts = wins_by(tables, as_of).selectExpr(*TICKET, "coalesce(maxaucdisc, 0)").distinct()
+    until_drawn = " AND ".join(["paid_out IS NULL", *map("{} = {}".format, TICKET, won)])
     return (
         lookup(lookup(tickets, dividends_applied(tables, as_of), ["groupid"]), money, TICKET)
-        .withColumn("is_drawn", F.expr("paid_out IS NOT NULL"))
-        .join(discounts, [*TICKET, "is_drawn"], "left")
+        .join(discounts.toDF(*won, "discount"), F.expr(until_drawn), "left")
+        .drop(*won)
         .selectExpr(
-            "* EXCEPT (is_drawn, discount)",
+            "* EXCEPT (discount)",
+            "paid_out IS NOT NULL AS is_drawn",
             "received AS val",
             "paid_out AS debit_value",
             "dividend_to_date * pct AS divi",
             "paid_through + divi AS credit_v",
-            """if(is_drawn, (CAST(duration AS bigint) - paid_through) * share, coalesce(discount, 0))
+            """if(is_drawn, (bigint(duration) - paid_through) * share, coalesce(discount, 0))
                AS debit""",
             "if(is_drawn, 0, paid_through * share) AS credit",
             "coalesce(received, 0) + divi - coalesce(paid_through, 0) * share AS dividend",

@@ -17,11 +17,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join rows to facts that were aggregated on the same keys. Null keys match nothing.
+    """Join rows to facts that come from an aggregate or join on the same keys.
 
-    Spark would run the last step of that aggregate inside the join's own stage, and cannot split
-    a skewed partition of `rows` there. Restating the keys as an expression gives the reduced
-    facts an exchange of their own, so the join can be split.
+    Spark would finish those facts inside this join's own stage, where it cannot split a skewed
+    partition of `rows`. Restating their keys as an expression gives them an exchange of their own,
+    so the join can be split. Null keys match nothing.
     """
     restated = facts.withColumns({key: F.expr(f"coalesce({key}, {key})") for key in keys})
     return rows.join(restated, list(keys), how)

@@ -35,9 +35,10 @@ def interval_join(
     """Pair each point with every range of its key that contains it.
 
     The number is part of the join key, so the work follows the matches and not the product of a
-    key's points and ranges.
+    key's points and ranges. Long ranges look up their numbers under the first key alone, which
+    should be the coarsest, since that list is much shorter than the points.
     """
-    return points.join(spread_ranges(ranges, points, keys, at, low, high), [*keys, at])
+    return points.join(spread_ranges(ranges, points, keys[:1], at, low, high), [*keys, at])
 
 
 def merge_runs(
@@ -46,7 +47,7 @@ def merge_runs(
     """Merge each key's ranges into runs; a range starting `gap` or more after the rest opens one.
 
     `measures` are aggregated per run. A key's ranges are sorted in one task, so callers first
-    reduce them to one row per start or time slot.
+    reduce them to a few rows per page of numbers or slot of time.
     """
     in_order = Window.partitionBy(*keys).orderBy(low, high)
     reach = F.max(high).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -61,6 +62,5 @@ def merge_runs(
 
 
 def merge_number_ranges(ranges: DataFrame, keys: Sequence[str], low: str, high: str) -> DataFrame:
-    """The maximal runs of consecutive whole numbers that each key's ranges cover."""
-    per_start = ranges.groupBy(*keys, low).agg(F.max(high).alias(high))
-    return merge_runs(per_start, keys, low, high, F.lit(2).cast("bigint"))
+    """`merge_runs` for whole numbers, where adjacent ranges belong to one run."""
+    return merge_runs(ranges, keys, low, high, F.lit(2).cast("bigint"))

@@ -3,6 +3,7 @@
 from rotaledger.plans.arrears.overdue import (
     arrears_aging,
     backdated_restatement,
+    overdue_installments,
     top_defaulters_per_area,
 )
 from rotaledger.plans.arrears.trends import (
@@ -17,5 +18,6 @@ __all__ = [
     "collector_efficiency",
     "delinquency_roll_rates",
     "group_vintage_curves",
+    "overdue_installments",
     "top_defaulters_per_area",
 ]

@@ -23,6 +23,18 @@ _AGE_BUCKET = """CASE WHEN age <= 30 THEN '0-30'
                       ELSE '181+' END"""
 
 
+def overdue_installments(
+    spark: SparkSession, source: Source, *, as_of: Moment = CUTOFF
+) -> DataFrame:
+    """Every auctioned installment that a current holder has left unpaid, for dunning letters."""
+    overdue = open_dues(Tables(spark, source), as_of)
+    return with_schema(
+        overdue.withColumn("days_overdue", days_between("due_at", instant(as_of))),
+        """holder_id bigint, member_id bigint, groupid bigint, tktno int, tkt_suffix string,
+        installno int, due_at timestamp_ntz, days_overdue bigint, share decimal(30,6)""",
+    )
+
+
 def arrears_aging(spark: SparkSession, source: Source, *, as_of: Moment = CUTOFF) -> DataFrame:
     """The open dues of each area in buckets by days overdue. Unknown members have a null area."""
     tables = Tables(spark, source)
@@ -92,10 +104,11 @@ def backdated_restatement(
         .join(tables.groups, "groupid", "left_semi")
     )
     schedule = due_schedule(tables).where(dated_by("due_at", as_of))
-    still_open = (
-        with_coverage(debtors(tables), schedule, receipts, paid_then=~keyed_late, paid_now=F.lit(True))
-        .groupBy("groupid")
-        .agg(F.expr("count_if(NOT paid_then) AS open_then"), F.expr("count_if(NOT paid_now) AS open_now"))
+    lines = with_coverage(
+        debtors(tables), schedule, receipts, paid_then=~keyed_late, paid_now=F.lit(True)
+    )
+    still_open = lines.groupBy("groupid").agg(
+        F.expr("count_if(NOT paid_then) AS open_then"), F.expr("count_if(NOT paid_now) AS open_now")
     )
     return with_schema(
         restated.join(still_open, "groupid", "left").fillna(0, ["open_then", "open_now"]),

@@ -50,7 +50,8 @@ def orphan_reference_audit(spark: SparkSession, source: Source) -> DataFrame:
     for link in LINKS:
         key = [f"'{link.name}' AS check_name", *map("{} AS {}".format, link.keys, slots)]
         has_null = " OR ".join(f"{column} IS NULL" for column in link.keys)
-        ends.append(tables[link.table].where(link.where).selectExpr(*key, f"{has_null} AS has_null"))
+        referring = tables[link.table].where(link.where)
+        ends.append(referring.selectExpr(*key, f"{has_null} AS has_null"))
         ends.append(tables[link.target].selectExpr(*key, "true AS is_target"))
     per_key = (
         union_all(ends)

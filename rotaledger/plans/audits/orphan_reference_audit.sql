@@ -1,6 +1,7 @@
 -- A link is written as one text, which is null if any part of it is.
 WITH tickets AS (
-  SELECT groupid || '/' || tktno || '/' || tkt_suffix AS ticket, memberid || '/' || ticket AS account
+  SELECT groupid || '/' || tktno || '/' || tkt_suffix AS ticket,
+         memberid || '/' || ticket AS account
   FROM holders
 ), links (check_name, link, found) AS (
   SELECT 'member_area', area_id::VARCHAR, area_id IN (SELECT id FROM areas) FROM members

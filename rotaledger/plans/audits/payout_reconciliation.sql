@@ -14,7 +14,8 @@ WITH wins AS (
   ORDER BY id
 )
 SELECT groupid, tktno, tkt_suffix, coalesce(won, 0) AS win_count,
-       coalesce(tranches, 0) AS payout_count, ((amount - discount) * pct)::DECIMAL(30, 6) AS entitled,
+       coalesce(tranches, 0) AS payout_count,
+       ((amount - discount) * pct)::DECIMAL(30, 6) AS entitled,
        coalesce(paid_out, 0)::DECIMAL(30, 2) AS paid,
        CASE WHEN won IS NULL THEN 'no_win'
             WHEN tranches IS NULL THEN 'not_paid'

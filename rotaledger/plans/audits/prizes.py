@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotaledger.ledger.auctions import auctions_held, winning_bids, winning_tickets
-from rotaledger.ledger.coverage import first_payments
+from rotaledger.ledger.coverage import with_first_payment
 from rotaledger.ledger.dues import due_schedule
 from rotaledger.ledger.payments import ticket_payouts
 from rotaledger.ledger.roster import holder_rows
@@ -55,15 +55,10 @@ def payout_reconciliation(
 def winners_in_arrears(spark: SparkSession, source: Source) -> DataFrame:
     """Auctions won by tickets that had earlier installments unpaid at that very moment."""
     tables = Tables(spark, source)
-    schedule = due_schedule(tables)
-    earlier = (
-        winning_tickets(tables.auctions)
-        .withColumnRenamed("installno", "won_at")
-        .join(schedule, "groupid")
-        .where("installno < won_at AND due_at < auctiondate")
-    )
+    wins = winning_tickets(tables.auctions).withColumnRenamed("installno", "won_at")
     behind = (
-        lookup(earlier, first_payments(tables.receipts, schedule), [*TICKET, "installno"])
+        with_first_payment(wins, due_schedule(tables), tables.receipts)
+        .where("installno < won_at AND due_at < auctiondate")
         .where("paid_at IS NULL OR paid_at > auctiondate")
         .groupBy("auction_id", *TICKET)
         .agg(F.count("*").alias("open_count"), F.min("installno").alias("oldest_open"))

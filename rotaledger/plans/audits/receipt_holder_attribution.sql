@@ -4,7 +4,8 @@ WITH matched AS (
            FILTER (t.newmem_joiningdate <= r.receipt_date) AS transfer_id,
          first(t.group_member_id ORDER BY t.newmem_joiningdate, t.id) AS first_holder_id
   FROM receipts r
-  JOIN transfers t ON t.groupid = r.groupid AND t.old_tktno = r.tktno AND t.tkt_suffix = r.tkt_suffix
+  JOIN transfers t
+    ON t.groupid = r.groupid AND t.old_tktno = r.tktno AND t.tkt_suffix = r.tkt_suffix
   WHERE r.is_active = 1 AND r.receipt_date IS NOT NULL
     AND t.is_active = 1 AND t.newmember_id IS NOT NULL AND t.newmem_joiningdate IS NOT NULL
   GROUP BY r.id, r.group_member_id

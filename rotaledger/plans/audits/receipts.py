@@ -9,6 +9,7 @@ from rotaledger.defaults import CUTOFF
 from rotaledger.functions.dates import Moment
 from rotaledger.functions.money import total
 from rotaledger.ledger.auctions import installments
+from rotaledger.ledger.coverage import covered_ranges
 from rotaledger.ledger.payments import covering, receipts_by
 from rotaledger.ledger.roster import holder_members, holder_rows
 from rotaledger.ledger.terms import TICKET
@@ -37,7 +38,8 @@ def overlapping_receipts(spark: SparkSession, source: Source) -> DataFrame:
         high="installto",
     )
     same = ("installfrom", "installto", "receipt_date", "credit_value")
-    return pairs.where("earlier.installfrom < later.installfrom OR earlier.id < later.id").selectExpr(
+    one_way = pairs.where("earlier.installfrom < later.installfrom OR earlier.id < later.id")
+    return one_way.selectExpr(
         "least(earlier.id, later.id) AS first_id",
         "greatest(earlier.id, later.id) AS second_id",
         "overlap_from",
@@ -50,9 +52,9 @@ def skipped_installment_ranges(
     spark: SparkSession, source: Source, *, as_of: Moment = CUTOFF
 ) -> DataFrame:
     """Gaps below a ticket's highest paid installment, which the position reports take as paid."""
-    receipts = covering(receipts_by(Tables(spark, source), as_of))
+    ranges = covered_ranges(receipts_by(Tables(spark, source), as_of))
     ticket = Window.partitionBy(*TICKET)
-    gaps = merge_number_ranges(receipts, TICKET, "installfrom", "installto").select(
+    gaps = merge_number_ranges(ranges, TICKET, "installfrom", "installto").select(
         *TICKET,
         "installfrom",
         F.lag("installto").over(ticket.orderBy("installfrom")).alias("covered_before"),
@@ -98,7 +100,8 @@ def short_paid_receipts(
     judged = (
         lookup(receipts, costs, span, "inner")
         .join(holder_rows(tables, "true").select("holder_id", "pct"), "holder_id")
-        .selectExpr("*", "cost * pct AS expected", "expected - coalesce(credit_value, 0) AS shortfall")
+        .withColumn("expected", F.expr("cost * pct"))
+        .withColumn("shortfall", F.expr("expected - coalesce(credit_value, 0)"))
     )
     return with_schema(
         judged.where(F.col("shortfall") >= min_shortfall),
@@ -128,8 +131,8 @@ def receipt_holder_attribution(spark: SparkSession, source: Source) -> DataFrame
         .join(holder_members(tables, "founder_id"), "holder_id", "left")
         .drop("holder_id")
     )
-    receipts = receipts_by(tables).where("receipt_date IS NOT NULL")
-    transferred = lookup(receipts, founders, TICKET, "inner").withColumn("day", F.to_date("receipt_date"))
+    receipts = receipts_by(tables).withColumn("day", F.to_date("receipt_date"))
+    transferred = lookup(receipts.where("day IS NOT NULL"), founders, TICKET, "inner")
     return (
         as_of_join(transferred, handovers.drop("holder_id"), TICKET, "day")
         .join(holder_members(tables, "booked_to"), "holder_id", "left")
@@ -152,7 +155,7 @@ def receipt_audit_sample(
     end in order of id. A receipt is drawn if it holds a point, so its chance follows its value.
     """
     if not 0 < first_point <= interval:
-        raise ValueError(f"the first point must lie within the first interval, not at {first_point}")
+        raise ValueError(f"the first point, {first_point}, must lie within the first interval")
     tables = Tables(spark, source)
     receipts = (
         receipts_by(tables)
@@ -162,13 +165,12 @@ def receipt_audit_sample(
     )
 
     def points_up_to(value: str) -> Column:
-        return F.expr(f"({value} + {int(interval - first_point)}) div {int(interval)}")
+        return F.expr(f"(bigint({value}) + {int(interval - first_point)}) div {int(interval)}")
 
-    drawn = running_total(receipts, ["branchid"], ["receipt_id"], "credit_value", "running_value")
+    lined = running_total(receipts, ["branchid"], ["receipt_id"], "credit_value", "running_value")
+    held = points_up_to("running_value") - points_up_to("running_value - credit_value")
     return with_schema(
-        drawn.withColumn(
-            "point_count", points_up_to("running_value") - points_up_to("running_value - credit_value")
-        ).where("point_count > 0"),
+        lined.withColumn("point_count", held).where("point_count > 0"),
         """receipt_id bigint, branchid bigint, credit_value decimal(30,2),
         running_value decimal(30,2), point_count bigint""",
     )

@@ -40,9 +40,11 @@ def member_statement_json_export(
         raise ValueError(f"a document holds at least one ticket, not {tickets_per_document}")
     tables = Tables(spark, source)
     tickets = lookup(holder_rows(tables), ticket_receipts(tables, as_of), TICKET)
+    full_documents = f"(place - 1) div {int(tickets_per_document)}"
     documents = (
-        numbered(tickets.select("member_id", *_TICKET_FIELDS), ["member_id"], ["holder_id"], "place")
-        .withColumn("tickets_before", F.expr(f"nullif(place - 1 - (place - 1) % {int(tickets_per_document)}, 0)"))
+        tickets.select("member_id", *_TICKET_FIELDS)
+        .transform(numbered, ["member_id"], ["holder_id"], "place")
+        .withColumn("tickets_before", F.expr(f"nullif({full_documents}, 0)") * tickets_per_document)
         .groupBy("member_id", "tickets_before")
         .agg(F.sort_array(F.collect_list(F.struct(*_TICKET_FIELDS))).alias("tickets"))
     )

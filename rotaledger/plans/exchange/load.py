@@ -57,7 +57,9 @@ def ledger_load_validate(
     `destination=quarantine`. The totals are taken from what was stored.
     """
     source = as_source(source)
-    tables = Tables(spark, replace(source, checked=True) if isinstance(source, FolderSource) else source)
+    if isinstance(source, FolderSource):
+        source = replace(source, checked=True)
+    tables = Tables(spark, source)
     known = tables.groups.selectExpr("groupid", "true AS is_known_group")
     judged = {
         name: tables[name]
@@ -77,7 +79,10 @@ def ledger_load_validate(
         table.write(judged[name], partition_by=["destination"])
         stored.append(
             table.read().selectExpr(
-                f"'{name}' AS source_table", f"{rules.date} AS at", "outcome", f"{rules.amount} AS amount"
+                f"'{name}' AS source_table",
+                f"{rules.date} AS at",
+                f"{rules.amount} AS amount",
+                "outcome",
             )
         )
     return (

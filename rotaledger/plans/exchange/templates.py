@@ -24,7 +24,8 @@ FROM (SELECT holder_id, groupid, count(*) AS receipt_count, sum(credit_value) AS
       GROUP BY holder_id, groupid) r
 JOIN {holders} h ON h.holder_id = r.holder_id
 JOIN {members} m ON m.member_id = h.member_id
-WHERE (:branch_id = 0 OR r.groupid IN (SELECT groupid FROM {chit_groups} WHERE branchid = :branch_id))
+WHERE (:branch_id = 0
+       OR r.groupid IN (SELECT groupid FROM {chit_groups} WHERE branchid = :branch_id))
   AND (:area_ids IS NULL OR array_contains(CAST(:area_ids AS array<bigint>), m.area_id))
   AND (:member_name = '' OR m.member_name = :member_name)
 GROUP BY m.fcno
@@ -84,7 +85,8 @@ def bound_report_query(
     """Receipts and money per collector for each run of one SQL template, numbered from 1."""
     if not runs:
         raise ValueError("give at least one run")
+    results = (run_template(spark, source, COLLECTOR_TOTALS, asdict(run)) for run in runs)
     return union_all(
-        run_template(spark, source, COLLECTOR_TOTALS, asdict(run)).select(F.lit(number).alias("run_no"), "*")
-        for number, run in enumerate(runs, start=1)
+        result.select(F.lit(number).alias("run_no"), "*")
+        for number, result in enumerate(results, start=1)
     )

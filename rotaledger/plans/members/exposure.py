@@ -53,12 +53,13 @@ def unallocated_credit_allocation(
     """A proposal for spending each member's unallocated credit on their open dues, oldest first."""
     tables = Tables(spark, source)
     funds = member_balances_at(tables, as_of, UNALLOCATED).where("ledger_balance > 0")
+    oldest_first = ["due_at", "holder_id", "installno"]
     owed = (
         open_dues(tables, as_of, lookup(holder_rows(tables), funds, ["member_id"], "inner"))
         .where("share > 0")
-        .selectExpr("member_id", "due_at", "holder_id", "installno", "share", "ledger_balance AS funds")
+        .selectExpr("member_id", *oldest_first, "share", "ledger_balance AS funds")
     )
-    queue = running_total(owed, ["member_id"], ["due_at", "holder_id", "installno"], "share", "asked")
+    queue = running_total(owed, ["member_id"], oldest_first, "share", "asked")
     return with_schema(
         queue.where("asked - share < funds").selectExpr(
             "*",

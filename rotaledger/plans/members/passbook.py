@@ -14,13 +14,12 @@ from rotaledger.sources.tables import Source, Tables
 def member_daily_balance(spark: SparkSession, source: Source) -> DataFrame:
     """Each member's movements and closing balance per day, and since when it is overdrawn."""
     so_far = Window.partitionBy("member_id").orderBy("entry_day")
-    went_under = F.expr("if(closing_balance < 0 AND closing_balance >= credit - debit, entry_day, NULL)")
+    opened_in_credit = F.expr("if(closing_balance - credit + debit >= 0, entry_day, NULL)")
+    went_under = F.max(opened_in_credit).over(so_far)
     passbook = (
         member_days(Tables(spark, source))
         .withColumn("closing_balance", F.expr("sum(credit - debit)").over(so_far))
-        .withColumn(
-            "overdrawn_since", F.when(F.expr("closing_balance < 0"), F.max(went_under).over(so_far))
-        )
+        .withColumn("overdrawn_since", F.when(F.expr("closing_balance < 0"), went_under))
     )
     return with_schema(
         passbook,

@@ -28,7 +28,7 @@ _PRIOR = [(0.0, 0.0, 1e-6)]
 def auction_discount_model(
     spark: SparkSession, source: Source, *, folder: str | None = None, as_of: Moment = CUTOFF
 ) -> DataFrame:
-    """For each auction after the cutoff, its winning discount as a part of the pot, and a prediction.
+    """The actual and predicted discount, as a part of the pot, of each auction after the cutoff.
 
     Money is worth more to a bidder the longer the term has to run, and groups differ in how hard
     they bid. A linear regression learns both from the auctions up to the cutoff. A group's
@@ -62,7 +62,8 @@ def _rated_auctions(tables: Tables, as_of: Moment) -> DataFrame:
         auctions_held(tables)
         .withColumn("discount", winning_discount())
         .join(tables.groups.where("pot > 0").select("groupid", "pot", "duration"), "groupid")
-        .where("auctiondate IS NOT NULL AND installno BETWEEN 1 AND duration AND discount BETWEEN 0 AND pot")
+        .where("auctiondate IS NOT NULL AND installno BETWEEN 1 AND duration")
+        .where("discount BETWEEN 0 AND pot")
         .withColumn("is_past", dated_by("auctiondate", as_of))
         .selectExpr(
             "auction_id",

@@ -61,7 +61,8 @@ def branch_collection_forecast(
     )
 
     # Nothing planned and nothing collected gives nothing; this row also makes an empty fit valid.
-    origin = summary_rows(spark, [(0.0,) * 5], ", ".join(f"{name} double" for name in [*_FEATURES, "label"]))
+    columns = [f"{name} double" for name in [*_FEATURES, "label"]]
+    origin = summary_rows(spark, [(0.0,) * len(columns)], ", ".join(columns))
     model, model_path = fit_and_save(
         LinearRegression(fitIntercept=False),
         with_features(union_all([series.where(is_past), origin]), _FEATURES),
@@ -92,11 +93,15 @@ def _branch_months(tables: Tables, calendar: list[date]) -> DataFrame:
     planned = (
         tables.estimates.dropna()
         .groupBy("groupid", "installno")
-        .agg(month_start(F.max("auctiondate")).alias("month_start"), F.min("dueamount").alias("due"))
+        .agg(F.max("auctiondate").alias("day"), F.min("dueamount").alias("due"))
         .join(holder_rows(tables).groupBy("groupid").agg(F.sum("pct").alias("tickets")), "groupid")
-        .selectExpr("groupid", "month_start", "double(due * tickets) AS planned")
+        .selectExpr(
+            "groupid", "trunc(day, 'month') AS month_start", "double(due * tickets) AS planned"
+        )
+    )
+    every_month = (
+        branches.select("branchid").distinct().withColumn("month_start", F.explode(F.lit(calendar)))
     )
-    every_month = branches.select("branchid").distinct().withColumn("month_start", F.explode(F.lit(calendar)))
     return (
         union_all([union_all([collected, planned]).join(branches, "groupid"), every_month])
         .groupBy("branchid", "month_start")

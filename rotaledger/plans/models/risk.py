@@ -1,6 +1,6 @@
 """The risk that a coming installment is paid late."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from rotaledger.defaults import CUTOFF
 from rotaledger.functions.dates import Moment, as_datetime, dated_before, instant
-from rotaledger.ledger.dues import dues, paid_within
+from rotaledger.ledger.coverage import with_first_payment
+from rotaledger.ledger.dues import debtors, due_schedule
 from rotaledger.operators.joins import lookup, union_all
 from rotaledger.plans.models.training import fit_and_save, report_errors, with_features
 from rotaledger.sources.folders import materialize, scratch_folder
@@ -19,8 +20,8 @@ from rotaledger.sources.tables import Source, Tables
 _FEATURES = ("member_odds", "holder_odds", "prepaid")
 
 # Half an example of each outcome keeps the fit defined for a fund without history.
-_PRIOR = [(0.0, 0.0, False, False, 0.5), (0.0, 0.0, False, True, 0.5)]
-_EXAMPLE = "member_odds double, holder_odds double, prepaid boolean, was_late boolean, weight double"
+_PRIOR = [(0.0, 0.0, False, 0.0, 0.5), (0.0, 0.0, False, 1.0, 0.5)]
+_EXAMPLE = "member_odds double, holder_odds double, prepaid boolean, label double, weight double"
 
 
 def late_payment_risk_model(
@@ -42,24 +43,22 @@ def late_payment_risk_model(
     if as_datetime(until) <= as_datetime(as_of):
         raise ValueError(f"the horizon ({until}) must lie after the cutoff ({as_of})")
     folder = folder or scratch_folder(spark, "risk")
-    featured = _with_records(materialize(_seasonal_dues(Tables(spark, source), as_of, until, grace_days)))
-
-    # Features take few distinct values, so the optimizer iterates over weighted combinations.
-    counted = featured.where("known_from <= 1").groupBy(*_FEATURES, "was_late").agg(F.count("*").alias("weight"))
-    examples = materialize(counted)
+    seasonal = materialize(_seasonal_dues(Tables(spark, source), as_of, until, grace_days))
+    records = _holder_records(seasonal)
+    examples = materialize(_examples(records))
     model, model_path = fit_and_save(
         LogisticRegression(weightCol="weight", regParam=1e-4, tol=1e-4),
-        with_features(union_all([examples, summary_rows(spark, _PRIOR, _EXAMPLE)]), _FEATURES)
-        .withColumn("label", F.col("was_late").cast("double")),
+        with_features(union_all([examples, summary_rows(spark, _PRIOR, _EXAMPLE)]), _FEATURES),
         folder,
     )
 
+    coming = seasonal.where("season = 1").join(records.drop("member_id"), ["holder_id", "season"])
     scored = materialize(
-        model.transform(with_features(featured.where("season = 1"), _FEATURES)).select(
+        model.transform(with_features(coming, _FEATURES)).select(
             "holder_id", "installno", "was_late", vector_to_array("probability")[1].alias("risk")
         )
     )
-    late_rate = examples.selectExpr("sum(if(was_late, weight, 0)) / sum(weight)").scalar()
+    late_rate = examples.selectExpr("sum(label * weight) / sum(weight)").scalar()
     outcome = F.col("was_late").cast("double")
     report_errors(
         scored,
@@ -73,48 +72,75 @@ def late_payment_risk_model(
 
 
 def _seasonal_dues(tables: Tables, as_of: Moment, until: Moment, grace_days: int) -> DataFrame:
-    """Dues with their `season`, and `known_from`, the first season that starts with the outcome known."""
+    """Dues with their `season`, and `known_from`, the first that begins with the outcome known."""
     cutoff = instant(as_of)
     length = instant(until) - cutoff
 
-    def season_of(time: str) -> Column:
-        whole = F.call_function("div", F.expr(time) - cutoff, length)
-        return whole + (F.expr(time) > cutoff + length * whole).cast("int")
-
-    return (
-        dues(tables)
-        .where(dated_before("due_at", until))
-        .withColumn("season", season_of("due_at"))
-        .select(
-            "holder_id",
-            "member_id",
-            "installno",
-            "season",
-            (season_of(f"due_at + INTERVAL {int(grace_days)} DAYS") + 1).alias("known_from"),
-            (~paid_within(grace_days)).alias("was_late"),
-            (F.col("paid_at") <= cutoff + length * F.expr("season - 1")).eqNullSafe(True).alias("prepaid"),
-        )
+    def season_of(time: Column) -> Column:
+        whole = F.call_function("div", time - cutoff, length)
+        return whole + (time > cutoff + length * whole).cast("int")
+
+    due_at = F.col("due_at")
+    deadline = due_at + F.lit(timedelta(days=grace_days))
+    schedule = due_schedule(tables).where(dated_before("due_at", until)).withColumns(
+        {
+            "deadline": deadline,
+            "season": season_of(due_at),
+            "season_start": cutoff + length * (season_of(due_at) - 1),
+            "known_from": season_of(deadline) + 1,
+        }
+    )
+    return with_first_payment(debtors(tables), schedule, tables.receipts).selectExpr(
+        "holder_id",
+        "member_id",
+        "installno",
+        "season",
+        "known_from",
+        "(paid_at <= deadline) IS NOT TRUE AS was_late",
+        "(paid_at <= season_start) IS TRUE AS prepaid",
     )
 
 
-def _with_records(seasonal: DataFrame) -> DataFrame:
-    """Add the smoothed log odds of paying late: the member's so far, and the holder's of late."""
+def _holder_records(seasonal: DataFrame) -> DataFrame:
+    """Per holder and season: the smoothed log odds of paying late, and the outcomes to learn from.
 
-    def outcomes(key: str) -> DataFrame:
-        roles = "stack(2, known_from, was_late, season, NULL) AS (season, was_late)"
-        return (
-            seasonal.selectExpr(key, roles)
-            .groupBy(key, "season")
-            .agg(F.expr("count_if(was_late) AS late"), F.expr("count_if(NOT was_late) AS timely"))
+    A due plays two roles: it is an example in its own season, and news in season `known_from`.
+    """
+    roles = "stack(2, season, known_from <= 1, false, known_from, false, true)"
+    holders = materialize(
+        seasonal.selectExpr("* EXCEPT (season)", f"{roles} AS (season, is_example, is_news)")
+        .where("season <= 1")
+        .groupBy("holder_id", "member_id", "season")
+        .agg(
+            F.expr("count_if(is_news AND was_late) AS late"),
+            F.expr("count_if(is_news AND NOT was_late) AS timely"),
+            F.expr("count_if(is_example AND was_late) AS late_examples"),
+            F.expr("count_if(is_example AND NOT was_late AND NOT prepaid) AS timely_examples"),
+            F.expr("count_if(is_example AND prepaid) AS prepaid_examples"),
         )
+    )
+    so_far = Window.partitionBy("member_id").orderBy("season")
+    odds = _log_odds(*(F.sum(F.sum(name)).over(so_far) for name in ("late", "timely")))
+    members = holders.groupBy("member_id", "season").agg(odds.alias("member_odds"))
+    return (
+        lookup(holders, members, ["member_id", "season"])
+        .fillna(0.0, ["member_odds"])
+        .withColumn("holder_odds", _log_odds(F.col("late"), F.col("timely")))
+    )
 
-    def log_odds(late: Column, timely: Column) -> Column:
-        return F.round(F.log((late + 0.5) / (timely + 0.5)), 1)
 
-    so_far = Window.partitionBy("member_id").orderBy("season")
-    member_odds = log_odds(F.sum("late").over(so_far), F.sum("timely").over(so_far))
-    members = outcomes("member_id").select("member_id", "season", member_odds.alias("member_odds"))
-    holder_odds = log_odds(F.col("late"), F.col("timely"))
-    holders = outcomes("holder_id").select("holder_id", "season", holder_odds.alias("holder_odds"))
-    joined = lookup(seasonal.join(holders, ["holder_id", "season"]), members, ["member_id", "season"])
-    return joined.fillna(0.0, ["member_odds"])
+def _log_odds(late: Column, timely: Column) -> Column:
+    return F.rint(F.log((late + 0.5) / (timely + 0.5)) * 10) / 10
+
+
+def _examples(records: DataFrame) -> DataFrame:
+    """Weighted combinations of features and label. Odds come in tenths, so there are few."""
+    outcomes = """stack(3, false, 1D, late_examples,
+                           false, 0D, timely_examples,
+                           true, 0D, prepaid_examples)"""
+    return (
+        records.selectExpr("member_odds", "holder_odds", f"{outcomes} AS (prepaid, label, weight)")
+        .where("weight > 0")
+        .groupBy(*_FEATURES, "label")
+        .agg(F.sum("weight").alias("weight"))
+    )

@@ -35,7 +35,8 @@ def member_payment_segments(
     from the lowest open rate up; their sizes and mean rates are stored in `<folder>/segments`.
     """
     is_paid = dated_by("paid_at", as_of)
-    tests = (~is_paid.eqNullSafe(True), F.expr("paid_at < due_at"), is_paid & ~paid_within(grace_days))
+    is_open, is_late = ~is_paid.eqNullSafe(True), is_paid & ~paid_within(grace_days)
+    tests = (is_open, F.expr("paid_at < due_at"), is_late)
     members = materialize(
         dues(Tables(spark, source))
         .where(dated_by("due_at", as_of) & F.expr("member_id IS NOT NULL"))
@@ -60,7 +61,8 @@ def _centres(habits: DataFrame, count: int, seed: int) -> list[Centre]:
     few = habits.select(*_RATES).take(count + 1)
     if len(few) <= count:
         return sorted(map(tuple, few)) or [(0.0,) * len(_RATES)]
-    model = KMeans(k=count, weightCol="weight", seed=seed, tol=1e-3).fit(with_features(habits, _RATES))
+    k_means = KMeans(k=count, weightCol="weight", seed=seed, tol=1e-3)
+    model = k_means.fit(with_features(habits, _RATES))
     return fill_empty_segments(habits, [tuple(centre) for centre in model.clusterCenters()], count)
 
 
@@ -87,5 +89,8 @@ def _nearest(rows: DataFrame, centres: Sequence[Centre]) -> DataFrame:
         " + ".join(f"pow({name} - {float(value)!r}D, 2)" for name, value in zip(_RATES, centre))
         for centre in centres
     )
-    choices = ", ".join(f"({distance} AS distance, {n} AS segment)" for n, distance in enumerate(distances))
-    return rows.selectExpr("*", f"array_min(array({choices})) AS best").select(*rows.columns, "best.*")
+    choices = ", ".join(
+        f"({distance} AS distance, {place} AS segment)" for place, distance in enumerate(distances)
+    )
+    nearest = rows.selectExpr("*", f"array_min(array({choices})) AS best")
+    return nearest.select(*rows.columns, "best.*")

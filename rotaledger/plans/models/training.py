@@ -21,7 +21,7 @@ def with_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def fit_and_save(estimator: Estimator, examples: DataFrame, folder: str) -> tuple[Model, str]:
-    """Fit a model, save it under a new path and load it back, so scores come from what was saved."""
+    """Fit a model, save it under a new path and load it back, so the saved one gives the scores."""
     model = estimator.fit(examples)
     path = f"{folder}/models/{uuid.uuid4().hex}"
     model.save(path)

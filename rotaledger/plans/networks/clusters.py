@@ -30,7 +30,8 @@ def transfer_network_clusters(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("cluster_id")
         .agg(F.sum("count").alias("transfer_count"))
     )
-    return lookup(members, transfers, ["cluster_id"], "inner").select(*members.columns, "transfer_count")
+    counted = lookup(members, transfers, ["cluster_id"], "inner")
+    return counted.select(*members.columns, "transfer_count")
 
 
 def duplicate_member_clusters(spark: SparkSession, source: Source) -> DataFrame:

@@ -40,7 +40,8 @@ def arrears_contagion_score(
         .distinct()
     )
     memberships = debtors(tables).where("member_id IS NOT NULL").select("member_id", "groupid")
-    links = materialize(lookup(memberships.distinct(), defaulters, ["member_id"]).fillna(0, ["in_default"]))
+    flagged = lookup(memberships.distinct(), defaulters, ["member_id"])
+    links = materialize(flagged.fillna(0, ["in_default"]))
 
     own = F.col("in_default") * own_weight
     scores = links.selectExpr("member_id", "in_default", "double(in_default) AS score").distinct()

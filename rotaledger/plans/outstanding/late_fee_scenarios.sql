@@ -17,7 +17,8 @@ WITH scenarios (scenario_no, cutoff, everyone, prized, regular) AS (
   WHERE h.memberid IN (SELECT id FROM members)
 ), charged AS (
   SELECT scenario_no, branchid,
-         sum(DISTINCT sign(units) * (((2 * abs(units) + 365000000) // 730000000 + 50) // 100)) AS fees
+         sum(DISTINCT sign(units) * (((2 * abs(units) + 365000000) // 730000000 + 50) // 100))
+           AS fees
   FROM (SELECT pairs.*, share_days * if(instno > p.installment_no, prized, regular) AS units
         FROM pairs
         LEFT JOIN (SELECT * FROM payouts WHERE is_active = 1) p USING (groupid, tktno, tkt_suffix))

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotaledger.defaults import CUTOFF
-from rotaledger.functions.dates import Moment, as_datetime, dated_by, days_between, instant
+from rotaledger.functions.dates import Moment, as_datetime, dated_by, instant
 from rotaledger.functions.money import total
 from rotaledger.ledger.coverage import with_coverage
-from rotaledger.ledger.estimates import FeePolicy, distinct_fees, planned_by, with_payout_marks
+from rotaledger.ledger.estimates import FeePolicy, planned_by, with_late_fees, with_payout_marks
 from rotaledger.ledger.roster import current_tickets
 from rotaledger.sources.schemas import with_schema
 from rotaledger.sources.tables import Source, Tables
@@ -60,14 +60,15 @@ def late_fee_scenarios(
         )
         for number, scenario in enumerate(scenarios, start=1)
     ]
-    fees = distinct_fees(F.col("policy"), days_between("auctiondate", "cutoff"))
     totals = (
         lines.where(f"NOT {paid_by[cutoffs[0]]}")
         .select("*", F.inline(F.array(*cases)))
         .where("auctiondate <= cutoff AND NOT is_paid")
-        .select("scenario_no", "branchid", F.posexplode(fees).alias("place", "fee"))
+        .transform(with_late_fees, F.col("policy"), F.col("cutoff"))
         .groupBy("scenario_no", "branchid")
-        .agg(F.expr("count_if(place = 0) AS pair_count"), total("fee").alias("late_fee_total"))
+        .agg(
+            F.expr("count_if(fee_no = 0) AS pair_count"), total("late_fee").alias("late_fee_total")
+        )
     )
     return with_schema(
         totals, "scenario_no int, branchid bigint, pair_count bigint, late_fee_total decimal(30,2)"

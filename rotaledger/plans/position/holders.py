@@ -88,7 +88,7 @@ def prepaid_dividend(spark: SparkSession, source: Source, *, as_of: Moment = CUT
 
 
 def unclaimed_dividend(spark: SparkSession, source: Source, *, as_of: Moment = CUTOFF) -> DataFrame:
-    """Declared dividend that a ticket has not claimed, because the lowered installment is unpaid."""
+    """Declared dividend that a ticket has not claimed, as the installment it lowers is unpaid."""
     tables = Tables(spark, source)
     return with_schema(
         unclaimed_dividends(tables, as_of).join(tables.groups, "groupid", "left_semi"),

@@ -22,7 +22,8 @@ WITH joinings AS (
 SELECT *,
        CASE WHEN recorded IS NULL AND pending THEN coalesce(active_tkt = 0, false)
             WHEN active_tkt = 0
-                 AND (recorded <= DATE '2024-06-30' OR coalesce(recorded, joined) IS NULL) THEN false
+                 AND (recorded <= DATE '2024-06-30' OR coalesce(recorded, joined) IS NULL)
+              THEN false
             WHEN active_tkt IN (0, 1) AND joined > DATE '2024-06-30' THEN false
             ELSE true END AS counts
 FROM facts

@@ -56,7 +56,10 @@ def geo_zone_methods(
         for method in methods
     ]
     per_country = (
-        tables["nation"].distinct().select("*", F.inline(F.array(*offers))).where("offered_in = geo_zone_id")
+        tables["nation"]
+        .distinct()
+        .select("*", F.inline(F.array(*offers)))
+        .where("offered_in = geo_zone_id")
     )
     available = tables["customer"].join(per_country, "country_id")
     return available.select("customer_id", "method_type", "method_code", "cost")
@@ -71,7 +74,8 @@ def order_totals(spark: SparkSession, source: Source) -> DataFrame:
         .agg(*(total(amount).alias(name) for name, amount in TOTAL_COMPONENTS.items()))
     )
     lines = ", ".join(
-        f"{seq}, '{name}', {name}, {' + '.join(names[:seq])}" for seq, name in enumerate(names, start=1)
+        f"{seq}, '{name}', {name}, {' + '.join(names[:seq])}"
+        for seq, name in enumerate(names, start=1)
     )
     return orders.selectExpr(
         "order_id", f"stack({len(names)}, {lines}) AS (seq, component, amount, running_total)"

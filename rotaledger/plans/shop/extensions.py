@@ -2,10 +2,9 @@
 
 import re
 import uuid
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rotaledger.operators.ordering import first_per_key
 from rotaledger.sources.folders import materialize, scratch_folder
@@ -93,7 +92,7 @@ def extension_table_lifecycle(
         for number, (name, run) in enumerate(stages, start=1):
             appended = run() or Appended()
             stored = table.row_count()
-            report.append((number, name, stored is not None, stored, appended.inserted, appended.rejected))
+            report.append((number, name, stored is not None, stored, *astuple(appended)))
     finally:
         spark.sql(f"DROP DATABASE {database} CASCADE")
     return summary_rows(

@@ -4,8 +4,10 @@ WITH lines AS (
   FROM lineitem
 ), components (order_id, seq, component, amount) AS (
   SELECT order_id, 1, 'sub_total', sum(price) FROM lines GROUP BY order_id
-  UNION ALL SELECT order_id, 2, 'discount', 0 - sum(price * discount) FROM lines GROUP BY order_id
-  UNION ALL SELECT order_id, 3, 'tax', sum(price * (1 - discount) * tax) FROM lines GROUP BY order_id
+  UNION ALL
+  SELECT order_id, 2, 'discount', 0 - sum(price * discount) FROM lines GROUP BY order_id
+  UNION ALL
+  SELECT order_id, 3, 'tax', sum(price * (1 - discount) * tax) FROM lines GROUP BY order_id
 )
 SELECT *, sum(amount) OVER (PARTITION BY order_id ORDER BY seq) AS running_total
 FROM components

@@ -25,7 +25,8 @@ def storefront_request_routing(spark: SparkSession, source: Source) -> DataFrame
     keyword, or nowhere. Only `clean_route` is cleaned; controller and method are split as sent.
     """
     tables = Tables(spark, source)
-    products = _product_keywords(tables).groupBy("keyword").agg(F.min("product_id").alias("product_id"))
+    keywords = _product_keywords(tables)
+    products = keywords.groupBy("keyword").agg(F.min("product_id").alias("product_id"))
     resolved = lookup(_storefront_requests(tables), products, ["keyword"]).selectExpr(
         "request_id",
         "product_id",
@@ -51,7 +52,10 @@ def seo_keyword_audit(spark: SparkSession, source: Source) -> DataFrame:
     return (
         union_all([_product_keywords(tables), visits])
         .groupBy("keyword")
-        .agg(F.count("product_id").alias("product_count"), F.count("request_id").alias("request_count"))
+        .agg(
+            F.count("product_id").alias("product_count"),
+            F.count("request_id").alias("request_count"),
+        )
         .selectExpr(
             "*",
             """CASE WHEN product_count = 0 THEN 'broken'

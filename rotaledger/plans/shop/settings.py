@@ -31,19 +31,19 @@ class SettingsStore:
         self.forms = KeyedTable(spark, f"{folder}/settings", _GROUP)
         self.replies = KeyedTable(spark, f"{folder}/replies", ["request_id"], "json")
 
-    def save(self, requests: DataFrame, batch: int | str, rights: Mapping[str, Rights]) -> None:
+    def save(self, requests: DataFrame, rights: Mapping[str, Rights]) -> None:
         """Apply the permitted saves among these requests, then answer all the saves.
 
-        After a stop between the two steps, the same call skips the first and does the second.
+        The newest save of a group wins and a request has one reply, so a call may be repeated.
         """
         saves = _posted_forms(requests).where(IS_SAVE).withColumn("allowed", may_save(rights))
-        self.forms.merge(_newest_forms(saves.where("allowed")), batch, _newest_forms)
+        self.forms.merge(_newest_forms(saves.where("allowed")), _newest_forms)
         replies = saves.select(
             "request_id",
             F.when(F.col("allowed"), SAVED).alias("success"),
             F.when(~F.col("allowed"), DENIED).alias("error"),
         )
-        self.replies.upsert(replies.distinct(), batch)
+        self.replies.upsert(replies.distinct())
 
     def read(self) -> DataFrame:
         """One row per store, group and key, with its value and the request that wrote it."""
@@ -56,16 +56,15 @@ def admin_settings_save(
     source: Source,
     *,
     folder: str | None = None,
-    batch: int = 1,
     rights: Mapping[str, Rights] = STAFF_RIGHTS,
 ) -> DataFrame:
     """Apply the request log's settings forms to the stored settings, and return those.
 
-    Each permitted save replaces its store's whole settings group. A further log needs a new
-    `batch` number; neither the order of logs nor requests repeated among them change the result.
+    Each permitted save replaces its store's whole settings group. Neither the order in which logs
+    are applied to one folder nor requests repeated among them change the result.
     """
     store = SettingsStore(spark, folder or scratch_folder(spark, "settings"))
-    store.save(Tables(spark, source).requests, batch, rights)
+    store.save(Tables(spark, source).requests, rights)
     return store.read()
 
 
@@ -79,9 +78,8 @@ def settings_lookup(
     requests = Tables(spark, source).requests
     forms = _newest_forms(_posted_forms(requests).where("user_group = 'owner'"))
     stores = requests.selectExpr("coalesce(store_id, 0) AS store_id").distinct()
-    values = (
-        F.max(F.when(F.col("setting_key") == key, F.col("setting_value"))).alias(key) for key in keys
-    )
+    name, value = F.col("setting_key"), F.col("setting_value")
+    values = (F.max(F.when(name == key, value)).alias(key) for key in keys)
     return (
         union_all([_settings(forms, ["store_id"]), stores])
         .groupBy("store_id")
@@ -99,7 +97,8 @@ def _newest_first() -> list[Column]:
 
 
 def _newest_forms(forms: DataFrame) -> DataFrame:
-    return first_per_key(forms.select(*_GROUP, "requested_at", "request_id", "post"), _GROUP, _newest_first())
+    posts = forms.select(*_GROUP, "requested_at", "request_id", "post")
+    return first_per_key(posts, _GROUP, _newest_first())
 
 
 def _settings(forms: DataFrame, scope: Sequence[str]) -> DataFrame:

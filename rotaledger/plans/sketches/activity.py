@@ -69,7 +69,10 @@ def approx_busiest_members(
         .entries.where(f"{ACTIVE} AND member_id IS NOT NULL")
         .selectExpr("member_id", f"spark_partition_id() % {_MERGE_LANES} AS lane")
         .groupBy("lane")
-        .agg(F.expr(f"approx_top_k_accumulate(member_id, {tracked}) AS sketch"), F.count("*").alias("entries"))
+        .agg(
+            F.expr(f"approx_top_k_accumulate(member_id, {tracked}) AS sketch"),
+            F.count("*").alias("entries"),
+        )
         # With a constant key, an empty ledger gives no row instead of an invalid sketch.
         .groupBy(F.lit("all"))
         .agg(

@@ -18,6 +18,10 @@ def approx_payment_delay_quantiles(spark: SparkSession, source: Source) -> DataF
     """
     cell = ["branchid", "quarter_start"]
     whole = Window.partitionBy(*cell)
+    quantiles = (
+        F.expr(f"min(delay) FILTER (WHERE so_far * 100 >= in_all * {percent}) AS p{percent}")
+        for percent in PERCENTILES
+    )
     return (
         dues(Tables(spark, source))
         .where("paid_at IS NOT NULL")
@@ -27,12 +31,8 @@ def approx_payment_delay_quantiles(spark: SparkSession, source: Source) -> DataF
             days_between("due_at", "paid_at").alias("delay"),
         )
         .agg(F.count("*").alias("dues"))
-        .withColumns(
-            {"up_to_here": F.sum("dues").over(whole.orderBy("delay")), "in_all": F.sum("dues").over(whole)}
-        )
+        .withColumn("so_far", F.sum("dues").over(whole.orderBy("delay")))
+        .withColumn("in_all", F.sum("dues").over(whole))
         .groupBy(*cell)
-        .agg(
-            F.sum("dues").alias("paid_count"),
-            *(F.expr(f"min(delay) FILTER (WHERE up_to_here * 100 >= in_all * {p}) AS p{p}") for p in PERCENTILES),
-        )
+        .agg(F.sum("dues").alias("paid_count"), *quantiles)
     )

@@ -2,6 +2,7 @@
 
 from rotaledger.plans.statement.parts import (
     active_tickets,
+    installment_receipts,
     latest_ticket_transfer,
     statement_dates,
     statement_fees_and_advances,
@@ -13,6 +14,7 @@ from rotaledger.plans.statement.search import statement_search
 
 __all__ = [
     "active_tickets",
+    "installment_receipts",
     "latest_ticket_transfer",
     "statement_dates",
     "statement_fees_and_advances",

@@ -4,15 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotaledger.defaults import CUTOFF, STATEMENT_CLOCK
-from rotaledger.functions.dates import Moment
+from rotaledger.functions.dates import Moment, days_between
 from rotaledger.ledger.auctions import auctions_held
-from rotaledger.ledger.dues import debtors
-from rotaledger.ledger.interest import accrued, late_lines
+from rotaledger.ledger.dues import due_schedule
+from rotaledger.ledger.interest import account_interest
+from rotaledger.ledger.payments import covering
 from rotaledger.ledger.roster import current_tickets, holder_rows, label_of_ticket
 from rotaledger.ledger.statement import with_dates, with_fees_and_advances, with_money
-from rotaledger.ledger.terms import ACCOUNT, ACTIVE, TICKET, WHOLE_TICKET
-from rotaledger.operators.joins import lookup, union_all
+from rotaledger.ledger.terms import ACTIVE, TICKET, WHOLE_TICKET
+from rotaledger.operators.joins import lookup
 from rotaledger.operators.ordering import first_per_key
+from rotaledger.operators.ranges import interval_join
 from rotaledger.sources.schemas import with_schema
 from rotaledger.sources.tables import Source, Tables
 
@@ -85,8 +87,7 @@ def statement_late_interest(
     """Days late and late interest of each account whose group has held an auction."""
     tables = Tables(spark, source)
     auctioned = auctions_held(tables, as_of).select("groupid").distinct()
-    accounts = lookup(debtors(tables), auctioned, ["groupid"], "left_semi").select(*ACCOUNT)
-    totals = accrued(union_all([late_lines(tables, as_of, now), accounts]))
+    totals = lookup(account_interest(tables, as_of, now), auctioned, ["groupid"], "inner")
     return with_schema(
         totals.withColumnRenamed("member_id", "memberid"),
         """groupid bigint, memberid bigint, tktno int, tkt_suffix string, total_late_days bigint,
@@ -94,6 +95,27 @@ def statement_late_interest(
     )
 
 
+def installment_receipts(spark: SparkSession, source: Source) -> DataFrame:
+    """Each active receipt with each auctioned installment it covers, and how late it came.
+
+    This is the payment history behind a statement; `delay_days` is negative for an early payment.
+    """
+    tables = Tables(spark, source)
+    history = interval_join(
+        due_schedule(tables),
+        covering(tables.receipts),
+        ["groupid"],
+        at="installno",
+        low="installfrom",
+        high="installto",
+    )
+    return with_schema(
+        history.withColumn("delay_days", days_between("due_at", "receipt_date")),
+        """groupid bigint, tktno int, tkt_suffix string, installno int, due_at timestamp_ntz,
+        receipt_id bigint, receipt_date timestamp_ntz, delay_days bigint""",
+    )
+
+
 def latest_ticket_transfer(spark: SparkSession, source: Source) -> DataFrame:
     """The newest transfer of each ticket, active or not, and whether the roster agrees with it.
 

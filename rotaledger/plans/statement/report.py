@@ -1,5 +1,7 @@
 """The full statement of each current ticket."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +38,7 @@ def ticket_statement_report(
     source: Source,
     *,
     as_of: Moment = CUTOFF,
-    now: Moment = STATEMENT_CLOCK,
+    now: Moment | None = STATEMENT_CLOCK,
     detailed_label: bool = True,
     filters: TicketFilters = _NO_FILTERS,
     transfer_per_ticket: bool = False,
@@ -44,16 +46,17 @@ def ticket_statement_report(
     """Position, dates and late interest of each current ticket, in natural group order.
 
     A ticket has several rows if its wins or advances differ. Interest on the unpaid installments
-    of unprized tickets runs until `now`; pass the cutoff to stop it there. See `with_dates` for
-    `transfer_per_ticket`.
+    of unprized tickets runs until `now`: pass the cutoff to stop it there, or None for the
+    present time. See `with_dates` for `transfer_per_ticket`.
     """
     tables = _books_needed(spark, source, filters)
+    # In this order the joins go by group, by ticket and by account, with one shuffle for each.
     statement = (
         current_tickets(tables, filters.on_groups(), filters.on_members())
-        .transform(with_fees_and_advances, tables, as_of)
-        .transform(with_money, tables, as_of)
         .transform(with_dates, tables, transfer_per_ticket)
-        .transform(with_late_interest, tables, as_of, now)
+        .transform(with_money, tables, as_of)
+        .transform(with_fees_and_advances, tables, as_of)
+        .transform(with_late_interest, tables, as_of, now or datetime.now())
         .withColumn("ticket_label", label_of_ticket(F.lit(detailed_label)))
         .withColumnsRenamed(
             {"groupid": "group_id", "groupno": "group_no", "member_area_name": "area_name"}

@@ -7,7 +7,8 @@ WITH newest AS (
 )
 SELECT holder_id,
        CASE WHEN last_auction_date IS NOT NULL
-            THEN list_min([s.firstauctiondate FOR s IN setups IF s.is_active = 1]) END AS start_date,
+            THEN list_min([s.firstauctiondate FOR s IN setups IF s.is_active = 1])
+       END AS start_date,
        CASE WHEN NOT is_complete THEN coalesce(taken_over_at, opening.auctiondate) END
          AS first_auction_at,
        CASE WHEN is_complete THEN closing.auctiondate END AS last_auction_at,

@@ -9,5 +9,6 @@ found AS (
 SELECT search_no, holder_id, member_name, groupno,
        if(search_no = 1, tktno::VARCHAR, ticket_label) AS ticket_label,
        row_number() OVER (PARTITION BY search_no
-                          ORDER BY sort_number NULLS FIRST, groupno NULLS FIRST, holder_id) AS row_no
+                          ORDER BY sort_number NULLS FIRST, groupno NULLS FIRST, holder_id)
+         AS row_no
 FROM found

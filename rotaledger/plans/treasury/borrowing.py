@@ -29,8 +29,9 @@ def prize_borrowing_rate(spark: SparkSession, source: Source) -> DataFrame:
             """pot - discount - aggregate(
                  filter(runs, run -> run.first <= installno),
                  CAST(0 AS decimal(30,2)),
-                 (paid, run) -> CAST(paid + run.amount * (least(run.last, installno) - run.first + 1)
-                                     AS decimal(30,2))) AS net_loan""",
+                 (paid, run) -> CAST(
+                   paid + run.amount * (least(run.last, installno) - run.first + 1)
+                   AS decimal(30,2))) AS net_loan""",
             """transform(
                  filter(runs, run -> run.last > installno),
                  run -> struct(CAST(greatest(run.first - installno, 1) AS double) AS first,
@@ -46,7 +47,7 @@ def prize_borrowing_rate(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _cost_runs(tables: Tables) -> DataFrame:
-    """Per group, its term as `runs` of installments `first` to `last` that cost a positive `amount`.
+    """A group's term as `runs` of installments `first` to `last` that cost a positive `amount`.
 
     Each installment lowered by a dividend is a run, and so is the stretch at full cost after it.
     The list therefore follows the group's distinct dividend targets, not its auction rows.

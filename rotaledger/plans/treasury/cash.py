@@ -70,11 +70,12 @@ def branch_cash_book(
     tables = Tables(spark, source)
     first, last = as_date(date_from), as_date(date_to)
     branches = tables.groups.where("branchid IS NOT NULL").select("groupid", "branchid")
+    receipts, payouts = receipts_by(tables), payouts_by(tables)
     movements = union_all(
         [
-            receipts_by(tables).selectExpr("groupid", "receipt_date AS at", "credit_value AS received"),
+            receipts.selectExpr("groupid", "receipt_date AS at", "credit_value AS received"),
             tables.holders.selectExpr("groupid", "inline(late_fees) AS (at, late_fees)"),
-            payouts_by(tables).selectExpr("groupid", "payout_date AS at", "debit_value AS paid_out"),
+            payouts.selectExpr("groupid", "payout_date AS at", "debit_value AS paid_out"),
         ]
     )
     booked = (

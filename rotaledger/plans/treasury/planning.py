@@ -51,9 +51,10 @@ def estimate_variance(spark: SparkSession, source: Source) -> DataFrame:
     planned = tables.estimates.groupBy("groupid", "installno").agg(
         F.min("auctiondate").alias("planned_date"), F.min("dueamount").alias("planned_due")
     )
+    auctioned = installments(tables).where("auction_count > 0")
     so_far = Window.partitionBy("groupid").orderBy("installno")
     compared = (
-        planned.join(installments(tables).where("auction_count > 0"), ["groupid", "installno"], "full")
+        planned.join(auctioned, ["groupid", "installno"], "full")
         .where("installno IS NOT NULL")
         .join(tables.groups.select("groupid", "emdue"), "groupid")
         .selectExpr(

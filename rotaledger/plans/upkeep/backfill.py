@@ -35,7 +35,8 @@ def month_end_arrears_backfill(
         raise ValueError(f"a write holds at least one month, not {months_per_write}")
     table = MonthlyTable(spark, folder or scratch_folder(spark, "arrears"), "month_end")
     complete = {} if redo else table.months()
-    wanted = [shift_month(month, 1) - timedelta(days=1) for month in months_from_to(first_month, last_month)]
+    months = months_from_to(first_month, last_month)
+    wanted = [shift_month(month, 1) - timedelta(days=1) for month in months]
     missing = [month_end for month_end in wanted if month_end not in complete]
     if missing:
         spells = materialize(_open_spells(Tables(spark, source), missing[0], missing[-1]))

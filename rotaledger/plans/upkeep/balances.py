@@ -29,7 +29,7 @@ class BalanceTable(KeyedTable):
             "transaction_date AS last_transaction",
             f"{int(batch)} AS last_batch",
         )
-        return self.merge(_per_account(movements), batch, _per_account)
+        return self.merge(_per_account(movements), _per_account, batch)
 
 
 def _per_account(rows: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def _per_account(rows: DataFrame) -> DataFrame:
 def merge_ledger_batch(
     spark: SparkSession, source: Source, *, folder: str | None = None, batch: int = 1
 ) -> DataFrame:
-    """Merge the source's ledger entries, as the numbered batch, into the stored account balances."""
+    """Merge the source's ledger entries, as the numbered batch, into the stored balances."""
     table = BalanceTable(spark, folder or scratch_folder(spark, "balances"))
     table.add_entries(Tables(spark, source).entries, batch)
     return table.read()

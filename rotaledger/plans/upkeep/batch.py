@@ -1,5 +1,6 @@
 """The period close: all four ledger reports in one resumable run."""
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -50,15 +51,16 @@ def report_batch_run(
 
     at_end = {"as_of": date_to, "branch_id": branch_id}
     period = {"date_from": date_from, "date_to": date_to, "branch_id": branch_id}
+    in_branch = TicketFilters(branch_id=branch_id)
     reports = {
         area_outstanding_report: {**at_end, **rates, "fee_mode": fee_mode},
         area_collection_report: {**period, "gross": gross},
         group_position_report: at_end,
-        ticket_statement_report: {"as_of": date_to, "now": now, "filters": TicketFilters(branch_id=branch_id)},
+        ticket_statement_report: {"as_of": date_to, "now": now, "filters": in_branch},
     }
     root = f"{folder or scratch_folder(spark, 'reports')}/{date_from.date()}_{date_to.date()}"
 
-    def deliver(report, parameters: dict) -> tuple[str, str, int]:
+    def deliver(report: Callable[..., DataFrame], parameters: dict) -> tuple[str, str, int]:
         table = StoredTable(spark, f"{root}/{report.__name__}")
         note = {name: str(value) for name, value in parameters.items()}
         is_done = not redo and any(version.note == note for version in table.live_versions())
@@ -67,5 +69,9 @@ def report_batch_run(
         return report.__name__, "kept" if is_done else "written", table.read().count()
 
     with ThreadPoolExecutor(len(reports)) as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(deliver), *job) for job in reports.items()]
-    return summary_rows(spark, [run.result() for run in runs], "report string, status string, row_count bigint")
+        runs = [
+            pool.submit(inheritable_thread_target(spark)(deliver), report, parameters)
+            for report, parameters in reports.items()
+        ]
+    listing = [run.result() for run in runs]
+    return summary_rows(spark, listing, "report string, status string, row_count bigint")

@@ -25,7 +25,7 @@ class CollectionTotals(MonthlyTable):
 
         `receipts` are all the dated ones known so far, since distinct payers cannot be added up.
         """
-        if any(version.note["revision"] >= revision for version in self.live_versions()):
+        if any(version.note["revision"] >= revision for version in self.versions()):
             return False
         receipts = receipts.withColumn("month_start", month_start("receipt_date"))
         touched = sorted(receipts.where(is_new).agg(F.collect_set("month_start")).first()[0])

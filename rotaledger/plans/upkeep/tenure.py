@@ -33,7 +33,7 @@ class TenureHistory(KeyedTable):
                 "former_id",
             )
         )
-        return self.merge(openings, batch, _lay_out)
+        return self.merge(openings, _lay_out, batch)
 
     def periods(self) -> DataFrame:
         """Who held each ticket from `valid_from` until just before `valid_to`; null is open."""
@@ -51,9 +51,8 @@ def _lay_out(openings: DataFrame) -> DataFrame:
             F.max_by("member_id", "transfer_id").alias("member_id"),
             F.max_by("former_id", "transfer_id").alias("former_id"),
         )
-        .withColumns(
-            {"place": F.row_number().over(in_order), "next_from": F.lead("valid_from").over(in_order)}
-        )
+        .withColumn("place", F.row_number().over(in_order))
+        .withColumn("next_from", F.lead("valid_from").over(in_order))
         .selectExpr(
             *TICKET,
             "transfer_id",

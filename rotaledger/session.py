@@ -4,16 +4,25 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_ALWAYS_SPLIT_SKEW = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Split a hot key even if the next step then needs a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    _ALWAYS_SPLIT_SKEW: "true",
+    # Join by hash instead of sorting, once every partition of one side is seen to be small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A report has dozens of stages: let equal ones share their compiled code, and keep all of it.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Spark describes the whole plan anew after every stage; the short form is far cheaper.
+    "spark.sql.ui.explainMode": "simple",
     # The streams accept rows however late, so their state grows and belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Recording the call site of every expression makes wide reports slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -29,3 +38,13 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def allow_hot_key_splits(spark: SparkSession) -> None:
+    """Let Spark split a hot key even where the next step on that key then needs a new shuffle.
+
+    The reports join several times in a row on a group or a ticket, and count on this. It changes
+    no plan without skew, and a value that the caller has set is left alone.
+    """
+    if spark.conf.get(_ALWAYS_SPLIT_SKEW, None) is None:
+        spark.conf.set(_ALWAYS_SPLIT_SKEW, "true")

@@ -15,8 +15,8 @@ SETTINGS_PREFIX = "spark.rotaledger.jdbc."
 class JdbcSource:
     """Tables named `<prefix><name>` in a database, each read over up to `partitions` connections.
 
-    `options` go to Spark's JDBC reader, for example `user` and `password`. The database must
-    deliver the declared columns, so tables with lists need a view or another source.
+    `options` go to Spark's JDBC reader, for example `user` and `password`. For a database that
+    keeps child rows in tables of their own, wrap this source in a `NormalizedSource`.
     """
 
     url: str = field(repr=False)
@@ -40,15 +40,15 @@ class JdbcSource:
             raise ValueError(f"set {SETTINGS_PREFIX}url to the database's address")
         return cls(own.pop("url"), own.pop("prefix", ""), int(own.pop("partitions", 8)), own)
 
-    def read(self, spark: SparkSession, name: str) -> DataFrame:
-        """Split the read into ranges of the table's first column, which is always an id.
+    def read(self, spark: SparkSession, name: str, columns: str) -> DataFrame:
+        """Split the read into ranges of the first declared column, which is always an id.
 
         The outer ranges are open-ended and the first takes the nulls, so no row is lost.
         """
         table = self.prefix + name
         reader = self._reader(spark, table)
         whole = reader.load()
-        key = conform(whole, name).columns[0]
+        key = conform(whole, name, columns).columns[0]
         column = next(stored for stored in whole.columns if stored.lower() == key)
         dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
         quoted = dialect.quoteIdentifier(column)
@@ -61,7 +61,7 @@ class JdbcSource:
                 upperBound=int(highest),
                 numPartitions=self.partitions,
             )
-        return conform(reader.load(), name)
+        return conform(reader.load(), name, columns)
 
     def _reader(self, spark: SparkSession, table: str) -> DataFrameReader:
         options = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.options}

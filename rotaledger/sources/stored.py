@@ -19,6 +19,8 @@ from pyspark.sql.types import StructType
 from rotaledger.operators.joins import null_safe_filter, union_all
 from rotaledger.sources.folders import Folder, materialize
 
+Batch = int | str
+
 _MARKER = "_COMMITTED"
 
 
@@ -129,7 +131,7 @@ def _newest_per_month(versions: list[Version]) -> dict[date, Version]:
 
 
 class KeyedTable(StoredTable):
-    """A table changed in named batches, each applied once, that replace all rows of their keys.
+    """A table changed in batches that replace all rows of their keys. A named batch applies once.
 
     A batch writes only its own rows. When `max_changes` of them have piled up, the next one
     writes a full copy, which keeps reading cheap. Null key values equal each other.
@@ -147,11 +149,11 @@ class KeyedTable(StoredTable):
         self._keys = list(keys)
         self._max_changes = max_changes
 
-    def applied_batches(self) -> list[int | str]:
-        """The batches applied so far, oldest first."""
+    def applied_batches(self) -> list[Batch]:
+        """The named batches applied so far, oldest first."""
         return _batches(self.live_versions())
 
-    def upsert(self, rows: DataFrame, batch: int | str) -> bool:
+    def upsert(self, rows: DataFrame, batch: Batch | None = None) -> bool:
         """Replace or insert the rows of the batch's keys; False if it was applied before."""
         live = self.live_versions()
         if batch in _batches(live):
@@ -164,7 +166,10 @@ class KeyedTable(StoredTable):
         return True
 
     def merge(
-        self, arrivals: DataFrame, batch: int | str, combine: Callable[[DataFrame], DataFrame]
+        self,
+        arrivals: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        batch: Batch | None = None,
     ) -> bool:
         """Upsert what `combine` makes of the arrivals and the stored rows of their keys."""
         live = self.live_versions()
@@ -197,5 +202,6 @@ class KeyedTable(StoredTable):
         return null_safe_filter(full_copy, changed, self._keys, "left_anti").unionByName(newest)
 
 
-def _batches(live: list[Version]) -> list[int | str]:
-    return [batch for version in reversed(live) for batch in version.note["batches"]]
+def _batches(live: list[Version]) -> list[Batch]:
+    noted = (batch for version in reversed(live) for batch in version.note["batches"])
+    return [batch for batch in noted if batch is not None]

@@ -7,19 +7,19 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rotaledger.session import allow_hot_key_splits
 from rotaledger.sources.schemas import SCHEMAS, parse_schema, with_schema
 
 
 class TableSource(Protocol):
     """Anything that delivers a table by name, under its stored column names."""
 
-    def read(self, spark: SparkSession, name: str) -> DataFrame:
-        """The table in its declared schema."""
+    def read(self, spark: SparkSession, name: str, columns: str) -> DataFrame:
+        """The table in its declared columns, such as `id bigint, name string`."""
 
 
-def conform(rows: DataFrame, name: str) -> DataFrame:
+def conform(rows: DataFrame, name: str, columns: str) -> DataFrame:
     """Cast rows to a table's declared schema, and refuse them if a column is missing."""
-    columns = SCHEMAS[name].columns
     present = {column.lower() for column in rows.columns}
     missing = [column for column in parse_schema(columns).names if column not in present]
     if missing:
@@ -45,11 +45,13 @@ class FolderSource:
         """Where the named table lies."""
         return f"{self.root.rstrip('/')}/{self.prefix}{name}.{self.file_format}"
 
-    def read(self, spark: SparkSession, name: str) -> DataFrame:
+    def read(self, spark: SparkSession, name: str, columns: str) -> DataFrame:
         reader = spark.read.format(self.file_format)
         if self.checked:
-            return conform(reader.load(self.path(name)), name)
-        return reader.schema(SCHEMAS[name].columns).load(self.path(name))
+            return conform(reader.load(self.path(name)), name, columns)
+        rows = reader.schema(columns).load(self.path(name))
+        partition_columns = set(rows.columns) - set(parse_schema(columns).names)
+        return rows.drop(*partition_columns) if partition_columns else rows
 
 
 @dataclass(frozen=True)
@@ -59,8 +61,8 @@ class CatalogSource:
     database: str
     prefix: str = ""
 
-    def read(self, spark: SparkSession, name: str) -> DataFrame:
-        return conform(spark.table(f"{self.database}.{self.prefix}{name}"), name)
+    def read(self, spark: SparkSession, name: str, columns: str) -> DataFrame:
+        return conform(spark.table(f"{self.database}.{self.prefix}{name}"), name, columns)
 
 
 @dataclass(frozen=True)
@@ -69,8 +71,8 @@ class FrameSource:
 
     frames: Mapping[str, DataFrame]
 
-    def read(self, spark: SparkSession, name: str) -> DataFrame:
-        return conform(self.frames[name], name)
+    def read(self, spark: SparkSession, name: str, columns: str) -> DataFrame:
+        return conform(self.frames[name], name, columns)
 
 
 Source = str | PathLike | TableSource
@@ -115,14 +117,19 @@ class Tables:
         narrow: Callable[[DataFrame], DataFrame] | None = None,
     ) -> None:
         """`narrow` filters rows by `groupid`, and is applied to every table of a group."""
+        allow_hot_key_splits(spark)
         self.spark = spark
         self.source = as_source(source)
         self._narrow = narrow
         self._opened: dict[str, DataFrame] = {}
 
+    def as_stored(self, name: str) -> DataFrame:
+        """A whole table in its declared schema, under the source's own column names."""
+        return self.source.read(self.spark, name, SCHEMAS[name].columns)
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            rows = self.source.read(self.spark, name).withColumnsRenamed(SCHEMAS[name].renames)
+            rows = self.as_stored(name).withColumnsRenamed(SCHEMAS[name].renames)
             if self._narrow and name in _TABLES_OF_A_GROUP:
                 rows = self._narrow(rows)
             self._opened[name] = rows

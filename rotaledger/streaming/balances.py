@@ -16,13 +16,14 @@ def stream_member_balances(
 
     The sums live in Spark's state store, so a micro-batch reads and writes only its own members.
     """
+    all_others = f"({UNALLOCATED}) IS NOT TRUE"
     balances = (
         follow(spark, source, "running_account", pace)
         .where(f"{ACTIVE} AND member_id IS NOT NULL")
         .groupBy("member_id")
         .agg(
             F.count("*").alias("entry_count"),
-            balance(f"({UNALLOCATED}) IS NOT TRUE").cast("decimal(30,2)").alias("allocated_balance"),
+            balance(all_others).cast("decimal(30,2)").alias("allocated_balance"),
             balance(UNALLOCATED).cast("decimal(30,2)").alias("unallocated_balance"),
             F.max("transaction_date").alias("last_transaction"),
         )

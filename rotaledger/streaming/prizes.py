@@ -1,7 +1,6 @@
 """Matching the stream of auction wins with the stream of payouts."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rotaledger.functions.dates import days_between
 from rotaledger.ledger.auctions import winning_tickets
@@ -39,12 +38,14 @@ def stream_prize_payout_match(
         "*", f"auctiondate + INTERVAL {int(within_days)} DAYS AS deadline"
     )
     payouts = follow(spark, source, "payouts", pace).where(ACTIVE)
+    slices = f"sequence({slice_of('auctiondate')}, {slice_of('deadline')})"
     matches = (
-        wins.selectExpr("*", f"explode(sequence({slice_of('auctiondate')}, {slice_of('deadline')})) AS slice")
+        wins.selectExpr("*", f"explode({slices}) AS slice")
         .join(payouts.selectExpr("*", f"{slice_of('payout_date')} AS slice"), [*TICKET, "slice"])
-        .where(F.expr("payout_date BETWEEN auctiondate AND deadline"))
+        .where("payout_date BETWEEN auctiondate AND deadline")
         .withColumn("wait_days", days_between("auctiondate", "payout_date"))
     )
     folder = folder or scratch_folder(spark, "stream")
-    run(with_schema(matches, _MATCH).writeStream.format("parquet").option("path", f"{folder}/table"), folder, pace)
+    writer = with_schema(matches, _MATCH).writeStream.format("parquet")
+    run(writer.option("path", f"{folder}/table"), folder, pace)
     return spark.read.schema(_MATCH).parquet(f"{folder}/table")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotaledger.functions.money import total
-from rotaledger.ledger.payments import covering
+from rotaledger.ledger.coverage import covered_ranges
 from rotaledger.ledger.roster import holder_members, of_members
 from rotaledger.ledger.terms import ACTIVE, TICKET
 from rotaledger.operators.ranges import merge_number_ranges
@@ -57,6 +57,7 @@ def stream_receipt_double_entries(
     spark: SparkSession, source: Source, *, folder: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """One alert per payment that was keyed in under several ids, however far apart they arrive."""
+    excess = F.expr("credit_value * (entry_count - 1)")
     alerts = (
         follow(spark, source, "receipts", pace)
         .where(ACTIVE)
@@ -68,7 +69,7 @@ def stream_receipt_double_entries(
             F.count("*").alias("entry_count"),
         )
         .where("entry_count > 1")
-        .withColumn("excess_value", F.expr("CAST(credit_value * (entry_count - 1) AS decimal(30,2))"))
+        .withColumn("excess_value", excess.cast("decimal(30,2)"))
     )
     return keep_current(alerts, _PAYMENT, folder, pace).drop(*_PAYMENT)
 
@@ -85,10 +86,10 @@ def stream_installment_coverage(
     def runs(ranges: DataFrame) -> DataFrame:
         return merge_number_ranges(ranges, TICKET, "installfrom", "installto")
 
-    receipts = covering(follow(spark, source, "receipts", pace)).where("installfrom >= 1")
-    ranges = receipts.select(*TICKET, "installfrom", "installto")
+    receipts = follow(spark, source, "receipts", pace).where("installfrom >= 1")
+    ranges = receipts.select(*TICKET, "installfrom", "installto", "is_active")
     return (
-        keep_current(ranges, TICKET, folder, pace, combine=runs)
+        keep_current(ranges, TICKET, folder, pace, covered_ranges, runs)
         .groupBy(*TICKET)
         .agg(
             F.expr("sum(installto - installfrom + 1) AS covered_count"),

@@ -89,7 +89,7 @@ def keep_current(
     def apply(rows: DataFrame, batch: int) -> None:
         table = KeyedTable(rows.sparkSession, f"{folder}/table", keys)
         changes = prepare(rows)
-        is_new = table.merge(changes, batch, combine) if combine else table.upsert(changes, batch)
+        is_new = table.merge(changes, combine, batch) if combine else table.upsert(changes, batch)
         if not is_new:
             # A replayed batch is stored already, but must still run for Spark to save its state.
             rows.write.format("noop").mode("append").save()

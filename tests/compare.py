@@ -52,8 +52,8 @@ def assert_same_rows(result: DataFrame, expected: pa.Table) -> None:
 
     order = [(name, "ascending") for name in [*exact, *inexact]]
     for name in inexact:
-        pairs = zip(actual.sort_by(order)[name].to_pylist(), expected.sort_by(order)[name].to_pylist())
-        for got, want in pairs:
+        sides = (side.sort_by(order)[name].to_pylist() for side in (actual, expected))
+        for got, want in zip(*sides):
             close = None not in (got, want) and math.isclose(got, want, rel_tol=1e-9, abs_tol=1e-9)
             assert got == want or close, f"{name}: {got} is not {want}"
 

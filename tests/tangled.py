@@ -13,7 +13,9 @@ LARGEST_INT = 2**31 - 1
 
 _GROUPS = [-1, 1, 2, 3, 4, 5, 6, 7]
 _INSTALLMENTS = [1, 1, 2, 2, 3, 3, 4, 5, 6, 7, 8, 9, 0, -2, 63, 64, 65, 127, 128, 200]
-_BORDERS = ["2024-01-01", "2024-04-01", "2024-06-30", "2024-07-01", "2024-10-01", "2024-03-10 02:30"]
+_BORDERS = [
+    "2024-01-01", "2024-04-01", "2024-06-30", "2024-07-01", "2024-10-01", "2024-03-10 02:30"
+]
 _LABELS = ["12/A", " 7/b", "007/A", "G/9", "1/1/a", "", "9" * 21, "0" * 25 + "3", "12/A", "١٢"]
 _NAMES = ["Dorle Vex", " dorle  VEX ", "Or_e", "orée", "x' OR '1'='1", '"Ö"\\\n😀', "", "  ", "100%"]
 _PHONES = ["555-010-0001", "(555) 0100001", "0000000", "123456", "n/a", "555 010 0002", "١٢٣٤٥٦٧٨"]
@@ -54,6 +56,7 @@ _TRIGGERS = [
     "VIEW/x/BEFORE",
     "a\nb/before",
 ]
+_STAFF = ["owner", "owner", "manager", "clerk", "Owner"]
 _SETTING_KEYS = ["banner_status", "banner_title", "courier_cost", "wallet_geo_zone_id", "x", ""]
 
 
@@ -125,8 +128,12 @@ def _add_roster(books: Books, dice: _Dice) -> None:
             is_active=dice.flag(),
             group_registered_or_not=dice.choice([0, 0, 1]),
             last_auction_date=dice.choice([None, dice.time(), dice.time()]),
-            agreements=dice.several(lambda: dice.row(id=dice.randint(0, 4), is_active=dice.flag()), 3),
-            setups=dice.several(lambda: dice.row(firstauctiondate=dice.time(), is_active=dice.flag()), 3),
+            agreements=dice.several(
+                lambda: dice.row(id=dice.randint(0, 4), is_active=dice.flag()), 3
+            ),
+            setups=dice.several(
+                lambda: dice.row(firstauctiondate=dice.time(), is_active=dice.flag()), 3
+            ),
         )
         books.add("chit_groups", id=group_id, **group)
 
@@ -146,9 +153,13 @@ def _add_roster(books: Books, dice: _Dice) -> None:
             late_interest_option=dice.choice("YYYNy"),
             pm_late_fee_perc=dice.choice(["24", "18.37"]),
             npm_late_fee_perc=dice.choice(["12", "9.75", "0"]),
-            joinings=dice.several(lambda: dice.row(joining_date=dice.time(), is_active=dice.flag()), 2),
+            joinings=dice.several(
+                lambda: dice.row(joining_date=dice.time(), is_active=dice.flag()), 2
+            ),
             advances=dice.several(advance, 3),
-            late_fees=dice.several(lambda: dice.row(fee_date=dice.time(), amount=dice.money(30)), 3),
+            late_fees=dice.several(
+                lambda: dice.row(fee_date=dice.time(), amount=dice.money(30)), 3
+            ),
         )
         books.add("holders", **holder)
     for _ in range(45):
@@ -264,7 +275,7 @@ def _add_shop(books: Books, dice: _Dice) -> None:
             requested_at=datetime(2024, 3, 10) + timedelta(minutes=5 * dice.randrange(60)),
             store_id=dice.choice([0, 0, None, 1, 2, dice.randint(3, 30)]),
             session_id=dice.choice("abcd"),
-            user_group=dice.choice(["owner", "owner", "manager", "clerk", "Owner"]) if staff else None,
+            user_group=dice.choice(_STAFF) if staff else None,
             url=dice.choice(_URLS),
             route=dice.choice(_ROUTES) if staff or dice.random() < 0.4 else None,
             fired=dice.several(lambda: dice.choice(_TRIGGERS), 3),

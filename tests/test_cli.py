@@ -46,5 +46,6 @@ def test_a_wrong_parameter_ends_the_run(assignment):
 def test_a_run_writes_the_result(spark, tangle_folder, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     output = str(tmp_path / "holders")
-    cli.main(["run", "holders_as_of", "--tables", tangle_folder, "--set", "as_of=2024-01-31", "--output", output])
+    options = ["--tables", tangle_folder, "--set", "as_of=2024-01-31", "--output", output]
+    cli.main(["run", "holders_as_of", *options])
     assert_same_rows(holders_as_of(spark, tangle_folder, as_of="2024-01-31"), pq.read_table(output))

@@ -18,12 +18,14 @@ from rotaledger.plans.exchange.load import MONEY_TABLES
 from rotaledger.plans.exchange.templates import COLLECTOR_TOTALS, run_template
 from rotaledger.sources.jdbc import JdbcSource
 from rotaledger.sources.stored import StoredTable
-from rotaledger.sources.tables import FolderSource
+from rotaledger.sources.tables import Tables
 from tests.compare import assert_same_rows, run_sql
 from tests.stops import files_in, stopping_at
 
 
-def test_a_repeated_load_keeps_each_row_once_as_loaded_or_quarantined(spark, tangle, tangle_folder, tmp_path):
+def test_a_repeated_load_keeps_each_row_once_as_loaded_or_quarantined(
+    spark, tangle, tangle_folder, tmp_path
+):
     with stopping_at("payouts/v"):
         ledger_load_validate(spark, tangle_folder, folder=tmp_path)
     ledger_load_validate(spark, tangle_folder, folder=tmp_path)
@@ -50,18 +52,20 @@ def test_a_database_extract_returns_every_row_unchanged(spark, tangle_folder, tm
     # Derby runs inside Spark's own process, so no server is needed.
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
     url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
-    receipts = FolderSource(tangle_folder).read(spark, "receipts")
+    receipts = Tables(spark, tangle_folder).as_stored("receipts")
     receipts.write.jdbc(url, "fund_receipts")
     receipts.where("false").write.jdbc(url, "empty_receipts")
     settings = {"url": url, "prefix": "fund_", "partitions": "7"}
-    source = JdbcSource.from_settings({f"spark.rotaledger.jdbc.{k}": v for k, v in settings.items()})
+    source = JdbcSource.from_settings(
+        {f"spark.rotaledger.jdbc.{k}": v for k, v in settings.items()}
+    )
 
     totals = receipts_extract(spark, source, folder=tmp_path / "extract")
     extract = StoredTable(spark, tmp_path / "extract").read()
     assert len(extract.inputFiles()) == 7
     assert_same_rows(extract, receipts.toArrow())
     assert_same_rows(totals, run_sql(plain_sql("receipts_extract"), tangle_folder))
-    assert JdbcSource(url, "empty_").read(spark, "receipts").isEmpty()
+    assert Tables(spark, JdbcSource(url, "empty_")).receipts.isEmpty()
 
 
 def test_database_settings_are_checked():
@@ -75,7 +79,9 @@ def test_bound_values_are_data_and_never_code(spark, tangle, tangle_folder):
     names = [member["member_name"] for member in tangle.rows["members"]]
     # The injection attempts are made up for the test.
     for name in ["x' OR '1'='1", "\\' OR 1=1 --", "{members} :other ${x}", '"Ö"\\\n😀']:
-        found = run_template(spark, tangle_folder, "SELECT 1 FROM {members} WHERE member_name = ?", [name])
+        found = run_template(
+            spark, tangle_folder, "SELECT 1 FROM {members} WHERE member_name = ?", [name]
+        )
         assert found.count() == names.count(name)
 
 
@@ -90,17 +96,23 @@ def test_a_run_that_lacks_a_value_is_refused(spark, tangle_folder):
         run_template(spark, tangle_folder, COLLECTOR_TOTALS, {"first_day": date(2024, 1, 1)})
 
 
-def test_an_export_has_one_line_per_member_until_a_member_outgrows_it(spark, tangle_folder, tmp_path):
+def test_an_export_has_one_line_per_member_until_a_member_outgrows_it(
+    spark, tangle_folder, tmp_path
+):
     def documents() -> list[dict]:
         [version] = StoredTable(spark, tmp_path).live_versions()
         parts = Path(version.path).glob("*.json")
         return [json.loads(line) for part in parts for line in part.read_bytes().splitlines()]
 
     expected = run_sql(plain_sql("member_statement_json_export"), tangle_folder)
-    continued = member_statement_json_export(spark, tangle_folder, folder=tmp_path, tickets_per_document=3)
+    continued = member_statement_json_export(
+        spark, tangle_folder, folder=tmp_path, tickets_per_document=3
+    )
     assert_same_rows(continued, expected)
     assert max(len(document["tickets"]) for document in documents()) == 3
 
     assert_same_rows(member_statement_json_export(spark, tangle_folder, folder=tmp_path), expected)
-    assert sorted(d["member_id"] for d in documents()) == sorted(set(expected["member_id"].to_pylist()))
+    assert sorted(d["member_id"] for d in documents()) == sorted(
+        set(expected["member_id"].to_pylist())
+    )
     assert not any("tickets_before" in document for document in documents())

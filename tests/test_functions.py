@@ -20,7 +20,9 @@ def evaluate(spark):
 
     def values(expression, **columns) -> list:
         table = pa.table(columns)
-        rows = spark.createDataFrame(table, from_arrow_schema(table.schema, prefer_timestamp_ntz=True))
+        rows = spark.createDataFrame(
+            table, from_arrow_schema(table.schema, prefer_timestamp_ntz=True)
+        )
         return rows.select(expression).toArrow()[0].to_pylist()
 
     return values
@@ -64,7 +66,9 @@ def test_fees_are_rounded_twice(evaluate):
 
 
 def test_null_rules_of_caps_and_totals(evaluate):
-    assert evaluate(money.cap_at("x", "cap"), x=[5, 1, None, 5], cap=[3, 3, 3, None]) == [3, 1, None, 5]
+    assert evaluate(
+        money.cap_at("x", "cap"), x=[5, 1, None, 5], cap=[3, 3, 3, None]
+    ) == [3, 1, None, 5]
     assert evaluate(money.clamp_zero("x"), x=[-1, 2, None]) == [0, 2, 0]
     assert evaluate(money.net_total("x", "y"), x=[5, None], y=[None, 2]) == [3]
     assert evaluate(money.total("x", "x > 9"), x=[5, None]) == [0]
@@ -80,7 +84,9 @@ def test_whole_days_are_cut_toward_zero_and_ignore_daylight_saving(evaluate):
 def test_a_date_cutoff_means_midnight_but_a_range_of_days_includes_the_evening(evaluate):
     times = [datetime(2024, 6, 30), datetime(2024, 6, 30, 23, 59), datetime(2024, 7, 1), None]
     assert evaluate(dates.dated_by("t", "2024-06-30"), t=times) == [True, False, False, None]
-    assert evaluate(dates.on_days("t", "2024-06-30", "2024-06-30"), t=times) == [True, True, False, None]
+    assert evaluate(
+        dates.on_days("t", "2024-06-30", "2024-06-30"), t=times
+    ) == [True, True, False, None]
 
 
 def test_months_run_across_years():
@@ -88,7 +94,16 @@ def test_months_run_across_years():
 
 
 def test_leading_integer(evaluate):
-    cases = {"12/A": 12, "  007b": 7, "G/9": 0, "": 0, "-3": 0, "9" * 20: 10**20 - 1, "9" * 21: 0, None: None}
+    cases = {
+        "12/A": 12,
+        "  007b": 7,
+        "G/9": 0,
+        "": 0,
+        "-3": 0,
+        "9" * 20: 10**20 - 1,
+        "9" * 21: 0,
+        None: None,
+    }
     assert evaluate(text.leading_integer("x"), x=list(cases)) == list(cases.values())
 
 

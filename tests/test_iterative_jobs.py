@@ -71,7 +71,9 @@ def test_contagion_scores(spark, tangle, tangle_folder):
     found = by_key(arrears_contagion_score(spark, tangle_folder), "member_id")
     assert set(own.values()) == {0, 1}
     assert {member: row["in_default"] for member, row in found.items()} == own
-    assert {member: row["score"] for member, row in found.items()} == pytest.approx(scores, abs=1e-12)
+    assert {
+        member: row["score"] for member, row in found.items()
+    } == pytest.approx(scores, abs=1e-12)
 
 
 def loans_by_bisection(books: Books) -> dict:
@@ -83,14 +85,14 @@ def loans_by_bisection(books: Books) -> dict:
     loans = {}
     for auction in auctions:
         group, won = groups[auction["groupid"]], auction["installno"]
-        discounts = [
-            bid["maxaucdisc"]
-            for bid in auction["bids"] or []
-            if bid and bid["is_active"] == bid["is_prizedmember"] == 1 and bid["maxaucdisc"] is not None
-        ]
-        if not discounts or None in (won, group["duration"], group["emdue"], group["amount"]) or won < 1:
+        bids = [bid for bid in auction["bids"] or [] if bid and bid["maxaucdisc"] is not None]
+        discounts = [b["maxaucdisc"] for b in bids if b["is_active"] == b["is_prizedmember"] == 1]
+        needed = (won, group["duration"], group["emdue"], group["amount"])
+        if not discounts or None in needed or won < 1:
             continue
-        costs = [max(group["emdue"] - dividends[group["id"], n + 1], 0) for n in range(group["duration"])]
+        costs = [
+            max(group["emdue"] - dividends[group["id"], n + 1], 0) for n in range(group["duration"])
+        ]
         loan = group["amount"] - max(discounts) - sum(costs[:won])
         if loan > 0 and any(costs[won:]):
             low, high = 1e-12, 1e12

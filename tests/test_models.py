@@ -26,7 +26,8 @@ from tests.tangled import tangled_books
 CUTOFF = datetime(2024, 6, 30)
 
 LABELLED_DUES = f"""
-SELECT *, paid_at IS NULL OR paid_at > due_at + INTERVAL 30 DAY AS was_late FROM ({plain_sql("dues")})
+SELECT *, paid_at IS NULL OR paid_at > due_at + INTERVAL 30 DAY AS was_late
+FROM ({plain_sql("dues")})
 """
 COMING_DUES = f"""
 SELECT holder_id, installno, was_late FROM ({LABELLED_DUES})
@@ -50,7 +51,8 @@ GROUP BY ALL
 """
 HABITS = f"""
 SELECT member_id, count(*) AS due_count,
-       count(*) FILTER (paid_at IS NULL OR paid_at > TIMESTAMP '2024-06-30') / count(*) AS open_rate,
+       count(*) FILTER (paid_at IS NULL OR paid_at > TIMESTAMP '2024-06-30') / count(*)
+         AS open_rate,
        count(*) FILTER (paid_at < due_at) / count(*) AS early_rate,
        count(*) FILTER (was_late AND paid_at <= TIMESTAMP '2024-06-30') / count(*) AS late_rate
 FROM ({LABELLED_DUES})
@@ -66,12 +68,16 @@ def sample(sample_root):
 
 def assert_reported(spark, folder, model_error: float, baseline_error: float) -> None:
     stored = StoredTable(spark, folder / "evaluation").read().first()
-    assert (stored.model_error, stored.baseline_error) == pytest.approx((model_error, baseline_error))
+    assert (
+        stored.model_error, stored.baseline_error
+    ) == pytest.approx((model_error, baseline_error))
 
 
 def without_receipts_after(books: Books, moment: datetime) -> Books:
     blind = copy.deepcopy(books)
-    blind.rows["receipts"] = [r for r in books.rows["receipts"] if (r["receipt_date"] or moment) <= moment]
+    blind.rows["receipts"] = [
+        r for r in books.rows["receipts"] if (r["receipt_date"] or moment) <= moment
+    ]
     return blind
 
 
@@ -89,7 +95,9 @@ def test_risk_beats_the_overall_late_rate(spark, sample, tmp_path):
 
 def test_risk_ignores_receipts_after_the_cutoff(spark, store, tangle, tangle_folder):
     scored = late_payment_risk_model(spark, tangle_folder)
-    assert_same_rows(scored.where("risk BETWEEN 0 AND 1").drop("risk"), run_sql(COMING_DUES, tangle_folder))
+    assert_same_rows(
+        scored.where("risk BETWEEN 0 AND 1").drop("risk"), run_sql(COMING_DUES, tangle_folder)
+    )
     blind = late_payment_risk_model(spark, store(without_receipts_after(tangle, CUTOFF)))
     assert_same_rows(blind.drop("was_late"), scored.drop("was_late").toArrow())
 
@@ -97,7 +105,7 @@ def test_risk_ignores_receipts_after_the_cutoff(spark, store, tangle, tangle_fol
 def test_discount_beats_the_mean_discount(spark, sample, tmp_path):
     scored = auction_discount_model(spark, sample, folder=tmp_path)
     assert_same_rows(scored.drop("predicted_rate"), run_sql(COMING_AUCTIONS, sample))
-    history = f"SELECT avg(actual_rate) FROM ({RATED_AUCTIONS}) WHERE auctiondate <= DATE '2024-06-30'"
+    history = f"SELECT avg(actual_rate) FROM ({RATED_AUCTIONS}) WHERE auctiondate <= '{CUTOFF}'"
     [(mean,)] = tuples(run_sql(history, sample))
     rows = scored.collect()
     error = fmean(abs(row.actual_rate - row.predicted_rate) for row in rows)
@@ -122,13 +130,17 @@ def test_discount_ignores_bids_after_the_cutoff(spark, store):
 
 def test_forecast_beats_the_mean_month(spark, sample, tmp_path):
     rows = branch_collection_forecast(spark, sample, folder=tmp_path).collect()
-    collected = {(branch, month): money for branch, month, money in tuples(run_sql(BRANCH_MONTHS, sample))}
+    collected = {
+        (branch, month): money for branch, month, money in tuples(run_sql(BRANCH_MONTHS, sample))
+    }
     usual = defaultdict(float)
     for (branch, month), money in collected.items():
         if month < date(2024, 7, 1):
             usual[branch] += float(money) / 30
     cells = [(branch, date(2024, month, 1)) for branch in usual for month in (7, 8, 9)]
-    assert sorted(row[:3] for row in rows) == sorted((*cell, collected.get(cell, 0)) for cell in cells)
+    assert sorted(row[:3] for row in rows) == sorted(
+        (*cell, collected.get(cell, 0)) for cell in cells
+    )
     error = fmean(abs(float(row.actual) - row.forecast) for row in rows)
     baseline = fmean(abs(float(row.actual) - usual[row.branchid]) for row in rows)
     assert error <= 0.9 * baseline
@@ -139,7 +151,9 @@ def test_forecast_ignores_receipts_of_its_own_months(spark, store, tangle, tangl
     forecast = branch_collection_forecast(spark, tangle_folder).drop("actual")
     past = without_receipts_after(tangle, datetime(2024, 6, 30, 23, 59, 59, 999_999))
     assert forecast.where("forecast >= 0").count() == 6
-    assert_same_rows(branch_collection_forecast(spark, store(past)).drop("actual"), forecast.toArrow())
+    assert_same_rows(
+        branch_collection_forecast(spark, store(past)).drop("actual"), forecast.toArrow()
+    )
 
 
 @pytest.mark.parametrize("books", ["sample", "tangle_folder"])

@@ -10,7 +10,7 @@ from hypothesis import example, given, strategies
 from hypothesis import settings as search_settings
 from pyspark.sql import functions as F
 
-from rotaledger.ledger.coverage import with_coverage
+from rotaledger.ledger.coverage import covered_ranges, with_coverage, with_first_payment
 from rotaledger.operators.components import connected_components
 from rotaledger.operators.joins import as_of_join, left_join_many
 from rotaledger.operators.ordering import numbered, running_total
@@ -18,8 +18,10 @@ from rotaledger.operators.ranges import SHORT_RANGE, interval_join, merge_number
 from tests.compare import tuples
 from tests.graphs import lowest_reachable
 
-NEAR_WORD_BORDERS = [-(2**31), -65, -64, -1, 0, 1, 2, 62, 63, 64, 65, 127, 128, 129, 500, 2**31 - 1]
-NUMBERS = strategies.sampled_from([None, *NEAR_WORD_BORDERS])
+NEAR_PAGE_BORDERS = [
+    -(2**31), -65, -64, -1, 0, 1, 2, 15, 16, 63, 64, 65, 127, 128, 129, 500, 2**31 - 1
+]
+NUMBERS = strategies.sampled_from([None, *NEAR_PAGE_BORDERS])
 
 
 def frame(spark, rows: list[tuple], columns: str):
@@ -38,35 +40,57 @@ def contains(low, high, number) -> bool:
 @search_settings(max_examples=6, deadline=None, derandomize=True, database=None)
 @given(
     strategies.lists(
-        strategies.tuples(strategies.integers(1, 12), NUMBERS, NUMBERS, strategies.booleans()),
+        strategies.tuples(strategies.integers(1, 12), NUMBERS, NUMBERS, strategies.integers(1, 3)),
         min_size=20,
     )
 )
-@example([(1, -(2**31), 2**31 - 1, False), (1, 1, 2, True), (2, 63, 64, True), (3, 2, 129, True)])
-def test_coverage_bitmaps_agree_with_the_ranges(spark, ranges):
+@example([(1, -(2**31), 2**31 - 1, 2), (1, 1, 2, 1), (2, 63, 64, 1), (3, 2, 129, 1)])
+def test_paged_coverage_agrees_with_the_ranges(spark, ranges):
     def in_one_group(rows):
         return rows.selectExpr("*", "1L AS groupid", "'A' AS tkt_suffix", "1 AS is_active")
 
-    numbers = [None, *NEAR_WORD_BORDERS]
-    lines = with_coverage(
-        in_one_group(frame(spark, [(number,) for number in range(1, 13)], "tktno int")),
-        frame(spark, [(1, number) for number in numbers], "groupid bigint, installno int"),
-        in_one_group(frame(spark, ranges, "tktno int, installfrom int, installto int, early boolean")),
-        paid=F.lit(True),
-        paid_early=F.col("early"),
+    numbers = [None, *NEAR_PAGE_BORDERS]
+    tickets = in_one_group(frame(spark, [(number,) for number in range(1, 13)], "tktno int"))
+    schedule = frame(spark, [(1, number) for number in numbers], "groupid bigint, installno int")
+    receipts = in_one_group(
+        frame(spark, ranges, "tktno int, installfrom int, installto int, receipt_date int")
     )
-    expected = Counter()
-    for ticket in range(1, 13):
-        for number in numbers:
-            covers = [early for t, low, high, early in ranges if t == ticket and contains(low, high, number)]
-            expected[ticket, number, bool(covers), any(covers)] += 1
-    assert counted(lines.select("tktno", "installno", "paid", "paid_early")) == expected
+    first_paid = {
+        (ticket, number): min(
+            (
+                day
+                for own, low, high, day in ranges
+                if own == ticket and contains(low, high, number)
+            ),
+            default=None,
+        )
+        for ticket in range(1, 13)
+        for number in numbers
+    }
+
+    dated = with_first_payment(tickets, schedule, receipts).select("tktno", "installno", "paid_at")
+    assert counted(dated) == Counter((*line, day) for line, day in first_paid.items())
+
+    flagged = with_coverage(
+        tickets, schedule, receipts, ever=F.lit(True), early=F.expr("receipt_date = 1")
+    )
+    assert counted(flagged.select("tktno", "installno", "ever", "early")) == Counter(
+        (*line, day is not None, day == 1) for line, day in first_paid.items()
+    )
+
+    few = counted(covered_ranges(receipts).select("tktno", "installfrom", "installto"))
+    for (ticket, number), day in first_paid.items():
+        assert any(
+            own == ticket and contains(*span, number) for own, *span in few
+        ) == (day is not None)
 
 
 def test_interval_join_treats_short_and_long_ranges_alike(spark):
     lengths = [-1, 0, 1, SHORT_RANGE - 1, SHORT_RANGE, SHORT_RANGE + 1, 2**31 - 2]
     ranges = [(key, 1, 1 + length) for key in (1, None) for length in lengths] + [(1, None, 5)]
-    points = [(key, at) for key in (1, 1, 2, None) for at in (None, 0, 1, 2, 32, 33, 34, 35, 2**31 - 1)]
+    points = [
+        (key, at) for key in (1, 1, 2, None) for at in (None, 0, 1, 2, 32, 33, 34, 35, 2**31 - 1)
+    ]
     joined = interval_join(
         frame(spark, points, "key int, at int"),
         frame(spark, ranges, "key int, low int, high int"),
@@ -84,7 +108,9 @@ def test_interval_join_treats_short_and_long_ranges_alike(spark):
 
 
 def test_adjacent_nested_and_repeated_ranges_merge(spark):
-    spans = [(1, 2), (3, 3), (5, 20), (6, 7), (6, 7), (9, 9), (22, 2**31 - 1), (2**31 - 1, 2**31 - 1)]
+    spans = [
+        (1, 2), (3, 3), (5, 20), (6, 7), (6, 7), (9, 9), (22, 2**31 - 1), (2**31 - 1, 2**31 - 1)
+    ]
     ranges = frame(spark, [(1, *span) for span in spans], "key int, low int, high int")
     runs = merge_number_ranges(ranges, ["key"], "low", "high")
     assert sorted(counted(runs).elements()) == [(1, 1, 3), (1, 5, 20), (1, 22, 2**31 - 1)]
@@ -100,13 +126,17 @@ def test_running_totals_carry_over_the_blocks_of_a_hot_key(spark, settings):
         so_far[key] += value
         expected[key, n, value, so_far[key]] += 1
     assert counted(running_total(table, ["key"], ["n"], "value", "total")) == expected
-    assert counted(numbered(table, [], ["n"], "place")) == Counter((*row, row[1] + 1) for row in rows)
+    assert counted(
+        numbered(table, [], ["n"], "place")
+    ) == Counter((*row, row[1] + 1) for row in rows)
 
 
 def test_left_join_many_is_a_left_join(spark):
     rows = frame(spark, [(1, "a"), (1, "a"), (2, "b"), (None, "c")], "key int, name string")
     matches = frame(spark, [(1, 7), (1, 7), (1, 8), (None, 9), (3, 9)], "key int, value int")
-    assert counted(left_join_many(rows, matches, ["key"])) == counted(rows.join(matches, "key", "left"))
+    assert counted(
+        left_join_many(rows, matches, ["key"])
+    ) == counted(rows.join(matches, "key", "left"))
 
 
 def test_as_of_join_takes_the_latest_state_even_if_it_is_null(spark):

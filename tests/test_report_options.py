@@ -23,7 +23,8 @@ def stated(folder, report: str, rest: str) -> list[tuple]:
 
 def test_outstanding_report_of_a_branch_is_ordered_by_area_name(spark, tangle_folder):
     report = area_outstanding_report(spark, tangle_folder, branch_id=1)
-    rest = "JOIN areas a ON a.id = area_id WHERE a.branch_id = 1 ORDER BY area_name NULLS FIRST, a.id"
+    rest = """JOIN areas a ON a.id = area_id WHERE a.branch_id = 1
+              ORDER BY area_name NULLS FIRST, a.id"""
     assert tuples(report.toArrow()) == stated(tangle_folder, "area_outstanding_report", rest)
 
 

@@ -20,17 +20,20 @@ from tests.compare import assert_same_rows, run_sql
 from tests.stops import stopping_at
 
 
-def test_settings_and_replies_do_not_depend_on_arrival_order_or_stops(spark, tangle_folder, tmp_path):
+def test_settings_and_replies_do_not_depend_on_arrival_order_or_stops(
+    spark, tangle_folder, tmp_path
+):
     requests = Tables(spark, tangle_folder).requests
     shop = SettingsStore(spark, tmp_path)
-    shop.save(requests.where("hour(requested_at) >= 3"), "newer", STAFF_RIGHTS)
+    shop.save(requests.where("hour(requested_at) >= 3"), STAFF_RIGHTS)
     older = requests.where("hour(requested_at) <= 3")
     with stopping_at("replies/v"):
-        shop.save(older, "older", STAFF_RIGHTS)
-    shop.save(older, "older", STAFF_RIGHTS)
+        shop.save(older, STAFF_RIGHTS)
+    shop.save(older, STAFF_RIGHTS)
 
     assert_same_rows(shop.read(), run_sql(plain_sql("admin_settings_save"), tangle_folder))
-    saves = f"SELECT request_id, allowed FROM ({plain_sql('save_requests')}) WHERE setting_group NOTNULL"
+    saves = f"""SELECT request_id, allowed FROM ({plain_sql("save_requests")})
+                WHERE setting_group IS NOT NULL"""
     replies = shop.replies.read().selectExpr("request_id", "success IS NOT NULL AS allowed")
     assert_same_rows(replies, run_sql(saves, tangle_folder))
     parts = Path(shop.replies.live_versions()[0].path).glob("*.json")
@@ -46,11 +49,15 @@ def test_migrated_codes_turn_back_into_the_catalog(spark, tangle_folder, tmp_pat
 
     catalog = StoredTable(spark, tmp_path / "products").read()
     assert not set(CODE_COLUMNS) & set(catalog.columns)
-    columns = codes.groupBy("product_id").pivot("code_type", list(CODE_COLUMNS)).agg(F.max("code_value"))
+    columns = codes.groupBy("product_id").pivot(
+        "code_type", list(CODE_COLUMNS)
+    ).agg(F.max("code_value"))
     kept = (f"if(trim({name}) = '', NULL, {name}) AS {name}" for name in CODE_COLUMNS)
     assert_same_rows(
         catalog.select("product_id", "product_name").join(columns, "product_id", "left"),
-        Tables(spark, tangle_folder).products.selectExpr("product_id", "product_name", *kept).toArrow(),
+        Tables(spark, tangle_folder).products.selectExpr(
+            "product_id", "product_name", *kept
+        ).toArrow(),
     )
 
 
@@ -61,9 +68,13 @@ def test_an_extension_table_enforces_its_constraints_across_appends(spark):
     early, late = datetime(2024, 1, 1).date(), datetime(2024, 2, 1).date()
     table = ExtensionTable(spark, "default", "test_", "constraints")
     table.install()
-    first = rows((1, "a", late), (1, "b", early), (1, "b", early), (None, "c", early), (2, "x" * 256, early))
+    first = rows(
+        (1, "a", late), (1, "b", early), (1, "b", early), (None, "c", early), (2, "x" * 256, early)
+    )
     assert table.append(first) == Appended(inserted=1, rejected=3)
-    assert table.append(rows((1, "again", late), (2, "x" * 255, late), (3, "d", None))) == Appended(1, 2)
+    assert table.append(
+        rows((1, "again", late), (2, "x" * 255, late), (3, "d", None))
+    ) == Appended(1, 2)
     assert {row.id: row.name for row in spark.table(table.name).collect()} == {1: "b", 2: "x" * 255}
     table.uninstall()
     assert table.row_count() is None

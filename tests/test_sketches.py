@@ -14,9 +14,11 @@ from tests.compare import by_key, tuples
 
 @pytest.fixture(scope="module")
 def crowd(tangle, tmp_path_factory):
-    """The tangled ledger plus more members than either sketch can hold exactly, in several files."""
+    """The tangled ledger plus more members than either sketch can hold exactly, in three files."""
     dice = random.Random(4)
-    members = [*range(1000, 91_000), *(100 + n for n in range(150) for _ in range(n)), *[1] * 40_000]
+    members = [
+        *range(1000, 91_000), *(100 + n for n in range(150) for _ in range(n)), *[1] * 40_000
+    ]
     entries = tangle.rows["running_account"] + [
         {
             "member_id": member,
@@ -30,7 +32,9 @@ def crowd(tangle, tmp_path_factory):
     folder = tmp_path_factory.mktemp("crowd")
     write_rows("chit_groups", tangle.rows["chit_groups"], folder / "chit_groups.parquet")
     for part in range(3):
-        write_rows("running_account", entries[part::3], folder / f"running_account.parquet/{part}.parquet")
+        write_rows(
+            "running_account", entries[part::3], folder / f"running_account.parquet/{part}.parquet"
+        )
     return folder, [e for e in entries if e["is_active"] == 1 and e["member_id"] is not None]
 
 

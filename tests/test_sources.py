@@ -28,25 +28,36 @@ def content(table) -> list[tuple]:
 @pytest.mark.parametrize("file_format", ["orc", "json"])
 def test_prefixed_tables_in_other_formats_read_alike(spark, tangle_folder, tmp_path, file_format):
     other = FolderSource(str(tmp_path), "fund_", file_format)
-    FolderSource(tangle_folder).read(spark, "holders").write.format(file_format).save(other.path("holders"))
+    Tables(spark, tangle_folder).as_stored("holders").write.format(file_format).save(
+        other.path("holders")
+    )
     flat = ["holder_id", "member_id", "tkt_suffix", "tkt_percentage", F.to_json("late_fees")]
     expected = Tables(spark, tangle_folder).holders.select(*flat).toArrow()
     assert_same_rows(Tables(spark, other).holders.select(*flat), expected)
 
 
 def test_catalog_tables_and_frames_are_cast_to_the_declared_schema(spark, tangle_folder):
-    loose = FolderSource(tangle_folder).read(spark, "estimates").withColumn("INSTNO", F.expr("bigint(instno)"))
+    loose = Tables(spark, tangle_folder).as_stored("estimates").withColumn(
+        "INSTNO", F.expr("bigint(instno)")
+    )
     loose.withColumn("remark", F.lit("ignored")).createOrReplaceGlobalTempView("fund_estimates")
     expected = Tables(spark, tangle_folder).estimates.toArrow()
     for source in (CatalogSource("global_temp", "fund_"), FrameSource({"estimates": loose})):
         assert_same_rows(Tables(spark, source).estimates, expected)
 
 
+def test_a_table_may_be_partitioned_by_a_column_of_its_own(spark, tangle_folder, tmp_path):
+    estimates = Tables(spark, tangle_folder).as_stored("estimates")
+    by_year = estimates.withColumn("year", F.year("auctiondate")).write.partitionBy("year")
+    by_year.parquet(str(tmp_path / "estimates.parquet"))
+    assert_same_rows(Tables(spark, tmp_path).as_stored("estimates"), estimates.toArrow())
+
+
 def test_a_checked_folder_refuses_a_missing_column(spark, tangle_folder, tmp_path):
     areas = pq.read_table(f"{tangle_folder}/areas.parquet").drop_columns("is_active")
     pq.write_table(areas, tmp_path / "areas.parquet")
     with pytest.raises(ValueError, match="is_active"):
-        FolderSource(str(tmp_path), checked=True).read(spark, "areas")
+        Tables(spark, FolderSource(str(tmp_path), checked=True)).as_stored("areas")
 
 
 def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark, pairs):

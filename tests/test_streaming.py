@@ -42,7 +42,9 @@ class Inbox:
                 write_rows(name, rows, folder / f"{name}.parquet")
 
     def deliver(self, name: str, part: int) -> None:
-        write_rows(name, self._rows[name][part::PARTS], self.folder / f"{name}.parquet/{part}.parquet")
+        write_rows(
+            name, self._rows[name][part::PARTS], self.folder / f"{name}.parquet/{part}.parquet"
+        )
 
 
 @pytest.mark.parametrize("name", FOLLOWED_TABLE)
@@ -52,7 +54,9 @@ def test_a_batch_replayed_after_a_stop_counts_once(spark, settings, tangle, tmp_
     inbox = Inbox(tangle, tmp_path / "in", table)
 
     def catch_up():
-        return getattr(streaming, name)(spark, inbox.folder, folder=tmp_path / "out", pace=FILE_BY_FILE)
+        return getattr(streaming, name)(
+            spark, inbox.folder, folder=tmp_path / "out", pace=FILE_BY_FILE
+        )
 
     inbox.deliver(table, 0)
     inbox.deliver(table, 1)

@@ -42,11 +42,15 @@ def test_tenure_does_not_depend_on_how_transfers_are_batched(spark, tangle_folde
     tables = Tables(spark, tangle_folder)
     history = TenureHistory(spark, tmp_path)
     for batch, part in [(1, 2), (2, 0), (2, 0), (3, 1), (4, 2)]:
-        history.add_transfers(tables.transfers.where(f"transfer_id % 3 = {part}"), tables.holders, batch)
+        history.add_transfers(
+            tables.transfers.where(f"transfer_id % 3 = {part}"), tables.holders, batch
+        )
     assert_same_rows(history.periods(), run_sql(plain_sql("merge_transfer_batch"), tangle_folder))
 
 
-def test_backfill_resumes_with_the_missing_months_and_redoes_on_request(spark, store, tangle_folder, tmp_path):
+def test_backfill_resumes_with_the_missing_months_and_redoes_on_request(
+    spark, store, tangle_folder, tmp_path
+):
     with stopping_at("v000002"):
         month_end_arrears_backfill(spark, tangle_folder, folder=tmp_path)
     table = MonthlyTable(spark, tmp_path, "month_end")
@@ -60,13 +64,19 @@ def test_backfill_resumes_with_the_missing_months_and_redoes_on_request(spark, s
 
     june = {"first_month": "2024-06-01", "last_month": "2024-06-01"}
     redone = month_end_arrears_backfill(spark, store(Books()), folder=tmp_path, redo=True, **june)
-    assert_same_rows(redone, run_sql(f"FROM ({whole}) WHERE month_end <> '2024-06-30'", tangle_folder))
+    assert_same_rows(
+        redone, run_sql(f"FROM ({whole}) WHERE month_end <> '2024-06-30'", tangle_folder)
+    )
 
 
 def test_refresh_rewrites_only_the_months_that_new_receipts_touch(spark, store, tmp_path):
     books = Books()
-    for dated, entered in [("2024-04-09", None), ("2024-05-09", "2024-05-09"), ("2024-05-20", "2024-08-01")]:
-        books.add("receipts", group_member_id=1, receipt_date=dated, entered_at=entered, credit_value=10)
+    for dated, entered in [
+        ("2024-04-09", None), ("2024-05-09", "2024-05-09"), ("2024-05-20", "2024-08-01")
+    ]:
+        books.add(
+            "receipts", group_member_id=1, receipt_date=dated, entered_at=entered, credit_value=10
+        )
     source = store(books)
     monthly_collections_refresh(spark, source, folder=tmp_path, load_ends=["2024-07-01"])
     april = CollectionTotals(spark, tmp_path).months()[date(2024, 4, 1)]
@@ -84,7 +94,9 @@ def test_refresh_rewrites_only_the_months_that_new_receipts_touch(spark, store,
 
 def test_the_report_batch_finishes_only_what_is_missing_or_outdated(spark, tangle_folder, tmp_path):
     def written(**parameters) -> set[str]:
-        listing = by_key(report_batch_run(spark, tangle_folder, folder=tmp_path, **parameters), "report")
+        listing = by_key(
+            report_batch_run(spark, tangle_folder, folder=tmp_path, **parameters), "report"
+        )
         assert len(listing) == 4
         return {name for name, row in listing.items() if row["status"] == "written"}
 
@@ -92,7 +104,9 @@ def test_the_report_batch_finishes_only_what_is_missing_or_outdated(spark, tangl
         written()
     assert written() == {"area_collection_report"}
     for report in tmp_path.glob("2024-04-01_2024-06-30/*"):
-        assert_same_rows(StoredTable(spark, report).read(), run_sql(plain_sql(report.name), tangle_folder))
+        assert_same_rows(
+            StoredTable(spark, report).read(), run_sql(plain_sql(report.name), tangle_folder)
+        )
     assert written(gross=True) == {"area_collection_report"}
 
 

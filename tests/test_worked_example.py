@@ -22,12 +22,14 @@ CLOCKS = {"as_of": CUTOFF, "now": "2024-03-21"}
 
 WHOLE = {"groupid": 1, "tktno": 1}
 HALF = {"groupid": 1, "tktno": 2}
-TERMS = {"emdue": 1000, "late_interest_option": "Y", "pm_late_fee_perc": 24, "npm_late_fee_perc": 12}
+TERMS = {
+    "emdue": 1000, "late_interest_option": "Y", "pm_late_fee_perc": 24, "npm_late_fee_perc": 12
+}
 
 
 @pytest.fixture
 def fund() -> Books:
-    """One group of four installments. The whole ticket won the first auction; the half is behind."""
+    """A group of four installments. The whole ticket won the first auction; the half is behind."""
     books = Books()
     for name in ("North", "South"):
         books.add("areas", areaname=name, branch_id=1, branch_name="Main")
@@ -56,7 +58,9 @@ def fund() -> Books:
             bids=[win] if number == 1 else [],
         )
     for number, due in enumerate([1000, 900, 920, 940], start=1):
-        books.add("estimates", groupid=1, instno=number, auctiondate=date(2024, number, 1), dueamount=due)
+        books.add(
+            "estimates", groupid=1, instno=number, auctiondate=date(2024, number, 1), dueamount=due
+        )
     books.add("payouts", **WHOLE, installment_no=1, payout_date="2024-01-08", debit_value=3600)
     pay(books, WHOLE, 1, 2, "2024-02-05", 1900)
     pay(books, HALF, 1, 1, "2024-01-01", 500)
@@ -144,12 +148,16 @@ def test_a_ticket_without_receipts_has_no_credit(spark, store, fund):
         ([(9, "2024-04-01")], {1, 3}),
         ([(2, "2024-02-01"), (2, "2024-04-01")], {1, 2}),
     ],
-    ids=["future transfer keeps both", "misnumbered transfer keeps former", "first entered decides"],
+    ids=[
+        "future transfer keeps both", "misnumbered transfer keeps former", "first entered decides"
+    ],
 )
 def test_holders_at_the_cutoff(spark, store, fund, transfers, kept):
     fund.add("holders", **HALF, memberid=1, active_tkt=0)
     for number, day in transfers:
-        fund.add("transfers", group_member_id=3, groupid=1, old_tktno=number, newmem_joiningdate=day)
+        fund.add(
+            "transfers", group_member_id=3, groupid=1, old_tktno=number, newmem_joiningdate=day
+        )
     assert by_key(holders_as_of(spark, store(fund), as_of=CUTOFF), "holder_id").keys() == kept
 
 
@@ -164,13 +172,19 @@ def test_statement_report(spark, store, fund):
     assert_has(half, debit=0, credit=500, dividend=90, payment_due=0, ticket_label="2 - A / 50.00%")
     assert_has(half, total_late_days=39 + 10, total_interest=11.34)
     for row in (whole, half):
-        assert_has(row, start_date=None, first_auction_at=datetime(2024, 1, 1), last_auction_at=None)
+        assert_has(
+            row, start_date=None, first_auction_at=datetime(2024, 1, 1), last_auction_at=None
+        )
         assert_has(row, is_member_transfer=0, paid_interest=0, advance_paid_due=0)
 
 
-def test_only_the_newest_transfer_of_the_fund_is_flagged_unless_asked_per_ticket(spark, store, fund):
+def test_only_the_newest_transfer_of_the_fund_is_flagged_unless_asked_per_ticket(
+    spark, store, fund
+):
     for number, day in [(1, "2024-02-01"), (2, "2024-01-15")]:
-        fund.add("transfers", groupid=1, old_tktno=number, newmember_id=number, newmem_joiningdate=day)
+        fund.add(
+            "transfers", groupid=1, old_tktno=number, newmember_id=number, newmem_joiningdate=day
+        )
     folder = store(fund)
     fund_wide = by_key(statement_dates(spark, folder), "holder_id")
     per_ticket = by_key(statement_dates(spark, folder, transfer_per_ticket=True), "holder_id")
@@ -191,13 +205,17 @@ def test_a_clock_at_the_cutoff_stops_all_interest_there(spark, store, fund, as_o
     ids=["overlapping receipt counts again", "receipt after the cutoff counts"],
 )
 def test_late_days_follow_every_covering_receipt(spark, store, fund, number, day, late_days):
-    interest = statement_late_interest(spark, store(pay(fund, WHOLE, number, number, day)), **CLOCKS)
+    interest = statement_late_interest(
+        spark, store(pay(fund, WHOLE, number, number, day)), **CLOCKS
+    )
     assert_has(by_key(interest, "tktno")[1], total_late_days=late_days)
 
 
 @pytest.mark.parametrize(("as_of", "collected"), [(CUTOFF, 1.25), (None, 7.25)])
 def test_late_fees_collected(spark, store, fund, as_of, collected):
-    fees = [{"fee_date": CUTOFF, "amount": 1.25}, {"fee_date": "2024-03-12", "amount": 2}, {"amount": 4}]
+    fees = [
+        {"fee_date": CUTOFF, "amount": 1.25}, {"fee_date": "2024-03-12", "amount": 2}, {"amount": 4}
+    ]
     fund.add("holders", groupid=1, tktno=3, memberid=1, late_fees=fees)
     holders = by_key(statement_fees_and_advances(spark, store(fund), as_of=as_of), "holder_id")
     assert_has(holders[3], paid_interest=collected)
