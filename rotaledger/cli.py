@@ -13,6 +13,7 @@ from typing import Any
 from rotaledger.jobs import Job, all_jobs, jobs_by_subject
 from rotaledger.session import build_session
 from rotaledger.sources.jdbc import SETTINGS_PREFIX, JdbcSource
+from rotaledger.sources.normalized import NormalizedSource
 from rotaledger.sources.tables import CatalogSource, FolderSource
 
 
@@ -39,6 +40,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         source = CatalogSource(options.database, options.prefix)
     else:
         source = FolderSource(options.tables, options.prefix, checked=True)
+    if options.normalized:
+        source = NormalizedSource(source)
     result = job(spark, source, **parameters)
     if options.output:
         result.write.format(options.format).option("header", True).save(options.output)
@@ -102,6 +105,7 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--database", help="catalog database that holds the tables")
     source.add_argument("--jdbc", action="store_true", help=f"read as {SETTINGS_PREFIX}* says")
     run.add_argument("--prefix", default="", help="text before each table's name")
+    run.add_argument("--normalized", action="store_true", help="child rows have their own tables")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter")
     run.add_argument("--output", help="new folder for the result; else its first rows are shown")
     run.add_argument("--format", default="parquet", choices=("parquet", "orc", "json", "csv"))

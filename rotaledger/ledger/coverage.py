@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from rotaledger.ledger.payments import covering
 from rotaledger.ledger.terms import TICKET
 from rotaledger.operators.joins import lookup
+from rotaledger.operators.ranges import merge_number_ranges
+
+PAGE_SPAN = [*TICKET, "first_page", "last_page"]
 
 # A page of flags is the 64 bits of one number; a page of dates is 16 columns.
 _FLAG_SLOTS = 64
@@ -51,23 +54,26 @@ def with_first_payment(tickets: DataFrame, schedule: DataFrame, receipts: DataFr
     return lines.withColumn("paid_at", paid_at).drop(*dates)
 
 
-def covered_ranges(receipts: DataFrame) -> DataFrame:
-    """A few ranges per ticket that cover just what all its receipts do. They may still overlap."""
+def covered_pages(receipts: DataFrame) -> DataFrame:
+    """Per `PAGE_SPAN`, the `bits` of its covered slots. Also works on a stream of receipts."""
+    return _spans(receipts, _FLAG_SLOTS, "bit_or", {"bits": _SLOT_BITS})
+
+
+def covered_runs(pages: DataFrame) -> DataFrame:
+    """From `covered_pages`, each ticket's maximal runs of consecutive covered installments."""
 
     def slots_of(bits: str) -> str:
         return f"filter(sequence(0, length(bin(bits)) - 1), slot -> bit_get({bits}, slot) = 1)"
 
     starts = slots_of("bits & ~shiftleft(bits, 1)")
     ends = slots_of("bits & ~shiftrightunsigned(bits, 1)")
-    return (
-        _spans(receipts, _FLAG_SLOTS, "bit_or", {"bits": _SLOT_BITS})
-        .selectExpr("*", f"inline(arrays_zip({starts}, {ends})) AS (first_slot, last_slot)")
-        .selectExpr(
-            *TICKET,
-            f"first_page * {_FLAG_SLOTS} + first_slot AS installfrom",
-            f"last_page * {_FLAG_SLOTS} + last_slot AS installto",
-        )
+    slots = pages.selectExpr("*", f"inline(arrays_zip({starts}, {ends})) AS (low, high)")
+    ranges = slots.selectExpr(
+        *TICKET,
+        f"first_page * {_FLAG_SLOTS} + low AS installfrom",
+        f"last_page * {_FLAG_SLOTS} + high AS installto",
     )
+    return merge_number_ranges(ranges, TICKET, "installfrom", "installto")
 
 
 def _page(number: str, slots: int) -> str:
@@ -117,6 +123,6 @@ def _spans(receipts: DataFrame, slots: int, fold: str, cells: dict[str, str]) ->
             f"if(piece = 0, {_slot('installfrom', slots)}, 0) AS first_slot",
             f"if(last_page = {tail}, {_slot('installto', slots)}, {slots - 1}) AS last_slot",
         )
-        .groupBy(*TICKET, "first_page", "last_page")
+        .groupBy(*PAGE_SPAN)
         .agg(*(F.expr(f"{fold}({cell}) AS {name}") for name, cell in cells.items()))
     )

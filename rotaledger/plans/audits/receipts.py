@@ -9,14 +9,15 @@ from rotaledger.defaults import CUTOFF
 from rotaledger.functions.dates import Moment
 from rotaledger.functions.money import total
 from rotaledger.ledger.auctions import installments
-from rotaledger.ledger.coverage import covered_ranges
+from rotaledger.ledger.coverage import covered_pages, covered_runs
 from rotaledger.ledger.payments import covering, receipts_by
 from rotaledger.ledger.roster import holder_members, holder_rows
 from rotaledger.ledger.terms import TICKET
 from rotaledger.ledger.transfers import effective
 from rotaledger.operators.joins import as_of_join, lookup
 from rotaledger.operators.ordering import running_total
-from rotaledger.operators.ranges import interval_join, merge_number_ranges
+from rotaledger.operators.ranges import interval_join
+from rotaledger.sources.folders import materialize
 from rotaledger.sources.schemas import with_schema
 from rotaledger.sources.tables import Source, Tables
 
@@ -52,9 +53,9 @@ def skipped_installment_ranges(
     spark: SparkSession, source: Source, *, as_of: Moment = CUTOFF
 ) -> DataFrame:
     """Gaps below a ticket's highest paid installment, which the position reports take as paid."""
-    ranges = covered_ranges(receipts_by(Tables(spark, source), as_of))
+    runs = covered_runs(covered_pages(receipts_by(Tables(spark, source), as_of)))
     ticket = Window.partitionBy(*TICKET)
-    gaps = merge_number_ranges(ranges, TICKET, "installfrom", "installto").select(
+    gaps = runs.select(
         *TICKET,
         "installfrom",
         F.lag("installto").over(ticket.orderBy("installfrom")).alias("covered_before"),
@@ -131,8 +132,9 @@ def receipt_holder_attribution(spark: SparkSession, source: Source) -> DataFrame
         .join(holder_members(tables, "founder_id"), "holder_id", "left")
         .drop("holder_id")
     )
-    receipts = receipts_by(tables).withColumn("day", F.to_date("receipt_date"))
-    transferred = lookup(receipts.where("day IS NOT NULL"), founders, TICKET, "inner")
+    receipts = receipts_by(tables).where("receipt_date IS NOT NULL")
+    dated = receipts.selectExpr(*TICKET, "receipt_id", "holder_id", "to_date(receipt_date) AS day")
+    transferred = materialize(lookup(dated, founders, TICKET, "inner"))
     return (
         as_of_join(transferred, handovers.drop("holder_id"), TICKET, "day")
         .join(holder_members(tables, "booked_to"), "holder_id", "left")

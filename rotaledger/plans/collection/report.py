@@ -35,6 +35,8 @@ def area_collection_report(
     tables = Tables(spark, source)
     areas = areas_to_report(tables, branch_id, area_ids)
     holders = of_members(holder_rows(tables), members_in(tables, areas).where(ACTIVE))
+    if branch_id or area_ids is not None:
+        tables = tables.enough_for(holders)
     tickets = in_groups(holders, tables.groups.where(ACTIVE))
     rolled = lookup(
         with_roll_forward(tickets, tables, date_from, date_to, gross),

@@ -13,16 +13,14 @@ from rotaledger.sources.folders import materialize, scratch_folder
 from rotaledger.sources.schemas import summary_rows
 from rotaledger.sources.tables import Source, Tables
 
-_FEATURES = (
-    "term_left",
-    "term_left * term_left",
-    "appetite IS NOT NULL",
-    "if(appetite IS NULL, 0, term_left)",
-    "coalesce(appetite * term_left, 0)",
-)
+_FEATURES = ("term_left", "term_left * term_left", "appetite", "appetite * term_left")
+
+# A group starts with this much usual discount to its name, so one auction cannot define it.
+_SHRINKAGE = 0.1
 
 # One nearly weightless example keeps the fit defined for a fund without history.
-_PRIOR = [(0.0, 0.0, 1e-6)]
+_PRIOR = [(0.0, 0.0, 0.0, 1e-6)]
+_EXAMPLE = "term_left double, appetite double, actual_rate double, weight double"
 
 
 def auction_discount_model(
@@ -32,15 +30,15 @@ def auction_discount_model(
 
     Money is worth more to a bidder the longer the term has to run, and groups differ in how hard
     they bid. A linear regression learns both from the auctions up to the cutoff. A group's
-    `appetite` is the discount per unit of term in its other auctions up to the cutoff.
+    `appetite` is by what part its other auctions up to the cutoff exceeded the usual discount, and
+    0 for a new group.
     """
     folder = folder or scratch_folder(spark, "discount")
-    auctions = materialize(_rated_auctions(Tables(spark, source), as_of))
+    auctions = materialize(_with_appetite(_rated_auctions(Tables(spark, source), as_of)))
     past = auctions.where("is_past").withColumn("weight", F.lit(1.0))
-    prior = summary_rows(spark, _PRIOR, "term_left double, actual_rate double, weight double")
     model, model_path = fit_and_save(
         LinearRegression(labelCol="actual_rate", weightCol="weight", regParam=1e-6),
-        with_features(union_all([past, prior]), _FEATURES),
+        with_features(union_all([past, summary_rows(spark, _PRIOR, _EXAMPLE)]), _FEATURES),
         folder,
     )
     scored = model.transform(with_features(auctions.where("NOT is_past"), _FEATURES)).selectExpr(
@@ -58,7 +56,7 @@ def auction_discount_model(
 
 
 def _rated_auctions(tables: Tables, as_of: Moment) -> DataFrame:
-    rated = (
+    return (
         auctions_held(tables)
         .withColumn("discount", winning_discount())
         .join(tables.groups.where("pot > 0").select("groupid", "pot", "duration"), "groupid")
@@ -73,18 +71,22 @@ def _rated_auctions(tables: Tables, as_of: Moment) -> DataFrame:
             "double(discount) / double(pot) AS actual_rate",
         )
     )
-    groups = (
-        rated.where("is_past")
-        .groupBy("groupid")
-        .agg(F.sum("actual_rate").alias("rates"), F.sum("term_left").alias("terms"))
+
+
+def _with_appetite(rated: DataFrame) -> DataFrame:
+    line = rated.where("is_past").selectExpr(
+        """struct(regr_intercept(actual_rate, term_left) AS base,
+                  regr_slope(actual_rate, term_left) AS slope)"""
+    )
+    compared = rated.withColumn("line", line.scalar()).selectExpr(
+        "* EXCEPT (line)",
+        "if(is_past, greatest(line.base + line.slope * term_left, 0), 0) AS usual",
+        "if(is_past, actual_rate - usual, 0) AS excess",
     )
-    return (
-        lookup(rated, groups, ["groupid"])
-        .withColumns(
-            {
-                "rates": F.expr("rates - if(is_past, actual_rate, 0)"),
-                "terms": F.expr("terms - if(is_past, term_left, 0)"),
-            }
-        )
-        .selectExpr("* EXCEPT (rates, terms)", "if(terms >= 1, rates / terms, NULL) AS appetite")
+    groups = compared.groupBy("groupid").agg(
+        F.sum("usual").alias("group_usual"), F.sum("excess").alias("group_excess")
+    )
+    return lookup(compared, groups, ["groupid"], "inner").selectExpr(
+        *rated.columns,
+        f"(group_excess - excess) / (group_usual - usual + {_SHRINKAGE}) AS appetite",
     )

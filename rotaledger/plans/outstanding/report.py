@@ -6,7 +6,7 @@ from rotaledger.defaults import CUTOFF, PRIZED_RATE, REGULAR_RATE
 from rotaledger.functions.dates import Moment
 from rotaledger.functions.money import Rate, clamp_zero, total
 from rotaledger.ledger.estimates import FeePolicy, holder_arrears, unpaid_plan_with_fees
-from rotaledger.ledger.roster import areas_to_report, members_in
+from rotaledger.ledger.roster import areas_to_report, holder_rows, members_in, of_members
 from rotaledger.operators.joins import union_all
 from rotaledger.plans.outstanding.detail import running_tickets, unallocated_funds
 from rotaledger.sources.schemas import with_schema
@@ -31,11 +31,13 @@ def area_outstanding_report(
     member's deposit never hides another's debt. See `FeePolicy` for the fee modes; a `branch_id`
     of 0 means all branches.
     """
+    policy = FeePolicy(fee_mode, prized_rate, regular_rate)
     tables = Tables(spark, source)
     areas = areas_to_report(tables, branch_id)
     members = members_in(tables, areas)
+    if branch_id:
+        tables = tables.enough_for(of_members(holder_rows(tables), members))
     tickets = running_tickets(tables, members, as_of)
-    policy = FeePolicy(fee_mode, prized_rate, regular_rate)
     lines = unpaid_plan_with_fees(tickets, tables, as_of, policy)
     sums = (
         union_all(

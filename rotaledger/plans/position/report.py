@@ -33,20 +33,18 @@ def group_position_report(
     its standing as present or former holder. A group without holders is absent, an inactive one
     has null sums, and one with several active agreements counts once for each.
 
-    With a `limit`, the page's groups are chosen first and only their books are worked through.
+    For a branch or a page, the groups are chosen first and only their books are worked through.
     """
     tables = Tables(spark, source)
     groups = groups_to_report(tables, branch_id).select(
         "groupid", "groupno", "office_branch_name", "copies"
     )
     order = [*natural_order("groupno"), "groupid"]
-    if limit is None:
-        report = paginate(groups.join(_group_sums(tables, as_of), "groupid"), order, offset)
-    else:
+    if branch_id or offset or limit is not None:
         held = holders_at(tables, as_of).select("groupid").distinct()
-        page = materialize(paginate(groups.join(held, "groupid"), order, offset, limit))
-        on_page = Tables(spark, source, lambda rows: rows.join(page, "groupid", "left_semi"))
-        report = page.join(_group_sums(on_page, as_of), "groupid").orderBy(*order)
+        groups = materialize(paginate(groups.join(held, "groupid"), order, offset, limit))
+        tables = tables.enough_for(groups)
+    report = groups.join(_group_sums(tables, as_of), "groupid").orderBy(*order)
     return with_schema(
         report.selectExpr(
             "groupid AS group_id",

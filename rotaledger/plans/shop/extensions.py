@@ -7,7 +7,7 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from rotaledger.operators.ordering import first_per_key
-from rotaledger.sources.folders import materialize, scratch_folder
+from rotaledger.sources.folders import materialized, scratch_folder
 from rotaledger.sources.schemas import summary_rows, with_schema
 from rotaledger.sources.tables import Source, Tables
 
@@ -55,15 +55,14 @@ class ExtensionTable:
 
         Exact copies count as one row. Of different rows with one id, the earliest is taken.
         """
-        offered = materialize(with_schema(rows, _COLUMNS).distinct())
-        valid = offered.dropna().where(f"length(name) <= {MAX_NAME_LENGTH}")
-        fresh = first_per_key(valid, ["id"], ["date_added", "name"]).join(
-            self._spark.table(self.name), "id", "left_anti"
-        )
-        before = self.row_count()
-        fresh.write.insertInto(self.name)
-        inserted = self.row_count() - before
-        return Appended(inserted, offered.count() - inserted)
+        before = self._spark.table(self.name).count()
+        with materialized(with_schema(rows, _COLUMNS).distinct()) as offered:
+            valid = offered.dropna().where(f"length(name) <= {MAX_NAME_LENGTH}")
+            one_per_id = first_per_key(valid, ["id"], ["date_added", "name"])
+            fresh = one_per_id.join(self._spark.table(self.name), "id", "left_anti")
+            fresh.write.insertInto(self.name)
+            inserted = self._spark.table(self.name).count() - before
+            return Appended(inserted, offered.count() - inserted)
 
 
 def extension_table_lifecycle(

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from rotaledger.defaults import CUTOFF, STATEMENT_CLOCK
 from rotaledger.functions.dates import Moment
-from rotaledger.functions.filters import optional_filter
 from rotaledger.functions.text import natural_order
 from rotaledger.ledger.interest import with_late_interest
 from rotaledger.ledger.roster import current_tickets, label_of_ticket
@@ -17,7 +16,6 @@ from rotaledger.ledger.statement import (
     with_fees_and_advances,
     with_money,
 )
-from rotaledger.sources.folders import materialize
 from rotaledger.sources.schemas import with_schema
 from rotaledger.sources.tables import Source, Tables
 
@@ -69,12 +67,9 @@ def ticket_statement_report(
 
 def _books_needed(spark: SparkSession, source: Source, filters: TicketFilters) -> Tables:
     """The books cut down to the groups that the filters reach, so a search stays cheap."""
-    if filters.group_id:
-        one_group = optional_filter("groupid", filters.group_id)
-        return Tables(spark, source, lambda rows: rows.where(one_group))
     tables = Tables(spark, source)
     if filters == _NO_FILTERS:
         return tables
-    found = current_tickets(tables, filters.on_groups(), filters.on_members())
-    groups = materialize(found.select("groupid").distinct())
-    return Tables(spark, source, lambda rows: rows.join(groups, "groupid", "left_semi"))
+    if filters.group_id:
+        return tables.of_group(filters.group_id)
+    return tables.enough_for(current_tickets(tables, filters.on_groups(), filters.on_members()))

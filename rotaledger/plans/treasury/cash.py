@@ -78,9 +78,12 @@ def branch_cash_book(
             payouts.selectExpr("groupid", "payout_date AS at", "debit_value AS paid_out"),
         ]
     )
+    sums = [total(name).alias(name) for name in ("received", "late_fees", "paid_out")]
     booked = (
         movements.where(through_day("at", last))
         .withColumn("book_day", F.greatest(F.to_date("at"), F.lit(first - timedelta(days=1))))
+        .groupBy("groupid", "book_day")
+        .agg(*sums)
         .join(branches, "groupid")
     )
     calendar = (
@@ -92,7 +95,7 @@ def branch_cash_book(
     book = (
         union_all([booked, calendar])
         .groupBy("branchid", "book_day")
-        .agg(*(total(name).alias(name) for name in ("received", "late_fees", "paid_out")))
+        .agg(*sums)
         .withColumn("closing_cash", F.expr("sum(received + late_fees - paid_out)").over(so_far))
         .where(F.col("book_day") >= first)
     )

@@ -10,7 +10,7 @@ from rotaledger.defaults import YEAR_END
 from rotaledger.functions.dates import Moment, month_start, months_from_to, shift_month
 from rotaledger.functions.money import total
 from rotaledger.ledger.dues import dues
-from rotaledger.sources.folders import materialize, scratch_folder
+from rotaledger.sources.folders import materialized, scratch_folder
 from rotaledger.sources.schemas import with_schema
 from rotaledger.sources.stored import MonthlyTable
 from rotaledger.sources.tables import Source, Tables
@@ -39,10 +39,10 @@ def month_end_arrears_backfill(
     wanted = [shift_month(month, 1) - timedelta(days=1) for month in months]
     missing = [month_end for month_end in wanted if month_end not in complete]
     if missing:
-        spells = materialize(_open_spells(Tables(spark, source), missing[0], missing[-1]))
-        for start in range(0, len(missing), months_per_write):
-            month_ends = missing[start : start + months_per_write]
-            table.replace_months(_snapshots(spells, month_ends), month_ends)
+        with materialized(_open_spells(Tables(spark, source), missing[0], missing[-1])) as spells:
+            for start in range(0, len(missing), months_per_write):
+                month_ends = missing[start : start + months_per_write]
+                table.replace_months(_snapshots(spells, month_ends), month_ends)
     return table.read()
 
 

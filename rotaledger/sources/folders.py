@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,13 +49,20 @@ class Folder:
         if not self._files.rename(draft, self._to_path(self._location, name)):
             raise OSError(f"could not create {self.path}/{name}")
 
-    def create_for_this_run(self) -> None:
-        """Create the folder, which must be new, and have it removed when the application ends."""
-        if self._files.exists(self._location):
-            raise FileExistsError(self.path)
+
+class ScratchFolder(Folder):
+    """A folder of this run's own making under `spark.checkpoint.dir`, gone when Spark ends."""
+
+    def __init__(self, spark: SparkSession, label: str) -> None:
+        super().__init__(spark, f"{_shared_folder(spark)}/rotaledger-{label}-{uuid.uuid4().hex}")
         self._files.mkdirs(self._location)
         self._files.deleteOnExit(self._location)
 
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._files.cancelDeleteOnExit(self._location)
+        self._files.delete(self._location, True)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -66,10 +75,8 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new folder under `spark.checkpoint.dir` that lasts as long as the application."""
-    folder = Folder(spark, f"{_shared_folder(spark)}/rotaledger-{label}-{uuid.uuid4().hex}")
-    folder.create_for_this_run()
-    return folder.path
+    """The path of a new scratch folder."""
+    return ScratchFolder(spark, label).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -77,7 +84,20 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, the table has a known size and can be read column by column.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
+    return _through(ScratchFolder(rows.sparkSession, "step"), rows)
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for the length of a block, so that a repeated step leaves nothing behind."""
+    folder = ScratchFolder(rows.sparkSession, "step")
+    try:
+        yield _through(folder, rows)
+    finally:
+        folder.remove()
+
+
+def _through(folder: ScratchFolder, rows: DataFrame) -> DataFrame:
+    path = f"{folder.path}/rows"
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rotaledger.operators.joins import null_safe_filter, union_all
-from rotaledger.sources.folders import Folder, materialize
+from rotaledger.sources.folders import Folder, materialized
 
 Batch = int | str
 
@@ -158,11 +158,12 @@ class KeyedTable(StoredTable):
         live = self.live_versions()
         if batch in _batches(live):
             return False
-        if len(live) > self._max_changes:
-            content = self._overlay([materialize(rows), *map(self._rows, live)])
-            self.write(content.hint("rebalance"), full=True, batches=[*_batches(live), batch])
-        else:
+        if len(live) <= self._max_changes:
             self.write(rows, full=not live, batches=[batch])
+            return True
+        with materialized(rows) as newest:
+            content = self._overlay([newest, *map(self._rows, live)])
+            self.write(content.hint("rebalance"), full=True, batches=[*_batches(live), batch])
         return True
 
     def merge(
@@ -175,11 +176,11 @@ class KeyedTable(StoredTable):
         live = self.live_versions()
         if batch in _batches(live):
             return False
-        if live:
-            arrivals = materialize(arrivals)
-            touched = null_safe_filter(self._assemble(live), arrivals, self._keys, "left_semi")
-            arrivals = arrivals.unionByName(touched.select(*arrivals.columns))
-        return self.upsert(combine(arrivals), batch)
+        if not live:
+            return self.upsert(combine(arrivals), batch)
+        with materialized(arrivals) as new:
+            touched = null_safe_filter(self._assemble(live), new, self._keys, "left_semi")
+            return self.upsert(combine(new.unionByName(touched.select(*new.columns))), batch)
 
     def live_versions(self) -> list[Version]:
         live = []

@@ -6,8 +6,10 @@ from os import PathLike, fspath
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rotaledger.session import allow_hot_key_splits
+from rotaledger.sources.folders import materialize
 from rotaledger.sources.schemas import SCHEMAS, parse_schema, with_schema
 
 
@@ -83,6 +85,9 @@ def as_source(source: Source) -> TableSource:
     return FolderSource(fspath(source)) if isinstance(source, (str, PathLike)) else source
 
 
+# Eight bytes each, so about 8 MB.
+MAX_BROADCAST_GROUPS = 1_000_000
+
 # Transfers are absent: they also reach a ticket through its holder row, whatever group they name.
 _TABLES_OF_A_GROUP = ("chit_groups", "holders", "estimates", "auctions", "receipts", "payouts")
 
@@ -110,19 +115,33 @@ class Tables:
     products = _table("shop_products")
     requests = _table("shop_requests")
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        source: Source,
-        narrow: Callable[[DataFrame], DataFrame] | None = None,
-    ) -> None:
-        """`narrow` filters rows by `groupid`, and is applied to every table of a group."""
+    def __init__(self, spark: SparkSession, source: Source) -> None:
         allow_hot_key_splits(spark)
         self.spark = spark
         self.source = as_source(source)
-        self._narrow = narrow
+        self._narrow: Callable[[DataFrame], DataFrame] | None = None
         self._opened: dict[str, DataFrame] = {}
 
+    def of_group(self, group_id: int) -> "Tables":
+        """The books of one group. The filter reaches the scans, which can then skip files."""
+        return self._narrowed(lambda rows: rows.where(F.col("groupid") == group_id))
+
+    def enough_for(self, rows: DataFrame) -> "Tables":
+        """Books that hold at least the groups named in these rows, to spare work on the others.
+
+        The groups are counted first. Few enough are broadcast to filter each table as it is read.
+        Filtering by more would shuffle the raw tables, so then the whole books are cheaper.
+        """
+        groups = materialize(rows.select("groupid").distinct())
+        if groups.count() > MAX_BROADCAST_GROUPS:
+            return self
+        return self._narrowed(lambda table: table.join(F.broadcast(groups), "groupid", "left_semi"))
+
+    def _narrowed(self, narrow: Callable[[DataFrame], DataFrame]) -> "Tables":
+        tables = Tables(self.spark, self.source)
+        tables._narrow = narrow
+        return tables
+
     def as_stored(self, name: str) -> DataFrame:
         """A whole table in its declared schema, under the source's own column names."""
         return self.source.read(self.spark, name, SCHEMAS[name].columns)

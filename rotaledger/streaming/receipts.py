@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotaledger.functions.money import total
-from rotaledger.ledger.coverage import covered_ranges
+from rotaledger.ledger.coverage import PAGE_SPAN, covered_pages, covered_runs
 from rotaledger.ledger.roster import holder_members, of_members
 from rotaledger.ledger.terms import ACTIVE, TICKET
-from rotaledger.operators.ranges import merge_number_ranges
 from rotaledger.sources.tables import Source, Tables
 from rotaledger.streaming.running import CATCH_UP, Pace, follow, keep_current
 
@@ -79,17 +78,12 @@ def stream_installment_coverage(
 ) -> DataFrame:
     """Which installments of each ticket are paid, as receipts arrive in any order.
 
-    The stored table has one row per run of consecutive paid installments. New ranges are merged
-    with their ticket's runs, so a late receipt can close a gap.
+    A ticket's coverage is kept as bitmaps, in Spark's state and in the stored table. A receipt
+    only sets bits, so order does not matter, and a late one can close a gap.
     """
-
-    def runs(ranges: DataFrame) -> DataFrame:
-        return merge_number_ranges(ranges, TICKET, "installfrom", "installto")
-
-    receipts = follow(spark, source, "receipts", pace).where("installfrom >= 1")
-    ranges = receipts.select(*TICKET, "installfrom", "installto", "is_active")
+    pages = covered_pages(follow(spark, source, "receipts", pace).where("installfrom >= 1"))
     return (
-        keep_current(ranges, TICKET, folder, pace, covered_ranges, runs)
+        covered_runs(keep_current(pages, PAGE_SPAN, folder, pace))
         .groupBy(*TICKET)
         .agg(
             F.expr("sum(installto - installfrom + 1) AS covered_count"),

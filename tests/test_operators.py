@@ -10,7 +10,12 @@ from hypothesis import example, given, strategies
 from hypothesis import settings as search_settings
 from pyspark.sql import functions as F
 
-from rotaledger.ledger.coverage import covered_ranges, with_coverage, with_first_payment
+from rotaledger.ledger.coverage import (
+    covered_pages,
+    covered_runs,
+    with_coverage,
+    with_first_payment,
+)
 from rotaledger.operators.components import connected_components
 from rotaledger.operators.joins import as_of_join, left_join_many
 from rotaledger.operators.ordering import numbered, running_total
@@ -78,7 +83,7 @@ def test_paged_coverage_agrees_with_the_ranges(spark, ranges):
         (*line, day is not None, day == 1) for line, day in first_paid.items()
     )
 
-    few = counted(covered_ranges(receipts).select("tktno", "installfrom", "installto"))
+    few = counted(covered_runs(covered_pages(receipts)).select("tktno", "installfrom", "installto"))
     for (ticket, number), day in first_paid.items():
         assert any(
             own == ticket and contains(*span, number) for own, *span in few

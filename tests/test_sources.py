@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from rotaledger.sources.folders import materialize
+from rotaledger.sources.folders import materialize, materialized
 from rotaledger.sources.schemas import summary_rows
 from rotaledger.sources.stored import KeyedTable, MonthlyTable, StoredTable
 from rotaledger.sources.tables import CatalogSource, FolderSource, FrameSource, Tables
@@ -65,6 +65,23 @@ def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark, pairs):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_block_of_scratch_leaves_nothing_behind(spark, pairs):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    with materialized(pairs((1, 1))) as rows:
+        assert rows.count() == 1
+    assert set(shared.iterdir()) == before
+
+
+def test_groups_are_broadcast_only_when_few(spark, tangle_folder, monkeypatch):
+    tables = Tables(spark, tangle_folder)
+    wanted = tables.holders.where("groupid IN (1, 2)")
+    expected = tables.receipts.where("groupid IN (1, 2)").count()
+    assert tables.enough_for(wanted).receipts.count() == expected
+    monkeypatch.setattr("rotaledger.sources.tables.MAX_BROADCAST_GROUPS", 1)
+    assert tables.enough_for(wanted) is tables
+
+
 def test_a_failed_write_leaves_the_previous_version_and_foreign_files(spark, pairs, tmp_path):
     (tmp_path / "notes.txt").write_text("not ours")
     table = StoredTable(spark, tmp_path)
