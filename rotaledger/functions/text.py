@@ -11,18 +11,15 @@ from rotaledger.functions import ColumnLike, as_column
 def leading_integer(label: ColumnLike) -> Column:
     """The number that starts a label after any spaces.
 
-    It is 0 if there is none or it needs more than 20 digits, and null for a null label.
+    It is 0 if there is none or it needs more than 20 digits, and null for a null label. Sorting by
+    it and then by the label gives the natural order: `G/9`, `3/B`, `11/A`. Make it a column first,
+    since a sort evaluates a key expression anew for every comparison.
     """
     text = as_column(label)
     number = F.regexp_extract(text, "^ *0*([0-9]{1,21})", 1).try_cast("decimal(20,0)")
     return F.when(text.isNotNull(), F.coalesce(number, F.lit(0)))
 
 
-def natural_order(label: ColumnLike) -> list[Column]:
-    """Sort keys that put `G/9` before `3/B` before `11/A`, and null labels first."""
-    return [leading_integer(label), as_column(label)]
-
-
 def like_search(text: ColumnLike, term: str | None) -> Column:
     """Whether the text contains the term, ignoring case. An empty term accepts every row.
 

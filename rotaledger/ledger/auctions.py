@@ -87,7 +87,7 @@ def auction_reach(tables: Tables, as_of: Moment) -> DataFrame:
     )
 
 
-def dividends_applied(tables: Tables, as_of: Moment) -> DataFrame:
+def dividends_applied(tables: Tables, as_of: Moment | None) -> DataFrame:
     """`dividend_to_date` per group: each held auction's installment brings its dividends."""
     return (
         installments(tables, held=dated_by("auctiondate", as_of))

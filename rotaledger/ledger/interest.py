@@ -7,15 +7,15 @@ from rotaledger.functions.dates import Moment, days_between, instant
 from rotaledger.functions.money import fraction, simple_interest, total
 from rotaledger.ledger.auctions import auctions_held, winning_bids
 from rotaledger.ledger.coverage import with_coverage
-from rotaledger.ledger.dues import debtors
 from rotaledger.ledger.payments import covering
+from rotaledger.ledger.roster import holder_rows
 from rotaledger.ledger.terms import ACCOUNT, ACTIVE, TICKET
 from rotaledger.operators.joins import lookup, union_all
 from rotaledger.operators.ranges import spread_ranges
 from rotaledger.sources.tables import Tables
 
 # All that a holder row contributes to its interest.
-_TERMS = [*TICKET, "duration", "principal", "prized_rate", "regular_rate"]
+_TERMS = [*TICKET, "pct", "prized_rate", "regular_rate"]
 _TOTALS = ("total_late_days", "total_interest")
 
 
@@ -41,15 +41,14 @@ def account_interest(tables: Tables, as_of: Moment | None, now: Moment) -> DataF
     Holder rows with the same ticket and terms share one set of lines, so copies of a holder are
     never paired with the ticket's receipts one by one.
     """
-    holders = debtors(tables).select(
+    holders = holder_rows(tables).select(
         *ACCOUNT,
-        "duration",
-        F.expr("CAST(pot * pct AS decimal(20,6)) AS principal"),
+        "pct",
         fraction("pm_late_fee_perc").alias("prized_rate"),
         fraction("npm_late_fee_perc").alias("regular_rate"),
     )
     interest = simple_interest(
-        principal="principal",
+        principal="pot * pct",
         rate="if(is_prized, prized_rate, regular_rate)",
         days="if(is_prized OR receipt_date IS NOT NULL, days, days_until_now)",
         parts="duration",
@@ -76,7 +75,8 @@ def _late_lines(terms: DataFrame, tables: Tables, as_of: Moment | None, now: Mom
     end = instant(now if as_of is None else as_of)
     auctions = (
         auctions_held(tables, as_of)
-        .groupBy("groupid", "installno", "auctiondate")
+        .join(tables.groups.select("groupid", "pot", "duration"), "groupid")
+        .groupBy("groupid", "pot", "duration", "installno", "auctiondate")
         .agg(
             F.count("*").alias("auction_count"),
             days_between("auctiondate", end).alias("days"),

@@ -9,6 +9,7 @@ from rotaledger.functions import ColumnLike
 from rotaledger.functions.dates import Moment, dated_by
 from rotaledger.functions.filters import in_list_filter, optional_filter
 from rotaledger.functions.money import fraction
+from rotaledger.functions.text import leading_integer
 from rotaledger.ledger.terms import ACTIVE, ALLOCATED, CURRENT
 from rotaledger.operators.joins import lookup
 from rotaledger.sources.tables import Tables
@@ -55,19 +56,20 @@ def groups_to_report(tables: Tables, branch_id: int | None = 0) -> DataFrame:
     `agreement_count` counts such agreements. `copies` is how often the position report counts
     the group: once per agreement that admits it, which for an unregistered group is any active one.
     """
-    counted = tables.groups.where(optional_filter("branchid", branch_id)).selectExpr(
-        "*",
-        "array_size(filter(agreements, a -> a.is_active = 1)) AS active_agreements",
-        """coalesce(array_size(filter(agreements, a -> a.is_active = 1 AND a.id > 0)), 0)
-           AS agreement_count""",
+    return (
+        tables.groups.where(optional_filter("branchid", branch_id))
+        .withColumn("sort_number", leading_integer("groupno"))
+        .selectExpr(
+            "*",
+            """coalesce(array_size(filter(agreements, a -> a.is_active = 1 AND a.id > 0)), 0)
+               AS agreement_count""",
+            """CASE group_registered_or_not
+                 WHEN 0 THEN greatest(array_size(filter(agreements, a -> a.is_active = 1)), 1)
+                 WHEN 1 THEN agreement_count
+               END AS copies""",
+        )
+        .where("copies > 0")
     )
-    return counted.selectExpr(
-        "* EXCEPT (active_agreements)",
-        """CASE group_registered_or_not
-             WHEN 0 THEN greatest(active_agreements, 1)
-             WHEN 1 THEN agreement_count
-           END AS copies""",
-    ).where("copies > 0")
 
 
 def areas_to_report(

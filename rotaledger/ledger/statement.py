@@ -1,4 +1,4 @@
-"""The column groups of a ticket's statement. Each adds to the rows of `current_tickets`."""
+"""The column groups of a ticket's statement. Each adds to the rows of `statement_tickets`."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -13,11 +13,19 @@ from rotaledger.ledger.auctions import auction_bounds, dividends_applied
 from rotaledger.ledger.interest import installments_won
 from rotaledger.ledger.payments import ticket_payouts, ticket_receipts
 from rotaledger.ledger.position import wins_by
+from rotaledger.ledger.roster import holder_rows, in_groups, of_members
 from rotaledger.ledger.terms import ACCOUNT, TICKET
 from rotaledger.ledger.transfers import newest_transfers
 from rotaledger.operators.joins import lookup
 from rotaledger.sources.tables import Tables
 
+_CONFIGURED_START = """if(last_auction_date IS NULL, NULL,
+    array_min(filter(setups, setup -> setup.is_active = 1).firstauctiondate))"""
+
+_INSTALLMENTS_ADVANCED = """array_distinct(transform(
+    filter(advances, advance -> advance.is_active = 1 AND advance.advance_type = 'credit'),
+    advance -> coalesce(advance.inst_no, 0)))"""
+
 
 @dataclass(frozen=True)
 class TicketFilters:
@@ -49,6 +57,67 @@ class TicketFilters:
         )
 
 
+NO_FILTERS = TicketFilters()
+
+
+def statement_tickets(
+    tables: Tables, as_of: Moment | None, filters: TicketFilters = NO_FILTERS
+) -> DataFrame:
+    """Current tickets with all that their own row, their group and their member contribute.
+
+    Lists are reduced before the first join, so that they are not shuffled. Spark drops the
+    auction aggregates for a caller that does not use their columns.
+    """
+    holders = holder_rows(tables).withColumns(
+        {"paid_interest": late_fees_collected(as_of), "advanced": F.expr(_INSTALLMENTS_ADVANCED)}
+    )
+    groups = (
+        tables.groups.where(filters.on_groups())
+        .withColumn("start_date", F.expr(_CONFIGURED_START))
+        .join(auction_bounds(tables), "groupid", "left")
+        .join(dividends_applied(tables, as_of), "groupid", "left")
+    )
+    return in_groups(of_members(holders, tables.members.where(filters.on_members())), groups)
+
+
+def late_fees_collected(as_of: Moment | None) -> Column:
+    """The sum of a holder row's late fees dated by the cutoff; without one, of all of them."""
+    collected = F.aggregate(
+        F.filter("late_fees", lambda fee: dated_by(fee.fee_date, as_of)),
+        F.lit(0).cast("decimal(38,2)"),
+        lambda so_far, fee: so_far + F.zeroifnull(fee.amount),
+    )
+    return F.coalesce(collected, F.lit(0))
+
+
+def with_dates(tickets: DataFrame, tables: Tables, transfer_per_ticket: bool = False) -> DataFrame:
+    """Add the first and last auction as the statement shows them, and `is_member_transfer`.
+
+    By default only the single newest transfer of the whole fund is flagged. With
+    `transfer_per_ticket`, the newest transfer of every ticket is.
+    """
+    taken_over = newest_transfers(tables, transfer_per_ticket).selectExpr(
+        *TICKET, "newmember_id AS member_id", "CAST(joining_date AS timestamp_ntz) AS taken_over_at"
+    )
+    return tickets.join(taken_over, ACCOUNT, "left").selectExpr(
+        "* EXCEPT (taken_over_at)",
+        """if(last_installno = duration, NULL, coalesce(taken_over_at, first_held_at))
+           AS first_auction_at""",
+        "if(last_installno = duration, last_held_at, NULL) AS last_auction_at",
+        "CAST(taken_over_at IS NOT NULL AS int) AS is_member_transfer",
+    )
+
+
+def with_advances_and_wins(tickets: DataFrame, tables: Tables) -> DataFrame:
+    """A row per distinct installment advanced, `advance_paid_due`, and won, `payment_due`."""
+    won = installments_won(tables).selectExpr(*TICKET, "coalesce(won_at, 0) AS payment_due")
+    return (
+        tickets.join(won.distinct(), TICKET, "left")
+        .selectExpr("*", "explode_outer(advanced) AS advance_paid_due")
+        .fillna(0, ["advance_paid_due", "payment_due"])
+    )
+
+
 def with_money(tickets: DataFrame, tables: Tables, as_of: Moment) -> DataFrame:
     """Add what was paid in and out by the cutoff, and the resulting debit, credit and dividend.
 
@@ -61,7 +130,7 @@ def with_money(tickets: DataFrame, tables: Tables, as_of: Moment) -> DataFrame:
     discounts = wins_by(tables, as_of).selectExpr(*TICKET, "coalesce(maxaucdisc, 0)").distinct()
     until_drawn = " AND ".join(["paid_out IS NULL", *map("{} = {}".format, TICKET, won)])
     return (
-        lookup(lookup(tickets, dividends_applied(tables, as_of), ["groupid"]), money, TICKET)
+        lookup(tickets, money, TICKET)
         .join(discounts.toDF(*won, "discount"), F.expr(until_drawn), "left")
         .drop(*won)
         .selectExpr(
@@ -77,52 +146,3 @@ def with_money(tickets: DataFrame, tables: Tables, as_of: Moment) -> DataFrame:
             "coalesce(received, 0) + divi - coalesce(paid_through, 0) * share AS dividend",
         )
     )
-
-
-def with_dates(tickets: DataFrame, tables: Tables, transfer_per_ticket: bool = False) -> DataFrame:
-    """Add the configured start, the first and last auction, and `is_member_transfer`.
-
-    By default only the single newest transfer of the whole fund is flagged. With
-    `transfer_per_ticket`, the newest transfer of every ticket is.
-    """
-    taken_over = newest_transfers(tables, transfer_per_ticket).selectExpr(
-        *TICKET, "newmember_id AS member_id", "CAST(joining_date AS timestamp_ntz) AS taken_over_at"
-    )
-    dated = lookup(lookup(tickets, auction_bounds(tables), ["groupid"]), taken_over, ACCOUNT)
-    return dated.selectExpr(
-        "* EXCEPT (taken_over_at)",
-        """if(last_auction_date IS NULL, NULL,
-              array_min(filter(setups, setup -> setup.is_active = 1).firstauctiondate))
-           AS start_date""",
-        """if(last_installno = duration, NULL, coalesce(taken_over_at, first_held_at))
-           AS first_auction_at""",
-        "if(last_installno = duration, last_held_at, NULL) AS last_auction_at",
-        "CAST(taken_over_at IS NOT NULL AS int) AS is_member_transfer",
-    )
-
-
-def late_fees_collected(as_of: Moment | None) -> Column:
-    """The sum of a holder row's late fees dated by the cutoff; without one, of all of them."""
-    nothing = F.lit(0).cast("decimal(38,2)")
-    return F.coalesce(
-        F.aggregate(
-            F.filter("late_fees", lambda fee: dated_by(fee.fee_date, as_of)),
-            nothing,
-            lambda so_far, fee: so_far + F.coalesce(fee.amount, F.lit(0)),
-        ),
-        nothing,
-    )
-
-
-def with_fees_and_advances(tickets: DataFrame, tables: Tables, as_of: Moment | None) -> DataFrame:
-    """Add `paid_interest`, and a row per distinct installment advanced and installment won."""
-    won = installments_won(tables).selectExpr(*TICKET, "coalesce(won_at, 0) AS payment_due")
-    advanced = """array_distinct(transform(
-        filter(advances, advance -> advance.is_active = 1 AND advance.advance_type = 'credit'),
-        advance -> coalesce(advance.inst_no, 0)))"""
-    return (
-        tickets.withColumn("paid_interest", late_fees_collected(as_of))
-        .selectExpr("*", f"explode_outer({advanced}) AS advance_paid_due")
-        .join(won.distinct(), TICKET, "left")
-        .fillna(0, ["advance_paid_due", "payment_due"])
-    )

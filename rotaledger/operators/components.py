@@ -46,12 +46,20 @@ def _distinct_edges(links: DataFrame, left: str, right: str) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    """Label each node with whichever of itself and its neighbours hashes lowest."""
-    preferred = f"if(xxhash64({seed}, low) < xxhash64({seed}, high), low, high)"
+    """Label each node with whichever of itself and its neighbours ranks lowest.
+
+    The first pass ranks by id, which folds any star around its lowest node at once. Ids alone
+    would shorten a sorted chain by one link per pass, so the other passes rank by hash.
+    """
+
+    def rank(node: str) -> str:
+        return f"xxhash64({seed}, {node})" if seed else node
+
+    preferred = f"if({rank('low')} < {rank('high')}, low, high)"
     return (
         edges.selectExpr("explode(array(low, high)) AS node", f"{preferred} AS label")
         .groupBy("node")
-        .agg(F.expr(f"min_by(label, xxhash64({seed}, label)) AS label"))
+        .agg(F.expr(f"min_by(label, {rank('label')}) AS label"))
     )
 
 

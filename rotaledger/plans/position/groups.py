@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from rotaledger.defaults import CUTOFF
 from rotaledger.functions.dates import Moment
-from rotaledger.functions.text import leading_integer
 from rotaledger.ledger.auctions import auction_bounds, auction_reach, dividends_applied
 from rotaledger.ledger.roster import groups_started, groups_to_report
 from rotaledger.operators.ordering import numbered, paginate
@@ -33,10 +32,9 @@ def reportable_groups_page(
 
 
 def _listing(spark: SparkSession, source: Source, branch_id: int) -> DataFrame:
+    groups = groups_to_report(Tables(spark, source), branch_id)
     return with_schema(
-        groups_to_report(Tables(spark, source), branch_id)
-        .withColumn("sort_number", leading_integer("groupno"))
-        .withColumnsRenamed({"groupid": "group_id", "groupno": "group_no"}),
+        groups.withColumnsRenamed({"groupid": "group_id", "groupno": "group_no"}),
         """group_id bigint, group_no string, office_branch_name string, agreement_count int,
         sort_number decimal(20,0)""",
     )

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from rotaledger.defaults import CUTOFF
 from rotaledger.functions.dates import Moment
-from rotaledger.functions.text import natural_order
 from rotaledger.ledger.position import position_totals
 from rotaledger.ledger.roster import groups_to_report
 from rotaledger.ledger.terms import TICKET
@@ -37,9 +36,9 @@ def group_position_report(
     """
     tables = Tables(spark, source)
     groups = groups_to_report(tables, branch_id).select(
-        "groupid", "groupno", "office_branch_name", "copies"
+        "groupid", "groupno", "office_branch_name", "copies", "sort_number"
     )
-    order = [*natural_order("groupno"), "groupid"]
+    order = ["sort_number", "groupno", "groupid"]
     if branch_id or offset or limit is not None:
         held = holders_at(tables, as_of).select("groupid").distinct()
         groups = materialize(paginate(groups.join(held, "groupid"), order, offset, limit))

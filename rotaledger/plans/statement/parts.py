@@ -10,7 +10,12 @@ from rotaledger.ledger.dues import due_schedule
 from rotaledger.ledger.interest import account_interest
 from rotaledger.ledger.payments import covering
 from rotaledger.ledger.roster import current_tickets, holder_rows, label_of_ticket
-from rotaledger.ledger.statement import with_dates, with_fees_and_advances, with_money
+from rotaledger.ledger.statement import (
+    statement_tickets,
+    with_advances_and_wins,
+    with_dates,
+    with_money,
+)
 from rotaledger.ledger.terms import ACTIVE, TICKET, WHOLE_TICKET
 from rotaledger.operators.joins import lookup
 from rotaledger.operators.ordering import first_per_key
@@ -47,7 +52,7 @@ def statement_position(spark: SparkSession, source: Source, *, as_of: Moment = C
     """Installments paid, prize paid out, dividend, debit and credit of each current ticket."""
     tables = Tables(spark, source)
     return with_schema(
-        with_money(current_tickets(tables), tables, as_of),
+        with_money(statement_tickets(tables, as_of), tables, as_of),
         """holder_id bigint, paid_through int, val decimal(30,2), debit_value decimal(30,2),
         divi decimal(30,6), credit_v decimal(30,6), debit decimal(30,6), credit decimal(30,6),
         dividend decimal(30,6)""",
@@ -60,7 +65,7 @@ def statement_dates(
     """Configured start, first and last auction, and the transfer flag of each current ticket."""
     tables = Tables(spark, source)
     return with_schema(
-        with_dates(current_tickets(tables), tables, transfer_per_ticket),
+        with_dates(statement_tickets(tables, as_of=None), tables, transfer_per_ticket),
         """holder_id bigint, start_date date, first_auction_at timestamp_ntz,
         last_auction_at timestamp_ntz, is_member_transfer int""",
     )
@@ -72,7 +77,7 @@ def statement_fees_and_advances(
     """Late fees collected, installment paid in advance and installment won, per current ticket."""
     tables = Tables(spark, source)
     return with_schema(
-        with_fees_and_advances(current_tickets(tables), tables, as_of),
+        with_advances_and_wins(statement_tickets(tables, as_of), tables),
         "holder_id bigint, paid_interest decimal(30,2), advance_paid_due int, payment_due int",
     )
 
@@ -87,7 +92,8 @@ def statement_late_interest(
     """Days late and late interest of each account whose group has held an auction."""
     tables = Tables(spark, source)
     auctioned = auctions_held(tables, as_of).select("groupid").distinct()
-    totals = lookup(account_interest(tables, as_of, now), auctioned, ["groupid"], "inner")
+    known = auctioned.join(tables.groups, "groupid", "left_semi")
+    totals = lookup(account_interest(tables, as_of, now), known, ["groupid"], "inner")
     return with_schema(
         totals.withColumnRenamed("member_id", "memberid"),
         """groupid bigint, memberid bigint, tktno int, tkt_suffix string, total_late_days bigint,

@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from rotaledger.defaults import CUTOFF, STATEMENT_CLOCK
 from rotaledger.functions.dates import Moment
-from rotaledger.functions.text import natural_order
+from rotaledger.functions.text import leading_integer
 from rotaledger.ledger.interest import with_late_interest
 from rotaledger.ledger.roster import current_tickets, label_of_ticket
 from rotaledger.ledger.statement import (
+    NO_FILTERS,
     TicketFilters,
+    statement_tickets,
+    with_advances_and_wins,
     with_dates,
-    with_fees_and_advances,
     with_money,
 )
 from rotaledger.sources.schemas import with_schema
@@ -28,8 +30,6 @@ _COLUMNS = """start_date date, ticket_label string, member_id bigint, group_id b
     total_late_days bigint, total_interest decimal(30,2), paid_interest decimal(30,2),
     advance_paid_due int, payment_due int"""
 
-_NO_FILTERS = TicketFilters()
-
 
 def ticket_statement_report(
     spark: SparkSession,
@@ -38,7 +38,7 @@ def ticket_statement_report(
     as_of: Moment = CUTOFF,
     now: Moment | None = STATEMENT_CLOCK,
     detailed_label: bool = True,
-    filters: TicketFilters = _NO_FILTERS,
+    filters: TicketFilters = NO_FILTERS,
     transfer_per_ticket: bool = False,
 ) -> DataFrame:
     """Position, dates and late interest of each current ticket, in natural group order.
@@ -48,27 +48,28 @@ def ticket_statement_report(
     present time. See `with_dates` for `transfer_per_ticket`.
     """
     tables = _books_needed(spark, source, filters)
-    # In this order the joins go by group, by ticket and by account, with one shuffle for each.
+    # The joins go by group, by account and by ticket, with one shuffle for each. The wide money
+    # columns come last, so that only the final sort has to move them.
     statement = (
-        current_tickets(tables, filters.on_groups(), filters.on_members())
+        statement_tickets(tables, as_of, filters)
         .transform(with_dates, tables, transfer_per_ticket)
-        .transform(with_money, tables, as_of)
-        .transform(with_fees_and_advances, tables, as_of)
         .transform(with_late_interest, tables, as_of, now or datetime.now())
+        .transform(with_advances_and_wins, tables)
+        .transform(with_money, tables, as_of)
+        .withColumn("sort_number", leading_integer("groupno"))
+        .orderBy("sort_number", "groupno", "holder_id", "debit", "advance_paid_due", "payment_due")
         .withColumn("ticket_label", label_of_ticket(F.lit(detailed_label)))
         .withColumnsRenamed(
             {"groupid": "group_id", "groupno": "group_no", "member_area_name": "area_name"}
         )
     )
-    return with_schema(statement, _COLUMNS).orderBy(
-        *natural_order("group_no"), "holder_id", "debit", "advance_paid_due", "payment_due"
-    )
+    return with_schema(statement, _COLUMNS)
 
 
 def _books_needed(spark: SparkSession, source: Source, filters: TicketFilters) -> Tables:
     """The books cut down to the groups that the filters reach, so a search stays cheap."""
     tables = Tables(spark, source)
-    if filters == _NO_FILTERS:
+    if filters == NO_FILTERS:
         return tables
     if filters.group_id:
         return tables.of_group(filters.group_id)

@@ -21,27 +21,39 @@ def stream_prize_payout_match(
     folder: str | None = None,
     pace: Pace = CATCH_UP,
     within_days: int = 45,
+    lanes: int = 1,
 ) -> DataFrame:
     """Each win with each payout to its ticket in the following days, whichever arrives first.
 
-    Matches are appended to `<folder>/table`. The join key includes a slice of the calendar, of
-    which a win's window touches at most two. That spreads a busy ticket over many tasks and keeps
-    a payout from being compared with wins of other seasons.
+    Matches are appended to `<folder>/table`. A streaming join is not split adaptively, so its key
+    spreads a busy ticket in two ways. It has a slice of the calendar, of which a win's window
+    touches at most two, and one of `lanes`: a payout takes one lane and a win waits in all.
+    Each lane repeats the wins in state. Both parameters must stay the same for a folder.
     """
-    if within_days < 0:
-        raise ValueError(f"the window cannot be negative: {within_days}")
+    if within_days < 0 or lanes < 1:
+        raise ValueError(f"not a window and a number of lanes: {within_days}, {lanes}")
 
     def slice_of(time: str) -> str:
         return f"floor(unix_date(to_date({time})) / {int(within_days) + 1})"
 
-    wins = winning_tickets(follow(spark, source, "auctions", pace)).selectExpr(
-        "*", f"auctiondate + INTERVAL {int(within_days)} DAYS AS deadline"
-    )
-    payouts = follow(spark, source, "payouts", pace).where(ACTIVE)
     slices = f"sequence({slice_of('auctiondate')}, {slice_of('deadline')})"
+    wins = (
+        winning_tickets(follow(spark, source, "auctions", pace))
+        .selectExpr("*", f"auctiondate + INTERVAL {int(within_days)} DAYS AS deadline")
+        .selectExpr("*", f"explode({slices}) AS slice")
+        .selectExpr("*", f"explode(sequence(0, {int(lanes) - 1})) AS lane")
+    )
+    payouts = (
+        follow(spark, source, "payouts", pace)
+        .where(ACTIVE)
+        .selectExpr(
+            "*",
+            f"{slice_of('payout_date')} AS slice",
+            f"pmod(hash(payout_date, debit_value), {int(lanes)}) AS lane",
+        )
+    )
     matches = (
-        wins.selectExpr("*", f"explode({slices}) AS slice")
-        .join(payouts.selectExpr("*", f"{slice_of('payout_date')} AS slice"), [*TICKET, "slice"])
+        wins.join(payouts, [*TICKET, "slice", "lane"])
         .where("payout_date BETWEEN auctiondate AND deadline")
         .withColumn("wait_days", days_between("auctiondate", "payout_date"))
     )

@@ -86,7 +86,9 @@ def test_wins_and_payouts_match_whichever_arrives_first(spark, settings, tangle,
     for part in range(PARTS):
         inbox.deliver("auctions", part)
         inbox.deliver("payouts", part)
-        matches = streaming.stream_prize_payout_match(spark, inbox.folder, folder=tmp_path / "out")
+        matches = streaming.stream_prize_payout_match(
+            spark, inbox.folder, folder=tmp_path / "out", lanes=3
+        )
     assert_same_rows(matches, run_sql(plain_sql("stream_prize_payout_match"), inbox.folder))
 
 
