@@ -12,8 +12,8 @@ Moment = date | datetime | str
 
 def as_datetime(moment: Moment) -> datetime:
     """Read a date, a time or their ISO text. A date stands for its midnight."""
-    if isinstance(moment, str):
-        moment = datetime.fromisoformat(moment)
+    if not isinstance(moment, date):
+        moment = datetime.fromisoformat(str(moment))
     if not isinstance(moment, datetime):
         return datetime.combine(moment, time.min)
     if moment.tzinfo is not None:

@@ -111,7 +111,7 @@ def group_vintage_curves(
 ) -> DataFrame:
     """How serious lateness builds up over the installments of groups, by their starting quarter.
 
-    Only dues that fell due before `due_before` are old enough to be judged.
+    Only dues that fell due before `due_before` are old enough to count.
     """
     tables = Tables(spark, source)
     cohorts = (

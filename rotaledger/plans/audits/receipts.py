@@ -98,14 +98,14 @@ def short_paid_receipts(
             "CAST(installment_count * emdue - dividend AS decimal(30,2)) AS cost",
         )
     )
-    judged = (
+    priced = (
         lookup(receipts, costs, span, "inner")
         .join(holder_rows(tables, "true").select("holder_id", "pct"), "holder_id")
         .withColumn("expected", F.expr("cost * pct"))
         .withColumn("shortfall", F.expr("expected - coalesce(credit_value, 0)"))
     )
     return with_schema(
-        judged.where(F.col("shortfall") >= min_shortfall),
+        priced.where(F.col("shortfall") >= min_shortfall),
         """receipt_id bigint, installment_count bigint, expected decimal(30,6),
         shortfall decimal(30,6)""",
     )

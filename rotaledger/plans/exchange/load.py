@@ -16,7 +16,7 @@ from rotaledger.sources.tables import FolderSource, Source, Tables, as_source
 
 @dataclass(frozen=True)
 class LoadRules:
-    """How to judge the rows of one money table, in SQL over its columns."""
+    """How to check the rows of one money table, in SQL over its columns."""
 
     date: str
     amount: str
@@ -61,7 +61,7 @@ def ledger_load_validate(
         source = replace(source, checked=True)
     tables = Tables(spark, source)
     known = tables.groups.selectExpr("groupid", "true AS is_known_group")
-    judged = {
+    sorted_out = {
         name: tables[name]
         .join(known, "groupid", "left")
         .selectExpr(
@@ -76,7 +76,7 @@ def ledger_load_validate(
     stored = []
     for name, rules in MONEY_TABLES.items():
         table = StoredTable(spark, f"{folder}/{name}")
-        table.write(judged[name], partition_by=["destination"])
+        table.write(sorted_out[name], partition_by=["destination"])
         stored.append(
             table.read().selectExpr(
                 f"'{name}' AS source_table",

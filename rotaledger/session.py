@@ -4,18 +4,24 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-_ALWAYS_SPLIT_SKEW = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+_ALWAYS_SPLIT_SKEW = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
+# These can only be given when Spark starts.
+STARTUP_SETTINGS = {
+    # One report generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the call site of every expression makes wide reports slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
 
 RECOMMENDED_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    _ALWAYS_SPLIT_SKEW: "true",
+    **_ALWAYS_SPLIT_SKEW,
     # Join by hash instead of sorting, once every partition of one side is seen to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # A report has dozens of stages: let equal ones share their compiled code, and keep all of it.
+    # Let equal stages share their compiled code.
     "spark.sql.codegen.useIdInClassName": "false",
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    # Spark describes the whole plan anew after every stage; the short form is far cheaper.
+    # Spark describes the whole plan anew after every stage; the short form is cheaper.
     "spark.sql.ui.explainMode": "simple",
     # The streams accept rows however late, so their state grows and belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -23,21 +29,22 @@ RECOMMENDED_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # Recording the call site of every expression makes wide reports slow to build.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.ui.enabled": "false",
 }
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session. Results do not depend on these settings; speed does."""
+    """Start or reuse a session, with the recommended settings wherever none is given.
+
+    Results do not depend on these settings; speed does.
+    """
     builder = SparkSession.builder.appName("rotaledger")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    _set_where_unset(spark, RECOMMENDED_SETTINGS)
+    return spark
 
 
 def allow_hot_key_splits(spark: SparkSession) -> None:
@@ -46,5 +53,10 @@ def allow_hot_key_splits(spark: SparkSession) -> None:
     The reports join several times in a row on a group or a ticket, and count on this. It changes
     no plan without skew, and a value that the caller has set is left alone.
     """
-    if spark.conf.get(_ALWAYS_SPLIT_SKEW, None) is None:
-        spark.conf.set(_ALWAYS_SPLIT_SKEW, "true")
+    _set_where_unset(spark, _ALWAYS_SPLIT_SKEW)
+
+
+def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    for key, value in settings.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)

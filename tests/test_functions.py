@@ -66,9 +66,8 @@ def test_fees_are_rounded_twice(evaluate):
 
 
 def test_null_rules_of_caps_and_totals(evaluate):
-    assert evaluate(
-        money.cap_at("x", "cap"), x=[5, 1, None, 5], cap=[3, 3, 3, None]
-    ) == [3, 1, None, 5]
+    capped = evaluate(money.cap_at("x", "cap"), x=[5, 1, None, 5], cap=[3, 3, 3, None])
+    assert capped == [3, 1, None, 5]
     assert evaluate(money.clamp_zero("x"), x=[-1, 2, None]) == [0, 2, 0]
     assert evaluate(money.net_total("x", "y"), x=[5, None], y=[None, 2]) == [3]
     assert evaluate(money.total("x", "x > 9"), x=[5, None]) == [0]
@@ -84,9 +83,8 @@ def test_whole_days_are_cut_toward_zero_and_ignore_daylight_saving(evaluate):
 def test_a_date_cutoff_means_midnight_but_a_range_of_days_includes_the_evening(evaluate):
     times = [datetime(2024, 6, 30), datetime(2024, 6, 30, 23, 59), datetime(2024, 7, 1), None]
     assert evaluate(dates.dated_by("t", "2024-06-30"), t=times) == [True, False, False, None]
-    assert evaluate(
-        dates.on_days("t", "2024-06-30", "2024-06-30"), t=times
-    ) == [True, True, False, None]
+    on_the_day = dates.on_days("t", "2024-06-30", "2024-06-30")
+    assert evaluate(on_the_day, t=times) == [True, True, False, None]
 
 
 def test_months_run_across_years():

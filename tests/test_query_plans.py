@@ -82,9 +82,8 @@ def test_every_join_toward_dues_splits_a_ticket_with_many_holders(
     frames = {name: stored(name) for name in ("chit_groups", "receipts")}
     # With all installments on one page, the ticket stays a single key in every join.
     frames["auctions"] = stored("auctions").where("installno BETWEEN 1 AND 9")
-    holders = stored("holders").withColumn("id", copies).repartition(8).withColumn(
-        "id", F.xxhash64("id", "emdue")
-    )
+    copied = stored("holders").withColumn("copy", copies).repartition(8)
+    holders = copied.withColumn("id", F.xxhash64("id", "copy"))
     dues = open_dues(Tables(spark, FrameSource({**frames, "holders": holders})), "2024-06-30")
     executed = final_plan(dues.agg(F.max("holder_id"), F.sum("share")))
     assert executed.count("skew=true") == len(["groups", "pages", "coverage", "schedule"])

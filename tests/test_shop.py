@@ -1,7 +1,7 @@
 """The shop jobs that store something."""
 
 import json
-from datetime import datetime
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -53,28 +53,24 @@ def test_migrated_codes_turn_back_into_the_catalog(spark, tangle_folder, tmp_pat
         "code_type", list(CODE_COLUMNS)
     ).agg(F.max("code_value"))
     kept = (f"if(trim({name}) = '', NULL, {name}) AS {name}" for name in CODE_COLUMNS)
-    assert_same_rows(
-        catalog.select("product_id", "product_name").join(columns, "product_id", "left"),
-        Tables(spark, tangle_folder).products.selectExpr(
-            "product_id", "product_name", *kept
-        ).toArrow(),
-    )
+    restored = catalog.select("product_id", "product_name").join(columns, "product_id", "left")
+    original = Tables(spark, tangle_folder).products.selectExpr("product_id", "product_name", *kept)
+    assert_same_rows(restored, original.toArrow())
 
 
 def test_an_extension_table_enforces_its_constraints_across_appends(spark):
     def rows(*values):
         return summary_rows(spark, values, "id bigint, name string, date_added date")
 
-    early, late = datetime(2024, 1, 1).date(), datetime(2024, 2, 1).date()
+    early, late = date(2024, 1, 1), date(2024, 2, 1)
     table = ExtensionTable(spark, "default", "test_", "constraints")
     table.install()
     first = rows(
         (1, "a", late), (1, "b", early), (1, "b", early), (None, "c", early), (2, "x" * 256, early)
     )
     assert table.append(first) == Appended(inserted=1, rejected=3)
-    assert table.append(
-        rows((1, "again", late), (2, "x" * 255, late), (3, "d", None))
-    ) == Appended(1, 2)
+    second = rows((1, "again", late), (2, "x" * 255, late), (3, "d", None))
+    assert table.append(second) == Appended(inserted=1, rejected=2)
     assert {row.id: row.name for row in spark.table(table.name).collect()} == {1: "b", 2: "x" * 255}
     table.uninstall()
     assert table.row_count() is None
