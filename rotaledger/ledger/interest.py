@@ -9,15 +9,18 @@ from rotaledger.ledger.auctions import auctions_held, winning_bids
 from rotaledger.ledger.coverage import with_coverage
 from rotaledger.ledger.payments import covering
 from rotaledger.ledger.roster import holder_rows
-from rotaledger.ledger.terms import ACCOUNT, ACTIVE, TICKET
+from rotaledger.ledger.terms import ACCOUNT, ACTIVE, TICKET, WHOLE_TICKET
 from rotaledger.operators.joins import lookup, union_all
-from rotaledger.operators.ranges import spread_ranges
+from rotaledger.operators.ranges import interval_join
 from rotaledger.sources.tables import Tables
 
 # All that a holder row contributes to its interest.
 _TERMS = [*TICKET, "pct", "prized_rate", "regular_rate"]
 _TOTALS = ("total_late_days", "total_interest")
 
+# Stands for a ticket with a null in it: its lines still count, but no receipt has this number.
+_NO_TICKET = 2**32
+
 
 def installments_won(tables: Tables) -> DataFrame:
     """Per ticket and `won_at`, the `win_count`. `won_at` is null for a cancelled auction."""
@@ -38,70 +41,72 @@ def account_interest(tables: Tables, as_of: Moment | None, now: Moment) -> DataF
     accrue interest until `now`, although their days stop at the cutoff. Without a cutoff both run
     until `now`.
 
-    Holder rows with the same ticket and terms share one set of lines, so copies of a holder are
-    never paired with the ticket's receipts one by one.
+    Interest is rounded per line, so it cannot come from sums. Instead, equal lines are counted, and
+    holder rows with equal terms share the result. However many rows a ticket has, only its
+    distinct terms meet its distinct day counts.
     """
     holders = holder_rows(tables).select(
-        *ACCOUNT,
-        "pct",
-        fraction("pm_late_fee_perc").alias("prized_rate"),
-        fraction("npm_late_fee_perc").alias("regular_rate"),
-    )
-    interest = simple_interest(
-        principal="pot * pct",
-        rate="if(is_prized, prized_rate, regular_rate)",
-        days="if(is_prized OR receipt_date IS NOT NULL, days, days_until_now)",
-        parts="duration",
+        F.struct(*ACCOUNT).alias("account"),
+        "groupid",
+        F.expr(f"if({WHOLE_TICKET}, tktno, {_NO_TICKET}) AS tktno"),
+        F.expr("coalesce(tkt_suffix, '') AS tkt_suffix"),
+        F.expr("coalesce(pct, 0BD) AS pct"),
+        fraction("coalesce(pm_late_fee_perc, 0)").alias("prized_rate"),
+        fraction("coalesce(npm_late_fee_perc, 0)").alias("regular_rate"),
     )
+    lines = _counted_lines(holders.select(*TICKET).distinct(), tables, as_of, now)
+    terms = holders.select(*_TERMS).distinct().join(tables.groups, "groupid")
+    rate = "if(is_prized, prized_rate, regular_rate)"
+    interest = simple_interest("pot * pct", rate, "days_charged", parts="duration")
     per_terms = (
-        _late_lines(holders.select(*_TERMS).distinct(), tables, as_of, now)
+        lines.join(terms, TICKET)
         .groupBy(*_TERMS)
         .agg(
-            F.expr("sum(copies * days) AS total_late_days"),
+            F.sum("late_days").alias("total_late_days"),
             F.sum(F.col("copies") * interest).alias("total_interest"),
         )
     )
-    # Inside a struct nulls equal each other, as they must here.
-    terms = F.struct(*_TERMS).alias("terms")
     return (
-        lookup(holders.select(*ACCOUNT, terms), per_terms.select(*_TOTALS, terms), ["terms"])
+        lookup(holders, per_terms, _TERMS)
+        .select("account.*", *_TOTALS)
         .groupBy(*ACCOUNT)
         .agg(*(total(name).alias(name) for name in _TOTALS))
     )
 
 
-def _late_lines(terms: DataFrame, tables: Tables, as_of: Moment | None, now: Moment) -> DataFrame:
-    """The lines that add anything, with their `days`, `is_prized` and number of `copies`."""
+def _counted_lines(
+    tickets: DataFrame, tables: Tables, as_of: Moment | None, now: Moment
+) -> DataFrame:
+    """Per ticket, `is_prized` and `days_charged`: the line's `copies` and their `late_days`."""
     end = instant(now if as_of is None else as_of)
     auctions = (
         auctions_held(tables, as_of)
-        .join(tables.groups.select("groupid", "pot", "duration"), "groupid")
-        .groupBy("groupid", "pot", "duration", "installno", "auctiondate")
+        .groupBy("groupid", "installno", "auctiondate")
         .agg(
             F.count("*").alias("auction_count"),
             days_between("auctiondate", end).alias("days"),
             days_between("auctiondate", instant(now)).alias("days_until_now"),
         )
     )
-    cases = terms.join(installments_won(tables), TICKET, "left")
     receipts = covering(tables.receipts)
-    late_payments = (
-        spread_ranges(receipts, auctions, ["groupid"], "installno", "installfrom", "installto")
-        .select(*TICKET, "installno", "installto", "receipt_date")
-        .join(auctions, ["groupid", "installno"])
+    paid_late = (
+        interval_join(auctions, receipts, ["groupid"], "installno", "installfrom", "installto")
         .withColumn("days", F.coalesce(days_between("auctiondate", "receipt_date"), "days"))
         .where("days > 0 OR receipt_date IS NULL")
     )
-    paid = lookup(late_payments, cases, TICKET, "inner")
-    unpaid = with_coverage(cases, auctions, receipts, is_paid=F.lit(True)).where("NOT is_paid")
+    unpaid = with_coverage(tickets, auctions, receipts, is_paid=F.lit(True)).where("NOT is_paid")
     return (
-        union_all([paid, unpaid])
+        union_all([paid_late, unpaid])
         .where("days >= 0")
+        .join(installments_won(tables), TICKET, "left")
         .selectExpr(
             "*",
             "auction_count * coalesce(win_count, 1) AS copies",
             "won_at IS NOT NULL AND (installto IS NULL OR installto > won_at) AS is_prized",
+            "if(is_prized OR receipt_date IS NOT NULL, days, days_until_now) AS days_charged",
         )
+        .groupBy(*TICKET, "is_prized", "days_charged")
+        .agg(F.sum("copies").alias("copies"), F.expr("sum(copies * days) AS late_days"))
     )
 
 

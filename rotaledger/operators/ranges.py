@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 SHORT_RANGE = 32
 
 
-def spread_ranges(
-    ranges: DataFrame, points: DataFrame, keys: Sequence[str], at: str, low: str, high: str
+def interval_join(
+    points: DataFrame, ranges: DataFrame, keys: Sequence[str], at: str, low: str, high: str
 ) -> DataFrame:
-    """Repeat each range for the numbers in it, as column `at`, ready for an equality join.
+    """Pair each point with every range of its key that contains it.
 
-    A long range, such as an open-ended `1..9999`, is not counted out. It takes only the numbers
-    that occur in `points` under the same keys. Reversed and half-null ranges contain nothing.
+    Ranges are repeated per number, which joins the key, so the work follows the matches and not
+    the product of a key's points and ranges. A long range, such as an open-ended `1..9999`, is not
+    counted out. It takes only the numbers that occur among the points under its first key, which
+    should be the coarsest. Reversed and half-null ranges contain nothing.
     """
     length = f"CAST({high} AS bigint) - {low} + 1"
     short = ranges.where(f"{length} BETWEEN 1 AND {SHORT_RANGE}").selectExpr(
@@ -23,22 +25,10 @@ def spread_ranges(
     )
     long = (
         ranges.where(f"{length} > {SHORT_RANGE}")
-        .join(points.select(*keys, at).distinct(), list(keys))
+        .join(points.select(keys[0], at).distinct(), keys[0])
         .where(f"{at} BETWEEN {low} AND {high}")
     )
-    return short.unionByName(long)
-
-
-def interval_join(
-    points: DataFrame, ranges: DataFrame, keys: Sequence[str], at: str, low: str, high: str
-) -> DataFrame:
-    """Pair each point with every range of its key that contains it.
-
-    The number is part of the join key, so the work follows the matches and not the product of a
-    key's points and ranges. Long ranges look up their numbers under the first key alone, which
-    should be the coarsest, since that list is much shorter than the points.
-    """
-    return points.join(spread_ranges(ranges, points, keys[:1], at, low, high), [*keys, at])
+    return points.join(short.unionByName(long), [*keys, at])
 
 
 def merge_runs(

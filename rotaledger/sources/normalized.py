@@ -101,9 +101,9 @@ _READ_DIRECTLY = {
 class NormalizedSource:
     """The ledger tables, assembled from the flat `NORMALIZED_SCHEMAS` tables of another source.
 
-    Child rows become the lists of their parent, and branch names are filled in. Spark drops the
-    join for any list that a job does not use. The system records no entry times, so `entered_at`
-    is null.
+    Child rows become the lists of their parent, so one parent's children must fit in a row, as in
+    the other sources. Spark drops the join for any list that a job does not use. Branch names are
+    filled in. The system records no entry times, so `entered_at` is null.
     """
 
     flat: TableSource

@@ -85,6 +85,9 @@ def keep_current(
     """
     spark = stream.sparkSession
     folder = folder or scratch_folder(spark, "stream")
+    stored = KeyedTable(spark, f"{folder}/table", keys)
+    if stored.live_versions() and not Folder(spark, f"{folder}/progress").names():
+        raise RuntimeError(f"{folder} has a table but no progress, so the stream cannot resume")
 
     def apply(rows: DataFrame, batch: int) -> None:
         table = KeyedTable(rows.sparkSession, f"{folder}/table", keys)
@@ -95,8 +98,7 @@ def keep_current(
             rows.write.format("noop").mode("append").save()
 
     run(stream.writeStream.outputMode("update").foreachBatch(apply), folder, pace)
-    table = KeyedTable(spark, f"{folder}/table", keys)
-    if table.live_versions():
-        return table.read()
+    if stored.live_versions():
+        return stored.read()
     nothing_yet = prepare(spark.createDataFrame([], stream.schema))
     return combine(nothing_yet) if combine else nothing_yet

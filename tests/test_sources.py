@@ -2,12 +2,13 @@
 
 from datetime import date
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from rotaledger.sources.folders import materialize, materialized
+from rotaledger.sources.folders import materialize, materialized, scratch_folder
 from rotaledger.sources.schemas import summary_rows
 from rotaledger.sources.stored import KeyedTable, MonthlyTable, StoredTable
 from rotaledger.sources.tables import CatalogSource, FolderSource, FrameSource, Tables
@@ -65,6 +66,13 @@ def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark, pairs):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    session = Mock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
+    session.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(session, "step")
+
+
 def test_a_block_of_scratch_leaves_nothing_behind(spark, pairs):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.iterdir())

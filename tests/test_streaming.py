@@ -80,6 +80,12 @@ def test_a_batch_stopped_before_its_commit_is_not_lost(spark, settings, tangle,
     assert_same_rows(catch_up(), run_sql(plain_sql("stream_route_traffic"), inbox.folder))
 
 
+def test_a_table_without_its_progress_is_refused(spark, tangle_folder, tmp_path):
+    KeyedTable(spark, tmp_path / "table", ["id"]).upsert(spark.range(1), batch=0)
+    with pytest.raises(RuntimeError, match="cannot resume"):
+        streaming.stream_member_balances(spark, tangle_folder, folder=tmp_path)
+
+
 def test_wins_and_payouts_match_whichever_arrives_first(spark, settings, tangle, tmp_path):
     settings({"spark.sql.shuffle.partitions": "2"})
     inbox = Inbox(tangle, tmp_path / "in", "auctions", "payouts")
