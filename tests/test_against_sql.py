@@ -1,23 +1,47 @@
 """Every job that has a plain SQL statement returns exactly that statement's rows and types."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from rotaledger import streaming
 from rotaledger.crosscheck import plain_sql, sql_files
 from rotaledger.jobs import all_jobs
 from tests.compare import assert_same_rows, run_sql
 
-STATED = sorted(all_jobs().keys() & sql_files().keys())
-REPORTS = [name for name in STATED if name.endswith("_report")]
+BATCH_JOBS = sorted((all_jobs().keys() & sql_files().keys()) - set(streaming.__all__))
+REPORTS = [name for name in BATCH_JOBS if name.endswith("_report")]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_tangled_books(spark, tangle_folder, name):
-    expected = run_sql(plain_sql(name), tangle_folder)
+def compare(spark, folder, name: str) -> None:
+    expected = run_sql(plain_sql(name), folder)
     assert expected.num_rows > 0
-    assert_same_rows(all_jobs()[name](spark, tangle_folder), expected)
+    assert_same_rows(all_jobs()[name](spark, folder), expected)
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, tangle_folder):
+    """The selected batch jobs, compared side by side: on so few rows each keeps one core busy."""
+    selected = [
+        item.callspec.params["name"]
+        for item in request.session.items
+        if request.fixturename in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(compare, spark, tangle_folder, name) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", BATCH_JOBS)
+def test_batch_job_on_tangled_books(comparisons, name):
+    comparisons[name].result()
+
+
+@pytest.mark.parametrize("name", streaming.__all__)
+def test_stream_on_tangled_books(spark, tangle_folder, name):
+    compare(spark, tangle_folder, name)
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_on_sample_books(spark, sample_root, name):
-    folder = sample_root / "sf0.01"
-    assert_same_rows(all_jobs()[name](spark, folder), run_sql(plain_sql(name), folder))
+def test_report_on_sample_books(spark, sample_root, name):
+    compare(spark, sample_root / "sf0.01", name)
