@@ -1,11 +1,20 @@
 """A Spark session with the settings under which the jobs run best."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
 _ALWAYS_SPLIT_SKEW = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 # These can only be given when Spark starts.
 STARTUP_SETTINGS = {
     # One report generates more classes than the default cache holds.
@@ -23,12 +32,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.useIdInClassName": "false",
     # Spark describes the whole plan anew after every stage; the short form is cheaper.
     "spark.sql.ui.explainMode": "simple",
-    # The streams accept rows however late, so their state grows and belongs on disk.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -56,7 +59,34 @@ def allow_hot_key_splits(spark: SparkSession) -> None:
     _set_where_unset(spark, _ALWAYS_SPLIT_SKEW)
 
 
-def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> None:
-    for key, value in settings.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
+    """Streams started in this block keep their state in RocksDB, unless the caller chose a store.
+
+    The streams accept rows however late, so their state grows and would outgrow the heap.
+    """
+    return _set_for_block(spark, _STATE_ON_DISK)
+
+
+def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Queries run in this block free their shuffle files as they end, not at a garbage collection.
+
+    A job that stores each step then needs disk for its largest shuffle, not for all of them.
+    """
+    return _set_for_block(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
+@contextmanager
+def _set_for_block(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    changed = _set_where_unset(spark, settings)
+    try:
+        yield
+    finally:
+        for key in changed:
+            spark.conf.unset(key)
+
+
+def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset

@@ -6,7 +6,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 
 @cache
@@ -32,7 +32,8 @@ def summary_rows(spark: SparkSession, rows: Sequence[tuple], columns: str) -> Da
         F.struct(*(F.lit(value).cast(to.dataType).alias(to.name) for value, to in zip(row, fields)))
         for row in rows
     ]
-    return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs)))
+    table = F.array(*structs).cast(ArrayType(fields))
+    return spark.range(1, numPartitions=1).select(F.inline(table))
 
 
 @dataclass(frozen=True)

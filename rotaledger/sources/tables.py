@@ -33,15 +33,15 @@ def conform(rows: DataFrame, name: str, columns: str) -> DataFrame:
 class FolderSource:
     """Tables stored as `<root>/<prefix><name>.<file_format>`, each a file or a folder of files.
 
-    The declared schema is handed to the reader, which spares a pass over the file footers but
-    reads an absent column as null. With `checked`, the stored schema is read first: an absent
-    column is an error, and other stored types are cast.
+    The stored schema is read first: an absent column is an error, and other stored types are cast.
+    Without `checked`, the declared schema is handed to the reader. That spares JSON a whole pass,
+    but reads an absent column as null.
     """
 
     root: str
     prefix: str = ""
     file_format: str = "parquet"
-    checked: bool = False
+    checked: bool = True
 
     def path(self, name: str) -> str:
         """Where the named table lies."""
