@@ -105,6 +105,12 @@ def lower_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words, offsets_of(item_sums(is_word, pieces.offsets.to_numpy()))
 
 
+def eight_byte_windows(data: np.ndarray) -> np.ndarray:
+    """Entry `i` holds the eight bytes before `data[i]`, little-endian, with zeros past the ends."""
+    padded = np.concatenate([np.zeros(8, np.uint8), data, np.zeros(8, np.uint8)])
+    return np.ndarray(len(data) + 9, "<u8", padded, strides=(1,))
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values one to one (the SplitMix64 finaliser)."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -124,16 +130,21 @@ def span_hashes(
     return mix((prefix[ends] - prefix[starts]) * unshift[starts])
 
 
-def spanning_links(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Links that connect the same nodes as the given ones: each node with its lowest relative."""
-    nodes, ends = np.unique(np.concatenate([left, right]), return_inverse=True)
-    ends = ends.reshape(2, -1)
-    root = np.arange(len(nodes))
+def lowest_relatives(nodes: int, ends: np.ndarray) -> np.ndarray:
+    """For nodes numbered from 0 and links as two rows of ends, the lowest node each one reaches."""
+    root = np.arange(nodes)
     while ends.size:
         np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
         while not np.array_equal(jumped := root[root], root):
             root = jumped
         ends = root[ends]
         ends = ends[:, ends[0] != ends[1]]
+    return root
+
+
+def spanning_links(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links that connect the same nodes as the given ones: each node with its lowest relative."""
+    nodes, ends = np.unique(np.concatenate([left, right]), return_inverse=True)
+    root = lowest_relatives(len(nodes), ends.reshape(2, -1))
     is_leaf = root != np.arange(len(nodes))
     return nodes[is_leaf], nodes[root[is_leaf]]

@@ -54,7 +54,12 @@ def spare_name(rows: DataFrame, name: str) -> str:
 
 
 def blocks(values: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[slice]:
-    """Cut texts, binary values or lists into blocks of at most `limit` bytes or elements."""
+    """Cut texts, binary values or lists into blocks of at most `limit` bytes or elements.
+
+    Structs are measured by their first field.
+    """
+    if pa.types.is_struct(values.type):
+        values = values.field(0)
     is_list = pa.types.is_list(values.type) or pa.types.is_large_list(values.type)
     sizes = pc.list_value_length(values) if is_list else pc.binary_length(values)
     return block_slices(offsets_of(sizes.to_numpy()), limit)

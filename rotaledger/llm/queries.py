@@ -3,15 +3,63 @@
 Texts, ids and spans are reported as counts and digests, so that two runs can be compared cheaply.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rotaledger.llm import bpe, language, simhash
+from rotaledger.llm import (
+    bpe,
+    decontamination,
+    embedding_dedup,
+    language,
+    lm_scoring,
+    personal_data,
+    repeats,
+    sanitization,
+    secret_scan,
+    simhash,
+)
 from rotaledger.llm.frames import in_fold
 from rotaledger.llm.tables import read_table
 from rotaledger.sources.tables import Source
 
 
+def language_model_scores(spark: SparkSession, source: Source) -> DataFrame:
+    """Every document's log probability, under models of the four fifths that are not held out."""
+    docs = read_table(spark, source, "documents")
+    model = lm_scoring.train_maxent_model(docs.where(~in_fold(1)))
+    return lm_scoring.score_documents(docs, model).select(
+        "doc_id",
+        in_fold(1).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def secret_report(spark: SparkSession, source: Source) -> DataFrame:
+    """Every document's secrets: counts and a digest of the patterns' spans, and all spans."""
+    docs = read_table(spark, source, "documents")
+    scanned = secret_scan.scan_secrets(docs, secret_scan.train_secret_tagger(docs))
+    return scanned.select("doc_id", *_span_report(F.col("secrets"), list(secret_scan.PATTERNS)))
+
+
+def benchmark_leaks(spark: SparkSession, source: Source) -> DataFrame:
+    """For every document, whether it repeats benchmark items, how many, and how fully."""
+    docs, benchmark = (read_table(spark, source, name) for name in ("documents", "benchmark"))
+    return decontamination.find_leaks(docs, benchmark).select(
+        "doc_id",
+        "contaminated",
+        _count("leaks").alias("n_items"),
+        _count(F.filter("leaks", lambda leak: leak.changed_slots > 0)).alias("n_reparameterised"),
+        F.coalesce(F.array_max("leaks.coverage"), F.lit(0.0)).alias("max_coverage"),
+        _joined(F.col("leaks.item_id")).alias("item_ids"),
+    )
+
+
 def document_languages(spark: SparkSession, source: Source) -> DataFrame:
     """Every document's predicted language, learned from the four fifths that are not held out."""
     docs = read_table(spark, source, "documents").withColumn("held_out", in_fold(0))
@@ -27,7 +75,7 @@ def bpe_round_trip(spark: SparkSession, source: Source) -> DataFrame:
     return bpe.decode(encoded, vocabulary).select(
         "doc_id",
         _count("token_ids").alias("n_tokens"),
-        _sha256(F.array_join(F.col("token_ids").cast("array<string>"), ",")).alias("ids_sha256"),
+        _sha256(_joined(F.col("token_ids"))).alias("ids_sha256"),
         _sha256("decoded").alias("decoded_sha256"),
     )
 
@@ -38,9 +86,56 @@ def simhash_groups(spark: SparkSession, source: Source) -> DataFrame:
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def personal_data_report(spark: SparkSession, source: Source) -> DataFrame:
+    """Every document's personal data and disclosing terms, with a digest of its sanitised text."""
+    return sanitization.sanitize(read_table(spark, source, "documents")).select(
+        "doc_id",
+        *_span_report(F.col("spans"), personal_data.KINDS),
+        _sha256(F.coalesce("sanitized_text", F.lit(""))).alias("sanitized_sha256"),
+    )
+
+
+def repeat_removal(spark: SparkSession, source: Source) -> DataFrame:
+    """What every document loses to repeats of 200 bytes, with a digest of what it keeps."""
+    cut = repeats.remove_repeats(read_table(spark, source, "documents"))
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
+    return cut.select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.octet_length("kept")).alias("n_removed"),
+        _count("removed").alias("n_spans"),
+        _sha256("kept").alias("kept_sha256"),
+    )
+
+
+def embedding_groups(spark: SparkSession, source: Source) -> DataFrame:
+    """Every vector's links at a cosine of 0.9 or more, and its group of near duplicates."""
+    return embedding_dedup.near_duplicate_groups(read_table(spark, source, "embeddings"))
+
+
+def _span_report(spans: Column, base_kinds: Sequence[str]) -> list[Column]:
+    """A count per base kind, a digest of those spans, and all spans as `kind:start:end`."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter(spans, lambda span: span.kind.isin(*kinds))
+
+    def written(chosen: Column) -> Column:
+        return _joined(F.transform(chosen, lambda s: F.concat_ws(":", s.kind, s.start, s.end)))
+
+    return [
+        *(_count(of_kinds(kind)).alias(f"n_{kind}") for kind in base_kinds),
+        _sha256(written(of_kinds(*base_kinds))).alias("base_sha256"),
+        written(spans).alias("spans"),
+    ]
+
+
 def _count(items: Column | str) -> Column:
     return F.size(items).cast("bigint")
 
 
+def _joined(items: Column) -> Column:
+    return F.array_join(items.cast("array<string>"), ",")
+
+
 def _sha256(value: Column | str) -> Column:
     return F.sha2(value, 256)
