@@ -6,6 +6,7 @@ its language. It is fitted by stochastic gradient descent on a bounded sample. P
 is set aside to scale the scores, by length of text, into probabilities that can be thresholded.
 """
 
+import math
 import sys
 import unicodedata
 from dataclasses import dataclass
@@ -30,6 +31,9 @@ _CALIBRATION_EVERY = 5
 _LEAST_UPDATES = 10_000
 _POSITIONS_AT_ONCE = 1 << 15
 
+# Spark cuts a ranking before the shuffle only up to this length, so a language is drawn in lanes.
+_LANE_SIZE = 1000
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -143,7 +147,9 @@ def _sample(labelled: DataFrame, size: int, chars: int) -> tuple[list[str], list
     usable = labelled.where(F.col("lang").isNotNull() & whole_text().rlike(r"\p{L}")).select(
         F.col("lang").cast("string"), "text", F.xxhash64("text", "lang").alias("draw")
     )
-    ranked = top_per_key(usable.select("lang", "draw").distinct(), ["lang"], ["draw"], size, "turn")
+    lanes = math.ceil(size / _LANE_SIZE)
+    draws = usable.select("lang", "draw", F.pmod("draw", F.lit(lanes)).alias("lane")).distinct()
+    ranked = top_per_key(draws, ["lang", "lane"], ["draw"], min(size, _LANE_SIZE), "turn")
     drawn = ranked.orderBy("turn", "draw").limit(size).select("draw")
     chosen = usable.join(F.broadcast(drawn), "draw", "left_semi")
     sample = chosen.select("draw", "lang", excerpt(chars).alias("text")).distinct()
