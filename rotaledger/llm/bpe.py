@@ -1,7 +1,8 @@
 """Byte-level BPE encoding and decoding of a corpus, by replaying merges over its shards.
 
 Each task replays the merges once per shard of its input (see `merge_replay`), so nothing is
-shuffled and the ids do not depend on how the corpus is partitioned.
+shuffled and the ids do not depend on how the corpus is partitioned. They are those of the
+tiktoken library, for all characters that both its Unicode tables and those of `regex` know.
 """
 
 import os

@@ -107,7 +107,7 @@ def _placed(points: DataFrame, shared: DataFrame, min_cosine: float) -> DataFram
     members = lookup(points.join(homes, "point"), pivots, ["home"], "inner")
     measured = with_computed(members, F.struct("embedding", "centre"), _cosines, "cosine double")
     in_core = F.col("cosine") >= math.sqrt((1 + min_cosine) / 2) + _CORE_MARGIN
-    return measured.select("point", "copies", "embedding", "home", "pivot", in_core.alias("in_core"))
+    return measured.withColumn("in_core", in_core).drop("first_id", "centre", "cosine")
 
 
 def _core_links(placed: DataFrame) -> DataFrame:

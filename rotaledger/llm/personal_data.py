@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rotaledger.llm.spans import let, matches
+from rotaledger.llm.spans import OfValue, added_up, let, matches
 
 KINDS = ("email", "ip", "card", "phone")
 LISTED = "listed"
@@ -29,9 +29,9 @@ def protected_spans(text: Column, listed: Sequence[str] = ()) -> Column:
     phone. `listed` words or phrases are found in any case. `entity` is the value in one spelling.
     """
 
-    def spans(kind: str, guard: Column, pattern: str, is_valid, spelling) -> Column:
+    def spans(kind: str, guard: Column, pattern: str, check: OfValue, spelling: OfValue) -> Column:
         return F.transform(
-            F.when(guard, matches(text, pattern, is_valid)).otherwise(F.array()),
+            F.when(guard, matches(text, pattern, check)).otherwise(F.array()),
             lambda span: F.struct(
                 F.lit(kind).alias("kind"),
                 span.start.alias("start"),
@@ -77,8 +77,8 @@ def _is_card(value: Column) -> Column:
         doubled = F.translate(digit, "0123456789", "0246813579")
         return F.when(from_right % 2 == 1, doubled).otherwise(digit).cast("int")
 
-    def passes_luhn(digits: Column) -> Column:
+    def passes(digits: Column) -> Column:
         terms = F.transform(F.split(F.reverse(digits), ""), weighted)
-        return F.aggregate(terms, F.lit(0), lambda total, term: total + term) % 10 == 0
+        return F.length(digits).between(16, 19) & (added_up(terms) % 10 == 0)
 
-    return let(_digits(value), lambda digits: F.length(digits).between(16, 19) & passes_luhn(digits))
+    return let(_digits(value), passes)

@@ -123,7 +123,8 @@ def _fetched_once(places: DataFrame, strings: DataFrame) -> DataFrame:
 def _cut_passages(
     batches: Iterator[pa.RecordBatch], min_length: int, anchor_length: int
 ) -> Iterator[pa.RecordBatch]:
-    for strings in (batch[part] for batch in batches for part in blocks(batch["data"], _SCAN_BYTES)):
+    parts = (batch[part] for batch in batches for part in blocks(batch["data"], _SCAN_BYTES))
+    for strings in parts:
         data, offsets = arrays.flat_bytes(strings["data"])
         for shift in range(0, len(data) - min_length + 1, _SCAN_BYTES):
             piece, bounds = data[shift : shift + _SCAN_BYTES + min_length - 1], offsets - shift
@@ -150,7 +151,9 @@ def _passages(
 ) -> tuple[np.ndarray, ...]:
     """Each passage's string, start, end, anchor hash, and number of places with that anchor."""
     order = _sliding(data.astype(np.uint32), anchor_length, _stirred).astype(np.int64)
-    lowest = _sliding(order << 31 | np.arange(len(order)), min_length - anchor_length + 1, np.minimum)
+    # The lowest hash of each window, with its place in the low bits: the leftmost wins a tie.
+    placed = order << 31 | np.arange(len(order))
+    lowest = _sliding(placed, min_length - anchor_length + 1, np.minimum)
 
     # Stretches of windows with the same anchor position; those that leave their string go.
     past_last = offsets[1:] - min_length + 1

@@ -18,9 +18,10 @@ CUE_ENDINGS = "key pwd pass auth token secret passwd bearer phrase password dent
 _LOWER, _UPPER, _DIGIT, _NOT_HEX, _ACCENTED, _OTHER_SCRIPT, _SIGN = (1 << bit for bit in range(7))
 _ALPHANUMERIC = _LOWER | _UPPER | _DIGIT
 
-# Beyond ASCII, a character is read as one of two stand-in bytes.
+# Beyond ASCII, a character is read as a stand-in byte: one for Latin letters, one for all others.
 _ACCENTED_BYTE, _OTHER_BYTE = 128, 129
-_STAND_INS = np.array([*range(128), *[_OTHER_BYTE] * 64, *[_ACCENTED_BYTE] * 400, _OTHER_BYTE], "u1")
+_STAND_INS = np.full(0x251, _OTHER_BYTE, np.uint8)
+_STAND_INS[:0x80], _STAND_INS[0xC0:0x250] = range(0x80), _ACCENTED_BYTE
 
 _LENGTH_BINS = np.searchsorted([2, 4, 6, 9, 14, 20, 32], np.arange(33), "right")
 _SWITCH_BINS = np.searchsorted([1, 3, 6], np.arange(7), "right")
@@ -140,8 +141,8 @@ def _switches(classes: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 def _shapes(present: np.ndarray, lengths: np.ndarray, switches: np.ndarray) -> np.ndarray:
     """Three bits of length, two of switches and six of character classes."""
-    outline = _LENGTH_BINS.take(lengths, mode="clip") << 2 | _SWITCH_BINS.take(switches, mode="clip")
-    return outline << 6 | present & _SIGN - 1
+    length_bins = _LENGTH_BINS.take(lengths, mode="clip")
+    return length_bins << 8 | _SWITCH_BINS.take(switches, mode="clip") << 6 | present & _SIGN - 1
 
 
 def _endings(lowered: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -180,7 +181,7 @@ def _indexed(attributes: dict[str, np.ndarray], offsets: np.ndarray) -> np.ndarr
     for row, first, (name, offset) in zip(features, _FIRST_FEATURES.tolist(), _TEMPLATES):
         row[:] = np.roll(attributes[name], -offset)
         lacking = np.minimum(np.diff(offsets), abs(offset))
-        at_edge = arrays.ragged_range(offsets[1:] - lacking if offset > 0 else offsets[:-1], lacking)
-        row[at_edge] = _ATTRIBUTE_SIZES[name]
+        edges = offsets[1:] - lacking if offset > 0 else offsets[:-1]
+        row[arrays.ragged_range(edges, lacking)] = _ATTRIBUTE_SIZES[name]
         row += first
     return features

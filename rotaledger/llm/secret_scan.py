@@ -10,6 +10,7 @@ import random
 import re
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
@@ -129,8 +130,8 @@ def _tagged_spans(tagger: LinearChainCrf, texts: pa.Array) -> dict[int, list[Spa
     firsts, pasts = arrays.true_runs(tags != OUTSIDE, breaks)
     owners = tokens.offsets.searchsorted(firsts, "right") - 1
     spans = {}
-    for text, *span in np.transpose([owners, tokens.starts[firsts], tokens.ends[pasts - 1]]).tolist():
-        spans.setdefault(text, []).append(tuple(span))
+    for text, start, end in zip(owners, tokens.starts[firsts], tokens.ends[pasts - 1]):
+        spans.setdefault(text, []).append((int(start), int(end)))
     return spans
 
 
@@ -147,11 +148,11 @@ def _redacted(text: str, findings: list[_Finding], mask: str) -> str:
 
 
 def _trusted(excerpts: pa.Array) -> list[Example]:
-    """Excerpts labelled by the patterns, less those with a random value that no pattern explains."""
+    """Excerpts labelled by the patterns, less those with a random value they do not explain."""
     spans = [[(found.hidden, found.end) for found in own] for own in _pattern_findings(excerpts)]
     tokens = token_features(excerpts)
     doubts = arrays.item_sums(tokens.is_random & (_tags(tokens, spans) == OUTSIDE), tokens.offsets)
-    return [(text, own) for text, own, doubt in zip(excerpts.to_pylist(), spans, doubts) if not doubt]
+    return list(compress(zip(excerpts.to_pylist(), spans), doubts == 0))
 
 
 def _tags(tokens: TokenFeatures, spans: list[list[Span]]) -> np.ndarray:

@@ -8,16 +8,23 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+OfValue = Callable[[Column], Column]
+
 # Offsets are summed in two levels of this many, so that a text of many matches stays cheap.
 _STRIDE = 256
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
+def let(value: Column, body: OfValue) -> Column:
     """`body(value)`, with `value` computed once even if `body` uses it inside a loop."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def matches(text: Column, pattern: str, wanted: Callable[[Column], Column]) -> Column:
+def added_up(numbers: Column) -> Column:
+    """The sum of a list of integers."""
+    return F.aggregate(numbers, F.lit(0), lambda total, number: total + number)
+
+
+def matches(text: Column, pattern: str, wanted: OfValue) -> Column:
     """The spans, with their `value`, of the leftmost non-overlapping matches that are wanted.
 
     Spark gives matches but not their places; these follow from the lengths of the gaps.
@@ -28,7 +35,7 @@ def matches(text: Column, pattern: str, wanted: Callable[[Column], Column]) -> C
         return let(sizes, lambda steps: _with_places(chosen, steps))
 
     def among(values: Column) -> Column:
-        numbered = F.transform(values, lambda value, i: F.struct(value.alias("value"), i.alias("i")))
+        numbered = F.transform(values, lambda one, i: F.struct(one.alias("value"), i.alias("i")))
         return let(
             F.filter(numbered, lambda match: wanted(match.value)),
             lambda chosen: F.when(F.size(chosen) > 0, placed(values, chosen)).otherwise(F.array()),
@@ -37,7 +44,7 @@ def matches(text: Column, pattern: str, wanted: Callable[[Column], Column]) -> C
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), among)
 
 
-def replaced(text: Column, spans: Column, replacement: Callable[[Column], Column]) -> Column:
+def replaced(text: Column, spans: Column, replacement: OfValue) -> Column:
     """The text with each span replaced; spans that overlap are replaced as the first of them."""
 
     def rewritten(parts: Column) -> Column:
@@ -68,7 +75,7 @@ def _with_places(chosen: Column, steps: Column) -> Column:
         whole = F.floor(match.i / _STRIDE).cast("int")
         rest = F.slice(steps, whole * _STRIDE + 1, match.i % _STRIDE + 1)
         return let(
-            _sum(F.slice(strides, 1, whole)) + _sum(rest),
+            added_up(F.slice(strides, 1, whole)) + added_up(rest),
             lambda end: F.struct(
                 (end - F.length(match.value)).alias("start"),
                 end.alias("end"),
@@ -77,9 +84,5 @@ def _with_places(chosen: Column, steps: Column) -> Column:
         )
 
     firsts = F.sequence(F.lit(1), F.size(steps), F.lit(_STRIDE))
-    totals = F.transform(firsts, lambda first: _sum(F.slice(steps, first, _STRIDE)))
+    totals = F.transform(firsts, lambda first: added_up(F.slice(steps, first, _STRIDE)))
     return let(totals, lambda strides: F.transform(chosen, lambda match: located(match, strides)))
-
-
-def _sum(numbers: Column) -> Column:
-    return F.aggregate(numbers, F.lit(0), lambda total, number: total + number)

@@ -73,7 +73,7 @@ def repeat_cuts(texts: Sequence[str | None], length: int) -> dict[str | None, tu
 
 
 def pattern_secrets(text: str | None) -> list[tuple[str, int, int]]:
-    assign = r"""(?ia)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    assign = r"""(?ia)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
     kinds = {
         "assign": (assign, lambda match: len(match[2]) >= 6),
         "access": ("AKIA[A-Z0-9]+", lambda match: len(match[0]) >= 20),

@@ -40,7 +40,8 @@ def test_list_decoding_finds_exactly_the_passed_filters():
     for number, vector in enumerate(vectors):
         parts = (filters.rotations @ vector).reshape(5, len(filters.subwords), 1, -1)
         scores = [reduce(np.add.outer, (code @ filters.subwords)[:, 0]) for code in parts]
-        expected |= {(number, passed) for passed in np.flatnonzero(np.array(scores) >= filters.height)}
+        passed = np.flatnonzero(np.array(scores) >= filters.height)
+        expected |= {(number, direction) for direction in passed}
     assert len(expected) > 100
     assert set(zip(*filters.decode(vectors))) == expected
 
@@ -62,7 +63,8 @@ def test_crowds_and_chains_match_brute_force(spark):
     chain = [centres[3]]
     for _ in range(12):
         chain.append(turned(chain[-1], 0.93, random))
-    tight, loose = (turned(centres[n].repeat(120, 0), c, random) for n, c in enumerate([0.99, 0.95]))
+    tight = turned(centres[0].repeat(120, 0), 0.99, random)
+    loose = turned(centres[1].repeat(120, 0), 0.95, random)
     vectors = np.vstack([tight, loose, centres[2].repeat(60, 0), loose[:9], *chain])
     vectors = vectors[random.permutation(len(vectors))]
     close = vectors @ vectors.T >= 0.9

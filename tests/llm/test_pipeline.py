@@ -49,6 +49,7 @@ def test_planted_cases_go_and_clean_documents_stay(spark, tmp_path):
 def test_stages_take_no_rows_and_clashing_columns(spark, tmp_path):
     folder = tables(tmp_path, [])
     docs = frame(spark, [], "key", "rejected", "leaks", "secrets", "token_ids", "n_tokens")
-    *filters, encoded = (stage(spark, docs, folder).toArrow() for _, stage in corpus_pipeline.STAGES)
+    stages = dict(corpus_pipeline.STAGES).values()
+    *filters, encoded = (stage(spark, docs, folder).toArrow() for stage in stages)
     assert [(result.schema, len(result)) for result in filters] == [(DOCUMENT, 0)] * 4
     assert encoded.column_names == [*DOCUMENT.names, "token_ids", "n_tokens"]

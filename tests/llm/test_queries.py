@@ -85,7 +85,8 @@ def test_benchmark_leaks(results, folder):
 def test_document_languages(results):
     found = results(queries.document_languages, "held_out boolean, lang_pred string, score double")
     assert all(row["held_out"] == (fold(doc) == 0) for doc, row in found)
-    assert np.mean([row["lang_pred"] == doc["lang"] for doc, row in found if row["held_out"]]) > 0.95
+    is_right = [row["lang_pred"] == doc["lang"] for doc, row in found if row["held_out"]]
+    assert np.mean(is_right) > 0.95
 
 
 def test_bpe_round_trip(results):

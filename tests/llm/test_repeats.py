@@ -6,7 +6,6 @@ from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
-import pytest
 
 from rotaledger.llm.arrays import flat_bytes
 from rotaledger.llm.repeats import remove_repeats
@@ -74,7 +73,7 @@ def test_edges_of_the_definition(spark):
 def test_crowded_anchors_are_dealt_again_without_loss(spark, settings):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
     rng = random.Random(5)
-    texts = [f"{prose(n, 3)} a line that very many documents share {prose(-n, 3)}" for n in range(90)]
+    texts = [f"{prose(n, 3)} a line that many documents share {prose(-n, 3)}" for n in range(90)]
     texts += ["".join(rng.choices("aaaab", k=150)) for _ in range(20)] + texts[:1] * 40
     docs = numbered(texts)
     assert_exact(rows(remove_repeats(frame(spark, docs), min_length=24, shard_bytes=150)), docs, 24)

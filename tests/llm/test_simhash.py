@@ -66,7 +66,8 @@ def test_a_crowd_of_fingerprints_across_batches(spark, settings):
     prints = sorted({-sum(1 << b for b in rng.sample(range(22), 4)) for _ in range(400)})
     links = simhash.fingerprint_links(spark.createDataFrame(zip(prints), "fingerprint bigint"))
     reached = dict(zip(*spanning_links(*(end.to_numpy() for end in links.toArrow().columns))))
-    assert [reached.get(own, own) for own in prints] == [prints[n] for n in lowest_within(prints, 2)]
+    expected = [prints[number] for number in lowest_within(prints, 2)]
+    assert [reached.get(own, own) for own in prints] == expected
 
 
 def test_no_documents(spark):

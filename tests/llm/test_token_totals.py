@@ -17,7 +17,8 @@ def content(totals: TokenTotals) -> dict[tuple, tuple]:
 def test_totals_of_odd_documents_equal_a_recount(spark, tmp_path, vocabulary):
     docs = frame(spark, odd_documents(), *corpora.WORKING_NAMES, "n_tokens", "tokenizer_version")
     totals = TokenTotals(spark, str(tmp_path))
-    totals.commit(1, inserted(token_totals.token_counts(docs, vocabulary)), inserted(word_counts(docs)))
+    counts = token_totals.token_counts(docs, vocabulary)
+    totals.commit(1, inserted(counts), inserted(word_counts(docs)))
 
     tokenizers = {
         "whitespace": brute_force.words,
