@@ -39,7 +39,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     elif options.database:
         source = CatalogSource(options.database, options.prefix)
     else:
-        source = FolderSource(options.tables, options.prefix, checked=True)
+        source = FolderSource(options.tables, options.prefix)
     if options.normalized:
         source = NormalizedSource(source)
     result = job(spark, source, **parameters)

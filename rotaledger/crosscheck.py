@@ -2,6 +2,7 @@
 
 Each statement is a `.sql` file beside its job. They favour the obvious over the fast, so the
 tests can hold the Spark plans against them. `${name}` inside one stands for another statement.
+Where a job has a clock, the statement stops it at `defaults.PRINTED_ON`.
 """
 
 from functools import cache

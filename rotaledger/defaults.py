@@ -6,8 +6,8 @@ from decimal import Decimal
 PERIOD_START = date(2024, 4, 1)
 CUTOFF = date(2024, 6, 30)
 
-# The day on which statements for the period are printed.
-STATEMENT_CLOCK = date(2024, 7, 31)
+# The day on which the period's statements were printed. Jobs themselves run on the present time.
+PRINTED_ON = date(2024, 7, 31)
 
 YEAR_START = date(2024, 1, 1)
 YEAR_END = date(2024, 12, 31)

@@ -22,7 +22,8 @@ def growth_factor(loan: str, repayments: str) -> Column:
 
     The logarithm of the repayments' worth is convex and falling in log x. Newton's method starts
     at the highest factor at which a single installment repays the loan; from there nothing can
-    overflow, and each step rises toward the root without passing it.
+    overflow, and each step rises toward the root without passing it. Should the steps ever run
+    out, the query fails instead of giving an unfinished value.
     """
     start = f"""array_max(transform({repayments}, run -> greatest(
         ln(run.amount / {loan}) / run.first, ln(run.amount / {loan}) / run.last)))"""
@@ -39,5 +40,6 @@ def growth_factor(loan: str, repayments: str) -> Column:
               struct({start} AS y, double('-inf') AS previous),
               (at, attempt) -> if(at.y - at.previous < {_TOLERANCE}, at,
                                   struct(at.y + {step} AS y, at.y AS previous)),
-              at -> exp(at.y))"""
+              at -> if(at.y - at.previous < {_TOLERANCE}, exp(at.y),
+                       raise_error('the growth factor has not converged')))"""
     )

@@ -32,6 +32,14 @@ def check_period(date_from: Moment, date_to: Moment) -> None:
         raise ValueError(f"the period ends ({date_to}) before it starts ({date_from})")
 
 
+def clock(now: Moment | None, cutoff: Moment | None) -> datetime:
+    """The time until which interest runs: `now`, or else the present; never before the cutoff."""
+    now = datetime.now() if now is None else as_datetime(now)
+    if cutoff is not None and now < as_datetime(cutoff):
+        raise ValueError(f"the clock ({now}) lies before the cutoff ({cutoff})")
+    return now
+
+
 def shift_month(moment: Moment, months: int = 0) -> date:
     """The first day of the month that lies `months` after the moment's own."""
     day = as_date(moment)

@@ -1,7 +1,5 @@
 """Searching and ordering of labels and names."""
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,6 +33,7 @@ def search_without(text: ColumnLike, ignored: str, term: str | None) -> Column:
     return like_search(F.replace(as_column(text), F.lit(ignored), F.lit("")), term)
 
 
-def matches_wildcard(text: ColumnLike, pattern: str) -> Column:
+def matches_wildcard(text: ColumnLike, pattern: str | Column) -> Column:
     """Whether the whole text fits a pattern in which only `*` is special. Case counts."""
-    return as_column(text).like(re.sub(r"[\\%_]", r"\\\g<0>", pattern).replace("*", "%"))
+    escaped = F.regexp_replace(F.lit(pattern), r"[\\%_]", r"\\$0")
+    return F.like(as_column(text), F.regexp_replace(escaped, r"\*+", "%"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rotaledger.functions.dates import Moment, dated_by
 from rotaledger.ledger.terms import ACTIVE, WHOLE_TICKET
+from rotaledger.sources.children import Children
 from rotaledger.sources.tables import Tables
 
 _WINNING_BIDS = "filter(bids, bid -> bid.is_active = 1 AND bid.is_prizedmember = 1)"
@@ -15,17 +16,18 @@ def auctions_held(tables: Tables, as_of: Moment | None = None) -> DataFrame:
     return tables.auctions.where(ACTIVE).where(dated_by("auctiondate", as_of))
 
 
-def winning_bids(auctions: DataFrame) -> DataFrame:
+def winning_bids(tables: Tables) -> DataFrame:
     """One row per winning bid: its auction's columns, its ticket, `bid_installno`, `maxaucdisc`."""
     return (
-        auctions.selectExpr("* EXCEPT (bids)", "explode(bids) AS bid")
-        .where("bid.is_active = 1 AND bid.is_prizedmember = 1")
+        Children(tables, "bids")
+        .each(tables.auctions)
+        .where("child.is_active = 1 AND child.is_prizedmember = 1")
         .selectExpr(
-            "* EXCEPT (bid)",
-            "bid.tktno",
-            "bid.tkt_suffix",
-            "bid.installno AS bid_installno",
-            "bid.maxaucdisc",
+            "* EXCEPT (child)",
+            "child.tktno",
+            "child.tkt_suffix",
+            "child.installno AS bid_installno",
+            "child.maxaucdisc",
         )
     )
 
@@ -46,6 +48,11 @@ def winning_tickets(auctions: DataFrame) -> DataFrame:
     )
 
 
+def is_won() -> Column:
+    """Whether an auction row has a winning bid."""
+    return F.expr(f"array_size({_WINNING_BIDS}) > 0")
+
+
 def winning_discount() -> Column:
     """The largest discount among an auction row's winning bids."""
     return F.expr(f"array_max({_WINNING_BIDS}.maxaucdisc)")
@@ -79,11 +86,18 @@ def installments(tables: Tables, **counted: Column) -> DataFrame:
 
 
 def auction_reach(tables: Tables, as_of: Moment) -> DataFrame:
-    """Per group: `auctions_held`, and `auctioned_through`, the last installment with a dividend."""
+    """Per group: `auctions_held`, their `declared_dividend`, and `auctioned_through`.
+
+    That is the last installment that has a dividend.
+    """
     return (
         auctions_held(tables, as_of)
         .groupBy("groupid")
-        .agg(F.count("*").alias("auctions_held"), F.max("dividend_for").alias("auctioned_through"))
+        .agg(
+            F.expr("count(*) AS auctions_held"),
+            F.expr("sum(dividend) AS declared_dividend"),
+            F.expr("max(dividend_for) AS auctioned_through"),
+        )
     )
 
 

@@ -12,8 +12,9 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rotaledger.functions.dates import Moment, dated_by
 from rotaledger.ledger.payments import covering
-from rotaledger.ledger.terms import TICKET
+from rotaledger.ledger.terms import ACTIVE, TICKET
 from rotaledger.operators.joins import lookup
 from rotaledger.operators.ranges import merge_number_ranges
 
@@ -24,6 +25,7 @@ _FLAG_SLOTS = 64
 _DATE_SLOTS = 16
 
 _SLOT_BITS = "shiftleft(-1L, first_slot) & shiftrightunsigned(-1L, 63 - last_slot)"
+_IS_COVERED = f"bit_get(bits, installno & {_FLAG_SLOTS - 1}) <=> 1"
 
 
 def with_coverage(
@@ -37,7 +39,8 @@ def with_coverage(
     """
     seen = receipts.where(reduce(or_, views.values())).withColumns(views)
     bitmaps = {name: f"if({name}, {_SLOT_BITS}, 0L)" for name in views}
-    lines = _lines(tickets, schedule, seen, _FLAG_SLOTS, "bit_or", bitmaps)
+    spans = _spans(seen, _FLAG_SLOTS, "bit_or", bitmaps)
+    lines = _lines(tickets, schedule, spans, _FLAG_SLOTS, "bit_or")
     slot = _slot("installno", _FLAG_SLOTS)
     return lines.withColumns({name: F.expr(f"bit_get({name}, {slot}) <=> 1") for name in views})
 
@@ -48,7 +51,8 @@ def with_first_payment(tickets: DataFrame, schedule: DataFrame, receipts: DataFr
         f"_paid_{slot}": f"if({slot} BETWEEN first_slot AND last_slot, receipt_date, NULL)"
         for slot in range(_DATE_SLOTS)
     }
-    lines = _lines(tickets, schedule, receipts, _DATE_SLOTS, "min", dates)
+    spans = _spans(receipts, _DATE_SLOTS, "min", dates)
+    lines = _lines(tickets, schedule, spans, _DATE_SLOTS, "min")
     choices = " ".join(f"WHEN {slot} THEN {name}" for slot, name in enumerate(dates))
     paid_at = F.expr(f"CASE {_slot('installno', _DATE_SLOTS)} {choices} END")
     return lines.withColumn("paid_at", paid_at).drop(*dates)
@@ -59,6 +63,38 @@ def covered_pages(receipts: DataFrame) -> DataFrame:
     return _spans(receipts, _FLAG_SLOTS, "bit_or", {"bits": _SLOT_BITS})
 
 
+def folded_receipts(receipts: DataFrame, as_of: Moment) -> DataFrame:
+    """`covered_pages` that also stand in for the active receipts dated by the cutoff.
+
+    Their highest `installto` and summed `credit_value` per ticket are those of the receipts, so
+    one pass serves both. Receipts that cover nothing lie on a null page.
+    """
+    is_dated = dated_by("receipt_date", as_of)
+    value_once = F.expr("if(piece > 0, NULL, credit_value)")
+    return (
+        _pieces(receipts.where(ACTIVE), _FLAG_SLOTS)
+        .groupBy(*PAGE_SPAN)
+        .agg(
+            F.expr(f"bit_or({_SLOT_BITS}) AS bits"),
+            F.max(F.when(is_dated, F.col("installto"))).alias("installto"),
+            F.sum(F.when(is_dated, value_once)).alias("credit_value"),
+        )
+    )
+
+
+def paid_lines(schedule: DataFrame, pages: DataFrame) -> DataFrame:
+    """Each ticket of `covered_pages` with those rows of its group's schedule that it has paid."""
+    schedule = _paged(schedule, _FLAG_SLOTS)
+    folded = _per_page(pages.select(*PAGE_SPAN, "bits"), _pages_in_use(schedule), "bit_or")
+    return folded.join(schedule, ["groupid", "_page"]).where(_IS_COVERED).drop("_page", "bits")
+
+
+def unpaid_lines(tickets: DataFrame, schedule: DataFrame, pages: DataFrame) -> DataFrame:
+    """Each ticket row with those rows of its group's schedule that `covered_pages` leave open."""
+    lines = _lines(tickets, schedule, pages.select(*PAGE_SPAN, "bits"), _FLAG_SLOTS, "bit_or")
+    return lines.where(f"NOT {_IS_COVERED}").drop("bits")
+
+
 def covered_runs(pages: DataFrame) -> DataFrame:
     """From `covered_pages`, each ticket's maximal runs of consecutive covered installments."""
 
@@ -84,45 +120,57 @@ def _slot(number: str, slots: int) -> str:
     return f"({number} & {slots - 1})"
 
 
+def _paged(schedule: DataFrame, slots: int) -> DataFrame:
+    return schedule.selectExpr("*", f"coalesce({_page('installno', slots)}, 0) AS _page")
+
+
+def _pages_in_use(schedule: DataFrame) -> DataFrame:
+    return schedule.select("groupid", "_page").distinct()
+
+
 def _lines(
-    tickets: DataFrame,
-    schedule: DataFrame,
-    receipts: DataFrame,
-    slots: int,
-    fold: str,
-    cells: dict[str, str],
+    tickets: DataFrame, schedule: DataFrame, spans: DataFrame, slots: int, fold: str
 ) -> DataFrame:
     """Tickets times schedule rows, each with the folded cells of its page."""
-    schedule = schedule.selectExpr("*", f"coalesce({_page('installno', slots)}, 0) AS _page")
-    pages = schedule.select("groupid", "_page").distinct()
-    folded = (
-        _spans(receipts, slots, fold, cells)
-        .join(pages, "groupid")
+    schedule = _paged(schedule, slots)
+    pages = _pages_in_use(schedule)
+    folded = _per_page(spans, pages, fold)
+    paged = lookup(tickets.join(pages, "groupid"), folded, [*TICKET, "_page"])
+    return paged.join(schedule, ["groupid", "_page"]).drop("_page")
+
+
+def _per_page(spans: DataFrame, pages: DataFrame, fold: str) -> DataFrame:
+    cells = spans.columns[len(PAGE_SPAN) :]
+    return (
+        spans.join(pages, "groupid")
         .where("_page BETWEEN first_page AND last_page")
         .groupBy(*TICKET, "_page")
         .agg(*(F.expr(f"{fold}({name}) AS {name}") for name in cells))
     )
-    paged = lookup(tickets.join(pages, "groupid"), folded, [*TICKET, "_page"])
-    return paged.join(schedule, ["groupid", "_page"]).drop("_page")
 
 
 def _spans(receipts: DataFrame, slots: int, fold: str, cells: dict[str, str]) -> DataFrame:
-    """Per ticket and span of pages, the aggregate `fold` of each cell.
-
-    A range has up to three pieces: its first page, its last page and the full pages between, which
-    stay one piece even for `1..9999`. Cells are SQL over a piece's `first_slot` and `last_slot`.
-    """
-    head, tail = _page("installfrom", slots), _page("installto", slots)
+    """Per ticket and span of pages, the aggregate `fold` of each cell, given in SQL over pieces."""
     return (
-        covering(receipts)
-        .selectExpr("*", f"explode(sequence(0, least({tail} - {head}, 2))) AS piece")
-        .selectExpr(
-            "*",
-            f"CASE piece WHEN 0 THEN {head} WHEN 1 THEN {tail} ELSE {head} + 1 END AS first_page",
-            f"CASE piece WHEN 0 THEN {head} WHEN 1 THEN {tail} ELSE {tail} - 1 END AS last_page",
-            f"if(piece = 0, {_slot('installfrom', slots)}, 0) AS first_slot",
-            f"if(last_page = {tail}, {_slot('installto', slots)}, {slots - 1}) AS last_slot",
-        )
+        _pieces(covering(receipts), slots)
         .groupBy(*PAGE_SPAN)
         .agg(*(F.expr(f"{fold}({cell}) AS {name}") for name, cell in cells.items()))
     )
+
+
+def _pieces(receipts: DataFrame, slots: int) -> DataFrame:
+    """Each receipt's pieces, with their span of pages and their `first_slot` and `last_slot`.
+
+    A range has up to three: its first page, its last page and the full pages between, which stay
+    one piece even for `1..9999`. A reversed or half-null range has one null piece.
+    """
+    head, tail = _page("installfrom", slots), _page("installto", slots)
+    pieces = f"if(installfrom <= installto, sequence(0, least({tail} - {head}, 2)), NULL)"
+    outer_pages = f"CASE piece WHEN 0 THEN {head} WHEN 1 THEN {tail}"
+    return receipts.selectExpr("*", f"explode_outer({pieces}) AS piece").selectExpr(
+        "*",
+        f"{outer_pages} WHEN 2 THEN {head} + 1 END AS first_page",
+        f"{outer_pages} WHEN 2 THEN {tail} - 1 END AS last_page",
+        f"if(piece = 0, {_slot('installfrom', slots)}, 0) AS first_slot",
+        f"if(last_page = {tail}, {_slot('installto', slots)}, {slots - 1}) AS last_slot",
+    )

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rotaledger.functions.dates import Moment, days_between, instant
+from rotaledger.functions.dates import Moment, clock, days_between, instant
 from rotaledger.functions.money import fraction, simple_interest, total
 from rotaledger.ledger.auctions import auctions_held, winning_bids
-from rotaledger.ledger.coverage import with_coverage
+from rotaledger.ledger.coverage import unpaid_lines
 from rotaledger.ledger.payments import covering
 from rotaledger.ledger.roster import holder_rows
 from rotaledger.ledger.terms import ACCOUNT, ACTIVE, TICKET, WHOLE_TICKET
@@ -21,17 +21,22 @@ _TOTALS = ("total_late_days", "total_interest")
 # Stands for a ticket with a null in it: its lines still count, but no receipt has this number.
 _NO_TICKET = 2**32
 
+# In cells of 8 or 256 installments, a receipt is shuffled about once, not once per installment.
+_GRIDS = (3, 8)
+
 
 def installments_won(tables: Tables) -> DataFrame:
     """Per ticket and `won_at`, the `win_count`. `won_at` is null for a cancelled auction."""
     return (
-        winning_bids(tables.auctions)
+        winning_bids(tables)
         .groupBy(*TICKET, F.expr(f"if({ACTIVE}, installno, NULL) AS won_at"))
         .agg(F.count("*").alias("win_count"))
     )
 
 
-def account_interest(tables: Tables, as_of: Moment | None, now: Moment) -> DataFrame:
+def account_interest(
+    tables: Tables, pages: DataFrame, as_of: Moment | None, now: Moment | None
+) -> DataFrame:
     """`total_late_days` and `total_interest` for the account of each current holder.
 
     They sum lines, each a combination of holder, auction by the cutoff, covering receipt of any
@@ -39,7 +44,7 @@ def account_interest(tables: Tables, as_of: Moment | None, now: Moment) -> DataF
     from the auction to the receipt, or to the cutoff without one. A winner pays the prized rate
     unless its receipt stops at the installment it won. Unpaid installments at the other rate
     accrue interest until `now`, although their days stop at the cutoff. Without a cutoff both run
-    until `now`.
+    until `now`, which defaults to the present. `pages` are the receipts' `covered_pages`.
 
     Interest is rounded per line, so it cannot come from sums. Instead, equal lines are counted, and
     holder rows with equal terms share the result. However many rows a ticket has, only its
@@ -54,7 +59,8 @@ def account_interest(tables: Tables, as_of: Moment | None, now: Moment) -> DataF
         fraction("coalesce(pm_late_fee_perc, 0)").alias("prized_rate"),
         fraction("coalesce(npm_late_fee_perc, 0)").alias("regular_rate"),
     )
-    lines = _counted_lines(holders.select(*TICKET).distinct(), tables, as_of, now)
+    tickets = holders.select(*TICKET).distinct()
+    lines = _counted_lines(tickets, tables, pages, as_of, clock(now, as_of))
     terms = holders.select(*_TERMS).distinct().join(tables.groups, "groupid")
     rate = "if(is_prized, prized_rate, regular_rate)"
     interest = simple_interest("pot * pct", rate, "days_charged", parts="duration")
@@ -75,7 +81,7 @@ def account_interest(tables: Tables, as_of: Moment | None, now: Moment) -> DataF
 
 
 def _counted_lines(
-    tickets: DataFrame, tables: Tables, as_of: Moment | None, now: Moment
+    tickets: DataFrame, tables: Tables, pages: DataFrame, as_of: Moment | None, now: Moment
 ) -> DataFrame:
     """Per ticket, `is_prized` and `days_charged`: the line's `copies` and their `late_days`."""
     end = instant(now if as_of is None else as_of)
@@ -88,13 +94,13 @@ def _counted_lines(
             days_between("auctiondate", instant(now)).alias("days_until_now"),
         )
     )
-    receipts = covering(tables.receipts)
+    span = ("installno", "installfrom", "installto")
     paid_late = (
-        interval_join(auctions, receipts, ["groupid"], "installno", "installfrom", "installto")
+        interval_join(auctions, covering(tables.receipts), ["groupid"], *span, grids=_GRIDS)
         .withColumn("days", F.coalesce(days_between("auctiondate", "receipt_date"), "days"))
         .where("days > 0 OR receipt_date IS NULL")
     )
-    unpaid = with_coverage(tickets, auctions, receipts, is_paid=F.lit(True)).where("NOT is_paid")
+    unpaid = unpaid_lines(tickets, auctions, pages)
     return (
         union_all([paid_late, unpaid])
         .where("days >= 0")
@@ -111,8 +117,8 @@ def _counted_lines(
 
 
 def with_late_interest(
-    holders: DataFrame, tables: Tables, as_of: Moment | None, now: Moment
+    holders: DataFrame, tables: Tables, pages: DataFrame, as_of: Moment | None, now: Moment | None
 ) -> DataFrame:
     """Add to holder rows their account's totals, which are 0 if the account has a null in it."""
-    totals = lookup(holders, account_interest(tables, as_of, now), ACCOUNT)
+    totals = lookup(holders, account_interest(tables, pages, as_of, now), ACCOUNT)
     return totals.withColumns({name: F.zeroifnull(name) for name in _TOTALS})

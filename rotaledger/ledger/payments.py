@@ -1,10 +1,10 @@
 """Money in and prize money out, reduced to one row per ticket."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rotaledger.functions.dates import Moment, dated_by
 from rotaledger.ledger.terms import ACTIVE, TICKET, WHOLE_TICKET
+from rotaledger.operators.joins import Figures, side_by_side
 from rotaledger.sources.tables import Tables
 
 
@@ -23,23 +23,23 @@ def covering(receipts: DataFrame) -> DataFrame:
     return receipts.where(f"{ACTIVE} AND {WHOLE_TICKET} AND installfrom <= installto")
 
 
+def receipt_figures(receipts: DataFrame) -> Figures:
+    """`paid_through`, the highest installment paid, and the money `received`."""
+    return Figures(receipts, {"received": "credit_value"}, {"paid_through": "installto"})
+
+
+def payout_figures(tables: Tables, as_of: Moment | None = None) -> Figures:
+    """`payout_count`, `valued_count` of those with an amount, and the money `paid_out`."""
+    valued = "int(debit_value IS NOT NULL)"
+    sums = {"payout_count": "1", "valued_count": valued, "paid_out": "debit_value"}
+    return Figures(payouts_by(tables, as_of), sums)
+
+
 def ticket_receipts(tables: Tables, as_of: Moment) -> DataFrame:
-    """Per ticket: `paid_through`, its highest installment paid, and the money `received`."""
-    return (
-        receipts_by(tables, as_of)
-        .groupBy(*TICKET)
-        .agg(F.max("installto").alias("paid_through"), F.sum("credit_value").alias("received"))
-    )
+    """`receipt_figures` per ticket, by the cutoff."""
+    return side_by_side(TICKET, receipt_figures(receipts_by(tables, as_of)))
 
 
 def ticket_payouts(tables: Tables, as_of: Moment | None = None) -> DataFrame:
-    """Per ticket: `payout_count`, `valued_count` of those with an amount, and `paid_out`."""
-    return (
-        payouts_by(tables, as_of)
-        .groupBy(*TICKET)
-        .agg(
-            F.count("*").alias("payout_count"),
-            F.count("debit_value").alias("valued_count"),
-            F.sum("debit_value").alias("paid_out"),
-        )
-    )
+    """`payout_figures` per ticket."""
+    return side_by_side(TICKET, payout_figures(tables, as_of))

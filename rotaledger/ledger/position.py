@@ -4,20 +4,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rotaledger.functions.dates import Moment, dated_by
-from rotaledger.functions.money import cap_at, total
+from rotaledger.functions.money import cap_at
 from rotaledger.ledger.auctions import auction_reach, auctions_held, winning_bids
-from rotaledger.ledger.coverage import with_coverage
-from rotaledger.ledger.payments import payouts_by, ticket_payouts, ticket_receipts
+from rotaledger.ledger.coverage import covered_pages, paid_lines
+from rotaledger.ledger.payments import payout_figures, payouts_by, receipt_figures, receipts_by
 from rotaledger.ledger.roster import holder_rows, in_groups, of_members
 from rotaledger.ledger.terms import ACTIVE, TICKET, WHOLE_TICKET
-from rotaledger.ledger.transfers import holders_at
-from rotaledger.operators.joins import lookup
+from rotaledger.ledger.transfers import with_times_counted
+from rotaledger.operators.joins import Figures, lookup, side_by_side
 from rotaledger.sources.tables import Tables
 
+_UNCLAIMED = """held_weight
+    * CAST(coalesce(declared_dividend, 0) - coalesce(claimed_dividend, 0) AS decimal(30,2))"""
+
 
 def wins_by(tables: Tables, as_of: Moment) -> DataFrame:
     """Winning bids whose auction, active or not, is dated by the cutoff."""
-    return winning_bids(tables.auctions.where(dated_by("auctiondate", as_of)))
+    return winning_bids(tables).where(dated_by("auctiondate", as_of))
 
 
 def draws(tables: Tables, as_of: Moment) -> DataFrame:
@@ -33,47 +36,148 @@ def positions(tables: Tables, as_of: Moment) -> DataFrame:
     and has won, stands debited with the `discount`. Afterwards it is `owing` the rest of the term.
     Installments paid beyond the auctions do not settle yet; they are `installments_ahead`.
     """
-    groups = tables.groups.where(ACTIVE).join(auction_reach(tables, as_of), "groupid", "left")
-    wins = wins_by(tables, as_of).groupBy(*TICKET).agg(
-        F.count("*").alias("win_count"), F.max("maxaucdisc").alias("maxaucdisc")
-    )
-    holders = in_groups(of_members(holder_rows(tables, ACTIVE), tables.members), groups)
+    holders = of_members(holder_rows(tables, ACTIVE), tables.members)
+    return _with_position(holders, tables.groups.where(ACTIVE), tables, as_of)
+
+
+def position_totals(tables: Tables, as_of: Moment) -> DataFrame:
+    """The rows of `positions`, with what `with_bookings` adds."""
+    holders = with_weights(of_members(holder_rows(tables, ACTIVE), tables.members), tables, as_of)
+    return with_bookings(holders, tables.groups.where(ACTIVE), tables, as_of)
+
+
+def with_weights(holders: DataFrame, tables: Tables, as_of: Moment) -> DataFrame:
+    """Add to holder rows the weights of their ticket, as `holder_classes` describes them."""
+    return lookup(holders, _ticket_weights(tables, as_of), TICKET)
+
+
+def holder_classes(tables: Tables, as_of: Moment) -> DataFrame:
+    """The active holder rows, folded into `row_count` where their position must be the same.
+
+    A class is a ticket, `active_tkt`, `pct` and `has_member`. `peers` counts the ticket's holders
+    at the cutoff with the same `active_tkt`, and `holder_count` all of them. `held_weight` is that
+    count times the first one's `pct`; `weight` is the same over all of the ticket's active rows.
+    However many rows a ticket has, it has few classes, so the windows stay short.
+    """
+    holders = with_times_counted(holder_rows(tables, ACTIVE), tables, as_of)
+    known = tables.members.selectExpr("member_id", "true AS has_member")
+    ticket = f"PARTITION BY {', '.join(TICKET)}"
     return (
-        lookup(holders, ticket_receipts(tables, as_of).join(wins, TICKET, "full"), TICKET)
-        .withColumn("settled", cap_at("paid_through", "auctioned_through").cast("bigint"))
+        holders.join(known, "member_id", "left")
+        .groupBy(*TICKET, "active_tkt", "pct", "has_member")
+        .agg(
+            F.expr("count(*) AS row_count"),
+            F.expr("min(holder_id) AS first_row"),
+            F.expr("sum(times_counted) AS counted"),
+            F.expr("min(holder_id) FILTER (WHERE times_counted > 0) AS first_counted"),
+        )
         .selectExpr(
-            "*",
-            "share * settled AS saved",
-            "share * (duration - settled) AS owing",
-            "if(active_tkt = 1, maxaucdisc, NULL) AS discount",
-            "coalesce(paid_through, 0L) - coalesce(auctioned_through, 0L) AS installments_ahead",
+            "* EXCEPT (first_row, counted, first_counted)",
+            f"sum(counted) OVER ({ticket}) AS holder_count",
+            f"sum(row_count) OVER ({ticket}) * min_by(pct, first_row) OVER ({ticket}) AS weight",
+            f"min_by(pct, first_counted) OVER ({ticket}) AS held_pct",
+            "counted",
+        )
+        .selectExpr(
+            "* EXCEPT (held_pct, counted)",
+            "holder_count * held_pct AS held_weight",
+            f"sum(counted) OVER ({ticket}, active_tkt) AS peers",
         )
     )
 
 
+def with_bookings(
+    holders: DataFrame, groups: DataFrame, tables: Tables, as_of: Moment
+) -> DataFrame:
+    """Add the `debit`, `credit` and `dividend` that each weighted holder row gives its group.
+
+    A holder is booked once per pair of a win and a payout of its ticket, and once if there is no
+    such pair. The pairs are counted here instead of being listed.
+    """
+    more = payout_figures(tables, as_of), _claimed_figures(tables, as_of)
+    placed = _with_position(holders, groups, tables, as_of, *more)
+    return with_advance_value(placed, tables, as_of).selectExpr(
+        "*",
+        "greatest(win_count * payout_count, 1) AS bookings",
+        "nullif(win_count * valued_count, 0) AS drawn",
+        "nullif(bookings - coalesce(drawn, 0), 0) AS undrawn",
+        f"{_sum_of('drawn * owing', 'undrawn * discount')} AS debit",
+        f"{_sum_of('drawn * 0', 'undrawn * saved')} AS credit",
+        f"""bookings * if(installments_ahead > 0, advance_value, coalesce({_UNCLAIMED}, 0))
+            AS dividend""",
+    )
+
+
 def with_advance_value(holders: DataFrame, tables: Tables, as_of: Moment) -> DataFrame:
-    """Add to `positions` the worth of installments paid ahead, net of their future dividends.
+    """Add to weighted positions the worth of installments paid ahead, net of future dividends.
 
     `prepaid_dividend` counts once per active holder row of the ticket, at the first row's `pct`.
     """
-    weights = holder_rows(tables, ACTIVE).groupBy(*TICKET).agg(
-        F.expr("count(*) * min_by(pct, holder_id) AS weight")
-    )
     on_its_step = F.expr(
         """groupid = step_group AND paid_through >= step_from
            AND (step_to IS NULL OR paid_through < step_to)"""
     )
+    return holders.join(_future_dividend_steps(tables, as_of), on_its_step, "left").selectExpr(
+        "* EXCEPT (step_group, step_from, step_to, future_dividend)",
+        "coalesce(future_dividend * weight, 0) AS prepaid_dividend",
+        "installments_ahead * share - prepaid_dividend AS advance_value",
+    )
+
+
+def unclaimed_dividends(tables: Tables, as_of: Moment) -> DataFrame:
+    """Per ticket: dividend declared by the cutoff for installments that are still unpaid.
+
+    It counts once per holder of the ticket at the cutoff, at the `pct` of the first of them.
+    """
+    held = _ticket_weights(tables, as_of).where(f"{WHOLE_TICKET} AND holder_count > 0")
+    declared = lookup(held, auction_reach(tables, as_of), ["groupid"], "inner")
+    return (
+        lookup(declared, side_by_side(TICKET, _claimed_figures(tables, as_of)), TICKET)
+        .selectExpr(
+            *TICKET,
+            "holder_count",
+            "auctions_held - coalesce(claimed_count, 0) AS auction_count",
+            f"{_UNCLAIMED} AS unclaimed_dividend",
+        )
+        .where("auction_count > 0")
+    )
+
+
+def _ticket_weights(tables: Tables, as_of: Moment) -> DataFrame:
+    classes = holder_classes(tables, as_of)
+    return classes.select(*TICKET, "holder_count", "weight", "held_weight").distinct()
+
+
+def _with_position(
+    holders: DataFrame, groups: DataFrame, tables: Tables, as_of: Moment, *more: Figures
+) -> DataFrame:
+    groups = groups.join(auction_reach(tables, as_of), "groupid", "left")
+    wins = Figures(wins_by(tables, as_of), sums={"win_count": "1"}, highest={"best": "maxaucdisc"})
+    facts = side_by_side(TICKET, receipt_figures(receipts_by(tables, as_of)), wins, *more)
     return (
-        lookup(holders, weights, TICKET)
-        .join(_future_dividend_steps(tables, as_of), on_its_step, "left")
+        in_groups(lookup(holders, facts, TICKET), groups)
+        .withColumn("settled", cap_at("paid_through", "auctioned_through").cast("bigint"))
         .selectExpr(
-            "* EXCEPT (weight, step_group, step_from, step_to, future_dividend)",
-            "coalesce(future_dividend * weight, 0) AS prepaid_dividend",
-            "installments_ahead * share - prepaid_dividend AS advance_value",
+            "* EXCEPT (best)",
+            "share * settled AS saved",
+            "share * (duration - settled) AS owing",
+            "if(active_tkt = 1, best, NULL) AS discount",
+            "coalesce(paid_through, 0L) - coalesce(auctioned_through, 0L) AS installments_ahead",
         )
     )
 
 
+def _claimed_figures(tables: Tables, as_of: Moment) -> Figures:
+    """The dividends declared by the cutoff whose installment a ticket had paid by then."""
+    declared = (
+        auctions_held(tables, as_of)
+        .groupBy("groupid", F.expr("dividend_for AS installno"))
+        .agg(F.count("*").alias("auction_count"), F.sum("dividend").alias("dividend"))
+    )
+    claimed = paid_lines(declared, covered_pages(receipts_by(tables, as_of)))
+    return Figures(claimed, sums={"claimed_count": "auction_count", "claimed_dividend": "dividend"})
+
+
 def _future_dividend_steps(tables: Tables, as_of: Moment) -> DataFrame:
     """A group's dividends beyond the auctions held, accumulated by the installment they lower.
 
@@ -102,61 +206,6 @@ def _future_dividend_steps(tables: Tables, as_of: Moment) -> DataFrame:
     )
 
 
-def unclaimed_dividends(tables: Tables, as_of: Moment) -> DataFrame:
-    """Per ticket: dividend declared by the cutoff for installments that are still unpaid.
-
-    It counts once per holder of the ticket at the cutoff, at the `pct` of the first of them.
-    """
-    tickets = (
-        holders_at(tables, as_of)
-        .where(WHOLE_TICKET)
-        .groupBy(*TICKET)
-        .agg(F.count("*").alias("holder_count"), F.min_by("pct", "holder_id").alias("pct"))
-    )
-    declared = (
-        auctions_held(tables, as_of)
-        .groupBy("groupid", F.expr("dividend_for AS installno"))
-        .agg(F.count("*").alias("auction_count"), total("dividend").alias("dividend"))
-    )
-    lines = with_coverage(
-        tickets, declared, tables.receipts, is_paid=dated_by("receipt_date", as_of)
-    )
-    return (
-        lines.where("NOT is_paid")
-        .groupBy(*TICKET, "holder_count", "pct")
-        .agg(F.sum("auction_count").alias("auction_count"), F.sum("dividend").alias("dividend"))
-        .selectExpr(
-            *TICKET,
-            "holder_count",
-            "auction_count",
-            "holder_count * dividend * pct AS unclaimed_dividend",
-        )
-    )
-
-
-def position_totals(tables: Tables, as_of: Moment) -> DataFrame:
-    """`positions` with the `debit`, `credit` and `dividend` that each adds to its group.
-
-    A holder is booked once per pair of a win and a payout of its ticket, and once if there is no
-    such pair. The pairs are counted here instead of being listed.
-    """
-    facts = ticket_payouts(tables, as_of).join(unclaimed_dividends(tables, as_of), TICKET, "full")
-    holders = lookup(positions(tables, as_of), facts, TICKET)
-    booked = with_advance_value(holders, tables, as_of).selectExpr(
-        "*",
-        "greatest(win_count * payout_count, 1) AS bookings",
-        "nullif(win_count * valued_count, 0) AS drawn",
-        "nullif(bookings - coalesce(drawn, 0), 0) AS undrawn",
-    )
-    return booked.selectExpr(
-        "*",
-        f"{_sum_of('drawn * owing', 'undrawn * discount')} AS debit",
-        f"{_sum_of('drawn * 0', 'undrawn * saved')} AS credit",
-        """bookings * if(installments_ahead > 0, advance_value, coalesce(unclaimed_dividend, 0))
-           AS dividend""",
-    )
-
-
 def _sum_of(first: str, second: str) -> str:
     """Add two terms as SQL's sum would: skip a null, and give null only if both are.
 

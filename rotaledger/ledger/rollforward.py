@@ -126,7 +126,8 @@ def with_prize_status(rolled: DataFrame, tables: Tables, date_to: Moment) -> Dat
     ticket never is.
     """
     prized = (
-        winning_bids(tables.auctions.where(through_day("auctiondate", date_to)))
+        winning_bids(tables)
+        .where(through_day("auctiondate", date_to))
         .groupBy(*TICKET)
         .agg(F.expr("max(bid_installno) > 0 AS is_prized"))
     )

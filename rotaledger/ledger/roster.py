@@ -12,6 +12,7 @@ from rotaledger.functions.money import fraction
 from rotaledger.functions.text import leading_integer
 from rotaledger.ledger.terms import ACTIVE, ALLOCATED, CURRENT
 from rotaledger.operators.joins import lookup
+from rotaledger.sources.children import Children
 from rotaledger.sources.tables import Tables
 
 
@@ -56,20 +57,15 @@ def groups_to_report(tables: Tables, branch_id: int | None = 0) -> DataFrame:
     `agreement_count` counts such agreements. `copies` is how often the position report counts
     the group: once per agreement that admits it, which for an unregistered group is any active one.
     """
-    return (
-        tables.groups.where(optional_filter("branchid", branch_id))
-        .withColumn("sort_number", leading_integer("groupno"))
-        .selectExpr(
-            "*",
-            """coalesce(array_size(filter(agreements, a -> a.is_active = 1 AND a.id > 0)), 0)
-               AS agreement_count""",
-            """CASE group_registered_or_not
-                 WHEN 0 THEN greatest(array_size(filter(agreements, a -> a.is_active = 1)), 1)
-                 WHEN 1 THEN agreement_count
-               END AS copies""",
-        )
-        .where("copies > 0")
+    groups = Children(tables, "agreements").counted(
+        tables.groups.where(optional_filter("branchid", branch_id)),
+        active_agreements=lambda agreement: agreement.is_active == 1,
+        agreement_count=lambda agreement: (agreement.is_active == 1) & (agreement.id > 0),
     )
+    copies = """CASE group_registered_or_not
+        WHEN 0 THEN greatest(active_agreements, 1) WHEN 1 THEN agreement_count END"""
+    columns = {"sort_number": leading_integer("groupno"), "copies": F.expr(copies)}
+    return groups.withColumns(columns).where("copies > 0")
 
 
 def areas_to_report(

@@ -11,21 +11,15 @@ from rotaledger.functions.filters import in_list_filter, optional_filter
 from rotaledger.functions.text import like_search, search_without
 from rotaledger.ledger.auctions import auction_bounds, dividends_applied
 from rotaledger.ledger.interest import installments_won
-from rotaledger.ledger.payments import ticket_payouts, ticket_receipts
+from rotaledger.ledger.payments import payout_figures, receipt_figures
 from rotaledger.ledger.position import wins_by
 from rotaledger.ledger.roster import holder_rows, in_groups, of_members
 from rotaledger.ledger.terms import ACCOUNT, TICKET
 from rotaledger.ledger.transfers import newest_transfers
-from rotaledger.operators.joins import lookup
+from rotaledger.operators.joins import lookup, side_by_side
+from rotaledger.sources.children import Children
 from rotaledger.sources.tables import Tables
 
-_CONFIGURED_START = """if(last_auction_date IS NULL, NULL,
-    array_min(filter(setups, setup -> setup.is_active = 1).firstauctiondate))"""
-
-_INSTALLMENTS_ADVANCED = """array_distinct(transform(
-    filter(advances, advance -> advance.is_active = 1 AND advance.advance_type = 'credit'),
-    advance -> coalesce(advance.inst_no, 0)))"""
-
 
 @dataclass(frozen=True)
 class TicketFilters:
@@ -65,31 +59,31 @@ def statement_tickets(
 ) -> DataFrame:
     """Current tickets with all that their own row, their group and their member contribute.
 
-    Lists are reduced before the first join, so that they are not shuffled. Spark drops the
-    auction aggregates for a caller that does not use their columns.
+    `paid_interest` sums the late fees dated by the cutoff, or all of them without one. Lists are
+    reduced before the first join, so that they are not shuffled. Spark drops the auction
+    aggregates for a caller that does not use their columns.
     """
-    holders = holder_rows(tables).withColumns(
-        {"paid_interest": late_fees_collected(as_of), "advanced": F.expr(_INSTALLMENTS_ADVANCED)}
+
+    def advanced(advance: Column) -> Column:
+        is_credit = (advance.is_active == 1) & (advance.advance_type == "credit")
+        return F.when(is_credit, F.zeroifnull(advance.inst_no))
+
+    holders = Children(tables, "advances").distinct(holder_rows(tables), advanced=advanced)
+    holders = Children(tables, "late_fees").summed(
+        holders, paid_interest=lambda fee: F.when(dated_by(fee.fee_date, as_of), fee.amount)
+    )
+    groups = Children(tables, "setups").distinct(
+        tables.groups.where(filters.on_groups()),
+        starts=lambda setup: F.when(setup.is_active == 1, setup.firstauctiondate),
     )
     groups = (
-        tables.groups.where(filters.on_groups())
-        .withColumn("start_date", F.expr(_CONFIGURED_START))
+        groups.withColumn("start_date", F.expr("nvl2(last_auction_date, array_min(starts), NULL)"))
         .join(auction_bounds(tables), "groupid", "left")
         .join(dividends_applied(tables, as_of), "groupid", "left")
     )
     return in_groups(of_members(holders, tables.members.where(filters.on_members())), groups)
 
 
-def late_fees_collected(as_of: Moment | None) -> Column:
-    """The sum of a holder row's late fees dated by the cutoff; without one, of all of them."""
-    collected = F.aggregate(
-        F.filter("late_fees", lambda fee: dated_by(fee.fee_date, as_of)),
-        F.lit(0).cast("decimal(38,2)"),
-        lambda so_far, fee: so_far + F.zeroifnull(fee.amount),
-    )
-    return F.coalesce(collected, F.lit(0))
-
-
 def with_dates(tickets: DataFrame, tables: Tables, transfer_per_ticket: bool = False) -> DataFrame:
     """Add the first and last auction as the statement shows them, and `is_member_transfer`.
 
@@ -118,14 +112,14 @@ def with_advances_and_wins(tickets: DataFrame, tables: Tables) -> DataFrame:
     )
 
 
-def with_money(tickets: DataFrame, tables: Tables, as_of: Moment) -> DataFrame:
+def with_money(tickets: DataFrame, tables: Tables, receipts: DataFrame, as_of: Moment) -> DataFrame:
     """Add what was paid in and out by the cutoff, and the resulting debit, credit and dividend.
 
     Until the prize is paid out, the debit is the winning discount, and a ticket that won at
     several discounts gets a row for each. `credit_v` adds the dividend to an installment number;
-    the statement has always shown it so.
+    the statement has always shown it so. `receipts` are those by the cutoff, plain or folded.
     """
-    money = ticket_receipts(tables, as_of).join(ticket_payouts(tables, as_of), TICKET, "full")
+    money = side_by_side(TICKET, receipt_figures(receipts), payout_figures(tables, as_of))
     won = [f"won_{column}" for column in TICKET]
     discounts = wins_by(tables, as_of).selectExpr(*TICKET, "coalesce(maxaucdisc, 0)").distinct()
     until_drawn = " AND ".join(["paid_out IS NULL", *map("{} = {}".format, TICKET, won)])

@@ -1,6 +1,8 @@
 """Who counts as a ticket's holder at a past date, given its transfers."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rotaledger.functions.dates import Moment, dated_before, dated_by
@@ -8,6 +10,7 @@ from rotaledger.ledger.roster import holder_rows
 from rotaledger.ledger.terms import ACTIVE, TICKET, WHOLE_TICKET
 from rotaledger.operators.joins import lookup, union_all
 from rotaledger.operators.ordering import first_per_key
+from rotaledger.sources.children import Children
 from rotaledger.sources.tables import Tables
 
 
@@ -18,6 +21,47 @@ def holder_context(tables: Tables, as_of: Moment) -> DataFrame:
     the ticket's first-entered active transfer. `pending` says that an active transfer dated at or
     after the cutoff names one of the ticket's former holders.
     """
+    context = _with_transfer_facts(holder_rows(tables, ACTIVE), tables, as_of).selectExpr(
+        "*",
+        "explode_outer(filter(joinings, joining -> joining.is_active = 1).joining_date) AS joined",
+    )
+    return context.withColumn("counts", _counts(dated_by("joined", as_of)))
+
+
+def with_times_counted(holders: DataFrame, tables: Tables, as_of: Moment) -> DataFrame:
+    """Add to active holder rows `times_counted`: how many rows each has in `holders_at`."""
+
+    def joining_that(has_joined: bool | None) -> Callable[[Column], Column]:
+        return lambda joining: (joining.is_active == 1) & (
+            dated_by(joining.joining_date, as_of).eqNullSafe(has_joined)
+        )
+
+    kinds = {"joined_by": True, "joined_later": False, "joined_undated": None}
+    joinings = Children(tables, "joinings").counted(
+        holders, **{name: joining_that(has_joined) for name, has_joined in kinds.items()}
+    )
+    times = {
+        True: F.col("joined_by"),
+        False: F.col("joined_later"),
+        None: F.expr("greatest(joined_undated, 1 - joined_by - joined_later)"),
+    }
+    counted = sum(count * _counts(F.lit(kind)).cast("int") for kind, count in times.items())
+    context = _with_transfer_facts(joinings, tables, as_of)
+    return context.withColumn("times_counted", counted).drop(*kinds)
+
+
+def _counts(has_joined: Column) -> Column:
+    """The holder rule, given whether the joining is dated by the cutoff; null if it is undated."""
+    has_joined = has_joined.cast("boolean")
+    handed_over = F.col("transferred") | (F.isnull("recorded") & F.isnull(has_joined))
+    gone = F.expr("active_tkt = 0") & handed_over
+    still_to_join = F.expr("active_tkt IN (0, 1)") & ~has_joined
+    return F.when(F.expr("pending AND recorded IS NULL"), F.expr("active_tkt <=> 0")).otherwise(
+        ~(gone | still_to_join).eqNullSafe(True)
+    )
+
+
+def _with_transfer_facts(holders: DataFrame, tables: Tables, as_of: Moment) -> DataFrame:
     transfers = tables.transfers.where(ACTIVE)
     not_yet_effective = (
         transfers.where(~dated_before("joining_date", as_of))
@@ -33,19 +77,8 @@ def holder_context(tables: Tables, as_of: Moment) -> DataFrame:
             F.bool_or("pending").alias("pending"),
         )
     )
-    context = lookup(holder_rows(tables, ACTIVE), facts, TICKET).selectExpr(
-        "* EXCEPT (pending)",
-        "pending <=> true AS pending",
-        "explode_outer(filter(joinings, joining -> joining.is_active = 1).joining_date) AS joined",
-    )
-    handed_over = dated_by("recorded", as_of) | F.expr("recorded IS NULL AND joined IS NULL")
-    gone = F.expr("active_tkt = 0") & handed_over
-    still_to_join = F.expr("active_tkt IN (0, 1)") & ~dated_by("joined", as_of)
-    return context.withColumn(
-        "counts",
-        F.when(F.expr("pending AND recorded IS NULL"), F.expr("active_tkt <=> 0")).otherwise(
-            ~F.coalesce(gone | still_to_join, F.lit(False))
-        ),
+    return lookup(holders, facts, TICKET).withColumns(
+        {"pending": F.expr("pending <=> true"), "transferred": dated_by("recorded", as_of)}
     )
 
 

@@ -4,7 +4,8 @@ None of them hints a broadcast: Spark broadcasts a side only after checking its
 shuffles it otherwise.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -16,6 +17,26 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
 
 
+@dataclass(frozen=True)
+class Figures:
+    """Rows, and what to take from them per key: named SQL values to sum or to maximise."""
+
+    rows: DataFrame
+    sums: Mapping[str, str] = field(default_factory=dict)
+    highest: Mapping[str, str] = field(default_factory=dict)
+
+
+def side_by_side(keys: Sequence[str], *parts: Figures) -> DataFrame:
+    """The figures of several tables per key, in one shuffle; null where a table lacks the key."""
+    stacked, results = [], []
+    for part in parts:
+        values = (f"{value} AS {name}" for name, value in {**part.sums, **part.highest}.items())
+        stacked.append(part.rows.selectExpr(*keys, *values))
+        results += [f"sum({name}) AS {name}" for name in part.sums]
+        results += [f"max({name}) AS {name}" for name in part.highest]
+    return union_all(stacked).groupBy(*keys).agg(*map(F.expr, results))
+
+
 def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to facts that come from an aggregate or join on the same keys.
 

@@ -5,30 +5,39 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Ranges up to this length are listed number by number. Both ways are exact.
+# A range takes the finest grid on which it is at most this many cells long. All are exact.
 SHORT_RANGE = 32
 
+# On the coarsest grid, a cell holds all numbers of one sign.
+_COARSEST = 63
+
 
 def interval_join(
-    points: DataFrame, ranges: DataFrame, keys: Sequence[str], at: str, low: str, high: str
+    points: DataFrame,
+    ranges: DataFrame,
+    keys: Sequence[str],
+    at: str,
+    low: str,
+    high: str,
+    grids: Sequence[int] = (0,),
 ) -> DataFrame:
-    """Pair each point with every range of its key that contains it.
+    """Pair each point with every range of its key that contains it, reading each side once.
 
-    Ranges are repeated per number, which joins the key, so the work follows the matches and not
-    the product of a key's points and ranges. A long range, such as an open-ended `1..9999`, is not
-    counted out. It takes only the numbers that occur among the points under its first key, which
-    should be the coarsest. Reversed and half-null ranges contain nothing.
+    Numbers lie on grids whose cells hold `2 ** grid` of them, and the cell joins the key, so the
+    work follows the matches and not the product of a key's points and ranges. A range is repeated
+    per cell of one grid, and a point once per grid. A range too long for all `grids`, such as an
+    open-ended `1..9999`, meets all points of its key. Reversed and half-null ranges meet none.
     """
-    length = f"CAST({high} AS bigint) - {low} + 1"
-    short = ranges.where(f"{length} BETWEEN 1 AND {SHORT_RANGE}").selectExpr(
-        "*", f"explode(sequence({low}, {high})) AS {at}"
-    )
-    long = (
-        ranges.where(f"{length} > {SHORT_RANGE}")
-        .join(points.select(keys[0], at).distinct(), keys[0])
-        .where(f"{at} BETWEEN {low} AND {high}")
+    fits = (f"WHEN bigint({high}) - {low} < {SHORT_RANGE << grid} THEN {grid}" for grid in grids)
+    first, last, own = (f"shiftright(bigint({number}), _grid)" for number in (low, high, at))
+    ranges = (
+        ranges.where(f"{low} <= {high}")
+        .selectExpr("*", f"CASE {' '.join(fits)} ELSE {_COARSEST} END AS _grid")
+        .selectExpr("*", f"explode(sequence({first}, {last})) AS _cell")
     )
-    return points.join(short.unionByName(long), [*keys, at])
+    points = points.selectExpr("*", f"explode(array{(*grids, _COARSEST)}) AS _grid")
+    pairs = points.selectExpr("*", f"{own} AS _cell").join(ranges, [*keys, "_grid", "_cell"])
+    return pairs.where(f"{at} BETWEEN {low} AND {high}").drop("_grid", "_cell")
 
 
 def merge_runs(

@@ -5,12 +5,12 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rotaledger.ledger.auctions import auctions_held, winning_bids, winning_tickets
+from rotaledger.ledger.auctions import winning_bids, winning_tickets
 from rotaledger.ledger.coverage import with_first_payment
 from rotaledger.ledger.dues import due_schedule
 from rotaledger.ledger.payments import ticket_payouts
 from rotaledger.ledger.roster import holder_rows
-from rotaledger.ledger.terms import TICKET, WHOLE_TICKET
+from rotaledger.ledger.terms import ACTIVE, TICKET, WHOLE_TICKET
 from rotaledger.operators.joins import lookup
 from rotaledger.sources.schemas import with_schema
 from rotaledger.sources.tables import Source, Tables
@@ -25,7 +25,7 @@ def payout_reconciliation(
     below the tolerance counts as `settled`.
     """
     tables = Tables(spark, source)
-    wins = winning_bids(auctions_held(tables)).groupBy(*TICKET).agg(
+    wins = winning_bids(tables).where(ACTIVE).groupBy(*TICKET).agg(
         F.count("*").alias("win_count"), F.max("maxaucdisc").alias("discount")
     )
     parts = holder_rows(tables).groupBy(*TICKET).agg(F.min_by("pct", "holder_id").alias("pct"))

@@ -9,13 +9,12 @@ from rotaledger.ledger.payments import ticket_receipts
 from rotaledger.ledger.roster import holder_rows, of_members
 from rotaledger.ledger.terms import TICKET
 from rotaledger.operators.joins import lookup
-from rotaledger.operators.ordering import numbered
 from rotaledger.sources.folders import scratch_folder
 from rotaledger.sources.schemas import with_schema
 from rotaledger.sources.stored import StoredTable
 from rotaledger.sources.tables import Source, Tables
 
-DOCUMENT = """member_id bigint, member_name string, tickets_before bigint,
+DOCUMENT = """member_id bigint, member_name string,
     tickets array<struct<holder_id: bigint, groupid: bigint, tktno: int, tkt_suffix: string,
         paid_through: int, received: decimal(30,2)>>"""
 
@@ -23,40 +22,20 @@ _TICKET_FIELDS = ["holder_id", *TICKET, "paid_through", "received"]
 
 
 def member_statement_json_export(
-    spark: SparkSession,
-    source: Source,
-    *,
-    folder: str | None = None,
-    as_of: Moment = CUTOFF,
-    tickets_per_document: int = 100_000,
+    spark: SparkSession, source: Source, *, folder: str | None = None, as_of: Moment = CUTOFF
 ) -> DataFrame:
     """Store one JSON line per member with their current tickets, and return it as read back.
 
-    A line must fit in memory, and the house account may hold a ticket in every group. A member
-    with more than `tickets_per_document` tickets therefore continues in further documents, whose
-    `tickets_before` says where they go on. Ordinary documents do not have that field.
+    A line takes about 120 bytes per ticket and must fit in one task's memory.
     """
-    if tickets_per_document < 1:
-        raise ValueError(f"a document holds at least one ticket, not {tickets_per_document}")
     tables = Tables(spark, source)
     tickets = lookup(holder_rows(tables), ticket_receipts(tables, as_of), TICKET)
-    full_documents = f"(place - 1) div {int(tickets_per_document)}"
-    documents = (
-        tickets.select("member_id", *_TICKET_FIELDS)
-        .transform(numbered, ["member_id"], ["holder_id"], "place")
-        .withColumn("tickets_before", F.expr(f"nullif({full_documents}, 0)") * tickets_per_document)
-        .groupBy("member_id", "tickets_before")
-        .agg(F.sort_array(F.collect_list(F.struct(*_TICKET_FIELDS))).alias("tickets"))
-    )
+    in_order = F.sort_array(F.collect_list(F.struct(*_TICKET_FIELDS)))
+    documents = tickets.groupBy("member_id").agg(in_order.alias("tickets"))
     export = StoredTable(spark, folder or scratch_folder(spark, "statements"), "json")
     export.write(with_schema(of_members(documents, tables.members), DOCUMENT))
     return (
         export.read()
         .selectExpr("* EXCEPT (tickets)", "posexplode(tickets) AS (place, ticket)")
-        .selectExpr(
-            "member_id",
-            "member_name",
-            "CAST(coalesce(tickets_before, 0) + place + 1 AS int) AS ticket_index",
-            "ticket.*",
-        )
+        .selectExpr("member_id", "member_name", "place + 1 AS ticket_index", "ticket.*")
     )

@@ -21,14 +21,14 @@ class LoadRules:
     date: str
     amount: str
     has_key: str = WHOLE_TICKET
-    has_group: str = "is_known_group"
+    needs_no_group: str = "false"
     has_range: str = "true"
 
     def outcome(self) -> str:
         """The first rule that a row breaks, or `loaded`."""
         return f"""CASE WHEN {self.date} IS NULL THEN 'no_date'
                         WHEN ({self.has_key}) IS NOT TRUE THEN 'no_key'
-                        WHEN ({self.has_group}) IS NOT TRUE THEN 'unknown_group'
+                        WHEN has_group IS NOT TRUE THEN 'unknown_group'
                         WHEN {self.amount} IS NULL THEN 'no_amount'
                         WHEN ({self.has_range}) IS NOT TRUE THEN 'bad_range'
                         ELSE 'loaded' END"""
@@ -41,11 +41,27 @@ MONEY_TABLES = {
         "transaction_date",
         "coalesce(credit - debit, credit, -debit)",
         has_key=f"member_id IS NOT NULL AND ({UNALLOCATED} OR {WHOLE_TICKET})",
-        has_group=f"{UNALLOCATED} OR is_known_group",
+        needs_no_group=UNALLOCATED,
     ),
 }
 
 
+def sort_out(tables: Tables, name: str) -> DataFrame:
+    """A money table's rows with their `outcome` and `destination`.
+
+    Rows that need no group all share one key, so they go around the join to the groups.
+    """
+    rows, rules = tables[name], MONEY_TABLES[name]
+    known = tables.groups.selectExpr("groupid", "true AS has_group")
+    looked_up = rows.where(f"({rules.needs_no_group}) IS NOT TRUE").join(known, "groupid", "left")
+    exempt = rows.where(rules.needs_no_group).selectExpr("*", "true AS has_group")
+    return union_all([looked_up, exempt]).selectExpr(
+        *rows.columns,
+        f"{rules.outcome()} AS outcome",
+        "if(outcome = 'loaded', 'loaded', 'quarantine') AS destination",
+    )
+
+
 def ledger_load_validate(
     spark: SparkSession, source: Source, *, folder: str | None = None
 ) -> DataFrame:
@@ -60,17 +76,7 @@ def ledger_load_validate(
     if isinstance(source, FolderSource):
         source = replace(source, checked=True)
     tables = Tables(spark, source)
-    known = tables.groups.selectExpr("groupid", "true AS is_known_group")
-    sorted_out = {
-        name: tables[name]
-        .join(known, "groupid", "left")
-        .selectExpr(
-            *tables[name].columns,
-            f"{rules.outcome()} AS outcome",
-            "if(outcome = 'loaded', 'loaded', 'quarantine') AS destination",
-        )
-        for name, rules in MONEY_TABLES.items()
-    }
+    sorted_out = {name: sort_out(tables, name) for name in MONEY_TABLES}
 
     folder = folder or scratch_folder(spark, "load")
     stored = []

@@ -10,6 +10,7 @@ from rotaledger.ledger.position import (
     positions,
     unclaimed_dividends,
     with_advance_value,
+    with_weights,
 )
 from rotaledger.ledger.terms import TICKET
 from rotaledger.ledger.transfers import holder_context, holders_at
@@ -81,7 +82,7 @@ def prepaid_dividend(spark: SparkSession, source: Source, *, as_of: Moment = CUT
     tables = Tables(spark, source)
     ahead = positions(tables, as_of).where("installments_ahead > 0")
     return with_schema(
-        with_advance_value(ahead, tables, as_of),
+        with_advance_value(with_weights(ahead, tables, as_of), tables, as_of),
         """holder_id bigint, groupid bigint, installments_ahead bigint,
         prepaid_dividend decimal(30,6), advance_value decimal(30,6)""",
     )

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from rotaledger.defaults import CUTOFF
 from rotaledger.functions.dates import Moment
-from rotaledger.ledger.position import position_totals
+from rotaledger.ledger.position import holder_classes, with_bookings
 from rotaledger.ledger.roster import groups_to_report
-from rotaledger.ledger.terms import TICKET
+from rotaledger.ledger.terms import ACTIVE, WHOLE_TICKET
 from rotaledger.ledger.transfers import holders_at
 from rotaledger.operators.ordering import paginate
 from rotaledger.sources.folders import materialize
@@ -15,6 +15,7 @@ from rotaledger.sources.schemas import with_schema
 from rotaledger.sources.tables import Source, Tables
 
 _MEASURES = ("debit", "credit", "dividend")
+_GROUP = ("groupid", "groupno", "office_branch_name", "copies", "sort_number")
 
 
 def group_position_report(
@@ -35,15 +36,15 @@ def group_position_report(
     For a branch or a page, the groups are chosen first and only their books are worked through.
     """
     tables = Tables(spark, source)
-    groups = groups_to_report(tables, branch_id).select(
-        "groupid", "groupno", "office_branch_name", "copies", "sort_number"
+    groups = groups_to_report(tables, branch_id).selectExpr(
+        *_GROUP, "duration", "emdue", f"{ACTIVE} AS is_running"
     )
     order = ["sort_number", "groupno", "groupid"]
     if branch_id or offset or limit is not None:
         held = holders_at(tables, as_of).select("groupid").distinct()
         groups = materialize(paginate(groups.join(held, "groupid"), order, offset, limit))
         tables = tables.enough_for(groups)
-    report = groups.join(_group_sums(tables, as_of), "groupid").orderBy(*order)
+    report = _group_sums(groups, tables, as_of).orderBy(*order)
     return with_schema(
         report.selectExpr(
             "groupid AS group_id",
@@ -56,17 +57,10 @@ def group_position_report(
     )
 
 
-def _group_sums(tables: Tables, as_of: Moment) -> DataFrame:
-    """Sums over all pairs of holder and position on a ticket, as a count times a sum."""
-    standing = [*TICKET, "active_tkt"]
-    holders = holders_at(tables, as_of).groupBy(*standing).agg(F.count("*").alias("holders"))
-    booked = (
-        position_totals(tables, as_of)
-        .groupBy(*standing)
-        .agg(*(F.sum(name).alias(name) for name in _MEASURES))
-    )
-    return (
-        holders.join(booked, standing, "left")
-        .groupBy("groupid")
-        .agg(*(F.expr(f"sum(holders * {name}) AS {name}") for name in _MEASURES))
-    )
+def _group_sums(groups: DataFrame, tables: Tables, as_of: Moment) -> DataFrame:
+    """Sums over all pairs of holder and position on a ticket, as a count times a position."""
+    held = holder_classes(tables, as_of).where("peers > 0")
+    has_position = f"is_running AND has_member AND {WHOLE_TICKET} AND active_tkt IS NOT NULL"
+    sums = (f"sum(if({has_position}, peers * row_count * {name}, NULL))" for name in _MEASURES)
+    booked = with_bookings(held, groups, tables, as_of)
+    return booked.groupBy(*_GROUP).agg(*map(F.expr, sums)).toDF(*_GROUP, *_MEASURES)

@@ -21,6 +21,28 @@ _ITEM_ERROR_FACTOR = 3.5
 _MERGE_LANES = 64
 
 
+def branch_month_summaries(tables: Tables) -> DataFrame:
+    """`entry_count` and a sketch of the `members`, per branch and month.
+
+    Entries are sketched per group before they meet the groups. Unallocated ones have a null group
+    by then, and like any busy group have shrunk to one row per month.
+    """
+    return (
+        tables.entries.where(f"{ACTIVE} AND member_id IS NOT NULL AND transaction_date IS NOT NULL")
+        .groupBy(
+            F.expr(f"if({ALLOCATED}, groupid, NULL) AS groupid"),
+            month_start("transaction_date").alias("month_start"),
+        )
+        .agg(
+            F.count("*").alias("entry_count"),
+            F.hll_sketch_agg("member_id", _REGISTER_BITS).alias("members"),
+        )
+        .join(tables.groups.select("groupid", "branchid"), "groupid", "left")
+        .groupBy("branchid", "month_start")
+        .agg(F.sum("entry_count").alias("entry_count"), F.hll_union_agg("members").alias("members"))
+    )
+
+
 def approx_transacting_members(
     spark: SparkSession, source: Source, *, folder: str | None = None
 ) -> DataFrame:
@@ -29,17 +51,8 @@ def approx_transacting_members(
     One summary per branch and month is stored, and all grains are merged from those. Unallocated
     entries and unknown groups have a null branch.
     """
-    tables = Tables(spark, source)
     summaries = StoredTable(spark, folder or scratch_folder(spark, "activity"))
-    summaries.write(
-        tables.entries.where(f"{ACTIVE} AND member_id IS NOT NULL AND transaction_date IS NOT NULL")
-        .join(tables.groups.where(ALLOCATED).select("groupid", "branchid"), "groupid", "left")
-        .groupBy("branchid", month_start("transaction_date").alias("month_start"))
-        .agg(
-            F.count("*").alias("entry_count"),
-            F.hll_sketch_agg("member_id", _REGISTER_BITS).alias("members"),
-        )
-    )
+    summaries.write(branch_month_summaries(Tables(spark, source)))
     return (
         summaries.read()
         .cube("branchid", "month_start")

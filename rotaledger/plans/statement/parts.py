@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rotaledger.defaults import CUTOFF, STATEMENT_CLOCK
+from rotaledger.defaults import CUTOFF
 from rotaledger.functions.dates import Moment, days_between
 from rotaledger.ledger.auctions import auctions_held
+from rotaledger.ledger.coverage import covered_pages
 from rotaledger.ledger.dues import due_schedule
 from rotaledger.ledger.interest import account_interest
-from rotaledger.ledger.payments import covering
+from rotaledger.ledger.payments import covering, receipts_by
 from rotaledger.ledger.roster import current_tickets, holder_rows, label_of_ticket
 from rotaledger.ledger.statement import (
     statement_tickets,
@@ -52,7 +53,7 @@ def statement_position(spark: SparkSession, source: Source, *, as_of: Moment = C
     """Installments paid, prize paid out, dividend, debit and credit of each current ticket."""
     tables = Tables(spark, source)
     return with_schema(
-        with_money(statement_tickets(tables, as_of), tables, as_of),
+        with_money(statement_tickets(tables, as_of), tables, receipts_by(tables, as_of), as_of),
         """holder_id bigint, paid_through int, val decimal(30,2), debit_value decimal(30,2),
         divi decimal(30,6), credit_v decimal(30,6), debit decimal(30,6), credit decimal(30,6),
         dividend decimal(30,6)""",
@@ -87,13 +88,17 @@ def statement_late_interest(
     source: Source,
     *,
     as_of: Moment | None = CUTOFF,
-    now: Moment = STATEMENT_CLOCK,
+    now: Moment | None = None,
 ) -> DataFrame:
-    """Days late and late interest of each account whose group has held an auction."""
+    """Days late and late interest of each account whose group has held an auction.
+
+    `now` defaults to the present, and may not lie before the cutoff.
+    """
     tables = Tables(spark, source)
     auctioned = auctions_held(tables, as_of).select("groupid").distinct()
     known = auctioned.join(tables.groups, "groupid", "left_semi")
-    totals = lookup(account_interest(tables, as_of, now), known, ["groupid"], "inner")
+    interest = account_interest(tables, covered_pages(tables.receipts), as_of, now)
+    totals = lookup(interest, known, ["groupid"], "inner")
     return with_schema(
         totals.withColumnRenamed("member_id", "memberid"),
         """groupid bigint, memberid bigint, tktno int, tkt_suffix string, total_late_days bigint,

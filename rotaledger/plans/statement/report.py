@@ -1,13 +1,12 @@
 """The full statement of each current ticket."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rotaledger.defaults import CUTOFF, STATEMENT_CLOCK
-from rotaledger.functions.dates import Moment
+from rotaledger.defaults import CUTOFF
+from rotaledger.functions.dates import Moment, clock
 from rotaledger.functions.text import leading_integer
+from rotaledger.ledger.coverage import folded_receipts
 from rotaledger.ledger.interest import with_late_interest
 from rotaledger.ledger.roster import current_tickets, label_of_ticket
 from rotaledger.ledger.statement import (
@@ -18,6 +17,7 @@ from rotaledger.ledger.statement import (
     with_dates,
     with_money,
 )
+from rotaledger.sources.folders import materialize
 from rotaledger.sources.schemas import with_schema
 from rotaledger.sources.tables import Source, Tables
 
@@ -36,7 +36,7 @@ def ticket_statement_report(
     source: Source,
     *,
     as_of: Moment = CUTOFF,
-    now: Moment | None = STATEMENT_CLOCK,
+    now: Moment | None = None,
     detailed_label: bool = True,
     filters: TicketFilters = NO_FILTERS,
     transfer_per_ticket: bool = False,
@@ -44,18 +44,20 @@ def ticket_statement_report(
     """Position, dates and late interest of each current ticket, in natural group order.
 
     A ticket has several rows if its wins or advances differ. Interest on the unpaid installments
-    of unprized tickets runs until `now`: pass the cutoff to stop it there, or None for the
-    present time. See `with_dates` for `transfer_per_ticket`.
+    of unprized tickets runs until `now`, by default the present; pass the cutoff to stop it
+    there. An earlier clock is refused. See `with_dates` for `transfer_per_ticket`.
     """
+    now = clock(now, as_of)
     tables = _books_needed(spark, source, filters)
+    folded = materialize(folded_receipts(tables.receipts, as_of))
     # The joins go by group, by account and by ticket, with one shuffle for each. The wide money
     # columns come last, so that only the final sort has to move them.
     statement = (
         statement_tickets(tables, as_of, filters)
         .transform(with_dates, tables, transfer_per_ticket)
-        .transform(with_late_interest, tables, as_of, now or datetime.now())
+        .transform(with_late_interest, tables, folded, as_of, now)
         .transform(with_advances_and_wins, tables)
-        .transform(with_money, tables, as_of)
+        .transform(with_money, tables, folded, as_of)
         .withColumn("sort_number", leading_integer("groupno"))
         .orderBy("sort_number", "groupno", "holder_id", "debit", "advance_paid_due", "payment_due")
         .withColumn("ticket_label", label_of_ticket(F.lit(detailed_label)))

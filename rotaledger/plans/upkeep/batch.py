@@ -2,12 +2,13 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from rotaledger.defaults import CUTOFF, PERIOD_START, PRIZED_RATE, REGULAR_RATE, STATEMENT_CLOCK
-from rotaledger.functions.dates import Moment, as_datetime, check_period
+from rotaledger.defaults import CUTOFF, PERIOD_START, PRIZED_RATE, REGULAR_RATE
+from rotaledger.functions.dates import Moment, as_datetime, check_period, clock
 from rotaledger.functions.money import Rate, as_rate
 from rotaledger.ledger.statement import TicketFilters
 from rotaledger.plans.collection import area_collection_report
@@ -27,7 +28,7 @@ def report_batch_run(
     folder: str | None = None,
     date_from: Moment = PERIOD_START,
     date_to: Moment = CUTOFF,
-    now: Moment = STATEMENT_CLOCK,
+    now: Moment | None = None,
     gross: bool = False,
     fee_mode: str = "N",
     prized_rate: Rate = PRIZED_RATE,
@@ -39,13 +40,13 @@ def report_batch_run(
 
     The parameters are checked before anything is written. A report that is already complete for
     the same parameters is `kept` unless `redo` is set, so a run after a stop does only the rest.
-    The reports run side by side, and one that fails does not stop the others.
+    The reports run side by side, and one that fails does not stop the others. The statement's
+    clock defaults to today's midnight, so that a rerun on the same day keeps it.
     """
-    date_from, date_to, now = map(as_datetime, (date_from, date_to, now))
+    date_from, date_to = as_datetime(date_from), as_datetime(date_to)
+    now = clock(now or date.today(), date_to)
     rates = {"prized_rate": as_rate(prized_rate), "regular_rate": as_rate(regular_rate)}
     check_period(date_from, date_to)
-    if now < date_to:
-        raise ValueError(f"the clock ({now}) lies before the period's end ({date_to})")
     if fee_mode not in ("Y", "N", ""):
         raise ValueError(f"the fee mode is 'Y', 'N' or empty, not {fee_mode!r}")
 

@@ -6,6 +6,7 @@ from contextlib import AbstractContextManager, contextmanager
 from pyspark.sql import SparkSession
 
 _ALWAYS_SPLIT_SKEW = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -72,7 +73,7 @@ def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
 
     A job that stores each step then needs disk for its largest shuffle, not for all of them.
     """
-    return _set_for_block(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+    return _set_for_block(spark, _FREE_SHUFFLE_FILES)
 
 
 @contextmanager

@@ -21,6 +21,17 @@ class Folder:
         """Whether the path turns out to be a single file."""
         return self._files.isFile(self._location)
 
+    def file_stamp(self) -> tuple[int, int] | None:
+        """A single file's size and time of last change; None for anything else."""
+        if not self.is_file():
+            return None
+        status = self._files.getFileStatus(self._location)
+        return status.getLen(), status.getModificationTime()
+
+    def size(self, name: str) -> int:
+        """The bytes below an entry."""
+        return self._files.getContentSummary(self._to_path(self._location, name)).getLength()
+
     def names(self) -> list[str]:
         """The names of the folder's entries; none if the folder is absent."""
         if not self._files.exists(self._location):
@@ -84,20 +95,23 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, the table has a known size and can be read column by column.
     """
-    return _through(ScratchFolder(rows.sparkSession, "step"), rows)
+    return _through(ScratchFolder(rows.sparkSession, "step"), rows, rows.sparkSession)
 
 
 @contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """`materialize` for the length of a block, so that a repeated step leaves nothing behind."""
+def materialized(rows: DataFrame, reader: SparkSession | None = None) -> Iterator[DataFrame]:
+    """`materialize` for the length of a block, so that a repeated step leaves nothing behind.
+
+    The rows come back in the session `reader`, by default their own.
+    """
     folder = ScratchFolder(rows.sparkSession, "step")
     try:
-        yield _through(folder, rows)
+        yield _through(folder, rows, reader or rows.sparkSession)
     finally:
         folder.remove()
 
 
-def _through(folder: ScratchFolder, rows: DataFrame) -> DataFrame:
+def _through(folder: ScratchFolder, rows: DataFrame, reader: SparkSession) -> DataFrame:
     path = f"{folder.path}/rows"
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return reader.read.schema(rows.schema).parquet(path)

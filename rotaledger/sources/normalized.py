@@ -1,6 +1,7 @@
 """Reading the books from a bookkeeping system that keeps child rows in tables of their own."""
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,13 +9,7 @@ from pyspark.sql import functions as F
 from rotaledger.sources.schemas import SCHEMAS, TableSchema
 from rotaledger.sources.tables import TableSource, conform
 
-_HOLDER_KEY = ["groupid", "memberid", "tktno", "tkt_suffix"]
-_AS_HOLDER_KEY = {
-    "group_id": "groupid",
-    "member_id": "memberid",
-    "tkt_no": "tktno",
-    "ticket_no": "tktno",
-}
+_AS_ACCOUNT = {"group_id": "groupid", "tkt_no": "tktno", "ticket_no": "tktno"}
 
 # The bookkeeping system's tables and columns, without their prefix.
 NORMALIZED_SCHEMAS = {
@@ -44,7 +39,7 @@ NORMALIZED_SCHEMAS = {
     "group_member_transfer_members": TableSchema(
         """group_id bigint, member_id bigint, tkt_no int, tkt_suffix string, joining_date date,
         is_active int""",
-        _AS_HOLDER_KEY,
+        _AS_ACCOUNT,
     ),
     "chit_estimate": TableSchema(SCHEMAS["estimates"].columns),
     "auction_entry": TableSchema(
@@ -54,7 +49,7 @@ NORMALIZED_SCHEMAS = {
     "auction_member_detail": TableSchema(
         """auctionentryid bigint, tktno int, tkt_suffix string, installno int,
         maxaucdisc decimal(15,2), is_prizedmember int, is_active int""",
-        {"auctionentryid": "id"},
+        {"auctionentryid": "auction_id"},
     ),
     "chit_receipt": TableSchema(
         """id bigint, group_member_id bigint, groupid bigint, tktno int, tkt_suffix string,
@@ -70,7 +65,7 @@ NORMALIZED_SCHEMAS = {
     "chit_advance": TableSchema(
         """group_id bigint, member_id bigint, tkt_no int, tkt_suffix string, inst_no int,
         type string, is_active int""",
-        {**_AS_HOLDER_KEY, "type": "advance_type"},
+        {**_AS_ACCOUNT, "type": "advance_type"},
     ),
     "chit_late_fee": TableSchema(
         "id bigint, date date", {"id": "chit_late_fee_id", "date": "fee_date"}
@@ -78,7 +73,7 @@ NORMALIZED_SCHEMAS = {
     "chit_late_fee_detail": TableSchema(
         """chit_late_fee_id bigint, group_id bigint, member_id bigint, ticket_no int,
         tkt_suffix string, amount decimal(15,2)""",
-        _AS_HOLDER_KEY,
+        _AS_ACCOUNT,
     ),
     "running_account": TableSchema(
         """group_member_id bigint, group_id bigint, member_id bigint, ticket_no int,
@@ -87,74 +82,80 @@ NORMALIZED_SCHEMAS = {
     ),
 }
 
-_READ_DIRECTLY = {
+# The flat table behind each table of the library.
+FLAT_NAMES = {
+    "areas": "area",
     "members": "member",
+    "chit_groups": "group_new",
+    "holders": "group_member",
     "transfers": "group_member_transfer",
     "estimates": "chit_estimate",
+    "auctions": "auction_entry",
     "receipts": "chit_receipt",
     "payouts": "chit_payment",
     "running_account": "running_account",
 }
 
+_BRANCH_COLUMNS = {"areas": "branch_id", "chit_groups": "branchid"}
+
+
+class ChildTable(NamedTuple):
+    """The flat table that holds a list's elements, and the library's key to their parent."""
+
+    flat_name: str
+    parent: str
+    keys: tuple[str, ...]
+
+
+_ACCOUNT = ("groupid", "tktno", "tkt_suffix", "member_id")
+
+CHILD_TABLES = {
+    "agreements": ChildTable("group_agr", "chit_groups", ("groupid",)),
+    "setups": ChildTable("group_auction", "chit_groups", ("groupid",)),
+    "joinings": ChildTable("group_member_transfer_members", "holders", _ACCOUNT),
+    "advances": ChildTable("chit_advance", "holders", _ACCOUNT),
+    "late_fees": ChildTable("chit_late_fee_detail", "holders", _ACCOUNT),
+    "bids": ChildTable("auction_member_detail", "auctions", ("auction_id",)),
+}
+
 
 @dataclass(frozen=True)
 class NormalizedSource:
     """The ledger tables, assembled from the flat `NORMALIZED_SCHEMAS` tables of another source.
 
-    Child rows become the lists of their parent, so one parent's children must fit in a row, as in
-    the other sources. Spark drops the join for any list that a job does not use. Branch names are
-    filled in. The system records no entry times, so `entered_at` is null.
+    The reports reduce `child_rows` directly. Other jobs find them gathered into their parent's
+    list, where they must fit in a row as in the other sources; Spark drops the join for any list
+    that is not used. Branch names are filled in. The system records no entry times, so
+    `entered_at` is null.
     """
 
     flat: TableSource
 
     def read(self, spark: SparkSession, name: str, columns: str) -> DataFrame:
-        if name in _READ_DIRECTLY:
-            rows = self._table(spark, _READ_DIRECTLY[name]).withColumn("entered_at", F.lit(None))
-        elif name == "areas":
-            branches = self._table(spark, "branch")
-            rows = self._table(spark, "area").join(branches, "branch_id", "left")
-        elif name == "chit_groups":
-            rows = self._groups(spark)
-        elif name == "holders":
-            rows = self._holders(spark)
-        elif name == "auctions":
-            bids = self._table(spark, "auction_member_detail")
-            rows = _with_lists(self._table(spark, "auction_entry"), ["id"], bids=bids)
-        else:
+        if name not in FLAT_NAMES:
             raise KeyError(f"the bookkeeping system has no table for {name}")
+        rows = self._table(spark, FLAT_NAMES[name]).withColumn("entered_at", F.lit(None))
+        if branch := _BRANCH_COLUMNS.get(name):
+            branches = self._table(spark, "branch").withColumnRenamed("branch_id", branch)
+            rows = rows.join(branches, branch, "left")
+        rows = rows.withColumns({own: F.col(old) for old, own in SCHEMAS[name].renames.items()})
+        for list_name, child in CHILD_TABLES.items():
+            if child.parent == name:
+                children = self.child_rows(spark, list_name).groupBy(*child.keys)
+                lists = children.agg(F.collect_list("child").alias(list_name))
+                rows = rows.join(lists, list(child.keys), "left")
         return conform(rows, name, columns)
 
+    def child_rows(self, spark: SparkSession, list_name: str) -> DataFrame:
+        """A list's elements as rows: the key to their parent, and last the element as `child`."""
+        flat_name, _, keys = CHILD_TABLES[list_name]
+        rows = self._table(spark, flat_name)
+        if list_name == "late_fees":
+            vouchers = self._table(spark, "chit_late_fee")
+            rows = vouchers.join(rows, "chit_late_fee_id").drop("chit_late_fee_id")
+        fields = (column for column in rows.columns if column not in keys)
+        return rows.select(*keys, F.struct(*fields).alias("child"))
+
     def _table(self, spark: SparkSession, name: str) -> DataFrame:
         schema = NORMALIZED_SCHEMAS[name]
         return self.flat.read(spark, name, schema.columns).withColumnsRenamed(schema.renames)
-
-    def _groups(self, spark: SparkSession) -> DataFrame:
-        branches = self._table(spark, "branch").withColumnRenamed("branch_id", "branchid")
-        groups = self._table(spark, "group_new").join(branches, "branchid", "left")
-        return _with_lists(
-            groups.withColumn("groupid", F.col("id")),
-            ["groupid"],
-            agreements=self._table(spark, "group_agr"),
-            setups=self._table(spark, "group_auction"),
-        )
-
-    def _holders(self, spark: SparkSession) -> DataFrame:
-        vouchers = self._table(spark, "chit_late_fee")
-        fees = vouchers.join(self._table(spark, "chit_late_fee_detail"), "chit_late_fee_id")
-        return _with_lists(
-            self._table(spark, "group_member"),
-            _HOLDER_KEY,
-            joinings=self._table(spark, "group_member_transfer_members"),
-            advances=self._table(spark, "chit_advance"),
-            late_fees=fees.drop("chit_late_fee_id"),
-        )
-
-
-def _with_lists(parents: DataFrame, keys: list[str], **children: DataFrame) -> DataFrame:
-    """Add each child table as a list of its other columns, in their order."""
-    for name, rows in children.items():
-        element = F.struct(*(column for column in rows.columns if column not in keys))
-        lists = rows.groupBy(*keys).agg(F.collect_list(element).alias(name))
-        parents = parents.join(lists, keys, "left")
-    return parents

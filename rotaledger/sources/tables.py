@@ -2,14 +2,16 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import lru_cache
 from os import PathLike, fspath
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rotaledger.session import allow_hot_key_splits
-from rotaledger.sources.folders import materialize
+from rotaledger.sources.folders import Folder, materialize
 from rotaledger.sources.schemas import SCHEMAS, parse_schema, with_schema
 
 
@@ -20,12 +22,18 @@ class TableSource(Protocol):
         """The table in its declared columns, such as `id bigint, name string`."""
 
 
+class MissingColumns(ValueError):
+    """A table lacks declared columns."""
+
+
 def conform(rows: DataFrame, name: str, columns: str) -> DataFrame:
     """Cast rows to a table's declared schema, and refuse them if a column is missing."""
+    if rows.schema == parse_schema(columns):
+        return rows
     present = {column.lower() for column in rows.columns}
     missing = [column for column in parse_schema(columns).names if column not in present]
     if missing:
-        raise ValueError(f"table {name} lacks the columns: {', '.join(missing)}")
+        raise MissingColumns(f"table {name} lacks the columns: {', '.join(missing)}")
     return with_schema(rows, columns)
 
 
@@ -34,8 +42,8 @@ class FolderSource:
     """Tables stored as `<root>/<prefix><name>.<file_format>`, each a file or a folder of files.
 
     The stored schema is read first: an absent column is an error, and other stored types are cast.
-    Without `checked`, the declared schema is handed to the reader. That spares JSON a whole pass,
-    but reads an absent column as null.
+    Without `checked`, the declared schema is handed to the reader, and an absent column is null.
+    JSON stores no schema and leaves nulls out, so it is always read that way.
     """
 
     root: str
@@ -48,14 +56,22 @@ class FolderSource:
         return f"{self.root.rstrip('/')}/{self.prefix}{name}.{self.file_format}"
 
     def read(self, spark: SparkSession, name: str, columns: str) -> DataFrame:
-        reader = spark.read.format(self.file_format)
-        if self.checked:
-            return conform(reader.load(self.path(name)), name, columns)
-        rows = reader.schema(columns).load(self.path(name))
+        reader, path = spark.read.format(self.file_format), self.path(name)
+        if self.checked and self.file_format != "json":
+            if stamp := Folder(spark, path).file_stamp():
+                reader = reader.schema(_stored_schema(spark, self.file_format, path, stamp))
+            return conform(reader.load(path), name, columns)
+        rows = reader.schema(columns).load(path)
         partition_columns = set(rows.columns) - set(parse_schema(columns).names)
         return rows.drop(*partition_columns) if partition_columns else rows
 
 
+@lru_cache(maxsize=256)
+def _stored_schema(spark: SparkSession, file_format: str, path: str, stamp: tuple) -> StructType:
+    """Finding a schema takes a Spark job, so a file's is remembered until its stamp changes."""
+    return spark.read.format(file_format).load(path).schema
+
+
 @dataclass(frozen=True)
 class CatalogSource:
     """Tables registered in the session's catalog as `<database>.<prefix><name>`."""
@@ -86,11 +102,16 @@ def as_source(source: Source) -> TableSource:
 
 
 # Eight bytes each, so about 8 MB.
-MAX_BROADCAST_GROUPS = 1_000_000
+MAX_BROADCAST_IDS = 1_000_000
 
 # Transfers are absent: they also reach a ticket through its holder row, whatever group they name.
 _TABLES_OF_A_GROUP = ("chit_groups", "holders", "estimates", "auctions", "receipts", "payouts")
 
+# Ledger entries of this group belong to a member alone.
+_NO_GROUP = -1
+
+Filter = Callable[[DataFrame], DataFrame]
+
 
 def _table(name: str) -> property:
     return property(lambda tables: tables[name], doc=f"The {name} table.")
@@ -119,27 +140,50 @@ class Tables:
         allow_hot_key_splits(spark)
         self.spark = spark
         self.source = as_source(source)
-        self._narrow: Callable[[DataFrame], DataFrame] | None = None
+        self._filters: dict[str, Filter] = {}
         self._opened: dict[str, DataFrame] = {}
 
     def of_group(self, group_id: int) -> "Tables":
         """The books of one group. The filter reaches the scans, which can then skip files."""
-        return self._narrowed(lambda rows: rows.where(F.col("groupid") == group_id))
+        return self._narrowed(
+            lambda table: table.where(F.col("groupid") == group_id),
+            lambda entries: entries.where(F.col("groupid").isin(group_id, _NO_GROUP)),
+        )
 
     def enough_for(self, rows: DataFrame) -> "Tables":
         """Books that hold at least the groups named in these rows, to spare work on the others.
 
-        The groups are counted first. Few enough are broadcast to filter each table as it is read.
+        If the rows name members too, only their unallocated ledger entries need stay.
+
+        The ids are counted first. Few enough are broadcast to filter each table as it is read.
         Filtering by more would shuffle the raw tables, so then the whole books are cheaper.
         """
-        groups = materialize(rows.select("groupid").distinct())
-        if groups.count() > MAX_BROADCAST_GROUPS:
+        by_member = "member_id" in rows.columns
+        wanted = materialize(rows.select("groupid", *["member_id"] * by_member).distinct())
+        few_rows = wanted.count() <= MAX_BROADCAST_IDS
+
+        def few(column: str) -> DataFrame | None:
+            ids = wanted.select(column).distinct()
+            return ids if few_rows or ids.count() <= MAX_BROADCAST_IDS else None
+
+        def of_groups(table: DataFrame, ids: DataFrame) -> DataFrame:
+            return table.join(F.broadcast(ids), "groupid", "left_semi")
+
+        def ledger(entries: DataFrame) -> DataFrame:
+            entries = of_groups(entries, groups.union(self.spark.range(_NO_GROUP, 0, 1, 1)))
+            if not by_member or (members := few("member_id")) is None:
+                return entries
+            marks = F.broadcast(members.selectExpr("member_id", "true AS is_wanted"))
+            marked = entries.join(marks, "member_id", "left")
+            return marked.where(f"groupid != {_NO_GROUP} OR is_wanted").drop("is_wanted")
+
+        if (groups := few("groupid")) is None:
             return self
-        return self._narrowed(lambda table: table.join(F.broadcast(groups), "groupid", "left_semi"))
+        return self._narrowed(lambda table: of_groups(table, groups), ledger)
 
-    def _narrowed(self, narrow: Callable[[DataFrame], DataFrame]) -> "Tables":
+    def _narrowed(self, of_groups: Filter, ledger: Filter) -> "Tables":
         tables = Tables(self.spark, self.source)
-        tables._narrow = narrow
+        tables._filters = dict.fromkeys(_TABLES_OF_A_GROUP, of_groups) | {"running_account": ledger}
         return tables
 
     def as_stored(self, name: str) -> DataFrame:
@@ -149,7 +193,5 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
             rows = self.as_stored(name).withColumnsRenamed(SCHEMAS[name].renames)
-            if self._narrow and name in _TABLES_OF_A_GROUP:
-                rows = self._narrow(rows)
-            self._opened[name] = rows
+            self._opened[name] = self._filters[name](rows) if name in self._filters else rows
         return self._opened[name]

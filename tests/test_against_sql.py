@@ -6,17 +6,20 @@ import pytest
 
 from rotaledger import streaming
 from rotaledger.crosscheck import plain_sql, sql_files
+from rotaledger.defaults import PRINTED_ON
 from rotaledger.jobs import all_jobs
 from tests.compare import assert_same_rows, run_sql
 
 BATCH_JOBS = sorted((all_jobs().keys() & sql_files().keys()) - set(streaming.__all__))
 REPORTS = [name for name in BATCH_JOBS if name.endswith("_report")]
+WITH_A_CLOCK = {"report_batch_run", "statement_late_interest", "ticket_statement_report"}
 
 
 def compare(spark, folder, name: str) -> None:
     expected = run_sql(plain_sql(name), folder)
     assert expected.num_rows > 0
-    assert_same_rows(all_jobs()[name](spark, folder), expected)
+    clock = {"now": PRINTED_ON} if name in WITH_A_CLOCK else {}
+    assert_same_rows(all_jobs()[name](spark, folder, **clock), expected)
 
 
 @pytest.fixture(scope="module")

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from rotaledger.crosscheck import plain_sql
 from rotaledger.plans.exchange import (
@@ -18,7 +19,8 @@ from rotaledger.plans.exchange.load import MONEY_TABLES
 from rotaledger.plans.exchange.templates import COLLECTOR_TOTALS, run_template
 from rotaledger.sources.jdbc import JdbcSource
 from rotaledger.sources.stored import StoredTable
-from rotaledger.sources.tables import Tables
+from rotaledger.sources.tables import FrameSource, Tables
+from tests.books import Books
 from tests.compare import assert_same_rows, run_sql
 from tests.stops import files_in, stopping_at
 
@@ -96,23 +98,26 @@ def test_a_run_that_lacks_a_value_is_refused(spark, tangle_folder):
         run_template(spark, tangle_folder, COLLECTOR_TOTALS, {"first_day": date(2024, 1, 1)})
 
 
-def test_an_export_has_one_line_per_member_until_a_member_outgrows_it(
-    spark, tangle_folder, tmp_path
-):
-    def documents() -> list[dict]:
-        [version] = StoredTable(spark, tmp_path).live_versions()
-        parts = Path(version.path).glob("*.json")
-        return [json.loads(line) for part in parts for line in part.read_bytes().splitlines()]
+def exported_documents(spark, folder) -> list[dict]:
+    [version] = StoredTable(spark, folder).live_versions()
+    parts = Path(version.path).glob("*.json")
+    return [json.loads(line) for part in parts for line in part.read_bytes().splitlines()]
 
-    expected = run_sql(plain_sql("member_statement_json_export"), tangle_folder)
-    continued = member_statement_json_export(
-        spark, tangle_folder, folder=tmp_path, tickets_per_document=3
-    )
-    assert_same_rows(continued, expected)
-    assert max(len(document["tickets"]) for document in documents()) == 3
 
+def test_an_export_has_one_line_per_member_also_after_a_rerun(spark, tangle_folder, tmp_path):
+    expected = run_sql(plain_sql("member_statement_json_export"), tangle_folder)
+    member_statement_json_export(spark, tangle_folder, folder=tmp_path)
     assert_same_rows(member_statement_json_export(spark, tangle_folder, folder=tmp_path), expected)
-    assert sorted(d["member_id"] for d in documents()) == sorted(
-        set(expected["member_id"].to_pylist())
-    )
-    assert not any("tickets_before" in document for document in documents())
+    members = [document["member_id"] for document in exported_documents(spark, tmp_path)]
+    assert sorted(members) == sorted(set(expected["member_id"].to_pylist()))
+
+
+def test_a_member_with_very_many_tickets_still_has_one_line(spark, store, tmp_path):
+    house = Books().add("members", member_name="House").add("holders", memberid=1, tktno=1)
+    stored = Tables(spark, store(house)).as_stored
+    holders = stored("holders").withColumn("id", F.explode(F.sequence(F.lit(120_000), F.lit(1))))
+    frames = {"holders": holders, "members": stored("members"), "receipts": stored("receipts")}
+    member_statement_json_export(spark, FrameSource(frames), folder=tmp_path)
+    [document] = exported_documents(spark, tmp_path)
+    assert list(document) == ["member_id", "member_name", "tickets"]
+    assert [ticket["holder_id"] for ticket in document["tickets"]] == list(range(1, 120_001))

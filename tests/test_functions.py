@@ -141,3 +141,10 @@ def test_growth_factor_of_loans_with_known_answers(evaluate):
     repayments = [[dict(zip(fields, map(float, run))) for run in loan] for loan in runs]
     found = evaluate(growth_factor("loan", "repayments"), loan=loans, repayments=repayments)
     assert found == pytest.approx(factors, rel=1e-11)
+
+
+def test_a_growth_factor_that_has_not_converged_is_an_error(evaluate, monkeypatch):
+    monkeypatch.setattr("rotaledger.functions.annuities._MAX_STEPS", 2)
+    repayments = [[{"first": 1.0, "last": 10.0, "amount": 120.0}]]
+    with pytest.raises(Exception, match="has not converged"):
+        evaluate(growth_factor("loan", "repayments"), loan=[1000.0], repayments=repayments)

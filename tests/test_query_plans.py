@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from rotaledger.jobs import all_jobs, jobs_by_subject
 from rotaledger.ledger.dues import open_dues
 from rotaledger.operators.joins import lookup
+from rotaledger.plans.exchange.load import sort_out
+from rotaledger.plans.sketches.activity import branch_month_summaries
 from rotaledger.session import allow_hot_key_splits
 from rotaledger.sources.tables import FrameSource, Tables
 
@@ -42,6 +44,22 @@ def final_plan(rows) -> str:
     return plan(rows).partition("== Initial Plan ==")[0]
 
 
+def scans(rows, table: str) -> list[str]:
+    return [line for line in plan(rows).splitlines() if f"/{table}.parquet" in line]
+
+
+def steps_above(rows, table: str) -> list[str]:
+    """The plan's nodes from the table's only scan up to the result."""
+    steps, depth = [], None
+    for line in reversed(plan(rows).splitlines()):
+        node = line.lstrip(" :+-")
+        if f"/{table}.parquet" in line or depth is not None and len(line) - len(node) < depth:
+            steps.append(node.split()[0].partition("(")[0])
+            depth = len(line) - len(node)
+    assert steps.count("FileScan") == 1
+    return steps
+
+
 @pytest.mark.parametrize("subject", SUBJECTS)
 def test_no_cross_join_python_step_or_single_task(spark, as_if_large, tangle_folder, subject):
     for name, job in jobs_by_subject()[subject].items():
@@ -58,6 +76,38 @@ def test_receipts_are_scanned_once_with_the_cutoff_and_few_columns(
     assert "credit_value" not in scan and "entered_at" not in scan
 
 
+def test_the_statement_reads_receipts_once_besides_folding_them(spark, as_if_large, tangle_folder):
+    statement = all_jobs()["ticket_statement_report"](spark, tangle_folder)
+    assert len(scans(statement, "receipts")) == 1
+
+
+def test_the_position_report_applies_the_holder_rule_once(spark, as_if_large, tangle_folder):
+    report = all_jobs()["group_position_report"](spark, tangle_folder)
+    assert sum("joinings" in scan for scan in scans(report, "holders")) == 1
+    assert len(scans(report, "holders")) == len(["the roster", "former holders of transfers"])
+
+
+def test_a_branch_report_narrows_the_ledger_before_summing_it(spark, as_if_large, tangle_folder):
+    report = all_jobs()["area_collection_report"](spark, tangle_folder, branch_id=1)
+    steps = steps_above(report, "running_account")
+    assert steps[: steps.index("HashAggregate")].count("BroadcastHashJoin") == 2
+    assert steps.index("HashAggregate") < steps.index("Exchange")
+
+    tables = Tables(spark, tangle_folder)
+    narrowed = tables.enough_for(spark.sql("SELECT 2L AS groupid, 1L AS member_id")).entries
+    expected = tables.entries.where("groupid = 2 OR groupid = -1 AND member_id = 1")
+    assert narrowed.count() == expected.count() > 0
+
+
+def test_unallocated_entries_are_not_shuffled_by_group(spark, as_if_large, tangle_folder):
+    tables = Tables(spark, tangle_folder)
+    steps = steps_above(branch_month_summaries(tables), "running_account")
+    assert steps.index("ObjectHashAggregate") < steps.index("Exchange")
+    _, *branches = re.split(r"\n   [:+]- ", plan(sort_out(tables, "running_account")))
+    [exempt] = [branch for branch in branches if "EqualTo(group_id,-1)" in branch]
+    assert "Exchange" not in exempt
+
+
 def test_the_call_list_is_cut_before_an_area_is_shuffled(spark, as_if_large, tangle_folder):
     call_list = all_jobs()["top_defaulters_per_area"](spark, tangle_folder)
     assert re.search(r"WindowGroupLimit .*Partial", plan(call_list))

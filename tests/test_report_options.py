@@ -3,6 +3,7 @@
 import pytest
 
 from rotaledger.crosscheck import plain_sql
+from rotaledger.defaults import PRINTED_ON
 from rotaledger.ledger.statement import TicketFilters
 from rotaledger.plans.collection import area_collection_report
 from rotaledger.plans.outstanding import area_outstanding_report
@@ -62,7 +63,7 @@ def test_a_page_of_one_branch_of_the_reportable_groups(spark, tangle_folder):
     ],
 )
 def test_a_filtered_statement_is_a_part_of_the_whole(spark, tangle_folder, filters, condition):
-    report = ticket_statement_report(spark, tangle_folder, filters=filters)
+    report = ticket_statement_report(spark, tangle_folder, now=PRINTED_ON, filters=filters)
     rest = f"""JOIN {{groups}} g ON g.id = group_id JOIN members m ON m.id = member_id
                WHERE {condition}
                ORDER BY {BY_GROUP}, holder_id, debit, advance_paid_due, payment_due"""
