@@ -5,4 +5,4 @@ source of tables and returns a DataFrame. They are composed from the domain bloc
 `rotaledger.ledger`, which rest on the general `operators`, `functions` and `sources`.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotaledger.functions.routes import route_controller, route_method
+from rotaledger.sources.schemas import summary_rows
 from rotaledger.sources.tables import Source, Tables
 
 
@@ -27,6 +28,7 @@ STAFF_RIGHTS = {
 }
 
 IS_SAVE = "right(route, 5) IN ('.save', '|save')"
+SAVED_PAGE = "left(route, length(route) - 5)"
 
 
 def has_permission(rights: Mapping[str, Rights], kind: str, page: Column) -> Column:
@@ -39,7 +41,13 @@ def has_permission(rights: Mapping[str, Rights], kind: str, page: Column) -> Col
 
 def may_save(rights: Mapping[str, Rights]) -> Column:
     """For a request that `IS_SAVE`: whether its sender may modify the page it is sent to."""
-    return has_permission(rights, "modify", F.expr("left(route, length(route) - 5)"))
+    return has_permission(rights, "modify", F.expr(SAVED_PAGE))
+
+
+def modify_rights(spark: SparkSession, rights: Mapping[str, Rights]) -> DataFrame:
+    """The `modify` lists as a table, with a row per `user_group` and `page`."""
+    granted = [(group, page) for group, lists in rights.items() for page in lists.modify]
+    return summary_rows(spark, granted, "user_group string, page string")
 
 
 def permission_audit(

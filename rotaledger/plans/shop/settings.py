@@ -5,9 +5,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rotaledger.operators.joins import union_all
+from rotaledger.operators.joins import lookup, union_all
 from rotaledger.operators.ordering import first_per_key
-from rotaledger.plans.shop.permissions import IS_SAVE, STAFF_RIGHTS, Rights, may_save
+from rotaledger.plans.shop.permissions import (
+    IS_SAVE,
+    SAVED_PAGE,
+    STAFF_RIGHTS,
+    Rights,
+    modify_rights,
+)
 from rotaledger.sources.folders import scratch_folder
 from rotaledger.sources.stored import KeyedTable
 from rotaledger.sources.tables import Source, Tables
@@ -31,12 +37,17 @@ class SettingsStore:
         self.forms = KeyedTable(spark, f"{folder}/settings", _GROUP)
         self.replies = KeyedTable(spark, f"{folder}/replies", ["request_id"], "json")
 
-    def save(self, requests: DataFrame, rights: Mapping[str, Rights]) -> None:
+    def save(self, requests: DataFrame, granted: DataFrame) -> None:
         """Apply the permitted saves among these requests, then answer all the saves.
 
-        The newest save of a group wins and a request has one reply, so a call may be repeated.
+        `granted` has a row per `user_group` and `page` that it may modify. The newest save of a
+        group wins and a request has one reply, so a call may be repeated.
         """
-        saves = _posted_forms(requests).where(IS_SAVE).withColumn("allowed", may_save(rights))
+        saves = lookup(
+            _posted_forms(requests).where(IS_SAVE).withColumn("page", F.expr(SAVED_PAGE)),
+            granted.selectExpr("user_group", "page", "true AS allowed").distinct(),
+            ["user_group", "page"],
+        ).fillna(False, ["allowed"])
         self.forms.merge(_newest_forms(saves.where("allowed")), _newest_forms)
         replies = saves.select(
             "request_id",
@@ -64,7 +75,7 @@ def admin_settings_save(
     are applied to one folder nor requests repeated among them change the result.
     """
     store = SettingsStore(spark, folder or scratch_folder(spark, "settings"))
-    store.save(Tables(spark, source).requests, rights)
+    store.save(Tables(spark, source).requests, modify_rights(spark, rights))
     return store.read()
 
 
@@ -77,16 +88,24 @@ def settings_lookup(
     """
     requests = Tables(spark, source).requests
     forms = _newest_forms(_posted_forms(requests).where("user_group = 'owner'"))
-    stores = requests.selectExpr("coalesce(store_id, 0) AS store_id").distinct()
-    name, value = F.col("setting_key"), F.col("setting_value")
-    values = (F.max(F.when(name == key, value)).alias(key) for key in keys)
     return (
-        union_all([_settings(forms, ["store_id"]), stores])
+        union_all([_settings(forms, ["store_id"]), logged_stores(requests)])
         .groupBy("store_id")
-        .agg(F.count("setting_key").alias("setting_count"), *values)
+        .agg(F.count("setting_key").alias("setting_count"), *setting_columns(keys))
     )
 
 
+def logged_stores(requests: DataFrame) -> DataFrame:
+    """Every `store_id` in a request log; null is the default store, 0."""
+    return requests.selectExpr("coalesce(store_id, 0) AS store_id").distinct()
+
+
+def setting_columns(keys: Sequence[str]) -> list[Column]:
+    """Aggregates that turn a store's setting rows into a column per key."""
+    name, value = F.col("setting_key"), F.col("setting_value")
+    return [F.max(F.when(name == key, value)).alias(key) for key in keys]
+
+
 def _posted_forms(requests: DataFrame) -> DataFrame:
     forms = requests.where("setting_group IS NOT NULL AND requested_at IS NOT NULL")
     return forms.fillna(0, ["store_id"])

@@ -5,8 +5,10 @@ from rotaledger.plans.upkeep.balances import merge_ledger_batch
 from rotaledger.plans.upkeep.batch import report_batch_run
 from rotaledger.plans.upkeep.refresh import monthly_collections_refresh
 from rotaledger.plans.upkeep.tenure import merge_transfer_batch
+from rotaledger.plans.upkeep.year_close import ledger_year_close
 
 __all__ = [
+    "ledger_year_close",
     "merge_ledger_batch",
     "merge_transfer_batch",
     "month_end_arrears_backfill",

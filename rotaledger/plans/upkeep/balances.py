@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rotaledger.ledger.terms import ACTIVE
 from rotaledger.sources.folders import scratch_folder
-from rotaledger.sources.stored import KeyedTable
+from rotaledger.sources.stored import DEFAULT_BUCKETS, KeyedTable, batch_number
 from rotaledger.sources.tables import Source, Tables
 
 _KEYS = ["group_id", "member_id", "ticket_no", "tkt_suffix"]
@@ -14,8 +14,8 @@ _KEYS = ["group_id", "member_id", "ticket_no", "tkt_suffix"]
 class BalanceTable(KeyedTable):
     """Per account, unallocated ones included: entry count, balance, last entry and last batch."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder, _KEYS)
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS) -> None:
+        super().__init__(spark, folder, _KEYS, buckets=buckets)
 
     def add_entries(self, entries: DataFrame, batch: int) -> bool:
         """Update known accounts and insert new ones; False if the batch was applied before."""
@@ -42,9 +42,15 @@ def _per_account(rows: DataFrame) -> DataFrame:
 
 
 def merge_ledger_batch(
-    spark: SparkSession, source: Source, *, folder: str | None = None, batch: int = 1
+    spark: SparkSession,
+    source: Source,
+    *,
+    folder: str | None = None,
+    batch: int | None = None,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Merge the source's ledger entries, as the numbered batch, into the stored balances."""
-    table = BalanceTable(spark, folder or scratch_folder(spark, "balances"))
+    batch = batch_number(folder, batch)
+    table = BalanceTable(spark, folder or scratch_folder(spark, "balances"), buckets)
     table.add_entries(Tables(spark, source).entries, batch)
     return table.read()

@@ -1,9 +1,9 @@
 """Stored monthly collection totals that new and back-dated receipts bring up to date."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotaledger.functions.dates import Moment, as_datetime, dated_before, month_start
@@ -13,6 +13,8 @@ from rotaledger.sources.folders import scratch_folder
 from rotaledger.sources.stored import MonthlyTable
 from rotaledger.sources.tables import Source, Tables
 
+_CHECKSUM = "bit_xor(xxhash64(receipt_id, groupid, holder_id, credit_value))"
+
 
 class CollectionTotals(MonthlyTable):
     """Receipts, distinct payers and money per month and group, with the revision that wrote it."""
@@ -20,15 +22,26 @@ class CollectionTotals(MonthlyTable):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder, "month_start")
 
-    def refresh(self, receipts: DataFrame, is_new: Column, revision: int) -> bool:
-        """Recompute the months that hold a new receipt; False if the revision was applied before.
+    def refresh(self, receipts: DataFrame, load_end: datetime) -> bool:
+        """Recompute the months whose receipts changed; False if there is nothing to do.
 
-        `receipts` are all the dated ones known so far, since distinct payers cannot be added up.
+        `receipts` are all the dated ones keyed in before `load_end`, since distinct payers cannot
+        be added up. Each revision records a checksum per month, so that it also notices a receipt
+        that was cancelled, corrected or keyed in without a time. An outdated load is skipped.
         """
-        if any(version.note["revision"] >= revision for version in self.versions()):
+        newest = next(self.versions(), None)
+        if newest and load_end < as_datetime(newest.note["load_end"]):
             return False
         receipts = receipts.withColumn("month_start", month_start("receipt_date"))
-        touched = sorted(receipts.where(is_new).agg(F.collect_set("month_start")).first()[0])
+        per_month = receipts.groupBy(F.col("month_start").cast("string")).agg(F.expr(_CHECKSUM))
+        checksums = dict(per_month.collect())
+        stored = newest.note["checksums"] if newest else {}
+        differing = checksums.items() ^ stored.items()
+        touched = sorted({date.fromisoformat(month) for month, _ in differing})
+        if newest and not touched:
+            return False
+
+        revision = newest.note["revision"] + 1 if newest else 1
         totals = (
             receipts.where(~dated_before("receipt_date", min(touched, default=date.max)))
             .where(F.col("month_start").isin(touched))
@@ -40,7 +53,9 @@ class CollectionTotals(MonthlyTable):
                 F.lit(revision).alias("revision"),
             )
         )
-        self.replace_months(totals, touched, revision=revision)
+        self.replace_months(
+            totals, touched, revision=revision, load_end=load_end.isoformat(), checksums=checksums
+        )
         return True
 
 
@@ -53,18 +68,17 @@ def monthly_collections_refresh(
 ) -> DataFrame:
     """Bring the stored monthly totals up to date load by load, and return them.
 
-    Load n brings the receipts keyed in before the n-th of `load_ends`, where None means all that
-    remain, and stamps revision n on the months it touches. Other months' files are left alone,
-    and loads that were applied before are skipped. A receipt without entry time is in the first.
+    A load brings the receipts keyed in before its end, where None means all; one without entry
+    time is in every load. Each load that changes anything stamps the next revision on the months
+    it touches and leaves the other months' files alone. Run the same call again at any time to
+    pick up what has arrived since.
     """
     ends = [as_datetime(end or date.max) for end in load_ends]
     if not ends or ends != sorted(set(ends)):
         raise ValueError(f"the loads must end one after another: {load_ends}")
     table = CollectionTotals(spark, folder or scratch_folder(spark, "collections"))
     receipts = receipts_by(Tables(spark, source)).where("receipt_date IS NOT NULL")
-    loaded_before = F.lit(False)
-    for revision, end in enumerate(load_ends, start=1):
-        loaded = F.isnull("entered_at") | dated_before("entered_at", end) if end else F.lit(True)
-        table.refresh(receipts.where(loaded), ~loaded_before, revision)
-        loaded_before = loaded
+    for given, end in zip(load_ends, ends):
+        loaded = F.isnull("entered_at") | dated_before("entered_at", end) if given else F.lit(True)
+        table.refresh(receipts.where(loaded), end)
     return table.read()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rotaledger.ledger.terms import TICKET
 from rotaledger.ledger.transfers import effective
 from rotaledger.sources.folders import scratch_folder
-from rotaledger.sources.stored import KeyedTable
+from rotaledger.sources.stored import DEFAULT_BUCKETS, KeyedTable, batch_number
 from rotaledger.sources.tables import Source, Tables
 
 
@@ -17,8 +17,8 @@ class TenureHistory(KeyedTable):
     laid out anew when a later or back-dated transfer arrives, whatever the order of the batches.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder, TICKET)
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS) -> None:
+        super().__init__(spark, folder, TICKET, buckets=buckets)
 
     def add_transfers(self, transfers: DataFrame, holders: DataFrame, batch: int) -> bool:
         """Rewrite the tickets that these transfers touch; False if the batch was applied before."""
@@ -66,10 +66,16 @@ def _lay_out(openings: DataFrame) -> DataFrame:
 
 
 def merge_transfer_batch(
-    spark: SparkSession, source: Source, *, folder: str | None = None, batch: int = 1
+    spark: SparkSession,
+    source: Source,
+    *,
+    folder: str | None = None,
+    batch: int | None = None,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Merge the source's transfers, as the numbered batch, into the stored tenure history."""
+    batch = batch_number(folder, batch)
     tables = Tables(spark, source)
-    history = TenureHistory(spark, folder or scratch_folder(spark, "tenure"))
+    history = TenureHistory(spark, folder or scratch_folder(spark, "tenure"), buckets)
     history.add_transfers(tables.transfers, tables.holders, batch)
     return history.periods()

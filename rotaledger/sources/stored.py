@@ -6,13 +6,15 @@ one writer at a time; `superseded` names the folders that a retention job may ex
 """
 
 import json
+import logging
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,7 +23,15 @@ from rotaledger.sources.folders import Folder, materialized
 
 Batch = int | str
 
+DEFAULT_BUCKETS = 16
+
+# Per bucket folder, the names of the versions that hold its rows, oldest first.
+_Layers = dict[str, list[str]]
+
 _MARKER = "_COMMITTED"
+_BUCKET = "key_bucket"
+
+_log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -32,6 +42,11 @@ class Version:
     schema: StructType
     note: dict[str, Any]
 
+    @property
+    def name(self) -> str:
+        """The name of the version's folder."""
+        return self.path.rpartition("/")[2]
+
 
 class StoredTable:
     """A table that each write replaces as a whole."""
@@ -43,20 +58,23 @@ class StoredTable:
 
     def write(self, rows: DataFrame, partition_by: Sequence[str] = (), **note: Any) -> None:
         """Store rows as the next version, with a note of JSON values."""
-        name = f"v{max(self._numbers(), default=0) + 1:06d}"
-        writer = rows.write.format(self._format).partitionBy(*partition_by)
-        writer.save(f"{self._folder.path}/{name}")
-        marker = {"schema": rows.schema.jsonValue(), "note": note}
-        self._folder.write_text(f"{name}/{_MARKER}", json.dumps(marker))
+        with self.writing(rows, partition_by) as draft:
+            draft.note.update(note)
+
+    @contextmanager
+    def writing(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[Version]:
+        """`write` that lets a block check the files and fill in the note before they count."""
+        path = f"{self._folder.path}/v{max(self._numbers(), default=0) + 1:06d}"
+        rows.write.format(self._format).partitionBy(*partition_by).save(path)
+        draft = Version(path, rows.schema, {})
+        yield draft
+        marker = {"schema": draft.schema.jsonValue(), "note": draft.note}
+        self._folder.write_text(f"{draft.name}/{_MARKER}", json.dumps(marker))
 
     def versions(self) -> Iterator[Version]:
         """The completed writes, newest first."""
-        for number in sorted(self._numbers(), reverse=True):
-            text = self._folder.read_text(f"v{number:06d}/{_MARKER}")
-            if text is not None:
-                marker = json.loads(text)
-                schema = StructType.fromJson(marker["schema"])
-                yield Version(f"{self._folder.path}/v{number:06d}", schema, marker["note"])
+        names = (f"v{number:06d}" for number in sorted(self._numbers(), reverse=True))
+        return filter(None, map(self._version, names))
 
     def live_versions(self) -> list[Version]:
         """The versions that make up the present content, newest first."""
@@ -76,12 +94,23 @@ class StoredTable:
             raise FileNotFoundError(f"nothing has been stored in {self._folder.path}")
         return self._assemble(live)
 
+    def rows_of(self, version: Version) -> DataFrame:
+        """The rows that one write stored."""
+        return self._load(version.schema, [version.path]).select(*version.schema.names)
+
     def _assemble(self, live: list[Version]) -> DataFrame:
-        return self._rows(live[0])
+        return self.rows_of(live[0])
 
-    def _rows(self, version: Version) -> DataFrame:
+    def _load(self, schema: StructType, paths: list[str]) -> DataFrame:
         reader = self._spark.read.format(self._format).option("mode", "FAILFAST")
-        return reader.schema(version.schema).load(version.path).select(*version.schema.names)
+        return reader.schema(schema).load(paths)
+
+    def _version(self, name: str) -> Version | None:
+        if (text := self._folder.read_text(f"{name}/{_MARKER}")) is None:
+            return None
+        marker = json.loads(text)
+        schema = StructType.fromJson(marker["schema"])
+        return Version(f"{self._folder.path}/{name}", schema, marker["note"])
 
     def _numbers(self) -> list[int]:
         return [int(name[1:]) for name in self._folder.names() if re.fullmatch(r"v\d+", name)]
@@ -115,7 +144,7 @@ class MonthlyTable(StoredTable):
     def _assemble(self, live: list[Version]) -> DataFrame:
         owners = _newest_per_month(live)
         return union_all(
-            self._rows(version).where(
+            self.rows_of(version).where(
                 F.col(self._column).isin([month for month in owners if owners[month] is version])
             )
             for version in live
@@ -133,8 +162,10 @@ def _newest_per_month(versions: list[Version]) -> dict[date, Version]:
 class KeyedTable(StoredTable):
     """A table changed in batches that replace all rows of their keys. A named batch applies once.
 
-    A batch writes only its own rows. When `max_changes` of them have piled up, the next one
-    writes a full copy, which keeps reading cheap. Null key values equal each other.
+    Keys hash to `buckets`, a number fixed by the first write; choose it so that a bucket is quick
+    to read. A batch reads only the buckets of its keys, and adds its rows to them as a new layer.
+    A bucket with more than `max_changes` layers over its base has them folded into one, and into
+    the base only once they outweigh it. Null key values equal each other.
     """
 
     def __init__(
@@ -144,26 +175,25 @@ class KeyedTable(StoredTable):
         keys: Sequence[str],
         file_format: str = "parquet",
         max_changes: int = 16,
+        buckets: int = DEFAULT_BUCKETS,
     ) -> None:
         super().__init__(spark, path, file_format)
         self._keys = list(keys)
         self._max_changes = max_changes
+        self._empty = {"buckets": buckets, "batches": [], "layers": {}}
 
     def applied_batches(self) -> list[Batch]:
         """The named batches applied so far, oldest first."""
-        return _batches(self.live_versions())
+        return self._state()["batches"]
 
     def upsert(self, rows: DataFrame, batch: Batch | None = None) -> bool:
         """Replace or insert the rows of the batch's keys; False if it was applied before."""
-        live = self.live_versions()
-        if batch in _batches(live):
+        state = self._state()
+        if self._is_replay(batch, state):
             return False
-        if len(live) <= self._max_changes:
-            self.write(rows, full=not live, batches=[batch])
-            return True
-        with materialized(rows) as newest:
-            content = self._overlay([newest, *map(self._rows, live)])
-            self.write(content.hint("rebalance"), full=True, batches=[*_batches(live), batch])
+        named = [] if batch is None else [batch]
+        self._add_layer(rows, {**state, "batches": state["batches"] + named})
+        self._fold_deep_buckets()
         return True
 
     def merge(
@@ -173,36 +203,87 @@ class KeyedTable(StoredTable):
         batch: Batch | None = None,
     ) -> bool:
         """Upsert what `combine` makes of the arrivals and the stored rows of their keys."""
-        live = self.live_versions()
-        if batch in _batches(live):
+        state = self._state()
+        if self._is_replay(batch, state):
             return False
-        if not live:
+        if not state["layers"]:
             return self.upsert(combine(arrivals), batch)
         with materialized(arrivals) as new:
-            touched = null_safe_filter(self._assemble(live), new, self._keys, "left_semi")
-            return self.upsert(combine(new.unionByName(touched.select(*new.columns))), batch)
+            stored = self.matching(new).select(*new.columns)
+            return self.upsert(combine(new.unionByName(stored)), batch)
+
+    def matching(self, keys: DataFrame) -> DataFrame:
+        """The stored rows of these keys, read from their buckets alone."""
+        state = self._state()
+        touched = keys.agg(F.collect_set(self._bucket(state))).first()[0]
+        layers = _of_buckets(state["layers"], {f"{_BUCKET}={bucket}" for bucket in touched})
+        return null_safe_filter(self._overlay(layers), keys, self._keys, "left_semi")
 
     def live_versions(self) -> list[Version]:
-        live = []
-        for version in self.versions():
-            live.append(version)
-            if version.note["full"]:
-                break
-        return live
+        newest = super().live_versions()
+        names = {name for names in self._state()["layers"].values() for name in names}
+        older = sorted(names - {version.name for version in newest}, reverse=True)
+        return [*newest, *map(self._version, older)]
 
     def _assemble(self, live: list[Version]) -> DataFrame:
-        return self._overlay([self._rows(version) for version in live])
+        return self._overlay(live[0].note["layers"])
 
-    def _overlay(self, newest_first: list[DataFrame]) -> DataFrame:
-        *changes, full_copy = newest_first
-        if not changes:
-            return full_copy
-        changed = union_all(rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(changes))
-        by_age = Window.partitionBy(*self._keys).orderBy("_age")
-        newest = changed.withColumn("_age", F.rank().over(by_age)).where("_age = 1").drop("_age")
-        return null_safe_filter(full_copy, changed, self._keys, "left_anti").unionByName(newest)
-
-
-def _batches(live: list[Version]) -> list[Batch]:
-    noted = (batch for version in reversed(live) for batch in version.note["batches"])
-    return [batch for batch in noted if batch is not None]
+    def _state(self) -> dict[str, Any]:
+        newest = next(self.versions(), None)
+        return newest.note if newest else self._empty
+
+    def _is_replay(self, batch: Batch | None, state: dict[str, Any]) -> bool:
+        if is_replay := batch in state["batches"]:
+            _log.warning("batch %s is already in %s and was skipped", batch, self._folder.path)
+        return is_replay
+
+    def _bucket(self, state: dict[str, Any]) -> Column:
+        """Keys are hashed as text, so that a wider type in a later batch changes no bucket."""
+        hashed = F.xxhash64(*(F.col(key).cast("string") for key in self._keys))
+        return F.pmod(hashed, F.lit(state["buckets"]))
+
+    def _add_layer(self, rows: DataFrame, state: dict[str, Any]) -> None:
+        placed = rows.withColumn(_BUCKET, self._bucket(state)).hint("rebalance", _BUCKET)
+        with self.writing(placed, [_BUCKET]) as draft:
+            layers = dict(state["layers"])
+            for bucket in Folder(self._spark, draft.path).names():
+                if bucket.startswith(_BUCKET):
+                    layers[bucket] = [*layers.get(bucket, []), draft.name]
+            draft.note.update(state, layers=layers)
+
+    def _fold_deep_buckets(self) -> None:
+        state = self._state()
+        kept, folded = dict(state["layers"]), {}
+        for bucket, names in state["layers"].items():
+            if len(names) > self._max_changes + 1:
+                base, *changes = (self._folder.size(f"{name}/{bucket}") for name in names)
+                first = 1 if base > sum(changes) else 0
+                kept[bucket], folded[bucket] = names[:first], names[first:]
+        if folded:
+            self._add_layer(self._overlay(folded), {**state, "layers": kept})
+
+    def _overlay(self, layers: _Layers) -> DataFrame:
+        """Each key's rows from the newest layer that has any."""
+        fields = next(self.versions()).schema
+        schema, root = StructType([f for f in fields if f.name != _BUCKET]), self._folder.path
+        paths = [[f"{root}/{name}/{bucket}" for name in names] for bucket, names in layers.items()]
+        base = self._load(schema, [own[0] for own in paths])
+        if not (later := [path for own in paths for path in own[1:]]):
+            return base
+        changed = self._load(schema, later)
+        version = F.regexp_extract("_metadata.file_path", r"/v(\d+)/[^/]+/[^/]+$", 1).cast("bigint")
+        by_age = Window.partitionBy(*self._keys).orderBy(F.desc("_age"))
+        aged = changed.withColumn("_age", version).withColumn("_age", F.rank().over(by_age))
+        newest = aged.where("_age = 1").drop("_age")
+        return null_safe_filter(base, changed, self._keys, "left_anti").unionByName(newest)
+
+
+def batch_number(folder: str | None, batch: int | None) -> int:
+    """The batch of a merge job. A stored table needs one, or a new delivery would look repeated."""
+    if folder and batch is None:
+        raise ValueError("a merge into a folder needs the number of its batch")
+    return 1 if batch is None else batch
+
+
+def _of_buckets(layers: _Layers, buckets: Collection[str]) -> _Layers:
+    return {bucket: names for bucket, names in layers.items() if bucket in buckets}

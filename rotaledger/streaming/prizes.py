@@ -1,6 +1,7 @@
 """Matching the stream of auction wins with the stream of payouts."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rotaledger.functions.dates import days_between
 from rotaledger.ledger.auctions import winning_tickets
@@ -8,7 +9,7 @@ from rotaledger.ledger.terms import ACTIVE, TICKET
 from rotaledger.sources.folders import scratch_folder
 from rotaledger.sources.schemas import with_schema
 from rotaledger.sources.tables import Source
-from rotaledger.streaming.running import CATCH_UP, Pace, follow, run
+from rotaledger.streaming.running import CATCH_UP, LANES, Pace, any_lane, follow, run
 
 _MATCH = """auction_id bigint, tktno int, tkt_suffix string, payout_date timestamp_ntz,
     debit_value decimal(30,2), wait_days bigint"""
@@ -21,13 +22,13 @@ def stream_prize_payout_match(
     folder: str | None = None,
     pace: Pace = CATCH_UP,
     within_days: int = 45,
-    lanes: int = 1,
+    lanes: int = LANES,
 ) -> DataFrame:
     """Each win with each payout to its ticket in the following days, whichever arrives first.
 
     Matches are appended to `<folder>/table`. A streaming join is not split adaptively, so its key
     spreads a busy ticket in two ways. It has a slice of the calendar, of which a win's window
-    touches at most two, and one of `lanes`: a payout takes one lane and a win waits in all.
+    touches at most two, and one of `lanes`: a payout takes any lane and a win waits in all.
     Each lane repeats the wins in state. Both parameters must stay the same for a folder.
     """
     if within_days < 0 or lanes < 1:
@@ -46,11 +47,7 @@ def stream_prize_payout_match(
     payouts = (
         follow(spark, source, "payouts", pace)
         .where(ACTIVE)
-        .selectExpr(
-            "*",
-            f"{slice_of('payout_date')} AS slice",
-            f"pmod(hash(payout_date, debit_value), {int(lanes)}) AS lane",
-        )
+        .withColumns({"slice": F.expr(slice_of("payout_date")), "lane": any_lane(lanes)})
     )
     matches = (
         wins.join(payouts, [*TICKET, "slice", "lane"])
@@ -59,5 +56,5 @@ def stream_prize_payout_match(
     )
     folder = folder or scratch_folder(spark, "stream")
     writer = with_schema(matches, _MATCH).writeStream.format("parquet")
-    run(writer.option("path", f"{folder}/table"), folder, pace)
+    run(spark, writer.option("path", f"{folder}/table"), folder, pace)
     return spark.read.schema(_MATCH).parquet(f"{folder}/table")

@@ -3,17 +3,21 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from rotaledger.sources.folders import Folder, scratch_folder
+from rotaledger.session import state_on_disk
+from rotaledger.sources.folders import Folder, materialized, scratch_folder
 from rotaledger.sources.schemas import SCHEMAS
 from rotaledger.sources.stored import KeyedTable
 from rotaledger.sources.tables import FolderSource, Source, as_source
 
 Step = Callable[[DataFrame], DataFrame]
 
+# Spark does not split a hot key of a stateful step, so its rows are dealt over this many lanes.
+LANES = 16
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -46,24 +50,24 @@ def follow(spark: SparkSession, source: Source, name: str, pace: Pace) -> DataFr
     return reader.load(path).withColumnsRenamed(SCHEMAS[name].renames)
 
 
+def any_lane(lanes: int = LANES) -> Column:
+    """A lane for each row that also parts exact copies. A retried task draws the same lanes."""
+    return F.floor(F.rand(seed=0) * lanes).cast("int")
+
+
 def first_deliveries(stream: DataFrame) -> DataFrame:
     """Each distinct row once, in the micro-batch that first brings it.
 
-    `dropDuplicates` would send all copies of a row to one task, whereas an aggregate merges them
-    before the shuffle. The clock is fixed within a micro-batch and replayed with it.
+    Copies are dropped within lanes first, so that at most one per lane reaches the row's own task.
     """
-    seen = (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg(F.expr("min(_batch_time) = max(_batch_time) AS _is_first"))
-    )
-    return seen.where("_is_first").drop("_is_first")
+    return stream.withColumn("_lane", any_lane()).dropDuplicates().drop("_lane").dropDuplicates()
 
 
-def run(writer: DataStreamWriter, folder: str, pace: Pace) -> None:
+def run(spark: SparkSession, writer: DataStreamWriter, folder: str, pace: Pace) -> None:
     """Run a streaming query to its end, keeping its progress in `<folder>/progress`."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    query = writer.option("checkpointLocation", f"{folder}/progress").trigger(**trigger).start()
+    with state_on_disk(spark):
+        query = writer.option("checkpointLocation", f"{folder}/progress").trigger(**trigger).start()
     try:
         query.awaitTermination()
     finally:
@@ -90,14 +94,16 @@ def keep_current(
         raise RuntimeError(f"{folder} has a table but no progress, so the stream cannot resume")
 
     def apply(rows: DataFrame, batch: int) -> None:
-        table = KeyedTable(rows.sparkSession, f"{folder}/table", keys)
-        changes = prepare(rows)
-        is_new = table.merge(changes, combine, batch) if combine else table.upsert(changes, batch)
-        if not is_new:
-            # A replayed batch is stored already, but must still run for Spark to save its state.
-            rows.write.format("noop").mode("append").save()
-
-    run(stream.writeStream.outputMode("update").foreachBatch(apply), folder, pace)
+        # A stateful stream's own session runs without adaptive execution, which splits hot keys.
+        # Storing the micro-batch hands it to the caller's session, and saves Spark's state even
+        # for a replayed batch that the table then skips.
+        with materialized(rows, reader=spark) as arrived:
+            if combine:
+                stored.merge(prepare(arrived), combine, batch)
+            else:
+                stored.upsert(prepare(arrived), batch)
+
+    run(spark, stream.writeStream.outputMode("update").foreachBatch(apply), folder, pace)
     if stored.live_versions():
         return stored.read()
     nothing_yet = prepare(spark.createDataFrame([], stream.schema))

@@ -1,13 +1,19 @@
 """Books that are taken apart into flat tables come back whole through the normalized source."""
 
+import shutil
 from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
 
+from rotaledger.crosscheck import plain_sql
+from rotaledger.defaults import PRINTED_ON
+from rotaledger.jobs import all_jobs
+from rotaledger.plans.exchange import flat_ledger_reports
 from rotaledger.sources.normalized import NORMALIZED_SCHEMAS, NormalizedSource
+from rotaledger.sources.stored import StoredTable
 from rotaledger.sources.tables import FolderSource, Tables
-from tests.compare import run_sql
+from tests.compare import assert_same_rows, run_sql
 
 # Flat child rows name a holder by its account, so only one row per whole account can come back.
 HOLDERS = """(SELECT DISTINCT ON (groupid, memberid, tktno, tkt_suffix) * FROM holders
@@ -64,7 +70,16 @@ def source(tangle_folder, tmp_path_factory):
     folder = tmp_path_factory.mktemp("flat")
     for name in NORMALIZED_SCHEMAS:
         pq.write_table(run_sql(FLAT[name], tangle_folder), folder / f"tbl_{name}.parquet")
-    return NormalizedSource(FolderSource(str(folder), "tbl_", checked=True))
+    return NormalizedSource(FolderSource(str(folder), "tbl_"))
+
+
+@pytest.fixture(scope="module")
+def nested_folder(tangle_folder, tmp_path_factory):
+    """The same books with lists, for the reports' SQL."""
+    folder = tmp_path_factory.mktemp("nested")
+    for name, sql in NESTED.items():
+        pq.write_table(run_sql(sql, tangle_folder), folder / f"{name}.parquet")
+    return folder
 
 
 def meaning(table) -> Counter:
@@ -92,3 +107,33 @@ def test_child_tables_are_not_read_for_lists_that_nobody_uses(spark, source):
         "tbl_group_member.parquet",
         "tbl_chit_advance.parquet",
     }
+
+
+@pytest.mark.parametrize("name", ["area_outstanding_report", "area_collection_report"])
+def test_the_area_reports_run_on_flat_tables(spark, source, nested_folder, name):
+    assert_same_rows(all_jobs()[name](spark, source), run_sql(plain_sql(name), nested_folder))
+
+
+def test_the_flat_job_stores_the_position_report_and_the_statement(
+    spark, source, nested_folder, tmp_path
+):
+    figures = flat_ledger_reports(spark, source.flat, folder=tmp_path, now=PRINTED_ON).toArrow()
+    for name in ("group_position_report", "ticket_statement_report"):
+        expected = run_sql(plain_sql(name), nested_folder)
+        assert_same_rows(StoredTable(spark, tmp_path / name).read(), expected)
+    assert sum(figures["statement_rows"].to_pylist()) == expected.num_rows
+
+
+@pytest.mark.parametrize("name", ["group_position_report", "ticket_statement_report"])
+def test_the_reports_gather_no_parents_children_into_one_row(spark, source, name):
+    report = all_jobs()[name](spark, source)
+    assert "collect_list" not in report._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_a_missing_flat_column_fails_before_anything_is_written(spark, source, tmp_path):
+    copy = shutil.copytree(source.flat.root, tmp_path / "flat")
+    vouchers = copy / "tbl_chit_late_fee.parquet"
+    pq.write_table(pq.read_table(vouchers).drop_columns("date"), vouchers)
+    with pytest.raises(ValueError, match="chit_late_fee lacks the columns: date"):
+        flat_ledger_reports(spark, FolderSource(str(copy), "tbl_"), folder=tmp_path / "out")
+    assert not (tmp_path / "out").exists()

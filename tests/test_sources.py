@@ -8,10 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from rotaledger.plans.arrears import arrears_aging
 from rotaledger.sources.folders import materialize, materialized, scratch_folder
 from rotaledger.sources.schemas import summary_rows
 from rotaledger.sources.stored import KeyedTable, MonthlyTable, StoredTable
 from rotaledger.sources.tables import CatalogSource, FolderSource, FrameSource, Tables
+from tests.books import Books
 from tests.compare import assert_same_rows, tuples
 
 JANUARY, FEBRUARY = date(2024, 1, 1), date(2024, 2, 1)
@@ -54,11 +56,13 @@ def test_a_table_may_be_partitioned_by_a_column_of_its_own(spark, tangle_folder,
     assert_same_rows(Tables(spark, tmp_path).as_stored("estimates"), estimates.toArrow())
 
 
-def test_a_checked_folder_refuses_a_missing_column(spark, tangle_folder, tmp_path):
-    areas = pq.read_table(f"{tangle_folder}/areas.parquet").drop_columns("is_active")
-    pq.write_table(areas, tmp_path / "areas.parquet")
-    with pytest.raises(ValueError, match="is_active"):
-        Tables(spark, FolderSource(str(tmp_path), checked=True)).as_stored("areas")
+def test_a_job_on_a_plain_path_refuses_a_table_that_lost_a_column(spark, store):
+    folder = store(Books())
+    arrears_aging(spark, folder)
+    path = f"{folder}/receipts.parquet"
+    pq.write_table(pq.read_table(path).drop_columns("installto"), path)
+    with pytest.raises(ValueError, match="receipts lacks the columns: installto"):
+        arrears_aging(spark, folder)
 
 
 def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark, pairs):
@@ -86,12 +90,12 @@ def test_groups_are_broadcast_only_when_few(spark, tangle_folder, monkeypatch):
     wanted = tables.holders.where("groupid IN (1, 2)")
     expected = tables.receipts.where("groupid IN (1, 2)").count()
     assert tables.enough_for(wanted).receipts.count() == expected
-    monkeypatch.setattr("rotaledger.sources.tables.MAX_BROADCAST_GROUPS", 1)
+    monkeypatch.setattr("rotaledger.sources.tables.MAX_BROADCAST_IDS", 1)
     assert tables.enough_for(wanted) is tables
 
 
 def test_a_failed_write_leaves_the_previous_version_and_foreign_files(spark, pairs, tmp_path):
-    (tmp_path / "notes.txt").write_text("not ours")
+    (tmp_path / "other.dat").write_text("not ours")
     table = StoredTable(spark, tmp_path)
     with pytest.raises(FileNotFoundError):
         table.read()
@@ -102,11 +106,11 @@ def test_a_failed_write_leaves_the_previous_version_and_foreign_files(spark, pai
     table.write(pairs((3, 3)))
     assert content(StoredTable(spark, tmp_path)) == [(3, 3)]
     assert [Path(path).name for path in table.superseded()] == ["v000001"]
-    assert (tmp_path / "notes.txt").exists()
+    assert (tmp_path / "other.dat").exists()
 
 
 def test_a_batch_replaces_all_rows_of_its_keys_once(spark, pairs, tmp_path):
-    table = KeyedTable(spark, tmp_path, ["key"], max_changes=2)
+    table = KeyedTable(spark, tmp_path, ["key"], max_changes=2, buckets=1)
     table.upsert(pairs((1, 1), (1, 2), (2, 1), (None, 1)), "first")
     table.upsert(pairs((1, 3), (None, 2), (None, 3)), "second")
     table.upsert(pairs((1, 4)), "third")
@@ -117,7 +121,22 @@ def test_a_batch_replaces_all_rows_of_its_keys_once(spark, pairs, tmp_path):
     assert not table.upsert(pairs((1, 9)), "second")
     assert content(table) == [(1, 4), (2, 1), (3, 1), (None, 4)]
     assert table.applied_batches() == ["first", "second", "third", "fourth"]
-    assert len(table.superseded()) == 3
+    assert len(table.superseded()) == 4
+
+
+def test_a_batch_of_one_key_reads_and_rewrites_only_its_bucket(spark, pairs, tmp_path):
+    table = KeyedTable(spark, tmp_path, ["key"], max_changes=1, buckets=4)
+    table.upsert(spark.range(20_000).selectExpr("int(id) AS key", "1 AS value"))
+    [file] = KeyedTable(spark, tmp_path, ["key"]).matching(pairs((7, 0))).inputFiles()
+
+    def add_up(rows):
+        return rows.groupBy("key").agg(F.sum("value").cast("int").alias("value"))
+
+    for _ in range(3):
+        table.merge(pairs((7, 10)), add_up)
+    assert {path.name for path in tmp_path.glob("v00000[2-9]/*/")} == {Path(file).parent.name}
+    assert [version.name for version in table.live_versions()] == ["v000006", "v000001"]
+    assert dict(content(table)) == {**dict.fromkeys(range(20_000), 1), 7: 31}
 
 
 def test_replacing_a_month_with_nothing_empties_it(spark, tmp_path):

@@ -98,6 +98,22 @@ def test_wins_and_payouts_match_whichever_arrives_first(spark, settings, tangle,
     assert_same_rows(matches, run_sql(plain_sql("stream_prize_payout_match"), inbox.folder))
 
 
+def test_exact_repeats_of_a_payout_spread_over_tasks_with_state_on_disk(spark, store, tmp_path):
+    books = Books().add(
+        "auctions", groupid=1, auctiondate="2024-01-05", bids=[{"tktno": 1, "is_prizedmember": 1}]
+    )
+    for _ in range(800):
+        books.add("payouts", groupid=1, tktno=1, payout_date="2024-01-09", debit_value=5)
+    store_class = "spark.sql.streaming.stateStore.providerClass"
+    assert spark.conf.get(store_class, None) is None
+    matches = streaming.stream_prize_payout_match(spark, store(books), folder=tmp_path)
+
+    per_task = [count for _, count in matches.groupBy("_metadata.file_name").count().collect()]
+    assert sum(per_task) == 800 and max(per_task) < 400
+    assert "RocksDBStateStoreProvider" in (tmp_path / "progress/offsets/0").read_text()
+    assert spark.conf.get(store_class, None) is None
+
+
 def test_a_job_with_an_interval_runs_until_its_query_is_stopped(spark, tangle_folder, tmp_path):
     job = threading.Thread(
         target=streaming.stream_member_balances,

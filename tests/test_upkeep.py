@@ -5,7 +5,11 @@ from datetime import date
 import pytest
 
 from rotaledger.crosscheck import plain_sql
+from rotaledger.defaults import PRINTED_ON
 from rotaledger.plans.upkeep import (
+    ledger_year_close,
+    merge_ledger_batch,
+    merge_transfer_batch,
     month_end_arrears_backfill,
     monthly_collections_refresh,
     report_batch_run,
@@ -13,8 +17,9 @@ from rotaledger.plans.upkeep import (
 from rotaledger.plans.upkeep.balances import BalanceTable
 from rotaledger.plans.upkeep.refresh import CollectionTotals
 from rotaledger.plans.upkeep.tenure import TenureHistory
+from rotaledger.plans.upkeep.year_close import LedgerArchive
 from rotaledger.sources.stored import MonthlyTable, StoredTable
-from rotaledger.sources.tables import Tables
+from rotaledger.sources.tables import FrameSource, Tables
 from tests.books import Books
 from tests.compare import assert_same_rows, by_key, run_sql, tuples
 from tests.stops import files_in, stopping_at
@@ -92,11 +97,64 @@ def test_refresh_rewrites_only_the_months_that_new_receipts_touch(spark, store,
     assert files_in(tmp_path) == files
 
 
+def test_the_same_refresh_picks_up_whatever_changed_since(spark, store, tmp_path):
+    books = Books()
+    for month in (3, 4, 5):
+        books.add("receipts", receipt_date=date(2024, month, 9), credit_value=10)
+    monthly_collections_refresh(spark, store(books), folder=tmp_path)
+    files = files_in(tmp_path)
+
+    books.rows["receipts"][0]["is_active"] = 0
+    books.add("receipts", receipt_date="2024-05-20", entered_at="2024-09-01", credit_value=5)
+    books.add("receipts", receipt_date="2024-06-01", credit_value=7)
+    refreshed = monthly_collections_refresh(spark, store(books), folder=tmp_path)
+    assert sorted(tuples(refreshed.drop("revision").toArrow())) == [
+        (date(2024, 4, 1), None, 1, 0, 10),
+        (date(2024, 5, 1), None, 2, 0, 15),
+        (date(2024, 6, 1), None, 1, 0, 7),
+    ]
+    assert files.items() <= files_in(tmp_path).items()
+    assert CollectionTotals(spark, tmp_path).months()[date(2024, 4, 1)].name == "v000001"
+
+
+@pytest.mark.parametrize("job", [merge_ledger_batch, merge_transfer_batch])
+def test_a_merge_into_a_folder_needs_a_batch_number(spark, tangle_folder, tmp_path, job):
+    with pytest.raises(ValueError, match="number of its batch"):
+        job(spark, tangle_folder, folder=tmp_path)
+
+
+def test_closing_in_steps_twice_or_after_a_stop_loses_and_doubles_nothing(
+    spark, tangle_folder, tmp_path
+):
+    def close(ledger, **options):
+        source = tangle_folder if ledger is None else FrameSource({"running_account": ledger})
+        return ledger_year_close(spark, source, folder=tmp_path, **options)
+
+    first = close(None)
+    with stopping_at("ledger/v000002"):
+        close(first, closing_date="2024-04-01")
+    twice = close(close(first, closing_date="2024-04-01"), closing_date="2024-04-01")
+    at_once = plain_sql("ledger_year_close").replace("2024-01-01", "2024-04-01")
+    assert_same_rows(twice, run_sql(at_once, tangle_folder))
+    assert_same_rows(close(None, closing_date="2024-04-01"), twice.toArrow())
+    archived = run_sql("FROM running_account WHERE transaction_date < '2024-04-01'", tangle_folder)
+    assert_same_rows(LedgerArchive(spark, tmp_path / "archive").read(), archived)
+
+
+def test_a_close_that_would_change_a_balance_is_not_published(
+    spark, tangle_folder, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("rotaledger.plans.upkeep.year_close.clamp_zero", lambda amount: amount)
+    with pytest.raises(RuntimeError, match="would change the balance"):
+        ledger_year_close(spark, tangle_folder, folder=tmp_path)
+    assert StoredTable(spark, tmp_path / "ledger").live_versions() == []
+    assert not (tmp_path / "archive").exists()
+
+
 def test_the_report_batch_finishes_only_what_is_missing_or_outdated(spark, tangle_folder, tmp_path):
     def written(**parameters) -> set[str]:
-        listing = by_key(
-            report_batch_run(spark, tangle_folder, folder=tmp_path, **parameters), "report"
-        )
+        run = report_batch_run(spark, tangle_folder, folder=tmp_path, now=PRINTED_ON, **parameters)
+        listing = by_key(run, "report")
         assert len(listing) == 4
         return {name for name, row in listing.items() if row["status"] == "written"}
 
