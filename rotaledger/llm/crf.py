@@ -1,6 +1,7 @@
 """A linear-chain conditional random field over tokens with a fixed number of indexed features."""
 
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,6 +30,7 @@ class LinearChainCrf:
         offsets: np.ndarray,
         shape: tuple[int, int],
         random: np.random.Generator,
+        ruled_out: Iterable[tuple[int, int]] = (),
         epochs: int = 5,
         batch_size: int = 64,
         rate: float = 0.3,
@@ -36,9 +38,12 @@ class LinearChainCrf:
     ) -> "LinearChainCrf":
         """Maximise the likelihood of the tags by AdaGrad. `shape` counts features and tags.
 
-        A feature seen fewer than `min_count` times is taken for noise and keeps no weight.
+        A feature seen fewer than `min_count` times is taken for noise and keeps no weight. For each
+        pair in `ruled_out`, no token with that feature can ever get that tag.
         """
         model = cls(np.zeros(shape, np.float32), np.zeros((shape[1], shape[1]), np.float32))
+        for feature, tag in ruled_out:
+            model.weights[feature, tag] = _FORBIDDEN
         # Starting the sums of squares at 1 keeps the weights of rare features small.
         weight_squares, transition_squares = np.ones(shape), np.ones_like(model.transitions)
         weight_squares[np.bincount(features.ravel(), minlength=shape[0]) < min_count] = np.inf

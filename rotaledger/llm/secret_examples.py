@@ -48,6 +48,7 @@ _SECRET_PLACES = (
     "https://deploy:{}@example.org",
     "mysql://root:{}@localhost:3306",
 )
+_SEPARATORS = (" ", " ", " ", "\n", ", ", ". ", "! ", " | ")
 _PLACEHOLDERS = ("None", "null", "true", "", "${VALUE}", "<your key>", "****", "[SECRET]", "42")
 _WORDS = """the a of to and is in that for with required expired stored never shared reset forgotten
     success strong public session manager please enter your new this was not valid information
@@ -79,6 +80,20 @@ def planted(context: str, rng: random.Random) -> Example:
     return text, spans
 
 
+def restyled(context: str, rng: random.Random) -> Example:
+    """Harmless words set as a heading, a list, a chant or a rule, which prose seldom shows.
+
+    Without these, nothing teaches the tagger that a long row of unusual tokens is no secret.
+    """
+    words = [word for word in context.split() if word.isalpha()] or _WORDS
+    signs = [sign * rng.randint(1, 4) for sign in rng.choices(string.punctuation, k=9)]
+    numbers = [_drawn(rng, string.digits, 1, 6) for _ in range(9)]
+    stock = rng.choice((words, words, words, signs, numbers, [*words[:9], *signs, *numbers]))
+    items = rng.choices(rng.choices(stock, k=rng.choice((1, 2, 20))), k=rng.randint(2, 30))
+    case = rng.choice((str.title, str.title, str.upper, str.lower))
+    return case(rng.choice(_SEPARATORS).join(items)), []
+
+
 def _secret_line(rng: random.Random) -> tuple[str, str]:
     """A template, and the secret that goes in it."""
     style = rng.random()

@@ -32,6 +32,7 @@ _CUE_REACH = 7
 
 # Each template is an attribute and the offset of the token that has it.
 _ATTRIBUTE_SIZES = {
+    "gap": 3,
     "shape": _SHAPES,
     "value": 2 * _SHAPES,
     "word": 1 << _WORD_BITS,
@@ -40,6 +41,7 @@ _ATTRIBUTE_SIZES = {
     "file": 8 * 32,
 }
 _TEMPLATES = (
+    ("gap", 0),
     *(("shape", offset) for offset in (-1, 0, 1)),
     *(("value", offset) for offset in (-1, 0)),
     *(("word", offset) for offset in (-4, -3, -2, -1, 0, 1)),
@@ -49,6 +51,8 @@ _TEMPLATES = (
 )
 _FIRST_FEATURES = arrays.offsets_of([_ATTRIBUTE_SIZES[name] + 1 for name, _ in _TEMPLATES])
 FEATURE_COUNT = int(_FIRST_FEATURES[-1])
+# The first template's feature for a token that follows white space within its line.
+AFTER_BLANK = 1
 
 
 def _character_classes() -> np.ndarray:
@@ -109,6 +113,7 @@ def token_features(texts: pa.Array) -> TokenFeatures:
     endings = _endings(data | (classes & _UPPER != 0) * np.uint8(32), starts, ends)
     has_digit = value_shapes & _DIGIT != 0
     attributes = {
+        "gap": gaps[:-1],
         "shape": shapes,
         "value": value_shapes * 2 + continues,
         "word": (endings * arrays.GOLDEN >> np.uint64(64 - _WORD_BITS)).view(np.int64),

@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from rotaledger.llm import arrays
 from rotaledger.llm.crf import LinearChainCrf
 from rotaledger.llm.frames import excerpt, whole_text, with_computed
-from rotaledger.llm.secret_examples import Example, Span, planted
-from rotaledger.llm.secret_features import FEATURE_COUNT, TokenFeatures, token_features
+from rotaledger.llm.secret_examples import Example, Span, planted, restyled
+from rotaledger.llm.secret_features import AFTER_BLANK, FEATURE_COUNT, TokenFeatures, token_features
 
 OUTSIDE, BEGIN, INSIDE = range(3)
 
@@ -62,7 +62,8 @@ def train_secret_tagger(
     """Fit the tagger to the style of a corpus, which may be empty.
 
     It sees at most `sample_size` excerpts of `excerpt_chars` characters, chosen by hash,
-    `generated` texts with planted lines, and any texts that the caller has `labelled` with spans.
+    `generated` texts with planted lines, a third as many harmless ones in unusual layouts, and any
+    texts that the caller has `labelled` with spans.
     """
     draws = docs.select(F.xxhash64("doc_id").alias("draw"), excerpt(excerpt_chars).alias("text"))
     excerpts = draws.orderBy("draw", "text").limit(sample_size).toArrow()["text"].combine_chunks()
@@ -71,13 +72,16 @@ def train_secret_tagger(
     rng = random.Random(seed)
     for number in range(generated):
         examples.append(planted(rng.choice(contexts) if number % 4 else "", rng))
+    examples.extend(restyled(rng.choice(contexts), rng) for _ in range(generated // 3))
     examples.extend(labelled)
 
     tokens = token_features(pa.array([text for text, _ in examples], pa.string()))
     tags = _tags(tokens, [spans for _, spans in examples])
     shape = (FEATURE_COUNT, INSIDE + 1)
     order = np.random.default_rng(seed)
-    return LinearChainCrf.fit(tokens.features, tags, tokens.offsets, shape, order)
+    # Each word of a secret has to earn its tag, or a slight leaning would add up over a long row.
+    ruled_out = [(AFTER_BLANK, INSIDE)]
+    return LinearChainCrf.fit(tokens.features, tags, tokens.offsets, shape, order, ruled_out)
 
 
 def scan_secrets(docs: DataFrame, tagger: LinearChainCrf, mask: str = "[SECRET]") -> DataFrame:
@@ -163,4 +167,4 @@ def _tags(tokens: TokenFeatures, spans: list[list[Span]]) -> np.ndarray:
             stop = first + tokens.starts[first:past].searchsorted(end)
             tags[begin:stop] = INSIDE
             tags[begin:stop][:1] = BEGIN
-    return tags
+    return np.where((tags == INSIDE) & (tokens.features[0] == AFTER_BLANK), BEGIN, tags)
