@@ -259,11 +259,11 @@ def _scored(
     is_rare = found < 0
     log_counts = np.append(np.log10(common["count"].to_numpy() + SMOOTHING), 0)[found]
     n_rare = arrays.item_sums(is_rare, word_offsets)
-    end_mass = masses[0]
+    known_ends = int(masses[0] > SMOOTHING)
     return [
         np.diff(offsets),
-        np.diff(word_offsets) - n_rare + int(end_mass > SMOOTHING),
-        arrays.item_sums(log_counts, word_offsets, np.float64) + np.log10(end_mass),
+        np.diff(word_offsets) - n_rare + known_ends,
+        arrays.item_sums(log_counts, word_offsets, np.float64) + known_ends * np.log10(masses[0]),
         arrays.item_sums(log_odds, offsets, np.float64),
         arrays.list_array(words.filter(is_rare), arrays.offsets_of(n_rare)),
     ]
