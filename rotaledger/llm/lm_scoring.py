@@ -29,7 +29,8 @@ SMOOTHING = 0.5
 
 _LONGEST_COMMON_WORD = 64
 _NEIGHBOUR_BUCKETS = 251
-_WORD_BLOCK_BYTES = 4 << 20
+_COUNTED_BYTES_AT_ONCE = 4 << 20
+_CODED_BYTES_AT_ONCE = 1 << 18
 _CELLS_PER_SHARD = 1 << 17
 
 # Each weight takes a damped Newton step. Its curvature is a fading count of its feature, and
@@ -104,7 +105,6 @@ def score_documents(docs: DataFrame, model: MaxentModel) -> DataFrame:
         whole_text(),
         partial(_scored, model.common, model.outcomes, model.softmax, model.factors),
         "n_tokens bigint, n_common bigint, log_counts double, log_odds double, rare array<string>",
-        _WORD_BLOCK_BYTES,
     )
     scored = materialize(scored.drop("text").withColumn("line", F.monotonically_increasing_id()))
     known = (
@@ -131,7 +131,7 @@ def score_documents(docs: DataFrame, model: MaxentModel) -> DataFrame:
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for block in blocks(batch["text"], 2 * _WORD_BLOCK_BYTES):
+        for block in blocks(batch["text"], _COUNTED_BYTES_AT_ONCE):
             counts = arrays.lower_words(batch["text"][block])[0].value_counts()
             yield pa.record_batch(counts.flatten(), ["token", "count"])
         yield pa.record_batch({"token": [maxent.END_OF_TEXT], "count": [len(batch)]})
@@ -207,7 +207,7 @@ def _summed(
     def over_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(cells, np.int64)
         for batch in batches:
-            for block in blocks(batch["codes"]):
+            for block in blocks(batch["codes"], _CODED_BYTES_AT_ONCE):
                 add(counts, batch[block])
         yield from _shards(counts)
 
@@ -255,9 +255,9 @@ def _scored(
     masses = softmax.masses[tuple(softmax.paths)]
     log_odds = softmax.log10_probabilities(factors, codes, offsets) - np.log10(masses)[codes]
 
-    found = pc.index_in(words, common["token"]).fill_null(-1).to_numpy()
-    is_rare = found < 0
-    log_counts = np.append(np.log10(common["count"].to_numpy() + SMOOTHING), 0)[found]
+    counts = _common_counts(words, common)
+    is_rare = counts == 0
+    log_counts = np.where(is_rare, 0, np.log10(counts + SMOOTHING))
     n_rare = arrays.item_sums(is_rare, word_offsets)
     known_ends = int(masses[0] > SMOOTHING)
     return [
@@ -267,3 +267,12 @@ def _scored(
         arrays.item_sums(log_odds, offsets, np.float64),
         arrays.list_array(words.filter(is_rare), arrays.offsets_of(n_rare)),
     ]
+
+
+def _common_counts(words: pa.Array, common: pa.Table) -> np.ndarray:
+    """Each word's count, or 0 unless it is common. The block's few words are the hashed side."""
+    distinct = words.dictionary_encode()
+    places = pc.index_in(common["token"], distinct.dictionary)
+    counts = np.zeros(len(distinct.dictionary), np.int64)
+    counts[places.drop_null().to_numpy()] = common["count"].filter(places.is_valid()).to_numpy()
+    return counts[distinct.indices.to_numpy()]
