@@ -5,7 +5,8 @@ and a large group of near copies would make quadratically many rows. Instead:
 
 1. Exact copies become one weighted *point*, which is list-decoded to its filters (`cap_filters`).
 2. A point's *home* is the most crowded filter it passes, so a cluster has one home or a few.
-   The join on filters pairs homes, each pair once.
+   The join on filters pairs homes, each pair once. Homes too far apart for any of their points to
+   link are dropped on one cosine, so a chance visitor costs a large cluster nothing.
 3. The points of paired homes are verified in bounded tiles, by matrix products in double
    precision that return counts and a spanning forest, never pairs.
 
@@ -14,7 +15,7 @@ the triangle inequality, so a tight cluster of any size costs linear work.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -31,11 +32,13 @@ from rotaledger.session import allow_hot_key_splits, short_lived_shuffles
 from rotaledger.sources.folders import materialize, materialized
 
 _VECTORS_AT_ONCE = 128
-# Keeps rounding from letting a pair at the very threshold into one core.
-_CORE_MARGIN = 1e-9
+# Leaves every pair near the threshold to the exact check, whatever the rounding of angles.
+_ANGLE_MARGIN = 1e-6
 
 _IS_USABLE = """forall(embedding, x -> x IS NOT NULL AND abs(x) < double('Infinity'))
     AND exists(embedding, x -> x != 0)"""
+# 128 bits stand for a vector where it is only looked up.
+_DIGEST = "struct(xxhash64(1, embedding) AS high, xxhash64(2, embedding) AS low)"
 
 
 def near_duplicate_groups(
@@ -67,14 +70,16 @@ def near_duplicate_groups(
             .withColumn("point", F.monotonically_increasing_id())
         )
         filters = _tuned_filters(points, min_cosine, recall, seed)
-        with materialized(_shared_filters(points, filters)) as shared:
-            placed = materialize(_placed(points, shared, min_cosine))
-            verified = _verified_links(placed, shared, min_cosine, tile_size)
-            links = materialize(_core_links(placed).unionByName(verified))
-        groups = _point_groups(points, links)
-
+        with materialized(_decoded(points, filters)) as decoded:
+            shared = materialize(_shared_filters(decoded))
+        placed = materialize(_placed(points, shared, min_cosine))
+        neighbours = _neighbouring_homes(placed, shared, min_cosine)
+        verified = _verified_links(placed, neighbours, min_cosine, tile_size)
+        groups = _point_groups(points, materialize(_core_links(placed).unionByName(verified)))
+
+    named = rows.selectExpr("vec_id", f"if({_IS_USABLE}, {_DIGEST}, NULL) AS digest")
     component_id = F.coalesce("component_id", "vec_id")
-    return lookup(rows, groups, ["embedding"]).select(
+    return lookup(named, groups, ["digest"]).select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component_id.alias("component_id"),
@@ -89,25 +94,30 @@ def _tuned_filters(points: DataFrame, min_cosine: float, recall: float, seed: in
     return CapFilters.tuned(count or 0, longest or 0, min_cosine, recall, seed)
 
 
-def _shared_filters(points: DataFrame, filters: CapFilters) -> DataFrame:
-    """Each `point` with each `filter` that others pass too, and that filter's `crowd`."""
+def _decoded(points: DataFrame, filters: CapFilters) -> DataFrame:
+    """Each `point` with the list of `filters` that it passes."""
     fitting = points.where(F.size("embedding") <= filters.width)
     decode = partial(_passed_filters, filters)
     decoded = with_computed(fitting, F.col("embedding"), decode, "filters array<bigint>")
+    return decoded.select("point", "filters")
+
+
+def _shared_filters(decoded: DataFrame) -> DataFrame:
+    """Each `point` with each `filter` that others pass too, and that filter's `crowd`."""
     passes = decoded.select("point", F.explode("filters").alias("filter"))
     crowds = passes.groupBy("filter").agg(F.count("*").alias("crowd")).where("crowd > 1")
     return lookup(passes, crowds, ["filter"], "inner")
 
 
 def _placed(points: DataFrame, shared: DataFrame, min_cosine: float) -> DataFrame:
-    """The points that share a filter, with their `home`, its `pivot`, and `in_core`."""
+    """The points that share a filter, with their `home`, `angle` to its `pivot`, and `in_core`."""
     homes = shared.groupBy("point").agg(F.expr("max(struct(crowd, filter)).filter AS home"))
     pivots = homes.groupBy("home").agg(F.min("point").alias("point")).join(points, "point")
     pivots = pivots.selectExpr("home", "point AS pivot", "embedding AS centre")
     members = lookup(points.join(homes, "point"), pivots, ["home"], "inner")
-    measured = with_computed(members, F.struct("embedding", "centre"), _cosines, "cosine double")
-    in_core = F.col("cosine") >= math.sqrt((1 + min_cosine) / 2) + _CORE_MARGIN
-    return measured.withColumn("in_core", in_core).drop("first_id", "centre", "cosine")
+    measured = with_computed(members, F.struct("embedding", "centre"), _angles, "angle double")
+    in_core = F.col("angle") <= math.acos(min_cosine) / 2 - _ANGLE_MARGIN
+    return measured.withColumn("in_core", in_core).drop("first_id", "centre")
 
 
 def _core_links(placed: DataFrame) -> DataFrame:
@@ -117,21 +127,30 @@ def _core_links(placed: DataFrame) -> DataFrame:
     return linked.selectExpr("point", "vectors - copies AS links", "pivot AS relative")
 
 
+def _neighbouring_homes(placed: DataFrame, shared: DataFrame, min_cosine: float) -> DataFrame:
+    """Pairs (`home`, `other_home`) that share a filter and lie close enough to hold a link."""
+    visits = shared.join(placed, "point").select("filter", "home").distinct()
+    met = visits.join(visits.toDF("filter", "other_home"), "filter").where("home < other_home")
+    balls = placed.groupBy("home").agg(
+        F.min_by("embedding", "point").alias("centre"), F.max("angle").alias("radius")
+    )
+    pairs = _on_both_sides(met.select("home", "other_home").distinct(), balls, ["home"])
+    measured = with_computed(pairs, F.struct("centre", "other_centre"), _angles, "angle double")
+    gap = F.col("angle") - F.col("radius") - F.col("other_radius")
+    close = measured.where(gap <= math.acos(min_cosine) + _ANGLE_MARGIN)
+    with_fringe = placed.where("NOT in_core").selectExpr("home", "home AS other_home").distinct()
+    return close.select("home", "other_home").union(with_fringe)
+
+
 def _verified_links(
-    placed: DataFrame, shared: DataFrame, min_cosine: float, tile_size: int
+    placed: DataFrame, neighbours: DataFrame, min_cosine: float, tile_size: int
 ) -> DataFrame:
     """Rows of a `point`, a part of its `links`, and a `relative` that these links reach."""
-    visits = shared.join(placed, "point").select("filter", "home").distinct()
-    home_pairs = visits.join(visits.toDF("filter", "other_home"), "filter")
     cell_pairs = (
-        home_pairs.where("home <= other_home")
-        .select("home", "other_home")
-        .distinct()
-        .selectExpr("*", "explode(array(false, true)) AS in_core")
+        neighbours.selectExpr("*", "explode(array(false, true)) AS in_core")
         .selectExpr("*", "explode(array(false, true)) AS other_in_core")
         .where("home < other_home OR NOT in_core")
     )
-
     cell = ["home", "in_core"]
     sizes = placed.groupBy(*cell).agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
     tiles = (
@@ -139,21 +158,26 @@ def _verified_links(
         .groupBy(*cell, F.pmod(F.xxhash64("point"), "tiles").alias("tile"))
         .agg(F.collect_list(F.struct("point", "copies", "embedding")).alias("members"))
     )
-    other_tiles = tiles.toDF(*(f"other_{name}" for name in tiles.columns))
+    # Tiles are paired by number first, so that the vectors of a large home never meet in one task.
+    numbers = sizes.selectExpr(*cell, "explode(sequence(0, tiles - 1)) AS tile")
     same_cell = "home = other_home AND in_core = other_in_core"
-    tile_pairs = (
-        cell_pairs.join(tiles, cell)
-        .join(other_tiles, ["other_home", "other_in_core"])
-        .where(f"NOT ({same_cell}) OR tile <= other_tile")
-        .repartition("home", "tile", "other_home", "other_tile")
-        .selectExpr("members", "other_members", f"{same_cell} AND tile = other_tile AS is_same")
+    due = _on_both_sides(cell_pairs, numbers, cell).where(f"NOT ({same_cell}) OR tile <= other_tile")
+    tile_pairs = _on_both_sides(due, tiles, [*cell, "tile"]).selectExpr(
+        "members", "other_members", f"{same_cell} AND tile = other_tile AS is_same"
     )
     verify = partial(_verify, min_cosine=min_cosine)
     return tile_pairs.mapInArrow(verify, "point bigint, links bigint, relative bigint")
 
 
+def _on_both_sides(pairs: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join facts to both ends of pairs; the columns of the second end begin with `other_`."""
+    others = facts.toDF(*(f"other_{name}" for name in facts.columns))
+    with_first = lookup(pairs, facts, keys, "inner")
+    return lookup(with_first, others, [f"other_{key}" for key in keys], "inner")
+
+
 def _point_groups(points: DataFrame, links: DataFrame) -> DataFrame:
-    """Each point's `embedding`, with the `n_links` and `component_id` of its vectors."""
+    """Each point's `digest`, with the `n_links` and `component_id` of its vectors."""
     components = connected_components(links, "point", "relative").withColumnRenamed("node", "point")
     totals = links.groupBy("point").agg(F.sum("links").alias("links"))
     labelled = (
@@ -163,7 +187,7 @@ def _point_groups(points: DataFrame, links: DataFrame) -> DataFrame:
     )
     lowest = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
     return lookup(labelled, lowest, ["component"], "inner").selectExpr(
-        "embedding", "copies - 1 + coalesce(links, 0) AS n_links", "component_id"
+        f"{_DIGEST} AS digest", "copies - 1 + coalesce(links, 0) AS n_links", "component_id"
     )
 
 
@@ -188,9 +212,10 @@ def _passed_filters(filters: CapFilters, vectors: pa.Array) -> list[pa.Array]:
     return [pa.concat_arrays(lists)]
 
 
-def _cosines(pairs: pa.StructArray) -> list[np.ndarray]:
+def _angles(pairs: pa.StructArray) -> list[np.ndarray]:
     (one, one_norms), (other, other_norms) = map(_matrix, pairs.flatten())
-    return [np.einsum("ij,ij->i", one, other) / (one_norms * other_norms)]
+    cosines = np.einsum("ij,ij->i", one, other) / (one_norms * other_norms)
+    return [np.arccos(np.clip(cosines, -1, 1))]
 
 
 def _verify(batches: Iterator[pa.RecordBatch], min_cosine: float) -> Iterator[pa.RecordBatch]:
