@@ -11,7 +11,7 @@ from rotaledger.crosscheck import plain_sql
 from rotaledger.plans.shop import product_code_migration
 from rotaledger.plans.shop.catalog import CODE_COLUMNS
 from rotaledger.plans.shop.extensions import Appended, ExtensionTable
-from rotaledger.plans.shop.permissions import STAFF_RIGHTS
+from rotaledger.plans.shop.permissions import STAFF_RIGHTS, modify_rights
 from rotaledger.plans.shop.settings import SettingsStore
 from rotaledger.sources.schemas import summary_rows
 from rotaledger.sources.stored import StoredTable
@@ -24,19 +24,19 @@ def test_settings_and_replies_do_not_depend_on_arrival_order_or_stops(
     spark, tangle_folder, tmp_path
 ):
     requests = Tables(spark, tangle_folder).requests
-    shop = SettingsStore(spark, tmp_path)
-    shop.save(requests.where("hour(requested_at) >= 3"), STAFF_RIGHTS)
+    shop, granted = SettingsStore(spark, tmp_path), modify_rights(spark, STAFF_RIGHTS)
+    shop.save(requests.where("hour(requested_at) >= 3"), granted)
     older = requests.where("hour(requested_at) <= 3")
     with stopping_at("replies/v"):
-        shop.save(older, STAFF_RIGHTS)
-    shop.save(older, STAFF_RIGHTS)
+        shop.save(older, granted)
+    shop.save(older, granted)
 
     assert_same_rows(shop.read(), run_sql(plain_sql("admin_settings_save"), tangle_folder))
     saves = f"""SELECT request_id, allowed FROM ({plain_sql("save_requests")})
                 WHERE setting_group IS NOT NULL"""
     replies = shop.replies.read().selectExpr("request_id", "success IS NOT NULL AS allowed")
     assert_same_rows(replies, run_sql(saves, tangle_folder))
-    parts = Path(shop.replies.live_versions()[0].path).glob("*.json")
+    parts = Path(shop.replies.live_versions()[0].path).rglob("*.json")
     shapes = {tuple(json.loads(line)) for part in parts for line in part.read_text().splitlines()}
     assert shapes == {("request_id", "success"), ("request_id", "error")}
 
