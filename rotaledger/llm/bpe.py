@@ -9,6 +9,7 @@ import os
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +19,8 @@ from rotaledger.llm.merge_replay import Vocabulary
 
 MULTILINGUAL = "byte_bpe_multi_50k"
 
-# A larger shard shares more words and merges, and needs about twenty times its size in memory.
-SHARD_BYTES = 8 << 20
+# A larger shard shares more words and merges, and needs up to forty times its size in memory.
+SHARD_BYTES = 4 << 20
 
 
 def load_vocabulary(version: str = MULTILINGUAL, folder: str | None = None) -> Vocabulary:
@@ -61,3 +62,14 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
     ids = F.coalesce("token_ids", F.array().cast("array<int>"))
     return with_computed(encoded, ids, lambda lists: [vocabulary.decode(lists)], "decoded binary")
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """`encode` and then `decode`, with one Python worker per task instead of two."""
+
+    def there_and_back(texts: pa.Array) -> list[pa.Array]:
+        ids = list_array(*vocabulary.encode(texts))
+        return [ids, vocabulary.decode(ids)]
+
+    columns = "token_ids array<int>, decoded binary"
+    return with_computed(docs, whole_text(), there_and_back, columns, SHARD_BYTES)

@@ -70,9 +70,8 @@ def document_languages(spark: SparkSession, source: Source) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, source: Source) -> DataFrame:
     """Every document's token count, with digests of its ids and of what they decode to."""
-    vocabulary = bpe.load_vocabulary()
-    encoded = bpe.encode(read_table(spark, source, "documents"), vocabulary)
-    return bpe.decode(encoded, vocabulary).select(
+    docs = read_table(spark, source, "documents")
+    return bpe.round_trip(docs, bpe.load_vocabulary()).select(
         "doc_id",
         _count("token_ids").alias("n_tokens"),
         _sha256(_joined(F.col("token_ids"))).alias("ids_sha256"),
