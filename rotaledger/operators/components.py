@@ -6,6 +6,8 @@ shrinks by a constant factor per pass whatever its diameter, and a hub costs onl
 and a splittable join.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,14 +20,29 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
 
     Links have no direction. Those with a null end or two equal ends are ignored.
     """
+    merges, _ = contracted(links, left, right)
+    return components_after(merges)
+
+
+def contracted(
+    links: DataFrame, left: str, right: str, max_links: int = 0
+) -> tuple[list[DataFrame], DataFrame]:
+    """Contract a graph, at least once, until at most `max_links` links are left.
+
+    Gives the merges (`node`, `label`) of each pass, and the remaining links (`low`, `high`).
+    """
     edges = materialize(_distinct_edges(links, left, right))
     merges = []
-    while not merges or not edges.isEmpty():
+    while not merges or edges.count() > max_links:
         merges.append(_merge_targets(edges, seed=len(merges)))
         edges = materialize(_contract(edges, merges[-1]))
+    return merges, edges
+
 
-    labels = merges.pop()
-    for earlier in reversed(merges):
+def components_after(merges: Sequence[DataFrame]) -> DataFrame:
+    """The result of `connected_components`, given passes of merges that left no link."""
+    labels = merges[-1]
+    for earlier in reversed(merges[:-1]):
         onward = labels.selectExpr("node AS label", "label AS later_label")
         labels = lookup(earlier, onward, ["label"]).selectExpr(
             "node", "coalesce(later_label, label) AS label"
