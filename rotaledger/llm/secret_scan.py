@@ -40,6 +40,8 @@ PATTERNS = {
 TAGGED = "tagged"
 KINDS = (*PATTERNS, TAGGED)
 
+_DRAWS = 1 << 52
+
 
 class _Finding(NamedTuple):
     """A span, in the order in which spans are reported. The secret is its part from `hidden` on."""
@@ -65,9 +67,7 @@ def train_secret_tagger(
     `generated` texts with planted lines, a third as many harmless ones in unusual layouts, and any
     texts that the caller has `labelled` with spans.
     """
-    draws = docs.select(F.xxhash64("doc_id").alias("draw"), excerpt(excerpt_chars).alias("text"))
-    excerpts = draws.orderBy("draw", "text").limit(sample_size).toArrow()["text"].combine_chunks()
-    examples = _trusted(excerpts)
+    examples = _trusted(_excerpts(docs, sample_size, excerpt_chars))
     contexts = [text for text, spans in examples if not spans] or [""]
     rng = random.Random(seed)
     for number in range(generated):
@@ -151,6 +151,14 @@ def _redacted(text: str, findings: list[_Finding], mask: str) -> str:
     return mask.join(kept_parts())
 
 
+def _excerpts(docs: DataFrame, size: int, chars: int) -> pa.Array:
+    """Excerpts of the documents of lowest hash. Only about twice `size` of them are ever ranked."""
+    draws = docs.select("text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(_DRAWS)).alias("draw"))
+    contenders = draws.where(F.col("draw") < 2 * size / max(docs.count(), 1) * _DRAWS)
+    ranked = contenders.select("draw", excerpt(chars).alias("text")).orderBy("draw", "text")
+    return ranked.limit(size).toArrow()["text"].combine_chunks()
+
+
 def _trusted(excerpts: pa.Array) -> list[Example]:
     """Excerpts labelled by the patterns, less those with a random value they do not explain."""
     spans = [[(found.hidden, found.end) for found in own] for own in _pattern_findings(excerpts)]
