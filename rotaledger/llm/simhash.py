@@ -67,9 +67,10 @@ def drop_near_duplicates(
     """
     key = spare_name(docs, "key")
     groups = _groups(docs, shingle_words, max_distance, segments)
-    keepers = groups.where("key = keeper").select(F.col("key").alias(key))
-    kept = docs.withColumn(key, row_key()).join(keepers, key, "left_semi")
-    return kept.dropDuplicates([key]).drop(key)
+    # With a flat key, dropping repeated rows and the join share one shuffle of the texts.
+    keepers = groups.where("key = keeper").select(F.col("key").cast("string").alias(key)).distinct()
+    distinct = docs.withColumn(key, row_key().cast("string")).dropDuplicates([key])
+    return distinct.join(keepers, key, "left_semi").drop(key)
 
 
 def fingerprint_links(prints: DataFrame, max_distance: int = 2, segments: int = 8) -> DataFrame:
