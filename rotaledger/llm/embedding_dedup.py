@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 
 from rotaledger.llm import arrays
 from rotaledger.llm.cap_filters import CapFilters
+from rotaledger.llm.components import connected_components
 from rotaledger.llm.frames import with_computed
-from rotaledger.operators.components import connected_components
 from rotaledger.operators.joins import lookup
 from rotaledger.session import allow_hot_key_splits, short_lived_shuffles
 from rotaledger.sources.folders import materialize, materialized

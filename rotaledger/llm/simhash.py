@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rotaledger.llm import arrays
+from rotaledger.llm.components import connected_components
 from rotaledger.llm.frames import map_whole_groups, row_key, spare_name, whole_text, with_computed
-from rotaledger.operators.components import connected_components
 from rotaledger.operators.joins import lookup
 from rotaledger.session import allow_hot_key_splits
 from rotaledger.sources.folders import materialize
