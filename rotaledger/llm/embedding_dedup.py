@@ -153,10 +153,13 @@ def _verified_links(
     )
     cell = ["home", "in_core"]
     sizes = placed.groupBy(*cell).agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
+    # Grouped by separate columns, all tiles of a home would be filled in the task that joined it.
+    address = F.struct(*cell, F.pmod(F.xxhash64("point"), "tiles").alias("tile"))
     tiles = (
         lookup(placed, sizes, cell, "inner")
-        .groupBy(*cell, F.pmod(F.xxhash64("point"), "tiles").alias("tile"))
+        .groupBy(address.alias("address"))
         .agg(F.collect_list(F.struct("point", "copies", "embedding")).alias("members"))
+        .select("address.*", "members")
     )
     # Tiles are paired by number first, so that the vectors of a large home never meet in one task.
     numbers = sizes.selectExpr(*cell, "explode(sequence(0, tiles - 1)) AS tile")
