@@ -66,6 +66,11 @@ class CapFilters:
         """The length to which vectors are padded with zeros."""
         return self.rotations.shape[1]
 
+    @property
+    def usual_passes(self) -> int:
+        """How many filters a vector passes on average."""
+        return len(self.rotations) * _PASSED_PER_CODE
+
     def decode(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Every filter that each unit vector passes, as vector numbers in order and filter numbers.
 

@@ -4,6 +4,7 @@ Close vectors share many filters, so joining vector to vector would meet each pa
 and a large group of near copies would make quadratically many rows. Instead:
 
 1. Exact copies become one weighted *point*, which is list-decoded to its filters (`cap_filters`).
+   Only the filters that another point passes too are kept (`filter_join`).
 2. A point's *home* is the most crowded filter it passes, so a cluster has one home or a few.
    The join on filters pairs homes, each pair once. Homes too far apart for any of their points to
    link are dropped on one cosine, so a chance visitor costs a large cluster nothing.
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 from rotaledger.llm import arrays
 from rotaledger.llm.cap_filters import CapFilters
 from rotaledger.llm.components import connected_components
+from rotaledger.llm.filter_join import shared_passes
 from rotaledger.llm.frames import with_computed
 from rotaledger.operators.joins import lookup
 from rotaledger.session import allow_hot_key_splits, short_lived_shuffles
@@ -67,11 +69,11 @@ def near_duplicate_groups(
             rows.where(_IS_USABLE)
             .groupBy("embedding")
             .agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
-            .withColumn("point", F.monotonically_increasing_id())
+            .withColumns({"point": F.monotonically_increasing_id(), "digest": F.expr(_DIGEST)})
         )
-        filters = _tuned_filters(points, min_cosine, recall, seed)
-        with materialized(_decoded(points, filters)) as decoded:
-            shared = materialize(_shared_filters(decoded))
+        with materialized(_shared_filters(points, min_cosine, recall, seed)) as passes:
+            crowds = passes.groupBy("filter").agg(F.count("*").alias("crowd"))
+            shared = materialize(lookup(passes, crowds, ["filter"], "inner"))
         placed = materialize(_placed(points, shared, min_cosine))
         neighbours = _neighbouring_homes(placed, shared, min_cosine)
         verified = _verified_links(placed, neighbours, min_cosine, tile_size)
@@ -87,26 +89,16 @@ def near_duplicate_groups(
     )
 
 
-def _tuned_filters(points: DataFrame, min_cosine: float, recall: float, seed: int) -> CapFilters:
-    """Filters for the points that have another of their length."""
-    lengths = points.groupBy(F.size("embedding").alias("length")).count().where("count > 1")
-    count, longest = lengths.agg(F.sum("count"), F.max("length")).first()
-    return CapFilters.tuned(count or 0, longest or 0, min_cosine, recall, seed)
-
-
-def _decoded(points: DataFrame, filters: CapFilters) -> DataFrame:
-    """Each `point` with the list of `filters` that it passes."""
-    fitting = points.where(F.size("embedding") <= filters.width)
-    decode = partial(_passed_filters, filters)
-    decoded = with_computed(fitting, F.col("embedding"), decode, "filters array<bigint>")
-    return decoded.select("point", "filters")
+def _shared_filters(points: DataFrame, min_cosine: float, recall: float, seed: int) -> DataFrame:
+    """Each `point` with each `filter` that others pass too.
 
-
-def _shared_filters(decoded: DataFrame) -> DataFrame:
-    """Each `point` with each `filter` that others pass too, and that filter's `crowd`."""
-    passes = decoded.select("point", F.explode("filters").alias("filter"))
-    crowds = passes.groupBy("filter").agg(F.count("*").alias("crowd")).where("crowd > 1")
-    return lookup(passes, crowds, ["filter"], "inner")
+    The filters are tuned for the points that have another of their length.
+    """
+    lengths = points.groupBy(F.size("embedding").alias("length")).count().where("count > 1")
+    count, longest = lengths.agg(F.sum("count"), F.max("length")).fillna(0).first()
+    filters = CapFilters.tuned(count, longest, min_cosine, recall, seed)
+    fitting = points.where(F.size("embedding") <= filters.width).select("point", "embedding")
+    return shared_passes(fitting, partial(_passes, filters), count * filters.usual_passes)
 
 
 def _placed(points: DataFrame, shared: DataFrame, min_cosine: float) -> DataFrame:
@@ -190,7 +182,7 @@ def _point_groups(points: DataFrame, links: DataFrame) -> DataFrame:
     )
     lowest = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
     return lookup(labelled, lowest, ["component"], "inner").selectExpr(
-        f"{_DIGEST} AS digest", "copies - 1 + coalesce(links, 0) AS n_links", "component_id"
+        "digest", "copies - 1 + coalesce(links, 0) AS n_links", "component_id"
     )
 
 
@@ -203,16 +195,17 @@ def _matrix(vectors: pa.Array, width: int = 0) -> tuple[np.ndarray, np.ndarray]:
     return rows, np.linalg.norm(rows, axis=1)
 
 
-def _passed_filters(filters: CapFilters, vectors: pa.Array) -> list[pa.Array]:
-    lists = []
-    for start in range(0, len(vectors), _VECTORS_AT_ONCE):
-        block = vectors[start : start + _VECTORS_AT_ONCE]
-        rows, norms = _matrix(block, filters.width)
+def _passes(filters: CapFilters, points: pa.RecordBatch) -> np.ndarray:
+    """Two rows, of filters and of the points that pass them."""
+    passes = []
+    for start in range(0, len(points), _VECTORS_AT_ONCE):
+        point, vectors = points[start : start + _VECTORS_AT_ONCE].columns
+        rows, norms = _matrix(vectors, filters.width)
         vector, numbers = filters.decode(rows / norms[:, None])
         # Vectors of different lengths get different filters.
-        numbers = numbers * (filters.width + 1) + block.value_lengths().to_numpy()[vector]
-        lists.append(arrays.list_array(numbers, vector.searchsorted(np.arange(len(block) + 1))))
-    return [pa.concat_arrays(lists)]
+        numbers = numbers * (filters.width + 1) + vectors.value_lengths().to_numpy()[vector]
+        passes.append([numbers, point.to_numpy()[vector]])
+    return np.hstack(passes)
 
 
 def _angles(pairs: pa.StructArray) -> list[np.ndarray]:
