@@ -6,10 +6,12 @@ very few links. So it stops once the links are counted to fit a task, which then
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from rotaledger.llm.arrays import spanning_links
+from rotaledger.llm.arrays import lowest_relatives
+from rotaledger.llm.frames import materialize_compactly
 from rotaledger.operators.components import components_after, contracted
 
 TASK_LINKS = 1 << 19
@@ -22,12 +24,17 @@ def connected_components(
 
     No task holds more than `task_links` links, and the result does not depend on that bound.
     """
-    merges, remainder = contracted(links, left, right, task_links)
+    distinct = links.where(f"{left} != {right}").select(left, right).distinct()
+    merges, remainder = [], materialize_compactly(distinct)
+    if remainder.count() > task_links:
+        merges, remainder = contracted(remainder, left, right, task_links)
     last = remainder.coalesce(1).mapInArrow(_merge_all, "node bigint, label bigint")
     return components_after([*merges, last])
 
 
 def _merge_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if parts := list(batches):
-        ends = (column.to_numpy() for column in pa.concat_batches(parts).columns)
-        yield pa.record_batch(list(spanning_links(*ends)), ["node", "label"])
+        links = [column.to_numpy() for column in pa.concat_batches(parts).columns]
+        nodes, ends = np.unique(links, return_inverse=True)
+        labels = nodes[lowest_relatives(len(nodes), ends.reshape(2, -1))]
+        yield pa.record_batch({"node": nodes, "label": labels})

@@ -17,10 +17,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rotaledger.llm import arrays, templates
-from rotaledger.llm.frames import blocks, row_key, spare_name, whole_text, with_computed
+from rotaledger.llm.frames import (
+    blocks,
+    materialize_compactly,
+    row_key,
+    spare_name,
+    whole_text,
+    with_computed,
+)
 from rotaledger.llm.templates import Template, Tokenizer
 from rotaledger.session import allow_hot_key_splits
-from rotaledger.sources.folders import materialize
 
 _BITMAP_WORDS = 1 << 20
 
@@ -59,7 +65,7 @@ def find_leaks(
     kinds = _word_kinds(items, tokenize)
 
     of_items = partial(_item_windows, tokenize, kinds, range(shortest_item, window + 1))
-    item_windows = materialize(
+    item_windows = materialize_compactly(
         with_computed(items, F.col("text"), of_items, _WINDOWS)
         .select("item_id", F.xxhash64("text").alias("item"), "n_tokens", F.inline("windows"))
         .drop("start", "end")
@@ -73,7 +79,7 @@ def find_leaks(
 
     key = spare_name(docs, "key")
     leak = F.struct("item_id", "matched_tokens", "coverage", "changed_slots", "start", "end")
-    leaks = materialize(
+    leaks = materialize_compactly(
         _matches(hits, max_conflicts)
         .where((F.col("matched_tokens") >= min_tokens) | (F.col("coverage") >= min_coverage))
         .groupBy(F.col("key").alias(key))

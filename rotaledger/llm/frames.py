@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from rotaledger.llm.arrays import block_slices, changes, offsets_of
+from rotaledger.sources.folders import materialize
 
 # Text that a task turns into arrays at a time. Its memory follows this, or the longest text.
 BLOCK_BYTES = 1 << 20
@@ -53,6 +54,14 @@ def spare_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def materialize_compactly(rows: DataFrame) -> DataFrame:
+    """`materialize` for rows that weigh far less than the corpus, in at most one file per core.
+
+    Shuffles are sized for the corpus, so each of their partitions would leave a tiny file.
+    """
+    return materialize(rows.repartition(rows.sparkSession.sparkContext.defaultParallelism))
+
+
 def blocks(values: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[slice]:
     """Cut texts, binary values or lists into blocks of at most `limit` bytes or elements.
 

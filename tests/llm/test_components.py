@@ -20,3 +20,14 @@ def test_components_match_brute_force(spark, task_links):
     lowest = lowest_reached(150, lambda a, b: (min(a, b), max(a, b)) in links)
     expected = sorted({(node, lowest[node]) for link in links for node in link})
     assert sorted((row["node"], row["component"]) for row in found) == expected
+
+
+@pytest.mark.parametrize("task_links", [0, TASK_LINKS])
+def test_loops_nulls_and_repeats_add_nothing(spark, task_links):
+    links = [(2, 1), (1, 2), (1, 2), (3, 3), (4, None), (None, None)]
+    given = spark.createDataFrame(pa.table(list(zip(*links)), ["one", "other"]))
+    found = rows(connected_components(given, "one", "other", task_links))
+    assert sorted((row["node"], row["component"], row["size"]) for row in found) == [
+        (1, 1, 2),
+        (2, 1, 2),
+    ]
