@@ -30,8 +30,9 @@ from rotaledger.session import allow_hot_key_splits
 
 _BITMAP_WORDS = 1 << 20
 
-_WINDOWS = """n_tokens int,
-    windows array<struct<window: bigint, place: int, start: int, end: int, slots: array<bigint>>>"""
+_WINDOWS = """n_tokens int, windows array<struct<
+    window: bigint, place: int, start: int, end: int, slots: array<bigint>, numeric: array<boolean>
+>>"""
 
 
 def find_leaks(
@@ -52,6 +53,10 @@ def find_leaks(
     `matched_tokens`, `coverage`, `changed_slots` (0 for a plain copy), and the `start` and `end`
     of the matches in code points. Case, punctuation and spacing never matter.
 
+    So that a table of figures does not pass for any other, an alignment with changed slots needs
+    wording: half a window of plain words anywhere in it, or else `min_coverage` of the item with
+    a third of the tokens being words, names or units as the item has them.
+
     An item shorter than a window must match whole, and one of fewer than `shortest_item` tokens is
     ignored. Copies of an item appear under their lowest id. Null and empty texts are clean, as is
     every text if there are no items. Every row stays, repeated or not, with its other columns;
@@ -75,12 +80,13 @@ def find_leaks(
     of_docs = partial(_likely_windows, tokenize, kinds, {window, *lengths}, _bitmap(item_windows))
     doc_windows = with_computed(docs.select("doc_id", "text"), whole_text(), of_docs, _WINDOWS)
     doc_windows = doc_windows.select(row_key().alias("key"), "windows")
-    hits = doc_windows.select("key", F.inline("windows")).join(item_windows, "window")
+    doc_windows = doc_windows.select("key", F.inline("windows")).drop("numeric")
+    hits = doc_windows.join(item_windows, "window")
 
     key = spare_name(docs, "key")
     leak = F.struct("item_id", "matched_tokens", "coverage", "changed_slots", "start", "end")
     leaks = materialize_compactly(
-        _matches(hits, max_conflicts)
+        _matches(hits, min_coverage, max_conflicts)
         .where((F.col("matched_tokens") >= min_tokens) | (F.col("coverage") >= min_coverage))
         .groupBy(F.col("key").alias(key))
         .agg(F.sort_array(F.collect_list(leak)).alias("leaks"))
@@ -91,7 +97,7 @@ def find_leaks(
     )
 
 
-def _matches(hits: DataFrame, max_conflicts: float) -> DataFrame:
+def _matches(hits: DataFrame, min_coverage: float, max_conflicts: float) -> DataFrame:
     """Per document and item, what its consistent alignments cover."""
     pair = ["key", "item", "item_id", "n_tokens"]
     windows = hits.selectExpr(
@@ -102,16 +108,25 @@ def _matches(hits: DataFrame, max_conflicts: float) -> DataFrame:
         "slots = item_slots AS is_unchanged",
         "sequence(item_place, item_place + size(slots) - 1) AS tokens",
         "filter(arrays_zip(item_slots, slots), slot -> slot.item_slots != 0) AS fillings",
+        "size(slots) AS width",
+        "transform(slots, (slot, i) -> if(slot = 0, item_place + i, NULL)) AS words",
+        """transform(slots, (slot, i) ->
+            if(slot = item_slots[i] AND NOT numeric[i], item_place + i, NULL)) AS wording""",
     )
     alignments = windows.groupBy(*pair, "shift").agg(
         F.expr("array_distinct(flatten(collect_set(tokens))) AS tokens"),
         F.expr("flatten(collect_set(tokens) FILTER (WHERE is_unchanged)) AS unchanged_tokens"),
         F.expr("array_distinct(flatten(collect_set(fillings))) AS fillings"),
+        F.expr("size(array_compact(array_distinct(flatten(collect_set(words))))) AS words"),
+        F.expr("size(array_compact(array_distinct(flatten(collect_set(wording))))) AS wording"),
+        F.max("width").alias("width"),
         F.min("start").alias("start"),
         F.max("end").alias("end"),
     )
     values = F.size(F.array_distinct("fillings.item_slots"))
-    is_consistent = F.size("fillings") - values <= max_conflicts * values
+    is_whole = F.size("tokens") / F.col("n_tokens") >= min_coverage
+    is_worded = F.expr("2 * words >= width") | (is_whole & F.expr("3 * wording >= size(tokens)"))
+    is_consistent = is_worded & (F.size("fillings") - values <= max_conflicts * values)
     changed = F.expr("size(filter(fillings, slot -> slot.slots != slot.item_slots))")
     accepted = alignments.withColumns(
         {
@@ -167,8 +182,9 @@ def _item_windows(
     fitting = np.repeat(np.minimum(sizes, max(lengths)), sizes)
     chosen = {}
     for length in lengths:
-        hashes = template.window_hashes(length).view(np.int64)
-        chosen[length] = hashes, np.flatnonzero(fitting[: len(hashes)] == length)
+        firsts, hashes = template.windows(length)
+        fits = fitting[firsts] == length
+        chosen[length] = firsts[fits], hashes[fits]
     return _described(template, chosen)
 
 
@@ -179,9 +195,9 @@ def _likely_windows(
     template = Template.of(tokenize(texts), kinds)
     chosen = {}
     for length in lengths:
-        hashes = template.window_hashes(length).view(np.int64)
-        bits = bitmap.take(hashes >> 6 & _BITMAP_WORDS - 1) >> (hashes & 63) & 1
-        chosen[length] = hashes, np.flatnonzero(bits)
+        firsts, hashes = template.windows(length)
+        likely = np.flatnonzero(bitmap.take(hashes >> 6 & _BITMAP_WORDS - 1) >> (hashes & 63) & 1)
+        chosen[length] = firsts[likely], hashes[likely]
     return _described(template, chosen)
 
 
@@ -189,16 +205,17 @@ def _described(template: Template, chosen: dict[int, tuple[np.ndarray, np.ndarra
     """`_WINDOWS` for the chosen first tokens of each length, less windows that leave their text."""
     tokens = template.tokens
     parts, owners = [], []
-    for length, (hashes, firsts) in chosen.items():
+    for length, (firsts, hashes) in chosen.items():
         text = tokens.offsets.searchsorted(firsts, "right") - 1
         inside = firsts + length <= tokens.offsets[text + 1]
         text, firsts = text[inside], firsts[inside]
         fields = {
-            "window": hashes[firsts],
+            "window": hashes[inside],
             "place": firsts - tokens.offsets[text],
             "start": tokens.starts[firsts],
             "end": tokens.ends[firsts + length - 1],
             "slots": template.slot_values(firsts, length),
+            "numeric": template.number_flags(firsts, length),
         }
         parts.append(pa.record_batch(fields).to_struct_array())
         owners.append(text)

@@ -96,21 +96,29 @@ class Template:
         kinds = np.where(kinds == UNSEEN, np.where(tokens.is_capitalised, NAME, WORD), kinds)
         return cls(tokens, np.where(tokens.is_number, NUMBER, kinds).astype(np.uint8))
 
-    def window_hashes(self, length: int) -> np.ndarray:
-        """The hash of the `length` tokens from each token on, running over the ends of texts.
+    def windows(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """First tokens and hashes of all windows of `length` tokens, running over ends of texts.
 
-        A window that is mostly placeholders would fit any table of figures, so it is hashed as
-        written and matches only its exact copy.
+        A window without a plain word would fit any table of figures. It is hashed lengthened to
+        the nearest plain word on either side, and also with its names as written. If it has no
+        name either, it is also hashed lengthened to the nearest names, and wholly as written.
         """
-        is_word = self.kinds == WORD
-        canonical = np.where(is_word, self.tokens.values, self.kinds)
-        firsts, pasts = slice(-length), slice(length, None)
-        words = arrays.offsets_of(is_word)
-        return np.where(
-            2 * (words[pasts] - words[firsts]) >= length,
-            arrays.span_hashes(canonical, firsts, pasts),
-            arrays.span_hashes(self.tokens.values, firsts, pasts),
+        values, is_word, is_name = self.tokens.values, self.kinds == WORD, self.kinds == NAME
+        canonical = np.where(is_word, values, self.kinds)
+        named = np.where(is_name, values, canonical)
+        words, names = arrays.offsets_of(is_word), arrays.offsets_of(is_name)
+        wordless = np.flatnonzero(words[length:] == words[:-length])
+        figures = wordless[names[wordless + length] == names[wordless]]
+
+        hashes = arrays.span_hashes(canonical, slice(-length), slice(length, None))
+        hashes[wordless] = arrays.span_hashes(named, wordless, wordless + length)
+        hashes[figures] = arrays.span_hashes(values, figures, figures + length)
+        firsts, hashes = zip(
+            (np.arange(len(hashes)), hashes),
+            self._lengthened(wordless, length, canonical, is_word),
+            self._lengthened(figures, length, named, is_name),
         )
+        return np.concatenate(firsts), np.concatenate(hashes).view(np.int64)
 
     def slot_values(self, firsts: np.ndarray, length: int) -> pa.Array:
         """Per window, a list with the hashed value of each slot and 0 for each other token."""
@@ -119,6 +127,26 @@ class Template:
         values = (self.tokens.values[members] * is_slot).view(np.int64)
         return arrays.list_array(values, np.arange(len(firsts) + 1) * length)
 
+    def number_flags(self, firsts: np.ndarray, length: int) -> pa.Array:
+        """Per window, a list that tells of each token whether it is a number."""
+        members = (firsts[:, None] + np.arange(length)).ravel()
+        return arrays.list_array(self.kinds[members] == NUMBER, np.arange(len(firsts) + 1) * length)
+
+    def _lengthened(
+        self, firsts: np.ndarray, length: int, symbols: np.ndarray, is_anchor: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """These windows, hashed up to their text's last anchor before and first one after them."""
+        offsets = self.tokens.offsets
+        anchors = np.concatenate([[-1], np.flatnonzero(is_anchor), [len(symbols)]])
+        following, text = anchors.searchsorted(firsts), offsets.searchsorted(firsts, "right") - 1
+        before, after = anchors[following - 1], anchors[following]
+        back, ahead = before >= offsets[text], after < offsets[text + 1]
+        starts = np.concatenate([before[back], firsts[ahead]])
+        ends = np.concatenate([firsts[back] + length, after[ahead] + 1])
+        # Adding the length keeps these apart from a longer window over the same tokens.
+        hashes = arrays.span_hashes(symbols, starts, ends) + np.uint64(length)
+        return np.concatenate([firsts[back], firsts[ahead]]), hashes
+
 
 @cache
 def tokenizer() -> Tokenizer:

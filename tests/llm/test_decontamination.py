@@ -79,6 +79,34 @@ def test_a_leak_says_where_it_is_and_what_changed(found):
     assert leaks_in(found, "upper case")[0]["coverage"] == 1
 
 
+def test_questions_dense_in_numbers_are_found_but_tables_of_figures_are_not(spark):
+    race = "{} ran {} km in {} minutes and {} ran {} {} in {} minutes. Who was faster?"
+    figures, others = (" ".join(map(str, range(first, first + 30))) for first in (100, 500))
+    items = [
+        race.format("Tom", 5, 30, "Sue", 8, "km", 45),
+        "What is 15% of 80 dollars?",
+        f"Find the mean of these: {figures}",
+        f"{figures}: which of them are prime?",
+        "Add 12 kg, 15 kg, 7 kg, 9 kg",
+    ]
+    expected = {
+        race.format("Tom", 7, 41, "Sue", 9, "km", 52): [(0, 1)],
+        race.format("Ravi", 7, 41, "Kim", 9, "km", 52): [(0, 1)],
+        "What is 20% of 50 dollars?": [(1, 1)],
+        "What is 20% of 50 euros?": [(1, 1)],
+        f"Now find the mean of these: {others} and stop.": [(2, 1)],
+        f"Take 1 2 {others}: which of them are prime?": [(3, 1)],
+        "Add 3 kg, 4 kg, 5 kg, 6 kg": [(4, 1)],
+        others: [],
+        f"We sold these: {others}, which was fine.": [],
+        "Flour 3 kg, 4 kg, 5 kg, 6 kg": [],
+    }
+    found = rows(find_leaks(frame(spark, numbered(expected)), benchmark(spark, enumerate(items))))
+    assert expected == {
+        row["text"]: [(leak["item_id"], leak["coverage"]) for leak in row["leaks"]] for row in found
+    }
+
+
 def test_odd_documents_are_clean_and_all_rows_stay(found):
     corpora.assert_passed_through(found, DOCS)
     assert all(row["contaminated"] == bool(row["leaks"]) for row in found)
