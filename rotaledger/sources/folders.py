@@ -28,10 +28,6 @@ class Folder:
         status = self._files.getFileStatus(self._location)
         return status.getLen(), status.getModificationTime()
 
-    def size(self, name: str) -> int:
-        """The bytes below an entry."""
-        return self._files.getContentSummary(self._to_path(self._location, name)).getLength()
-
     def names(self) -> list[str]:
         """The names of the folder's entries; none if the folder is absent."""
         if not self._files.exists(self._location):

@@ -8,13 +8,13 @@ one writer at a time; `superseded` names the folders that a retention job may ex
 import json
 import logging
 import re
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,8 +25,8 @@ Batch = int | str
 
 DEFAULT_BUCKETS = 16
 
-# Per bucket folder, the names of the versions that hold its rows, oldest first.
-_Layers = dict[str, list[str]]
+# Per bucket folder, the name of the version that holds its rows.
+_Homes = dict[str, str]
 
 _MARKER = "_COMMITTED"
 _BUCKET = "key_bucket"
@@ -163,9 +163,8 @@ class KeyedTable(StoredTable):
     """A table changed in batches that replace all rows of their keys. A named batch applies once.
 
     Keys hash to `buckets`, a number fixed by the first write; choose it so that a bucket is quick
-    to read. A batch reads only the buckets of its keys, and adds its rows to them as a new layer.
-    A bucket with more than `max_changes` layers over its base has them folded into one, and into
-    the base only once they outweigh it. Null key values equal each other.
+    to rewrite. A batch reads and rewrites only the buckets of its keys. Null key values equal
+    each other.
     """
 
     def __init__(
@@ -174,13 +173,11 @@ class KeyedTable(StoredTable):
         path: str,
         keys: Sequence[str],
         file_format: str = "parquet",
-        max_changes: int = 16,
         buckets: int = DEFAULT_BUCKETS,
     ) -> None:
         super().__init__(spark, path, file_format)
         self._keys = list(keys)
-        self._max_changes = max_changes
-        self._empty = {"buckets": buckets, "batches": [], "layers": {}}
+        self._empty = {"buckets": buckets, "batches": [], "homes": {}}
 
     def applied_batches(self) -> list[Batch]:
         """The named batches applied so far, oldest first."""
@@ -192,8 +189,13 @@ class KeyedTable(StoredTable):
         if self._is_replay(batch, state):
             return False
         named = [] if batch is None else [batch]
-        self._add_layer(rows, {**state, "batches": state["batches"] + named})
-        self._fold_deep_buckets()
+        state = {**state, "batches": state["batches"] + named}
+        if not state["homes"]:
+            self._replace_buckets(rows, state)
+            return True
+        with materialized(rows) as new:
+            kept = null_safe_filter(self._buckets_of(new), new, self._keys, "left_anti")
+            self._replace_buckets(union_all([new, kept]).select(*new.columns), state)
         return True
 
     def merge(
@@ -206,7 +208,7 @@ class KeyedTable(StoredTable):
         state = self._state()
         if self._is_replay(batch, state):
             return False
-        if not state["layers"]:
+        if not state["homes"]:
             return self.upsert(combine(arrivals), batch)
         with materialized(arrivals) as new:
             stored = self.matching(new).select(*new.columns)
@@ -214,19 +216,16 @@ class KeyedTable(StoredTable):
 
     def matching(self, keys: DataFrame) -> DataFrame:
         """The stored rows of these keys, read from their buckets alone."""
-        state = self._state()
-        touched = keys.agg(F.collect_set(self._bucket(state))).first()[0]
-        layers = _of_buckets(state["layers"], {f"{_BUCKET}={bucket}" for bucket in touched})
-        return null_safe_filter(self._overlay(layers), keys, self._keys, "left_semi")
+        return null_safe_filter(self._buckets_of(keys), keys, self._keys, "left_semi")
 
     def live_versions(self) -> list[Version]:
         newest = super().live_versions()
-        names = {name for names in self._state()["layers"].values() for name in names}
+        names = set(self._state()["homes"].values())
         older = sorted(names - {version.name for version in newest}, reverse=True)
         return [*newest, *map(self._version, older)]
 
     def _assemble(self, live: list[Version]) -> DataFrame:
-        return self._overlay(live[0].note["layers"])
+        return self._rows_in(live[0].note["homes"])
 
     def _state(self) -> dict[str, Any]:
         newest = next(self.versions(), None)
@@ -242,40 +241,24 @@ class KeyedTable(StoredTable):
         hashed = F.xxhash64(*(F.col(key).cast("string") for key in self._keys))
         return F.pmod(hashed, F.lit(state["buckets"]))
 
-    def _add_layer(self, rows: DataFrame, state: dict[str, Any]) -> None:
+    def _buckets_of(self, keys: DataFrame) -> DataFrame:
+        """All stored rows of the buckets that these keys hash to."""
+        state = self._state()
+        numbers = keys.agg(F.collect_set(self._bucket(state))).first()[0]
+        touched = state["homes"].keys() & {f"{_BUCKET}={number}" for number in numbers}
+        return self._rows_in({bucket: state["homes"][bucket] for bucket in touched})
+
+    def _replace_buckets(self, rows: DataFrame, state: dict[str, Any]) -> None:
         placed = rows.withColumn(_BUCKET, self._bucket(state)).hint("rebalance", _BUCKET)
         with self.writing(placed, [_BUCKET]) as draft:
-            layers = dict(state["layers"])
-            for bucket in Folder(self._spark, draft.path).names():
-                if bucket.startswith(_BUCKET):
-                    layers[bucket] = [*layers.get(bucket, []), draft.name]
-            draft.note.update(state, layers=layers)
+            names = Folder(self._spark, draft.path).names()
+            written = {name: draft.name for name in names if name.startswith(_BUCKET)}
+            draft.note.update(state, homes=state["homes"] | written)
 
-    def _fold_deep_buckets(self) -> None:
-        state = self._state()
-        kept, folded = dict(state["layers"]), {}
-        for bucket, names in state["layers"].items():
-            if len(names) > self._max_changes + 1:
-                base, *changes = (self._folder.size(f"{name}/{bucket}") for name in names)
-                first = 1 if base > sum(changes) else 0
-                kept[bucket], folded[bucket] = names[:first], names[first:]
-        if folded:
-            self._add_layer(self._overlay(folded), {**state, "layers": kept})
-
-    def _overlay(self, layers: _Layers) -> DataFrame:
-        """Each key's rows from the newest layer that has any."""
-        fields = next(self.versions()).schema
-        schema, root = StructType([f for f in fields if f.name != _BUCKET]), self._folder.path
-        paths = [[f"{root}/{name}/{bucket}" for name in names] for bucket, names in layers.items()]
-        base = self._load(schema, [own[0] for own in paths])
-        if not (later := [path for own in paths for path in own[1:]]):
-            return base
-        changed = self._load(schema, later)
-        version = F.regexp_extract("_metadata.file_path", r"/v(\d+)/[^/]+/[^/]+$", 1).cast("bigint")
-        by_age = Window.partitionBy(*self._keys).orderBy(F.desc("_age"))
-        aged = changed.withColumn("_age", version).withColumn("_age", F.rank().over(by_age))
-        newest = aged.where("_age = 1").drop("_age")
-        return null_safe_filter(base, changed, self._keys, "left_anti").unionByName(newest)
+    def _rows_in(self, homes: _Homes) -> DataFrame:
+        schema = StructType([f for f in next(self.versions()).schema if f.name != _BUCKET])
+        paths = [f"{self._folder.path}/{name}/{bucket}" for bucket, name in homes.items()]
+        return self._load(schema, paths)
 
 
 def batch_number(folder: str | None, batch: int | None) -> int:
@@ -283,7 +266,3 @@ def batch_number(folder: str | None, batch: int | None) -> int:
     if folder and batch is None:
         raise ValueError("a merge into a folder needs the number of its batch")
     return 1 if batch is None else batch
-
-
-def _of_buckets(layers: _Layers, buckets: Collection[str]) -> _Layers:
-    return {bucket: names for bucket, names in layers.items() if bucket in buckets}

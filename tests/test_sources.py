@@ -110,22 +110,22 @@ def test_a_failed_write_leaves_the_previous_version_and_foreign_files(spark, pai
 
 
 def test_a_batch_replaces_all_rows_of_its_keys_once(spark, pairs, tmp_path):
-    table = KeyedTable(spark, tmp_path, ["key"], max_changes=2, buckets=1)
+    table = KeyedTable(spark, tmp_path, ["key"], buckets=1)
     table.upsert(pairs((1, 1), (1, 2), (2, 1), (None, 1)), "first")
     table.upsert(pairs((1, 3), (None, 2), (None, 3)), "second")
     table.upsert(pairs((1, 4)), "third")
     assert content(table) == [(1, 4), (2, 1), (None, 2), (None, 3)]
-    assert table.superseded() == []
+    assert [Path(path).name for path in table.superseded()] == ["v000002", "v000001"]
 
     table.upsert(pairs((3, 1), (None, 4)), "fourth")
     assert not table.upsert(pairs((1, 9)), "second")
     assert content(table) == [(1, 4), (2, 1), (3, 1), (None, 4)]
     assert table.applied_batches() == ["first", "second", "third", "fourth"]
-    assert len(table.superseded()) == 4
+    assert len(table.superseded()) == 3
 
 
 def test_a_batch_of_one_key_reads_and_rewrites_only_its_bucket(spark, pairs, tmp_path):
-    table = KeyedTable(spark, tmp_path, ["key"], max_changes=1, buckets=4)
+    table = KeyedTable(spark, tmp_path, ["key"], buckets=4)
     table.upsert(spark.range(20_000).selectExpr("int(id) AS key", "1 AS value"))
     [file] = KeyedTable(spark, tmp_path, ["key"]).matching(pairs((7, 0))).inputFiles()
 
@@ -135,10 +135,19 @@ def test_a_batch_of_one_key_reads_and_rewrites_only_its_bucket(spark, pairs, tmp
     for _ in range(3):
         table.merge(pairs((7, 10)), add_up)
     assert {path.name for path in tmp_path.glob("v00000[2-9]/*/")} == {Path(file).parent.name}
-    assert [version.name for version in table.live_versions()] == ["v000006", "v000001"]
+    assert [version.name for version in table.live_versions()] == ["v000004", "v000001"]
     assert dict(content(table)) == {**dict.fromkeys(range(20_000), 1), 7: 31}
 
 
+def test_the_files_of_a_keyed_table_hold_just_its_present_rows(spark, pairs, tmp_path):
+    table = KeyedTable(spark, tmp_path, ["key"], buckets=2)
+    table.upsert(pairs((1, 1), (2, 1), (3, 1)))
+    table.upsert(pairs((1, 2)))
+    table.upsert(pairs((1, 3)).where("false"))
+    stored = spark.read.parquet(*table.read().inputFiles())
+    assert sorted(map(tuple, stored.collect())) == [(1, 2), (2, 1), (3, 1)]
+
+
 def test_replacing_a_month_with_nothing_empties_it(spark, tmp_path):
     rows = summary_rows(spark, [(JANUARY, 1), (FEBRUARY, 2)], "month date, value int")
     table = MonthlyTable(spark, tmp_path, "month")
