@@ -3,6 +3,7 @@
 Throughout, `offsets` delimit consecutive items: item `i` is `values[offsets[i]:offsets[i + 1]]`.
 """
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -105,6 +106,25 @@ def lower_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words, offsets_of(item_sums(is_word, pieces.offsets.to_numpy()))
 
 
+def term_spans(texts: pa.Array, letter: str) -> tuple[np.ndarray, ...]:
+    """The bytes of texts with A-Z lowered; the starts and ends of their terms; offsets by text.
+
+    A term is a run of the character class `letter`, which must hold all that is not ASCII.
+    """
+    data, offsets = flat_bytes(pc.ascii_lower(texts))
+    is_letter = bytes(bool(re.match(letter, chr(byte))) for byte in range(256))
+    starts, ends = true_runs(np.frombuffer(data.tobytes().translate(is_letter), bool), offsets)
+    return data, starts, ends, starts.searchsorted(offsets)
+
+
+def substrings(
+    data: np.ndarray, starts: np.ndarray, ends: np.ndarray, chosen: np.ndarray
+) -> pa.Array:
+    """The texts of the chosen ones among spans that ascend without overlapping."""
+    edges = np.append(np.column_stack([starts, ends]), len(data))
+    return binary_array(data, edges).take(2 * chosen).cast(pa.string())
+
+
 def eight_byte_windows(data: np.ndarray) -> np.ndarray:
     """Entry `i` holds the eight bytes before `data[i]`, little-endian, with zeros past the ends."""
     padded = np.concatenate([np.zeros(8, np.uint8), data, np.zeros(8, np.uint8)])

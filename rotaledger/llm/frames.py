@@ -17,9 +17,9 @@ from rotaledger.sources.folders import materialize
 BLOCK_BYTES = 1 << 20
 
 
-def whole_text() -> Column:
-    """The `text` column as valid UTF-8; null reads as empty."""
-    return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit(""))
+def whole_text(column: str = "text") -> Column:
+    """A text column as valid UTF-8; null reads as empty."""
+    return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
 def row_key() -> Column:

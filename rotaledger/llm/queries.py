@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 from rotaledger.llm import (
     bpe,
     decontamination,
+    divergence,
     embedding_dedup,
     language,
+    lexical_search,
     lm_scoring,
+    mixing,
     personal_data,
     repeats,
     sanitization,
@@ -22,6 +25,7 @@ from rotaledger.llm import (
 )
 from rotaledger.llm.frames import in_fold
 from rotaledger.llm.tables import read_table
+from rotaledger.sources.folders import materialize
 from rotaledger.sources.tables import Source
 
 
@@ -112,6 +116,26 @@ def embedding_groups(spark: SparkSession, source: Source) -> DataFrame:
     return embedding_dedup.near_duplicate_groups(read_table(spark, source, "embeddings"))
 
 
+def source_mix(spark: SparkSession, source: Source) -> DataFrame:
+    """The words taken of every document, when the sources weigh 5, 2 and 1 in turn."""
+    docs = read_table(spark, source, "documents")
+    sized = materialize(docs.select("doc_id", "source", mixing.word_count().alias("size")))
+    mixed = mixing.assign_copies(sized, mixing.cycled_weights(sized, [5, 2, 1]), size=F.col("size"))
+    taken = "size * copies AS taken"
+    return mixed.selectExpr("doc_id", "size", "source_size", "target", taken, "rate", "copies")
+
+
+def source_divergence(spark: SparkSession, source: Source) -> DataFrame:
+    """How far the sources of each language lie apart, and the ten terms that mark each one."""
+    return divergence.audit_sources(read_table(spark, source, "documents"))
+
+
+def benchmark_search(spark: SparkSession, source: Source) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    index = lexical_search.build_index(read_table(spark, source, "documents"))
+    return lexical_search.search(index, read_table(spark, source, "benchmark"))
+
+
 def _span_report(spans: Column, base_kinds: Sequence[str]) -> list[Column]:
     """A count per base kind, a digest of those spans, and all spans as `kind:start:end`."""
 

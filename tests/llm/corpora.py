@@ -2,8 +2,10 @@
 
 import random
 from collections.abc import Iterable, Sequence
+from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 SYLLABLES = {
@@ -22,6 +24,8 @@ DOCUMENT = pa.schema(
     }
 )
 
+ITEM = pa.schema({"item_id": pa.int64(), "text": pa.string()})
+
 # Names that the operators use for working columns.
 WORKING_NAMES = ("key", "computed", "found", "entities", "edits", "count", "token", "line")
 
@@ -61,6 +65,14 @@ def frame(spark: SparkSession, docs: Sequence[dict], *extra: str) -> DataFrame:
     return spark.createDataFrame(table).coalesce(3)
 
 
+def tables(folder: Path, docs: Sequence[dict], items: Iterable[tuple] = ()) -> str:
+    """Write the documents, and benchmark items given as id and text, to a folder of tables."""
+    benchmark = [dict(zip(ITEM.names, item)) for item in items]
+    pq.write_table(pa.Table.from_pylist(list(docs), DOCUMENT), folder / "documents.parquet")
+    pq.write_table(pa.Table.from_pylist(benchmark, ITEM), folder / "benchmark.parquet")
+    return str(folder)
+
+
 def rows(result: DataFrame) -> list[dict]:
     """A result's rows."""
     return result.toArrow().to_pylist()
