@@ -5,6 +5,13 @@ from pyspark.sql import functions as F
 
 from rotaledger.functions import ColumnLike, as_column
 
+MIN_PHONE_DIGITS = 7
+
+# Spark's names for the order of text by code point, and for the same order without regard to case.
+# Any other collation of Spark will do too, such as `UNICODE_CI_AI`, which also ignores accents.
+BY_CODE_POINT = "UTF8_BINARY"
+IGNORING_CASE = "UTF8_LCASE"
+
 
 def leading_integer(label: ColumnLike) -> Column:
     """The number that starts a label after any spaces.
@@ -18,6 +25,23 @@ def leading_integer(label: ColumnLike) -> Column:
     return F.when(text.isNotNull(), F.coalesce(number, F.lit(0)))
 
 
+def natural_order(collation: str = BY_CODE_POINT) -> list[Column]:
+    """The order of groups that have `sort_number`, the `leading_integer` of their label."""
+    return [F.col("sort_number"), F.collate("groupno", collation)]
+
+
+def name_key(name: ColumnLike) -> Column:
+    """A name in lower case with single spaces, and only inside; null if nothing remains."""
+    return F.nullif(F.regexp_replace(F.trim(F.lower(as_column(name))), " +", " "), F.lit(""))
+
+
+def phone_key(phone: ColumnLike) -> Column:
+    """The digits of a phone number; null for a placeholder, whose digits are few or all alike."""
+    digits = F.regexp_replace(as_column(phone), "[^0-9]", "")
+    is_varied = F.replace(digits, F.left(digits, F.lit(1))) != ""
+    return F.when((F.length(digits) >= MIN_PHONE_DIGITS) & is_varied, digits)
+
+
 def like_search(text: ColumnLike, term: str | None) -> Column:
     """Whether the text contains the term, ignoring case. An empty term accepts every row.
 
@@ -34,6 +58,26 @@ def search_without(text: ColumnLike, ignored: str, term: str | None) -> Column:
 
 
 def matches_wildcard(text: ColumnLike, pattern: str | Column) -> Column:
-    """Whether the whole text fits a pattern in which only `*` is special. Case counts."""
-    escaped = F.regexp_replace(F.lit(pattern), r"[\\%_]", r"\\$0")
-    return F.like(as_column(text), F.regexp_replace(escaped, r"\*+", "%"))
+    """Whether the whole text fits a pattern in which only `*` is special. Case counts.
+
+    Each inner piece is taken at its first place, so no number of stars causes backtracking.
+    """
+    text, pattern = as_column(text), F.lit(pattern)
+    pieces = F.split(pattern, "[*]+")
+    head, tail = F.get(pieces, 0), F.element_at(pieces, -1)
+
+    def after(start: Column, piece: Column) -> Column:
+        return F.nullif(F.position(piece, text, start), F.lit(0)) + F.length(piece)
+
+    inner = F.slice(pieces, 2, F.greatest(F.size(pieces) - 2, F.lit(0)))
+    rest = F.length(text) + 1 - F.aggregate(inner, F.length(head) + 1, after)
+    has_room = F.coalesce(rest >= F.length(tail), F.lit(False))
+    fits = text.startswith(head) & text.endswith(tail) & has_room
+    return F.when((F.size(pieces) > 1) & text.isNotNull(), fits).otherwise(text == pattern)
+
+
+def wildcard_part(text: ColumnLike, pattern: str | Column) -> Column:
+    """Of a text that fits the pattern, what lies from its first `*` through its last."""
+    text = as_column(text)
+    head, tail = (F.length(F.substring_index(F.lit(pattern), "*", side)) for side in (1, -1))
+    return F.substring(text, head + 1, F.length(text) - head - tail)

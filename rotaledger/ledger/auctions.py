@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rotaledger.functions.dates import Moment, dated_by
-from rotaledger.ledger.terms import ACTIVE, WHOLE_TICKET
+from rotaledger.ledger.terms import ACTIVE, TICKET, WHOLE_TICKET
 from rotaledger.sources.children import Children
 from rotaledger.sources.tables import Tables
 
@@ -17,18 +17,35 @@ def auctions_held(tables: Tables, as_of: Moment | None = None) -> DataFrame:
 
 
 def winning_bids(tables: Tables) -> DataFrame:
-    """One row per winning bid: its auction's columns, its ticket, `bid_installno`, `maxaucdisc`."""
+    """One row per winning bid: its auction's columns, its ticket, `bid_installno`, `maxaucdisc`.
+
+    A bid from a flat table names its own group, which holds even if its auction's is another.
+    """
+    bids = Children(tables, "bids")
+    if bids.are_flat:
+        rows = bids.each(tables.whole("auctions")).withColumn("groupid", F.col("child.groupid"))
+        rows = tables.narrowed_like("auctions", rows)
+    else:
+        rows = bids.each(tables.auctions)
+    return rows.where("child.is_active = 1 AND child.is_prizedmember = 1").selectExpr(
+        "* EXCEPT (child)",
+        "child.tktno",
+        "child.tkt_suffix",
+        "child.installno AS bid_installno",
+        "child.maxaucdisc",
+    )
+
+
+def ticket_wins(tables: Tables, as_of: Moment | None) -> DataFrame:
+    """The `win_count` per ticket, `won_at` and `discount`: all that a statement needs of bids.
+
+    `won_at` is null for a cancelled auction, and `discount` for one not dated by the cutoff.
+    """
+    discount = F.when(dated_by("auctiondate", as_of), F.zeroifnull("maxaucdisc")).alias("discount")
     return (
-        Children(tables, "bids")
-        .each(tables.auctions)
-        .where("child.is_active = 1 AND child.is_prizedmember = 1")
-        .selectExpr(
-            "* EXCEPT (child)",
-            "child.tktno",
-            "child.tkt_suffix",
-            "child.installno AS bid_installno",
-            "child.maxaucdisc",
-        )
+        winning_bids(tables)
+        .groupBy(*TICKET, F.expr(f"if({ACTIVE}, installno, NULL) AS won_at"), discount)
+        .agg(F.count("*").alias("win_count"))
     )
 
 

@@ -6,6 +6,7 @@ join the tickets first and the group's schedule last, so the largest relation, t
 installments, flows straight into the next step and is never shuffled.
 """
 
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import or_
 
@@ -17,6 +18,9 @@ from rotaledger.ledger.payments import covering
 from rotaledger.ledger.terms import ACTIVE, TICKET
 from rotaledger.operators.joins import lookup
 from rotaledger.operators.ranges import merge_number_ranges
+from rotaledger.sources.folders import materialize
+
+Step = Callable[[DataFrame], DataFrame]
 
 PAGE_SPAN = [*TICKET, "first_page", "last_page"]
 
@@ -37,12 +41,26 @@ def with_coverage(
     boolean result column: whether an active receipt that meets it covers the installment. A null
     installment number, or a null in the ticket, is never covered.
     """
-    seen = receipts.where(reduce(or_, views.values())).withColumns(views)
-    bitmaps = {name: f"if({name}, {_SLOT_BITS}, 0L)" for name in views}
-    spans = _spans(seen, _FLAG_SLOTS, "bit_or", bitmaps)
-    lines = _lines(tickets, schedule, spans, _FLAG_SLOTS, "bit_or")
-    slot = _slot("installno", _FLAG_SLOTS)
-    return lines.withColumns({name: F.expr(f"bit_get({name}, {slot}) <=> 1") for name in views})
+    return _flagged_lines(tickets, schedule, receipts, views, lambda paged: paged)
+
+
+def class_coverage(
+    tickets: DataFrame,
+    schedule: DataFrame,
+    receipts: DataFrame,
+    terms: Sequence[str],
+    **views: Column,
+) -> DataFrame:
+    """`with_coverage` once per class of ticket rows, with their number as `class_size`.
+
+    A class has one group, the same `terms` and, on a page, the same coverage in every view.
+    """
+
+    def classes(paged: DataFrame) -> DataFrame:
+        alike = paged.groupBy("groupid", "_page", *terms, *views)
+        return alike.agg(F.count("*").alias("class_size"))
+
+    return _flagged_lines(tickets, schedule, receipts, views, classes)
 
 
 def with_first_payment(tickets: DataFrame, schedule: DataFrame, receipts: DataFrame) -> DataFrame:
@@ -89,10 +107,42 @@ def paid_lines(schedule: DataFrame, pages: DataFrame) -> DataFrame:
     return folded.join(schedule, ["groupid", "_page"]).where(_IS_COVERED).drop("_page", "bits")
 
 
-def unpaid_lines(tickets: DataFrame, schedule: DataFrame, pages: DataFrame) -> DataFrame:
-    """Each ticket row with those rows of its group's schedule that `covered_pages` leave open."""
-    lines = _lines(tickets, schedule, pages.select(*PAGE_SPAN, "bits"), _FLAG_SLOTS, "bit_or")
-    return lines.where(f"NOT {_IS_COVERED}").drop("bits")
+def unpaid_totals(
+    tickets: DataFrame,
+    schedule: DataFrame,
+    pages: DataFrame,
+    terms: Sequence[str],
+    price: Step,
+    *totals: Column,
+) -> DataFrame:
+    """Each ticket row with `totals` over the schedule rows that `covered_pages` leave it to pay.
+
+    A ticket row appears once per page on which it has any. Tickets of a group that have the same
+    `terms` and the same open slots on a page form a class. `price` gets the unpaid lines of each
+    class once, with the terms, so that its work follows the classes however many tickets they hold.
+    """
+    slot = _slot("installno", _FLAG_SLOTS)
+    schedule = _paged(schedule, _FLAG_SLOTS)
+    in_use = schedule.groupBy("groupid", "_page").agg(
+        F.expr(f"coalesce(bit_or(shiftleft(1L, {slot})), 0L) AS _slots"),
+        F.expr("any(installno IS NULL) AS _has_unnumbered"),
+    )
+    folded = _per_page(pages.select(*PAGE_SPAN, "bits"), in_use, "bit_or")
+    classed = materialize(
+        lookup(tickets.join(in_use, "groupid"), folded, [*TICKET, "_page"])
+        .selectExpr("*", "_slots & ~coalesce(bits, 0L) AS _open")
+        .where("_open != 0 OR _has_unnumbered")
+        .select(*tickets.columns, F.struct("groupid", "_page", "_open", *terms).alias("_class"))
+    )
+    lines = (
+        classed.select("_class")
+        .distinct()
+        .select("_class", "_class.*")
+        .join(schedule, ["groupid", "_page"])
+        .where(f"installno IS NULL OR bit_get(_open, {slot}) = 1")
+    )
+    priced = price(lines).groupBy("_class").agg(*totals)
+    return lookup(classed, priced, ["_class"], "inner").drop("_class")
 
 
 def covered_runs(pages: DataFrame) -> DataFrame:
@@ -128,15 +178,38 @@ def _pages_in_use(schedule: DataFrame) -> DataFrame:
     return schedule.select("groupid", "_page").distinct()
 
 
+def _flagged_lines(
+    tickets: DataFrame,
+    schedule: DataFrame,
+    receipts: DataFrame,
+    views: dict[str, Column],
+    merge: Step,
+) -> DataFrame:
+    seen = receipts.where(reduce(or_, views.values())).withColumns(views)
+    bitmaps = {name: f"if({name}, {_SLOT_BITS}, 0L)" for name in views}
+    spans = _spans(seen, _FLAG_SLOTS, "bit_or", bitmaps)
+    lines = _lines(tickets, schedule, spans, _FLAG_SLOTS, "bit_or", merge)
+    slot = _slot("installno", _FLAG_SLOTS)
+    return lines.withColumns({name: F.expr(f"bit_get({name}, {slot}) <=> 1") for name in views})
+
+
 def _lines(
-    tickets: DataFrame, schedule: DataFrame, spans: DataFrame, slots: int, fold: str
+    tickets: DataFrame,
+    schedule: DataFrame,
+    spans: DataFrame,
+    slots: int,
+    fold: str,
+    merge: Step = lambda paged: paged,
 ) -> DataFrame:
-    """Tickets times schedule rows, each with the folded cells of its page."""
+    """Tickets times schedule rows, each with the folded cells of its page.
+
+    `merge` may reduce the tickets' pages before they meet the schedule.
+    """
     schedule = _paged(schedule, slots)
     pages = _pages_in_use(schedule)
     folded = _per_page(spans, pages, fold)
     paged = lookup(tickets.join(pages, "groupid"), folded, [*TICKET, "_page"])
-    return paged.join(schedule, ["groupid", "_page"]).drop("_page")
+    return merge(paged).join(schedule, ["groupid", "_page"]).drop("_page")
 
 
 def _per_page(spans: DataFrame, pages: DataFrame, fold: str) -> DataFrame:

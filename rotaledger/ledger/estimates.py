@@ -9,12 +9,15 @@ from rotaledger.defaults import PRIZED_RATE, REGULAR_RATE
 from rotaledger.functions.dates import Moment, dated_by, days_between, instant
 from rotaledger.functions.money import Rate, as_rate, round_whole, simple_interest, total
 from rotaledger.ledger.accounts import account_balances_at
-from rotaledger.ledger.coverage import with_coverage
-from rotaledger.ledger.payments import payouts_by
+from rotaledger.ledger.coverage import covered_pages, unpaid_totals, with_coverage
+from rotaledger.ledger.payments import payouts_by, receipts_by
 from rotaledger.ledger.terms import ACCOUNT, TICKET
 from rotaledger.operators.joins import lookup, union_all
 from rotaledger.sources.tables import Tables
 
+# All that a ticket contributes to the fee on one of its lines.
+FEE_TERMS = ("share", "late_interest_option", "first_payout_no", "last_payout_no")
+
 
 @dataclass(frozen=True)
 class FeePolicy:
@@ -54,12 +57,7 @@ def unpaid_plan(tickets: DataFrame, tables: Tables, as_of: Moment) -> DataFrame:
     lines = with_coverage(
         tickets, planned_by(tables, as_of), tables.receipts, is_paid=dated_by("receipt_date", as_of)
     )
-    return lines.where("NOT is_paid").selectExpr(
-        "* EXCEPT (is_paid)",
-        "share AS amount",
-        "dueamount * pct AS balance",
-        "share - dueamount * pct AS dividend",
-    )
+    return _with_amounts(lines.where("NOT is_paid").drop("is_paid"))
 
 
 def with_payout_marks(tickets: DataFrame, tables: Tables) -> DataFrame:
@@ -114,24 +112,47 @@ def unpaid_plan_with_fees(
     return with_late_fees(lines, policy.as_column(), instant(as_of))
 
 
+def unpaid_plan_totals(
+    tickets: DataFrame, tables: Tables, as_of: Moment, policy: FeePolicy | None = None
+) -> DataFrame:
+    """Parts of each ticket row's `unpaid_count` and sums over its `unpaid_plan`, priced by class.
+
+    With a policy, the lines are those of `unpaid_plan_with_fees`.
+    """
+    terms, amounts = ["share", "pct"], ["amount", "balance", "dividend"]
+    if policy:
+        tickets, terms = with_payout_marks(tickets, tables), [*FEE_TERMS, "pct"]
+        amounts.append("late_fee")
+
+    def price(lines: DataFrame) -> DataFrame:
+        lines = _with_amounts(lines)
+        return with_late_fees(lines, policy.as_column(), instant(as_of)) if policy else lines
+
+    return unpaid_totals(
+        tickets.select("holder_id", "area_id", *TICKET, *terms),
+        planned_by(tables, as_of),
+        covered_pages(receipts_by(tables, as_of)),
+        terms,
+        price,
+        F.count("*").alias("unpaid_count"),
+        *(F.sum(name).alias(name) for name in amounts),
+    ).select("holder_id", "area_id", "unpaid_count", *amounts)
+
+
 def holder_arrears(
-    tickets: DataFrame, lines: DataFrame, tables: Tables, as_of: Moment
+    tickets: DataFrame, tables: Tables, as_of: Moment, policy: FeePolicy | None = None
 ) -> DataFrame:
-    """Per ticket row: the sums of its unpaid lines, and `arrear`, what its account cannot meet."""
-    amounts = ("amount", "balance", "dividend", "late_fee")
-    summed = [name for name in amounts if name in lines.columns]
+    """Per ticket row: its `unpaid_plan_totals`, and `arrear`, what its account cannot meet."""
+    holder = ["holder_id", "area_id"]
     funds = lookup(tickets, account_balances_at(tables, as_of), ACCOUNT)
-    return (
-        union_all(
-            [
-                lines.select("holder_id", "area_id", "auctiondate", *summed),
-                funds.select("holder_id", "area_id", "running_bal"),
-            ]
-        )
-        .groupBy("holder_id", "area_id")
-        .agg(
-            F.count("auctiondate").alias("unpaid_count"),
-            *(total(name).alias(name) for name in [*summed, "running_bal"]),
-        )
-        .withColumn("arrear", F.expr("balance - running_bal"))
+    parts = union_all(
+        [unpaid_plan_totals(tickets, tables, as_of, policy), funds.select(*holder, "running_bal")]
+    )
+    sums = (total(name).alias(name) for name in parts.drop(*holder).columns)
+    return parts.groupBy(*holder).agg(*sums).withColumn("arrear", F.expr("balance - running_bal"))
+
+
+def _with_amounts(lines: DataFrame) -> DataFrame:
+    return lines.selectExpr(
+        "*", "share AS amount", "dueamount * pct AS balance", "share - dueamount * pct AS dividend"
     )

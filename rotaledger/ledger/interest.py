@@ -1,41 +1,34 @@
 """Late interest on auctioned installments, whether they were paid in the end or not."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rotaledger.functions.dates import Moment, clock, days_between, instant
 from rotaledger.functions.money import fraction, simple_interest, total
-from rotaledger.ledger.auctions import auctions_held, winning_bids
-from rotaledger.ledger.coverage import unpaid_lines
+from rotaledger.ledger.auctions import auctions_held
+from rotaledger.ledger.coverage import unpaid_totals
 from rotaledger.ledger.payments import covering
 from rotaledger.ledger.roster import holder_rows
-from rotaledger.ledger.terms import ACCOUNT, ACTIVE, TICKET, WHOLE_TICKET
+from rotaledger.ledger.terms import ACCOUNT, TICKET, WHOLE_TICKET
 from rotaledger.operators.joins import lookup, union_all
 from rotaledger.operators.ranges import interval_join
+from rotaledger.sources.folders import materialize
 from rotaledger.sources.tables import Tables
 
 # All that a holder row contributes to its interest.
-_TERMS = [*TICKET, "pct", "prized_rate", "regular_rate"]
+_RATES = ["pct", "prized_rate", "regular_rate"]
+_TERMS = [*TICKET, *_RATES]
 _TOTALS = ("total_late_days", "total_interest")
 
 # Stands for a ticket with a null in it: its lines still count, but no receipt has this number.
 _NO_TICKET = 2**32
 
-# In cells of 8 or 256 installments, a receipt is shuffled about once, not once per installment.
-_GRIDS = (3, 8)
-
-
-def installments_won(tables: Tables) -> DataFrame:
-    """Per ticket and `won_at`, the `win_count`. `won_at` is null for a cancelled auction."""
-    return (
-        winning_bids(tables)
-        .groupBy(*TICKET, F.expr(f"if({ACTIVE}, installno, NULL) AS won_at"))
-        .agg(F.count("*").alias("win_count"))
-    )
+# In cells of 8 installments, a receipt is shuffled about once, not once per installment.
+_GRID = 3
 
 
 def account_interest(
-    tables: Tables, pages: DataFrame, as_of: Moment | None, now: Moment | None
+    tables: Tables, pages: DataFrame, wins: DataFrame, as_of: Moment | None, now: Moment | None
 ) -> DataFrame:
     """`total_late_days` and `total_interest` for the account of each current holder.
 
@@ -44,12 +37,14 @@ def account_interest(
     from the auction to the receipt, or to the cutoff without one. A winner pays the prized rate
     unless its receipt stops at the installment it won. Unpaid installments at the other rate
     accrue interest until `now`, although their days stop at the cutoff. Without a cutoff both run
-    until `now`, which defaults to the present. `pages` are the receipts' `covered_pages`.
+    until `now`, which defaults to the present. `pages` are the receipts' `covered_pages`, and
+    `wins` the `ticket_wins`.
 
-    Interest is rounded per line, so it cannot come from sums. Instead, equal lines are counted, and
-    holder rows with equal terms share the result. However many rows a ticket has, only its
-    distinct terms meet its distinct day counts.
+    Interest is rounded per line, so it cannot come from sums. Instead, equal lines are counted and
+    priced once: paid lines per ticket and terms, and unpaid lines per class of a group's tickets
+    that have the same terms and the same installments open.
     """
+    auctions = materialize(_auction_days(tables, as_of, clock(now, as_of)))
     holders = holder_rows(tables).select(
         F.struct(*ACCOUNT).alias("account"),
         "groupid",
@@ -59,17 +54,16 @@ def account_interest(
         fraction("coalesce(pm_late_fee_perc, 0)").alias("prized_rate"),
         fraction("coalesce(npm_late_fee_perc, 0)").alias("regular_rate"),
     )
-    tickets = holders.select(*TICKET).distinct()
-    lines = _counted_lines(tickets, tables, pages, as_of, clock(now, as_of))
-    terms = holders.select(*_TERMS).distinct().join(tables.groups, "groupid")
-    rate = "if(is_prized, prized_rate, regular_rate)"
-    interest = simple_interest("pot * pct", rate, "days_charged", parts="duration")
+    groups = tables.groups.select("groupid", "pot", "duration")
+    terms = holders.select(*_TERMS).distinct().join(groups, "groupid")
+    paid = _paid_late(auctions, tables.receipts, wins).join(terms, TICKET)
+    paid = paid.select(*_TERMS, "copies", "days", _interest().alias("interest"))
     per_terms = (
-        lines.join(terms, TICKET)
+        union_all([paid, _unpaid(terms, auctions, pages, wins)])
         .groupBy(*_TERMS)
         .agg(
-            F.sum("late_days").alias("total_late_days"),
-            F.sum(F.col("copies") * interest).alias("total_interest"),
+            F.expr("sum(copies * days) AS total_late_days"),
+            F.expr("sum(copies * interest) AS total_interest"),
         )
     )
     return (
@@ -80,45 +74,59 @@ def account_interest(
     )
 
 
-def _counted_lines(
-    tickets: DataFrame, tables: Tables, pages: DataFrame, as_of: Moment | None, now: Moment
-) -> DataFrame:
-    """Per ticket, `is_prized` and `days_charged`: the line's `copies` and their `late_days`."""
-    end = instant(now if as_of is None else as_of)
-    auctions = (
+def with_late_interest(holders: DataFrame, interest: DataFrame) -> DataFrame:
+    """Add to holder rows their `account_interest`, which is 0 if the account has a null in it."""
+    totals = lookup(holders, interest, ACCOUNT)
+    return totals.withColumns({name: F.zeroifnull(name) for name in _TOTALS})
+
+
+def _auction_days(tables: Tables, as_of: Moment | None, now: Moment) -> DataFrame:
+    """The counted auctions by the cutoff, with their `days` until then and until the clock."""
+    return (
         auctions_held(tables, as_of)
         .groupBy("groupid", "installno", "auctiondate")
         .agg(
             F.count("*").alias("auction_count"),
-            days_between("auctiondate", end).alias("days"),
+            days_between("auctiondate", instant(now if as_of is None else as_of)).alias("days"),
             days_between("auctiondate", instant(now)).alias("days_until_now"),
         )
     )
+
+
+def _interest() -> Column:
+    rate = "if(is_prized, prized_rate, regular_rate)"
+    return simple_interest("pot * pct", rate, "days_charged", parts="duration")
+
+
+def _paid_late(auctions: DataFrame, receipts: DataFrame, wins: DataFrame) -> DataFrame:
+    """Per ticket, `is_prized`, `days` late and `days_charged`: the `copies` of that line."""
     span = ("installno", "installfrom", "installto")
-    paid_late = (
-        interval_join(auctions, covering(tables.receipts), ["groupid"], *span, grids=_GRIDS)
-        .withColumn("days", F.coalesce(days_between("auctiondate", "receipt_date"), "days"))
-        .where("days > 0 OR receipt_date IS NULL")
-    )
-    unpaid = unpaid_lines(tickets, auctions, pages)
     return (
-        union_all([paid_late, unpaid])
-        .where("days >= 0")
-        .join(installments_won(tables), TICKET, "left")
+        interval_join(auctions, covering(receipts), ["groupid"], *span, grid=_GRID)
+        .withColumn("days", F.coalesce(days_between("auctiondate", "receipt_date"), "days"))
+        .where("days > 0 OR days = 0 AND receipt_date IS NULL")
+        .join(wins, TICKET, "left")
         .selectExpr(
             "*",
-            "auction_count * coalesce(win_count, 1) AS copies",
-            "won_at IS NOT NULL AND (installto IS NULL OR installto > won_at) AS is_prized",
+            "won_at IS NOT NULL AND installto > won_at AS is_prized",
             "if(is_prized OR receipt_date IS NOT NULL, days, days_until_now) AS days_charged",
         )
-        .groupBy(*TICKET, "is_prized", "days_charged")
-        .agg(F.sum("copies").alias("copies"), F.expr("sum(copies * days) AS late_days"))
+        .groupBy(*TICKET, "is_prized", "days", "days_charged")
+        .agg(F.expr("sum(auction_count * coalesce(win_count, 1)) AS copies"))
     )
 
 
-def with_late_interest(
-    holders: DataFrame, tables: Tables, pages: DataFrame, as_of: Moment | None, now: Moment | None
-) -> DataFrame:
-    """Add to holder rows their account's totals, which are 0 if the account has a null in it."""
-    totals = lookup(holders, account_interest(tables, pages, as_of, now), ACCOUNT)
-    return totals.withColumns({name: F.zeroifnull(name) for name in _TOTALS})
+def _unpaid(terms: DataFrame, auctions: DataFrame, pages: DataFrame, wins: DataFrame) -> DataFrame:
+    """Parts of the `days` and `interest` of each ticket's unpaid lines, to count `copies` times."""
+    tickets = terms.join(wins, TICKET, "left").selectExpr(
+        *terms.columns, "won_at IS NOT NULL AS is_prized", "coalesce(win_count, 1) AS copies"
+    )
+    return unpaid_totals(
+        tickets,
+        auctions.where("days >= 0"),
+        pages,
+        [*_RATES, "pot", "duration", "is_prized"],
+        lambda lines: lines.selectExpr("*", "if(is_prized, days, days_until_now) AS days_charged"),
+        F.expr("sum(auction_count * days) AS days"),
+        F.sum(F.col("auction_count") * _interest()).alias("interest"),
+    ).select(*_TERMS, "copies", "days", "interest")

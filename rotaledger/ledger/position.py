@@ -92,7 +92,8 @@ def with_bookings(
     """Add the `debit`, `credit` and `dividend` that each weighted holder row gives its group.
 
     A holder is booked once per pair of a win and a payout of its ticket, and once if there is no
-    such pair. The pairs are counted here instead of being listed.
+    such pair. The pairs are counted here instead of being listed. Where the debit holds a discount,
+    `discount_count` tells of how many winning bids it is the largest.
     """
     more = payout_figures(tables, as_of), _claimed_figures(tables, as_of)
     placed = _with_position(holders, groups, tables, as_of, *more)
@@ -101,6 +102,7 @@ def with_bookings(
         "greatest(win_count * payout_count, 1) AS bookings",
         "nullif(win_count * valued_count, 0) AS drawn",
         "nullif(bookings - coalesce(drawn, 0), 0) AS undrawn",
+        "if(active_tkt = 1 AND undrawn > 0, win_count, NULL) AS discount_count",
         f"{_sum_of('drawn * owing', 'undrawn * discount')} AS debit",
         f"{_sum_of('drawn * 0', 'undrawn * saved')} AS credit",
         f"""bookings * if(installments_ahead > 0, advance_value, coalesce({_UNCLAIMED}, 0))

@@ -10,13 +10,11 @@ from rotaledger.functions.dates import Moment, dated_by
 from rotaledger.functions.filters import in_list_filter, optional_filter
 from rotaledger.functions.text import like_search, search_without
 from rotaledger.ledger.auctions import auction_bounds, dividends_applied
-from rotaledger.ledger.interest import installments_won
 from rotaledger.ledger.payments import payout_figures, receipt_figures
-from rotaledger.ledger.position import wins_by
 from rotaledger.ledger.roster import holder_rows, in_groups, of_members
 from rotaledger.ledger.terms import ACCOUNT, TICKET
 from rotaledger.ledger.transfers import newest_transfers
-from rotaledger.operators.joins import lookup, side_by_side
+from rotaledger.operators.joins import lookup, scalar_lookup, side_by_side
 from rotaledger.sources.children import Children
 from rotaledger.sources.tables import Tables
 
@@ -53,15 +51,25 @@ class TicketFilters:
 
 NO_FILTERS = TicketFilters()
 
+SHOWS_START = "last_auction_date IS NOT NULL"
+
+
+def active_setups(tables: Tables) -> DataFrame:
+    """The `groupid` and `start_date` of each active auction setup."""
+    setups = Children(tables, "setups").each(tables.groups).where("child.is_active = 1")
+    return setups.selectExpr("groupid", "child.firstauctiondate AS start_date")
+
 
 def statement_tickets(
-    tables: Tables, as_of: Moment | None, filters: TicketFilters = NO_FILTERS
+    tables: Tables, as_of: Moment | None, filters: TicketFilters = NO_FILTERS, strict: bool = False
 ) -> DataFrame:
     """Current tickets with all that their own row, their group and their member contribute.
 
     `paid_interest` sums the late fees dated by the cutoff, or all of them without one. Lists are
     reduced before the first join, so that they are not shuffled. Spark drops the auction
     aggregates for a caller that does not use their columns.
+
+    Of several active setups, the earliest gives `start_date`; if `strict`, they are an error.
     """
 
     def advanced(advance: Column) -> Column:
@@ -77,11 +85,14 @@ def statement_tickets(
         starts=lambda setup: F.when(setup.is_active == 1, setup.firstauctiondate),
     )
     groups = (
-        groups.withColumn("start_date", F.expr("nvl2(last_auction_date, array_min(starts), NULL)"))
+        groups.withColumn("start_date", F.expr(f"if({SHOWS_START}, array_min(starts), NULL)"))
         .join(auction_bounds(tables), "groupid", "left")
         .join(dividends_applied(tables, as_of), "groupid", "left")
     )
-    return in_groups(of_members(holders, tables.members.where(filters.on_members())), groups)
+    tickets = in_groups(of_members(holders, tables.members.where(filters.on_members())), groups)
+    if strict:
+        return scalar_lookup(tickets, active_setups(tables), ["groupid"], "start_date", SHOWS_START)
+    return tickets
 
 
 def with_dates(tickets: DataFrame, tables: Tables, transfer_per_ticket: bool = False) -> DataFrame:
@@ -102,9 +113,9 @@ def with_dates(tickets: DataFrame, tables: Tables, transfer_per_ticket: bool = F
     )
 
 
-def with_advances_and_wins(tickets: DataFrame, tables: Tables) -> DataFrame:
+def with_advances_and_wins(tickets: DataFrame, wins: DataFrame) -> DataFrame:
     """A row per distinct installment advanced, `advance_paid_due`, and won, `payment_due`."""
-    won = installments_won(tables).selectExpr(*TICKET, "coalesce(won_at, 0) AS payment_due")
+    won = wins.selectExpr(*TICKET, "coalesce(won_at, 0) AS payment_due")
     return (
         tickets.join(won.distinct(), TICKET, "left")
         .selectExpr("*", "explode_outer(advanced) AS advance_paid_due")
@@ -112,16 +123,19 @@ def with_advances_and_wins(tickets: DataFrame, tables: Tables) -> DataFrame:
     )
 
 
-def with_money(tickets: DataFrame, tables: Tables, receipts: DataFrame, as_of: Moment) -> DataFrame:
+def with_money(
+    tickets: DataFrame, tables: Tables, receipts: DataFrame, wins: DataFrame, as_of: Moment
+) -> DataFrame:
     """Add what was paid in and out by the cutoff, and the resulting debit, credit and dividend.
 
     Until the prize is paid out, the debit is the winning discount, and a ticket that won at
     several discounts gets a row for each. `credit_v` adds the dividend to an installment number;
-    the statement has always shown it so. `receipts` are those by the cutoff, plain or folded.
+    the statement has always shown it so. `receipts` are those by the cutoff, plain or folded,
+    and `wins` the `ticket_wins`.
     """
     money = side_by_side(TICKET, receipt_figures(receipts), payout_figures(tables, as_of))
     won = [f"won_{column}" for column in TICKET]
-    discounts = wins_by(tables, as_of).selectExpr(*TICKET, "coalesce(maxaucdisc, 0)").distinct()
+    discounts = wins.where("discount IS NOT NULL").select(*TICKET, "discount").distinct()
     until_drawn = " AND ".join(["paid_out IS NULL", *map("{} = {}".format, TICKET, won)])
     return (
         lookup(tickets, money, TICKET)

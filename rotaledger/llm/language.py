@@ -9,9 +9,10 @@ is set aside to scale the scores, by length of text, into probabilities that can
 import math
 import sys
 import unicodedata
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cache, partial
-from itertools import product
+from itertools import cycle, product
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,6 @@ UNDETERMINED = "und"
 
 _LONGEST_SUBWORD = 4
 _BUCKET_BITS = 17
-_SNIPPET_CHARS = (8, 24, 72, 216)
 _CALIBRATION_EVERY = 5
 _LEAST_UPDATES = 10_000
 _POSITIONS_AT_ONCE = 1 << 15
@@ -84,6 +84,7 @@ def train_language_model(
     *,
     sample_size: int = 4000,
     excerpt_chars: int = 1000,
+    snippet_chars: Sequence[int] = (8, 24, 72, 216, 680),
     dimensions: int = 16,
     epochs: int = 2,
     learning_rate: float = 1.0,
@@ -94,7 +95,12 @@ def train_language_model(
     The sample holds at most `sample_size` excerpts of at most `excerpt_chars` characters. They are
     chosen by hash, evenly over the languages, whatever the partitioning. Rows with a null `lang`
     or without a letter teach nothing, and copies count once.
+
+    All of an excerpt is used. It is cut into snippets that take the lengths `snippet_chars` in
+    turn, so that short texts are learned and calibrated too.
     """
+    if min(snippet_chars, default=0) < 1:
+        raise ValueError(f"snippets need positive lengths: {snippet_chars}")
     texts, names = _sample(labelled, sample_size, excerpt_chars)
     languages = sorted(set(names))
     folding, is_letter = _alphabet()
@@ -109,7 +115,7 @@ def train_language_model(
         own = [text for text, name in zip(texts, names) if name == language]
         for place, text in enumerate(own, start=1):
             part = fitting if place % _CALIBRATION_EVERY else calibrating
-            part.extend(_snippets(text, label, folding, random))
+            part.extend(_snippets(text, label, folding, random.permutation(snippet_chars)))
     scores = _descend(fitting, len(languages), dimensions, epochs, learning_rate, random)
     scaling = _calibrate(calibrating or fitting, scores)
     return LanguageModel(languages, folding, familiarity, scores, *scaling)
@@ -125,8 +131,9 @@ def identify_language(
     text, or one without a letter, is `und` with score 0 and rejected. A model that had nothing to
     learn from calls every text `und`, but rejects only those without a letter.
 
-    Every row stays, repeated or not. Columns of these three names are replaced, and others pass
-    through. No rows give no rows.
+    A very long text is judged whole, from sums over stretches of fixed size. Every row stays,
+    repeated or not. Columns of these three names are replaced, and others pass through. No rows
+    give no rows.
     """
     predict = partial(model.predict, min_confidence=min_confidence)
     columns = "lang_pred string, score double, rejected boolean"
@@ -188,17 +195,14 @@ def _subwords(folded: np.ndarray) -> np.ndarray:
     return buckets
 
 
-def _snippets(
-    text: str, label: int, folding: np.ndarray, random: np.random.Generator
-) -> list[_Snippet]:
-    """Stretches of several lengths, so that short texts are learned and calibrated too."""
+def _snippets(text: str, label: int, folding: np.ndarray, lengths: np.ndarray) -> list[_Snippet]:
+    """The whole text as consecutive stretches of these lengths, repeated as needed."""
     folded = folding[np.frombuffer(text.encode("utf-32-le"), np.uint32)]
     subwords = _subwords(_padded(folded, np.array([0, len(folded)]))[0])
     subwords = subwords[:, subwords.any(axis=0)]
-    snippets = []
-    for length in _SNIPPET_CHARS:
-        start = random.integers(max(subwords.shape[1] - length, 0) + 1)
-        stretch = subwords[:, start : start + length]
+    snippets, turns = [], cycle(lengths)
+    while subwords.size:
+        stretch, subwords = np.hsplit(subwords, [next(turns)])
         buckets, counts = np.unique(stretch[stretch != 0], return_counts=True)
         shares = (counts / counts.sum()).astype(np.float32)
         snippets.append(_Snippet(label, buckets, shares, int(counts.sum())))

@@ -1,17 +1,19 @@
 """Train a maximum-entropy language model on a whole corpus, and score documents with it.
 
-Training counts every token, stores the corpus once as two bytes per token, and takes one
+Training counts every token, stores the corpus once as four bytes per token, and takes one
 gradient step per slice of it: tasks sum gradients over their share, a shuffle adds them up by
 range of weights, and the update is sent out again. See `maxent` for the model itself.
 
-The vocabulary grows with the corpus and stays a table. Tasks hold a bounded list of its commonest
-words; the counts of all others are found by a join.
+The vocabulary grows with the corpus and stays a table. Tasks hold the counts of its commonest
+words, and those of all others are found by a join. Which way a count comes changes no score.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 
 from rotaledger.llm import arrays, maxent
 from rotaledger.llm.frames import blocks, whole_text, with_computed
-from rotaledger.session import allow_hot_key_splits
+from rotaledger.session import allow_hot_key_splits, short_lived_shuffles
 from rotaledger.sources.folders import materialize, materialized
 
 SMOOTHING = 0.5
@@ -32,12 +34,14 @@ _NEIGHBOUR_BUCKETS = 251
 _COUNTED_BYTES_AT_ONCE = 4 << 20
 _CODED_BYTES_AT_ONCE = 1 << 18
 _CELLS_PER_SHARD = 1 << 17
+# A task hands in its 32-bit counts once they cover so many bytes of codes.
+_CODED_BYTES_PER_SUM = 1 << 31
 
-# Each weight takes a damped Newton step. Its curvature is a fading count of its feature, and
-# the ridge keeps the steps of rarely seen features short.
-_STEP_SIZE = 0.4
+# Each weight takes a Newton step, damped more where a softmax has more features. Its curvature is
+# a fading count of its feature, and the ridge keeps the steps of rarely seen features short.
+_STEP_SIZE = 0.9
 _CURVATURE_KEPT = 0.6
-_RIDGE = 8.0
+_RIDGE = 4.0
 _LARGEST_WEIGHT = 8.0
 
 
@@ -49,46 +53,36 @@ class MaxentModel:
     train_tokens: int
     distinct_tokens: int
     common: pa.Table
-    outcomes: maxent.Outcomes
     softmax: maxent.FactoredSoftmax
     factors: np.ndarray
 
 
 def train_maxent_model(
-    docs: DataFrame,
-    *,
-    classes: int = 32,
-    buckets: int = 1 << 13,
-    steps: int = 8,
-    common_words: int = 1 << 18,
+    docs: DataFrame, *, buckets: int = 1 << 14, steps: int = 8, common_words: int = 1 << 18
 ) -> MaxentModel:
     """Learn from every token of every document, in one pass of `steps` gradient updates.
 
     Tokens are the words between ASCII white space, with A-Z lowered, and one end per text; a null
-    text is empty. Repeated rows count each time. There are `classes` classes of as many outcomes,
-    and `buckets` hash buckets per feature. Tasks hold at most `common_words` words of at most
-    64 bytes, which affects speed only. Without documents, all outcomes are equally likely.
+    text is empty, and a very long one is learned whole. Repeated rows count each time. Each feature
+    has `buckets` hash buckets. The counts of up to `common_words` short words are sent to the tasks
+    to spare them the join. Without documents, all endings are equally likely.
     """
-    if not 2 <= classes <= 256:
-        raise ValueError(f"classes must lie between 2 and 256: {classes}")
+    if min(buckets, steps, common_words) < 1:
+        raise ValueError("buckets, steps and common_words must be positive")
     texts = docs.select(whole_text().alias("text"), F.xxhash64("doc_id").alias("seed"))
     counted = texts.select("text").mapInArrow(_count_tokens, "token string, count bigint")
     vocabulary = materialize(counted.groupBy("token").agg(F.sum("count").alias("count")))
     total, distinct = vocabulary.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
 
-    shortlisted = classes**2 // 2 - 1
-    common = _commonest_words(vocabulary, total, max(common_words, shortlisted))
-    shortlist = pa.array([maxent.END_OF_TEXT, *common["token"][:shortlisted].to_pylist()])
-    outcomes = maxent.Outcomes(shortlist, classes**2)
-
-    coded = with_computed(texts, F.col("text"), partial(_coded, outcomes), "codes binary")
+    coded = with_computed(texts, F.col("text"), _coded, "codes binary")
     coded = coded.select(F.pmod("seed", F.lit(steps)).alias("step"), "seed", "codes")
     with materialized(coded.sortWithinPartitions("step")) as corpus:
-        neighbours = _summed(corpus, _add_neighbours, (outcomes.count, _NEIGHBOUR_BUCKETS))
-        softmax = maxent.induce_classes(neighbours, _masses(vocabulary, outcomes), buckets)
-        factors = _fit(corpus, softmax, steps)
-    common = common[:common_words]
-    return MaxentModel(vocabulary, total, distinct, common, outcomes, softmax, factors)
+        neighbours = _summed(corpus, _add_neighbours, (1 << maxent.ENDING, _NEIGHBOUR_BUCKETS))
+        softmax = maxent.FactoredSoftmax.induced(neighbours, *_cell_counts(vocabulary), buckets)
+        with short_lived_shuffles(docs.sparkSession):
+            factors = _fit(corpus, softmax, steps)
+    common = _commonest_words(vocabulary, total, common_words)
+    return MaxentModel(vocabulary, total, distinct, common, softmax, factors)
 
 
 def score_documents(docs: DataFrame, model: MaxentModel) -> DataFrame:
@@ -96,36 +90,40 @@ def score_documents(docs: DataFrame, model: MaxentModel) -> DataFrame:
 
     `score` is the model's log10 probability of the whole text, and `base_score` that of a unigram
     model with half a count added. Words unseen in training are one event to the latter, and one
-    per ending to the former. A null or empty text is just its end. Repeated rows and null ids
-    each get their row, other columns are ignored, and no rows give no rows.
+    per ending to the former. A null or empty text is just its end, and a very long one is scored
+    whole, in memory that follows its length. Repeated rows and null ids each get their row, other
+    columns are ignored, and no rows give no rows.
     """
     allow_hot_key_splits(docs.sparkSession)
     scored = with_computed(
         docs.select("doc_id", "text"),
         whole_text(),
-        partial(_scored, model.common, model.outcomes, model.softmax, model.factors),
-        "n_tokens bigint, n_common bigint, log_counts double, log_odds double, rare array<string>",
+        partial(_scored, model.common, model.softmax, model.factors),
+        """n_tokens bigint, n_known bigint, log_counts double, score double,
+        rare array<struct<token: string, gain: float>>""",
     )
     scored = materialize(scored.drop("text").withColumn("line", F.monotonically_increasing_id()))
     known = (
-        scored.select("line", F.explode("rare").alias("token"))
+        scored.select("line", F.inline("rare"))
         .join(model.vocabulary, "token")
         .groupBy("line")
-        .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + SMOOTHING)).alias("more"))
+        .agg(
+            F.count("*").alias("rare_n_known"),
+            F.sum(F.log10(F.col("count") + SMOOTHING)).alias("rare_log_counts"),
+            F.sum(F.log10(F.col("count") - maxent.DISCOUNT) + F.col("gain")).alias("rare_score"),
+        )
     )
-    n_known = F.col("n_common") + F.coalesce("n_rare", F.lit(0))
-    log_counts = (
-        F.col("log_counts")
-        + F.coalesce("more", F.lit(0.0))
-        + (F.col("n_tokens") - n_known) * math.log10(SMOOTHING)
+    n_known, log_counts, score = (
+        F.col(name) + F.zeroifnull(f"rare_{name}") for name in ("n_known", "log_counts", "score")
     )
+    log_counts += (F.col("n_tokens") - n_known) * math.log10(SMOOTHING)
     log_total = math.log10(model.train_tokens + SMOOTHING * (model.distinct_tokens + 1))
     return scored.join(known, "line", "left").select(
         "doc_id",
         "n_tokens",
         n_known.alias("n_known"),
         (log_counts - F.col("n_tokens") * log_total).alias("base_score"),
-        (log_counts + F.col("log_odds")).alias("score"),
+        score.alias("score"),
     )
 
 
@@ -140,36 +138,39 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _commonest_words(vocabulary: DataFrame, total: int, count: int) -> pa.Table:
     # Only so many words can reach this share of the tokens, which bounds the rows to be ranked.
     is_contender = F.col("count") >= total / (64 * count)
-    is_short = F.octet_length("token").between(1, _LONGEST_COMMON_WORD)
+    is_short = F.octet_length("token") <= _LONGEST_COMMON_WORD
     ranked = vocabulary.where(is_contender & is_short).orderBy(F.desc("count"), "token")
     return ranked.limit(count).toArrow().combine_chunks()
 
 
-def _coded(outcomes: maxent.Outcomes, texts: pa.Array) -> list[pa.Array]:
-    codes, offsets = outcomes.of_texts(*arrays.lower_words(texts))
-    return [arrays.binary_array(codes.view(np.uint8), 2 * offsets)]
+def _coded(texts: pa.Array) -> list[pa.Array]:
+    codes, offsets = maxent.text_codes(*arrays.lower_words(texts))
+    return [arrays.binary_array(codes.view(np.uint8), 4 * offsets)]
 
 
 def _decoded(codes: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = arrays.flat_bytes(codes)
-    return data.view(np.uint16), offsets // 2
+    return data.view(np.uint32), offsets // 4
 
 
-def _masses(vocabulary: DataFrame, outcomes: maxent.Outcomes) -> np.ndarray:
-    """Each outcome's smoothed count. One that words share also holds its unseen word."""
-    placed = with_computed(
-        vocabulary, F.col("token"), lambda tokens: [outcomes.of_tokens(tokens)], "outcome int"
-    )
-    seen = placed.groupBy("outcome").agg(F.sum(F.col("count") + SMOOTHING).alias("mass")).toArrow()
-    masses = np.where(np.arange(outcomes.count) < len(outcomes.shortlist), 0, SMOOTHING)
-    masses[seen["outcome"].to_numpy()] += seen["mass"].to_numpy()
-    return np.maximum(masses, SMOOTHING)
+def _cell_counts(vocabulary: DataFrame) -> np.ndarray:
+    """Two rows: the tokens and the distinct words in each of the model's fixed number of cells."""
+
+    def cells(tokens: pa.Array) -> list[np.ndarray]:
+        return [maxent.word_codes(tokens) >> maxent.WORD - maxent.CELL]
+
+    placed = with_computed(vocabulary, F.col("token"), cells, "cell int")
+    cell, *seen = placed.groupBy("cell").agg(F.sum("count"), F.count("*")).toArrow().columns
+    counts = np.zeros((2, 1 << maxent.CELL))
+    counts[:, cell.to_numpy()] = [column.to_numpy() for column in seen]
+    return counts
 
 
 def _add_neighbours(counts: np.ndarray, texts: pa.RecordBatch) -> None:
     codes, offsets = _decoded(texts["codes"])
-    before = maxent.earlier_outcomes(codes, offsets, 1) % _NEIGHBOUR_BUCKETS
-    np.add.at(counts, codes.astype(np.intp) * _NEIGHBOUR_BUCKETS + before, 1)
+    endings = codes >> maxent.WORD - maxent.ENDING
+    before = maxent.earlier_codes(endings, offsets, 1) % _NEIGHBOUR_BUCKETS
+    np.add.at(counts, endings.astype(np.intp) * _NEIGHBOUR_BUCKETS + before, np.int32(1))
 
 
 def _add_feature_counts(
@@ -181,14 +182,16 @@ def _add_feature_counts(
 
 def _fit(corpus: DataFrame, softmax: maxent.FactoredSoftmax, steps: int) -> np.ndarray:
     weights, curvature = np.zeros((2, *softmax.shape), np.float32)
+    step_sizes = [_STEP_SIZE / math.sqrt(len(level)) for level in maxent.FEATURES for _ in level]
     for step in range(steps):
         factors = corpus.sparkSession.sparkContext.broadcast(np.exp(weights))
         add = partial(_add_feature_counts, softmax, factors)
-        counts = _summed(corpus.where(F.col("step") == step), add, (2, *softmax.shape))
+        counts = _summed(corpus.where(F.col("step") == step), add, (*softmax.shape, 2))
         factors.destroy()
-        observed, expected = counts.astype(np.float32)
-        curvature = _CURVATURE_KEPT * curvature + (observed + expected) / 2
-        weights += _STEP_SIZE * (observed - expected) / (curvature + _RIDGE)
+        for feature, step_size in enumerate(step_sizes):
+            observed, expected = np.moveaxis(counts[feature], -1, 0)
+            curvature[feature] = _CURVATURE_KEPT * curvature[feature] + (observed + expected) / 2
+            weights[feature] += step_size * (observed - expected) / (curvature[feature] + _RIDGE)
         np.clip(weights, -_LARGEST_WEIGHT, _LARGEST_WEIGHT, out=weights)
     return np.exp(weights)
 
@@ -205,21 +208,26 @@ def _summed(
     columns = "shard bigint, counts binary"
 
     def over_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(cells, np.int64)
+        counts, covered = np.zeros(cells, np.int32), 0
         for batch in batches:
             for block in blocks(batch["codes"], _CODED_BYTES_AT_ONCE):
                 add(counts, batch[block])
+            if (covered := covered + batch.nbytes) >= _CODED_BYTES_PER_SUM:
+                yield from _shards(counts)
+                counts[:], covered = 0, 0
         yield from _shards(counts)
 
     def over_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for start, counts in _shard_totals(batches, cells).items():
-            yield from _shards(counts, start)
+        for start, parts in groupby(_unpacked(batches, cells, np.int32), itemgetter(0)):
+            exact = sum(counts.astype(np.int64) for _, counts in parts)
+            yield from _shards(exact.astype(np.float32), start)
 
     cores = corpus.sparkSession.sparkContext.defaultParallelism
     partial_sums = corpus.coalesce(cores).mapInArrow(over_texts, columns)
-    shards = partial_sums.repartition("shard").mapInArrow(over_shards, columns).toArrow()
-    total = np.zeros(cells, np.int64)
-    for start, counts in _shard_totals(shards.to_batches(), cells).items():
+    by_shard = partial_sums.repartition("shard").sortWithinPartitions("shard")
+    shards = by_shard.mapInArrow(over_shards, columns).toArrow()
+    total = np.zeros(cells, np.float32)
+    for start, counts in _unpacked(shards.to_batches(), cells, np.float32):
         total[start : start + len(counts)] = counts
     return total.reshape(shape)
 
@@ -232,40 +240,36 @@ def _shards(counts: np.ndarray, first_cell: int = 0) -> Iterator[pa.RecordBatch]
             yield pa.record_batch({"shard": [first_cell + start], "counts": [packed]})
 
 
-def _shard_totals(batches: Iterator[pa.RecordBatch], cells: int) -> dict[int, np.ndarray]:
-    totals = {}
+def _unpacked(
+    batches: Iterator[pa.RecordBatch], cells: int, dtype: type
+) -> Iterator[tuple[int, np.ndarray]]:
     for batch in batches:
         for start, packed in zip(batch["shard"].to_pylist(), batch["counts"]):
-            size = 8 * min(_CELLS_PER_SHARD, cells - start)
-            counts = np.frombuffer(pa.decompress(packed.as_buffer(), size, "zstd"), np.int64)
-            totals[start] = totals.get(start, 0) + counts
-    return totals
+            size = np.dtype(dtype).itemsize * min(_CELLS_PER_SHARD, cells - start)
+            yield start, np.frombuffer(pa.decompress(packed.as_buffer(), size, "zstd"), dtype)
 
 
 def _scored(
-    common: pa.Table,
-    outcomes: maxent.Outcomes,
-    softmax: maxent.FactoredSoftmax,
-    factors: np.ndarray,
-    texts: pa.Array,
+    common: pa.Table, softmax: maxent.FactoredSoftmax, factors: np.ndarray, texts: pa.Array
 ) -> list:
-    """All of each text's scores but the counts of its rare words, which are listed instead."""
+    """Each text's scores if only common tokens were known, and what each other token would gain."""
     words, word_offsets = arrays.lower_words(texts)
-    codes, offsets = outcomes.of_texts(words, word_offsets)
-    masses = softmax.masses[tuple(softmax.paths)]
-    log_odds = softmax.log10_probabilities(factors, codes, offsets) - np.log10(masses)[codes]
-
-    counts = _common_counts(words, common)
-    is_rare = counts == 0
-    log_counts = np.where(is_rare, 0, np.log10(counts + SMOOTHING))
-    n_rare = arrays.item_sums(is_rare, word_offsets)
-    known_ends = int(masses[0] > SMOOTHING)
+    codes, offsets = maxent.text_codes(words, word_offsets)
+    as_unseen, gains = softmax.log10_probabilities(factors, codes, offsets)
+
+    with_ends = np.insert(np.arange(len(words)), word_offsets[1:], len(words))
+    tokens = pa.concat_arrays([words, pa.array([maxent.END_OF_TEXT])]).take(with_ends)
+    counts = _common_counts(tokens, common)
+    is_known, counts = counts > 0, np.maximum(counts, 1)
+    n_known = arrays.item_sums(is_known, offsets)
+    score = as_unseen + is_known * (gains + np.log10(counts - maxent.DISCOUNT))
+    rare = pa.record_batch({"token": tokens, "gain": gains.astype(np.float32)}).filter(~is_known)
     return [
         np.diff(offsets),
-        np.diff(word_offsets) - n_rare + known_ends,
-        arrays.item_sums(log_counts, word_offsets, np.float64) + known_ends * np.log10(masses[0]),
-        arrays.item_sums(log_odds, offsets, np.float64),
-        arrays.list_array(words.filter(is_rare), arrays.offsets_of(n_rare)),
+        n_known,
+        arrays.item_sums(is_known * np.log10(counts + SMOOTHING), offsets, np.float64),
+        arrays.item_sums(score, offsets, np.float64),
+        arrays.list_array(rare.to_struct_array(), offsets - arrays.offsets_of(n_known)),
     ]
 
 

@@ -1,13 +1,16 @@
 """A hashed maximum-entropy language model with a class-factored softmax, as a task computes it.
 
 The design follows Mikolov et al., "Strategies for training large scale neural network language
-models" (2011). A token's probability is the product of three factors:
+models" (2011). There is no shortlist: every word, however rare, is hashed whole to a *code*. The
+leading digits of a code are the word's path through nested classes, so that its probability is
 
-    P(class | history) * P(outcome | class, history) * P(token | outcome)
+    P(class | history) * P(ending | class, history) * P(seen in training | ending)
+        * P(group | ending, history) * P(cell | group, history) * P(word | cell)
 
-Each of the commonest tokens is an outcome of its own; the others share outcomes by their ending.
-The first two factors are softmaxes over sums of hashed n-gram and skip features, and are computed
-here. The last is the token's share of its outcome's smoothed corpus count.
+A word's last bytes choose its ending, similar endings form a class, and all its bytes choose group
+and cell. The factors with a history are softmaxes over sums of hashed n-gram and skip features.
+The last is the word's share of its cell's discounted count, and is 1 unless hashes collide. The
+words unseen in training are one event per ending, which gets what the discounts leave over.
 """
 
 from collections.abc import Iterator
@@ -15,161 +18,181 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from rotaledger.llm import arrays
 
-# No word is empty, so the empty string can stand for the end of a text.
+# No word is empty, so the empty string can stand for the end of a text. Its code is 0.
 END_OF_TEXT = ""
 
-# How far back each feature looks: the bigram, two skip bigrams and the trigram. All choose the
-# class; the first two, hashed with the class, also choose its member.
-FEATURES = ((1,), (2,), (3,), (1, 2))
-MEMBER_FEATURES = 2
+# How many of a code's leading bits name its class, its ending, its cell and the whole word.
+CLASS, ENDING, CELL, WORD = 5, 10, 20, 32
+CHOICES = 1 << CLASS
+
+# For each softmax, its features. Each lists how far back it looks, and at how much of that word.
+BIGRAM, SKIP_BIGRAM, TRIGRAM = {1: WORD}, {2: WORD}, {1: WORD, 2: WORD}
+FEATURES = (
+    (BIGRAM, SKIP_BIGRAM, {1: ENDING}, {1: CLASS, 2: CLASS}, {3: CLASS, 4: CLASS}),
+    (BIGRAM, {1: CLASS, 2: CLASS}),
+    (BIGRAM, TRIGRAM),
+    (BIGRAM,),
+)
+
+# What each word gives up of its count, and what an ending's unseen words get besides.
+DISCOUNT = 0.7
+UNSEEN_COUNT = 0.5
 
 _ENDING_BYTES = 3
+_EMPTY_MASS = 1e-12
 _TOKENS_AT_ONCE = 2048
 
 
-@dataclass(frozen=True)
-class Outcomes:
-    """Maps tokens onto `count` outcomes. The shortlist begins with the end of a text."""
-
-    shortlist: pa.Array
-    count: int
+def word_codes(words: pa.Array) -> np.ndarray:
+    """Each word's code, before the endings are sorted into classes."""
+    data, offsets = arrays.flat_bytes(words)
+    sizes, windows = np.diff(offsets), arrays.eight_byte_windows(data)
+    last = windows[offsets[1:]]
+    ending, whole = (
+        arrays.mix(last >> (64 - 8 * np.clip(sizes, 1, kept)).astype(np.uint64))
+        for kept in (_ENDING_BYTES, 8)
+    )
+    long = np.flatnonzero(sizes > 8)
+    strides = (sizes[long] - 1) // 8
+    stride = arrays.ragged_range(np.zeros_like(long), strides) + 1
+    earlier = windows[np.repeat(offsets[long], strides) + 8 * stride] + stride.view(np.uint64)
+    whole[long] += arrays.item_sums(arrays.mix(earlier), arrays.offsets_of(strides), np.uint64)
+    codes = ending >> 64 - ENDING << WORD - ENDING | whole >> 64 - WORD + ENDING
+    return codes.astype(np.uint32) * (sizes > 0)
 
-    def of_tokens(self, tokens: pa.Array) -> np.ndarray:
-        """Each token's place in the shortlist, or else an outcome that its last bytes choose."""
-        data, offsets = arrays.flat_bytes(tokens)
-        unused_bits = 64 - 8 * np.clip(np.diff(offsets), 1, _ENDING_BYTES).astype(np.uint64)
-        ending = arrays.mix(arrays.eight_byte_windows(data)[offsets[1:]] >> unused_bits)
-        shared = len(self.shortlist) + _below(ending, self.count - len(self.shortlist))
-        own = pc.index_in(tokens, self.shortlist).fill_null(-1).to_numpy()
-        return np.where(own >= 0, own, shared).astype(np.uint16)
 
-    def of_texts(self, words: pa.Array, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The outcomes of each text's words and of its end, with their offsets."""
-        return np.insert(self.of_tokens(words), offsets[1:], 0), offsets + np.arange(len(offsets))
+def text_codes(words: pa.Array, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The codes of each text's words and of its end, with their offsets."""
+    return np.insert(word_codes(words), offsets[1:], 0), offsets + np.arange(len(offsets))
 
 
 @dataclass(frozen=True)
 class FactoredSoftmax:
-    """The layout of outcomes in equal classes, and the feature tables over it.
+    """The nested classes, and the feature tables over them.
 
     Feature weights are passed in as `factors`, their exponentials, so that a softmax costs only
-    products. Their axes are feature (of the class, then of the member), hash bucket and choice.
+    products. Their axes are feature, hash bucket and choice.
     """
 
-    # Per outcome: its class, and its place in that class.
-    paths: np.ndarray
-    # The smoothed corpus count of each outcome, by class and place. It is the softmaxes' bias.
-    masses: np.ndarray
+    # Each ending's place once the endings are sorted into classes.
+    places: np.ndarray
+    # Per softmax, the corpus count of each choice after each path. It is the bias.
+    masses: list[np.ndarray]
+    # By place, the share of an ending that goes to unseen words.
+    novelty: np.ndarray
     buckets: int
 
+    @classmethod
+    def induced(
+        cls, neighbours: np.ndarray, tokens: np.ndarray, words: np.ndarray, buckets: int
+    ) -> "FactoredSoftmax":
+        """Sort the endings into classes, given each cell's count of `tokens` and distinct `words`.
+
+        `neighbours` counts, per ending, the hashed endings before it. The endings are halved again
+        and again along the main direction in which these profiles differ.
+        """
+        profiles = np.sqrt(neighbours / np.maximum(neighbours.sum(axis=1, keepdims=True), 1))
+
+        def arranged(members: np.ndarray) -> np.ndarray:
+            if len(members) == CHOICES:
+                return members
+            centred = profiles[members] - profiles[members].mean(axis=0)
+            direction = np.linalg.svd(centred, full_matrices=False).Vh[0]
+            halves = np.split(members[np.argsort(centred @ direction, kind="stable")], 2)
+            return np.concatenate(list(map(arranged, halves)))
+
+        order = arranged(np.arange(len(neighbours)))
+        tokens, words = (counts.reshape(len(order), -1)[order] for counts in (tokens, words))
+        endings = tokens.sum(axis=1) + UNSEEN_COUNT
+        cells = np.maximum(tokens - DISCOUNT * words, _EMPTY_MASS)
+        masses = [
+            finest.reshape(CHOICES**level, CHOICES, -1).sum(axis=2).astype(np.float32)
+            for level, finest in enumerate([endings, endings, cells, cells])
+        ]
+        novelty = (DISCOUNT * words.sum(axis=1) + UNSEEN_COUNT) / endings
+        return cls(np.argsort(order).astype(np.uint64), masses, novelty, buckets)
+
     @property
     def shape(self) -> tuple[int, int, int]:
         """The shape of the weights."""
-        return len(FEATURES) + MEMBER_FEATURES, self.buckets, len(self.masses)
+        return sum(map(len, FEATURES)), self.buckets, CHOICES
+
+    def paths(self, codes: np.ndarray) -> np.ndarray:
+        """The codes with their endings in the order of classes."""
+        return self.places[codes >> WORD - ENDING] << WORD - ENDING | codes % (1 << WORD - ENDING)
 
     def log10_probabilities(
-        self, factors: np.ndarray, outcomes: np.ndarray, offsets: np.ndarray
-    ) -> np.ndarray:
-        """The log probability of each outcome, given those before it in its text."""
-        probabilities = np.ones(len(outcomes))
-        for tokens, _, chosen, odds in self._softmaxes(factors, outcomes, offsets):
-            probabilities[tokens] *= odds[np.arange(len(odds)), chosen] / odds.sum(axis=1)
-        return np.log10(probabilities)
+        self, factors: np.ndarray, codes: np.ndarray, offsets: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each token's log probability as an unseen word, given those before it in its text.
+
+        A seen word adds to that the second result, and the log of its discounted count.
+        """
+        paths, probabilities = self.paths(codes), np.ones((2, len(codes)))
+        for level, tokens, _, chosen, odds in self._softmaxes(factors, paths, offsets):
+            own = odds.take(np.arange(0, odds.size, CHOICES) + chosen)
+            probabilities[level // 2, tokens] *= own / np.einsum("ij->i", odds)
+        of_ending, of_cell = probabilities
+        novelty = self.novelty.take((paths >> WORD - ENDING).view(np.int64))
+        mass = self.masses[-1].take((paths >> WORD - CELL).view(np.int64))
+        seen_odds = np.maximum(1 / novelty - 1, _EMPTY_MASS)
+        return np.log10(of_ending * novelty), np.log10(seen_odds * of_cell / mass)
 
     def add_feature_counts(
         self,
         counts: np.ndarray,
         factors: np.ndarray,
-        outcomes: np.ndarray,
+        codes: np.ndarray,
         offsets: np.ndarray,
         seeds: np.ndarray,
     ) -> None:
         """Add how often each weight's feature fires in the texts, and in draws from the model.
 
-        The difference of the two, `counts[0] - counts[1]`, is an unbiased estimate of the
-        gradient. The draws depend on each text's seed alone, and whole numbers add up alike in
-        any order, so training repeats exactly on any cluster.
+        The difference of the two, `counts[..., 0] - counts[..., 1]`, is an unbiased estimate of
+        the gradient. The draws depend on each text's seed alone, and whole numbers add up alike in
+        any order, so training repeats exactly under any partitioning.
         """
-        observed, expected = counts.reshape(2, -1)
         noise = arrays.mix(arrays.ragged_range(seeds, np.diff(offsets)).view(np.uint64))
-        for tokens, rows, chosen, odds in self._softmaxes(factors, outcomes, offsets):
+        for _, tokens, rows, chosen, odds in self._softmaxes(factors, self.paths(codes), offsets):
             noise[tokens] = arrays.mix(noise[tokens])
-            reach = np.cumsum(odds, axis=1, out=odds)
-            target = (noise[tokens] * 2.0**-64).astype(np.float32) * reach[:, -1]
-            drawn = (reach >= target[:, None]).argmax(axis=1)
-            cells = rows * len(self.masses)
-            np.add.at(observed, (cells + chosen).ravel(), 1)
-            np.add.at(expected, (cells + drawn).ravel(), 1)
+            reach = odds.T.copy()
+            for choice in range(1, CHOICES):
+                reach[choice] += reach[choice - 1]
+            target = (noise[tokens] >> 40).astype(np.float32) * np.float32(2**-24) * reach[-1]
+            drawn = (reach[:-1] <= target).sum(axis=0, dtype=np.uint8)
+            cells = rows * (2 * CHOICES) + np.array([[2 * chosen], [2 * drawn + 1]])
+            np.add.at(counts.reshape(-1), cells.ravel(), counts.dtype.type(1))
 
     def _softmaxes(
-        self, factors: np.ndarray, outcomes: np.ndarray, offsets: np.ndarray
-    ) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
-        """Per batch of tokens and level: the active weight rows, the true choice and all odds."""
-        table = factors.reshape(-1, len(self.masses))
-        first_rows = np.split(np.arange(len(factors))[:, None] * self.buckets, [len(FEATURES)])
-        class_bias = self.masses.sum(axis=1).astype(np.float32)
-        member_bias = self.masses.astype(np.float32)
-        contexts = _contexts(outcomes, offsets)
-        for start in range(0, len(outcomes), _TOKENS_AT_ONCE):
-            tokens = slice(start, start + _TOKENS_AT_ONCE)
-            classes, places = self.paths.take(outcomes[tokens], axis=1)
-            with_class = contexts[:MEMBER_FEATURES, tokens] ^ classes.astype(np.uint64)
-            levels = (
-                (contexts[:, tokens], class_bias, classes),
-                (with_class * arrays.GOLDEN, member_bias.take(classes, axis=0), places),
-            )
-            for first_row, (hashes, bias, chosen) in zip(first_rows, levels):
-                rows = first_row + _below(hashes, self.buckets)
-                odds = table.take(rows[0], axis=0)
-                for feature_rows in rows[1:]:
+        self, factors: np.ndarray, paths: np.ndarray, offsets: np.ndarray
+    ) -> Iterator[tuple[int, slice, np.ndarray, np.ndarray, np.ndarray]]:
+        """Per softmax and batch of tokens: the active weight rows, the true choice and all odds."""
+        table, first_row = factors.reshape(-1, CHOICES), 0
+        distances = {distance for level in FEATURES for feature in level for distance in feature}
+        history = {distance: earlier_codes(paths, offsets, distance) for distance in distances}
+        for level, (features, masses) in enumerate(zip(FEATURES, self.masses)):
+            so_far = paths >> WORD - CLASS * level
+            choices = (paths >> WORD - CLASS * (level + 1) & CHOICES - 1).view(np.int64)
+            rows = np.empty((len(features), len(paths)), np.int64)
+            for own, feature in zip(rows, features):
+                hashes = (so_far + 1) * arrays.GOLDEN
+                for distance, bits in feature.items():
+                    hashes = (hashes ^ history[distance] >> WORD - bits) * arrays.GOLDEN
+                own[:] = ((hashes >> 32) * self.buckets >> 32) + first_row
+                first_row += self.buckets
+            for start in range(0, len(paths), _TOKENS_AT_ONCE):
+                tokens = slice(start, start + _TOKENS_AT_ONCE)
+                odds = masses.take(so_far[tokens].view(np.int64), axis=0)
+                for feature_rows in rows[:, tokens]:
                     odds *= table.take(feature_rows, axis=0)
-                odds *= bias
-                yield tokens, rows, chosen, odds
+                yield level, tokens, rows[:, tokens], choices[tokens], odds
 
 
-def induce_classes(neighbours: np.ndarray, masses: np.ndarray, buckets: int) -> FactoredSoftmax:
-    """Put outcomes that follow the same tokens into the same class.
-
-    `neighbours` counts, per outcome, the hashed outcomes before it. The outcomes are halved again
-    and again along the main direction in which these profiles differ.
-    """
-    size = round(len(masses) ** 0.5)
-    profiles = np.sqrt(neighbours / np.maximum(neighbours.sum(axis=1, keepdims=True), 1))
-
-    def arranged(members: np.ndarray) -> np.ndarray:
-        if len(members) == size:
-            return members
-        centred = profiles[members] - profiles[members].mean(axis=0)
-        direction = np.linalg.svd(centred, full_matrices=False).Vh[0]
-        members = members[np.argsort(centred @ direction, kind="stable")]
-        half = len(members) // size // 2 * size
-        return np.concatenate([arranged(members[:half]), arranged(members[half:])])
-
-    order = arranged(np.arange(len(masses)))
-    paths = np.array(np.divmod(np.argsort(order), size))
-    return FactoredSoftmax(paths, masses[order].reshape(size, size), buckets)
-
-
-def earlier_outcomes(outcomes: np.ndarray, offsets: np.ndarray, distance: int) -> np.ndarray:
-    """The outcome `distance` tokens back; before a text's start, that of an end."""
-    earlier = np.roll(outcomes, distance)
+def earlier_codes(codes: np.ndarray, offsets: np.ndarray, distance: int) -> np.ndarray:
+    """The code `distance` tokens back; 0 before a text's start."""
+    earlier = np.roll(codes, distance)
     earlier[arrays.ragged_range(offsets[:-1], np.minimum(np.diff(offsets), distance))] = 0
     return earlier
-
-
-def _contexts(outcomes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    contexts = np.ones((len(FEATURES), len(outcomes)), np.uint64)
-    for context, distances in zip(contexts, FEATURES):
-        for distance in distances:
-            context <<= np.uint64(16)
-            context |= earlier_outcomes(outcomes, offsets, distance)
-    return contexts * arrays.GOLDEN
-
-
-def _below(hashes: np.ndarray, limit: int) -> np.ndarray:
-    """Spread hashes over `range(limit)` by their high bits."""
-    return ((hashes >> np.uint64(32)) * np.uint64(limit) >> np.uint64(32)).view(np.int64)

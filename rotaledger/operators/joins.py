@@ -8,9 +8,11 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rotaledger.functions import ColumnLike, as_column
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
@@ -48,6 +50,26 @@ def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(restated, list(keys), how)
 
 
+def scalar_lookup(
+    rows: DataFrame, facts: DataFrame, keys: Sequence[str], name: str, needed: ColumnLike = "true"
+) -> DataFrame:
+    """Set `name` to its value in the one fact of each row's key: a correlated scalar subquery.
+
+    It is null without a fact, and where the row does not meet `needed`. Several facts, even equal
+    ones, are an error, but only for a row that needs the value.
+    """
+    found = facts.groupBy(*keys).agg(F.count("*").alias("_facts"), F.min(name).alias("_value"))
+    value = F.when(as_column(needed), only_value("_value", "_facts", name, keys))
+    return lookup(rows, found, keys).withColumn(name, value).drop("_facts", "_value")
+
+
+def only_value(value: ColumnLike, count: ColumnLike, name: str, keys: Sequence[str]) -> Column:
+    """A value picked from `count` rows, or an error that names the key if there are several."""
+    count = as_column(count)
+    complaint = F.format_string(f"%d rows give the {name} of %s", count, F.to_json(F.struct(*keys)))
+    return F.when(count > 1, F.raise_error(complaint)).otherwise(as_column(value))
+
+
 def left_join_many(rows: DataFrame, matches: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A left join for a right side that may hold very many rows per key.
 

@@ -12,20 +12,28 @@ from rotaledger.sources.folders import materialize
 def running_total(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str
 ) -> DataFrame:
-    """Add `name`, the sum of `value` through each row within its key. `order` must be unique.
+    """Add `name`, the sum of `value` through each row within its key. `order` must be unique."""
+    return running_fold(rows, keys, order, "sum", value, name)
+
+
+def running_fold(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], fold: str, value: str, name: str
+) -> DataFrame:
+    """`running_total` for any aggregate that can fold its own results, such as `sum` or `max`.
 
     The rows are cut into ordered blocks of even size, so a hot key spans many of them. Each
-    block is summed alone, starting from an opening row that carries the earlier blocks' total.
+    block is folded alone, starting from an opening row that carries the earlier blocks' result.
     The cut rests on a sample, so it is stored before it is read twice.
     """
     blocks = materialize(
         rows.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id())
     )
+    folded = F.expr(f"{fold}(_step)")
     earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     openings = (
         blocks.groupBy(*keys, "_block")
-        .agg(F.expr(f"sum({value}) AS _step"))
-        .withColumns({"_step": F.sum("_step").over(earlier), "_is_row": F.lit(False)})
+        .agg(F.expr(f"{fold}({value}) AS _step"))
+        .withColumns({"_step": folded.over(earlier), "_is_row": F.lit(False)})
     )
     so_far = (
         Window.partitionBy(*keys, "_block")
@@ -34,12 +42,29 @@ def running_total(
     )
     return (
         union_all([blocks.selectExpr("*", f"{value} AS _step", "true AS _is_row"), openings])
-        .withColumn(name, F.sum("_step").over(so_far))
+        .withColumn(name, folded.over(so_far))
         .where("_is_row")
         .drop("_block", "_step", "_is_row")
     )
 
 
+def with_latest_before(
+    rows: DataFrame, history: DataFrame, keys: Sequence[str], time: str, ties: Sequence[str]
+) -> DataFrame:
+    """Add to each row the other columns of its key's latest history row strictly before its time.
+
+    Both sides have the `keys`, `time` and `ties`; of simultaneous history rows, the highest in
+    `ties` is the latest. A null key or time matches nothing. The two sides are merged into one
+    timeline, so no row meets more than one history row, however many a key has of both.
+    """
+    carried = [column for column in history.columns if column not in (*keys, time, *ties)]
+    state = F.struct(time, *ties, *carried).alias("_state")
+    changes = history.dropna(subset=[*keys, time]).select(*keys, time, *ties, state)
+    timeline = union_all([rows, changes]).withColumn("_is_change", F.isnotnull("_state"))
+    merged = running_fold(timeline, keys, [time, "_is_change", *ties], "max", "_state", "_latest")
+    return merged.where("NOT _is_change").select(*rows.columns, *map("_latest.{}".format, carried))
+
+
 def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Add `name`, each row's place within its key, from 1; without keys, within the table."""
     return running_total(rows, keys, order, "1L", name)

@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A range takes the finest grid on which it is at most this many cells long. All are exact.
-SHORT_RANGE = 32
+# Cells on level n span 2 ** n of those on level 0. The levels below this one are not used.
+_FIRST_LEVEL = 5
 
-# On the coarsest grid, a cell holds all numbers of one sign.
-_COARSEST = 63
+# A range with fewer cells than this is listed cell by cell.
+SHORT_RANGE = 2**_FIRST_LEVEL
 
 
 def interval_join(
@@ -19,25 +19,60 @@ def interval_join(
     at: str,
     low: str,
     high: str,
-    grids: Sequence[int] = (0,),
+    grid: int = 0,
 ) -> DataFrame:
     """Pair each point with every range of its key that contains it, reading each side once.
 
-    Numbers lie on grids whose cells hold `2 ** grid` of them, and the cell joins the key, so the
-    work follows the matches and not the product of a key's points and ranges. A range is repeated
-    per cell of one grid, and a point once per grid. A range too long for all `grids`, such as an
-    open-ended `1..9999`, meets all points of its key. Reversed and half-null ranges meet none.
+    Points meet the `dyadic_cells` of ranges in an equality join, so the work follows the matches
+    and not the product of a key's points and ranges, even for an open-ended `1..9999`. A point is
+    repeated once per binary digit beyond the fifth. Reversed and half-null ranges meet none.
+
+    With a `grid`, the smallest cell holds `2 ** grid` numbers. Short ranges are then repeated less,
+    but are also tried against the other points of their first and last cell.
+    """
+    own = f"shiftright(bigint({at}), {grid})"
+    placed = points.selectExpr("*", f"explode({_levels(_magnitude(own))}) AS _level")
+    placed = placed.selectExpr("*", f"shiftright({own}, _level) AS _cell")
+    pairs = placed.join(dyadic_cells(ranges, low, high, grid), [*keys, "_level", "_cell"])
+    return pairs.where(f"{at} BETWEEN {low} AND {high}").drop("_level", "_cell")
+
+
+def dyadic_cells(ranges: DataFrame, low: str, high: str, grid: int = 0) -> DataFrame:
+    """Each range once per `_level` and `_cell` of the aligned cells that make it up exactly.
+
+    A cell is taken if it lies in the range and the one above it does not, which gives a few cells
+    per level. Above level 0, the two cells next to zero are never taken, but split. A number thus
+    lies in no cell wider than itself, and small points need to look on few levels.
     """
-    fits = (f"WHEN bigint({high}) - {low} < {SHORT_RANGE << grid} THEN {grid}" for grid in grids)
-    first, last, own = (f"shiftright(bigint({number}), _grid)" for number in (low, high, at))
-    ranges = (
+
+    def is_whole(cell: str, level: str) -> str:
+        below = f"~shiftleft(-1L, {level})"
+        first = f"shiftright(_from, {level}) + int(_from & {below} != 0)"
+        last = f"shiftright(_to, {level}) - int(_to & {below} != {below})"
+        return f"({cell} BETWEEN {first} AND {last} AND ({level} = 0 OR {cell} NOT IN (0, -1)))"
+
+    rim, above = SHORT_RANGE - 2, f"greatest(_level + 1, {_FIRST_LEVEL})"
+    is_short = f"coalesce(try_subtract(_to, _from) <= {rim}, false)"
+    reach = f"if(_is_short, 0, {_magnitude('_from')} | {_magnitude('_to')})"
+    first, last = "shiftright(_from, _level)", "shiftright(_to, _level)"
+    near_ends_and_zero = f"""CASE WHEN _is_short THEN sequence(_from, _to)
+        WHEN _level > 0 THEN array_distinct(array({first}, {first} + 1, -2, 1, {last} - 1, {last}))
+        ELSE array_distinct(concat(sequence(_from, _from + {rim}), sequence(_to - {rim}, _to),
+                                   sequence(-{SHORT_RANGE}L, {SHORT_RANGE - 1}))) END"""
+    is_largest = f"NOT {is_whole(f'shiftright(_cell, {above} - _level)', above)}"
+    return (
         ranges.where(f"{low} <= {high}")
-        .selectExpr("*", f"CASE {' '.join(fits)} ELSE {_COARSEST} END AS _grid")
-        .selectExpr("*", f"explode(sequence({first}, {last})) AS _cell")
+        .selectExpr(
+            "*",
+            f"shiftright(bigint({low}), {grid}) AS _from",
+            f"shiftright(bigint({high}), {grid}) AS _to",
+            f"{is_short} AS _is_short",
+        )
+        .selectExpr("*", f"explode({_levels(reach)}) AS _level")
+        .selectExpr("*", f"explode({near_ends_and_zero}) AS _cell")
+        .where(f"_is_short OR {is_whole('_cell', '_level')} AND {is_largest}")
+        .drop("_from", "_to", "_is_short")
     )
-    points = points.selectExpr("*", f"explode(array{(*grids, _COARSEST)}) AS _grid")
-    pairs = points.selectExpr("*", f"{own} AS _cell").join(ranges, [*keys, "_grid", "_cell"])
-    return pairs.where(f"{at} BETWEEN {low} AND {high}").drop("_grid", "_cell")
 
 
 def merge_runs(
@@ -63,3 +98,14 @@ def merge_runs(
 def merge_number_ranges(ranges: DataFrame, keys: Sequence[str], low: str, high: str) -> DataFrame:
     """`merge_runs` for whole numbers, where adjacent ranges belong to one run."""
     return merge_runs(ranges, keys, low, high, F.lit(2).cast("bigint"))
+
+
+def _magnitude(number: str) -> str:
+    """The number's distance from 0 or from -1, whichever is on its side."""
+    return f"({number} ^ shiftright({number}, 63))"
+
+
+def _levels(magnitude: str) -> str:
+    """The levels that have a usable cell within this distance of zero."""
+    wide = f"sequence({_FIRST_LEVEL}, length(bin({magnitude})) - 1)"
+    return f"if({magnitude} < {SHORT_RANGE}, array(0), concat(array(0), {wide}))"

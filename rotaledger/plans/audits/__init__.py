@@ -1,6 +1,7 @@
 """Checks that find the flaws in the books which the reports take at face value."""
 
 from rotaledger.plans.audits.links import orphan_reference_audit, ticket_split_audit
+from rotaledger.plans.audits.lookups import ambiguous_lookup_audit
 from rotaledger.plans.audits.prizes import payout_reconciliation, winners_in_arrears
 from rotaledger.plans.audits.receipts import (
     overlapping_receipts,
@@ -9,8 +10,11 @@ from rotaledger.plans.audits.receipts import (
     short_paid_receipts,
     skipped_installment_ranges,
 )
+from rotaledger.plans.audits.reconciliation import area_report_reconciliation
 
 __all__ = [
+    "ambiguous_lookup_audit",
+    "area_report_reconciliation",
     "orphan_reference_audit",
     "overlapping_receipts",
     "payout_reconciliation",

@@ -3,10 +3,12 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rotaledger.defaults import CUTOFF, PERIOD_START
 from rotaledger.functions.dates import Moment
 from rotaledger.functions.money import total
+from rotaledger.functions.text import BY_CODE_POINT
 from rotaledger.ledger.accounts import balances_now_and_then
 from rotaledger.ledger.rollforward import with_roll_forward
 from rotaledger.ledger.roster import areas_to_report, holder_rows, in_groups, members_in, of_members
@@ -25,12 +27,14 @@ def area_collection_report(
     gross: bool = False,
     area_ids: Sequence[int] | None = None,
     branch_id: int = 0,
+    collation: str = BY_CODE_POINT,
 ) -> DataFrame:
     """Opening arrears, dues added, money collected and closing balance per active area, by name.
 
     It sums `with_roll_forward` over the current tickets of active members in active groups.
     `running_bal` is their accounts' balance without a cutoff, `running_bal_value` the same at the
-    period's end. A `branch_id` of 0 and `area_ids` of None mean all.
+    period's end. A `branch_id` of 0 and `area_ids` of None mean all. Names are ordered by
+    `collation`, such as `UTF8_LCASE` to ignore case.
     """
     tables = Tables(spark, source)
     areas = areas_to_report(tables, branch_id, area_ids)
@@ -62,4 +66,4 @@ def area_collection_report(
         """area_name string, area_id bigint, added decimal(30,6), prev_bal decimal(30,6),
         paid decimal(30,2), balance decimal(30,6), dividend decimal(30,6),
         running_bal decimal(30,2), running_bal_value decimal(30,2), office_branch_name string""",
-    ).orderBy("area_name", "area_id")
+    ).orderBy(F.collate("area_name", collation), "area_id")

@@ -1,41 +1,38 @@
 """Member statements as JSON documents."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rotaledger.defaults import CUTOFF
 from rotaledger.functions.dates import Moment
 from rotaledger.ledger.payments import ticket_receipts
-from rotaledger.ledger.roster import holder_rows, of_members
+from rotaledger.ledger.roster import holder_rows
 from rotaledger.ledger.terms import TICKET
 from rotaledger.operators.joins import lookup
+from rotaledger.sources.documents import ROW_ELEMENTS, JsonDocuments
 from rotaledger.sources.folders import scratch_folder
-from rotaledger.sources.schemas import with_schema
-from rotaledger.sources.stored import StoredTable
 from rotaledger.sources.tables import Source, Tables
 
-DOCUMENT = """member_id bigint, member_name string,
-    tickets array<struct<holder_id: bigint, groupid: bigint, tktno: int, tkt_suffix: string,
-        paid_through: int, received: decimal(30,2)>>"""
-
-_TICKET_FIELDS = ["holder_id", *TICKET, "paid_through", "received"]
+MEMBER_FIELDS = "member_id bigint, member_name string"
+TICKET_FIELDS = """holder_id bigint, groupid bigint, tktno int, tkt_suffix string,
+    paid_through int, received decimal(30,2)"""
 
 
 def member_statement_json_export(
-    spark: SparkSession, source: Source, *, folder: str | None = None, as_of: Moment = CUTOFF
+    spark: SparkSession,
+    source: Source,
+    *,
+    folder: str | None = None,
+    as_of: Moment = CUTOFF,
+    row_tickets: int = ROW_ELEMENTS,
 ) -> DataFrame:
     """Store one JSON line per member with their current tickets, and return it as read back.
 
-    A line takes about 120 bytes per ticket and must fit in one task's memory.
+    No row holds more than `row_tickets` tickets, in writing or in reading. The line of a member
+    with more, such as the house account, is streamed; see `JsonDocuments`.
     """
     tables = Tables(spark, source)
     tickets = lookup(holder_rows(tables), ticket_receipts(tables, as_of), TICKET)
-    in_order = F.sort_array(F.collect_list(F.struct(*_TICKET_FIELDS)))
-    documents = tickets.groupBy("member_id").agg(in_order.alias("tickets"))
-    export = StoredTable(spark, folder or scratch_folder(spark, "statements"), "json")
-    export.write(with_schema(of_members(documents, tables.members), DOCUMENT))
-    return (
-        export.read()
-        .selectExpr("* EXCEPT (tickets)", "posexplode(tickets) AS (place, ticket)")
-        .selectExpr("member_id", "member_name", "place + 1 AS ticket_index", "ticket.*")
-    )
+    folder = folder or scratch_folder(spark, "statements")
+    export = JsonDocuments(spark, folder, MEMBER_FIELDS, "tickets", TICKET_FIELDS)
+    export.write_lists(tables.members, tickets, row_tickets)
+    return export.read_elements("ticket_index")

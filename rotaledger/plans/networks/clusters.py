@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rotaledger.functions.text import name_key, phone_key
 from rotaledger.ledger.roster import holder_members
 from rotaledger.ledger.terms import ACTIVE
 from rotaledger.operators.components import connected_components
 from rotaledger.operators.joins import lookup
 from rotaledger.sources.tables import Source, Tables
 
-MIN_PHONE_DIGITS = 7
-
 _AS_MEMBERS = ("node AS member_id", "component AS cluster_id", "size AS member_count")
 
 
@@ -41,18 +40,10 @@ def duplicate_member_clusters(spark: SparkSession, source: Source) -> DataFrame:
     whatever its case and spacing. Each record is linked only to the first with the same key, which
     gives the same clusters as linking every pair.
     """
-    cleaned = Tables(spark, source).members.selectExpr(
-        "member_id",
-        "area_id",
-        "regexp_replace(mapped_phone, '[^0-9]', '') AS digits",
-        "regexp_replace(trim(lower(member_name)), ' +', ' ') AS name",
-    )
-    is_real = f"length(digits) >= {MIN_PHONE_DIGITS} AND replace(digits, left(digits, 1)) != ''"
-    keys = cleaned.selectExpr(
-        "member_id",
-        f"""explode(array(if({is_real}, concat('phone ', digits), NULL),
-                          concat('area ', area_id, ' ', nullif(name, '')))) AS key""",
-    ).where("key IS NOT NULL")
+    by_phone = F.concat(F.lit("phone "), phone_key("mapped_phone"))
+    by_name = F.concat(F.expr("concat('area ', area_id, ' ')"), name_key("member_name"))
+    key = F.explode(F.array(by_phone, by_name)).alias("key")
+    keys = Tables(spark, source).members.select("member_id", key).where("key IS NOT NULL")
     shared = (
         keys.groupBy("key")
         .agg(F.min("member_id").alias("first_id"), F.count("*").alias("records"))

@@ -7,12 +7,7 @@ from rotaledger.defaults import CUTOFF, PRIZED_RATE, REGULAR_RATE
 from rotaledger.functions.dates import Moment
 from rotaledger.functions.money import Rate, clamp_zero
 from rotaledger.ledger.accounts import balances_now_and_then, member_balances_at
-from rotaledger.ledger.estimates import (
-    FeePolicy,
-    holder_arrears,
-    unpaid_plan,
-    unpaid_plan_with_fees,
-)
+from rotaledger.ledger.estimates import FeePolicy, holder_arrears, unpaid_plan_with_fees
 from rotaledger.ledger.roster import (
     current_tickets,
     groups_started,
@@ -21,22 +16,28 @@ from rotaledger.ledger.roster import (
     of_members,
 )
 from rotaledger.ledger.terms import ACCOUNT, ACTIVE, ALLOCATED, UNALLOCATED
+from rotaledger.sources.folders import materialize
 from rotaledger.sources.schemas import with_schema
 from rotaledger.sources.tables import Source, Tables
 
+RUNNING = "is_finished = 0"
+
 
-def running_tickets(tables: Tables, members: DataFrame, as_of: Moment) -> DataFrame:
-    """These members' current tickets in groups that have started and are not finished."""
-    groups = groups_started(tables, as_of).where("is_finished = 0")
-    return in_groups(of_members(holder_rows(tables), members), groups)
+def started_tickets(tables: Tables, members: DataFrame, as_of: Moment) -> DataFrame:
+    """These members' current tickets in groups that have started, with what the report needs."""
+    holders = of_members(holder_rows(tables), members.selectExpr("*", f"{ACTIVE} AS is_enrolled"))
+    return in_groups(holders, groups_started(tables, as_of)).select(
+        *("holder_id", *ACCOUNT, "area_id", "is_enrolled"),
+        *("is_finished", "pct", "share", "late_interest_option"),
+    )
 
 
-def unallocated_funds(tables: Tables, members: DataFrame, as_of: Moment) -> DataFrame:
-    """`others` and `debit_others` of those active members who hold a ticket in a started group."""
-    holders = in_groups(holder_rows(tables), groups_started(tables, as_of))
+def unallocated_funds(started: DataFrame, tables: Tables, as_of: Moment) -> DataFrame:
+    """`others` and `debit_others` of the active members who hold these `started_tickets`."""
     return (
-        members.where(ACTIVE)
-        .join(holders.select("member_id").distinct(), "member_id", "left_semi")
+        started.where("is_enrolled")
+        .groupBy("member_id")
+        .agg(F.max("area_id").alias("area_id"))
         .join(member_balances_at(tables, as_of, UNALLOCATED), "member_id", "left")
         .select(
             "member_id",
@@ -73,7 +74,7 @@ def member_unallocated_balance(
     """Money that each participating member holds outside any group; `debit_others` if owed."""
     tables = Tables(spark, source)
     return with_schema(
-        unallocated_funds(tables, tables.members, as_of),
+        unallocated_funds(started_tickets(tables, tables.members, as_of), tables, as_of),
         "member_id bigint, area_id bigint, others decimal(30,2), debit_others decimal(30,2)",
     )
 
@@ -84,9 +85,9 @@ def ticket_arrears(spark: SparkSession, source: Source, *, as_of: Moment = CUTOF
     No fees are charged, and `arrear` is negative where the account more than covers the dues.
     """
     tables = Tables(spark, source)
-    tickets = running_tickets(tables, tables.members, as_of)
+    tickets = materialize(started_tickets(tables, tables.members, as_of).where(RUNNING))
     return with_schema(
-        holder_arrears(tickets, unpaid_plan(tickets, tables, as_of), tables, as_of),
+        holder_arrears(tickets, tables, as_of),
         """holder_id bigint, area_id bigint, unpaid_count bigint, amount decimal(30,6),
         balance decimal(30,6), running_bal decimal(30,2), arrear decimal(30,6)""",
     )
@@ -106,7 +107,7 @@ def unpaid_installment_fees(
     Where a ticket's payouts disagree on the rate, the installment appears once per fee.
     """
     tables = Tables(spark, source)
-    tickets = current_tickets(tables, groups="is_finished = 0")
+    tickets = current_tickets(tables, groups=RUNNING)
     policy = FeePolicy(fee_mode, prized_rate, regular_rate)
     lines = unpaid_plan_with_fees(tickets, tables, as_of, policy)
     return with_schema(

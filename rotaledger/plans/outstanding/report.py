@@ -1,14 +1,17 @@
 """What each collection area has outstanding at a cutoff."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rotaledger.defaults import CUTOFF, PRIZED_RATE, REGULAR_RATE
 from rotaledger.functions.dates import Moment
 from rotaledger.functions.money import Rate, clamp_zero, total
-from rotaledger.ledger.estimates import FeePolicy, holder_arrears, unpaid_plan_with_fees
+from rotaledger.functions.text import BY_CODE_POINT
+from rotaledger.ledger.estimates import FeePolicy, holder_arrears
 from rotaledger.ledger.roster import areas_to_report, holder_rows, members_in, of_members
 from rotaledger.operators.joins import union_all
-from rotaledger.plans.outstanding.detail import running_tickets, unallocated_funds
+from rotaledger.plans.outstanding.detail import RUNNING, started_tickets, unallocated_funds
+from rotaledger.sources.folders import materialize
 from rotaledger.sources.schemas import with_schema
 from rotaledger.sources.tables import Source, Tables
 
@@ -24,12 +27,13 @@ def area_outstanding_report(
     prized_rate: Rate = PRIZED_RATE,
     regular_rate: Rate = REGULAR_RATE,
     branch_id: int = 0,
+    collation: str = BY_CODE_POINT,
 ) -> DataFrame:
     """Ledger balances, unpaid planned dues, late fees and arrears per active area, by name.
 
     Tickets count where their member lives. `arrear` adds only the tickets that are behind, so one
     member's deposit never hides another's debt. See `FeePolicy` for the fee modes; a `branch_id`
-    of 0 means all branches.
+    of 0 means all branches. Names are ordered by `collation`, such as `UTF8_LCASE` to ignore case.
     """
     policy = FeePolicy(fee_mode, prized_rate, regular_rate)
     tables = Tables(spark, source)
@@ -37,13 +41,12 @@ def area_outstanding_report(
     members = members_in(tables, areas)
     if branch_id:
         tables = tables.enough_for(of_members(holder_rows(tables), members))
-    tickets = running_tickets(tables, members, as_of)
-    lines = unpaid_plan_with_fees(tickets, tables, as_of, policy)
+    roster = materialize(started_tickets(tables, members, as_of))
     sums = (
         union_all(
             [
-                holder_arrears(tickets, lines, tables, as_of),
-                unallocated_funds(tables, members, as_of),
+                holder_arrears(roster.where(RUNNING), tables, as_of, policy),
+                unallocated_funds(roster, tables, as_of),
                 areas.select("area_id"),
             ]
         )
@@ -60,4 +63,4 @@ def area_outstanding_report(
         debit_others decimal(30,2), dividend decimal(30,6), amount decimal(30,6),
         late_fee_amt decimal(30,2), balance decimal(30,6), arrear decimal(30,6),
         office_branch_name string""",
-    ).orderBy("area_name", "area_id")
+    ).orderBy(F.collate("area_name", collation), "area_id")

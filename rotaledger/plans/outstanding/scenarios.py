@@ -10,8 +10,14 @@ from pyspark.sql import functions as F
 from rotaledger.defaults import CUTOFF
 from rotaledger.functions.dates import Moment, as_datetime, dated_by, instant
 from rotaledger.functions.money import total
-from rotaledger.ledger.coverage import with_coverage
-from rotaledger.ledger.estimates import FeePolicy, planned_by, with_late_fees, with_payout_marks
+from rotaledger.ledger.coverage import class_coverage
+from rotaledger.ledger.estimates import (
+    FEE_TERMS,
+    FeePolicy,
+    planned_by,
+    with_late_fees,
+    with_payout_marks,
+)
 from rotaledger.ledger.roster import current_tickets
 from rotaledger.sources.schemas import with_schema
 from rotaledger.sources.tables import Source, Tables
@@ -38,17 +44,18 @@ def late_fee_scenarios(
     """The late fees that each branch would charge under each scenario, numbered from 1.
 
     All scenarios share one pass over the books. Only the installments that are unpaid at some
-    cutoff are repeated per scenario.
+    cutoff are repeated per scenario, and only once for all tickets of equal terms and coverage.
     """
     if not scenarios:
         raise ValueError("give at least one scenario")
     tables = Tables(spark, source)
     cutoffs = sorted({as_datetime(scenario.as_of) for scenario in scenarios})
     paid_by = {cutoff: f"paid_by_{place}" for place, cutoff in enumerate(cutoffs)}
-    lines = with_coverage(
+    lines = class_coverage(
         with_payout_marks(current_tickets(tables, groups="is_finished = 0"), tables),
         planned_by(tables, cutoffs[-1]),
         tables.receipts,
+        [*FEE_TERMS, "branchid"],
         **{name: dated_by("receipt_date", cutoff) for cutoff, name in paid_by.items()},
     )
     cases = [
@@ -67,7 +74,8 @@ def late_fee_scenarios(
         .transform(with_late_fees, F.col("policy"), F.col("cutoff"))
         .groupBy("scenario_no", "branchid")
         .agg(
-            F.expr("count_if(fee_no = 0) AS pair_count"), total("late_fee").alias("late_fee_total")
+            total("class_size", "fee_no = 0").alias("pair_count"),
+            total("class_size * CAST(late_fee AS decimal(30,2))").alias("late_fee_total"),
         )
     )
     return with_schema(

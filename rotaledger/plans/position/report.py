@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from rotaledger.defaults import CUTOFF
 from rotaledger.functions.dates import Moment
+from rotaledger.functions.text import BY_CODE_POINT, natural_order
 from rotaledger.ledger.position import holder_classes, with_bookings
 from rotaledger.ledger.roster import groups_to_report
-from rotaledger.ledger.terms import ACTIVE, WHOLE_TICKET
+from rotaledger.ledger.terms import ACTIVE, TICKET, WHOLE_TICKET
 from rotaledger.ledger.transfers import holders_at
+from rotaledger.operators.joins import only_value
 from rotaledger.operators.ordering import paginate
 from rotaledger.sources.folders import materialize
 from rotaledger.sources.schemas import with_schema
@@ -26,6 +28,8 @@ def group_position_report(
     branch_id: int = 0,
     offset: int = 0,
     limit: int | None = None,
+    strict: bool = False,
+    collation: str = BY_CODE_POINT,
 ) -> DataFrame:
     """Debit, credit and dividend per reportable group, in natural order of the groups' labels.
 
@@ -33,18 +37,21 @@ def group_position_report(
     its standing as present or former holder. A group without holders is absent, an inactive one
     has null sums, and one with several active agreements counts once for each.
 
+    A ticket that has won several times and not drawn its prize is debited the largest discount;
+    if `strict`, it is an error. Labels with the same number are ordered by `collation`.
+
     For a branch or a page, the groups are chosen first and only their books are worked through.
     """
     tables = Tables(spark, source)
     groups = groups_to_report(tables, branch_id).selectExpr(
         *_GROUP, "duration", "emdue", f"{ACTIVE} AS is_running"
     )
-    order = ["sort_number", "groupno", "groupid"]
+    order = [*natural_order(collation), "groupid"]
     if branch_id or offset or limit is not None:
         held = holders_at(tables, as_of).select("groupid").distinct()
         groups = materialize(paginate(groups.join(held, "groupid"), order, offset, limit))
         tables = tables.enough_for(groups)
-    report = _group_sums(groups, tables, as_of).orderBy(*order)
+    report = _group_sums(groups, tables, as_of, strict).orderBy(*order)
     return with_schema(
         report.selectExpr(
             "groupid AS group_id",
@@ -57,10 +64,13 @@ def group_position_report(
     )
 
 
-def _group_sums(groups: DataFrame, tables: Tables, as_of: Moment) -> DataFrame:
+def _group_sums(groups: DataFrame, tables: Tables, as_of: Moment, strict: bool) -> DataFrame:
     """Sums over all pairs of holder and position on a ticket, as a count times a position."""
     held = holder_classes(tables, as_of).where("peers > 0")
     has_position = f"is_running AND has_member AND {WHOLE_TICKET} AND active_tkt IS NOT NULL"
     sums = (f"sum(if({has_position}, peers * row_count * {name}, NULL))" for name in _MEASURES)
     booked = with_bookings(held, groups, tables, as_of)
+    if strict:
+        discounts = f"if({has_position}, discount_count, NULL)"
+        booked = booked.withColumn("debit", only_value("debit", discounts, "discount", TICKET))
     return booked.groupBy(*_GROUP).agg(*map(F.expr, sums)).toDF(*_GROUP, *_MEASURES)

@@ -1,13 +1,13 @@
 """What a checkout offers and charges."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rotaledger.functions.money import total
+from rotaledger.sources.schemas import summary_rows
 from rotaledger.sources.tables import Source, Tables
 
 
@@ -21,6 +21,8 @@ class Method:
     cost: Decimal | None = None
 
 
+METHOD_COLUMNS = "method_type string, method_code string, geo_zone_id int, cost decimal(30,2)"
+
 METHODS = (
     Method("shipping", "flat", 1, Decimal("4.50")),
     Method("shipping", "express", 1, Decimal("13.25")),
@@ -40,27 +42,24 @@ TOTAL_COMPONENTS = {
 
 
 def geo_zone_methods(
-    spark: SparkSession, source: Source, *, methods: Sequence[Method] = METHODS
+    spark: SparkSession,
+    source: Source,
+    *,
+    methods: Sequence[Method] = METHODS,
+    methods_table: str | None = None,
 ) -> DataFrame:
-    """The shipping quotes and payment methods whose geo zone contains each customer's country."""
+    """The shipping quotes and payment methods whose geo zone contains each customer's country.
+
+    `methods_table` names a table of the source, with the `METHOD_COLUMNS`, to replace `methods`.
+    """
     if not methods:
         raise ValueError("give at least one method")
     tables = Tables(spark, source)
-    offers = [
-        F.struct(
-            F.lit(method.geo_zone_id).alias("offered_in"),
-            F.lit(method.method_type).alias("method_type"),
-            F.lit(method.code).alias("method_code"),
-            F.lit(method.cost).cast("decimal(30,2)").alias("cost"),
-        )
-        for method in methods
-    ]
-    per_country = (
-        tables["nation"]
-        .distinct()
-        .select("*", F.inline(F.array(*offers)))
-        .where("offered_in = geo_zone_id")
-    )
+    if methods_table:
+        offers = tables.source.read(spark, methods_table, METHOD_COLUMNS)
+    else:
+        offers = summary_rows(spark, list(map(astuple, methods)), METHOD_COLUMNS)
+    per_country = tables["nation"].distinct().join(offers, "geo_zone_id")
     available = tables["customer"].join(per_country, "country_id")
     return available.select("customer_id", "method_type", "method_code", "cost")
 

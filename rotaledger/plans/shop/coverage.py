@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotaledger.operators.joins import union_all
-from rotaledger.plans.shop.permissions import STAFF_RIGHTS, Rights, modify_rights
+from rotaledger.plans.shop.permissions import STAFF_RIGHTS, Rights, rights_rows
 from rotaledger.plans.shop.settings import SettingsStore, logged_stores, setting_columns
 from rotaledger.sources.folders import scratch_folder
-from rotaledger.sources.stored import StoredTable
+from rotaledger.sources.stored import DEFAULT_BUCKETS, StoredTable
 from rotaledger.sources.tables import Source, Tables, conform
 
 SETTINGS = "store_id bigint, setting_group string, setting_key string, setting_value string"
@@ -24,17 +24,18 @@ def store_checkout_coverage(
     *,
     folder: str | None = None,
     rights: Mapping[str, Rights] = STAFF_RIGHTS,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """The `checkout_coverage` of every store in the request log, after applying its saves.
 
     The rights are stored in `<folder>/rights` and the saves checked against that table. The
-    resulting settings are stored in `<folder>/setting_rows`.
+    resulting settings are stored in `<folder>/setting_rows`. See `SettingsStore` for `buckets`.
     """
     tables = Tables(spark, source)
     folder = folder or scratch_folder(spark, "coverage")
     granted, settings = (StoredTable(spark, f"{folder}/{n}") for n in ("rights", "setting_rows"))
-    granted.write(modify_rights(spark, rights))
-    store = SettingsStore(spark, folder)
+    granted.write(rights_rows(spark, rights))
+    store = SettingsStore(spark, folder, buckets)
     store.save(tables.requests, granted.read())
     settings.write(store.read())
     return checkout_coverage(settings.read(), tables["nation"], logged_stores(tables.requests))

@@ -3,12 +3,18 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rotaledger.functions.text import matches_wildcard
+from rotaledger.operators.joins import lookup
+from rotaledger.operators.wildcards import wildcard_join
 from rotaledger.sources.tables import Source, Tables
 
+LISTENER_COLUMNS = "listener_code string, pattern string, sort_order int, enabled boolean"
+
+_MATCH = ("request_id", "trigger_no", "trigger_name", "listener_code", "run_order")
+
 
 @dataclass(frozen=True)
 class Listener:
@@ -37,7 +43,7 @@ def event_listener_match(
     """Each trigger of each request with the enabled listeners it matches, in running order.
 
     The listeners are configuration, so they are sorted once and tested within the row. That
-    needs neither a join nor a window.
+    needs neither a join nor a window. For a table of listeners, see `stored_listener_match`.
     """
     in_order = sorted(
         (listener for listener in listeners if listener.enabled),
@@ -47,16 +53,38 @@ def event_listener_match(
         *(F.when(matches_wildcard("trigger_name", each.pattern), each.code) for each in in_order)
     ).cast("array<string>")
     return (
-        Tables(spark, source)
-        .requests.select("request_id", "fired")
-        .distinct()
-        .selectExpr("request_id", "posexplode(fired) AS (trigger_place, trigger_name)")
+        fired_triggers(Tables(spark, source).requests)
         .select("*", F.posexplode(F.array_compact(tested)).alias("run_place", "listener_code"))
-        .selectExpr(
-            "request_id",
-            "trigger_place + 1 AS trigger_no",
-            "trigger_name",
-            "listener_code",
-            "run_place + 1 AS run_order",
-        )
+        .withColumn("run_order", F.col("run_place") + 1)
+        .select(*_MATCH)
+    )
+
+
+def stored_listener_match(
+    spark: SparkSession, source: Source, *, table: str = "listeners"
+) -> DataFrame:
+    """`event_listener_match` for a table of any size with the `LISTENER_COLUMNS`.
+
+    Each distinct trigger finds its listeners once, through an index of the patterns. A listener
+    that is stored twice runs twice, and a null sort order or code comes first.
+    """
+    tables = Tables(spark, source)
+    listeners = tables.source.read(spark, table, LISTENER_COLUMNS).where("enabled")
+    names = tables.requests.selectExpr("explode(fired) AS trigger_name")
+    in_order = Window.partitionBy("trigger_name").orderBy("sort_order", "listener_code")
+    heard = (
+        wildcard_join(listeners, names, [], "pattern", "trigger_name")
+        .join(listeners, "pattern")
+        .withColumn("run_order", F.row_number().over(in_order))
+    )
+    return lookup(fired_triggers(tables.requests), heard, ["trigger_name"], "inner").select(*_MATCH)
+
+
+def fired_triggers(requests: DataFrame, *carried: str) -> DataFrame:
+    """A row per `trigger_no` and `trigger_name` of each request, however often it was delivered."""
+    return (
+        requests.select("request_id", *carried, "fired")
+        .distinct()
+        .selectExpr("* EXCEPT (fired)", "posexplode(fired) AS (trigger_no, trigger_name)")
+        .withColumn("trigger_no", F.col("trigger_no") + 1)
     )

@@ -1,14 +1,15 @@
 """Which staff group may view or change which admin page."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotaledger.functions.routes import route_controller, route_method
+from rotaledger.operators.joins import lookup
 from rotaledger.sources.schemas import summary_rows
-from rotaledger.sources.tables import Source, Tables
+from rotaledger.sources.tables import Source, Tables, conform
 
 
 @dataclass(frozen=True)
@@ -27,6 +28,9 @@ STAFF_RIGHTS = {
     "clerk": Rights(access=("panel/banner", "panel/courier")),
 }
 
+# A table of rights has a row per page in a group's list, where `needed` is `access` or `modify`.
+RIGHTS_COLUMNS = "user_group string, needed string, page string"
+
 IS_SAVE = "right(route, 5) IN ('.save', '|save')"
 SAVED_PAGE = "left(route, length(route) - 5)"
 
@@ -44,20 +48,39 @@ def may_save(rights: Mapping[str, Rights]) -> Column:
     return has_permission(rights, "modify", F.expr(SAVED_PAGE))
 
 
-def modify_rights(spark: SparkSession, rights: Mapping[str, Rights]) -> DataFrame:
-    """The `modify` lists as a table, with a row per `user_group` and `page`."""
-    granted = [(group, page) for group, lists in rights.items() for page in lists.modify]
-    return summary_rows(spark, granted, "user_group string, page string")
+def rights_rows(spark: SparkSession, rights: Mapping[str, Rights]) -> DataFrame:
+    """The lists as a table with the `RIGHTS_COLUMNS`."""
+    granted = [
+        (group, kind, page)
+        for group, lists in rights.items()
+        for kind, pages in asdict(lists).items()
+        for page in pages
+    ]
+    return summary_rows(spark, granted, RIGHTS_COLUMNS)
+
+
+def with_allowed(actions: DataFrame, rights: DataFrame) -> DataFrame:
+    """Add `allowed`: whether the rights have the action's `user_group`, `needed` and `page`."""
+    granted = conform(rights, "rights", RIGHTS_COLUMNS).distinct()
+    checked = lookup(actions, granted.withColumn("allowed", F.lit(True)), granted.columns)
+    return checked.fillna(False, ["allowed"])
 
 
 def permission_audit(
-    spark: SparkSession, source: Source, *, rights: Mapping[str, Rights] = STAFF_RIGHTS
+    spark: SparkSession,
+    source: Source,
+    *,
+    rights: Mapping[str, Rights] = STAFF_RIGHTS,
+    rights_table: str | None = None,
 ) -> DataFrame:
-    """Every logged staff action with the right it needed, and whether its group had that right."""
+    """Every logged staff action with the right it needed, and whether its group had that right.
+
+    `rights_table` names a table of the source, of any size, to take the place of `rights`.
+    """
+    tables = Tables(spark, source)
     route = "coalesce(route, '')"
     actions = (
-        Tables(spark, source)
-        .requests.where("user_group IS NOT NULL")
+        tables.requests.where("user_group IS NOT NULL")
         .select(
             "request_id",
             "user_group",
@@ -67,6 +90,10 @@ def permission_audit(
         .distinct()
     )
     page = F.col("resource")
+    if rights_table:
+        stored = tables.source.read(spark, rights_table, RIGHTS_COLUMNS)
+        checked = with_allowed(actions.withColumn("page", page), stored)
+        return checked.select(*actions.columns, "allowed")
     allowed = F.when(F.expr("needed = 'modify'"), has_permission(rights, "modify", page)).otherwise(
         has_permission(rights, "access", page)
     )

@@ -5,17 +5,20 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rotaledger.operators.joins import lookup, union_all
+from rotaledger.operators.joins import union_all
 from rotaledger.operators.ordering import first_per_key
 from rotaledger.plans.shop.permissions import (
     IS_SAVE,
+    RIGHTS_COLUMNS,
     SAVED_PAGE,
     STAFF_RIGHTS,
     Rights,
-    modify_rights,
+    rights_rows,
+    with_allowed,
 )
-from rotaledger.sources.folders import scratch_folder
-from rotaledger.sources.stored import KeyedTable
+from rotaledger.sources.folders import materialized, scratch_folder
+from rotaledger.sources.logs import DailyLog
+from rotaledger.sources.stored import DEFAULT_BUCKETS, KeyedTable
 from rotaledger.sources.tables import Source, Tables
 
 SAVED = "The settings have been saved."
@@ -24,43 +27,57 @@ DENIED = "You may not modify these settings."
 LOOKED_UP = ("banner_status", "banner_title", "courier_cost", "wallet_geo_zone_id")
 
 _GROUP = ["store_id", "setting_group"]
+_FORM = [*_GROUP, "requested_at", "request_id", "post"]
 
 
 class SettingsStore:
     """The stored settings of all stores, and the JSON reply that each save received.
 
     The table holds one row per store and settings group: the form that was saved last and when.
-    A cleared group keeps its row, so an older save that arrives late cannot bring it back.
+    A cleared group keeps its row, so an older save that arrives late cannot bring it back. A call
+    rewrites only those of its `buckets` in which a form changed. Replies are appended to a log by
+    the day of their request, and are never rewritten.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.forms = KeyedTable(spark, f"{folder}/settings", _GROUP)
-        self.replies = KeyedTable(spark, f"{folder}/replies", ["request_id"], "json")
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS) -> None:
+        self.forms = KeyedTable(spark, f"{folder}/settings", _GROUP, buckets=buckets)
+        self.replies = DailyLog(spark, f"{folder}/replies", ["request_id"], "json")
 
-    def save(self, requests: DataFrame, granted: DataFrame) -> None:
-        """Apply the permitted saves among these requests, then answer all the saves.
+    def save(self, requests: DataFrame, rights: DataFrame) -> int:
+        """Apply the permitted saves among these requests, answer all the saves, and count them.
 
-        `granted` has a row per `user_group` and `page` that it may modify. The newest save of a
-        group wins and a request has one reply, so a call may be repeated.
+        `rights` has the `RIGHTS_COLUMNS`. A save that has been answered is neither applied nor
+        counted again, even under other rights. The replies count only once the settings are
+        stored, so a call that was stopped may be repeated.
         """
-        saves = lookup(
-            _posted_forms(requests).where(IS_SAVE).withColumn("page", F.expr(SAVED_PAGE)),
-            granted.selectExpr("user_group", "page", "true AS allowed").distinct(),
-            ["user_group", "page"],
-        ).fillna(False, ["allowed"])
-        self.forms.merge(_newest_forms(saves.where("allowed")), _newest_forms)
-        replies = saves.select(
-            "request_id",
-            F.when(F.col("allowed"), SAVED).alias("success"),
-            F.when(~F.col("allowed"), DENIED).alias("error"),
-        )
-        self.replies.upsert(replies.distinct())
+        saves = checked_saves(requests, rights).select(*_FORM, "allowed")
+        with self.replies.unlogged(saves, dated="requested_at") as new:
+            self._store(_newest_forms(new.where("allowed")))
+            replies = new.select(
+                "request_id",
+                "requested_at",
+                F.when(F.col("allowed"), SAVED).alias("success"),
+                F.when(~F.col("allowed"), DENIED).alias("error"),
+            )
+            return self.replies.append(replies, dated="requested_at")
 
     def read(self) -> DataFrame:
         """One row per store, group and key, with its value and the request that wrote it."""
         settings = _settings(self.forms.read(), _GROUP)
         return settings.select(*_GROUP, "setting_key", "setting_value", "request_id")
 
+    def _store(self, forms: DataFrame) -> None:
+        """Store those forms that are newer than their group's stored one."""
+        if not any(self.forms.versions()):
+            self.forms.upsert(forms)
+            return
+        with materialized(forms) as posted:
+            stored = self.forms.matching(posted)
+            newest = _newest_forms(posted.unionByName(stored))
+            with materialized(newest.join(stored, "request_id", "left_anti")) as changed:
+                if not changed.isEmpty():
+                    self.forms.upsert(changed.select(*_FORM))
+
 
 def admin_settings_save(
     spark: SparkSession,
@@ -68,17 +85,39 @@ def admin_settings_save(
     *,
     folder: str | None = None,
     rights: Mapping[str, Rights] = STAFF_RIGHTS,
+    rights_table: str | None = None,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
-    """Apply the request log's settings forms to the stored settings, and return those.
+    """Apply the request log's settings forms to a `SettingsStore`, and return its settings.
 
     Each permitted save replaces its store's whole settings group. Neither the order in which logs
-    are applied to one folder nor requests repeated among them change the result.
+    are applied to one folder nor requests repeated among them change the result. `rights_table`
+    names a table of the source, of any size, to take the place of `rights`.
     """
-    store = SettingsStore(spark, folder or scratch_folder(spark, "settings"))
-    store.save(Tables(spark, source).requests, modify_rights(spark, rights))
+    tables = Tables(spark, source)
+    if rights_table:
+        granted = tables.source.read(spark, rights_table, RIGHTS_COLUMNS)
+    else:
+        granted = rights_rows(spark, rights)
+    store = SettingsStore(spark, folder or scratch_folder(spark, "settings"), buckets)
+    store.save(tables.requests, granted)
     return store.read()
 
 
+def settings_save_replies(
+    spark: SparkSession,
+    source: Source,
+    *,
+    folder: str | None = None,
+    rights: Mapping[str, Rights] = STAFF_RIGHTS,
+    rights_table: str | None = None,
+) -> DataFrame:
+    """Run `admin_settings_save`, and return the whole log of replies as read back from JSON."""
+    folder = folder or scratch_folder(spark, "settings")
+    admin_settings_save(spark, source, folder=folder, rights=rights, rights_table=rights_table)
+    return SettingsStore(spark, folder).replies.read()
+
+
 def settings_lookup(
     spark: SparkSession, source: Source, *, keys: Sequence[str] = LOOKED_UP
 ) -> DataFrame:
@@ -95,6 +134,19 @@ def settings_lookup(
     )
 
 
+def checked_saves(requests: DataFrame, rights: DataFrame) -> DataFrame:
+    """The requests that save a settings form, and whether a table of rights has them `allowed`."""
+    saves = _posted_forms(requests).where(IS_SAVE)
+    actions = saves.selectExpr("*", "'modify' AS needed", f"{SAVED_PAGE} AS page")
+    return with_allowed(actions, rights)
+
+
+def posted_value(key: Column) -> Column:
+    """The value that a request's form stores under a key: the last one posted, or else null."""
+    fields = F.filter("post", lambda field: field.setting_key == key)
+    return F.try_element_at(fields, F.lit(-1)).setting_value
+
+
 def logged_stores(requests: DataFrame) -> DataFrame:
     """Every `store_id` in a request log; null is the default store, 0."""
     return requests.selectExpr("coalesce(store_id, 0) AS store_id").distinct()
@@ -116,8 +168,7 @@ def _newest_first() -> list[Column]:
 
 
 def _newest_forms(forms: DataFrame) -> DataFrame:
-    posts = forms.select(*_GROUP, "requested_at", "request_id", "post")
-    return first_per_key(posts, _GROUP, _newest_first())
+    return first_per_key(forms.select(*_FORM), _GROUP, _newest_first())
 
 
 def _settings(forms: DataFrame, scope: Sequence[str]) -> DataFrame:

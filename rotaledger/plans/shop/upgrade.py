@@ -3,17 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rotaledger.functions.text import matches_wildcard
 from rotaledger.operators.joins import lookup
-from rotaledger.sources.folders import scratch_folder
+from rotaledger.operators.wildcards import wildcard_join
+from rotaledger.plans.shop.events import fired_triggers
+from rotaledger.sources.folders import materialize, scratch_folder
 from rotaledger.sources.stored import StoredTable
 from rotaledger.sources.tables import Source, Tables
 
 LISTENERS = "store_id bigint, trigger string, enabled boolean"
 
-# A pattern meets only the texts that share up to this many of its leading segments.
-_KEY_SEGMENTS = 4
-
 
 def listener_trigger_upgrade(
     spark: SparkSession, source: Source, *, folder: str | None = None
@@ -38,7 +36,7 @@ def listener_trigger_upgrade(
 
     listeners = stored.read().withColumnRenamed("trigger", "new_trigger")
     either = "explode(array(old_trigger, new_trigger)) AS pattern"
-    patterns = listeners.selectExpr("store_id", either).distinct()
+    patterns = listeners.selectExpr("store_id", either)
     firings = _firings(patterns, tables.requests).withColumn("enabled", F.lit(True))
     for trigger, count in (("old_trigger", "fired_before"), ("new_trigger", "fired_after")):
         own = firings.withColumnsRenamed({"pattern": trigger, "times": count})
@@ -55,31 +53,12 @@ def listener_trigger_upgrade(
 
 
 def _firings(patterns: DataFrame, requests: DataFrame) -> DataFrame:
-    """Per store and `pattern`, the `times` that its requests logged a matching trigger.
-
-    The whole segments before a pattern's first `*` are the join key, so a store's patterns are not
-    tried against all of its texts, and each distinct text is tried once.
-    """
-    logged = (
-        requests.selectExpr("request_id", "coalesce(store_id, 0) AS store_id", "fired")
-        .distinct()
-        .selectExpr("store_id", "explode(fired) AS text")
-        .groupBy("store_id", "text")
-        .count()
-        .selectExpr("*", f"explode(sequence(0, {_depth('text')})) AS depth")
-        .selectExpr("*", "substring_index(text, '/', depth) AS opening")
-    )
-    literal_start = "substring_index(pattern, '*', 1)"
-    keyed = patterns.selectExpr(
-        "*", f"{_depth(literal_start)} AS depth", "substring_index(pattern, '/', depth) AS opening"
-    )
+    """Per store and `pattern`, the `times` that its requests logged a matching trigger."""
+    fired = fired_triggers(requests.fillna(0, ["store_id"]), "store_id")
+    logged = materialize(fired.groupBy("store_id", "trigger_name").count())
     return (
-        keyed.join(logged, ["store_id", "depth", "opening"])
-        .where(matches_wildcard("text", F.col("pattern")))
+        wildcard_join(patterns, logged, ["store_id"], "pattern", "trigger_name")
+        .join(logged, ["store_id", "trigger_name"])
         .groupBy("store_id", "pattern")
         .agg(F.sum("count").alias("times"))
     )
-
-
-def _depth(text: str) -> str:
-    return f"least(regexp_count({text}, '/'), {_KEY_SEGMENTS})"

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rotaledger.defaults import CUTOFF
 from rotaledger.functions.dates import Moment, days_between
-from rotaledger.ledger.auctions import auctions_held
+from rotaledger.ledger.auctions import auctions_held, ticket_wins
 from rotaledger.ledger.coverage import covered_pages
 from rotaledger.ledger.dues import due_schedule
 from rotaledger.ledger.interest import account_interest
@@ -52,8 +52,9 @@ def active_tickets(
 def statement_position(spark: SparkSession, source: Source, *, as_of: Moment = CUTOFF) -> DataFrame:
     """Installments paid, prize paid out, dividend, debit and credit of each current ticket."""
     tables = Tables(spark, source)
+    receipts, wins = receipts_by(tables, as_of), ticket_wins(tables, as_of)
     return with_schema(
-        with_money(statement_tickets(tables, as_of), tables, receipts_by(tables, as_of), as_of),
+        with_money(statement_tickets(tables, as_of), tables, receipts, wins, as_of),
         """holder_id bigint, paid_through int, val decimal(30,2), debit_value decimal(30,2),
         divi decimal(30,6), credit_v decimal(30,6), debit decimal(30,6), credit decimal(30,6),
         dividend decimal(30,6)""",
@@ -61,12 +62,15 @@ def statement_position(spark: SparkSession, source: Source, *, as_of: Moment = C
 
 
 def statement_dates(
-    spark: SparkSession, source: Source, *, transfer_per_ticket: bool = False
+    spark: SparkSession, source: Source, *, transfer_per_ticket: bool = False, strict: bool = False
 ) -> DataFrame:
-    """Configured start, first and last auction, and the transfer flag of each current ticket."""
+    """Configured start, first and last auction, and the transfer flag of each current ticket.
+
+    If `strict`, several active setups for a start that is shown are an error.
+    """
     tables = Tables(spark, source)
     return with_schema(
-        with_dates(statement_tickets(tables, as_of=None), tables, transfer_per_ticket),
+        with_dates(statement_tickets(tables, None, strict=strict), tables, transfer_per_ticket),
         """holder_id bigint, start_date date, first_auction_at timestamp_ntz,
         last_auction_at timestamp_ntz, is_member_transfer int""",
     )
@@ -78,7 +82,7 @@ def statement_fees_and_advances(
     """Late fees collected, installment paid in advance and installment won, per current ticket."""
     tables = Tables(spark, source)
     return with_schema(
-        with_advances_and_wins(statement_tickets(tables, as_of), tables),
+        with_advances_and_wins(statement_tickets(tables, as_of), ticket_wins(tables, as_of)),
         "holder_id bigint, paid_interest decimal(30,2), advance_paid_due int, payment_due int",
     )
 
@@ -97,7 +101,8 @@ def statement_late_interest(
     tables = Tables(spark, source)
     auctioned = auctions_held(tables, as_of).select("groupid").distinct()
     known = auctioned.join(tables.groups, "groupid", "left_semi")
-    interest = account_interest(tables, covered_pages(tables.receipts), as_of, now)
+    pages, wins = covered_pages(tables.receipts), ticket_wins(tables, as_of)
+    interest = account_interest(tables, pages, wins, as_of, now)
     totals = lookup(interest, known, ["groupid"], "inner")
     return with_schema(
         totals.withColumnRenamed("member_id", "memberid"),

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from rotaledger.defaults import CUTOFF
 from rotaledger.functions.dates import Moment, clock
-from rotaledger.functions.text import leading_integer
+from rotaledger.functions.text import BY_CODE_POINT, leading_integer, natural_order
+from rotaledger.ledger.auctions import ticket_wins
 from rotaledger.ledger.coverage import folded_receipts
-from rotaledger.ledger.interest import with_late_interest
+from rotaledger.ledger.interest import account_interest, with_late_interest
 from rotaledger.ledger.roster import current_tickets, label_of_ticket
 from rotaledger.ledger.statement import (
     NO_FILTERS,
@@ -40,26 +41,32 @@ def ticket_statement_report(
     detailed_label: bool = True,
     filters: TicketFilters = NO_FILTERS,
     transfer_per_ticket: bool = False,
+    strict: bool = False,
+    collation: str = BY_CODE_POINT,
 ) -> DataFrame:
     """Position, dates and late interest of each current ticket, in natural group order.
 
     A ticket has several rows if its wins or advances differ. Interest on the unpaid installments
     of unprized tickets runs until `now`, by default the present; pass the cutoff to stop it
     there. An earlier clock is refused. See `with_dates` for `transfer_per_ticket`.
+
+    If `strict`, several active setups for a start that is shown are an error. Labels with the same
+    number are ordered by `collation`, such as `UTF8_LCASE` to ignore case.
     """
     now = clock(now, as_of)
     tables = _books_needed(spark, source, filters)
     folded = materialize(folded_receipts(tables.receipts, as_of))
+    wins = materialize(ticket_wins(tables, as_of))
     # The joins go by group, by account and by ticket, with one shuffle for each. The wide money
     # columns come last, so that only the final sort has to move them.
     statement = (
-        statement_tickets(tables, as_of, filters)
+        statement_tickets(tables, as_of, filters, strict)
         .transform(with_dates, tables, transfer_per_ticket)
-        .transform(with_late_interest, tables, folded, as_of, now)
-        .transform(with_advances_and_wins, tables)
-        .transform(with_money, tables, folded, as_of)
+        .transform(with_late_interest, account_interest(tables, folded, wins, as_of, now))
+        .transform(with_advances_and_wins, wins)
+        .transform(with_money, tables, folded, wins, as_of)
         .withColumn("sort_number", leading_integer("groupno"))
-        .orderBy("sort_number", "groupno", "holder_id", "debit", "advance_paid_due", "payment_due")
+        .orderBy(*natural_order(collation), "holder_id", "debit", "advance_paid_due", "payment_due")
         .withColumn("ticket_label", label_of_ticket(F.lit(detailed_label)))
         .withColumnsRenamed(
             {"groupid": "group_id", "groupno": "group_no", "member_area_name": "area_name"}

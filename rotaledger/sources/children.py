@@ -21,8 +21,8 @@ class Children:
 
     def __init__(self, tables: Tables, name: str) -> None:
         self._name = name
-        is_flat = isinstance(tables.source, NormalizedSource)
-        self._flat = tables.source.child_rows(tables.spark, name) if is_flat else None
+        self.are_flat = isinstance(tables.source, NormalizedSource)
+        self._flat = tables.source.child_rows(tables.spark, name) if self.are_flat else None
 
     def each(self, parents: DataFrame) -> DataFrame:
         """A parent row per `child`."""

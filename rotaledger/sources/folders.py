@@ -1,5 +1,6 @@
 """Small file operations on any file system that Spark can reach, and scratch space on it."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -8,6 +9,11 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 
+def literal_path(path: str) -> str:
+    """The path escaped so that Spark's readers do not take it for a glob pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Folder:
     """A folder on a Hadoop file system: local, HDFS or an object store."""
 
@@ -34,6 +40,12 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._location)]
 
+    def matching(self, pattern: str) -> list[list[str]]:
+        """The paths below the folder that fit a glob pattern, each as a list of names."""
+        found = self._files.globStatus(self._to_path(f"{literal_path(self.path)}/{pattern}")) or []
+        depth = pattern.count("/") + 1
+        return [entry.getPath().toString().split("/")[-depth:] for entry in found]
+
     def read_text(self, name: str) -> str | None:
         """The content of a small file, or None if it is absent."""
         location = self._to_path(self._location, name)

@@ -47,7 +47,7 @@ NORMALIZED_SCHEMAS = {
         dividend decimal(15,2), dividend_for int, is_active int"""
     ),
     "auction_member_detail": TableSchema(
-        """auctionentryid bigint, tktno int, tkt_suffix string, installno int,
+        """auctionentryid bigint, groupid bigint, tktno int, tkt_suffix string, installno int,
         maxaucdisc decimal(15,2), is_prizedmember int, is_active int""",
         {"auctionentryid": "auction_id"},
     ),
@@ -125,8 +125,8 @@ class NormalizedSource:
 
     The reports reduce `child_rows` directly. Other jobs find them gathered into their parent's
     list, where they must fit in a row as in the other sources; Spark drops the join for any list
-    that is not used. Branch names are filled in. The system records no entry times, so
-    `entered_at` is null.
+    that is not used. A bid keeps its own `groupid` only as a child row. Branch names are filled
+    in. The system records no entry times, so `entered_at` is null.
     """
 
     flat: TableSource
@@ -141,8 +141,9 @@ class NormalizedSource:
         rows = rows.withColumns({own: F.col(old) for old, own in SCHEMAS[name].renames.items()})
         for list_name, child in CHILD_TABLES.items():
             if child.parent == name:
+                element = F.col("child").dropFields("groupid")
                 children = self.child_rows(spark, list_name).groupBy(*child.keys)
-                lists = children.agg(F.collect_list("child").alias(list_name))
+                lists = children.agg(F.collect_list(element).alias(list_name))
                 rows = rows.join(lists, list(child.keys), "left")
         return conform(rows, name, columns)
 

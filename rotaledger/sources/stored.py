@@ -25,6 +25,8 @@ Batch = int | str
 
 DEFAULT_BUCKETS = 16
 
+UNDATED = "undated"
+
 # Per bucket folder, the name of the version that holds its rows.
 _Homes = dict[str, str]
 
@@ -162,9 +164,9 @@ def _newest_per_month(versions: list[Version]) -> dict[date, Version]:
 class KeyedTable(StoredTable):
     """A table changed in batches that replace all rows of their keys. A named batch applies once.
 
-    Keys hash to `buckets`, a number fixed by the first write; choose it so that a bucket is quick
-    to rewrite. A batch reads and rewrites only the buckets of its keys. Null key values equal
-    each other.
+    Keys hash to `buckets`; choose the number so that a bucket is quick to rewrite. If `dated` names
+    a key that is a date or time, each day has so many buckets of its own. The first write fixes
+    both. A batch reads and rewrites only the buckets of its keys. Null key values equal each other.
     """
 
     def __init__(
@@ -174,10 +176,13 @@ class KeyedTable(StoredTable):
         keys: Sequence[str],
         file_format: str = "parquet",
         buckets: int = DEFAULT_BUCKETS,
+        dated: str | None = None,
     ) -> None:
+        if buckets < 1 or dated not in (None, *keys):
+            raise ValueError(f"not a number of buckets and one of the keys: {buckets}, {dated}")
         super().__init__(spark, path, file_format)
         self._keys = list(keys)
-        self._empty = {"buckets": buckets, "batches": [], "homes": {}}
+        self._empty = {"buckets": buckets, "dated": dated, "batches": [], "homes": {}}
 
     def applied_batches(self) -> list[Batch]:
         """The named batches applied so far, oldest first."""
@@ -239,7 +244,8 @@ class KeyedTable(StoredTable):
     def _bucket(self, state: dict[str, Any]) -> Column:
         """Keys are hashed as text, so that a wider type in a later batch changes no bucket."""
         hashed = F.xxhash64(*(F.col(key).cast("string") for key in self._keys))
-        return F.pmod(hashed, F.lit(state["buckets"]))
+        number = F.pmod(hashed, F.lit(state["buckets"]))
+        return F.concat_ws("_", day_name(state["dated"]), number) if state.get("dated") else number
 
     def _buckets_of(self, keys: DataFrame) -> DataFrame:
         """All stored rows of the buckets that these keys hash to."""
@@ -261,6 +267,11 @@ class KeyedTable(StoredTable):
         return self._load(schema, paths)
 
 
+def day_name(column: str) -> Column:
+    """The day of a date or time, as it stands in the name of a folder."""
+    return F.coalesce(F.to_date(column).cast("string"), F.lit(UNDATED))
+
+
 def batch_number(folder: str | None, batch: int | None) -> int:
     """The batch of a merge job. A stored table needs one, or a new delivery would look repeated."""
     if folder and batch is None:

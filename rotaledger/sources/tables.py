@@ -1,19 +1,23 @@
 """Where the tables come from, and the bundle through which jobs reach them."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import lru_cache
 from os import PathLike, fspath
 from typing import Protocol
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from rotaledger.session import allow_hot_key_splits
-from rotaledger.sources.folders import Folder, materialize
+from rotaledger.sources.folders import Folder, literal_path, materialize
 from rotaledger.sources.schemas import SCHEMAS, parse_schema, with_schema
 
+_FILES_CHECKED_AT_ONCE = 16
+
 
 class TableSource(Protocol):
     """Anything that delivers a table by name, under its stored column names."""
@@ -30,18 +34,35 @@ def conform(rows: DataFrame, name: str, columns: str) -> DataFrame:
     """Cast rows to a table's declared schema, and refuse them if a column is missing."""
     if rows.schema == parse_schema(columns):
         return rows
-    present = {column.lower() for column in rows.columns}
-    missing = [column for column in parse_schema(columns).names if column not in present]
-    if missing:
-        raise MissingColumns(f"table {name} lacks the columns: {', '.join(missing)}")
+    _require(columns, rows.schema, f"table {name}")
     return with_schema(rows, columns)
 
 
+def _require(columns: str, stored: StructType, holder: str) -> None:
+    if missing := ", ".join(_missing(parse_schema(columns), stored)):
+        raise MissingColumns(f"{holder} lacks the columns: {missing}")
+
+
+def _missing(declared: DataType, stored: DataType) -> Iterator[str]:
+    """The declared columns that are not stored, with the fields of lists as `bids.tktno`."""
+    if isinstance(declared, ArrayType) and isinstance(stored, ArrayType):
+        yield from _missing(declared.elementType, stored.elementType)
+    elif isinstance(declared, StructType) and isinstance(stored, StructType):
+        present = {field.name.lower(): field.dataType for field in stored}
+        for field in declared:
+            if field.name not in present:
+                yield field.name
+            else:
+                inner = _missing(field.dataType, present[field.name])
+                yield from (f"{field.name}.{name}" for name in inner)
+
+
 @dataclass(frozen=True)
 class FolderSource:
     """Tables stored as `<root>/<prefix><name>.<file_format>`, each a file or a folder of files.
 
     The stored schema is read first: an absent column is an error, and other stored types are cast.
+    Spark takes a folder's schema from one of its files; `every_file` checks all, as streams do.
     Without `checked`, the declared schema is handed to the reader, and an absent column is null.
     JSON stores no schema and leaves nulls out, so it is always read that way.
     """
@@ -50,6 +71,12 @@ class FolderSource:
     prefix: str = ""
     file_format: str = "parquet"
     checked: bool = True
+    every_file: bool = False
+
+    @property
+    def checks_columns(self) -> bool:
+        """Whether an absent column is an error."""
+        return self.checked and self.file_format != "json"
 
     def path(self, name: str) -> str:
         """Where the named table lies."""
@@ -57,14 +84,34 @@ class FolderSource:
 
     def read(self, spark: SparkSession, name: str, columns: str) -> DataFrame:
         reader, path = spark.read.format(self.file_format), self.path(name)
-        if self.checked and self.file_format != "json":
+        if self.checks_columns:
             if stamp := Folder(spark, path).file_stamp():
                 reader = reader.schema(_stored_schema(spark, self.file_format, path, stamp))
-            return conform(reader.load(path), name, columns)
+            rows = reader.load(path)
+            if self.every_file:
+                self.check_files(spark, name, columns, rows.inputFiles())
+            return conform(rows, name, columns)
         rows = reader.schema(columns).load(path)
         partition_columns = set(rows.columns) - set(parse_schema(columns).names)
         return rows.drop(*partition_columns) if partition_columns else rows
 
+    def check_files(
+        self, spark: SparkSession, name: str, columns: str, uris: Iterable[str]
+    ) -> None:
+        """Refuse these files of a table if one lacks a declared column or a field of a list.
+
+        Tasks read each file's footer and no rows. A column that names a file's folder is present.
+        """
+        path = self.path(name)
+        options = {} if Folder(spark, path).is_file() else {"basePath": path}
+
+        def check(file: str) -> None:
+            stored = spark.read.load(literal_path(file), self.file_format, **options).schema
+            _require(columns, stored, f"file {file} of table {name}")
+
+        with ThreadPoolExecutor(_FILES_CHECKED_AT_ONCE) as pool:
+            list(pool.map(check, sorted(map(unquote, uris))))
+
 
 @lru_cache(maxsize=256)
 def _stored_schema(spark: SparkSession, file_format: str, path: str, stamp: tuple) -> StructType:
@@ -190,8 +237,15 @@ class Tables:
         """A whole table in its declared schema, under the source's own column names."""
         return self.source.read(self.spark, name, SCHEMAS[name].columns)
 
+    def whole(self, name: str) -> DataFrame:
+        """A table with the rows of all groups, even if these books are those of a few."""
+        return self.as_stored(name).withColumnsRenamed(SCHEMAS[name].renames)
+
+    def narrowed_like(self, name: str, rows: DataFrame) -> DataFrame:
+        """Rows cut down to the groups of these books, as the named table is."""
+        return self._filters[name](rows) if name in self._filters else rows
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            rows = self.as_stored(name).withColumnsRenamed(SCHEMAS[name].renames)
-            self._opened[name] = self._filters[name](rows) if name in self._filters else rows
+            self._opened[name] = self.narrowed_like(name, self.whole(name))
         return self._opened[name]

@@ -3,7 +3,11 @@
 Each job follows a table's folder, stores its result and its progress under `folder`, and resumes
 from there without losing or doubling rows. None uses a watermark: entries are back-dated by
 months, and every one of them must count. By default a job works off what has arrived and returns
-its result; see `Pace` for running it continuously.
+its result; see `Pace` for running it continuously. A file that lacks a declared column stops the
+job before any of its rows count.
+
+A micro-batch rewrites only the `buckets` of the stored table that its keys fall in. Results with a
+time in their key have so many buckets for each day, and leave other days' files alone.
 """
 
 from rotaledger.streaming.balances import stream_member_balances

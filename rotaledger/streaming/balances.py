@@ -5,20 +5,27 @@ from pyspark.sql import functions as F
 
 from rotaledger.ledger.accounts import balance
 from rotaledger.ledger.terms import ACTIVE, UNALLOCATED
+from rotaledger.sources.stored import DEFAULT_BUCKETS
 from rotaledger.sources.tables import Source
-from rotaledger.streaming.running import CATCH_UP, Pace, follow, keep_current
+from rotaledger.streaming.running import CATCH_UP, Pace, StreamJob
 
 
 def stream_member_balances(
-    spark: SparkSession, source: Source, *, folder: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    source: Source,
+    *,
+    folder: str | None = None,
+    pace: Pace = CATCH_UP,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Each member's allocated and unallocated balance, kept current as ledger entries arrive.
 
-    The sums live in Spark's state store, so a micro-batch reads and writes only its own members.
+    The sums live in Spark's state store, so a micro-batch works out only its own members.
     """
+    job = StreamJob(spark, source, folder, pace)
     all_others = f"({UNALLOCATED}) IS NOT TRUE"
     balances = (
-        follow(spark, source, "running_account", pace)
+        job.follow("running_account")
         .where(f"{ACTIVE} AND member_id IS NOT NULL")
         .groupBy("member_id")
         .agg(
@@ -28,4 +35,4 @@ def stream_member_balances(
             F.max("transaction_date").alias("last_transaction"),
         )
     )
-    return keep_current(balances, ["member_id"], folder, pace)
+    return job.keep_current(balances, ["member_id"], buckets=buckets)

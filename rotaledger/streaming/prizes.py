@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from rotaledger.functions.dates import days_between
 from rotaledger.ledger.auctions import winning_tickets
 from rotaledger.ledger.terms import ACTIVE, TICKET
-from rotaledger.sources.folders import scratch_folder
 from rotaledger.sources.schemas import with_schema
 from rotaledger.sources.tables import Source
-from rotaledger.streaming.running import CATCH_UP, LANES, Pace, any_lane, follow, run
+from rotaledger.streaming.running import CATCH_UP, LANES, Pace, StreamJob, any_lane
 
 _MATCH = """auction_id bigint, tktno int, tkt_suffix string, payout_date timestamp_ntz,
     debit_value decimal(30,2), wait_days bigint"""
@@ -37,15 +36,16 @@ def stream_prize_payout_match(
     def slice_of(time: str) -> str:
         return f"floor(unix_date(to_date({time})) / {int(within_days) + 1})"
 
+    job = StreamJob(spark, source, folder, pace)
     slices = f"sequence({slice_of('auctiondate')}, {slice_of('deadline')})"
     wins = (
-        winning_tickets(follow(spark, source, "auctions", pace))
+        winning_tickets(job.follow("auctions"))
         .selectExpr("*", f"auctiondate + INTERVAL {int(within_days)} DAYS AS deadline")
         .selectExpr("*", f"explode({slices}) AS slice")
         .selectExpr("*", f"explode(sequence(0, {int(lanes) - 1})) AS lane")
     )
     payouts = (
-        follow(spark, source, "payouts", pace)
+        job.follow("payouts")
         .where(ACTIVE)
         .withColumns({"slice": F.expr(slice_of("payout_date")), "lane": any_lane(lanes)})
     )
@@ -54,7 +54,4 @@ def stream_prize_payout_match(
         .where("payout_date BETWEEN auctiondate AND deadline")
         .withColumn("wait_days", days_between("auctiondate", "payout_date"))
     )
-    folder = folder or scratch_folder(spark, "stream")
-    writer = with_schema(matches, _MATCH).writeStream.format("parquet")
-    run(spark, writer.option("path", f"{folder}/table"), folder, pace)
-    return spark.read.schema(_MATCH).parquet(f"{folder}/table")
+    return job.keep_appending(with_schema(matches, _MATCH))

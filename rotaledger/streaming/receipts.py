@@ -7,20 +7,27 @@ from rotaledger.functions.money import total
 from rotaledger.ledger.coverage import PAGE_SPAN, covered_pages, covered_runs
 from rotaledger.ledger.roster import holder_members, of_members
 from rotaledger.ledger.terms import ACTIVE, TICKET
+from rotaledger.sources.stored import DEFAULT_BUCKETS
 from rotaledger.sources.tables import Source, Tables
-from rotaledger.streaming.running import CATCH_UP, Pace, follow, keep_current
+from rotaledger.streaming.running import CATCH_UP, Pace, StreamJob
 
 _PAYMENT = [*TICKET, "installfrom", "installto", "receipt_date", "credit_value"]
 
 
 def stream_area_daily_collections(
-    spark: SparkSession, source: Source, *, folder: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    source: Source,
+    *,
+    folder: str | None = None,
+    pace: Pace = CATCH_UP,
+    buckets: int = 1,
 ) -> DataFrame:
     """Receipts and money per area and day; a back-dated receipt counts on its own day.
 
     A micro-batch is summed per payer before it meets the roster, which is read afresh each time so
     that new holders are found.
     """
+    job = StreamJob(spark, source, folder, pace)
     keys = ["area_id", "receipt_day"]
 
     def add_up(rows: DataFrame, by: list[str] = keys) -> DataFrame:
@@ -36,7 +43,7 @@ def stream_area_daily_collections(
         return add_up(of_members(members, roster.members, "left"))
 
     receipts = (
-        follow(spark, source, "receipts", pace)
+        job.follow("receipts")
         .where(f"{ACTIVE} AND receipt_date IS NOT NULL")
         .selectExpr(
             "holder_id",
@@ -46,19 +53,25 @@ def stream_area_daily_collections(
         )
     )
     return (
-        keep_current(receipts, keys, folder, pace, per_area, add_up)
+        job.keep_current(receipts, keys, per_area, add_up, buckets=buckets, dated="receipt_day")
         .join(Tables(spark, source).areas, "area_id", "left")
         .select(*keys, "area_name", "receipt_count", "collected")
     )
 
 
 def stream_receipt_double_entries(
-    spark: SparkSession, source: Source, *, folder: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    source: Source,
+    *,
+    folder: str | None = None,
+    pace: Pace = CATCH_UP,
+    buckets: int = 1,
 ) -> DataFrame:
     """One alert per payment that was keyed in under several ids, however far apart they arrive."""
+    job = StreamJob(spark, source, folder, pace)
     excess = F.expr("credit_value * (entry_count - 1)")
     alerts = (
-        follow(spark, source, "receipts", pace)
+        job.follow("receipts")
         .where(ACTIVE)
         .dropna(subset=_PAYMENT)
         .groupBy(*_PAYMENT)
@@ -70,20 +83,26 @@ def stream_receipt_double_entries(
         .where("entry_count > 1")
         .withColumn("excess_value", excess.cast("decimal(30,2)"))
     )
-    return keep_current(alerts, _PAYMENT, folder, pace).drop(*_PAYMENT)
+    return job.keep_current(alerts, _PAYMENT, buckets=buckets, dated="receipt_date").drop(*_PAYMENT)
 
 
 def stream_installment_coverage(
-    spark: SparkSession, source: Source, *, folder: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    source: Source,
+    *,
+    folder: str | None = None,
+    pace: Pace = CATCH_UP,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Which installments of each ticket are paid, as receipts arrive in any order.
 
     A ticket's coverage is kept as bitmaps, in Spark's state and in the stored table. A receipt
     only sets bits, so order does not matter, and a late one can close a gap.
     """
-    pages = covered_pages(follow(spark, source, "receipts", pace).where("installfrom >= 1"))
+    job = StreamJob(spark, source, folder, pace)
+    pages = covered_pages(job.follow("receipts").where("installfrom >= 1"))
     return (
-        covered_runs(keep_current(pages, PAGE_SPAN, folder, pace))
+        covered_runs(job.keep_current(pages, PAGE_SPAN, buckets=buckets))
         .groupBy(*TICKET)
         .agg(
             F.expr("sum(installto - installfrom + 1) AS covered_count"),

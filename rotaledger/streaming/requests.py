@@ -9,14 +9,21 @@ from rotaledger.functions.dates import hour_start
 from rotaledger.functions.routes import HOME_ROUTE, clean_route
 from rotaledger.operators.ranges import merge_runs
 from rotaledger.plans.shop.permissions import IS_SAVE, STAFF_RIGHTS, Rights, may_save
+from rotaledger.sources.stored import DEFAULT_BUCKETS
 from rotaledger.sources.tables import Source
-from rotaledger.streaming.running import CATCH_UP, Pace, first_deliveries, follow, keep_current
+from rotaledger.streaming.running import CATCH_UP, Pace, StreamJob, first_deliveries
 
 
 def stream_route_traffic(
-    spark: SparkSession, source: Source, *, folder: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    source: Source,
+    *,
+    folder: str | None = None,
+    pace: Pace = CATCH_UP,
+    buckets: int = 1,
 ) -> DataFrame:
     """Requests and staff requests per hour and route, each request counted once."""
+    job = StreamJob(spark, source, folder, pace)
     keys = ["hour_start", "clean_route"]
 
     def add_up(rows: DataFrame) -> DataFrame:
@@ -25,7 +32,7 @@ def stream_route_traffic(
         )
 
     requests = (
-        follow(spark, source, "shop_requests", pace)
+        job.follow("shop_requests")
         .where("requested_at IS NOT NULL")
         .select(
             "request_id",
@@ -35,7 +42,7 @@ def stream_route_traffic(
         )
     )
     counted = first_deliveries(requests).withColumn("request_count", F.lit(1))
-    return keep_current(counted, keys, folder, pace, add_up, add_up)
+    return job.keep_current(counted, keys, add_up, add_up, buckets=buckets, dated="hour_start")
 
 
 def stream_denied_save_bursts(
@@ -44,6 +51,7 @@ def stream_denied_save_bursts(
     *,
     folder: str | None = None,
     pace: Pace = CATCH_UP,
+    buckets: int = DEFAULT_BUCKETS,
     gap_minutes: int = 10,
     rights: Mapping[str, Rights] = STAFF_RIGHTS,
 ) -> DataFrame:
@@ -55,6 +63,7 @@ def stream_denied_save_bursts(
     """
     if gap_minutes < 1:
         raise ValueError(f"the gap is at least one minute, not {gap_minutes}")
+    job = StreamJob(spark, source, folder, pace)
     count = F.sum("denied_count").alias("denied_count")
 
     def per_slot(denied: DataFrame) -> DataFrame:
@@ -74,10 +83,11 @@ def stream_denied_save_bursts(
         return merge_runs(spans, ["session_id"], "first_at", "last_at", gap, count)
 
     denied = (
-        follow(spark, source, "shop_requests", pace)
+        job.follow("shop_requests")
         .where(f"{IS_SAVE} AND session_id IS NOT NULL AND requested_at IS NOT NULL")
         .where(~may_save(rights))
         .select("request_id", "session_id", "requested_at")
+        .transform(first_deliveries)
     )
-    stored = keep_current(first_deliveries(denied), ["session_id"], folder, pace, per_slot, bursts)
+    stored = job.keep_current(denied, ["session_id"], per_slot, bursts, buckets=buckets)
     return stored.where("denied_count > 1")

@@ -1,17 +1,19 @@
-"""Following a table as a stream, and folding the stream into a stored table."""
+"""Following tables as streams, and folding the streams into a stored table."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
+from rotaledger.operators.joins import union_all
 from rotaledger.session import state_on_disk
 from rotaledger.sources.folders import Folder, materialized, scratch_folder
+from rotaledger.sources.logs import BatchLog
 from rotaledger.sources.schemas import SCHEMAS
-from rotaledger.sources.stored import KeyedTable
-from rotaledger.sources.tables import FolderSource, Source, as_source
+from rotaledger.sources.stored import DEFAULT_BUCKETS, KeyedTable, StoredTable
+from rotaledger.sources.tables import FolderSource, MissingColumns, Source, as_source
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -34,22 +36,6 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def follow(spark: SparkSession, source: Source, name: str, pace: Pace) -> DataFrame:
-    """The table's files as a stream, in its declared schema and the library's column names."""
-    source = as_source(source)
-    if not isinstance(source, FolderSource):
-        raise TypeError("only tables in a folder can be followed as streams")
-    reader = spark.readStream.format(source.file_format).schema(SCHEMAS[name].columns)
-    if pace.files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
-    path = source.path(name)
-    if Folder(spark, path).is_file():
-        # A file stream wants a folder or a pattern, so name the file by a pattern of one choice.
-        parent, _, file_name = path.rpartition("/")
-        path = f"{parent}/{{{file_name}}}"
-    return reader.load(path).withColumnsRenamed(SCHEMAS[name].renames)
-
-
 def any_lane(lanes: int = LANES) -> Column:
     """A lane for each row that also parts exact copies. A retried task draws the same lanes."""
     return F.floor(F.rand(seed=0) * lanes).cast("int")
@@ -63,48 +49,117 @@ def first_deliveries(stream: DataFrame) -> DataFrame:
     return stream.withColumn("_lane", any_lane()).dropDuplicates().drop("_lane").dropDuplicates()
 
 
-def run(spark: SparkSession, writer: DataStreamWriter, folder: str, pace: Pace) -> None:
-    """Run a streaming query to its end, keeping its progress in `<folder>/progress`."""
-    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    with state_on_disk(spark):
-        query = writer.option("checkpointLocation", f"{folder}/progress").trigger(**trigger).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-
-
-def keep_current(
-    stream: DataFrame,
-    keys: Sequence[str],
-    folder: str | None,
-    pace: Pace,
-    prepare: Step = lambda rows: rows,
-    combine: Step | None = None,
-) -> DataFrame:
-    """Apply each micro-batch once to the `KeyedTable` in `<folder>/table`, and return that table.
-
-    `prepare` turns a micro-batch into table rows. Those replace the stored rows of their keys, or
-    are folded together with them by `combine`.
+class StreamJob:
+    """A streaming query that keeps its result in `<folder>/table`, beside `<folder>/progress`.
+
+    Spark reads a column that a streamed file lacks as null. So the names of a micro-batch's files
+    travel beside its results, and their stored schemas are checked before anything is stored. A
+    faulty file stops the job with `MissingColumns`; once it is mended, the job resumes with it.
     """
-    spark = stream.sparkSession
-    folder = folder or scratch_folder(spark, "stream")
-    stored = KeyedTable(spark, f"{folder}/table", keys)
-    if stored.live_versions() and not Folder(spark, f"{folder}/progress").names():
-        raise RuntimeError(f"{folder} has a table but no progress, so the stream cannot resume")
-
-    def apply(rows: DataFrame, batch: int) -> None:
-        # A stateful stream's own session runs without adaptive execution, which splits hot keys.
-        # Storing the micro-batch hands it to the caller's session, and saves Spark's state even
-        # for a replayed batch that the table then skips.
-        with materialized(rows, reader=spark) as arrived:
+
+    def __init__(self, spark: SparkSession, source: Source, folder: str | None, pace: Pace) -> None:
+        self._source = as_source(source)
+        if not isinstance(self._source, FolderSource):
+            raise TypeError("only tables in a folder can be followed as streams")
+        self._spark = spark
+        self._folder = folder or scratch_folder(spark, "stream")
+        self._pace = pace
+        self._file_names: list[DataFrame] = []
+
+    def follow(self, name: str) -> DataFrame:
+        """The table's files as a stream, in its declared schema and the library's column names."""
+        file_format, path = self._source.file_format, self._source.path(name)
+        reader = self._spark.readStream.format(file_format).schema(SCHEMAS[name].columns)
+        if self._pace.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self._pace.files_per_batch)
+        if Folder(self._spark, path).is_file():
+            # A file stream wants a folder or a pattern, so the file becomes a pattern.
+            parent, _, file_name = path.rpartition("/")
+            path = f"{parent}/{{{file_name}}}"
+        # Parquet numbers its rows, so the first can speak for the file.
+        speaks = "_metadata.row_index = 0" if file_format == "parquet" else "true"
+        file = f"if({speaks} AND {self._source.checks_columns}, _metadata.file_path, NULL)"
+        rows = reader.load(path).selectExpr("*", f"{file} AS _file")
+        self._file_names.append(rows.select(F.lit(name).alias("_table"), "_file").dropna())
+        return rows.drop("_file").withColumnsRenamed(SCHEMAS[name].renames)
+
+    def keep_current(
+        self,
+        stream: DataFrame,
+        keys: Sequence[str],
+        prepare: Step = lambda rows: rows,
+        combine: Step | None = None,
+        *,
+        buckets: int = DEFAULT_BUCKETS,
+        dated: str | None = None,
+    ) -> DataFrame:
+        """Apply each micro-batch once to a `KeyedTable`, and return that table.
+
+        `prepare` turns a micro-batch into table rows. Those replace the stored rows of their keys,
+        or are folded together with them by `combine`.
+        """
+        table = KeyedTable(self._spark, f"{self._folder}/table", keys, buckets=buckets, dated=dated)
+
+        def store(rows: DataFrame, batch: int) -> None:
             if combine:
-                stored.merge(prepare(arrived), combine, batch)
+                table.merge(prepare(rows), combine, batch)
             else:
-                stored.upsert(prepare(arrived), batch)
-
-    run(spark, stream.writeStream.outputMode("update").foreachBatch(apply), folder, pace)
-    if stored.live_versions():
-        return stored.read()
-    nothing_yet = prepare(spark.createDataFrame([], stream.schema))
-    return combine(nothing_yet) if combine else nothing_yet
+                table.upsert(prepare(rows), batch)
+
+        if self._run(stream, "update", table, store):
+            return table.read()
+        nothing_yet = prepare(self._spark.createDataFrame([], stream.schema))
+        return combine(nothing_yet) if combine else nothing_yet
+
+    def keep_appending(self, stream: DataFrame) -> DataFrame:
+        """Add each micro-batch once to a `BatchLog`, and return that log."""
+        log = BatchLog(self._spark, f"{self._folder}/table")
+        if self._run(stream, "append", log, log.append):
+            return log.read()
+        return self._spark.createDataFrame([], stream.schema)
+
+    def _run(
+        self,
+        stream: DataFrame,
+        mode: str,
+        table: StoredTable,
+        store: Callable[[DataFrame, int], object],
+    ) -> bool:
+        """Run the query to its end, and tell whether the table exists by then."""
+        progress = f"{self._folder}/progress"
+        if any(table.versions()) and not Folder(self._spark, progress).names():
+            raise RuntimeError(f"{self._folder} has a table but no progress, so it cannot resume")
+        refusals = []
+
+        def apply(rows: DataFrame, batch: int) -> None:
+            # A stateful stream's own session runs without adaptive execution, which splits hot
+            # keys. Storing the micro-batch hands it to the caller's session, and saves Spark's
+            # state even for a replayed batch that the table then skips.
+            with materialized(rows, reader=self._spark) as arrived:
+                try:
+                    self._check(arrived.where("_file IS NOT NULL"))
+                except MissingColumns as refusal:
+                    refusals.append(refusal)
+                    raise
+                store(arrived.where("_file IS NULL").select(*stream.columns), batch)
+
+        interval = self._pace.interval
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        writer = union_all([stream, *self._file_names]).writeStream.outputMode(mode)
+        writer = writer.foreachBatch(apply).option("checkpointLocation", progress)
+        with state_on_disk(self._spark):
+            query = writer.trigger(**trigger).start()
+        try:
+            query.awaitTermination()
+        except StreamingQueryException:
+            if refusals:
+                raise refusals[0] from None
+            raise
+        finally:
+            query.stop()
+        return any(table.versions())
+
+    def _check(self, files: DataFrame) -> None:
+        """Spark's driver has listed these files itself, so their names fit there."""
+        for name, paths in files.groupBy("_table").agg(F.collect_set("_file")).collect():
+            self._source.check_files(self._spark, name, SCHEMAS[name].columns, paths)

@@ -1,12 +1,15 @@
 """The shared Spark session and test data."""
 
 import os
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
+from rotaledger.jobs import all_jobs
 from rotaledger.session import build_session
 from tests.books import Books
+from tests.compare import tuples
 from tests.tangled import tangled_books
 
 
@@ -71,3 +74,16 @@ def tangle_folder(tangle, tmp_path_factory) -> str:
 def store(tmp_path_factory):
     """Write books to a new folder and give its path."""
     return lambda books: books.write(tmp_path_factory.mktemp("books"))
+
+
+@pytest.fixture
+def run(spark, store, settings):
+    """A job's rows in order, nulls first, with decimals as floats so that they read plainly."""
+    settings({"spark.sql.shuffle.partitions": "2"})
+
+    def rows(name: str, books: Books, **parameters) -> list[tuple]:
+        found = tuples(all_jobs()[name](spark, store(books), **parameters).toArrow())
+        plain = (tuple(float(v) if isinstance(v, Decimal) else v for v in row) for row in found)
+        return sorted(plain, key=lambda row: [(value is not None, value) for value in row])
+
+    return rows

@@ -1,5 +1,7 @@
 """The language classifier is accurate on held-out text, and rejects what it cannot tell."""
 
+import unicodedata
+
 import numpy as np
 import pytest
 
@@ -35,6 +37,40 @@ def test_the_whole_text_decides(spark, model):
     assert row["lang_pred"] == "south"
 
 
+def plain_subwords(text: str) -> list[int]:
+    """The buckets of all n-grams of up to four signs in words that have a boundary at each end."""
+    signs = [sign.lower()[0] if unicodedata.category(sign)[0] in "LM" else " " for sign in text]
+    buckets = []
+    for word in "".join(signs).split():
+        points = [0, *map(ord, word), 0]
+        for start in range(len(points) - 1):
+            hashed = 1
+            for length, point in enumerate(points[start : start + 4], start=1):
+                hashed = (hashed ^ hashed >> 15 ^ point) * 0x9E3779B1 % 2**32
+                if point or length > 1:
+                    buckets.append((hashed >> 15) + 1)
+    return buckets
+
+
+def test_predictions_match_a_plain_loop_over_subwords(spark, model):
+    mixed = " ".join(prose(seed, 9, lang) for seed in range(400) for lang in SYLLABLES)
+    assert len(mixed) > 2 * 32_768
+    texts = ["x", "Über-ß 12 né", mixed, prose(7, 3, "south"), mixed[:32_770], "th" * 20_000]
+    for row in rows(language.identify_language(frame(spark, numbered(texts)).coalesce(1), model)):
+        buckets = plain_subwords(row["text"])
+        total = model.subword_scores[buckets].sum(axis=0, dtype=float)
+        odds = np.exp(model.sharpness * total / (len(buckets) + model.half_length))
+        assert row["lang_pred"] == model.languages[odds.argmax()]
+        assert row["score"] == pytest.approx(odds.max() / odds.sum(), abs=1e-6)
+
+
+def test_every_subword_of_an_excerpt_is_learned(spark):
+    docs = documents(range(1), 100)
+    model = language.train_language_model(frame(spark, docs), snippet_chars=[5, 50])
+    for doc in docs:
+        assert model.subword_scores[plain_subwords(doc["text"])].any(axis=1).all()
+
+
 def test_foreign_scripts_and_doubtful_texts_are_rejected(spark, model):
     mixed = " ".join(prose(1, 30, lang)[:150] for lang in SYLLABLES)
     docs = frame(spark, numbered(["совсем другой язык", mixed]))

@@ -2,15 +2,18 @@
 
 import math
 import random
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from rotaledger.llm import arrays, maxent
 from rotaledger.llm.lm_scoring import score_documents, train_maxent_model
 from tests.llm import brute_force, corpora
 from tests.llm.corpora import frame, numbered, odd_documents, rows
 
-SMALL = {"classes": 10, "buckets": 512, "steps": 4, "common_words": 30}
+SMALL = {"buckets": 512, "steps": 4, "common_words": 30}
 
 
 def counting(seed: int) -> str:
@@ -47,14 +50,75 @@ def test_word_order_is_learned(spark, model):
     assert garbled["score"] < garbled["base_score"]
 
 
+def plain_score(model, text: str | None) -> float:
+    """The model's definition, one token, softmax and feature at a time."""
+
+    def path(word: bytes) -> int:
+        return int(model.softmax.paths(maxent.word_codes(pa.array([word])))[0])
+
+    def bucket(numbers: list[int]) -> int:
+        hashed = 0
+        for number in numbers:
+            hashed = (hashed ^ number) * int(arrays.GOLDEN) % 2**64
+        return (hashed >> 32) * model.softmax.buckets >> 32
+
+    counts = Counter(word for doc in TRAINING for word in [*brute_force.words(doc["text"]), b""])
+    tokens, kept = Counter(), Counter()
+    for word, count in counts.items():
+        for bits in (5, 10, 15, 20):
+            tokens[bits, path(word) >> 32 - bits] += count
+            kept[bits, path(word) >> 32 - bits] += count - 0.7
+
+    def mass(bits: int, node: int) -> float:
+        return tokens[bits, node] + 0.5 * 2 ** (10 - bits) if bits <= 10 else kept[bits, node]
+
+    score, history = 0.0, [0] * 4
+    for word in [*brute_force.words(text), b""]:
+        own, tables = path(word), iter(model.factors)
+        for bits, features in zip((5, 10, 15, 20) if counts[word] else (5, 10), maxent.FEATURES):
+            parent, choice = divmod(own >> 32 - bits, 32)
+            odds = np.array([mass(bits, 32 * parent + other) for other in range(32)], float)
+            for feature in features:
+                context = [history[-back] >> 32 - seen for back, seen in feature.items()]
+                odds *= next(tables)[bucket([parent + 1, *context])]
+            score += math.log10(odds[choice] / odds.sum())
+        seen = kept[10, own >> 22] / mass(10, own >> 22)
+        share = seen * (counts[word] - 0.7) / kept[20, own >> 12] if counts[word] else 1 - seen
+        score += math.log10(share)
+        history.append(own)
+    return score
+
+
+def test_scores_match_a_plain_loop_over_tokens(spark, model):
+    texts = [counting(7), counting(1001), f"w1 rare {'y' * 500} unseen É w2 xw12", None]
+    found = rows(score_documents(frame(spark, numbered(texts)), model).orderBy("doc_id"))
+    expected = [plain_score(model, text) for text in texts]
+    assert [row["score"] for row in found] == pytest.approx(expected, rel=1e-5)
+
+
+def test_rare_words_with_one_ending_differ_as_history_and_as_target(spark):
+    pairs = [f"lead{n}ing follow{n}ing" for n in range(3000)]
+    texts = [" ".join(random.Random(seed).sample(pairs, len(pairs))) for seed in range(24)]
+    model = train_maxent_model(frame(spark, numbered(texts)), steps=4, common_words=30)
+    true = " ".join(pairs[2000:2100])
+    swapped = " ".join(f"lead{n}ing follow{n ^ 1}ing" for n in range(2000, 2100))
+    scored = score_documents(frame(spark, numbered([true, swapped])), model)
+    true, swapped = rows(scored.orderBy("doc_id"))
+    assert true["base_score"] == pytest.approx(swapped["base_score"])
+    assert true["score"] > swapped["score"] + 50
+
+
 def test_probabilities_sum_to_one(model):
-    count = model.outcomes.count
-    texts = np.array([[5, 9, 2, outcome] for outcome in range(count)], np.uint16)
-    logs = model.softmax.log10_probabilities(model.factors, texts.ravel(), 4 * np.arange(count + 1))
-    assert (10 ** logs[3::4]).sum() == pytest.approx(1, abs=1e-5)
-    unseen_events = count - len(model.outcomes.shortlist)
-    smoothing = 0.5 * (model.distinct_tokens + unseen_events)
-    assert model.softmax.masses.sum() == model.train_tokens + smoothing
+    tokens, counts = model.vocabulary.toArrow().combine_chunks().to_batches()[0].columns
+    unseen = np.arange(1024, dtype=np.uint32) << 22
+    events = np.concatenate([maxent.word_codes(tokens), unseen])
+    texts = np.column_stack([np.tile(events[[5, 9, 2]], (len(events), 1)), events])
+    offsets = 4 * np.arange(len(events) + 1)
+    logs = model.softmax.log10_probabilities(model.factors, texts.ravel(), offsets)
+    as_unseen, gain = (10 ** values[3::4] for values in logs)
+    seen = (as_unseen * gain)[: len(tokens)] @ (counts.to_numpy() - maxent.DISCOUNT)
+    assert seen + as_unseen[len(tokens) :].sum() == pytest.approx(1, abs=1e-5)
+    assert model.softmax.masses[0].sum() == model.train_tokens + 0.5 * len(unseen)
 
 
 def test_training_does_not_depend_on_partitions(spark, model):
@@ -67,4 +131,4 @@ def test_no_documents(spark):
     assert rows(score_documents(frame(spark, []), empty)) == []
     [row] = rows(score_documents(frame(spark, numbered(["two words"])), empty))
     assert (row["n_tokens"], row["n_known"]) == (3, 0)
-    assert (row["base_score"], row["score"]) == pytest.approx((0, -6), abs=1e-5)
+    assert (row["base_score"], row["score"]) == pytest.approx((0, -3 * math.log10(1024)), abs=1e-5)

@@ -1,7 +1,6 @@
 """Jobs at the very edges of their rules, against rows that were worked out by hand."""
 
-from datetime import date, datetime, timedelta
-from decimal import Decimal
+from datetime import date, datetime
 
 import pytest
 
@@ -13,56 +12,7 @@ from rotaledger.sources.stored import StoredTable
 from rotaledger.sources.tables import FrameSource, Tables
 from tests.books import Books
 from tests.compare import tuples
-
-CUTOFF = datetime(2024, 6, 30)
-SECOND = timedelta(seconds=1)
-TICKET = {"groupid": 1, "tktno": 1}
-
-
-def days(count: int) -> timedelta:
-    return timedelta(days=count)
-
-
-def won_by(tktno: int, discount: int = 0) -> list[dict]:
-    return [{"tktno": tktno, "is_prizedmember": 1, "maxaucdisc": discount}]
-
-
-class Fund(Books):
-    """One group of ten installments of 100, in which member 1 holds ticket 1."""
-
-    def __init__(self) -> None:
-        super().__init__()
-        self.add("areas").add("chit_groups", duration=10, emdue=100, amount=1000, is_finished=0)
-        self.enrol(1)
-
-    def enrol(self, member: int) -> "Fund":
-        self.add("members", area_id=1, fcno=member)
-        rates = {"pm_late_fee_perc": 73, "npm_late_fee_perc": 36.5}
-        return self.add("holders", groupid=1, memberid=member, tktno=member, **rates)
-
-    def auction(self, installno: int, at, **more) -> "Fund":
-        return self.add("auctions", groupid=1, installno=installno, auctiondate=at, **more)
-
-    def pay(self, first: int, last: int, at="2024-01-01", **more) -> "Fund":
-        span = {"installfrom": first, "installto": last, "receipt_date": at}
-        return self.add("receipts", **{**TICKET, "group_member_id": 1, **span, **more})
-
-    def entry(self, at, member: int = 1, **amounts) -> "Fund":
-        return self.add(
-            "running_account", group_id=-1, member_id=member, transaction_date=at, **amounts
-        )
-
-
-@pytest.fixture
-def run(spark, store, settings):
-    """A job's rows in order, with decimals as floats so that they can be written plainly."""
-    settings({"spark.sql.shuffle.partitions": "2"})
-
-    def rows(name: str, books: Books, **parameters) -> list[tuple]:
-        found = tuples(all_jobs()[name](spark, store(books), **parameters).toArrow())
-        return sorted(tuple(float(v) if isinstance(v, Decimal) else v for v in r) for r in found)
-
-    return rows
+from tests.funds import CUTOFF, SECOND, TICKET, Fund, days, won_by
 
 
 def test_an_age_bucket_turns_after_whole_days(run):

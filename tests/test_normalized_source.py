@@ -9,6 +9,7 @@ import pytest
 from rotaledger.crosscheck import plain_sql
 from rotaledger.defaults import PRINTED_ON
 from rotaledger.jobs import all_jobs
+from rotaledger.ledger.auctions import winning_bids
 from rotaledger.plans.exchange import flat_ledger_reports
 from rotaledger.sources.normalized import NORMALIZED_SCHEMAS, NormalizedSource
 from rotaledger.sources.stored import StoredTable
@@ -39,7 +40,7 @@ FLAT = {
     "group_member_transfer_members": children(f"{ACCOUNT}, tktno AS tkt_no", "joinings", HOLDERS),
     "chit_estimate": "FROM estimates",
     "auction_entry": "SELECT * EXCLUDE (bids) FROM auctions",
-    "auction_member_detail": children("id AS auctionentryid", "bids", "auctions"),
+    "auction_member_detail": children("id AS auctionentryid, groupid", "bids", "auctions"),
     "chit_receipt": "SELECT * EXCLUDE (entered_at) RENAME (receipt_date AS date) FROM receipts",
     "chit_payment": "SELECT * RENAME (payout_date AS date) FROM payouts",
     "chit_advance": f"""SELECT * RENAME (advance_type AS type)
@@ -130,10 +131,25 @@ def test_the_reports_gather_no_parents_children_into_one_row(spark, source, name
     assert "collect_list" not in report._jdf.queryExecution().optimizedPlan().toString()
 
 
-def test_a_missing_flat_column_fails_before_anything_is_written(spark, source, tmp_path):
+@pytest.mark.parametrize(
+    "table, column", [("chit_late_fee", "date"), ("auction_member_detail", "groupid")]
+)
+def test_a_missing_flat_column_fails_before_anything_is_written(
+    spark, source, tmp_path, table, column
+):
     copy = shutil.copytree(source.flat.root, tmp_path / "flat")
-    vouchers = copy / "tbl_chit_late_fee.parquet"
-    pq.write_table(pq.read_table(vouchers).drop_columns("date"), vouchers)
-    with pytest.raises(ValueError, match="chit_late_fee lacks the columns: date"):
+    path = copy / f"tbl_{table}.parquet"
+    pq.write_table(pq.read_table(path).drop_columns(column), path)
+    with pytest.raises(ValueError, match=f"{table} lacks the columns: {column}"):
         flat_ledger_reports(spark, FolderSource(str(copy), "tbl_"), folder=tmp_path / "out")
     assert not (tmp_path / "out").exists()
+
+
+def test_a_flat_bid_wins_for_its_own_group_whatever_its_auctions_is(spark, source, tmp_path):
+    copy = shutil.copytree(source.flat.root, tmp_path / "flat")
+    moved = run_sql("SELECT * REPLACE (77::BIGINT AS groupid) FROM tbl_auction_member_detail", copy)
+    pq.write_table(moved, copy / "tbl_auction_member_detail.parquet")
+    tables = Tables(spark, NormalizedSource(FolderSource(str(copy), "tbl_")))
+    wins = winning_bids(Tables(spark, source)).count()
+    assert winning_bids(tables.of_group(77)).count() == wins > 0
+    assert winning_bids(tables.of_group(1)).isEmpty()

@@ -13,13 +13,19 @@ from pyspark.sql import functions as F
 from rotaledger.ledger.coverage import (
     covered_pages,
     covered_runs,
+    unpaid_totals,
     with_coverage,
     with_first_payment,
 )
 from rotaledger.operators.components import connected_components
 from rotaledger.operators.joins import as_of_join, left_join_many
-from rotaledger.operators.ordering import numbered, running_total
-from rotaledger.operators.ranges import SHORT_RANGE, interval_join, merge_number_ranges
+from rotaledger.operators.ordering import numbered, running_total, with_latest_before
+from rotaledger.operators.ranges import (
+    SHORT_RANGE,
+    dyadic_cells,
+    interval_join,
+    merge_number_ranges,
+)
 from tests.compare import tuples
 from tests.graphs import lowest_reachable
 
@@ -112,6 +118,90 @@ def test_interval_join_treats_short_and_long_ranges_alike(spark):
     )
 
 
+def wild_numbers(count: int) -> list[int]:
+    """Numbers at and near powers of two of either sign, up to the limits of 64 bits."""
+    dice = random.Random(count)
+    near = (
+        dice.choice([1, -1]) * 2 ** dice.choice([0, 5, 6, 7, 8, dice.randrange(64), 63])
+        + dice.choice([-1, 0, 1, dice.randint(-40, 40)])
+        for _ in range(count)
+    )
+    return [min(max(number, -(2**63)), 2**63 - 1) for number in near]
+
+
+def test_few_dyadic_cells_make_up_any_range_exactly(spark):
+    spans = {tuple(sorted(ends)) for ends in zip(wild_numbers(400), wild_numbers(401))}
+    cells = dyadic_cells(frame(spark, list(spans), "low bigint, high bigint"), "low", "high")
+    pieces = {span: [] for span in spans}
+    for low, high, level, cell in tuples(cells.toArrow()):
+        pieces[low, high].append((cell << level, cell + 1 << level))
+    for (low, high), own in pieces.items():
+        starts, ends = zip(*sorted(own))
+        assert (*starts, high + 1) == (low, *ends)
+        assert len(own) <= 4 * (SHORT_RANGE + (high - low).bit_length())
+
+
+@pytest.mark.parametrize("grid", [0, 3])
+def test_interval_join_agrees_with_brute_force_at_any_magnitude(spark, grid):
+    spans, numbers = list(zip(wild_numbers(150), wild_numbers(151))), wild_numbers(200)
+    points = frame(spark, [(at,) for at in numbers], "at bigint")
+    ranges = frame(spark, spans, "low bigint, high bigint")
+    assert counted(interval_join(points, ranges, [], "at", "low", "high", grid)) == Counter(
+        (at, *span) for at in numbers for span in spans if contains(*span, at)
+    )
+
+
+def test_open_ended_ranges_over_a_million_points_cost_their_matches(spark):
+    points = spark.range(1_000_000).selectExpr("1 AS key", "int(id) AS at")
+    ranges = spark.range(999_000, 1_019_000).selectExpr("1 AS key", "id AS low", "1 << 30 AS high")
+    # Their product would be twenty billion pairs.
+    assert interval_join(points, ranges, ["key"], "at", "low", "high").count() == 1000 * 1001 // 2
+
+
+def test_a_large_groups_unpaid_lines_are_priced_once_per_class(spark):
+    ticket = ["1L AS groupid", "int(id) AS tktno", "'A' AS tkt_suffix"]
+    tickets = spark.range(6000).selectExpr(*ticket, "if(id % 2 = 0, 10, NULL) AS rate")
+    schedule = spark.range(1, 101).selectExpr("1L AS groupid", "int(id) AS installno")
+    # Receipts reach back to different numbers that are not scheduled, which splits no class.
+    spans = ["-int(id % 50) AS installfrom", "int(id % 3 * 10) AS installto", "1 AS is_active"]
+    pages = covered_pages(spark.range(6000).selectExpr(*ticket, *spans))
+    priced = []
+
+    def price(lines):
+        priced.append(lines.count())
+        return lines.selectExpr("*", "installno * coalesce(rate, 1) AS fee")
+
+    parts = unpaid_totals(tickets, schedule, pages, ["rate"], price, F.sum("fee").alias("fee"))
+    assert priced == [2 * (100 + 90 + 80)]
+    assert dict(parts.groupBy("tktno").sum("fee").collect()) == {
+        n: sum(range(n % 3 * 10 + 1, 101)) * (1 if n % 2 else 10) for n in range(6000)
+    }
+
+
+def test_the_latest_earlier_state_is_carried_over_the_blocks_of_a_hot_key(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    dice = random.Random(4)
+
+    def drawn(count: int) -> list[tuple]:
+        keys, times = [1] * 7 + [2, None], [None, *range(40)]
+        return [(dice.choice(keys), dice.choice(times), n) for n in range(count)]
+
+    rows, history = drawn(400), [(*change, dice.choice([None, change[2]])) for change in drawn(40)]
+
+    def state(key, time):
+        own = (one[1:] for one in history if None not in (key, time, one[1]) and one[0] == key)
+        return max((one for one in own if one[0] < time), default=[None])[-1]
+
+    found = with_latest_before(
+        frame(spark, rows, "key int, time int, n int"),
+        frame(spark, history, "key int, time int, n int, state int"),
+        ["key"],
+        "time",
+        ["n"],
+    )
+    assert counted(found) == Counter((*row, state(*row[:2])) for row in rows)
+
+
 def test_adjacent_nested_and_repeated_ranges_merge(spark):
     spans = [
         (1, 2), (3, 3), (5, 20), (6, 7), (6, 7), (9, 9), (22, 2**31 - 1), (2**31 - 1, 2**31 - 1)

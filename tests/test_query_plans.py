@@ -11,6 +11,7 @@ from rotaledger.operators.joins import lookup
 from rotaledger.plans.exchange.load import sort_out
 from rotaledger.plans.sketches.activity import branch_month_summaries
 from rotaledger.session import allow_hot_key_splits
+from rotaledger.sources import folders
 from rotaledger.sources.tables import FrameSource, Tables
 
 SUBJECTS = ("collection", "outstanding", "position", "statement", "audits", "members", "treasury")
@@ -35,6 +36,25 @@ def as_if_large(settings):
     )
 
 
+@pytest.fixture
+def steps_of(spark, tangle_folder, monkeypatch):
+    """All the frames that a job computes: those that it stores on the way, and its result."""
+    through = folders._through
+
+    def steps(name: str) -> list:
+        stored = []
+
+        def recorded(folder, rows, reader):
+            stored.append(rows)
+            return through(folder, rows, reader)
+
+        monkeypatch.setattr(folders, "_through", recorded)
+        result = all_jobs()[name](spark, tangle_folder)
+        return [*stored, result]
+
+    return steps
+
+
 def plan(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
@@ -61,10 +81,10 @@ def steps_above(rows, table: str) -> list[str]:
 
 
 @pytest.mark.parametrize("subject", SUBJECTS)
-def test_no_cross_join_python_step_or_single_task(spark, as_if_large, tangle_folder, subject):
-    for name, job in jobs_by_subject()[subject].items():
+def test_no_cross_join_python_step_or_single_task(as_if_large, steps_of, subject):
+    for name in jobs_by_subject()[subject]:
         expected = ["Exchange SinglePartition"] if name in NUMBERS_A_WHOLE_TABLE else []
-        assert re.findall(UNSCALABLE, plan(job(spark, tangle_folder))) == expected, name
+        assert re.findall(UNSCALABLE, "".join(map(plan, steps_of(name)))) == expected, name
 
 
 def test_receipts_are_scanned_once_with_the_cutoff_and_few_columns(
@@ -76,9 +96,18 @@ def test_receipts_are_scanned_once_with_the_cutoff_and_few_columns(
     assert "credit_value" not in scan and "entered_at" not in scan
 
 
-def test_the_statement_reads_receipts_once_besides_folding_them(spark, as_if_large, tangle_folder):
-    statement = all_jobs()["ticket_statement_report"](spark, tangle_folder)
-    assert len(scans(statement, "receipts")) == 1
+def test_the_statement_reads_receipts_and_auctions_once_for_each_purpose(as_if_large, steps_of):
+    steps = steps_of("ticket_statement_report")
+    assert sum(len(scans(step, "receipts")) for step in steps) == len(["folded", "paid late"])
+    auctions = [scan for step in steps for scan in scans(step, "auctions")]
+    assert len(auctions) == len(["bounds", "dividends", "days", "wins"])
+    assert sum("bids" in scan for scan in auctions) == 1
+
+
+def test_the_outstanding_report_builds_one_roster(as_if_large, steps_of):
+    steps = steps_of("area_outstanding_report")
+    for table in ("holders", "members", "chit_groups", "receipts"):
+        assert sum(len(scans(step, table)) for step in steps) == 1, table
 
 
 def test_the_position_report_applies_the_holder_rule_once(spark, as_if_large, tangle_folder):

@@ -4,11 +4,13 @@ import pytest
 
 from rotaledger.crosscheck import plain_sql
 from rotaledger.defaults import PRINTED_ON
+from rotaledger.functions.text import BY_CODE_POINT, IGNORING_CASE
 from rotaledger.ledger.statement import TicketFilters
 from rotaledger.plans.collection import area_collection_report
 from rotaledger.plans.outstanding import area_outstanding_report
 from rotaledger.plans.position import group_position_report, reportable_groups_page
 from rotaledger.plans.statement import ticket_statement_report
+from tests.books import Books
 from tests.compare import run_sql, tuples
 
 BY_GROUP = "g.sort_number NULLS FIRST, g.groupno NULLS FIRST"
@@ -82,3 +84,36 @@ def test_a_filtered_statement_is_a_part_of_the_whole(spark, tangle_folder, filte
 def test_senseless_parameters_are_refused(spark, tangle_folder, report, parameters):
     with pytest.raises(ValueError):
         report(spark, tangle_folder, **parameters)
+
+
+@pytest.fixture
+def mixed_case(store) -> str:
+    books = Books().add("members")
+    for group, name in enumerate(["beta", "Gamma", None, "Échos", "BETA", "alpha"], start=1):
+        books.add("areas", areaname=name).add("holders", groupid=group, memberid=1)
+        books.add("chit_groups", groupno=name and f"3/{name}", group_registered_or_not=0)
+    return store(books)
+
+
+@pytest.mark.parametrize(
+    "report, collation, ids",
+    [
+        (area_collection_report, BY_CODE_POINT, [3, 5, 2, 6, 1, 4]),
+        (area_collection_report, IGNORING_CASE, [3, 6, 1, 5, 2, 4]),
+        (area_outstanding_report, IGNORING_CASE, [3, 6, 1, 5, 2, 4]),
+        (area_outstanding_report, "UNICODE_CI_AI", [3, 6, 1, 5, 4, 2]),
+    ],
+)
+def test_a_collation_orders_area_names_and_leaves_them_plain(
+    spark, mixed_case, report, collation, ids
+):
+    areas = report(spark, mixed_case, collation=collation)
+    assert [area.area_id for area in areas.collect()] == ids
+    assert dict(areas.dtypes)["area_name"] == "string"
+
+
+def test_a_collation_orders_group_labels_and_decides_their_pages(spark, mixed_case):
+    page = group_position_report(spark, mixed_case, offset=1, limit=3, collation=IGNORING_CASE)
+    assert [group.group_id for group in page.collect()] == [6, 1, 5]
+    statement = ticket_statement_report(spark, mixed_case, collation=IGNORING_CASE)
+    assert [ticket.group_id for ticket in statement.collect()] == [3, 6, 1, 5, 2, 4]

@@ -1,6 +1,7 @@
 """The shop jobs that store something."""
 
 import json
+from dataclasses import astuple
 from datetime import date
 from pathlib import Path
 
@@ -8,23 +9,26 @@ import pytest
 from pyspark.sql import functions as F
 
 from rotaledger.crosscheck import plain_sql
+from rotaledger.jobs import all_jobs
 from rotaledger.plans.shop import product_code_migration
 from rotaledger.plans.shop.catalog import CODE_COLUMNS
+from rotaledger.plans.shop.checkout import METHOD_COLUMNS, METHODS
 from rotaledger.plans.shop.extensions import Appended, ExtensionTable
-from rotaledger.plans.shop.permissions import STAFF_RIGHTS, modify_rights
+from rotaledger.plans.shop.permissions import STAFF_RIGHTS, rights_rows
 from rotaledger.plans.shop.settings import SettingsStore
 from rotaledger.sources.schemas import summary_rows
 from rotaledger.sources.stored import StoredTable
-from rotaledger.sources.tables import Tables
+from rotaledger.sources.tables import FrameSource, Tables
+from tests.books import Books
 from tests.compare import assert_same_rows, run_sql
-from tests.stops import stopping_at
+from tests.stops import files_in, stopping_at
 
 
 def test_settings_and_replies_do_not_depend_on_arrival_order_or_stops(
     spark, tangle_folder, tmp_path
 ):
     requests = Tables(spark, tangle_folder).requests
-    shop, granted = SettingsStore(spark, tmp_path), modify_rights(spark, STAFF_RIGHTS)
+    shop, granted = SettingsStore(spark, tmp_path), rights_rows(spark, STAFF_RIGHTS)
     shop.save(requests.where("hour(requested_at) >= 3"), granted)
     older = requests.where("hour(requested_at) <= 3")
     with stopping_at("replies/v"):
@@ -41,6 +45,72 @@ def test_settings_and_replies_do_not_depend_on_arrival_order_or_stops(
     assert shapes == {("request_id", "success"), ("request_id", "error")}
 
 
+@pytest.fixture
+def saves(spark, store):
+    """Made-up saves of a banner title, one for each request id, spread over so many stores."""
+
+    def requests(ids: range, day: int, stores: int = 1):
+        books = Books()
+        for request_id in ids:
+            books.add(
+                "shop_requests",
+                request_id=request_id,
+                requested_at=date(2024, 6, day),
+                store_id=request_id % stores,
+                user_group="owner",
+                route="panel/banner.save",
+                setting_group="banner",
+                post=[{"setting_key": "banner_title", "setting_value": str(request_id)}],
+            )
+        return Tables(spark, store(books)).requests
+
+    return requests
+
+
+def test_new_saves_rewrite_no_reply_and_only_the_bucket_of_their_form(spark, saves, tmp_path):
+    shop, rights = SettingsStore(spark, tmp_path, buckets=4), rights_rows(spark, STAFF_RIGHTS)
+    assert shop.save(saves(range(500), 1, 50).union(saves(range(500, 600), 2, 50)), rights) == 600
+    files = files_in(tmp_path)
+    assert len(list(tmp_path.glob("settings/v000001/*/"))) == 4
+
+    assert shop.save(saves(range(550, 600), 2, 50).union(saves(range(600, 700), 2)), rights) == 100
+    assert files.items() < files_in(tmp_path).items()
+    [appended] = tmp_path.glob("replies/v000002/*/*.json")
+    assert (appended.parent.name, len(appended.read_text().splitlines())) == ("day=2024-06-02", 100)
+    assert len(list(tmp_path.glob("settings/v000002/*/"))) == 1
+    assert shop.read().where("store_id = 0").first().setting_value == "699"
+
+
+def test_replayed_and_outdated_saves_leave_the_settings_alone(spark, saves, tmp_path):
+    shop, rights = SettingsStore(spark, tmp_path), rights_rows(spark, STAFF_RIGHTS)
+    shop.save(saves(range(1), 2), rights)
+    refused = saves(range(1, 2), 3)
+    shop.save(refused, rights.where("false"))
+    files = files_in(tmp_path / "settings")
+    assert shop.save(refused.union(saves(range(2, 3), 1)), rights) == 1
+    assert files_in(tmp_path / "settings") == files
+    assert [bool(reply.success) for reply in sorted(shop.replies.read().collect())] == [1, 0, 1]
+
+
+@pytest.mark.parametrize(
+    "job, option",
+    [
+        ("admin_settings_save", "rights_table"),
+        ("permission_audit", "rights_table"),
+        ("geo_zone_methods", "methods_table"),
+    ],
+)
+def test_rights_and_methods_may_come_from_tables(spark, tangle_folder, job, option):
+    stored = Tables(spark, tangle_folder).as_stored
+    frames = {name: stored(name) for name in ("shop_requests", "nation", "customer")}
+    rights = rights_rows(spark, STAFF_RIGHTS)
+    frames["rights_table"] = rights.union(rights)
+    frames["methods_table"] = summary_rows(spark, list(map(astuple, METHODS)), METHOD_COLUMNS)
+    unused = {"rights": {}} if option == "rights_table" else {"methods": METHODS[:1]}
+    found = all_jobs()[job](spark, FrameSource(frames), **{option: option}, **unused)
+    assert_same_rows(found, run_sql(plain_sql(job), tangle_folder))
+
+
 def test_migrated_codes_turn_back_into_the_catalog(spark, tangle_folder, tmp_path):
     with stopping_at("products/v"):
         product_code_migration(spark, tangle_folder, folder=tmp_path)

@@ -65,6 +65,16 @@ def test_a_job_on_a_plain_path_refuses_a_table_that_lost_a_column(spark, store):
         arrears_aging(spark, folder)
 
 
+def test_every_file_of_a_folder_can_be_checked(spark, tangle_folder, tmp_path):
+    estimates = pq.read_table(f"{tangle_folder}/estimates.parquet")
+    folder = tmp_path / "estimates.parquet"
+    folder.mkdir()
+    pq.write_table(estimates, folder / "a.parquet")
+    pq.write_table(estimates.drop_columns("instno"), folder / "b [late].parquet")
+    with pytest.raises(ValueError, match="late..parquet of table estimates lacks .*: instno"):
+        Tables(spark, FolderSource(str(tmp_path), every_file=True)).as_stored("estimates")
+
+
 def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark, pairs):
     files = materialize(pairs((1, 1))).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)

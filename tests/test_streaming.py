@@ -5,15 +5,17 @@ import threading
 import time
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from rotaledger import streaming
 from rotaledger.crosscheck import plain_sql
 from rotaledger.sources.stored import KeyedTable
+from rotaledger.sources.tables import FolderSource, MissingColumns, Tables
 from rotaledger.streaming.running import Pace
 from tests.books import Books, write_rows
 from tests.compare import assert_same_rows, run_sql
-from tests.stops import stopping_at
+from tests.stops import files_in, stopping_at
 
 FILE_BY_FILE = Pace(files_per_batch=1)
 PARTS = 3
@@ -41,10 +43,11 @@ class Inbox:
             else:
                 write_rows(name, rows, folder / f"{name}.parquet")
 
-    def deliver(self, name: str, part: int) -> None:
-        write_rows(
-            name, self._rows[name][part::PARTS], self.folder / f"{name}.parquet/{part}.parquet"
-        )
+    def deliver(self, name: str, part: int, without: str | None = None) -> None:
+        path = self.folder / f"{name}.parquet/{part}.parquet"
+        write_rows(name, self._rows[name][part::PARTS], path)
+        if without:
+            pq.write_table(pq.read_table(path).drop_columns(without), path)
 
 
 @pytest.mark.parametrize("name", FOLLOWED_TABLE)
@@ -55,7 +58,7 @@ def test_a_batch_replayed_after_a_stop_counts_once(spark, settings, tangle, tmp_
 
     def catch_up():
         return getattr(streaming, name)(
-            spark, inbox.folder, folder=tmp_path / "out", pace=FILE_BY_FILE
+            spark, inbox.folder, folder=tmp_path / "out", pace=FILE_BY_FILE, buckets=3
         )
 
     inbox.deliver(table, 0)
@@ -64,6 +67,7 @@ def test_a_batch_replayed_after_a_stop_counts_once(spark, settings, tangle, tmp_
         catch_up()
     inbox.deliver(table, 2)
     assert_same_rows(catch_up(), run_sql(plain_sql(name), inbox.folder))
+    assert KeyedTable(spark, tmp_path / "out/table", []).live_versions()[0].note["buckets"] == 3
 
 
 def test_a_batch_stopped_before_its_commit_is_not_lost(spark, settings, tangle, tmp_path):
@@ -80,6 +84,82 @@ def test_a_batch_stopped_before_its_commit_is_not_lost(spark, settings, tangle,
     assert_same_rows(catch_up(), run_sql(plain_sql("stream_route_traffic"), inbox.folder))
 
 
+@pytest.mark.parametrize(
+    "name, table", [*FOLLOWED_TABLE.items(), ("stream_prize_payout_match", "payouts")]
+)
+def test_every_stream_refuses_a_file_that_lacks_a_column(
+    spark, settings, tangle, tmp_path, name, table
+):
+    settings({"spark.sql.shuffle.partitions": "1"})
+    inbox, column = Inbox(tangle, tmp_path / "in", table), list(tangle.rows[table][0])[-1]
+    inbox.deliver(table, 0, without=column)
+    with pytest.raises(MissingColumns, match=f"0.parquet of table {table} lacks .*: {column}"):
+        getattr(streaming, name)(spark, inbox.folder, folder=tmp_path / "out")
+    assert not (tmp_path / "out/table").exists()
+
+
+def test_a_faulty_later_file_stops_the_stream_until_it_is_mended(spark, settings, tangle, tmp_path):
+    settings({"spark.sql.shuffle.partitions": "2"})
+    inbox = Inbox(tangle, tmp_path / "in 100%", "running_account")
+
+    def catch_up():
+        return streaming.stream_member_balances(spark, inbox.folder, folder=tmp_path / "out")
+
+    inbox.deliver("running_account", 0)
+    catch_up()
+    files = files_in(tmp_path / "out/table")
+    inbox.deliver("running_account", 1)
+    inbox.deliver("running_account", 2, without="debit")
+    with pytest.raises(MissingColumns, match="2.parquet .* lacks the columns: debit"):
+        catch_up()
+    assert files_in(tmp_path / "out/table") == files
+
+    inbox.deliver("running_account", 2)
+    assert_same_rows(catch_up(), run_sql(plain_sql("stream_member_balances"), inbox.folder))
+    assert len(list(tmp_path.glob("out/progress/sources/*"))) == 1
+
+
+def test_a_stream_checks_the_fields_of_lists_unless_told_not_to(spark, settings, tangle, tmp_path):
+    settings({"spark.sql.shuffle.partitions": "1"})
+    source = tangle.write(tmp_path)
+    bids = "list_transform(bids, lambda bid: {'tktno': bid.tktno}) AS bids"
+    auctions = run_sql(f"SELECT * REPLACE ({bids}) FROM auctions", source)
+    pq.write_table(auctions, tmp_path / "auctions.parquet")
+    with pytest.raises(MissingColumns, match="lacks the columns: bids.tkt_suffix, bids.installno"):
+        streaming.stream_prize_payout_match(spark, source)
+    assert streaming.stream_prize_payout_match(spark, FolderSource(source, checked=False)).isEmpty()
+
+
+def test_a_column_may_name_the_folders_of_a_streamed_table(spark, tangle_folder, tmp_path):
+    source = FolderSource(str(tmp_path), file_format="orc")
+    entries = Tables(spark, tangle_folder).as_stored("running_account")
+    entries.write.partitionBy("is_active").orc(source.path("running_account"))
+    expected = run_sql(plain_sql("stream_member_balances"), tangle_folder)
+    assert_same_rows(streaming.stream_member_balances(spark, source), expected)
+
+
+def test_a_batch_of_one_day_leaves_the_files_of_other_days_alone(spark, settings, tmp_path):
+    settings({"spark.sql.shuffle.partitions": "2"})
+
+    def catch_up(batch: int, days: list[int]):
+        books = Books()
+        for number, day in enumerate(sorted(days * 100)):
+            request = {"requested_at": f"2024-06-0{day}", "route": f"r{number % 100}"}
+            books.add("shop_requests", request_id=1000 * batch + number, **request)
+        path = tmp_path / f"shop_requests.parquet/{batch}.parquet"
+        write_rows("shop_requests", books.rows["shop_requests"], path)
+        return streaming.stream_route_traffic(spark, tmp_path, folder=tmp_path / "out", buckets=2)
+
+    catch_up(0, [1, 2, 3])
+    traffic = catch_up(1, [2])
+    assert sorted(file.split("/")[-3:-1] for file in traffic.inputFiles()) == [
+        [version, f"key_bucket=2024-06-0{day}_{bucket}"]
+        for version, day in [("v000001", 1), ("v000001", 3), ("v000002", 2)]
+        for bucket in range(2)
+    ]
+    assert dict(traffic.groupBy("request_count").count().collect()) == {1: 200, 2: 100}
+
+
 def test_a_table_without_its_progress_is_refused(spark, tangle_folder, tmp_path):
     KeyedTable(spark, tmp_path / "table", ["id"]).upsert(spark.range(1), batch=0)
     with pytest.raises(RuntimeError, match="cannot resume"):
