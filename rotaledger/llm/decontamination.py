@@ -3,17 +3,19 @@
 Both sides are reduced to templates (see `templates`) and joined on the hashes of their windows.
 The windows that align an item with one place in a document must then fill the item's slots
 consistently: what the item names twice, the document must replace by the same thing twice.
+Where a window recurs, as in a row of zeros, the document's occurrences face the item's in turn, so
+each meets an item once.
 
 The benchmark stays a table of any size. Tasks get two arrays of fixed size from it: the kinds of
 its words, and a bitmap of its windows that keeps nearly all clean text out of the join.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rotaledger.llm import arrays, templates
@@ -25,15 +27,24 @@ from rotaledger.llm.frames import (
     whole_text,
     with_computed,
 )
-from rotaledger.llm.templates import Template, Tokenizer
+from rotaledger.llm.spans import let
+from rotaledger.llm.templates import Template, Tokenizer, Tokens
 from rotaledger.session import allow_hot_key_splits
 
 _BITMAP_WORDS = 1 << 20
 
+# Fewer symbols make a stock phrase, which counts only as written and as a sentence of its own.
+_PHRASE = 4
+
+# `place` numbers a window's first symbol, `first` and `last` its tokens, and `turn` its recurrences.
 _WINDOWS = """n_tokens int, windows array<struct<
-    window: bigint, place: int, start: int, end: int, slots: array<bigint>, numeric: array<boolean>
+    window: bigint, reading: int, place: int, first: int, last: int, start: int, end: int,
+    is_sentence: boolean, kinds: array<tinyint>, slots: array<bigint>, turn: int
 >>"""
 
+# Windows of one reading and length, as their first symbols and their hashes.
+_Chosen = tuple[Template, int, np.ndarray, np.ndarray]
+
 
 def find_leaks(
     docs: DataFrame,
@@ -43,51 +54,60 @@ def find_leaks(
     min_tokens: int = 13,
     min_coverage: float = 0.8,
     max_conflicts: float = 0.2,
-    shortest_item: int = 4,
 ) -> DataFrame:
     """Add `contaminated`, and `leaks`: the items (`item_id`, `text`) that each whole text repeats.
 
     An item leaks if consistent windows cover `min_tokens` of its tokens, or the share
     `min_coverage` of them. An alignment is consistent if it has at most `max_conflicts` second
-    fillings per distinct slot value; unchanged windows always count. Each leak has `item_id`,
-    `matched_tokens`, `coverage`, `changed_slots` (0 for a plain copy), and the `start` and `end`
-    of the matches in code points. Case, punctuation and spacing never matter.
+    fillings per distinct slot value; unchanged windows always count, whatever their case,
+    punctuation and spacing. Each leak has `item_id`, `matched_tokens`, `coverage`, `changed_slots`
+    (0 for a plain copy), and the `start` and `end` of the matches in code points.
 
     So that a table of figures does not pass for any other, an alignment with changed slots needs
-    wording: half a window of plain words anywhere in it, or else `min_coverage` of the item with
-    a third of the tokens being words, names or units as the item has them.
+    wording: half a window of plain words anywhere in it. With fewer, it must span `min_coverage`
+    of the item and keep a third of it as written; if it changes names, it must also be a sentence
+    of its own that keeps more than two symbols for each.
 
-    An item shorter than a window must match whole, and one of fewer than `shortest_item` tokens is
-    ignored. Copies of an item appear under their lowest id. Null and empty texts are clean, as is
-    every text if there are no items. Every row stays, repeated or not, with its other columns;
-    columns of the two new names are replaced. No rows give no rows.
+    No item is too short. One shorter than a window must match whole, and one of up to three tokens
+    must stand as written between sentence marks. Equal items are all reported. Texts of any length
+    are read whole, in memory that follows the longest. Null and empty texts are clean, as is every
+    text if no item has a token. Every row stays, repeated or not, with its other columns; columns
+    of the two new names are replaced. No rows give no rows.
     """
-    if not 1 <= shortest_item <= window:
-        raise ValueError("need 1 <= shortest_item <= window")
+    if window < _PHRASE:
+        raise ValueError(f"a window needs at least {_PHRASE} tokens")
     allow_hot_key_splits(docs.sparkSession)
-    items = benchmark.groupBy(whole_text().alias("text")).agg(F.min("item_id").alias("item_id"))
+    named = benchmark.select("item_id", whole_text().alias("text"))
+    named = named.withColumn("item", F.xxhash64("text"))
+    items = named.select("item", "text").distinct()
     tokenize = templates.tokenizer()
     kinds = _word_kinds(items, tokenize)
 
-    of_items = partial(_item_windows, tokenize, kinds, range(shortest_item, window + 1))
+    of_items = partial(_item_windows, tokenize, kinds, window)
+    occurrence = F.struct("place", "first", "last", "kinds", "slots")
     item_windows = materialize_compactly(
         with_computed(items, F.col("text"), of_items, _WINDOWS)
-        .select("item_id", F.xxhash64("text").alias("item"), "n_tokens", F.inline("windows"))
-        .drop("start", "end")
-        .withColumnsRenamed({"place": "item_place", "slots": "item_slots"})
+        .select("item", "n_tokens", F.inline("windows"))
+        .groupBy("item", "n_tokens", "window", F.size("slots").alias("length"))
+        .agg(F.sort_array(F.collect_list(occurrence)).alias("occurrences"))
     )
-    lengths = item_windows.agg(F.collect_set(F.size("item_slots"))).first()[0]
+    lengths = item_windows.agg(F.collect_set("length")).first()[0]
     of_docs = partial(_likely_windows, tokenize, kinds, {window, *lengths}, _bitmap(item_windows))
-    doc_windows = with_computed(docs.select("doc_id", "text"), whole_text(), of_docs, _WINDOWS)
-    doc_windows = doc_windows.select(row_key().alias("key"), "windows")
-    doc_windows = doc_windows.select("key", F.inline("windows")).drop("numeric")
-    hits = doc_windows.join(item_windows, "window")
+    hits = (
+        with_computed(docs.select("doc_id", "text"), whole_text(), of_docs, _WINDOWS)
+        .select(row_key().alias("key"), "windows")
+        .select("key", F.inline("windows"))
+        .drop("first", "last", "kinds")
+        .join(item_windows, "window")
+        .withColumn("facing", F.expr("occurrences[turn % size(occurrences)]"))
+    )
 
     key = spare_name(docs, "key")
     leak = F.struct("item_id", "matched_tokens", "coverage", "changed_slots", "start", "end")
     leaks = materialize_compactly(
-        _matches(hits, min_coverage, max_conflicts)
+        _matches(_alignments(hits), window, min_coverage, max_conflicts)
         .where((F.col("matched_tokens") >= min_tokens) | (F.col("coverage") >= min_coverage))
+        .join(named.select("item", "item_id").distinct(), "item")
         .groupBy(F.col("key").alias(key))
         .agg(F.sort_array(F.collect_list(leak)).alias("leaks"))
     )
@@ -97,70 +117,88 @@ def find_leaks(
     )
 
 
-def _matches(hits: DataFrame, min_coverage: float, max_conflicts: float) -> DataFrame:
-    """Per document and item, what its consistent alignments cover."""
-    pair = ["key", "item", "item_id", "n_tokens"]
+def _alignments(hits: DataFrame) -> DataFrame:
+    """The windows that put an item at one place of a document: their `tokens` and `symbols`."""
     windows = hits.selectExpr(
-        *pair,
-        "place - item_place AS shift",
-        "start",
-        "end",
-        "slots = item_slots AS is_unchanged",
-        "sequence(item_place, item_place + size(slots) - 1) AS tokens",
-        "filter(arrays_zip(item_slots, slots), slot -> slot.item_slots != 0) AS fillings",
-        "size(slots) AS width",
-        "transform(slots, (slot, i) -> if(slot = 0, item_place + i, NULL)) AS words",
-        """transform(slots, (slot, i) ->
-            if(slot = item_slots[i] AND NOT numeric[i], item_place + i, NULL)) AS wording""",
+        *("key", "item", "n_tokens", "reading", "start", "end", "is_sentence"),
+        "place - facing.place AS shift",
+        "slots = facing.slots AS is_unchanged",
+        "sequence(facing.first, facing.last) AS tokens",
+        """transform(slots, (slot, i) -> named_struct(
+            'place', place + i, 'kind', facing.kinds[i], 'old', facing.slots[i], 'new', slot
+        )) AS symbols""",
     )
-    alignments = windows.groupBy(*pair, "shift").agg(
-        F.expr("array_distinct(flatten(collect_set(tokens))) AS tokens"),
-        F.expr("flatten(collect_set(tokens) FILTER (WHERE is_unchanged)) AS unchanged_tokens"),
-        F.expr("array_distinct(flatten(collect_set(fillings))) AS fillings"),
-        F.expr("size(array_compact(array_distinct(flatten(collect_set(words))))) AS words"),
-        F.expr("size(array_compact(array_distinct(flatten(collect_set(wording))))) AS wording"),
-        F.max("width").alias("width"),
+    return windows.groupBy("key", "item", "n_tokens", "reading", "shift").agg(
+        F.expr("array_distinct(flatten(collect_list(tokens))) AS tokens"),
+        F.expr("array_distinct(flatten(collect_list(tokens) FILTER (WHERE is_unchanged))) AS copied"),
+        _distinct(F.flatten(F.collect_list("symbols"))).alias("symbols"),
+        F.bool_and("is_sentence").alias("is_sentence"),
         F.min("start").alias("start"),
         F.max("end").alias("end"),
     )
-    values = F.size(F.array_distinct("fillings.item_slots"))
-    is_whole = F.size("tokens") / F.col("n_tokens") >= min_coverage
-    is_worded = F.expr("2 * words >= width") | (is_whole & F.expr("3 * wording >= size(tokens)"))
+
+
+def _matches(
+    alignments: DataFrame, window: int, min_coverage: float, max_conflicts: float
+) -> DataFrame:
+    """Per document and item, what its consistent alignments and its unchanged windows cover."""
+
+    def symbols(condition: str) -> Column:
+        return F.expr(f"size(filter(symbols, s -> {condition}))")
+
+    words = symbols("s.old = 0")
+    kept = symbols(f"s.old = s.new AND s.kind != {templates.NUMBER}")
+    renamed = symbols(f"s.old != s.new AND s.kind = {templates.NAME}")
+    is_worded = (2 * words >= window) | (
+        (F.size("tokens") / F.col("n_tokens") >= min_coverage)
+        & (3 * kept >= F.size("symbols"))
+        & ((renamed == 0) | (F.col("is_sentence") & (kept > 2 * renamed)))
+    )
+    fillings = F.expr("transform(filter(symbols, s -> s.old != 0), s -> struct(s.old, s.new))")
+    values = F.size(F.array_distinct("fillings.old"))
     is_consistent = is_worded & (F.size("fillings") - values <= max_conflicts * values)
-    changed = F.expr("size(filter(fillings, slot -> slot.slots != slot.item_slots))")
-    accepted = alignments.withColumns(
-        {
-            "tokens": F.when(is_consistent, F.col("tokens")).otherwise(F.col("unchanged_tokens")),
-            "changed_slots": F.when(is_consistent, changed).otherwise(0),
-        }
+    accepted = (
+        alignments.withColumn("fillings", _distinct(fillings))
+        .withColumn("is_consistent", is_consistent)
+        .withColumn("tokens", F.expr("if(is_consistent, tokens, copied)"))
+        .where("size(tokens) > 0")
+    )
+    matches = accepted.groupBy("key", "item", "n_tokens").agg(
+        F.expr("size(array_distinct(flatten(collect_set(tokens)))) AS matched_tokens"),
+        F.expr("size(array_distinct(flatten(collect_set(copied)))) AS copied_tokens"),
+        F.expr("max(size(filter(fillings, f -> is_consistent AND f.old != f.new))) AS changed"),
+        F.min("start").alias("start"),
+        F.max("end").alias("end"),
     )
-    matches = (
-        accepted.where("size(tokens) > 0")
-        .groupBy(*pair)
-        .agg(
-            F.expr("size(array_distinct(flatten(collect_set(tokens)))) AS matched_tokens"),
-            F.max("changed_slots").alias("changed_slots"),
-            F.min("start").alias("start"),
-            F.max("end").alias("end"),
-        )
+    return matches.selectExpr(
+        "*",
+        "matched_tokens / n_tokens AS coverage",
+        "if(copied_tokens = matched_tokens, 0, changed) AS changed_slots",
     )
-    return matches.withColumn("coverage", F.col("matched_tokens") / F.col("n_tokens"))
+
+
+def _distinct(structs: Column) -> Column:
+    """`array_distinct` by sorting, as Spark's own compares each struct with every other."""
+
+    def without_repeats(ordered: Column) -> Column:
+        return F.filter(ordered, lambda one, i: ~one.eqNullSafe(F.get(ordered, i - 1)))
+
+    return let(F.sort_array(structs), without_repeats)
 
 
 def _word_kinds(items: DataFrame, tokenize: Tokenizer) -> np.ndarray:
-    """The table of kinds. A word that the benchmark never writes in lower case is a name."""
+    """The table of kinds, in which all that the benchmark writes in lower case is a word."""
 
-    def evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def lower_case(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch["text"]):
                 tokens = tokenize(batch["text"][block])
-                kind = np.where(tokens.is_capitalised, templates.NAME, templates.WORD)
-                yield pa.record_batch({"cell": tokens.kind_cells, "kind": kind.astype(np.int8)})
+                yield pa.record_batch({"cell": tokens.kind_cells[~tokens.is_capitalised]})
 
-    seen = items.select("text").mapInArrow(evidence, "cell bigint, kind tinyint")
-    seen = seen.groupBy(F.col("cell").cast("int")).agg(F.max("kind")).toArrow()
+    seen = items.select("text").mapInArrow(lower_case, "cell bigint")
+    cells = seen.select(F.col("cell").cast("int")).distinct().toArrow()[0].to_numpy()
     kinds = templates.listed_kinds()
-    np.maximum.at(kinds, seen[0].to_numpy(), seen[1].to_numpy().astype(np.uint8))
+    kinds[cells] = np.maximum(kinds[cells], templates.WORD)
     return kinds
 
 
@@ -173,53 +211,77 @@ def _bitmap(item_windows: DataFrame) -> np.ndarray:
     return bitmap
 
 
-def _item_windows(
-    tokenize: Tokenizer, kinds: np.ndarray, lengths: range, texts: pa.Array
-) -> list[pa.Array]:
-    """All windows of the longest length that fits each text."""
-    template = Template.of(tokenize(texts), kinds)
-    sizes = np.diff(template.tokens.offsets)
-    fitting = np.repeat(np.minimum(sizes, max(lengths)), sizes)
-    chosen = {}
-    for length in lengths:
-        firsts, hashes = template.windows(length)
-        fits = fitting[firsts] == length
-        chosen[length] = firsts[fits], hashes[fits]
-    return _described(template, chosen)
+def _item_windows(tokenize: Tokenizer, kinds: np.ndarray, window: int, texts: pa.Array) -> list:
+    """In each reading, all windows of the longest length that fits each text."""
+    tokens = tokenize(texts)
+
+    def fitting() -> Iterator[_Chosen]:
+        for template, length in _readings(tokens, kinds, range(1, window + 1)):
+            sizes = np.diff(template.offsets)
+            firsts, hashes = template.windows(length)
+            fits = np.repeat(np.minimum(sizes, window), sizes)[firsts] == length
+            yield template, length, firsts[fits], hashes[fits]
+
+    return _described(tokens, fitting())
 
 
 def _likely_windows(
     tokenize: Tokenizer, kinds: np.ndarray, lengths: set[int], bitmap: np.ndarray, texts: pa.Array
-) -> list[pa.Array]:
+) -> list:
     """The windows whose bit is set, among which are all that the benchmark has."""
-    template = Template.of(tokenize(texts), kinds)
-    chosen = {}
-    for length in lengths:
-        firsts, hashes = template.windows(length)
-        likely = np.flatnonzero(bitmap.take(hashes >> 6 & _BITMAP_WORDS - 1) >> (hashes & 63) & 1)
-        chosen[length] = firsts[likely], hashes[likely]
-    return _described(template, chosen)
-
-
-def _described(template: Template, chosen: dict[int, tuple[np.ndarray, np.ndarray]]) -> list:
-    """`_WINDOWS` for the chosen first tokens of each length, less windows that leave their text."""
-    tokens = template.tokens
+    tokens = tokenize(texts)
+
+    def likely() -> Iterator[_Chosen]:
+        for template, length in _readings(tokens, kinds, lengths):
+            firsts, hashes = template.windows(length)
+            bits = bitmap.take(hashes >> 6 & _BITMAP_WORDS - 1) >> (hashes & 63) & 1
+            chosen = np.flatnonzero(bits)
+            yield template, length, firsts[chosen], hashes[chosen]
+
+    return _described(tokens, likely())
+
+
+def _readings(
+    tokens: Tokens, kinds: np.ndarray, lengths: Iterable[int]
+) -> Iterator[tuple[Template, int]]:
+    """Each reading with each length of window that it takes."""
+    for reading in templates.READINGS:
+        template = Template.of(tokens, kinds, reading)
+        for length in lengths:
+            if length >= _PHRASE or reading == templates.LITERAL:
+                yield template, length
+
+
+def _described(tokens: Tokens, chosen: Iterable[_Chosen]) -> list:
+    """`_WINDOWS` for the chosen ones, less those that leave their text and phrases in passing."""
+    opens_sentence = np.append(tokens.gaps == templates.NEW_SENTENCE, True)
     parts, owners = [], []
-    for length, (firsts, hashes) in chosen.items():
-        text = tokens.offsets.searchsorted(firsts, "right") - 1
-        inside = firsts + length <= tokens.offsets[text + 1]
-        text, firsts = text[inside], firsts[inside]
+    for template, length, firsts, hashes in chosen:
+        text = template.offsets.searchsorted(firsts, "right") - 1
+        first, past = template.edges[firsts], template.edges[firsts + length]
+        is_sentence = opens_sentence[first] & opens_sentence[past]
+        kinds, slots = template.slots(firsts, length)
         fields = {
-            "window": hashes[inside],
-            "place": firsts - tokens.offsets[text],
-            "start": tokens.starts[firsts],
-            "end": tokens.ends[firsts + length - 1],
-            "slots": template.slot_values(firsts, length),
-            "numeric": template.number_flags(firsts, length),
+            "window": hashes,
+            "reading": np.full(len(firsts), template.reading),
+            "place": firsts - template.offsets[text],
+            "first": first - tokens.offsets[text],
+            "last": past - 1 - tokens.offsets[text],
+            "start": tokens.starts[first],
+            "end": tokens.ends[past - 1],
+            "is_sentence": is_sentence,
+            "kinds": kinds,
+            "slots": slots,
         }
-        parts.append(pa.record_batch(fields).to_struct_array())
-        owners.append(text)
-    owner = np.concatenate(owners)
-    windows = pa.concat_arrays(parts).take(np.argsort(owner, kind="stable"))
-    sizes = np.bincount(owner, minlength=len(tokens.offsets) - 1)
-    return [np.diff(tokens.offsets), arrays.list_array(windows, arrays.offsets_of(sizes))]
+        stays = (past <= tokens.offsets[text + 1]) & (is_sentence | (length >= _PHRASE))
+        parts.append(pa.record_batch(fields).filter(stays))
+        owners.append(text[stays])
+
+    windows, owner = pa.concat_batches(parts), np.concatenate(owners)
+    order = np.lexsort([windows["place"].to_numpy(), windows["window"].to_numpy(), owner])
+    windows, owner = windows.take(order), owner[order]
+    is_new = arrays.changes(owner) | arrays.changes(windows["window"].to_numpy())
+    number = np.arange(len(order))
+    windows = windows.append_column("turn", pa.array(number - np.maximum.accumulate(number * is_new)))
+    by_text = owner.searchsorted(np.arange(len(tokens.offsets)))
+    return [np.diff(tokens.offsets), arrays.list_array(windows.to_struct_array(), by_text)]

@@ -1,4 +1,9 @@
-"""Texts as templates: tokens in one case, with numbers, names and units as typed placeholders."""
+"""Texts as templates: tokens in one case, with numbers, names and units as typed placeholders.
+
+No one rule tells a name from a word, so a text has three readings. The literal one has no
+placeholders. By vocabulary, a name is any word that the benchmark never writes in lower case, which
+finds "ravi". By capitals, every capitalised word is a name too, which finds "Bill".
+"""
 
 import sys
 import unicodedata
@@ -11,7 +16,14 @@ import pyarrow as pa
 from rotaledger.llm import arrays
 
 # What a token stands for. Where several apply to a word, the highest holds.
-UNSEEN, NAME, WORD, PRONOUN, UNIT, NUMBER = range(6)
+NAME, WORD, PRONOUN, UNIT, NUMBER = range(5)
+
+READINGS = LITERAL, BY_VOCABULARY, BY_CAPITALS = range(3)
+
+# What parts a token from the one before: nothing, one of `_JOINERS`, more, or one of `_STOPS`.
+TOUCHING, JOINED, APART, NEW_SENTENCE = range(4)
+_JOINERS = " -'’"
+_STOPS = '.?!:;"“”\n\r。？！：'
 
 # Numbers in words, units and currencies, and the pronouns that change along with a name.
 NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen
@@ -30,7 +42,7 @@ PRONOUNS = "he she him her his hers himself herself"
 # Words are told apart by this many hash bits when their kind is looked up.
 KIND_BITS = 23
 
-_GAP, _LETTER, _DIGIT, _SINGLE = range(4)
+_GAP, _STOP, _LETTER, _DIGIT, _SINGLE = range(5)
 _SHARP_S = ord("ß")
 
 
@@ -43,6 +55,7 @@ class Tokens:
     ends: np.ndarray
     is_number: np.ndarray
     is_capitalised: np.ndarray
+    gaps: np.ndarray
     offsets: np.ndarray
 
     @property
@@ -68,7 +81,8 @@ class Tokenizer:
         is_cut = np.append(arrays.changes(classes) | (classes == _SINGLE), True)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        is_token = classes[cuts[:-1]] != _GAP
+        runs = classes[cuts[:-1]]
+        is_token = runs > _STOP
         starts, ends = cuts[:-1][is_token], cuts[1:][is_token]
 
         # Upper case writes ß as SS, so it folds to two letters.
@@ -79,71 +93,100 @@ class Tokenizer:
         origin = np.repeat(offsets[:-1], np.diff(by_text))
         is_capitalised = (folded[starts] != points[starts]) & (points[starts] != _SHARP_S)
         is_number = classes[starts] == _DIGIT
-        return Tokens(values, starts - origin, ends - origin, is_number, is_capitalised, by_text)
+
+        widths = starts - np.roll(ends, 1)
+        is_joined = (widths == 1) & np.isin(points[starts - 1], list(map(ord, _JOINERS)))
+        opens = arrays.changes(np.cumsum(runs == _STOP)[is_token]) | arrays.changes(origin)
+        gaps = np.select([opens, widths == 0, is_joined], [NEW_SENTENCE, TOUCHING, JOINED], APART)
+        places = starts - origin, ends - origin
+        return Tokens(values, *places, is_number, is_capitalised, gaps.astype(np.uint8), by_text)
 
 
 @dataclass(frozen=True)
 class Template:
-    """Tokens with their kinds. All but plain words and pronouns are slots."""
+    """One reading of a block of texts. Symbol `i` stands for the tokens `edges[i]:edges[i + 1]`.
+
+    `offsets` delimit each text's symbols. All but plain words and pronouns are slots.
+    """
 
-    tokens: Tokens
+    reading: int
     kinds: np.ndarray
+    values: np.ndarray
+    edges: np.ndarray
+    offsets: np.ndarray
 
     @classmethod
-    def of(cls, tokens: Tokens, known_kinds: np.ndarray) -> "Template":
-        """A known word has its kind in any case; any other is a name if it is capitalised."""
+    def of(cls, tokens: Tokens, known_kinds: np.ndarray, reading: int) -> "Template":
+        """Read tokens so that "Mary Jane" and "forty two" are one slot each, and "$7" is "7 $"."""
+        if reading == LITERAL:
+            kinds = np.full(len(tokens.values), WORD, np.uint8)
+            return cls(reading, kinds, tokens.values, np.arange(len(kinds) + 1), tokens.offsets)
         kinds = known_kinds.take(tokens.kind_cells)
-        kinds = np.where(kinds == UNSEEN, np.where(tokens.is_capitalised, NAME, WORD), kinds)
-        return cls(tokens, np.where(tokens.is_number, NUMBER, kinds).astype(np.uint8))
+        kinds[tokens.is_number] = NUMBER
+        if reading == BY_CAPITALS:
+            kinds[tokens.is_capitalised & (kinds == WORD)] = NAME
+
+        goes_on = (kinds == NAME) & ~arrays.changes(tokens.is_capitalised)
+        goes_on |= (kinds == NUMBER) & ~tokens.is_number
+        goes_on &= (tokens.gaps <= JOINED) & ~arrays.changes(kinds)
+        edges = np.flatnonzero(np.append(~goes_on, True))
+        kinds, gaps = kinds[edges[:-1]], tokens.gaps[edges[:-1]]
+        values = arrays.span_hashes(tokens.values, edges[:-1], edges[1:])
+
+        units = np.flatnonzero((kinds[:-1] == UNIT) & (kinds[1:] == NUMBER) & (gaps[1:] <= JOINED))
+        has_number = (kinds[units - 1] == NUMBER) & (gaps[units] <= JOINED)
+        leading = units[~has_number | (gaps[units + 1] < gaps[units])]
+        for column in (kinds, values):
+            column[leading], column[leading + 1] = column[leading + 1], column[leading]
+        return cls(reading, kinds, values, edges, edges.searchsorted(tokens.offsets))
 
     def windows(self, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """First tokens and hashes of all windows of `length` tokens, running over ends of texts.
+        """First symbols and hashes of all windows of `length` symbols, running over ends of texts.
 
         A window without a plain word would fit any table of figures. It is hashed lengthened to
         the nearest plain word on either side, and also with its names as written. If it has no
         name either, it is also hashed lengthened to the nearest names, and wholly as written.
+        Hashes differ from reading to reading.
         """
-        values, is_word, is_name = self.tokens.values, self.kinds == WORD, self.kinds == NAME
+        values, is_word, is_name = self.values, self.kinds == WORD, self.kinds == NAME
         canonical = np.where(is_word, values, self.kinds)
-        named = np.where(is_name, values, canonical)
-        words, names = arrays.offsets_of(is_word), arrays.offsets_of(is_name)
-        wordless = np.flatnonzero(words[length:] == words[:-length])
-        figures = wordless[names[wordless + length] == names[wordless]]
-
+        firsts = np.arange(max(len(values) - length + 1, 0))
         hashes = arrays.span_hashes(canonical, slice(-length), slice(length, None))
-        hashes[wordless] = arrays.span_hashes(named, wordless, wordless + length)
-        hashes[figures] = arrays.span_hashes(values, figures, figures + length)
-        firsts, hashes = zip(
-            (np.arange(len(hashes)), hashes),
-            self._lengthened(wordless, length, canonical, is_word),
-            self._lengthened(figures, length, named, is_name),
-        )
-        return np.concatenate(firsts), np.concatenate(hashes).view(np.int64)
-
-    def slot_values(self, firsts: np.ndarray, length: int) -> pa.Array:
-        """Per window, a list with the hashed value of each slot and 0 for each other token."""
-        members = (firsts[:, None] + np.arange(length)).ravel()
-        is_slot = np.isin(self.kinds[members], [NAME, UNIT, NUMBER])
-        values = (self.tokens.values[members] * is_slot).view(np.int64)
-        return arrays.list_array(values, np.arange(len(firsts) + 1) * length)
 
-    def number_flags(self, firsts: np.ndarray, length: int) -> pa.Array:
-        """Per window, a list that tells of each token whether it is a number."""
+        words = arrays.offsets_of(is_word)
+        wordless = np.flatnonzero(words[length:] == words[:-length])
+        if len(wordless):
+            named, names = np.where(is_name, values, canonical), arrays.offsets_of(is_name)
+            figures = wordless[names[wordless + length] == names[wordless]]
+            hashes[wordless] = arrays.span_hashes(named, wordless, wordless + length)
+            hashes[figures] = arrays.span_hashes(values, figures, figures + length)
+            parts = zip(
+                (firsts, hashes),
+                self._lengthened(wordless, length, canonical, is_word),
+                self._lengthened(figures, length, named, is_name),
+            )
+            firsts, hashes = map(np.concatenate, parts)
+        return firsts, hashes.view(np.int64) ^ self.reading << 32
+
+    def slots(self, firsts: np.ndarray, length: int) -> tuple[pa.Array, pa.Array]:
+        """Per window, its symbols' kinds, and their hashed values with 0 for all but slots."""
         members = (firsts[:, None] + np.arange(length)).ravel()
-        return arrays.list_array(self.kinds[members] == NUMBER, np.arange(len(firsts) + 1) * length)
+        kinds, offsets = self.kinds[members], np.arange(len(firsts) + 1) * length
+        values = (self.values[members] * np.isin(kinds, [NAME, UNIT, NUMBER])).view(np.int64)
+        return arrays.list_array(kinds.view(np.int8), offsets), arrays.list_array(values, offsets)
 
     def _lengthened(
         self, firsts: np.ndarray, length: int, symbols: np.ndarray, is_anchor: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """These windows, hashed up to their text's last anchor before and first one after them."""
-        offsets = self.tokens.offsets
+        offsets = self.offsets
         anchors = np.concatenate([[-1], np.flatnonzero(is_anchor), [len(symbols)]])
         following, text = anchors.searchsorted(firsts), offsets.searchsorted(firsts, "right") - 1
         before, after = anchors[following - 1], anchors[following]
         back, ahead = before >= offsets[text], after < offsets[text + 1]
         starts = np.concatenate([before[back], firsts[ahead]])
         ends = np.concatenate([firsts[back] + length, after[ahead] + 1])
-        # Adding the length keeps these apart from a longer window over the same tokens.
+        # Adding the length keeps these apart from a longer window over the same symbols.
         hashes = arrays.span_hashes(symbols, starts, ends) + np.uint64(length)
         return np.concatenate([firsts[back], firsts[ahead]]), hashes
 
@@ -156,6 +199,7 @@ def tokenizer() -> Tokenizer:
     classes = np.full(len(points), _GAP, np.uint8)
     classes[np.isin(category.astype("U1"), ["L", "M"])] = _LETTER
     classes[category == "Nd"] = _DIGIT
+    classes[list(map(ord, _STOPS))] = _STOP
     uncased = np.flatnonzero(category == "Lo").tolist()
     ideographs = [point for point in uncased if unicodedata.east_asian_width(chr(point)) == "W"]
     classes[[*ideographs, *np.flatnonzero(category == "Sc"), ord("%"), ord("°")]] = _SINGLE
@@ -165,8 +209,8 @@ def tokenizer() -> Tokenizer:
 
 
 def listed_kinds() -> np.ndarray:
-    """A table of kinds that knows the listed numbers, units and pronouns."""
-    kinds = np.full(1 << KIND_BITS, UNSEEN, np.uint8)
+    """A table of kinds that knows the listed numbers, units and pronouns; all else is a name."""
+    kinds = np.full(1 << KIND_BITS, NAME, np.uint8)
     for kind, words in ((PRONOUN, PRONOUNS), (UNIT, UNIT_WORDS), (NUMBER, NUMBER_WORDS)):
         kinds[tokenizer()(pa.array([words])).kind_cells] = kind
     return kinds

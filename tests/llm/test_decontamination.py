@@ -1,5 +1,9 @@
 """Benchmark items are found as they stand and with other parameters. All items are made up."""
 
+import random
+import re
+import time
+
 import pytest
 
 from rotaledger.llm.decontamination import find_leaks
@@ -41,6 +45,14 @@ def benchmark(spark, items):
     return spark.createDataFrame(items, "item_id bigint, text string").coalesce(2)
 
 
+def coverages(spark, texts, items, **options) -> dict[str, list[tuple]]:
+    leaks = find_leaks(frame(spark, numbered(texts)), benchmark(spark, enumerate(items)), **options)
+    return {
+        row["text"]: [(leak["item_id"], leak["coverage"]) for leak in row["leaks"]]
+        for row in rows(leaks)
+    }
+
+
 @pytest.fixture(scope="module")
 def found(spark):
     docs = frame(spark, DOCS, *corpora.WORKING_NAMES, "leaks", "contaminated")
@@ -57,13 +69,13 @@ def leaks_in(found: list[dict], case: str) -> list[dict]:
         ("copy", [1]),
         ("new parameters", [1]),
         ("clashing slots", []),
-        ("upper case", [2]),
-        ("a stretch", [2]),
+        ("upper case", [2, 7]),
+        ("a stretch", [2, 7]),
         ("too short a stretch", []),
         ("short item", [3]),
         ("same figures", [4]),
         ("other figures", []),
-        ("two items", [None, 2]),
+        ("two items", [None, 2, 7]),
         ("clean", []),
     ],
 )
@@ -101,11 +113,91 @@ def test_questions_dense_in_numbers_are_found_but_tables_of_figures_are_not(spar
         f"We sold these: {others}, which was fine.": [],
         "Flour 3 kg, 4 kg, 5 kg, 6 kg": [],
     }
-    found = rows(find_leaks(frame(spark, numbered(expected)), benchmark(spark, enumerate(items))))
-    assert expected == {
-        row["text"]: [(leak["item_id"], leak["coverage"]) for leak in row["leaks"]] for row in found
+    assert coverages(spark, expected, items) == expected
+
+
+def test_ordinary_rewrites_and_short_items(spark):
+    apples = (
+        "{0} has {2} apples and gives 5 apples to {1}. How many apples does {0} have left after"
+        " lunch today?"
+    )
+    prices = "A shirt costs {} and a hat costs {}. How much do both of them cost together?"
+    items = [
+        apples.format("Tom", "Sue", 12),
+        prices.format("40 dollars", "15 dollars"),
+        "Please mark the bill as paid before the end of the evening.",
+        "What is entropy?",
+        "Photosynthesis",
+        "Where is the Moon?",
+    ]
+    expected = {
+        apples.format("Mary Jane", "John Smith", 30): [(0, 1)],
+        apples.format("Mark", "Bill", 30): [(0, 1)],
+        apples.format("ravi", "kim", 30): [(0, 1)],
+        apples.format("Ravi", "O'Brien", "two hundred forty-one").upper(): [(0, 1)],
+        prices.format("$70", "$25"): [(1, 1)],
+        prices.format("€ 2 million", "25€"): [(1, 1)],
+        "What is entropy?": [(3, 1)],
+        "Quiz: what is ENTROPY? Nobody knew.": [(3, 1)],
+        "Topics\nPhotosynthesis\nRoots": [(4, 1)],
+        "Where is the Nile?": [(5, 1)],
+        "They asked what is entropy good for, and how photosynthesis works.": [],
+        "What is enthalpy? This is the End. I wonder where is the point of it.": [],
+    }
+    assert coverages(spark, expected, items) == expected
+
+
+def test_random_rewrites_match_a_plain_template_matcher(spark):
+    rng = random.Random(5)
+    words = "buys sells from with and then gives the a box of pears to more than each bill".split()
+    fillings = {
+        "N": ["Ravi", "Kim", "Mary Jane", "Bill", "Jean-Luc", "Zoë"],
+        "F": ["7", "1,200.5", "twenty five", "3 million", "64"],
+        "P": ["$70", "41 dollars", "€ 9", "six euros", "18%"],
     }
 
+    def outline() -> list[str]:
+        slots = rng.choices(["N1", "N2", "F1", "F2"], k=5) + ["P1"]
+        return [part for slot in rng.sample(slots, 6) for part in (slot, *rng.sample(words, 2))]
+
+    def filled(parts: list[str], slips: float) -> str:
+        chosen = {part: rng.choice(fillings.get(part[0], [part])) for part in sorted(set(parts))}
+        return " ".join(
+            rng.choice(fillings.get(part[0], words)) if rng.random() < slips else chosen[part]
+            for part in parts
+        )
+
+    def matcher(parts: list[str]) -> re.Pattern:
+        def piece(place: int, part: str) -> str:
+            if part[0] not in fillings:
+                return part
+            choices = "|".join(map(re.escape, fillings[part[0]]))
+            return f"(?P={part})" if part in parts[:place] else f"(?P<{part}>{choices})"
+
+        return re.compile(rf"\. {' '.join(map(piece, range(len(parts)), parts))}\.")
+
+    outlines = [outline() for _ in range(12)]
+    originals = {"N1": "Tom", "N2": "Sue", "F1": "12", "F2": "five", "P1": "40 dollars"}
+    items = [" ".join(originals.get(part, part) for part in parts) for parts in outlines]
+    texts = [
+        f"{prose(seed, 20)}. {filled(rng.choice(outlines), rng.choice([0, 0.1]))}. {prose(seed, 9)}"
+        for seed in range(300)
+    ]
+    expected = {
+        text: [item for item, parts in enumerate(outlines) if matcher(parts).search(text)]
+        for text in texts
+    }
+    assert 100 < sum(map(len, expected.values())) < 250
+    found = coverages(spark, texts, items, max_conflicts=0, min_tokens=99, min_coverage=1)
+    assert {text: [item for item, _ in leaks] for text, leaks in found.items()} == expected
+
+
+def test_rows_of_equal_figures_cost_their_length(spark):
+    started = time.monotonic()
+    expected = {"0 " * 50_000: [(0, 1)], "0 " * 20: [(0, 0.01)], "0 " * 12: []}
+    assert coverages(spark, expected, ["0 " * 2000]) == expected
+    assert time.monotonic() - started < 120
+
 
 def test_odd_documents_are_clean_and_all_rows_stay(found):
     corpora.assert_passed_through(found, DOCS)
