@@ -19,6 +19,8 @@ _IP = r"[0-9](?<![0-9][0-9])[0-9]*+(?:\.[0-9]++){3}"
 _CARD = r"[0-9](?:[\x20-]?[0-9])++"
 _PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 _OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
+# What addresses, cards and phones have in common.
+_FIGURES = r"[0-9][\x20().0-9-]{6}"
 
 
 def protected_spans(text: Column, listed: Sequence[str] = ()) -> Column:
@@ -54,6 +56,12 @@ def protected_spans(text: Column, listed: Sequence[str] = ()) -> Column:
     return let(text.rlike("[0-9]"), all_kinds)
 
 
+def may_be_protected(text: Column, listed: Sequence[str] = ()) -> Column:
+    """A quick test that every text with a protected span passes."""
+    likely = text.contains("@") | text.rlike(_FIGURES)
+    return likely | text.rlike(_any_of(listed)) if any(listed) else likely
+
+
 def _any_of(phrases: Sequence[str]) -> str:
     longest_first = sorted(filter(None, phrases), key=len, reverse=True)
     choices = "|".join("".join(rf"\x{{{ord(sign):x}}}" for sign in one) for one in longest_first)

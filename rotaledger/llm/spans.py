@@ -13,6 +13,9 @@ OfValue = Callable[[Column], Column]
 # Offsets are summed in two levels of this many, so that a text of many matches stays cheap.
 _STRIDE = 256
 
+# A decoder drops one leading byte order mark, which must not be the text's own.
+_ORDER_MARK = "\ufeff".encode("utf-32-be")
+
 
 def let(value: Column, body: OfValue) -> Column:
     """`body(value)`, with `value` computed once even if `body` uses it inside a loop."""
@@ -44,38 +47,54 @@ def matches(text: Column, pattern: str, wanted: OfValue) -> Column:
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), among)
 
 
-def replaced(text: Column, spans: Column, replacement: OfValue) -> Column:
-    """The text with each span replaced; spans that overlap are replaced as the first of them."""
+def gaps(text: Column, spans: Column) -> Column:
+    """The stretches (`start`, `end`, `value`) before each span, by start, and after the last.
+
+    A span that begins inside an earlier one has null before it.
+    """
+
+    def cut(parts: Column) -> Column:
+        def stretch(start: Column, end: Column) -> Column:
+            wide = F.substring(parts.wide, 4 * start + 1, 4 * (end - start))
+            value = F.decode(F.concat(F.lit(_ORDER_MARK), wide), "UTF-32")
+            found = F.struct(start.alias("start"), end.alias("end"), value.alias("value"))
+            return F.when(start <= end, found)
 
-    def rewritten(parts: Column) -> Column:
         # With starts and ends sorted apart, text survives from each end to the following start.
-        def piece(edit: Column, i: Column) -> Column:
-            gap = edit.start - parts.ends[i]
-            kept = F.array_join(F.slice(parts.characters, parts.ends[i] + 1, gap), "")
-            return F.when(gap >= 0, F.concat(kept, edit.replacement))
+        return F.zip_with(parts.ends, parts.starts, stretch)
 
-        rest = F.substr(text, F.array_max(parts.ends) + 1)
-        return F.concat(F.array_join(F.transform(parts.edits, piece), ""), rest)
+    # At four bytes a character, a stretch is found without walking through the text before it.
+    parts = F.struct(
+        F.encode(text, "UTF-32").alias("wide"),
+        F.sort_array(F.array_append(spans.start, F.length(text))).alias("starts"),
+        F.sort_array(F.array_prepend(spans.end, 0)).alias("ends"),
+    )
+    return let(parts, cut)
+
+
+def replaced(text: Column, spans: Column, replacement: OfValue) -> Column:
+    """The text with each span replaced; spans that overlap are replaced as the first of them."""
 
     def edit_of(span: Column) -> Column:
         return F.struct(span.start.alias("start"), replacement(span).alias("replacement"))
 
-    parts = F.struct(
-        F.split(text, "").alias("characters"),
-        F.sort_array(F.transform(spans, edit_of)).alias("edits"),
-        F.sort_array(F.array_prepend(spans.end, 0)).alias("ends"),
+    edits = F.sort_array(F.transform(spans, edit_of))
+    pieces = F.zip_with(
+        gaps(text, spans),
+        edits,
+        lambda gap, edit: F.concat(gap.value, F.coalesce(edit.replacement, F.lit(""))),
     )
-    return F.when(F.size(spans) > 0, let(parts, rewritten)).otherwise(text)
+    return F.when(F.size(spans) > 0, F.array_join(pieces, "")).otherwise(text)
 
 
 def _with_places(chosen: Column, steps: Column) -> Column:
     """Add `start` and `end` to numbered matches; `steps` are the distances between match ends."""
 
-    def located(match: Column, strides: Column) -> Column:
+    def located(match: Column, origins: Column) -> Column:
         whole = F.floor(match.i / _STRIDE).cast("int")
         rest = F.slice(steps, whole * _STRIDE + 1, match.i % _STRIDE + 1)
         return let(
-            added_up(F.slice(strides, 1, whole)) + added_up(rest),
+            origins[whole] + added_up(rest),
             lambda end: F.struct(
                 (end - F.length(match.value)).alias("start"),
                 end.alias("end"),
@@ -83,6 +102,12 @@ def _with_places(chosen: Column, steps: Column) -> Column:
             ),
         )
 
+    def sums_before(totals: Column) -> Column:
+        return F.transform(totals, lambda _, i: added_up(F.slice(totals, 1, i)))
+
     firsts = F.sequence(F.lit(1), F.size(steps), F.lit(_STRIDE))
     totals = F.transform(firsts, lambda first: added_up(F.slice(steps, first, _STRIDE)))
-    return let(totals, lambda strides: F.transform(chosen, lambda match: located(match, strides)))
+    return let(
+        let(totals, sums_before),
+        lambda origins: F.transform(chosen, lambda match: located(match, origins)),
+    )

@@ -27,7 +27,7 @@ DOCUMENT = pa.schema(
 ITEM = pa.schema({"item_id": pa.int64(), "text": pa.string()})
 
 # Names that the operators use for working columns.
-WORKING_NAMES = ("key", "computed", "found", "entities", "edits", "count", "token", "line")
+WORKING_NAMES = "key computed found entities edits count token line digest planned".split()
 
 
 def prose(seed: int, words: int, lang: str = "north") -> str:
