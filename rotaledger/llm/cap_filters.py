@@ -5,10 +5,14 @@ applications to lattice sieving" (2016). A filter is a direction, and a unit vec
 their inner product reaches `height`. A code's directions are all concatenations of one random
 subword per block of rotated coordinates. That structure lets list decoding find every passed
 filter, out of billions, in time that follows their number.
+
+No rotation is stored. All codes share a few rounds of random signs and Hartley transforms, which
+spread a vector evenly over its coordinates, and each adds a signed permutation drawn from the seed.
 """
 
 import math
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -16,20 +20,29 @@ from rotaledger.llm import arrays
 
 _LEAST_WIDTH = 64
 _BITS_PER_BLOCK = 9
-_PASSED_PER_CODE = 1
 # A code has this many directions per vector, so that few unrelated vectors share a filter.
 _DIRECTIONS_PER_VECTOR = 256
-_TRIAL_PAIRS = 8192
-_LEAST_RECALL_PER_CODE = 0.01
+_MIXING_ROUNDS = 3
+_CODES_AT_ONCE = 16
+_TRIAL_PAIRS = 128
+_TRIAL_MEETINGS = 200
+_LEAST_RECALL_PER_CODE = 0.001
+
+# Vectors share a direction if most have this cosine with their mean.
+_SHARED_LEAN = 0.3
+# Vectors so near that direction that the rest of a close pair may fall below this cosine are polar.
+_LEAST_REST_COSINE = 0.6
+_POLAR_SHARE = 0.01
 
 
 @dataclass(frozen=True)
 class CapFilters:
-    """Several codes: a random rotation each, over common subwords of shape (block, width, word)."""
+    """`codes` codes: a random rotation each, over common subwords of shape (block, width, word)."""
 
-    rotations: np.ndarray
     subwords: np.ndarray
     height: float
+    codes: int
+    seed: int
 
     @classmethod
     def random(cls, dimensions: int, bits: int, codes: int, seed: int) -> "CapFilters":
@@ -37,14 +50,9 @@ class CapFilters:
         blocks = math.ceil(bits / _BITS_PER_BLOCK)
         words = math.ceil(2 ** (bits / blocks))
         width = blocks * math.ceil(max(dimensions, _LEAST_WIDTH) / blocks)
-        random = np.random.default_rng(seed)
-        subwords = random.normal(size=(blocks, width // blocks, words))
+        subwords = np.random.default_rng(seed).normal(size=(blocks, width // blocks, words))
         subwords /= np.linalg.norm(subwords, axis=1, keepdims=True) * math.sqrt(blocks)
-        rotations = np.empty((codes, width, width), np.float32)
-        for rotation in rotations:
-            rotation[:] = np.linalg.qr(random.normal(size=(width, width))).Q
-        height = _cap_height(width, _PASSED_PER_CODE / words**blocks)
-        return cls(rotations, subwords.astype(np.float32), height)
+        return cls(subwords.astype(np.float32), _cap_height(width, 1 / words**blocks), codes, seed)
 
     @classmethod
     def tuned(
@@ -55,40 +63,59 @@ class CapFilters:
         Random rotations make that chance the same for any data, so it is measured on random pairs.
         """
         for bits in range(math.ceil(math.log2(max(vectors, 1) * _DIRECTIONS_PER_VECTOR)), 2, -1):
-            chance = cls.random(dimensions, bits, 1, seed)._chance_to_meet(min_cosine, seed + 1)
-            if chance >= _LEAST_RECALL_PER_CODE:
+            filters = cls.random(dimensions, bits, _CODES_AT_ONCE, seed)
+            if (chance := filters._chance_to_meet(min_cosine)) >= _LEAST_RECALL_PER_CODE:
                 break
         codes = math.ceil(math.log1p(-recall) / math.log1p(-min(chance, recall)))
-        return cls.random(dimensions, bits, codes, seed)
+        return replace(filters, codes=codes)
 
     @property
     def width(self) -> int:
         """The length to which vectors are padded with zeros."""
-        return self.rotations.shape[1]
-
-    @property
-    def usual_passes(self) -> int:
-        """How many filters a vector passes on average."""
-        return len(self.rotations) * _PASSED_PER_CODE
+        return self.subwords.shape[0] * self.subwords.shape[1]
+
+    def rotated(self, units: np.ndarray) -> Iterator[np.ndarray]:
+        """The vectors as each code sees them, a few codes at a time: (vector, code, width)."""
+        random = np.random.default_rng([self.seed, 1])
+        mixed = np.pad(units, [(0, 0), (0, self.width - units.shape[1])])
+        for signs in random.choice([-1, 1], (_MIXING_ROUNDS, self.width)):
+            spectrum = np.fft.fft(mixed * signs, norm="ortho")
+            mixed = spectrum.real - spectrum.imag
+        signed = np.hstack([mixed, -mixed]).astype(np.float32)
+        for first in range(0, self.codes, _CODES_AT_ONCE):
+            shape = min(_CODES_AT_ONCE, self.codes - first), self.width
+            order = random.permuted(np.broadcast_to(np.arange(self.width), shape), axis=1)
+            yield signed.take(order + self.width * random.integers(2, size=shape), axis=1)
+
+    def decode(self, units: np.ndarray) -> np.ndarray:
+        """Every filter that each unit vector passes, as two rows: vector and filter numbers.
+
+        A filter's number leaves its code's as the remainder by `codes`.
+        """
+        passes = []
+        for turn, rotated in enumerate(self.rotated(units)):
+            owner, direction = self._directions_within_cap(rotated.reshape(-1, self.width))
+            vector, code = np.divmod(owner, rotated.shape[1])
+            passes.append([vector, direction * self.codes + turn * _CODES_AT_ONCE + code])
+        return np.hstack(passes)
 
-    def decode(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Every filter that each unit vector passes, as vector numbers in order and filter numbers.
+    def _directions_within_cap(self, rotated: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """List decoding: row numbers, and the directions whose inner product reaches `height`.
 
         A direction is built block by block. A subword costs what it scores less than its block's
         best, and a partial direction is dropped once it has cost more than the vector can spare.
         """
-        blocks, _, words = self.subwords.shape
-        codes = len(self.rotations)
-        rotated = units.astype(np.float32) @ self.rotations.reshape(-1, self.width).T
-        scores = rotated.reshape(len(units) * codes, blocks, -1).swapaxes(0, 1) @ self.subwords
+        blocks, block_width, words = self.subwords.shape
+        scores = rotated.reshape(len(rotated), blocks, block_width).swapaxes(0, 1) @ self.subwords
         best = scores.max(axis=2)
         slack = best.sum(axis=0) - np.float32(self.height)
 
-        owner = np.flatnonzero(slack >= 0)
-        spare, numbers = slack[owner], owner % codes
+        hopeful = np.flatnonzero(slack >= 0)
+        slack = spare = slack[hopeful]
+        owner, numbers = np.arange(len(hopeful)), np.zeros(len(hopeful), np.int64)
         for block_scores, block_best in zip(scores, best):
-            costs = block_best[:, None] - block_scores
-            option_owner, option_word = np.nonzero(costs <= slack[:, None])
+            costs = block_best[hopeful, None] - block_scores[hopeful]
+            option_owner, option_word = np.divmod(np.flatnonzero(costs <= slack[:, None]), words)
             first = option_owner.searchsorted(owner)
             sizes = option_owner.searchsorted(owner, "right") - first
             word = option_word[arrays.ragged_range(first, sizes)]
@@ -96,14 +123,69 @@ class CapFilters:
             spare = np.repeat(spare, sizes) - costs[owner, word]
             numbers = np.repeat(numbers, sizes) * words + word
             owner, numbers, spare = (values[spare >= 0] for values in (owner, numbers, spare))
-        return owner // codes, numbers
-
-    def _chance_to_meet(self, cosine: float, seed: int) -> float:
-        planes = np.random.default_rng(seed).normal(size=(_TRIAL_PAIRS, self.width, 2))
-        one, across = np.linalg.qr(planes).Q.transpose(2, 0, 1)
-        other = cosine * one + math.sqrt(1 - cosine**2) * across
-        passed = [set(zip(*(part.tolist() for part in self.decode(side)))) for side in (one, other)]
-        return len({pair for pair, _ in passed[0] & passed[1]}) / _TRIAL_PAIRS
+        return hopeful[owner], numbers
+
+    def _chance_to_meet(self, cosine: float) -> float:
+        random, met, tried = np.random.default_rng([self.seed, 2]), 0, 0
+        while met < _TRIAL_MEETINGS and tried < _TRIAL_MEETINGS / _LEAST_RECALL_PER_CODE:
+            planes = random.normal(size=(_TRIAL_PAIRS, self.width, 2))
+            one, across = np.linalg.qr(planes).Q.transpose(2, 0, 1)
+            other = cosine * one + math.sqrt(1 - cosine**2) * across
+            passed = [set(zip(*self.decode(side).tolist())) for side in (one, other)]
+            met += len({(pair, number % self.codes) for pair, number in passed[0] & passed[1]})
+            tried += _TRIAL_PAIRS * self.codes
+        return met / tried
+
+
+@dataclass(frozen=True)
+class CentredFilters:
+    """Filters for vectors that share a direction, as real embeddings do.
+
+    Such vectors would crowd the few caps around that `axis`, so the filters `across` see only what
+    is perpendicular to it. If a vector lies at the angle t from the axis, the rest of any partner
+    within the angle a is within asin(sin a / sin t) of its own, and `across` is tuned for that.
+    The bound fails only where both vectors are *polar*, with sin t under `polar_sine`. Those few
+    also pass the `plain` filters as they are, so recall does not depend on the choice of the axis.
+    """
+
+    axis: np.ndarray
+    polar_sine: float
+    across: CapFilters
+    plain: CapFilters
+
+    @property
+    def codes(self) -> int:
+        """The codes of a vector that is not polar; it passes about one filter of each."""
+        return self.across.codes
+
+    def decode(self, units: np.ndarray) -> np.ndarray:
+        """Every filter that each unit vector passes, as two rows: vector and filter numbers."""
+        rests = units - np.outer(units @ self.axis, self.axis)
+        sines = np.linalg.norm(rests, axis=1, keepdims=True)
+        vector, numbers = self.across.decode(rests / sines.clip(1e-12))
+        polar = np.flatnonzero(sines < self.polar_sine)
+        among_polar, plain_numbers = self.plain.decode(units[polar])
+        return np.hstack([[vector, 2 * numbers], [polar[among_polar], 2 * plain_numbers + 1]])
+
+
+def fitted_filters(
+    sample: np.ndarray, vectors: int, min_cosine: float, recall: float, seed: int
+) -> CapFilters | CentredFilters:
+    """Filters for so many `vectors` like the unit vectors of `sample`, centred if that pays."""
+    plain = CapFilters.tuned(vectors, sample.shape[1], min_cosine, recall, seed)
+    total = sample.sum(axis=0)
+    if not total.any():
+        return plain
+    axis = total / np.linalg.norm(total)
+    leans, link_sine = sample @ axis, math.sqrt(1 - min_cosine**2)
+    sines = np.sqrt(1 - leans.clip(-1, 1) ** 2)
+    least_sine = link_sine / math.sqrt(1 - _LEAST_REST_COSINE**2)
+    polar_sine = max(float(np.quantile(sines, _POLAR_SHARE)), least_sine, 1e-6)
+    if np.median(leans) < _SHARED_LEAN or np.median(sines) <= polar_sine:
+        return plain
+    rest_cosine = math.sqrt(1 - (link_sine / polar_sine) ** 2)
+    across = CapFilters.tuned(vectors, sample.shape[1], rest_cosine, recall, seed + 1)
+    return CentredFilters(axis, polar_sine, across, plain)
 
 
 def _cap_height(dimensions: int, share: float) -> float:

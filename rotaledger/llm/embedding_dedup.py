@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rotaledger.llm import arrays
-from rotaledger.llm.cap_filters import CapFilters
+from rotaledger.llm.cap_filters import CapFilters, CentredFilters, fitted_filters
 from rotaledger.llm.components import connected_components
 from rotaledger.llm.filter_join import shared_passes
 from rotaledger.llm.frames import with_computed
@@ -48,13 +48,15 @@ def near_duplicate_groups(
     min_cosine: float = 0.9,
     recall: float = 0.99,
     tile_size: int = 512,
+    sample_size: int = 1024,
     seed: int = 0,
 ) -> DataFrame:
     """One row per vector (`vec_id`, `embedding`): `vec_id`, `n_links`, `component_id` and `kept`.
 
     No pair below `min_cosine` links. A pair right at it is found with chance `recall`, a closer
     one more surely, and exact copies always. `component_id` is the lowest id that links reach,
-    and `kept` marks the rows of that id.
+    and `kept` marks the rows of that id. The direction that the vectors share is taken from at
+    most `sample_size` of them; it affects the cost but not the recall, and every row is indexed.
 
     A vector that is null, empty or zero, or holds a null or non-finite number, links with nothing;
     nor do vectors of different lengths. Repeated rows are copies of each other, and a null id
@@ -71,7 +73,8 @@ def near_duplicate_groups(
             .agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
             .withColumns({"point": F.monotonically_increasing_id(), "digest": F.expr(_DIGEST)})
         )
-        with materialized(_shared_filters(points, min_cosine, recall, seed)) as passes:
+        met = _shared_filters(points, min_cosine, recall, sample_size, seed)
+        with materialized(met) as passes:
             crowds = passes.groupBy("filter").agg(F.count("*").alias("crowd"))
             shared = materialize(lookup(passes, crowds, ["filter"], "inner"))
         placed = materialize(_placed(points, shared, min_cosine))
@@ -89,16 +92,22 @@ def near_duplicate_groups(
     )
 
 
-def _shared_filters(points: DataFrame, min_cosine: float, recall: float, seed: int) -> DataFrame:
+def _shared_filters(
+    points: DataFrame, min_cosine: float, recall: float, sample_size: int, seed: int
+) -> DataFrame:
     """Each `point` with each `filter` that others pass too.
 
     The filters are tuned for the points that have another of their length.
     """
     lengths = points.groupBy(F.size("embedding").alias("length")).count().where("count > 1")
-    count, longest = lengths.agg(F.sum("count"), F.max("length")).fillna(0).first()
-    filters = CapFilters.tuned(count, longest, min_cosine, recall, seed)
-    fitting = points.where(F.size("embedding") <= filters.width).select("point", "embedding")
-    return shared_passes(fitting, partial(_passes, filters), count * filters.usual_passes)
+    count, longest = lengths.agg(F.sum("count"), F.max("length")).fillna(1).first()
+    fitting = points.where(F.size("embedding") <= longest)
+    drawn = fitting.where(F.col("digest.high") % math.ceil(count / sample_size) == 0)
+    [sample] = drawn.orderBy("digest.low").limit(sample_size).select("embedding").toArrow()
+    units = _units(sample.combine_chunks(), longest)
+    filters = fitted_filters(units, count, min_cosine, recall, seed)
+    passes_of = partial(_passes, filters, longest)
+    return shared_passes(fitting.select("point", "embedding"), passes_of, count * filters.codes)
 
 
 def _placed(points: DataFrame, shared: DataFrame, min_cosine: float) -> DataFrame:
@@ -189,21 +198,25 @@ def _point_groups(points: DataFrame, links: DataFrame) -> DataFrame:
 def _matrix(vectors: pa.Array, width: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """Vectors as zero-padded rows and their norms, scaled by powers of two against overflow."""
     sizes = vectors.value_lengths().to_numpy()
-    rows = np.zeros((len(vectors), max(width, sizes.max())))
+    rows = np.zeros((len(vectors), sizes.max(initial=width)))
     rows[np.arange(rows.shape[1]) < sizes[:, None]] = vectors.flatten().to_numpy()
     rows = np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
     return rows, np.linalg.norm(rows, axis=1)
 
 
-def _passes(filters: CapFilters, points: pa.RecordBatch) -> np.ndarray:
+def _units(vectors: pa.Array, width: int) -> np.ndarray:
+    rows, norms = _matrix(vectors, width)
+    return rows / norms[:, None]
+
+
+def _passes(filters: CapFilters | CentredFilters, width: int, points: pa.RecordBatch) -> np.ndarray:
     """Two rows, of filters and of the points that pass them."""
     passes = []
     for start in range(0, len(points), _VECTORS_AT_ONCE):
         point, vectors = points[start : start + _VECTORS_AT_ONCE].columns
-        rows, norms = _matrix(vectors, filters.width)
-        vector, numbers = filters.decode(rows / norms[:, None])
+        vector, numbers = filters.decode(_units(vectors, width))
         # Vectors of different lengths get different filters.
-        numbers = numbers * (filters.width + 1) + vectors.value_lengths().to_numpy()[vector]
+        numbers = numbers * (width + 1) + vectors.value_lengths().to_numpy()[vector]
         passes.append([numbers, point.to_numpy()[vector]])
     return np.hstack(passes)
 

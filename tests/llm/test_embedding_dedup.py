@@ -1,12 +1,14 @@
 """Cap filters decode exactly, find close pairs, and never link below the threshold."""
 
 import math
+import pickle
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
-from rotaledger.llm.cap_filters import CapFilters
+from rotaledger.llm.cap_filters import CapFilters, CentredFilters, fitted_filters
 from rotaledger.llm.embedding_dedup import near_duplicate_groups
 from tests.llm.brute_force import lowest_reached
 from tests.llm.corpora import rows
@@ -23,6 +25,11 @@ def turned(vectors: np.ndarray, cosine: float, random: np.random.Generator) -> n
     return cosine * vectors + math.sqrt(1 - cosine**2) * across
 
 
+def leaning(count: int, dimensions: int, random: np.random.Generator) -> np.ndarray:
+    """Unit vectors around one direction, with a mean cosine of 0.5 between them."""
+    return units(units(random.normal(size=(count, dimensions))) + units(np.ones(dimensions)))
+
+
 def grouped(spark, ids: list, vectors: list, **options) -> list[dict]:
     columns = {
         "vec_id": pa.array(ids, pa.int64()),
@@ -34,21 +41,28 @@ def grouped(spark, ids: list, vectors: list, **options) -> list[dict]:
 
 
 def test_list_decoding_finds_exactly_the_passed_filters():
-    filters = CapFilters.random(dimensions=64, bits=12, codes=5, seed=1)
+    filters = CapFilters.random(dimensions=64, bits=12, codes=21, seed=1)
     vectors = units(np.random.default_rng(2).normal(size=(60, filters.width)))
+    rotated = np.hstack(list(filters.rotated(vectors)))
+    assert rotated[:, 20] @ rotated[:, 20].T == pytest.approx(vectors @ vectors.T, abs=1e-5)
     expected = set()
-    for number, vector in enumerate(vectors):
-        parts = (filters.rotations @ vector).reshape(5, len(filters.subwords), 1, -1)
+    for number, views in enumerate(rotated):
+        parts = views.reshape(21, len(filters.subwords), 1, -1)
         scores = [reduce(np.add.outer, (code @ filters.subwords)[:, 0]) for code in parts]
-        passed = np.flatnonzero(np.array(scores) >= filters.height)
+        passed = np.flatnonzero(np.stack(scores, axis=-1) >= filters.height)
         expected |= {(number, direction) for direction in passed}
     assert len(expected) > 100
     assert set(zip(*filters.decode(vectors))) == expected
 
 
-def test_recall_and_precision_at_the_threshold(spark):
+@pytest.mark.parametrize("spread", ["even", "leaning", "sparse"])
+def test_recall_and_precision_at_the_threshold(spark, spread):
     random = np.random.default_rng(3)
-    first = units(random.normal(size=(600, 64)))
+    first = {
+        "even": units(random.normal(size=(600, 64))),
+        "leaning": leaning(600, 768, random),
+        "sparse": np.eye(600),
+    }[spread]
     second = [turned(first[:300], 0.9001, random), turned(first[300:], 0.8999, random)]
     found = grouped(spark, range(1200), list(np.vstack([first, *second])))
     links = np.array([row["n_links"] for row in found]).reshape(2, 2, 300)
@@ -57,6 +71,31 @@ def test_recall_and_precision_at_the_threshold(spark):
     assert not links[0, 1].any()
 
 
+@pytest.mark.parametrize("lean", [1.0, 0.97, 0.85, 0.74, 0.0, -0.99])
+def test_centred_filters_find_pairs_at_any_angle_from_their_axis(lean):
+    random = np.random.default_rng(6)
+    filters = fitted_filters(leaning(500, 96, random), 5000, 0.9, 0.99, seed=0)
+    assert isinstance(filters, CentredFilters)
+    first = turned(np.tile(filters.axis, (300, 1)), lean, random)
+    one, other = (set(zip(*filters.decode(side))) for side in (first, turned(first, 0.9, random)))
+    assert len({pair for pair, _ in one & other}) >= 0.96 * 300
+
+
+def test_a_shared_direction_crowds_no_filter_and_the_model_stays_small():
+    random = np.random.default_rng(7)
+
+    def meetings_per_vector(count: int) -> float:
+        vectors = leaning(count, 768, random)
+        filters = fitted_filters(vectors[:500], count, 0.9, 0.99, seed=0)
+        passed = np.hstack([filters.decode(part)[1] for part in np.split(vectors, count // 250)])
+        crowds = np.unique(passed, return_counts=True)[1]
+        return (crowds * (crowds - 1) / 2).sum() / count
+
+    assert meetings_per_vector(4000) < 2 * meetings_per_vector(500) < 3
+    for_a_million = fitted_filters(leaning(500, 768, random), 10**6, 0.9, 0.99, seed=0)
+    assert len(pickle.dumps(for_a_million)) < 4 << 20
+
+
 def test_crowds_and_chains_match_brute_force(spark):
     random = np.random.default_rng(4)
     centres = units(random.normal(size=(4, 1, 48)))
