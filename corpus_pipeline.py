@@ -1,7 +1,8 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate, redact and encode.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of
-tables. All but the last return the columns of `documents`.
+tables. All but the last return the columns of `documents`. Every stage reads texts whole, however
+long, leaves out any further columns, whatever their names, and gives no rows for no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     """Drop what the classifier rejects, null and letterless texts included.
 
     It learns from the labelled documents, and a kept document without `lang` gets its prediction.
+    Null ids and sources do not matter, and repeated rows stay or go together.
     """
     judged = language.identify_language(docs, language.train_language_model(docs))
     kept = judged.where("NOT rejected")
@@ -24,25 +26,37 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, the lowest id, of each group linked within two bits of SimHash."""
+    """Keep one document, the lowest id, of each group linked within two bits of SimHash.
+
+    Null and empty texts make one group. A null id ranks last, and one of repeated rows stays.
+    """
     return simhash.drop_near_duplicates(_documents(docs), shingle_words=3, max_distance=2)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that repeat a benchmark item, as it stands or with other parameters."""
+    """Drop the documents that repeat a benchmark item, as it stands or with other parameters.
+
+    Null and empty texts are clean, null ids do not matter, and repeated rows stay or go together.
+    """
     flagged = decontamination.find_leaks(docs, read_table(spark, sf_dir, "benchmark"))
     return _documents(flagged.where("NOT contaminated"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask every secret and keep all documents; `n_chars` follows a changed text."""
+    """Mask every secret and keep all documents; `n_chars` follows a changed text.
+
+    Nulls and empty texts stay as they are, and repeated rows are masked alike.
+    """
     scanned = secret_scan.scan_secrets(docs, secret_scan.train_secret_tagger(docs))
     n_chars = F.when(F.size("secrets") > 0, F.length("redacted_text")).otherwise(F.col("n_chars"))
     return _documents(scanned.withColumns({"text": F.col("redacted_text"), "n_chars": n_chars}))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents with their byte-level BPE `token_ids` and `n_tokens`; a null text has none."""
+    """The documents with their byte-level BPE `token_ids` and `n_tokens`.
+
+    Null and empty texts have no tokens, and every row stays, repeated or not.
+    """
     encoded = bpe.encode(_documents(docs), bpe.load_vocabulary())
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
 

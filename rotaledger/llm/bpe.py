@@ -31,8 +31,10 @@ def load_vocabulary(version: str = MULTILINGUAL, folder: str | None = None) -> V
 def encode(docs: DataFrame, vocabulary: Vocabulary, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Add `token_ids`, the encoding of the whole `text` without special tokens.
 
-    A null or empty text has no ids. Every row stays, repeated or not, and other columns pass
-    through, except that one named `token_ids` is replaced. No rows give no rows.
+    A null or empty text has no ids, and a very long one is encoded whole, in memory that follows
+    its length. Of equal pairs in a word, the leftmost merges first. Every row stays, repeated or
+    not, and other columns pass through, except that one named `token_ids` is replaced. No rows give
+    no rows.
     """
     return with_computed(
         docs,

@@ -3,7 +3,7 @@
 Texts, ids and spans are reported as counts and digests, so that two runs can be compared cheaply.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,12 +22,36 @@ from rotaledger.llm import (
     sanitization,
     secret_scan,
     simhash,
+    token_totals,
 )
 from rotaledger.llm.frames import in_fold
 from rotaledger.llm.tables import read_table
-from rotaledger.sources.folders import materialize
+from rotaledger.sources.folders import materialize, scratch_folder
+from rotaledger.sources.stored import Batch
 from rotaledger.sources.tables import Source
 
+History = Callable[[DataFrame], Iterable[tuple[Batch, DataFrame]]]
+
+
+def single_load(counts: DataFrame) -> list[tuple[Batch, DataFrame]]:
+    """The history of a corpus that arrived all at once."""
+    return [("load", token_totals.inserted(counts))]
+
+
+def corpus_token_totals(
+    spark: SparkSession, source: Source, history: History = single_load, folder: str | None = None
+) -> DataFrame:
+    """Totals by source and language under two tokenizers, after committing a `history` of batches.
+
+    It gets the documents' counts, and gives each batch's name and signed changes.
+    """
+    docs = read_table(spark, source, "documents")
+    counts = token_totals.token_counts(docs, bpe.load_vocabulary())
+    totals = token_totals.TokenTotals(spark, folder or scratch_folder(spark, "token-totals"))
+    for batch, changes in history(materialize(counts.union(token_totals.word_counts(docs)))):
+        totals.commit(batch, changes)
+    return totals.read()
+
 
 def language_model_scores(spark: SparkSession, source: Source) -> DataFrame:
     """Every document's log probability, under models of the four fifths that are not held out."""

@@ -50,7 +50,8 @@ def remove_repeats(
     one document, and no match crosses documents. Adds `removed`, the maximal removed byte ranges
     (`start`, `end`), and `kept`, the remaining bytes; a cut may fall within a character.
 
-    A null text is empty. Repeated rows are copies of each other, and a null id is no obstacle.
+    A null text is empty, and a very long one is searched whole, in memory that follows its length.
+    Repeated rows are copies of each other, and a null id is no obstacle.
     Every row stays with its other columns, and columns of those two names are replaced. No rows
     give no rows. An anchor is dealt again when its passages exceed `shard_bytes`.
     """

@@ -91,8 +91,10 @@ def scan_secrets(docs: DataFrame, tagger: LinearChainCrf, mask: str = "[SECRET]"
     leftmost non-overlapping matches, so kinds may overlap. The tagger's spans are added unless a
     pattern's secret holds them. Redaction puts `mask` for each secret, but leaves a setting's name.
 
-    A null or empty text has no spans and stays as it is. Every row stays, repeated or not, with
-    its other columns; columns of the two new names are replaced. No rows give no rows.
+    A null or empty text has no spans and stays as it is, and a very long one is scanned whole, in
+    memory that follows its length. Where tags tie, Viterbi takes the earlier of outside, begin and
+    inside. Every row stays, repeated or not, with its other columns; columns of the two new names
+    are replaced. No rows give no rows.
     """
     columns = "secrets array<struct<kind: string, start: int, end: int>>, redacted_text string"
     scanned = with_computed(docs, whole_text(), partial(_scanned, tagger, mask), columns)

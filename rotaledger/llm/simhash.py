@@ -47,8 +47,9 @@ def near_duplicate_groups(
 
     Documents link if their fingerprints differ in at most `max_distance` bits. `component_id` is
     the lowest id that links reach, and `kept` marks that document. Null and blank texts form a
-    group like any other. A null id links as usual but ranks last; repeated rows each get their
-    row. Other columns are ignored, and no rows give no rows.
+    group like any other, and a very long text is hashed whole, in memory that follows its length.
+    A bit that just half the shingles set is 0. A null id links as usual but ranks last; repeated
+    rows each get their row. Other columns are ignored, and no rows give no rows.
     """
     return _groups(docs, shingle_words, max_distance, segments).select(
         "key.doc_id",

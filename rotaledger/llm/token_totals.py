@@ -24,7 +24,8 @@ WHITESPACE_VERSION = "whitespace"
 def token_counts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Per document: `doc_id`, the `KEYS`, and the `n_tokens` and `n_bytes` of its whole text.
 
-    A null text is empty, repeated rows count each time, and other columns are ignored.
+    A null text is empty, and a very long one is counted whole, in memory that follows its length.
+    Repeated rows count each time, other columns are ignored, and no rows give no rows.
     """
     return _counts(bpe.count_tokens(docs, vocabulary), vocabulary.version, F.col("n_tokens"))
 
@@ -59,8 +60,8 @@ class TokenTotals:
     def commit(self, batch: Batch, *changes: DataFrame) -> bool:
         """Apply the changes as one batch; False, and no work, if this batch was applied before.
 
-        Null keys form groups of their own, and null counts add nothing. Changes are summed before
-        the shuffle, so a dominant source costs no more than any other.
+        Null keys form groups of their own, and null counts add nothing, nor does a batch without
+        rows. Changes are summed before the shuffle, so a dominant source costs no more than others.
         """
         if batch is None:
             raise ValueError("a batch needs a name, or its replay could not be recognised")

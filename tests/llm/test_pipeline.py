@@ -1,21 +1,20 @@
 """Each stage of the corpus pipeline takes effect, and clean documents come through."""
 
-import pyarrow as pa
-import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
+from tests.llm import corpora
 from tests.llm.brute_force import library_encoding
 from tests.llm.corpora import DOCUMENT, SYLLABLES, frame, odd_documents, prose, rows
 
 ITEM = prose(700, 30)
 # A made-up credential.
 SECRET = "0f3a" * 10
+CLASHING = ("key", "rejected", "leaks", "secrets", "token_ids", "n_tokens", "score", "fingerprint")
 
 
 def tables(folder, docs: list[dict]) -> str:
-    pq.write_table(pa.Table.from_pylist(docs, DOCUMENT), folder / "documents.parquet")
-    pq.write_table(pa.table({"item_id": [1], "text": [ITEM]}), folder / "benchmark.parquet")
-    return str(folder)
+    return corpora.tables(folder, docs, [(1, ITEM)])
 
 
 def test_planted_cases_go_and_clean_documents_stay(spark, tmp_path):
@@ -48,8 +47,30 @@ def test_planted_cases_go_and_clean_documents_stay(spark, tmp_path):
 
 def test_stages_take_no_rows_and_clashing_columns(spark, tmp_path):
     folder = tables(tmp_path, [])
-    docs = frame(spark, [], "key", "rejected", "leaks", "secrets", "token_ids", "n_tokens")
+    docs = frame(spark, [], *CLASHING)
     stages = dict(corpus_pipeline.STAGES).values()
     *filters, encoded = (stage(spark, docs, folder).toArrow() for stage in stages)
     assert [(result.schema, len(result)) for result in filters] == [(DOCUMENT, 0)] * 4
     assert encoded.column_names == [*DOCUMENT.names, "token_ids", "n_tokens"]
+
+
+@pytest.mark.parametrize(
+    "name, kept",
+    [
+        ("language_id", [1, 1, 2, 3, None]),
+        ("simhash_near_dedup", [1, 2, 3, 4, None]),
+        ("benchmark_decontamination", [1, 1, 3, 4, 5, None]),
+        ("secret_scan", [1, 1, 2, 3, 4, 5, None]),
+        ("byte_bpe", [1, 1, 2, 3, 4, 5, None]),
+    ],
+)
+def test_each_stage_takes_odd_rows_with_clashing_columns(spark, tmp_path, name, kept):
+    texts = {1: prose(1, 80), 2: ITEM, 3: prose(3, 40_000), 4: None, 5: "", None: prose(6, 80)}
+    docs = [{"doc_id": n, "text": texts[n], "lang": "north"} for n in [1, *texts]]
+    stage = dict(corpus_pipeline.STAGES)[name]
+    found = rows(stage(spark, frame(spark, docs, *CLASHING), tables(tmp_path, [])))
+    assert sorted((row["doc_id"] for row in found), key=str) == kept
+    for row in found:
+        assert row["text"] == texts[row["doc_id"]]
+        assert list(row)[:5] == DOCUMENT.names
+        assert not any(row.get(column) == column for column in CLASHING)

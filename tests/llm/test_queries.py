@@ -44,6 +44,17 @@ def fold(doc: dict) -> int:
     return zlib.crc32(str(doc["doc_id"]).encode()) % 5
 
 
+def test_corpus_token_totals(spark, folder, docs):
+    library, expected = brute_force.library_encoding(), {}
+    for doc in docs:
+        text, ids = doc["text"].encode(), library.encode_ordinary(doc["text"])
+        for version, own in {"byte_bpe_multi_50k": ids, "whitespace": text.split()}.items():
+            key = doc["source"], doc["lang"], version
+            expected[key] = tuple(np.add(expected.get(key, 0), [1, len(own), len(text)]))
+    found = queries.corpus_token_totals(spark, folder).collect()
+    assert {row[:3]: row[3:] for row in found} == expected
+
+
 def test_language_model_scores(results, docs):
     training = [doc["text"] for doc in docs if fold(doc) != 1]
     scores = brute_force.unigram_scores(training)
