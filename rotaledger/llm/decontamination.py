@@ -36,7 +36,7 @@ _BITMAP_WORDS = 1 << 20
 # Fewer symbols make a stock phrase, which counts only as written and as a sentence of its own.
 _PHRASE = 4
 
-# `place` numbers a window's first symbol, `first` and `last` its tokens, and `turn` its recurrences.
+# `place` numbers a window's first symbol, `first` and `last` its tokens, and `turn` its repeats.
 _WINDOWS = """n_tokens int, windows array<struct<
     window: bigint, reading: int, place: int, first: int, last: int, start: int, end: int,
     is_sentence: boolean, kinds: array<tinyint>, slots: array<bigint>, turn: int
@@ -130,7 +130,7 @@ def _alignments(hits: DataFrame) -> DataFrame:
     )
     return windows.groupBy("key", "item", "n_tokens", "reading", "shift").agg(
         F.expr("array_distinct(flatten(collect_list(tokens))) AS tokens"),
-        F.expr("array_distinct(flatten(collect_list(tokens) FILTER (WHERE is_unchanged))) AS copied"),
+        F.expr("array_distinct(flatten(collect_list(if(is_unchanged, tokens, NULL)))) AS copied"),
         _distinct(F.flatten(F.collect_list("symbols"))).alias("symbols"),
         F.bool_and("is_sentence").alias("is_sentence"),
         F.min("start").alias("start"),
@@ -282,6 +282,7 @@ def _described(tokens: Tokens, chosen: Iterable[_Chosen]) -> list:
     windows, owner = windows.take(order), owner[order]
     is_new = arrays.changes(owner) | arrays.changes(windows["window"].to_numpy())
     number = np.arange(len(order))
-    windows = windows.append_column("turn", pa.array(number - np.maximum.accumulate(number * is_new)))
+    turns = number - np.maximum.accumulate(number * is_new)
+    windows = windows.append_column("turn", pa.array(turns))
     by_text = owner.searchsorted(np.arange(len(tokens.offsets)))
     return [np.diff(tokens.offsets), arrays.list_array(windows.to_struct_array(), by_text)]

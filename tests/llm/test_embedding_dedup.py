@@ -84,14 +84,15 @@ def test_centred_filters_find_pairs_at_any_angle_from_their_axis(lean):
 def test_a_shared_direction_crowds_no_filter_and_the_model_stays_small():
     random = np.random.default_rng(7)
 
-    def meetings_per_vector(count: int) -> float:
-        vectors = leaning(count, 768, random)
-        filters = fitted_filters(vectors[:500], count, 0.9, 0.99, seed=0)
-        passed = np.hstack([filters.decode(part)[1] for part in np.split(vectors, count // 250)])
+    def meetings(filters, vectors: np.ndarray) -> int:
+        passed = np.hstack([filters.decode(part)[1] for part in np.split(vectors, 10)])
         crowds = np.unique(passed, return_counts=True)[1]
-        return (crowds * (crowds - 1) / 2).sum() / count
+        return (crowds * (crowds - 1) // 2).sum()
 
-    assert meetings_per_vector(4000) < 2 * meetings_per_vector(500) < 3
+    for count in (500, 4000):
+        vectors = leaning(count, 768, random)
+        assert meetings(fitted_filters(vectors[:500], count, 0.9, 0.99, 0), vectors) < count / 2
+    assert meetings(CapFilters.tuned(count, 768, 0.9, 0.99, 0), vectors) > 20 * count
     for_a_million = fitted_filters(leaning(500, 768, random), 10**6, 0.9, 0.99, seed=0)
     assert len(pickle.dumps(for_a_million)) < 4 << 20
 
