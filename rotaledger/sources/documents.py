@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rotaledger.operators.joins import lookup
 from rotaledger.operators.ordering import numbered
-from rotaledger.sources.folders import materialize, materialized
+from rotaledger.sources.folders import Folder, materialize, materialized
 from rotaledger.sources.schemas import parse_schema, with_schema
 from rotaledger.sources.stored import StoredTable, Version
 
@@ -56,7 +56,7 @@ class JsonDocuments(StoredTable):
         [version] = self.live_versions()
         reader = self._spark.read.schema(version.schema)
         gathered = (
-            reader.json(version.path, mode="FAILFAST", pathGlobFilter="*.json")
+            reader.json(version.path, mode="FAILFAST", pathGlobFilter="part-*")
             .select(*self._head_names, F.posexplode(self._name).alias("_place", "_element"))
             .withColumn("_place", F.col("_place") + 1)
         )
@@ -88,12 +88,16 @@ class JsonDocuments(StoredTable):
             .write.mode("append")
             .text(draft.path, lineSep="}")
         )
+        # Under the text writer's names, a reader that asks for `*.json` would miss these lines.
+        folder = Folder(self._spark, draft.path)
+        for number, [name] in enumerate(sorted(folder.matching("part-*.txt"))):
+            folder.name_draft(name, f"line-{number:05d}.json")
         return files
 
     def _streamed_elements(self, version: Version) -> DataFrame:
         """Cut the streamed lines at each element's opening, which no JSON string can contain."""
         opening, strict = f'{{"{self._order}":', {"mode": "FAILFAST"}
-        fragments = self._spark.read.text(version.path, lineSep=opening, pathGlobFilter="*.txt")
+        fragments = self._spark.read.text(version.path, lineSep=opening, pathGlobFilter="line-*")
         fragments = fragments.selectExpr(
             "value",
             "_metadata.file_name AS _file",

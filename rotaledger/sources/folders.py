@@ -59,13 +59,17 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Create a small file, which readers see either whole or not at all."""
-        draft = self._to_path(self._location, f"{name}.{uuid.uuid4().hex}")
-        stream = self._files.create(draft, False)
+        draft = f"{name}.{uuid.uuid4().hex}"
+        stream = self._files.create(self._to_path(self._location, draft), False)
         try:
             stream.write(bytearray(text, "utf-8"))
         finally:
             stream.close()
-        if not self._files.rename(draft, self._to_path(self._location, name)):
+        self.name_draft(draft, name)
+
+    def name_draft(self, draft: str, name: str) -> None:
+        """Give a file that has just been written its final name."""
+        if not self._files.rename(*(self._to_path(self._location, one) for one in (draft, name))):
             raise OSError(f"could not create {self.path}/{name}")
 
 

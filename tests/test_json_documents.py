@@ -17,7 +17,7 @@ from tests.stops import stopping_at
 HOSTILE = '}]}\n{"n":1,"items":[{"n":'
 
 
-def lines(folder, pattern: str = "part-*") -> list[bytes]:
+def lines(folder, pattern: str = "*.json") -> list[bytes]:
     return sorted(line for file in folder.glob(pattern) for line in file.read_bytes().splitlines())
 
 
@@ -27,9 +27,9 @@ def test_member_statements_have_the_same_bytes_streamed_or_gathered(spark, tangl
     streamed = member_statement_json_export(spark, tangle_folder, folder=tmp_path, row_tickets=1)
     assert_same_rows(streamed, expected)
 
-    assert not lines(tmp_path / "v000001", "*.txt")
+    assert not lines(tmp_path / "v000001", "line-*")
     assert lines(tmp_path / "v000002") == lines(tmp_path / "v000001")
-    gathered = map(json.loads, lines(tmp_path / "v000002", "*.json"))
+    gathered = map(json.loads, lines(tmp_path / "v000002", "part-*"))
     assert {len(document["tickets"]) for document in gathered} == {1}
     assert StoredTable(spark, tmp_path, "json").read().count() == len(lines(tmp_path / "v000001"))
 
