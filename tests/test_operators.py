@@ -172,7 +172,8 @@ def test_a_large_groups_unpaid_lines_are_priced_once_per_class(spark):
         return lines.selectExpr("*", "installno * coalesce(rate, 1) AS fee")
 
     parts = unpaid_totals(tickets, schedule, pages, ["rate"], price, F.sum("fee").alias("fee"))
-    assert priced == [2 * (100 + 90 + 80)]
+    # Per rate, three classes on the page that ends at 63, and one on the next.
+    assert priced == [2 * (63 + 53 + 43 + 37)]
     assert dict(parts.groupBy("tktno").sum("fee").collect()) == {
         n: sum(range(n % 3 * 10 + 1, 101)) * (1 if n % 2 else 10) for n in range(6000)
     }

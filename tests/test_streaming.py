@@ -178,7 +178,11 @@ def test_wins_and_payouts_match_whichever_arrives_first(spark, settings, tangle,
     assert_same_rows(matches, run_sql(plain_sql("stream_prize_payout_match"), inbox.folder))
 
 
-def test_exact_repeats_of_a_payout_spread_over_tasks_with_state_on_disk(spark, store, tmp_path):
+def test_exact_repeats_of_a_payout_spread_over_tasks_with_state_on_disk(
+    spark, store, settings, tmp_path
+):
+    # No two staged files share a split, so each stored file shows one task of the join.
+    settings({"spark.sql.files.maxPartitionBytes": "4MB"})
     books = Books().add(
         "auctions", groupid=1, auctiondate="2024-01-05", bids=[{"tktno": 1, "is_prizedmember": 1}]
     )
