@@ -1,5 +1,6 @@
 """Checks that find the flaws in the books which the reports take at face value."""
 
+from rotaledger.plans.audits.columns import column_fill_audit, column_fill_by_file
 from rotaledger.plans.audits.links import orphan_reference_audit, ticket_split_audit
 from rotaledger.plans.audits.lookups import ambiguous_lookup_audit
 from rotaledger.plans.audits.prizes import payout_reconciliation, winners_in_arrears
@@ -15,6 +16,8 @@ from rotaledger.plans.audits.reconciliation import area_report_reconciliation
 __all__ = [
     "ambiguous_lookup_audit",
     "area_report_reconciliation",
+    "column_fill_audit",
+    "column_fill_by_file",
     "orphan_reference_audit",
     "overlapping_receipts",
     "payout_reconciliation",
