@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from rotaledger.defaults import CUTOFF
 from rotaledger.functions.dates import Moment
 from rotaledger.ledger.position import position_totals
-from rotaledger.ledger.roster import current_tickets
+from rotaledger.ledger.roster import current_tickets, holder_rows
 from rotaledger.ledger.statement import SHOWS_START, active_setups
-from rotaledger.ledger.terms import TICKET
+from rotaledger.ledger.terms import ACTIVE, TICKET, WHOLE_TICKET
 from rotaledger.operators.joins import lookup, union_all
 from rotaledger.sources.tables import Source, Tables
 
@@ -16,19 +16,29 @@ from rotaledger.sources.tables import Source, Tables
 def ambiguous_lookup_audit(
     spark: SparkSession, source: Source, *, as_of: Moment = CUTOFF
 ) -> DataFrame:
-    """All groups and tickets on which a `strict` report can stop, so that they can be mended first.
+    """All groups and tickets for which a report picks one of several rows, to be mended first.
 
-    The `lookup` is `start_date` for a group with several active auction setups, and `discount` for
-    a ticket with several wins and a prize still to draw. `match_count` counts those rows, and
-    `holder_count` the holders whose figures depend on the choice among them.
+    `match_count` counts the rows, and `holder_count` the holders whose figures depend on the pick.
+    A `strict` report stops on the first two kinds of `lookup`; for the others, the lowest id wins.
+
+    - `start_date`: a group has several active auction setups.
+    - `discount`: a ticket has several wins and a prize still to draw.
+    - `transfer_date`: a ticket's active transfers differ in their date.
+    - `percentage`: the rows marked as a ticket's present holder differ in their percentage.
     """
     tables = Tables(spark, source)
     setups = active_setups(tables).groupBy("groupid").count()
     starts = lookup(current_tickets(tables, groups=SHOWS_START), setups, ["groupid"], "inner")
     discounts = position_totals(tables, as_of)
+    transfers = _disagreeing(tables.transfers.where(ACTIVE), "joining_date")
+    transferred = lookup(holder_rows(tables, ACTIVE), transfers, TICKET, "inner")
+    twins = _disagreeing(holder_rows(tables, "active_tkt = 1"), "pct")
+    shared = lookup(holder_rows(tables), twins, TICKET, "inner")
     asked = [
         starts.selectExpr("'start_date' AS lookup", "groupid", "count AS match_count"),
         discounts.selectExpr("'discount' AS lookup", *TICKET, "discount_count AS match_count"),
+        transferred.selectExpr("'transfer_date' AS lookup", *TICKET, "match_count"),
+        shared.selectExpr("'percentage' AS lookup", *TICKET, "match_count"),
     ]
     return (
         union_all(asked)
@@ -36,3 +46,14 @@ def ambiguous_lookup_audit(
         .groupBy("lookup", *TICKET, "match_count")
         .agg(F.count("*").alias("holder_count"))
     )
+
+
+def _disagreeing(rows: DataFrame, value: str) -> DataFrame:
+    """The tickets whose rows differ in a value, null included, with their `match_count`."""
+    differs = f"min({value}) < max({value}) OR count({value}) BETWEEN 1 AND count(*) - 1"
+    return (
+        rows.where(WHOLE_TICKET)
+        .groupBy(*TICKET)
+        .agg(F.count("*").alias("match_count"), F.expr(differs).alias("differs"))
+        .where("differs")
+    )

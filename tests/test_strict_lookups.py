@@ -49,3 +49,18 @@ def test_two_wins_stop_a_strict_position_until_the_prize_is_drawn(run):
 
     fund.add("payouts", **TICKET, payout_date=CUTOFF, debit_value=900)
     assert run("group_position_report", fund, strict=True)[0][3] == 2 * 900
+
+
+def test_the_audit_lists_transfers_and_twins_only_where_they_disagree(run):
+    transfer = {"groupid": 1, "old_tktno": 1, "newmem_joiningdate": "2024-02-01"}
+    fund = Fund().add("transfers", **transfer).add("transfers", **transfer)
+    fund.add("transfers", groupid=1, old_tktno=1, is_active=0)
+    fund.add("holders", **TICKET, memberid=1, is_active=0)
+    assert run("ambiguous_lookup_audit", fund) == []
+
+    fund.add("transfers", groupid=1, old_tktno=1)
+    fund.add("holders", **TICKET, memberid=1, tkt_percentage=50)
+    assert run("ambiguous_lookup_audit", fund) == [
+        ("percentage", 1, 1, "A", 3, 2),
+        ("transfer_date", 1, 1, "A", 3, 2),
+    ]
