@@ -32,6 +32,8 @@ from rotaledger.llm.templates import Template, Tokenizer, Tokens
 from rotaledger.session import allow_hot_key_splits
 
 _BITMAP_WORDS = 1 << 20
+# The arrays of all readings take about fifty times their text.
+_BYTES_AT_ONCE = 1 << 18
 
 # Fewer symbols make a stock phrase, which counts only as written and as a sentence of its own.
 _PHRASE = 4
@@ -93,8 +95,9 @@ def find_leaks(
     )
     lengths = item_windows.agg(F.collect_set("length")).first()[0]
     of_docs = partial(_likely_windows, tokenize, kinds, {window, *lengths}, _bitmap(item_windows))
+    texts = docs.select("doc_id", "text")
     hits = (
-        with_computed(docs.select("doc_id", "text"), whole_text(), of_docs, _WINDOWS)
+        with_computed(texts, whole_text(), of_docs, _WINDOWS, _BYTES_AT_ONCE)
         .select(row_key().alias("key"), "windows")
         .select("key", F.inline("windows"))
         .drop("first", "last", "kinds")
