@@ -165,8 +165,11 @@ class KeyedTable(StoredTable):
     """A table changed in batches that replace all rows of their keys. A named batch applies once.
 
     Keys hash to `buckets`; choose the number so that a bucket is quick to rewrite. If `dated` names
-    a key that is a date or time, each day has so many buckets of its own. The first write fixes
-    both. A batch reads and rewrites only the buckets of its keys. Null key values equal each other.
+    a key that is a date or time, each day has so many buckets of its own; the first write fixes
+    that. A batch reads and rewrites only the buckets of its keys. Null key values equal each other.
+
+    Raise `buckets` when the table has grown: the next batch then deals all rows anew, once. A lower
+    number than the table has is ignored.
     """
 
     def __init__(
@@ -194,12 +197,18 @@ class KeyedTable(StoredTable):
         if self._is_replay(batch, state):
             return False
         named = [] if batch is None else [batch]
-        state = {**state, "batches": state["batches"] + named}
+        buckets = max(state["buckets"], self._empty["buckets"])
+        has_grown = buckets > state["buckets"]
+        state = {**state, "buckets": buckets, "batches": state["batches"] + named}
         if not state["homes"]:
             self._replace_buckets(rows, state)
             return True
         with materialized(rows) as new:
-            kept = null_safe_filter(self._buckets_of(new), new, self._keys, "left_anti")
+            if has_grown:
+                stored, state = self.read(), {**state, "homes": {}}
+            else:
+                stored = self._buckets_of(new)
+            kept = null_safe_filter(stored, new, self._keys, "left_anti")
             self._replace_buckets(union_all([new, kept]).select(*new.columns), state)
         return True
 

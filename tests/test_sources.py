@@ -15,6 +15,7 @@ from rotaledger.sources.stored import KeyedTable, MonthlyTable, StoredTable
 from rotaledger.sources.tables import CatalogSource, FolderSource, FrameSource, Tables
 from tests.books import Books
 from tests.compare import assert_same_rows, tuples
+from tests.stops import stopping_at
 
 JANUARY, FEBRUARY = date(2024, 1, 1), date(2024, 2, 1)
 
@@ -149,6 +150,21 @@ def test_a_batch_of_one_key_reads_and_rewrites_only_its_bucket(spark, pairs, tmp
     assert dict(content(table)) == {**dict.fromkeys(range(20_000), 1), 7: 31}
 
 
+def test_more_buckets_deal_a_table_anew_once_even_after_a_stop(spark, pairs, tmp_path):
+    few, many = (KeyedTable(spark, tmp_path, ["key"], buckets=count) for count in (2, 5))
+    few.upsert(spark.range(500).selectExpr("int(id) AS key", "1 AS value"), "load")
+    with stopping_at("v000002"):
+        many.upsert(pairs((7, 2)), "raise")
+    assert dict(content(many)) == dict.fromkeys(range(500), 1)
+
+    assert many.upsert(pairs((7, 2)), "raise") and not many.upsert(pairs((7, 9)), "load")
+    assert [version.name for version in many.live_versions()] == ["v000003"]
+    few.upsert(pairs((8, 3)))
+    assert [len(list(tmp_path.glob(f"v00000{number}/*/"))) for number in (1, 3, 4)] == [2, 5, 1]
+    expected = {**dict.fromkeys(range(500), 1), 7: 2, 8: 3}
+    assert sorted(content(few)) == list(expected.items())
+
+
 def test_the_files_of_a_keyed_table_hold_just_its_present_rows(spark, pairs, tmp_path):
     table = KeyedTable(spark, tmp_path, ["key"], buckets=2)
     table.upsert(pairs((1, 1), (2, 1), (3, 1)))
