@@ -1,6 +1,7 @@
 """Table jobs for a web shop: its catalog, checkout, request log, settings and extensions."""
 
 from rotaledger.plans.shop.catalog import category_product_counts, product_code_migration
+from rotaledger.plans.shop.changes import settings_change_log
 from rotaledger.plans.shop.checkout import geo_zone_methods, order_totals
 from rotaledger.plans.shop.coverage import store_checkout_coverage
 from rotaledger.plans.shop.events import event_listener_match, stored_listener_match
@@ -27,6 +28,7 @@ __all__ = [
     "product_code_migration",
     "rendered_templates",
     "seo_keyword_audit",
+    "settings_change_log",
     "settings_lookup",
     "settings_save_replies",
     "store_checkout_coverage",

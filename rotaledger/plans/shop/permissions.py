@@ -59,6 +59,15 @@ def rights_rows(spark: SparkSession, rights: Mapping[str, Rights]) -> DataFrame:
     return summary_rows(spark, granted, RIGHTS_COLUMNS)
 
 
+def granted_rights(
+    tables: Tables, rights: Mapping[str, Rights], rights_table: str | None
+) -> DataFrame:
+    """The source's table of rights if one is named, or else the lists as such a table."""
+    if rights_table:
+        return tables.source.read(tables.spark, rights_table, RIGHTS_COLUMNS)
+    return rights_rows(tables.spark, rights)
+
+
 def with_allowed(actions: DataFrame, rights: DataFrame) -> DataFrame:
     """Add `allowed`: whether the rights have the action's `user_group`, `needed` and `page`."""
     granted = conform(rights, "rights", RIGHTS_COLUMNS).distinct()

@@ -9,11 +9,10 @@ from rotaledger.operators.joins import union_all
 from rotaledger.operators.ordering import first_per_key
 from rotaledger.plans.shop.permissions import (
     IS_SAVE,
-    RIGHTS_COLUMNS,
     SAVED_PAGE,
     STAFF_RIGHTS,
     Rights,
-    rights_rows,
+    granted_rights,
     with_allowed,
 )
 from rotaledger.sources.folders import materialized, scratch_folder
@@ -59,7 +58,7 @@ class SettingsStore:
                 F.when(F.col("allowed"), SAVED).alias("success"),
                 F.when(~F.col("allowed"), DENIED).alias("error"),
             )
-            return self.replies.append(replies, dated="requested_at")
+            return self.replies.append_unlogged(replies, dated="requested_at")
 
     def read(self) -> DataFrame:
         """One row per store, group and key, with its value and the request that wrote it."""
@@ -95,12 +94,8 @@ def admin_settings_save(
     names a table of the source, of any size, to take the place of `rights`.
     """
     tables = Tables(spark, source)
-    if rights_table:
-        granted = tables.source.read(spark, rights_table, RIGHTS_COLUMNS)
-    else:
-        granted = rights_rows(spark, rights)
     store = SettingsStore(spark, folder or scratch_folder(spark, "settings"), buckets)
-    store.save(tables.requests, granted)
+    store.save(tables.requests, granted_rights(tables, rights, rights_table))
     return store.read()
 
 

@@ -52,9 +52,13 @@ class DailyLog(StoredTable):
         The date or time in column `dated` names a row's folder and is not stored otherwise.
         """
         with self.unlogged(rows, dated) as new:
-            if (added := new.count()) or not any(self.versions()):
-                filed = new.withColumn(dated, day_name(dated)).withColumnRenamed(dated, _DAY)
-                self.write(filed.hint("rebalance", _DAY), [_DAY])
+            return self.append_unlogged(new, dated)
+
+    def append_unlogged(self, new: DataFrame, dated: str) -> int:
+        """`append` for rows whose keys `unlogged` has just given, without a second search."""
+        if (added := new.count()) or not any(self.versions()):
+            filed = new.withColumn(dated, day_name(dated)).withColumnRenamed(dated, _DAY)
+            self.write(filed.hint("rebalance", _DAY), [_DAY])
         return added
 
     @contextmanager
