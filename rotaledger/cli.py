@@ -39,7 +39,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     elif options.database:
         source = CatalogSource(options.database, options.prefix)
     else:
-        source = FolderSource(options.tables, options.prefix)
+        source = FolderSource(
+            options.tables,
+            options.prefix,
+            options.tables_format,
+            every_file=options.every_file,
+            explicit_nulls=options.explicit_nulls,
+        )
     if options.normalized:
         source = NormalizedSource(source)
     result = job(spark, source, **parameters)
@@ -101,10 +107,13 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run one job")
     run.add_argument("job", choices=all_jobs(), metavar="JOB")
     source = run.add_mutually_exclusive_group(required=True)
-    source.add_argument("--tables", help="folder that holds the Parquet tables")
+    source.add_argument("--tables", help="folder that holds the tables")
     source.add_argument("--database", help="catalog database that holds the tables")
     source.add_argument("--jdbc", action="store_true", help=f"read as {SETTINGS_PREFIX}* says")
     run.add_argument("--prefix", default="", help="text before each table's name")
+    run.add_argument("--tables-format", default="parquet", choices=("parquet", "orc", "json"))
+    run.add_argument("--every-file", action="store_true", help="check each file's stored columns")
+    run.add_argument("--explicit-nulls", action="store_true", help="JSON lines need every key")
     run.add_argument("--normalized", action="store_true", help="child rows have their own tables")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter")
     run.add_argument("--output", help="new folder for the result; else its first rows are shown")

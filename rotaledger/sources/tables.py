@@ -14,6 +14,7 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 
 from rotaledger.session import allow_hot_key_splits
 from rotaledger.sources.folders import Folder, literal_path, materialize
+from rotaledger.sources.json_keys import missing_keys
 from rotaledger.sources.schemas import SCHEMAS, parse_schema, with_schema
 
 _FILES_CHECKED_AT_ONCE = 16
@@ -39,8 +40,12 @@ def conform(rows: DataFrame, name: str, columns: str) -> DataFrame:
 
 
 def _require(columns: str, stored: StructType, holder: str) -> None:
-    if missing := ", ".join(_missing(parse_schema(columns), stored)):
-        raise MissingColumns(f"{holder} lacks the columns: {missing}")
+    _refuse(holder, _missing(parse_schema(columns), stored))
+
+
+def _refuse(holder: str, missing: Iterable[str]) -> None:
+    if names := ", ".join(missing):
+        raise MissingColumns(f"{holder} lacks the columns: {names}")
 
 
 def _missing(declared: DataType, stored: DataType) -> Iterator[str]:
@@ -64,7 +69,11 @@ class FolderSource:
     The stored schema is read first: an absent column is an error, and other stored types are cast.
     Spark takes a folder's schema from one of its files; `every_file` checks all, as streams do.
     Without `checked`, the declared schema is handed to the reader, and an absent column is null.
-    JSON stores no schema and leaves nulls out, so it is always read that way.
+
+    JSON stores no schema and is always read in the declared one. If `checked`, a line that is cut
+    short or a value that does not fit its type is an error. Many writers leave nulls out, so an
+    absent key is null, unless `explicit_nulls` says that yours does not: then one more pass over
+    the files refuses a line that lacks a key.
     """
 
     root: str
@@ -72,11 +81,17 @@ class FolderSource:
     file_format: str = "parquet"
     checked: bool = True
     every_file: bool = False
+    explicit_nulls: bool = False
 
     @property
     def checks_columns(self) -> bool:
         """Whether an absent column is an error."""
-        return self.checked and self.file_format != "json"
+        return self.checked and (self.file_format != "json" or self.explicit_nulls)
+
+    @property
+    def reader_options(self) -> dict[str, str]:
+        """What batch and stream readers of these files need besides the format and the schema."""
+        return {"mode": "FAILFAST"} if self.checked and self.file_format == "json" else {}
 
     def path(self, name: str) -> str:
         """Where the named table lies."""
@@ -84,14 +99,16 @@ class FolderSource:
 
     def read(self, spark: SparkSession, name: str, columns: str) -> DataFrame:
         reader, path = spark.read.format(self.file_format), self.path(name)
-        if self.checks_columns:
+        if self.checked and self.file_format != "json":
             if stamp := Folder(spark, path).file_stamp():
                 reader = reader.schema(_stored_schema(spark, self.file_format, path, stamp))
             rows = reader.load(path)
             if self.every_file:
                 self.check_files(spark, name, columns, rows.inputFiles())
             return conform(rows, name, columns)
-        rows = reader.schema(columns).load(path)
+        rows = reader.schema(columns).load(path, **self.reader_options)
+        if self.checks_columns:
+            self._check_keys(name, columns, spark.read.text(path))
         partition_columns = set(rows.columns) - set(parse_schema(columns).names)
         return rows.drop(*partition_columns) if partition_columns else rows
 
@@ -100,17 +117,27 @@ class FolderSource:
     ) -> None:
         """Refuse these files of a table if one lacks a declared column or a field of a list.
 
-        Tasks read each file's footer and no rows. A column that names a file's folder is present.
+        Tasks read each file's footer and no rows, or else the lines of all JSON files in one pass.
+        A column that names a file's folder is present.
         """
-        path = self.path(name)
+        path, files = self.path(name), sorted(map(unquote, uris))
         options = {} if Folder(spark, path).is_file() else {"basePath": path}
+        if self.file_format == "json":
+            lines = spark.read.load(list(map(literal_path, files)), "text", **options)
+            self._check_keys(name, columns, lines)
+            return
 
         def check(file: str) -> None:
             stored = spark.read.load(literal_path(file), self.file_format, **options).schema
             _require(columns, stored, f"file {file} of table {name}")
 
         with ThreadPoolExecutor(_FILES_CHECKED_AT_ONCE) as pool:
-            list(pool.map(check, sorted(map(unquote, uris))))
+            list(pool.map(check, files))
+
+    @staticmethod
+    def _check_keys(name: str, columns: str, lines: DataFrame) -> None:
+        if faulty := missing_keys(lines, parse_schema(columns)).orderBy("file").first():
+            _refuse(f"file {unquote(faulty.file)} of table {name}", faulty.missing)
 
 
 @lru_cache(maxsize=256)

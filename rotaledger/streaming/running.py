@@ -79,7 +79,7 @@ class StreamJob:
         # Parquet numbers its rows, so the first can speak for the file.
         speaks = "_metadata.row_index = 0" if file_format == "parquet" else "true"
         file = f"if({speaks} AND {self._source.checks_columns}, _metadata.file_path, NULL)"
-        rows = reader.load(path).selectExpr("*", f"{file} AS _file")
+        rows = reader.load(path, **self._source.reader_options).selectExpr("*", f"{file} AS _file")
         self._file_names.append(rows.select(F.lit(name).alias("_table"), "_file").dropna())
         return rows.drop("_file").withColumnsRenamed(SCHEMAS[name].renames)
 
