@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotaledger.llm import arrays
@@ -26,6 +26,7 @@ from rotaledger.llm.geometric_blocks import Ranking, search_lists
 from rotaledger.operators.ordering import top_per_key
 from rotaledger.session import allow_hot_key_splits
 from rotaledger.sources.folders import materialize
+from rotaledger.sources.logs import BatchLog
 
 # ASCII letters and digits, and everything beyond ASCII.
 LETTER = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
@@ -38,6 +39,7 @@ _POSTINGS = """shard bigint, term string, documents int, occurrences bigint, pla
     counts binary, doc_ids array<bigint>"""
 _HITS = "item_id bigint, doc_id bigint, score bigint"
 
+_SHARD_BYTES = 16 << 20
 _SHARD_DOCUMENTS = 1 << 13
 _IMPACTS_AT_ONCE = 1 << 24
 # A query takes at least this much of its batch, which bounds the number of queries there.
@@ -67,18 +69,38 @@ class LexicalIndex:
     terms: int
 
 
-def build_index(docs: DataFrame, *, shard_bytes: int = 16 << 20) -> LexicalIndex:
+def build_index(docs: DataFrame, *, shard_bytes: int = _SHARD_BYTES) -> LexicalIndex:
     """Index every term of every whole text, in shards of about `shard_bytes`, for any searches.
 
     Terms are runs of `LETTER`, with A-Z lowered. A null or empty text has none and is never found,
     and a very long one has a shard to itself. Rows with a null or repeated id are documents like
     any other. Other columns are ignored, and no rows give an index that finds nothing.
     """
-    texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-    postings = materialize(texts.mapInArrow(partial(_postings, shard_bytes), _POSTINGS))
-    rosters = postings.where(F.col("term") == _ROSTER)
-    totals = rosters.agg(F.sum("documents"), F.sum("occurrences")).first()
-    return LexicalIndex(postings, *(total or 0 for total in totals))
+    return _with_totals(materialize(_posting_lists(docs, shard_bytes)))
+
+
+class StoredIndex:
+    """An index in a folder, which outlives the application and grows by batches of documents.
+
+    A batch adds shards and rewrites none. Lists hold plain counts, which are weighed only when they
+    are searched, so the scores are always those of one index built over all documents at once.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._log = BatchLog(spark, folder)
+
+    def add(self, docs: DataFrame, batch: int, *, shard_bytes: int = _SHARD_BYTES) -> bool:
+        """Index documents as `build_index` does; False, and no work, if `batch` is not a new one.
+
+        Batch numbers must rise. A stop in mid-write leaves the index as it was, and a retry is
+        safe. A document that two batches hold counts twice.
+        """
+        shard = F.struct(F.lit(batch).cast("bigint").alias("batch"), "shard")
+        return self._log.append(_posting_lists(docs, shard_bytes).withColumn("shard", shard), batch)
+
+    def open(self) -> LexicalIndex:
+        """The batches added so far, for `search`; `FileNotFoundError` before the first."""
+        return _with_totals(self._log.read())
 
 
 def search(
@@ -127,6 +149,17 @@ def search(
     return best(rest.unionByName(pilot.drop("rank"))).select("item_id", "rank", "doc_id", "score")
 
 
+def _posting_lists(docs: DataFrame, shard_bytes: int) -> DataFrame:
+    texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
+    return texts.mapInArrow(partial(_postings, shard_bytes), _POSTINGS)
+
+
+def _with_totals(postings: DataFrame) -> LexicalIndex:
+    rosters = postings.where(F.col("term") == _ROSTER)
+    totals = rosters.agg(F.sum("documents"), F.sum("occurrences")).first()
+    return LexicalIndex(postings, *(total or 0 for total in totals))
+
+
 def _query_terms(queries: DataFrame, batch_terms: int) -> DataFrame:
     """Each `item_id` with its `batch`, once per distinct `term` and once for the roster."""
     lowered = F.translate(whole_text(), ascii_uppercase, ascii_lowercase)

@@ -6,10 +6,11 @@ import pytest
 from rotaledger.crosscheck import plain_sql
 from rotaledger.llm import queries
 from rotaledger.llm.geometric_blocks import Blocks, Ranking, search_lists
-from rotaledger.llm.lexical_search import Bm25, build_index, search
+from rotaledger.llm.lexical_search import Bm25, StoredIndex, build_index, search
 from tests.compare import assert_same_rows, run_sql
 from tests.llm import corpora
 from tests.llm.corpora import frame, numbered, odd_documents, prose, rows
+from tests.stops import files_in, stopping_at
 
 DOCS = [
     *numbered(prose(n, 20 + n % 200, ("north", "south")[n % 2]) for n in range(300)),
@@ -62,6 +63,25 @@ def test_odd_rows_and_ties_in_any_shards_and_batches(spark, tmp_path, shard_byte
     assert_same_rows(search(build_index(docs, shard_bytes=shard_bytes), asked, **sizes), expected)
 
 
+def test_an_index_grown_by_batches_ranks_like_one_built_at_once(spark, tmp_path_factory):
+    tables, folder = tmp_path_factory.mktemp("tables"), tmp_path_factory.mktemp("index")
+    first, second = frame(spark, DOCS[::2]), frame(spark, DOCS[1::2])
+    index = StoredIndex(spark, folder)
+    with pytest.raises(FileNotFoundError):
+        index.open()
+    assert index.add(first, 1)
+    files, documents = files_in(folder), index.open().documents
+    with stopping_at("v000002"):
+        index.add(second, 2)
+    assert index.open().documents == documents
+
+    assert index.add(second, 2) and index.add(frame(spark, []), 1 << 40)
+    assert not index.add(second, 2)
+    assert files.items() < files_in(folder).items()
+    expected = run_sql(plain_sql("benchmark_search"), corpora.tables(tables, DOCS, ITEMS))
+    assert_same_rows(search(StoredIndex(spark, folder).open(), items(spark, ITEMS)), expected)
+
+
 def test_similar_documents_share_a_block_under_its_exact_maxima():
     vectors = np.array([[9, 0, 1], [0, 8, 1], [1, 9, 1], [7, 1, 2]])
     blocks = Blocks.of(vectors, np.ones(3), 2)
