@@ -1,5 +1,6 @@
 """Which countries each store can deliver to and be paid from, by its stored settings."""
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,9 @@ from rotaledger.sources.tables import Source, Tables, conform
 SETTINGS = "store_id bigint, setting_group string, setting_key string, setting_value string"
 ZONES = "country_id int, geo_zone_id int"
 
+# So many rows of a zone table take about half a megabyte as one list.
+ZONE_ROWS_PER_PAGE = 10_000
+
 _KEYS = "courier_status courier_geo_zone_id courier_cost wallet_status wallet_geo_zone_id".split()
 
 
@@ -48,8 +52,7 @@ def checkout_coverage(
 
     `settings` and `zones` have the columns `SETTINGS` and `ZONES`; `more_stores` adds stores that
     may have no settings. A method serves the countries of its geo zone if its status is `1`. The
-    zone is the number that starts its value, or else 0. The countries are the world's, a few
-    hundred at most, so each store's row lists them without a join.
+    zone is the number that starts its value, or else 0.
     """
     in_own_group = "setting_group = substring_index(setting_key, '_', 1)"
     own_keys = conform(settings, "settings", SETTINGS).selectExpr(
@@ -60,13 +63,7 @@ def checkout_coverage(
     if more_stores is not None:
         own_keys = union_all([own_keys, more_stores.select("store_id")])
     methods = own_keys.groupBy("store_id").agg(*setting_columns(_KEYS))
-    countries = (
-        conform(zones, "zones", ZONES)
-        .groupBy("country_id")
-        .agg(F.collect_set(F.col("geo_zone_id").cast("string")).alias("zones"))
-        .agg(F.collect_list(F.struct("country_id", "zones")))
-    )
-    return methods.select("*", F.inline(countries.scalar())).selectExpr(
+    return _with_each_country(methods, conform(zones, "zones", ZONES)).selectExpr(
         "store_id",
         "country_id",
         f"{_serves('courier')} AS can_ship",
@@ -75,6 +72,22 @@ def checkout_coverage(
     )
 
 
+def _with_each_country(stores: DataFrame, zones: DataFrame) -> DataFrame:
+    """Every store once per `country_id`, with that country's `zones`.
+
+    The zone table is counted first. If it fits one page, as the world's countries do, it is handed
+    to each task as a list and no store is shuffled. A larger one is joined page by page.
+    """
+    in_zones = F.collect_set(F.col("geo_zone_id").cast("string")).alias("zones")
+    countries = zones.groupBy("country_id").agg(in_zones)
+    if (pages := math.ceil(zones.count() / ZONE_ROWS_PER_PAGE)) <= 1:
+        listed = countries.agg(F.collect_list(F.struct("country_id", "zones")))
+        return stores.select("*", F.inline(listed.scalar()))
+    paged = countries.selectExpr("*", f"pmod(hash(country_id), {pages}) AS _page")
+    repeated = stores.selectExpr("*", f"explode(sequence(0, {pages - 1})) AS _page")
+    return repeated.join(paged, "_page").drop("_page")
+
+
 def _serves(method: str) -> str:
     """Zones compare as digits, since a stored number may be too long for any numeric type."""
     digits = f"regexp_extract({method}_geo_zone_id, '^ *0*([0-9]*)', 1)"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rotaledger.crosscheck import plain_sql
 from rotaledger.jobs import all_jobs
-from rotaledger.plans.shop import product_code_migration
+from rotaledger.plans.shop import product_code_migration, store_checkout_coverage
 from rotaledger.plans.shop.catalog import CODE_COLUMNS
 from rotaledger.plans.shop.checkout import METHOD_COLUMNS, METHODS
 from rotaledger.plans.shop.extensions import Appended, ExtensionTable
@@ -149,3 +149,10 @@ def test_an_extension_table_enforces_its_constraints_across_appends(spark):
 def test_an_extension_table_needs_a_plain_name(spark):
     with pytest.raises(ValueError):
         ExtensionTable(spark, "default", "x`; --", "log")
+
+
+def test_a_zone_table_beyond_one_page_is_joined_and_not_listed(spark, tangle_folder, monkeypatch):
+    monkeypatch.setattr("rotaledger.plans.shop.coverage.ZONE_ROWS_PER_PAGE", 2)
+    coverage = store_checkout_coverage(spark, tangle_folder)
+    assert "collect_list" not in coverage._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(coverage, run_sql(plain_sql("store_checkout_coverage"), tangle_folder))
