@@ -5,6 +5,10 @@ sparse representations" (2024): a list's documents are clustered by similarity,
 keeps the coordinatewise maximum of their vectors. Here no list or summary is pruned or rounded, so
 a query's product with a summary bounds every score in the block, and the result is exact.
 
+Exact summaries of each list's own would take the square of each document's length to store. So the
+stored blocks of all lists follow one clustering of the shard (`clustered_order`) and share its
+summaries. What those leave open is clustered again list by list (`Blocks`), under tighter ones.
+
 Lists are taken from the rarest term to the commonest. A query thus meets each document in the list
 of the rarest term that they share, whose summaries need no coordinate of a rarer term.
 """
@@ -15,6 +19,45 @@ import numpy as np
 
 from rotaledger.llm import arrays
 
+# So many consecutive documents of a `clustered_order` make a cluster.
+CLUSTER_SIZE = 8
+
+_SKETCH_WIDTH = 64
+_SPLIT_STEPS = 3
+# How far apart two documents lie if one has twice the terms, beside sketches of length 1.
+_DOUBLING_DISTANCE = 0.25
+
+
+def clustered_order(term: np.ndarray, document: np.ndarray, documents: int) -> np.ndarray:
+    """The documents of these postings, ordered so that similar ones fall into one cluster.
+
+    All parts are halved at once, each across the line between the means of its two sides.
+    """
+    points = _sketches(term, document, documents)
+    order, edges = np.arange(documents), np.array([0, documents])
+    while (sizes := np.diff(edges)).max() > CLUSTER_SIZE:
+        part = arrays.owners(edges)
+        means = arrays.item_sums(points[order], edges, float) / sizes[:, None]
+        centred = points[order] - means[part]
+        side = centred.sum(axis=1)
+        for _ in range(_SPLIT_STEPS):
+            lines = arrays.item_sums(centred * np.sign(side)[:, None], edges, float)
+            side = np.einsum("ij,ij->i", centred, lines[part])
+        order = order[np.lexsort([side, part])]
+        clusters = -(-sizes // CLUSTER_SIZE)
+        edges = np.union1d(edges, edges[:-1] + clusters // 2 * CLUSTER_SIZE)
+    return order
+
+
+def _sketches(term: np.ndarray, document: np.ndarray, documents: int) -> np.ndarray:
+    """Each document's terms hashed with signs into a unit vector, and the log of their number."""
+    hashes = arrays.mix(np.arange(term.max(initial=0) + 1, dtype=np.uint64))
+    cell = (hashes % (2 * _SKETCH_WIDTH)).astype(np.intp)[term] + document * 2 * _SKETCH_WIDTH
+    held = np.bincount(cell, minlength=documents * 2 * _SKETCH_WIDTH).reshape(documents, 2, -1)
+    signed = held[:, 0] - held[:, 1]
+    units = signed / np.linalg.norm(signed, axis=1, keepdims=True).clip(1)
+    return np.column_stack([units, _DOUBLING_DISTANCE * np.log2(1 + held.sum(axis=(1, 2)))])
+
 
 @dataclass(frozen=True)
 class Blocks:
@@ -60,6 +103,11 @@ class Ranking:
         if len(best) == self.count:
             self.floors[query] = scores[best[-1]]
 
+    def may_enter(self, summaries: np.ndarray, weights: np.ndarray, asks: np.ndarray) -> np.ndarray:
+        """For each query and each column of `summaries`, whether its bound reaches the floor."""
+        bounds = [weights[terms] @ summaries[terms] for terms in map(np.flatnonzero, asks)]
+        return np.array(bounds) >= self.floors[:, None]
+
 
 def search_lists(
     ranking: Ranking,
@@ -68,14 +116,16 @@ def search_lists(
     weights: np.ndarray,
     asks: np.ndarray,
     block_size: int,
+    is_candidate: np.ndarray | bool = True,
 ) -> None:
     """Offer the ranking those of `docs` that lie in a block whose bound reaches a query's floor.
 
     `impacts` is terms by documents and `asks` queries by terms, with the commonest term first.
+    `is_candidate` is queries by documents, and false where a stored summary has already failed.
     """
     # The shard's own maxima are a summary above all others. Where they fail, so would each block.
     ceilings = np.cumsum(asks * (weights * impacts.max(axis=1)), axis=1)
-    is_new = np.ones((len(asks), len(docs)), bool)
+    is_new = np.full((len(asks), len(docs)), is_candidate)
     for term in reversed(range(len(weights))):
         queries = np.flatnonzero(asks[:, term] & (ceilings[:, term] >= ranking.floors))
         if not len(queries):

@@ -1,10 +1,11 @@
 """Rank documents for queries by BM25, exactly and in whole numbers.
 
 The index is a table of posting lists, cut into shards of documents so that no list grows with the
-corpus. A search joins the queries' terms to it, and gives a task one shard's lists for one batch of
-queries, to cluster and skip through (see `geometric_blocks`). Summaries span the batch's terms
-alone: no other coordinate adds to a score, and all of them would take the square of each
-document's length. Neither the queries nor the vocabulary pass through the driver.
+corpus. Each list is stored in blocks of similar documents, with the highest count of each block;
+across the lists, these make the coordinatewise maximum of each cluster. A search joins the queries'
+terms to the index, and gives a task one shard's lists for one batch of queries. The task skips the
+blocks whose stored summary fails, and refines the others (see `geometric_blocks`). Neither the
+queries nor the vocabulary pass through the driver.
 """
 
 import math
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from rotaledger.llm import arrays
 from rotaledger.llm.frames import materialize_compactly, whole_text
-from rotaledger.llm.geometric_blocks import Ranking, search_lists
+from rotaledger.llm.geometric_blocks import CLUSTER_SIZE, Ranking, clustered_order, search_lists
 from rotaledger.operators.ordering import top_per_key
 from rotaledger.session import allow_hot_key_splits
 from rotaledger.sources.folders import materialize
@@ -31,12 +32,14 @@ from rotaledger.sources.logs import BatchLog
 # ASCII letters and digits, and everything beyond ASCII.
 LETTER = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 
-# No term is empty. A shard's list of this name has all its documents, with their lengths and ids.
+# No term is empty. A shard's list of this name has all its documents: their lengths as `counts`,
+# and as `places` where each stands among the sorted `doc_ids`.
 _ROSTER = ""
 
 # `places` numbers documents within their shard in two bytes each, and `counts` takes four.
+# `blocks` numbers the clusters of those documents alike, and `peaks` has the highest count in each.
 _POSTINGS = """shard bigint, term string, documents int, occurrences bigint, places binary,
-    counts binary, doc_ids array<bigint>"""
+    counts binary, blocks binary, peaks binary, doc_ids array<bigint>"""
 _HITS = "item_id bigint, doc_id bigint, score bigint"
 
 _SHARD_BYTES = 16 << 20
@@ -82,8 +85,8 @@ def build_index(docs: DataFrame, *, shard_bytes: int = _SHARD_BYTES) -> LexicalI
 class StoredIndex:
     """An index in a folder, which outlives the application and grows by batches of documents.
 
-    A batch adds shards and rewrites none. Lists hold plain counts, which are weighed only when they
-    are searched, so the scores are always those of one index built over all documents at once.
+    A batch adds shards and rewrites none. Lists and summaries hold plain counts, weighed only when
+    they are searched, so the scores are always those of one index built over all documents at once.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -119,8 +122,8 @@ def search(
 
     Queries are rows of `item_id` and `text` of any length; other columns are ignored. Rows of one
     id, null included, make one query with the terms of all. A query without terms has no rows, nor
-    has an empty table. `block_size` documents to a block and `batch_terms` terms to a batch of
-    queries are averages, and change no result.
+    has an empty table. `block_size` documents to a refined block and `batch_terms` terms to a batch
+    of queries are averages, and change no result.
     """
     if min(count, block_size, batch_terms) < 1:
         raise ValueError("count, block_size and batch_terms must be positive")
@@ -182,16 +185,26 @@ def _postings(shard_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
 
 
 def _shard_postings(shard: int, docs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    data, starts, ends, offsets = arrays.term_spans(docs["text"], LETTER)
+    terms, keys, counts, lengths = _counted_terms(docs["text"])
+    term, document = keys >> 16, keys & 0xFFFF
+    order = clustered_order(term, document, len(docs))
+    places = np.argsort(order)[document]
+    by_place = np.argsort(term << 16 | places)
+    by_term = term.searchsorted(np.arange(len(terms) + 1))
+    places, counts = places[by_place], counts[by_place]
+    yield _lists(shard, terms, by_term, places, counts, places // CLUSTER_SIZE)
+
+    whole, clusters = np.array([0, len(docs)]), np.arange(len(docs)) // CLUSTER_SIZE
+    ids = arrays.list_array(docs["doc_id"], whole)
+    yield _lists(shard, pa.array([_ROSTER]), whole, order, lengths[order], clusters, ids)
+
+
+def _counted_terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct terms; sorted keys of term and document, with counts; the texts' lengths."""
+    data, starts, ends, offsets = arrays.term_spans(texts, LETTER)
     terms = arrays.substrings(data, starts, ends, np.arange(len(starts))).dictionary_encode()
     keys = terms.indices.to_numpy().astype(np.int64) << 16 | arrays.owners(offsets)
-    keys, counts = np.unique(keys, return_counts=True)
-    by_term = keys.searchsorted(np.arange(len(terms.dictionary) + 1) << 16)
-    yield _lists(shard, terms.dictionary, by_term, keys, counts)
-
-    whole = np.array([0, len(docs)])
-    ids = arrays.list_array(docs["doc_id"], whole)
-    yield _lists(shard, pa.array([_ROSTER]), whole, np.arange(len(docs)), np.diff(offsets), ids)
+    return terms.dictionary, *np.unique(keys, return_counts=True), np.diff(offsets)
 
 
 def _lists(
@@ -200,20 +213,26 @@ def _lists(
     offsets: np.ndarray,
     places: np.ndarray,
     counts: np.ndarray,
+    clusters: np.ndarray,
     ids: pa.Array | None = None,
 ) -> pa.RecordBatch:
-    def packed(values: np.ndarray) -> pa.Array:
-        edges = offsets * values.itemsize
-        return arrays.binary_array(values.view(np.uint8), edges).cast(pa.binary())
+    def packed(values: np.ndarray, edges: np.ndarray) -> pa.Array:
+        return arrays.binary_array(values.view(np.uint8), edges * values.itemsize).cast(pa.binary())
 
+    opens_block = arrays.changes(clusters)
+    opens_block[offsets[:-1]] = True
+    firsts = np.flatnonzero(opens_block)
+    by_term = firsts.searchsorted(offsets)
     return pa.record_batch(
         {
             "shard": np.full(len(terms), shard),
             "term": terms,
             "documents": arrays.item_sums(counts > 0, offsets, np.int32),
             "occurrences": arrays.item_sums(counts, offsets),
-            "places": packed(places.astype(np.uint16)),
-            "counts": packed(counts.astype(np.uint32)),
+            "places": packed(places.astype(np.uint16), offsets),
+            "counts": packed(counts.astype(np.uint32), offsets),
+            "blocks": packed(clusters[firsts].astype(np.uint16), by_term),
+            "peaks": packed(np.maximum.reduceat(counts, firsts).astype(np.uint32), by_term),
             "doc_ids": pa.nulls(len(terms), pa.list_(pa.int64())) if ids is None else ids,
         }
     )
@@ -240,18 +259,22 @@ def _shard_hits(
     # Python's integers hold the product of a length and the number of documents at any scale.
     lengths = np.frombuffer(roster["counts"], np.uint32).astype(object)
     norms = 100 - scoring.length_share + scoring.length_share * lengths * documents // terms
-    term = np.repeat(np.arange(len(lists)), lists["documents"].to_numpy())
-    place = arrays.flat_bytes(lists["places"])[0].view(np.uint16).astype(np.intp)
-    times = arrays.flat_bytes(lists["counts"])[0].view(np.uint32).astype(np.int64)
-    impact = 10**9 * times // (1000 * times + scoring.saturation * norms.astype(np.int64)[place])
+    damping = scoring.saturation * norms.astype(np.int64)
+    # Impact rises with the count and falls with the length, so a peak is weighed as if the
+    # shortest document of its cluster held it.
+    least_damping = np.minimum.reduceat(damping, np.arange(0, len(damping), CLUSTER_SIZE))
+    weights, id_ranks = lists["weight"].to_numpy(), np.frombuffer(roster["places"], np.uint16)
 
     ranking = Ranking(floors, count)
-    parts = min(len(lengths), math.ceil(len(lists) * len(lengths) / _IMPACTS_AT_ONCE))
-    for docs in np.array_split(np.arange(len(lengths)), parts):
-        inside = (place >= docs[0]) & (place <= docs[-1])
-        impacts = np.zeros((len(lists), len(docs)), np.int32)
-        impacts[term[inside], place[inside] - docs[0]] = impact[inside]
-        search_lists(ranking, docs, impacts, lists["weight"].to_numpy(), asks, block_size)
+    parts = min(len(least_damping), math.ceil(len(lists) * len(lengths) / _IMPACTS_AT_ONCE))
+    for clusters in np.array_split(np.arange(len(least_damping)), parts):
+        summaries = _impacts(lists["blocks"], lists["peaks"], least_damping, clusters)
+        is_open = ranking.may_enter(summaries, weights, asks)
+        docs = clusters[is_open.any(axis=0), None] * CLUSTER_SIZE + np.arange(CLUSTER_SIZE)
+        if len(docs := docs[docs < len(lengths)]):
+            impacts = _impacts(lists["places"], lists["counts"], damping, docs)
+            is_candidate = is_open[:, docs // CLUSTER_SIZE - clusters[0]]
+            search_lists(ranking, id_ranks[docs], impacts, weights, asks, block_size, is_candidate)
     query = np.repeat(np.arange(len(asks)), list(map(len, ranking.docs)))
     return pa.table(
         {
@@ -260,3 +283,18 @@ def _shard_hits(
             "score": np.concatenate(ranking.scores),
         }
     )
+
+
+def _impacts(
+    places: pa.Array, counts: pa.Array, damping: np.ndarray, chosen: np.ndarray
+) -> np.ndarray:
+    """The saturated counts of packed lists, as terms by the `chosen` documents or clusters."""
+    place, offsets = arrays.flat_bytes(places)
+    place, column = place.view(np.uint16), np.full(len(damping), -1)
+    column[chosen] = np.arange(len(chosen))
+    inside = np.flatnonzero(column[place] >= 0)
+    term, place = arrays.owners(offsets // place.itemsize)[inside], place[inside]
+    times = arrays.flat_bytes(counts)[0].view(np.uint32)[inside].astype(np.int64)
+    impacts = np.zeros((len(places), len(chosen)), np.int32)
+    impacts[term, column[place]] = 10**9 * times // (1000 * times + damping[place])
+    return impacts

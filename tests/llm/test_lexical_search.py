@@ -1,12 +1,21 @@
 """Skipping blocks loses no result: the search equals scoring every document."""
 
+import re
+from collections import Counter
+
 import numpy as np
 import pytest
 
 from rotaledger.crosscheck import plain_sql
 from rotaledger.llm import queries
-from rotaledger.llm.geometric_blocks import Blocks, Ranking, search_lists
-from rotaledger.llm.lexical_search import Bm25, StoredIndex, build_index, search
+from rotaledger.llm.geometric_blocks import (
+    CLUSTER_SIZE,
+    Blocks,
+    Ranking,
+    clustered_order,
+    search_lists,
+)
+from rotaledger.llm.lexical_search import LETTER, Bm25, StoredIndex, build_index, search
 from tests.compare import assert_same_rows, run_sql
 from tests.llm import corpora
 from tests.llm.corpora import frame, numbered, odd_documents, prose, rows
@@ -82,6 +91,37 @@ def test_an_index_grown_by_batches_ranks_like_one_built_at_once(spark, tmp_path_
     assert_same_rows(search(StoredIndex(spark, folder).open(), items(spark, ITEMS)), expected)
 
 
+def test_the_stored_summaries_are_the_exact_maxima_of_their_clusters(spark):
+    texts = [doc["text"] for doc in DOCS]
+    lists = rows(build_index(frame(spark, numbered(texts)).coalesce(1)).postings.orderBy("term"))
+    roster, expected = lists.pop(0), Counter()
+    for place, id_rank in enumerate(np.frombuffer(roster["places"], np.uint16)):
+        lowered = (texts[roster["doc_ids"][id_rank]] or "").encode().lower().decode()
+        terms = re.findall(f"{LETTER}+", lowered)
+        expected |= Counter((term, place // CLUSTER_SIZE) for term in terms)
+
+    stored = {}
+    for row in lists:
+        blocks, peaks = np.frombuffer(row["blocks"], "u2"), np.frombuffer(row["peaks"], "u4")
+        stored |= {(row["term"], block): peak for block, peak in zip(blocks.tolist(), peaks)}
+    assert stored == expected
+
+
+def test_clustered_summaries_rule_out_the_documents_of_other_topics():
+    rng = np.random.default_rng(2)
+    topic = rng.permutation(np.arange(1024) % 4)
+    holds = (np.arange(200)[:, None] % 4 == topic) & (rng.random((200, 1024)) < 0.6)
+    order = clustered_order(*holds.nonzero(), 1024)
+    assert sorted(order) == list(range(1024))
+
+    def open_share(arranged: np.ndarray) -> float:
+        summaries = arranged.reshape(200, -1, CLUSTER_SIZE).max(axis=2)
+        asks = np.arange(200) % 4 == np.arange(4)[:, None]
+        return Ranking(np.ones(4, int), 10).may_enter(summaries, np.ones(200, int), asks).mean()
+
+    assert open_share(holds[:, order]) < 0.35 and open_share(holds) > 0.8
+
+
 def test_similar_documents_share_a_block_under_its_exact_maxima():
     vectors = np.array([[9, 0, 1], [0, 8, 1], [1, 9, 1], [7, 1, 2]])
     blocks = Blocks.of(vectors, np.ones(3), 2)
