@@ -3,7 +3,7 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +19,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
+        self._jvm = spark._jvm
         self._to_path = spark._jvm.org.apache.hadoop.fs.Path
         self._location = self._to_path(self.path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -38,13 +39,13 @@ class Folder:
         """The names of the folder's entries; none if the folder is absent."""
         if not self._files.exists(self._location):
             return []
-        return [entry.getPath().getName() for entry in self._files.listStatus(self._location)]
+        return [path[-1] for path in self._split_paths(self._files.listStatus(self._location))]
 
     def matching(self, pattern: str) -> list[list[str]]:
         """The paths below the folder that fit a glob pattern, each as a list of names."""
-        found = self._files.globStatus(self._to_path(f"{literal_path(self.path)}/{pattern}")) or []
+        found = self._files.globStatus(self._to_path(f"{literal_path(self.path)}/{pattern}"))
         depth = pattern.count("/") + 1
-        return [entry.getPath().toString().split("/")[-depth:] for entry in found]
+        return [path[-depth:] for path in self._split_paths(found)]
 
     def read_text(self, name: str) -> str | None:
         """The content of a small file, or None if it is absent."""
@@ -72,6 +73,14 @@ class Folder:
         if not self._files.rename(*(self._to_path(self._location, one) for one in (draft, name))):
             raise OSError(f"could not create {self.path}/{name}")
 
+    def _split_paths(self, entries: Sequence | None) -> list[list[str]]:
+        """A listing's paths, which leave the JVM as one text instead of in several calls apiece."""
+        if not entries:
+            return []
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
+        listed = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        return [path.split("/") for path in listed.split("\0")]
+
 
 class ScratchFolder(Folder):
     """A folder of this run's own making under `spark.checkpoint.dir`, gone when Spark ends."""

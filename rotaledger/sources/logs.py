@@ -29,8 +29,9 @@ class BatchLog(StoredTable):
     def live_versions(self) -> list[Version]:
         return list(self.versions())
 
-    def _assemble(self, live: list[Version]) -> DataFrame:
-        return self._load(live[0].schema, [version.path for version in live])
+    def read(self) -> DataFrame:
+        schema = self._newest().schema
+        return self._load(schema, [f"{self._folder.path}/{v}" for v in sorted(self._committed())])
 
 
 class DailyLog(StoredTable):
@@ -79,13 +80,11 @@ class DailyLog(StoredTable):
     def live_versions(self) -> list[Version]:
         return list(self.versions())
 
-    def _assemble(self, live: list[Version]) -> DataFrame:
+    def read(self) -> DataFrame:
         return self._on_days(["*"])
 
     def _on_days(self, names: Sequence[str]) -> DataFrame:
-        if (newest := next(self.versions(), None)) is None:
-            raise FileNotFoundError(f"nothing has been stored in {self._folder.path}")
+        newest, committed = self._newest(), self._committed()
         folders = self._folder.matching(f"v*/{_DAY}={{{','.join(names)}}}") if names else []
-        committed = set(filter(self._version, {version for version, _ in folders}))
         paths = [f"{self._folder.path}/{name}/{day}" for name, day in folders if name in committed]
         return self._load(StructType([f for f in newest.schema if f.name != _DAY]), paths)

@@ -25,11 +25,15 @@ Batch = int | str
 
 DEFAULT_BUCKETS = 16
 
+PERIODS = ("day", "week", "month", "year")
 UNDATED = "undated"
 
 # Per bucket folder, the name of the version that holds its rows.
 _Homes = dict[str, str]
+# An applied batch, or the first and last of consecutive numbers.
+_Applied = Batch | list[int]
 
+_VERSION_NAME = re.compile(r"v\d+")
 _MARKER = "_COMMITTED"
 _BUCKET = "key_bucket"
 
@@ -91,10 +95,7 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The present content. Later writes do not change the returned rows."""
-        live = self.live_versions()
-        if not live:
-            raise FileNotFoundError(f"nothing has been stored in {self._folder.path}")
-        return self._assemble(live)
+        return self._assemble(self.live_versions() or [self._newest()])
 
     def rows_of(self, version: Version) -> DataFrame:
         """The rows that one write stored."""
@@ -114,8 +115,18 @@ class StoredTable:
         schema = StructType.fromJson(marker["schema"])
         return Version(f"{self._folder.path}/{name}", schema, marker["note"])
 
+    def _newest(self) -> Version:
+        if (newest := next(self.versions(), None)) is None:
+            raise FileNotFoundError(f"nothing has been stored in {self._folder.path}")
+        return newest
+
+    def _committed(self) -> set[str]:
+        """The names of the completed versions, without reading their markers."""
+        names = (name for name, _ in self._folder.matching(f"v*/{_MARKER}"))
+        return set(filter(_VERSION_NAME.fullmatch, names))
+
     def _numbers(self) -> list[int]:
-        return [int(name[1:]) for name in self._folder.names() if re.fullmatch(r"v\d+", name)]
+        return [int(name[1:]) for name in self._folder.names() if _VERSION_NAME.fullmatch(name)]
 
 
 class MonthlyTable(StoredTable):
@@ -165,8 +176,8 @@ class KeyedTable(StoredTable):
     """A table changed in batches that replace all rows of their keys. A named batch applies once.
 
     Keys hash to `buckets`; choose the number so that a bucket is quick to rewrite. If `dated` names
-    a key that is a date or time, each day has so many buckets of its own; the first write fixes
-    that. A batch reads and rewrites only the buckets of its keys. Null key values equal each other.
+    a key that is a date or time, each `period` has so many buckets of its own; the first write
+    fixes both. A batch reads and rewrites only the buckets of its keys. Null key values are equal.
 
     Raise `buckets` when the table has grown: the next batch then deals all rows anew, once. A lower
     number than the table has is ignored.
@@ -180,26 +191,29 @@ class KeyedTable(StoredTable):
         file_format: str = "parquet",
         buckets: int = DEFAULT_BUCKETS,
         dated: str | None = None,
+        period: str = "day",
     ) -> None:
         if buckets < 1 or dated not in (None, *keys):
             raise ValueError(f"not a number of buckets and one of the keys: {buckets}, {dated}")
+        if period not in PERIODS:
+            raise ValueError(f"the period is one of {', '.join(PERIODS)}, not {period}")
         super().__init__(spark, path, file_format)
         self._keys = list(keys)
-        self._empty = {"buckets": buckets, "dated": dated, "batches": [], "homes": {}}
+        layout = {"buckets": buckets, "dated": dated, "period": period}
+        self._empty = {**layout, "batches": [], "homes": {}}
 
     def applied_batches(self) -> list[Batch]:
         """The named batches applied so far, oldest first."""
-        return self._state()["batches"]
+        return [batch for applied in self._state()["batches"] for batch in _batches_in(applied)]
 
     def upsert(self, rows: DataFrame, batch: Batch | None = None) -> bool:
         """Replace or insert the rows of the batch's keys; False if it was applied before."""
         state = self._state()
         if self._is_replay(batch, state):
             return False
-        named = [] if batch is None else [batch]
         buckets = max(state["buckets"], self._empty["buckets"])
         has_grown = buckets > state["buckets"]
-        state = {**state, "buckets": buckets, "batches": state["batches"] + named}
+        state = {**state, "buckets": buckets, "batches": _with_batch(state["batches"], batch)}
         if not state["homes"]:
             self._replace_buckets(rows, state)
             return True
@@ -246,7 +260,7 @@ class KeyedTable(StoredTable):
         return newest.note if newest else self._empty
 
     def _is_replay(self, batch: Batch | None, state: dict[str, Any]) -> bool:
-        if is_replay := batch in state["batches"]:
+        if is_replay := any(batch in _batches_in(applied) for applied in state["batches"]):
             _log.warning("batch %s is already in %s and was skipped", batch, self._folder.path)
         return is_replay
 
@@ -254,7 +268,9 @@ class KeyedTable(StoredTable):
         """Keys are hashed as text, so that a wider type in a later batch changes no bucket."""
         hashed = F.xxhash64(*(F.col(key).cast("string") for key in self._keys))
         number = F.pmod(hashed, F.lit(state["buckets"]))
-        return F.concat_ws("_", day_name(state["dated"]), number) if state.get("dated") else number
+        if not state.get("dated"):
+            return number
+        return F.concat_ws("_", day_name(state["dated"], state.get("period", "day")), number)
 
     def _buckets_of(self, keys: DataFrame) -> DataFrame:
         """All stored rows of the buckets that these keys hash to."""
@@ -271,14 +287,27 @@ class KeyedTable(StoredTable):
             draft.note.update(state, homes=state["homes"] | written)
 
     def _rows_in(self, homes: _Homes) -> DataFrame:
-        schema = StructType([f for f in next(self.versions()).schema if f.name != _BUCKET])
+        schema = StructType([f for f in self._newest().schema if f.name != _BUCKET])
         paths = [f"{self._folder.path}/{name}/{bucket}" for bucket, name in homes.items()]
         return self._load(schema, paths)
 
 
-def day_name(column: str) -> Column:
-    """The day of a date or time, as it stands in the name of a folder."""
-    return F.coalesce(F.to_date(column).cast("string"), F.lit(UNDATED))
+def _batches_in(applied: _Applied) -> Sequence[Batch]:
+    return range(applied[0], applied[1] + 1) if isinstance(applied, list) else [applied]
+
+
+def _with_batch(batches: list[_Applied], batch: Batch | None) -> list[_Applied]:
+    """A number that follows the last one extends its entry, so a stream's list never grows."""
+    if isinstance(batch, int) and batches and (run := _batches_in(batches[-1]))[-1] == batch - 1:
+        return [*batches[:-1], [run[0], batch]]
+    return batches if batch is None else [*batches, batch]
+
+
+def day_name(column: str, period: str = "day") -> Column:
+    """The first day of the period of a date or time, as it stands in the name of a folder."""
+    day = F.to_date(column)
+    first = day if period == "day" else F.trunc(day, period)
+    return F.coalesce(first.cast("string"), F.lit(UNDATED))
 
 
 def batch_number(folder: str | None, batch: int | None) -> int:

@@ -21,11 +21,13 @@ def stream_area_daily_collections(
     folder: str | None = None,
     pace: Pace = CATCH_UP,
     buckets: int = 1,
+    period: str = "month",
 ) -> DataFrame:
     """Receipts and money per area and day; a back-dated receipt counts on its own day.
 
     A micro-batch is summed per payer before it meets the roster, which is read afresh each time so
-    that new holders are found.
+    that new holders are found. The totals are filed by `period`, and a batch rewrites only those
+    that it touches. A day has at most a row per area, which is seldom worth a file of its own.
     """
     job = StreamJob(spark, source, folder, pace)
     keys = ["area_id", "receipt_day"]
@@ -52,11 +54,11 @@ def stream_area_daily_collections(
             "credit_value AS collected",
         )
     )
-    return (
-        job.keep_current(receipts, keys, per_area, add_up, buckets=buckets, dated="receipt_day")
-        .join(Tables(spark, source).areas, "area_id", "left")
-        .select(*keys, "area_name", "receipt_count", "collected")
+    totals = job.keep_current(
+        receipts, keys, per_area, add_up, buckets=buckets, dated="receipt_day", period=period
     )
+    named = totals.join(Tables(spark, source).areas, "area_id", "left")
+    return named.select(*keys, "area_name", "receipt_count", "collected")
 
 
 def stream_receipt_double_entries(

@@ -92,13 +92,15 @@ class StreamJob:
         *,
         buckets: int = DEFAULT_BUCKETS,
         dated: str | None = None,
+        period: str = "day",
     ) -> DataFrame:
         """Apply each micro-batch once to a `KeyedTable`, and return that table.
 
         `prepare` turns a micro-batch into table rows. Those replace the stored rows of their keys,
         or are folded together with them by `combine`.
         """
-        table = KeyedTable(self._spark, f"{self._folder}/table", keys, buckets=buckets, dated=dated)
+        path = f"{self._folder}/table"
+        table = KeyedTable(self._spark, path, keys, buckets=buckets, dated=dated, period=period)
 
         def store(rows: DataFrame, batch: int) -> None:
             if combine:

@@ -1,6 +1,8 @@
 """Logs only ever gain files, and tell replays from new rows."""
 
+import shutil
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 
@@ -61,6 +63,22 @@ def test_the_files_of_a_stopped_append_do_not_count(log, append):
     assert content(log.read()) == [(1, 2)]
 
 
+def test_opening_a_long_log_takes_no_calls_for_each_earlier_append(spark, log, append, folder):
+    def calls_to_open() -> int:
+        client = spark.sparkContext._gateway._gateway_client
+        with patch.object(client, "send_command", wraps=client.send_command) as send:
+            log.on_days([MONDAY])
+        return sum(call.args[0].startswith("c\n") for call in send.call_args_list)
+
+    append((1, 1, MONDAY))
+    at_first = calls_to_open()
+    for number in range(2, 31):
+        shutil.copytree(folder / "v000001", folder / f"v{number:06d}")
+    # Only handing Spark the paths to read takes a call apiece.
+    assert 0 < calls_to_open() <= at_first + 30
+    assert log.read().count() == 30
+
+
 def test_a_numbered_batch_is_added_once(spark, folder):
     log = BatchLog(spark, folder)
     assert log.append(spark.range(2), 0)

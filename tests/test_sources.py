@@ -135,6 +135,33 @@ def test_a_batch_replaces_all_rows_of_its_keys_once(spark, pairs, tmp_path):
     assert len(table.superseded()) == 3
 
 
+def test_consecutive_batches_share_an_entry_and_a_skipped_one_still_applies(spark, pairs, tmp_path):
+    table, nothing = KeyedTable(spark, tmp_path, ["key"]), pairs((1, 1)).where("false")
+    batches = [0, 1, 2, 4, "repair", 3]
+    assert all(table.upsert(nothing, batch) for batch in batches)
+    assert not any(table.upsert(pairs((1, 1)), batch) for batch in batches)
+    assert table.applied_batches() == batches
+    assert table.live_versions()[0].note["batches"] == [[0, 2], 4, "repair", 3]
+
+
+def test_a_batch_rewrites_only_its_period_which_the_first_write_fixed(spark, tmp_path):
+    def days(*rows):
+        return summary_rows(spark, rows, "day date, value int")
+
+    last, leap = date(2024, 1, 31), date(2024, 2, 29)
+    table = KeyedTable(spark, tmp_path, ["day"], buckets=1, dated="day", period="month")
+    table.upsert(days((last, 1), (FEBRUARY, 1), (leap, 1), (None, 1)))
+    KeyedTable(spark, tmp_path, ["day"], buckets=1, dated="day").upsert(days((leap, 2)))
+    assert dict(content(table)) == {last: 1, FEBRUARY: 1, leap: 2, None: 1}
+    assert sorted(file.split("/")[-3:-1] for file in table.read().inputFiles()) == [
+        ["v000001", "key_bucket=2024-01-01_0"],
+        ["v000001", "key_bucket=undated_0"],
+        ["v000002", "key_bucket=2024-02-01_0"],
+    ]
+    with pytest.raises(ValueError, match="not fortnight"):
+        KeyedTable(spark, tmp_path, ["day"], dated="day", period="fortnight")
+
+
 def test_a_batch_of_one_key_reads_and_rewrites_only_its_bucket(spark, pairs, tmp_path):
     table = KeyedTable(spark, tmp_path, ["key"], buckets=4)
     table.upsert(spark.range(20_000).selectExpr("int(id) AS key", "1 AS value"))
