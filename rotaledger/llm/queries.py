@@ -115,7 +115,8 @@ def simhash_groups(spark: SparkSession, source: Source) -> DataFrame:
 
 def personal_data_report(spark: SparkSession, source: Source) -> DataFrame:
     """Every document's personal data and disclosing terms, with a digest of its sanitised text."""
-    return sanitization.sanitize(read_table(spark, source, "documents")).select(
+    docs = read_table(spark, source, "documents")
+    return sanitization.sanitize(docs, sanitization.Policy(everywhere=True)).select(
         "doc_id",
         *_span_report(F.col("spans"), personal_data.KINDS),
         _sha256(F.coalesce("sanitized_text", F.lit(""))).alias("sanitized_sha256"),

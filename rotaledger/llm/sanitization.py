@@ -11,10 +11,13 @@ text" (1999): a commoner term subsumes one that hardly ever occurs without it.
 
 Entities are found once. The texts that hold any are cut into passages of bounded length and these
 into words with their places, so all work on terms is joins and follows the length of the texts.
+A text without an entity is cut up only once it is known to hold an unsafe term.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import math
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +27,7 @@ from rotaledger.llm.personal_data import WORD_CHARACTER, may_be_protected, prote
 from rotaledger.llm.spans import OfValue, gaps, let, matches, replaced
 from rotaledger.operators.joins import lookup
 from rotaledger.session import allow_hot_key_splits, short_lived_shuffles
-from rotaledger.sources.folders import materialize
+from rotaledger.sources.folders import materialize, materialized
 
 GENERALIZED, REMOVED = "generalized", "removed"
 
@@ -37,6 +40,8 @@ _PASSAGE = rf"{_TERM}(?:[^{WORD_CHARACTER}.!?\n]++{_TERM}){{0,31}}+"
 _SUBSUMED_SHARE = 0.8
 # A term in more than this part of all documents names no subject.
 _BROADEST_SHARE = 0.25
+# At most this many common safe terms are broadcast. Results do not depend on it; shuffles do.
+_MAX_COMMON_TERMS = 500_000
 
 
 def stem(term: Column) -> Column:
@@ -50,8 +55,11 @@ class Policy:
 
     E-mail addresses, IP addresses, card and phone numbers are always protected; `listed` adds
     names or diagnoses. A term is unsafe once it discloses the share `max_disclosure` of an entity,
-    however few texts hold the two. Where only one text and its copies do, they count in full if the
-    term comes within `reach` characters of an entity, and by `reach` over the distance beyond that.
+    however few texts hold the two and however far apart.
+
+    Two settings, both off by default, keep more words at the price of privacy. With a finite
+    `reach`, a pair that only one text and its copies hold counts in full if the term comes within
+    that many characters of an entity, and by `reach` over the distance beyond that.
     `smoothing` credits each term with that many more documents, which hold the entity by chance.
 
     `generalize` puts a taxonomy in the place of the corpus's own: it maps a lower-case term to a
@@ -61,7 +69,7 @@ class Policy:
 
     listed: Sequence[str] = ()
     max_disclosure: float = 0.9
-    reach: float = 40
+    reach: float = math.inf
     smoothing: float = 0.0
     generalize: OfValue | None = None
     everywhere: bool = False
@@ -78,8 +86,8 @@ DEFAULT_POLICY = Policy()
 class _Corpus:
     """The stored statistics of a corpus of `size` documents.
 
-    `texts` are the distinct ones that may be edited, and `terms` has each one's terms with their
-    least `distance` from an entity. `frequencies` counts, of all documents, those `with_term`.
+    `texts` are the distinct ones to edit. For those with an entity, `terms` has each term with its
+    least `distance` from one. `frequencies` counts, of all documents, those `with_term`.
     """
 
     size: int
@@ -108,8 +116,8 @@ def sanitize(docs: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     corpus = _measured(docs, policy)
     with short_lived_shuffles(docs.sparkSession):
         unsafe = materialize(_unsafe_terms(corpus, policy))
-    with short_lived_shuffles(docs.sparkSession):
-        planned = materialize(_planned_spans(corpus, unsafe, policy).toDF(digest, spans))
+    with short_lived_shuffles(docs.sparkSession), _editable(docs, corpus, unsafe, policy) as edited:
+        planned = materialize(_planned_spans(edited, unsafe, policy).toDF(digest, spans))
 
     # Only the documents that can have spans go through the join.
     is_target = F.lit(policy.everywhere) | may_be_protected(whole_text(), policy.listed)
@@ -128,7 +136,7 @@ def _measured(docs: DataFrame, policy: Policy) -> _Corpus:
     allow_hot_key_splits(docs.sparkSession)
     docs = docs.select(whole_text().alias("text"))
     with short_lived_shuffles(docs.sparkSession):
-        texts = materialize(_editable_texts(docs, policy))
+        texts = materialize(_texts_with_entities(docs, policy))
         passages = materialize(_passages(texts))
         terms = materialize(
             _words(passages)
@@ -149,16 +157,51 @@ def _measured(docs: DataFrame, policy: Policy) -> _Corpus:
     return _Corpus(docs.count(), texts, passages, terms, frequencies)
 
 
-def _editable_texts(docs: DataFrame, policy: Policy) -> DataFrame:
-    """Each distinct `text` with its `digest`, `entities`, `copies` and a scrambled `text_id`."""
+def _distinct_texts(docs: DataFrame) -> DataFrame:
+    """One row per distinct `text`, with its `digest` and its number of `copies`."""
+    kept = (F.first(name).alias(name) for name in docs.columns)
+    return docs.groupBy(_digest().alias("digest")).agg(F.count("*").alias("copies"), *kept)
+
+
+def _texts_with_entities(docs: DataFrame, policy: Policy) -> DataFrame:
+    """The distinct texts that hold `entities`, each with a scrambled `text_id`."""
     # Through a generator, so that Spark does not search again in the filter.
     found = F.explode(F.array(protected_spans(F.col("text"), policy.listed)))
+    texts = _distinct_texts(docs.withColumn("entities", found).where(F.size("entities") > 0))
+    return texts.withColumn("text_id", F.xxhash64(F.monotonically_increasing_id()))
+
+
+@contextmanager
+def _editable(
+    docs: DataFrame, corpus: _Corpus, unsafe: DataFrame, policy: Policy
+) -> Iterator[_Corpus]:
+    """The corpus with all texts that the policy edits; the added ones are stored for one block."""
+    if not policy.everywhere:
+        yield corpus
+        return
+    with (
+        materialized(_texts_with_terms_only(docs, corpus, unsafe)) as texts,
+        materialized(_passages(texts)) as passages,
+    ):
+        yield replace(
+            corpus, texts=corpus.texts.unionByName(texts), passages=corpus.passages.union(passages)
+        )
+
+
+def _texts_with_terms_only(docs: DataFrame, corpus: _Corpus, unsafe: DataFrame) -> DataFrame:
+    """The distinct texts that hold an unsafe term but no entity."""
+    docs = docs.select(whole_text().alias("text"))
+    written = F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(_TERM), 0)))
+    # The digest comes in a step of its own, so that Spark takes it per text and not per word.
+    words = docs.withColumn("digest", _digest()).select("digest", written.alias("word"))
+    hits = _unsafe_among(words.withColumn("term", F.lower("word")), corpus, unsafe)
+    digests = materialize(hits.select("digest").distinct())
     return (
-        docs.withColumn("entities", found)
-        .where(F.lit(policy.everywhere) | (F.size("entities") > 0))
-        .groupBy(_digest().alias("digest"))
-        .agg(F.count("*").alias("copies"), *(F.first(c).alias(c) for c in ("text", "entities")))
-        .withColumn("text_id", F.xxhash64(F.monotonically_increasing_id()))
+        _distinct_texts(docs)
+        .join(digests.join(corpus.texts, "digest", "left_anti"), "digest", "left_semi")
+        .withColumn("entities", F.array().cast(corpus.texts.schema["entities"].dataType))
+        # Numbered below zero, apart from the texts with entities.
+        .withColumn("text_id", F.xxhash64(-1 - F.monotonically_increasing_id()))
     )
 
 
@@ -239,6 +282,14 @@ def _unsafe_terms(corpus: _Corpus, policy: Policy) -> DataFrame:
     )
 
 
+def _unsafe_among(words: DataFrame, corpus: _Corpus, unsafe: DataFrame) -> DataFrame:
+    """Join words to the unsafe terms. Common safe ones, most of any text, skip the shuffle."""
+    least = corpus.frequencies.select(F.sum("with_term") / _MAX_COMMON_TERMS).scalar()
+    common = corpus.frequencies.where(F.col("with_term") >= least).select("term")
+    safe = F.broadcast(common.join(unsafe, "term", "left_anti"))
+    return words.join(safe, "term", "left_anti").join(unsafe, "term")
+
+
 def _subsuming_terms(corpus: _Corpus, unsafe: DataFrame, hits: DataFrame) -> DataFrame:
     """For an unsafe `term`, as `broader` and in brackets, the rarest safe term that subsumes it.
 
@@ -265,7 +316,7 @@ def _subsuming_terms(corpus: _Corpus, unsafe: DataFrame, hits: DataFrame) -> Dat
 
 def _planned_spans(corpus: _Corpus, unsafe: DataFrame, policy: Policy) -> DataFrame:
     """Each editable text's digest, and all its spans with their replacements."""
-    hits = materialize(_words(corpus.passages).drop("distance").join(unsafe, "term"))
+    hits = materialize(_unsafe_among(_words(corpus.passages).drop("distance"), corpus, unsafe))
     if policy.generalize is None:
         broader = _subsuming_terms(corpus, unsafe, hits)
     else:

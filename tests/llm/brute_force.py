@@ -8,6 +8,7 @@ from collections import Counter
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
+import regex
 import tiktoken
 import xxhash
 
@@ -99,6 +100,29 @@ def personal_data(text: str | None) -> list[tuple[str, int, int]]:
     return _matches(text, kinds) if re.search("[0-9@]", text or "") else []
 
 
+def disclosing_words(texts: Sequence[str]) -> dict[str, list[tuple[int, int]]]:
+    """Each text's places of the words that disclose 0.9 or more of any entity of the corpus."""
+    found, with_term, with_entity, with_both = {}, Counter(), Counter(), Counter()
+    for text in texts:
+        entities, rest = set(), text
+        for kind, start, end in personal_data(text):
+            value = text[start:end].lower()
+            entities.add(re.sub("[^0-9]", "", value) if kind in ("card", "phone") else value)
+            rest = rest[:start] + " " * (end - start) + rest[end:]
+        matches = regex.finditer(r"[\p{L}\p{M}\p{N}]+", rest)
+        found[text] = {match.span(): match[0].lower() for match in matches}
+        terms = set(found[text].values())
+        with_term.update(terms)
+        with_entity.update(entities)
+        with_both.update((term, entity) for term in terms for entity in entities)
+    unsafe = {
+        term
+        for (term, entity), both in with_both.items()
+        if with_term[term] / both <= (len(texts) / with_entity[entity]) ** 0.1
+    }
+    return {text: [at for at in own if own[at] in unsafe] for text, own in found.items()}
+
+
 def _matches(text: str | None, kinds: dict) -> list[tuple[str, int, int]]:
     return [
         (kind, *match.span())

@@ -9,7 +9,7 @@ import pytest
 
 from rotaledger.llm import queries
 from tests.compare import by_key
-from tests.llm import brute_force
+from tests.llm import brute_force, corpora
 
 
 @pytest.fixture(scope="module")
@@ -75,16 +75,37 @@ def test_language_model_scores(results, docs):
         (queries.personal_data_report, brute_force.personal_data, "email ip card phone"),
     ],
 )
-def test_span_reports(results, query, spans_of, kinds):
+def test_span_reports(results, docs, query, spans_of, kinds):
+    sanitizes = query is queries.personal_data_report
+    words = brute_force.disclosing_words([doc["text"] for doc in docs]) if sanitizes else {}
     counts = ", ".join(f"n_{kind} bigint" for kind in kinds.split())
     for doc, row in results(query, f"{counts}, base_sha256 string, spans string"):
         spans = [":".join(map(str, span)) for span in spans_of(doc["text"])]
         assert row["base_sha256"] == sha256(",".join(spans))
-        assert set(spans) <= set(row["spans"].split(",")) if spans else row["spans"] == ""
+        places = words.get(doc["text"], [])
+        assert set(spans) <= set(row["spans"].split(",")) if spans or places else row["spans"] == ""
+        if places:
+            added = (span.split(":") for span in row["spans"].split(",")[len(spans) :])
+            assert sorted((int(start), int(end)) for _, start, end in added) == places
         for kind in kinds.split():
             assert row[f"n_{kind}"] == sum(span.startswith(kind) for span in spans)
 
 
+def test_disclosing_words_go_at_any_distance_and_from_every_document(spark, tmp_path):
+    # The people and addresses are made up for the test.
+    filler = "and so on " * 50
+    expected = {
+        f"Voskuil {filler}v@b.org": ("email:508:515,removed:0:7", f"[REMOVED] {filler}[EMAIL]"),
+        "Brandl: b@b.org": ("email:8:15,removed:0:6", "[REMOVED]: [EMAIL]"),
+        "And so BRANDL.": ("removed:7:13", "And so [REMOVED]."),
+    }
+    folder = corpora.tables(tmp_path, corpora.numbered([*expected, *["and so on"] * 1100]))
+    found = queries.personal_data_report(spark, folder).where("spans != ''").collect()
+    assert {row.doc_id: (row.spans, row.sanitized_sha256) for row in found} == {
+        doc_id: (spans, sha256(text)) for doc_id, (spans, text) in enumerate(expected.values())
+    }
+
+
 def test_benchmark_leaks(results, folder):
     items = pq.read_table(folder / "benchmark.parquet").sort_by("item_id").to_pylist()
     for doc, row in results(queries.benchmark_leaks, "contaminated boolean"):

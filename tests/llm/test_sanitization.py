@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 import time
 
 import pytest
@@ -83,8 +84,29 @@ def test_one_text_counts_by_distance_and_two_count_in_full(spark):
     texts = [f"afar {filler}near a@b.org", *(f"c@d.org {filler * n}twice" for n in (1, 2))]
     docs = frame(spark, numbered(texts + [filler] * 97))
     found = dict(disclosing_terms(docs, Policy(max_disclosure=0.5)).collect())
+    assert found == pytest.approx({"near": 1, "twice": 1, "afar": 1})
+    faded = dict(disclosing_terms(docs, Policy(max_disclosure=0.5, reach=40)).collect())
     afar = 1 - math.log((len(filler) + 6) / 40) / math.log(100)
-    assert found == pytest.approx({"near": 1, "twice": 1, "afar": afar})
+    assert faded == pytest.approx({"near": 1, "twice": 1, "afar": afar})
+
+
+@pytest.mark.parametrize("common_terms", [1, 1000, 10**9])
+def test_everywhere_no_use_of_an_unsafe_term_stays(spark, monkeypatch, common_terms):
+    monkeypatch.setattr("rotaledger.llm.sanitization._MAX_COMMON_TERMS", common_terms)
+    bare = ["\U0001f642 Zyxby, ZYXBY!", *["A quokka. The keeper"] * 2, "ΟΔΟΣ.The room"]
+    given = [*DOCS, *numbered(["οδος o@b.org", *bare], 500)]
+    docs = frame(spark, given, *corpora.WORKING_NAMES)
+    policy = Policy(max_disclosure=0.8, everywhere=True)
+    unsafe = dict(disclosing_terms(docs, policy).collect())
+    found = rows(sanitize(docs, policy))
+    corpora.assert_passed_through(found, given)
+    assert all(row["spans"] for row in found if row["text"] in bare)
+    for row in found:
+        assert places(row["spans"]) == brute_force.personal_data(row["text"])
+        if not places(row["spans"]):
+            words = re.finditer(r"\w+", row["text"] or "")
+            expected = [word.span() for word in words if word[0].lower() in unsafe]
+            assert sorted((span["start"], span["end"]) for span in row["spans"]) == expected
 
 
 def test_two_megabytes_of_rare_words_and_addresses(spark):
