@@ -95,10 +95,13 @@ def score_documents(docs: DataFrame, model: MaxentModel) -> DataFrame:
     columns are ignored, and no rows give no rows.
     """
     allow_hot_key_splits(docs.sparkSession)
+    # Broadcast, since a worker holds a closure twice: pickled, and unpacked anew for each task.
+    # The parts are plain data, so that executors need not have this package.
+    parts = (model.common, vars(model.softmax), model.factors)
     scored = with_computed(
         docs.select("doc_id", "text"),
         whole_text(),
-        partial(_scored, model.common, model.softmax, model.factors),
+        partial(_scored, docs.sparkSession.sparkContext.broadcast(parts)),
         """n_tokens bigint, n_known bigint, log_counts double, score double,
         rare array<struct<token: string, gain: float>>""",
     )
@@ -133,6 +136,13 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             counts = arrays.lower_words(batch["text"][block])[0].value_counts()
             yield pa.record_batch(counts.flatten(), ["token", "count"])
         yield pa.record_batch({"token": [maxent.END_OF_TEXT], "count": [len(batch)]})
+    _release_freed_memory()
+
+
+def _release_freed_memory() -> None:
+    """Workers outlive their tasks, and neither Arrow nor NumPy can reuse what the other freed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def _commonest_words(vocabulary: DataFrame, total: int, count: int) -> pa.Table:
@@ -202,7 +212,7 @@ def _summed(
     """The array of counts that `add` accumulates over the corpus.
 
     There is one partial sum per core, so the shuffle follows the cluster's size, not the corpus's.
-    Partial sums are added up shard by shard, and only the total comes back.
+    As many tasks add up the partial sums, shard by shard, and only the total comes back.
     """
     cells = math.prod(shape)
     columns = "shard bigint, counts binary"
@@ -216,6 +226,7 @@ def _summed(
                 yield from _shards(counts)
                 counts[:], covered = 0, 0
         yield from _shards(counts)
+        _release_freed_memory()
 
     def over_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for start, parts in groupby(_unpacked(batches, cells, np.int32), itemgetter(0)):
@@ -224,7 +235,7 @@ def _summed(
 
     cores = corpus.sparkSession.sparkContext.defaultParallelism
     partial_sums = corpus.coalesce(cores).mapInArrow(over_texts, columns)
-    by_shard = partial_sums.repartition("shard").sortWithinPartitions("shard")
+    by_shard = partial_sums.repartition("shard").coalesce(cores).sortWithinPartitions("shard")
     shards = by_shard.mapInArrow(over_shards, columns).toArrow()
     total = np.zeros(cells, np.float32)
     for start, counts in _unpacked(shards.to_batches(), cells, np.float32):
@@ -249,10 +260,10 @@ def _unpacked(
             yield start, np.frombuffer(pa.decompress(packed.as_buffer(), size, "zstd"), dtype)
 
 
-def _scored(
-    common: pa.Table, softmax: maxent.FactoredSoftmax, factors: np.ndarray, texts: pa.Array
-) -> list:
+def _scored(parts: Broadcast, texts: pa.Array) -> list:
     """Each text's scores if only common tokens were known, and what each other token would gain."""
+    common, fields, factors = parts.value
+    softmax = maxent.FactoredSoftmax(**fields)
     words, word_offsets = arrays.lower_words(texts)
     codes, offsets = maxent.text_codes(words, word_offsets)
     as_unseen, gains = softmax.log10_probabilities(factors, codes, offsets)

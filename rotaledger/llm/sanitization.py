@@ -11,7 +11,7 @@ text" (1999): a commoner term subsumes one that hardly ever occurs without it.
 
 Entities are found once. The texts that hold any are cut into passages of bounded length and these
 into words with their places, so all work on terms is joins and follows the length of the texts.
-A text without an entity is cut up only once it is known to hold an unsafe term.
+Of a text without an entity, only the passages that hold an unsafe term are stored and cut up.
 """
 
 import math
@@ -42,6 +42,9 @@ _SUBSUMED_SHARE = 0.8
 _BROADEST_SHARE = 0.25
 # At most this many common safe terms are broadcast. Results do not depend on it; shuffles do.
 _MAX_COMMON_TERMS = 500_000
+# A text with more unsafe words keeps all its passages, since holding each against so long a list
+# would cost the square of its length. Results do not depend on it.
+_MAX_SIFTED_WORDS = 256
 
 
 def stem(term: Column) -> Column:
@@ -181,35 +184,50 @@ def _editable(
         return
     with (
         materialized(_texts_with_terms_only(docs, corpus, unsafe)) as texts,
-        materialized(_passages(texts)) as passages,
+        materialized(_unsafe_passages(docs, texts)) as passages,
     ):
         yield replace(
-            corpus, texts=corpus.texts.unionByName(texts), passages=corpus.passages.union(passages)
+            corpus,
+            texts=corpus.texts.unionByName(texts.drop("unsafe_words"), allowMissingColumns=True),
+            passages=corpus.passages.union(passages),
         )
 
 
 def _texts_with_terms_only(docs: DataFrame, corpus: _Corpus, unsafe: DataFrame) -> DataFrame:
-    """The distinct texts that hold an unsafe term but no entity."""
+    """The `digest` and a `text_id` of each distinct text that holds an unsafe term but no entity.
+
+    Its `unsafe_words` are listed as written, or null if there are very many.
+    """
     docs = docs.select(whole_text().alias("text"))
     written = F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(_TERM), 0)))
     # The digest comes in a step of its own, so that Spark takes it per text and not per word.
     words = docs.withColumn("digest", _digest()).select("digest", written.alias("word"))
     hits = _unsafe_among(words.withColumn("term", F.lower("word")), corpus, unsafe)
-    digests = materialize(hits.select("digest").distinct())
+    listed = F.collect_set("word")
     return (
-        _distinct_texts(docs)
-        .join(digests.join(corpus.texts, "digest", "left_anti"), "digest", "left_semi")
+        hits.groupBy("digest")
+        .agg(F.when(F.size(listed) <= _MAX_SIFTED_WORDS, listed).alias("unsafe_words"))
+        .join(corpus.texts, "digest", "left_anti")
         .withColumn("entities", F.array().cast(corpus.texts.schema["entities"].dataType))
         # Numbered below zero, apart from the texts with entities.
         .withColumn("text_id", F.xxhash64(-1 - F.monotonically_increasing_id()))
     )
 
 
-def _passages(texts: DataFrame) -> DataFrame:
+def _unsafe_passages(docs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The passages of these texts that may need an edit. No later step reads the others."""
+    whole = _distinct_texts(docs.select(whole_text().alias("text"))).join(texts, "digest")
+    is_unsafe = F.arrays_overlap(F.regexp_extract_all("passage", F.lit(_TERM), 0), "unsafe_words")
+    passages = _passages(whole, "unsafe_words")
+    return passages.where(F.isnull("unsafe_words") | is_unsafe).drop("unsafe_words")
+
+
+def _passages(texts: DataFrame, *carried: str) -> DataFrame:
     """Each `passage` between entities with its `origin`, and the entity's edge on either side."""
     stretches = texts.select(
         "text_id",
         "copies",
+        *carried,
         F.size("entities").alias("last"),
         F.posexplode(gaps(F.col("text"), F.col("entities"))).alias("number", "gap"),
     )
@@ -217,6 +235,7 @@ def _passages(texts: DataFrame) -> DataFrame:
     return stretches.withColumn("found", passage).selectExpr(
         "text_id",
         "copies",
+        *carried,
         "found.value AS passage",
         "gap.start + found.start AS origin",
         "if(number > 0, gap.start, NULL) AS entity_before",

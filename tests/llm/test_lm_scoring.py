@@ -7,8 +7,10 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 
 from rotaledger.llm import arrays, maxent
+from rotaledger.llm.frames import with_computed
 from rotaledger.llm.lm_scoring import score_documents, train_maxent_model
 from tests.llm import brute_force, corpora
 from tests.llm.corpora import frame, numbered, odd_documents, rows
@@ -126,6 +128,40 @@ def test_training_does_not_depend_on_partitions(spark, model):
     assert np.array_equal(again.factors, model.factors)
 
 
+def test_training_sums_take_no_more_tasks_than_cores(spark, settings, monkeypatch, model):
+    cores, docs, tasks = spark.sparkContext.defaultParallelism, frame(spark, TRAINING), []
+    settings(
+        {
+            "spark.sql.shuffle.partitions": str(2 * cores + 1),
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+    map_in_arrow = type(docs).mapInArrow
+
+    def counted(table, *arguments):
+        if "shard" in table.columns:
+            tasks.append(table.rdd.getNumPartitions())
+        return map_in_arrow(table, *arguments)
+
+    monkeypatch.setattr(type(docs), "mapInArrow", counted)
+    assert np.array_equal(train_maxent_model(docs, **SMALL).factors, model.factors)
+    assert max(tasks) <= cores
+
+
+def test_scoring_tasks_carry_no_model_of_their_own(spark, monkeypatch, model):
+    sizes = []
+
+    def weighed(table, value, compute, columns):
+        sizes.append(len(cloudpickle.dumps(compute)))
+        return with_computed(table, value, compute, columns)
+
+    monkeypatch.setattr("rotaledger.llm.lm_scoring.with_computed", weighed)
+    [row] = rows(score_documents(frame(spark, numbered([counting(7)])), model))
+    assert row["score"] == pytest.approx(plain_score(model, counting(7)), rel=1e-5)
+    # What remains is code, which travels by value.
+    assert max(sizes) < model.factors.nbytes / 10
+
+
 def test_no_documents(spark):
     empty = train_maxent_model(frame(spark, []), **{**SMALL, "steps": 1})
     assert rows(score_documents(frame(spark, []), empty)) == []

@@ -4,12 +4,14 @@ import math
 import random
 import re
 import time
+from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import functions as F
 
 from rotaledger.llm.personal_data import KINDS, protected_spans
 from rotaledger.llm.sanitization import Policy, disclosing_terms, sanitize, stem
+from rotaledger.sources.folders import materialized
 from tests.llm import brute_force, corpora
 from tests.llm.corpora import frame, numbered, odd_documents, rows
 
@@ -109,6 +111,31 @@ def test_everywhere_no_use_of_an_unsafe_term_stays(spark, monkeypatch, common_te
             assert sorted((span["start"], span["end"]) for span in row["spans"]) == expected
 
 
+def test_safe_passages_take_no_scratch_space_and_every_unsafe_word_goes(spark, monkeypatch):
+    stored = []
+
+    @contextmanager
+    def recorded(table):
+        with materialized(table) as written:
+            stored.extend(rows(written))
+            yield written
+
+    monkeypatch.setattr("rotaledger.llm.sanitization.materialized", recorded)
+    safe, many = "The carpet is red. " * 50, " ".join(f"rare{n}" for n in range(300))
+    removed = " ".join(["[REMOVED]"] * 300)
+    expected = {
+        "zyxby a@b.org": "[REMOVED] [EMAIL]",
+        f"{safe}The ZYXBY is red. {safe}": f"{safe}The [REMOVED] is red. {safe}",
+        f"{many} c@d.org": f"{removed} [EMAIL]",
+        many: removed,
+    }
+    docs = frame(spark, numbered([*expected, *[safe] * 96]))
+    found = rows(sanitize(docs, Policy(max_disclosure=0.8, everywhere=True)))
+    assert {row["text"]: row["sanitized_text"] for row in found if row["spans"]} == expected
+    assert "The ZYXBY is red" in repr(stored)
+    assert "The carpet is red" not in repr(stored)
+
+
 def test_two_megabytes_of_rare_words_and_addresses(spark):
     words = [f"u{n}@example.org" if n % 10 == 0 else f"räre{n}" for n in range(170_001)]
     docs = frame(spark, numbered([" ".join(words), *["plain words"] * 9]))
