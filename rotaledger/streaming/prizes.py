stream_prize_payout_match: halve the copies of each win

Symptom: The stream shuffled 60 MB for 4 MB of auctions and payouts, and kept every shuffled row in its state.
Evidence: Each win was copied into two calendar slices and again into 16 lanes, so 104,988 auctions became 3,461,856 rows and 57 of the 60 MB.
Fix: A win now stays in its own slice and a payout looks back into the one or two slices that can hold its wins; all 16 lanes still spread a busy ticket. The state layout changes, so Spark refuses to resume a folder begun earlier: start such a stream in a new folder.
Effect: at 1 GB of input CPU 1244 -> 930 s, shuffle 1.02 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5593 -> 3384 s, shuffle 6.12 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 34 -> 20 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1265 -> 849 s, shuffle 1.01 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -26,32 +26,34 @@ def stream_prize_payout_match(
     """Each win with each payout to its ticket in the following days, whichever arrives first.
 
     Matches are appended to `<folder>/table`. A streaming join is not split adaptively, so its key
-    spreads a busy ticket in two ways. It has a slice of the calendar, of which a win's window
-    touches at most two, and one of `lanes`: a payout takes any lane and a win waits in all.
-    Each lane repeats the wins in state. Both parameters must stay the same for a folder.
+    spreads a busy ticket in two ways. It has one of `lanes`: a payout takes any lane and a win
+    waits in all. And it has a slice of the calendar: a win stays in its own, and a payout looks in
+    the one or two that can hold its wins. Each side is thus repeated in one way only, so the two
+    ways do not multiply. Both parameters must stay the same for a folder.
     """
     if within_days < 0 or lanes < 1:
         raise ValueError(f"not a window and a number of lanes: {within_days}, {lanes}")
+    days = int(within_days)
 
-    def slice_of(time: str) -> str:
-        return f"floor(unix_date(to_date({time})) / {int(within_days) + 1})"
+    def slice_of(time: str, days_back: int = 0) -> str:
+        return f"floor((unix_date(to_date({time})) - {days_back}) / {days + 1})"
 
     job = StreamJob(spark, source, folder, pace)
-    slices = f"sequence({slice_of('auctiondate')}, {slice_of('deadline')})"
     wins = (
         winning_tickets(job.follow("auctions"))
-        .selectExpr("*", f"auctiondate + INTERVAL {int(within_days)} DAYS AS deadline")
-        .selectExpr("*", f"explode({slices}) AS slice")
+        .selectExpr("*", f"{slice_of('auctiondate')} AS slice")
         .selectExpr("*", f"explode(sequence(0, {int(lanes) - 1})) AS lane")
     )
+    slices = f"sequence({slice_of('payout_date', days)}, {slice_of('payout_date')})"
     payouts = (
         job.follow("payouts")
         .where(ACTIVE)
-        .withColumns({"slice": F.expr(slice_of("payout_date")), "lane": any_lane(lanes)})
+        .selectExpr("*", f"explode({slices}) AS slice")
+        .withColumn("lane", any_lane(lanes))
     )
     matches = (
         wins.join(payouts, [*TICKET, "slice", "lane"])
-        .where("payout_date BETWEEN auctiondate AND deadline")
+        .where(f"payout_date BETWEEN auctiondate AND auctiondate + INTERVAL {days} DAYS")
         .withColumn("wait_days", days_between("auctiondate", "payout_date"))
     )
     return job.keep_appending(with_schema(matches, _MATCH))

@@ -3,6 +3,9 @@
 import random
 import threading
 import time
+from collections import Counter
+from datetime import datetime, timedelta
+from itertools import product
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,9 +15,9 @@ from rotaledger import streaming
 from rotaledger.crosscheck import plain_sql
 from rotaledger.sources.stored import KeyedTable
 from rotaledger.sources.tables import FolderSource, MissingColumns, Tables
-from rotaledger.streaming.running import Pace
+from rotaledger.streaming.running import LANES, Pace
 from tests.books import Books, write_rows
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows, run_sql, tuples
 from tests.stops import files_in, stopping_at
 
 FILE_BY_FILE = Pace(files_per_batch=1)
@@ -178,6 +181,42 @@ def test_wins_and_payouts_match_whichever_arrives_first(spark, settings, tangle,
     assert_same_rows(matches, run_sql(plain_sql("stream_prize_payout_match"), inbox.folder))
 
 
+def test_a_win_waits_once_per_lane_and_a_payout_in_two_slices(spark, store, settings, tmp_path):
+    settings({"spark.sql.shuffle.partitions": "2"})
+    books = Books().add(
+        "auctions", groupid=1, auctiondate="2024-01-05", bids=[{"tktno": 1, "is_prizedmember": 1}]
+    )
+    books.add("payouts", groupid=1, tktno=1, payout_date="2024-01-09")
+    assert streaming.stream_prize_payout_match(spark, store(books), folder=tmp_path).count() == 1
+
+    def held(side: str) -> int:
+        return spark.read.load(f"{tmp_path}/progress", "statestore", joinSide=side).count()
+
+    assert (held("left"), held("right")) == (LANES, 2)
+
+
+@pytest.mark.parametrize("days", [0, 2, 45])
+def test_repeats_each_match_and_nulls_never_wherever_slices_end(spark, store, settings, days):
+    settings({"spark.sql.shuffle.partitions": "2"})
+    books, window, tick = Books(), timedelta(days), timedelta(microseconds=1)
+    bids = [{"tktno": tktno, "is_prizedmember": 1} for tktno in (1, 1, None)]
+    wins = [datetime(1969, 12, 10, 18) + timedelta(day) for day in range(50)]
+    payouts = [won + wait for won in wins for wait in (-tick, timedelta(0), window, window + tick)]
+    for group in (1, 1, None):
+        for number, won in enumerate([*wins, None]):
+            books.add("auctions", id=number, groupid=group, auctiondate=won, bids=bids)
+        for tktno, paid in product([1, None], [*payouts, None]):
+            books.add("payouts", groupid=group, tktno=tktno, payout_date=paid)
+
+    matches = streaming.stream_prize_payout_match(spark, store(books), within_days=days)
+    expected = [
+        (number, 1, "A", paid, None, (paid - won).days)
+        for (number, won), paid in product(enumerate(wins), payouts)
+        if won <= paid <= won + window
+    ]
+    assert Counter(tuples(matches.toArrow())) == Counter(expected * 2 * 2)
+
+
 def test_exact_repeats_of_a_payout_spread_over_tasks_with_state_on_disk(
     spark, store, settings, tmp_path
 ):
