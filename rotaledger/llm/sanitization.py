@@ -40,11 +40,13 @@ _PASSAGE = rf"{_TERM}(?:[^{WORD_CHARACTER}.!?\n]++{_TERM}){{0,31}}+"
 _SUBSUMED_SHARE = 0.8
 # A term in more than this part of all documents names no subject.
 _BROADEST_SHARE = 0.25
-# At most this many common safe terms are broadcast. Results do not depend on it; shuffles do.
+# At most this many common terms are broadcast. Results do not depend on it; shuffles do.
 _MAX_COMMON_TERMS = 500_000
 # A text with more unsafe words keeps all its passages, since holding each against so long a list
 # would cost the square of its length. Results do not depend on it.
 _MAX_SIFTED_WORDS = 256
+# A generous bound on the rounding error of a few logarithms.
+_LOG_ERROR = 1e-9
 
 
 def stem(term: Column) -> Column:
@@ -89,15 +91,18 @@ DEFAULT_POLICY = Policy()
 class _Corpus:
     """The stored statistics of a corpus of `size` documents.
 
-    `texts` are the distinct ones to edit. For those with an entity, `terms` has each term with its
-    least `distance` from one. `frequencies` counts, of all documents, those `with_term`.
+    `texts` are the distinct ones to edit, and `holders` tells which entities each has. The `others`
+    hold no entity, and are listed only for a policy that edits everywhere. `frequencies` counts, of
+    all documents, those `with_term`; `common` is its top, which is small for any corpus.
     """
 
     size: int
     texts: DataFrame
+    others: DataFrame
+    holders: DataFrame
     passages: DataFrame
-    terms: DataFrame
     frequencies: DataFrame
+    common: DataFrame
 
 
 def disclosing_terms(docs: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -139,41 +144,75 @@ def _measured(docs: DataFrame, policy: Policy) -> _Corpus:
     allow_hot_key_splits(docs.sparkSession)
     docs = docs.select(whole_text().alias("text"))
     with short_lived_shuffles(docs.sparkSession):
-        texts = materialize(_texts_with_entities(docs, policy))
-        passages = materialize(_passages(texts))
-        terms = materialize(
-            _words(passages)
-            .withColumn("term", F.explode(_with_broader(F.array("term"), policy)))
-            .groupBy("text_id", "copies", "term")
-            .agg(F.min("distance").alias("distance"))
-        )
-        # All texts are counted as they stand; the editable ones then trade that for their terms.
-        written = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_TERM), 0))
-        frequencies = materialize(
-            docs.selectExpr("text", "1L AS copies")
-            .union(texts.selectExpr("text", "-copies"))
-            .select(F.explode(_with_broader(written, policy)).alias("term"), "copies")
-            .union(terms.select("term", "copies"))
-            .groupBy("term")
-            .agg(F.sum("copies").alias("with_term"))
-        )
-    return _Corpus(docs.count(), texts, passages, terms, frequencies)
+        searched = materialize(_texts_with_entities(docs, policy))
+        texts, others = searched.where("size(entities) > 0"), searched.where("size(entities) = 0")
+        holders = materialize(_holders(texts))
+        commonest = holders.groupBy("text_id").agg(F.max("with_entity").alias("with_commonest"))
+        passages = materialize(_passages(texts.join(commonest, "text_id"), "with_commonest"))
+        frequencies = materialize(_frequencies(docs, texts, policy))
+        least = frequencies.select(F.sum("with_term") / _MAX_COMMON_TERMS).scalar()
+        common = materialize(frequencies.where(F.col("with_term") >= least))
+    return _Corpus(docs.count(), texts, others, holders, passages, frequencies, common)
 
 
-def _distinct_texts(docs: DataFrame) -> DataFrame:
-    """One row per distinct `text`, with its `digest` and its number of `copies`."""
-    kept = (F.first(name).alias(name) for name in docs.columns)
-    return docs.groupBy(_digest().alias("digest")).agg(F.count("*").alias("copies"), *kept)
+def _distinct_texts(docs: DataFrame, *columns: Column) -> DataFrame:
+    """One row per distinct text, with its `digest`, its number of `copies` and these columns."""
+    rows = docs.select(_digest().alias("digest"), *columns)
+    kept = (F.first(name).alias(name) for name in rows.columns[1:])
+    return rows.groupBy("digest").agg(F.count("*").alias("copies"), *kept)
 
 
 def _texts_with_entities(docs: DataFrame, policy: Policy) -> DataFrame:
-    """The distinct texts that hold `entities`, each with a scrambled `text_id`."""
+    """The distinct texts that the policy may edit, with `entities` and a scrambled `text_id`.
+
+    All have a `text_hash`, but only those that hold an entity keep their `text`.
+    """
     # Through a generator, so that Spark does not search again in the filter.
     found = F.explode(F.array(protected_spans(F.col("text"), policy.listed)))
-    texts = _distinct_texts(docs.withColumn("entities", found).where(F.size("entities") > 0))
+    has_entity = F.size("entities") > 0
+    texts = _distinct_texts(
+        docs.withColumn("entities", found).where(F.lit(policy.everywhere) | has_entity),
+        F.col("entities"),
+        F.xxhash64("text").alias("text_hash"),
+        F.when(has_entity, F.col("text")).alias("text"),
+    )
     return texts.withColumn("text_id", F.xxhash64(F.monotonically_increasing_id()))
 
 
+def _holders(texts: DataFrame) -> DataFrame:
+    """Each `text_id` with the `signature` of its entities, and the documents `with_entity`."""
+    entity = F.explode(F.array_distinct("entities.entity")).alias("entity")
+    mentions = texts.select("text_id", "copies", entity)
+    # Entities in the very same texts have the same statistics, so they are judged as one.
+    entities = mentions.groupBy("entity").agg(
+        F.sum("copies").alias("with_entity"), F.bit_xor("text_id").alias("signature")
+    )
+    holders = lookup(mentions, entities, ["entity"], "inner")
+    return holders.select("text_id", "signature", "with_entity").distinct()
+
+
+def _frequencies(docs: DataFrame, texts: DataFrame, policy: Policy) -> DataFrame:
+    """For each `term`, the number of documents `with_term` outside their entities."""
+    written = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_TERM), 0))
+    written = _with_broader(written, policy)
+    between = F.concat_ws(" ", gaps(F.col("text"), F.col("entities")).value)
+    own = F.transform(F.regexp_extract_all(between, F.lit(_TERM), 0), lambda word: F.lower(word))
+    own = _with_broader(F.array_distinct(own), policy)
+    # All texts are counted as they stand; those with entities then correct the terms that differ.
+    changes = "stack(2, array_except(written, own), -copies, array_except(own, written), copies)"
+    corrections = (
+        texts.withColumns({"written": written, "own": own})
+        .selectExpr(f"{changes} AS (terms, copies)")
+        .selectExpr("explode(terms) AS term", "copies")
+    )
+    return (
+        docs.select(F.explode(written).alias("term"), F.expr("1L AS copies"))
+        .union(corrections)
+        .groupBy("term")
+        .agg(F.sum("copies").alias("with_term"))
+    )
+
+
 @contextmanager
 def _editable(
     docs: DataFrame, corpus: _Corpus, unsafe: DataFrame, policy: Policy
@@ -188,38 +227,40 @@ def _editable(
     ):
         yield replace(
             corpus,
-            texts=corpus.texts.unionByName(texts.drop("unsafe_words"), allowMissingColumns=True),
-            passages=corpus.passages.union(passages),
+            texts=corpus.texts.unionByName(texts.drop("unsafe_terms"), allowMissingColumns=True),
+            passages=corpus.passages.unionByName(passages, allowMissingColumns=True),
         )
 
 
 def _texts_with_terms_only(docs: DataFrame, corpus: _Corpus, unsafe: DataFrame) -> DataFrame:
     """The `digest` and a `text_id` of each distinct text that holds an unsafe term but no entity.
 
-    Its `unsafe_words` are listed as written, or null if there are very many.
+    Its `unsafe_terms` are listed, or null if there are very many. Texts and terms are shuffled as
+    hashes. A collision only keeps a passage too many, since edits are planned from the real words.
     """
     docs = docs.select(whole_text().alias("text"))
     written = F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(_TERM), 0)))
-    # The digest comes in a step of its own, so that Spark takes it per text and not per word.
-    words = docs.withColumn("digest", _digest()).select("digest", written.alias("word"))
-    hits = _unsafe_among(words.withColumn("term", F.lower("word")), corpus, unsafe)
-    listed = F.collect_set("word")
+    # The hash comes in a step of its own, so that Spark takes it per text and not per word.
+    words = docs.withColumn("text_hash", F.xxhash64("text")).withColumn("word", written)
+    term_hash, listed = F.xxhash64("term").alias("term_hash"), F.collect_set("term")
     return (
-        hits.groupBy("digest")
-        .agg(F.when(F.size(listed) <= _MAX_SIFTED_WORDS, listed).alias("unsafe_words"))
-        .join(corpus.texts, "digest", "left_anti")
-        .withColumn("entities", F.array().cast(corpus.texts.schema["entities"].dataType))
-        # Numbered below zero, apart from the texts with entities.
-        .withColumn("text_id", F.xxhash64(-1 - F.monotonically_increasing_id()))
+        _without_common_safe(words.withColumn("term", F.lower("word")), corpus, unsafe)
+        .select("text_hash", term_hash)
+        .join(unsafe.select("term", term_hash), "term_hash")
+        .groupBy("text_hash")
+        .agg(F.when(F.size(listed) <= _MAX_SIFTED_WORDS, listed).alias("unsafe_terms"))
+        .join(corpus.others, "text_hash")
+        .select("digest", "text_id", "entities", "unsafe_terms")
     )
 
 
 def _unsafe_passages(docs: DataFrame, texts: DataFrame) -> DataFrame:
     """The passages of these texts that may need an edit. No later step reads the others."""
-    whole = _distinct_texts(docs.select(whole_text().alias("text"))).join(texts, "digest")
-    is_unsafe = F.arrays_overlap(F.regexp_extract_all("passage", F.lit(_TERM), 0), "unsafe_words")
-    passages = _passages(whole, "unsafe_words")
-    return passages.where(F.isnull("unsafe_words") | is_unsafe).drop("unsafe_words")
+    whole = _distinct_texts(docs, whole_text().alias("text")).join(texts, "digest")
+    words = F.regexp_extract_all("passage", F.lit(_TERM), 0)
+    is_unsafe = F.arrays_overlap(F.transform(words, lambda word: F.lower(word)), "unsafe_terms")
+    passages = _passages(whole, "unsafe_terms")
+    return passages.where(F.isnull("unsafe_terms") | is_unsafe).drop("unsafe_terms")
 
 
 def _passages(texts: DataFrame, *carried: str) -> DataFrame:
@@ -243,7 +284,7 @@ def _passages(texts: DataFrame, *carried: str) -> DataFrame:
     )
 
 
-def _words(passages: DataFrame) -> DataFrame:
+def _words(passages: DataFrame, *carried: str) -> DataFrame:
     """Each word as a lower-case `term`, with its `start`, `end` and `distance` from an entity."""
     split = passages.withColumn("steps", F.regexp_extract_all("passage", F.lit(_GAP_AND_TERM), 0))
     words = F.posexplode(F.regexp_extract_all("passage", F.lit(_TERM), 0)).alias("place", "word")
@@ -252,7 +293,7 @@ def _words(passages: DataFrame) -> DataFrame:
         .withColumn("end", F.expr("origin + length(concat_ws('', slice(steps, 1, place + 1)))"))
         .withColumn("start", F.col("end") - F.length("word"))
         .selectExpr(
-            *("text_id", "copies", "origin", "start", "end"),
+            *("text_id", "copies", "origin", "start", "end", *carried),
             "lower(word) AS term",
             "least(start - entity_before, entity_after - end) AS distance",
         )
@@ -268,19 +309,30 @@ def _with_broader(terms: Column, policy: Policy) -> Column:
     return let(terms, widened) if policy.generalize else terms
 
 
+def _telling_terms(corpus: _Corpus, policy: Policy) -> DataFrame:
+    """Per text, each `term` that may disclose one of its entities, with its least `distance`.
+
+    A term discloses no more information than it carries. A common one that carries too little
+    even for the text's commonest entity is safe beside all of them, and skips the shuffles.
+    """
+    carried = F.log(F.lit(corpus.size + policy.smoothing))
+    carried -= F.log(F.col("with_term") + policy.smoothing)
+    needed = policy.max_disclosure * F.log(corpus.size / F.col("with_commonest"))
+    is_safe = (F.col("term") == F.col("common_term")) & (carried < needed - _LOG_ERROR)
+    common = corpus.common.withColumnRenamed("term", "common_term")
+    return (
+        _words(corpus.passages, "with_commonest")
+        .withColumn("term", F.explode(_with_broader(F.array("term"), policy)))
+        .join(F.broadcast(common), is_safe, "left_anti")
+        .groupBy("text_id", "copies", "term")
+        .agg(F.min("distance").alias("distance"))
+    )
+
+
 def _unsafe_terms(corpus: _Corpus, policy: Policy) -> DataFrame:
     """Each unsafe `term`, with its `with_term` and its largest `disclosure`."""
-    entity = F.explode(F.array_distinct("entities.entity")).alias("entity")
-    mentions = corpus.texts.select("text_id", "copies", entity)
-    # Entities in the very same texts have the same statistics, so they are judged as one.
-    entities = mentions.groupBy("entity").agg(
-        F.sum("copies").alias("with_entity"), F.bit_xor("text_id").alias("signature")
-    )
-    holders = lookup(mentions, entities, ["entity"], "inner")
     together = (
-        holders.select("text_id", "signature", "with_entity")
-        .distinct()
-        .join(corpus.terms, "text_id")
+        corpus.holders.join(_telling_terms(corpus, policy), "text_id")
         .groupBy("signature", "with_entity", "term")
         .agg(F.sum("copies"), F.count("*"), F.min("distance"))
         .toDF("signature", "with_entity", "term", "with_both", "texts", "distance")
@@ -301,12 +353,15 @@ def _unsafe_terms(corpus: _Corpus, policy: Policy) -> DataFrame:
     )
 
 
+def _without_common_safe(words: DataFrame, corpus: _Corpus, unsafe: DataFrame) -> DataFrame:
+    """Drop the words whose `term` is common and safe, most of any text, without a shuffle."""
+    safe = corpus.common.select("term").join(unsafe, "term", "left_anti")
+    return words.join(F.broadcast(safe), "term", "left_anti")
+
+
 def _unsafe_among(words: DataFrame, corpus: _Corpus, unsafe: DataFrame) -> DataFrame:
-    """Join words to the unsafe terms. Common safe ones, most of any text, skip the shuffle."""
-    least = corpus.frequencies.select(F.sum("with_term") / _MAX_COMMON_TERMS).scalar()
-    common = corpus.frequencies.where(F.col("with_term") >= least).select("term")
-    safe = F.broadcast(common.join(unsafe, "term", "left_anti"))
-    return words.join(safe, "term", "left_anti").join(unsafe, "term")
+    """Join words to the unsafe terms."""
+    return _without_common_safe(words, corpus, unsafe).join(unsafe, "term")
 
 
 def _subsuming_terms(corpus: _Corpus, unsafe: DataFrame, hits: DataFrame) -> DataFrame:
@@ -315,19 +370,25 @@ def _subsuming_terms(corpus: _Corpus, unsafe: DataFrame, hits: DataFrame) -> Dat
     One text cannot tell a term's subject from its chance neighbours, so it takes two.
     """
     seen = hits.groupBy("term").agg(F.count_distinct("text_id").alias("texts")).where("texts > 1")
-    beside = F.array_distinct(F.regexp_extract_all(F.lower("passage"), F.lit(_TERM), 0))
+    broadest = _BROADEST_SHARE * corpus.size
+    too_broad = corpus.common.where(F.col("with_term") > broadest).selectExpr("term AS broader")
+    beside = F.array_distinct(F.regexp_extract_all("context", F.lit(_TERM), 0))
+    # A term's passages are gathered per text before they are cut up, so each text counts once.
     companions = (
         lookup(hits.select("term", "with_term", "text_id", "origin"), seen, ["term"], "inner")
         .join(corpus.passages, ["text_id", "origin"])
+        .groupBy("term", "with_term", "texts", "text_id")
+        .agg(F.concat_ws(" ", F.collect_set(F.lower("passage"))).alias("context"))
         .withColumn("broader", F.explode(beside))
+        .join(F.broadcast(too_broad), "broader", "left_anti")
         .groupBy("term", "with_term", "texts", "broader")
-        .agg(F.count_distinct("text_id").alias("shared"))
+        .agg(F.count("*").alias("shared"))
         .where(F.col("shared") >= _SUBSUMED_SHARE * F.col("texts"))
     )
     return (
         companions.join(unsafe.selectExpr("term AS broader"), "broader", "left_anti")
-        .join(corpus.frequencies.toDF("broader", "with_broader"), "broader")
-        .where(F.col("with_broader").between(F.col("with_term") + 1, _BROADEST_SHARE * corpus.size))
+        .join(corpus.frequencies.where("with_term > 1").toDF("broader", "with_broader"), "broader")
+        .where(F.col("with_broader").between(F.col("with_term") + 1, broadest))
         .groupBy("term")
         .agg(F.expr("concat('[', min(struct(with_broader, broader)).broader, ']') AS broader"))
     )

@@ -1,14 +1,17 @@
 """Personal data goes, and so do the terms that disclose it."""
 
+import io
 import math
 import random
 import re
 import time
-from contextlib import contextmanager
+from collections import Counter
+from contextlib import contextmanager, redirect_stdout
 
 import pytest
 from pyspark.sql import functions as F
 
+from rotaledger.llm import sanitization
 from rotaledger.llm.personal_data import KINDS, protected_spans
 from rotaledger.llm.sanitization import Policy, disclosing_terms, sanitize, stem
 from rotaledger.sources.folders import materialized
@@ -136,6 +139,63 @@ def test_safe_passages_take_no_scratch_space_and_every_unsafe_word_goes(spark, m
     assert "The carpet is red" not in repr(stored)
 
 
+def test_words_too_common_to_disclose_an_entity_are_not_paired_with_it(spark):
+    texts = ["the desk of Voskuil v@example.org", *["the desk d@example.org"] * 30]
+    docs = frame(spark, numbered(texts + ["the rest of it"] * 69))
+    terms = sanitization._telling_terms(sanitization._measured(docs, Policy()), Policy())
+    assert sorted(terms.select("term", "copies").collect()) == [("desk", 30), ("voskuil", 1)]
+
+
+def test_a_term_that_carries_just_enough_information_is_unsafe(spark):
+    texts = [f"w{n} u{n}@example.org" for n in range(1, 14) for _ in range(n)]
+    found = disclosing_terms(frame(spark, numbered(texts)), Policy(max_disclosure=1))
+    assert dict(found.collect()) == {f"w{n}": 1 for n in range(1, 14)}
+
+
+def test_the_words_of_all_texts_are_shuffled_as_two_numbers(spark, settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plans = io.StringIO()
+
+    def explained(table):
+        with redirect_stdout(plans):
+            table.explain("formatted")
+        return materialized(table)
+
+    monkeypatch.setattr("rotaledger.llm.sanitization.materialized", explained)
+    sanitize(frame(spark, numbered(CLINIC)), Policy(everywhere=True))
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+]: \[(.*)]", plans.getvalue())
+    assert "text_hash, term_hash" in [re.sub(r"#\w+", "", columns) for columns in shuffled]
+
+
+@pytest.mark.parametrize("colliding", [(), ("text", "term")])
+def test_odd_rows_and_colliding_hashes_change_no_edit(spark, monkeypatch, colliding):
+    def hashed(column, real=F.xxhash64):
+        return real(column) % 2 if str(column) in colliding else real(column)
+
+    monkeypatch.setattr(F, "xxhash64", hashed)
+    # `zyxby` is twice beside `heart` in one of its two texts, which makes no broader term.
+    expected = {
+        "Heart zyxby. Zyxby heart a@b.org": "Heart [REMOVED]. [REMOVED] heart [EMAIL]",
+        "The ZYXBY. The heart": "The [REMOVED]. The heart",
+        "heart valve10.0.0.1": "heart [heart][IP]",
+        "The heart VALVE": "The heart [heart]",
+        "c@d.org": "[EMAIL]",
+    }
+    texts = [*expected, None, "", "...", *["The heart"] * 4, *["The rest"] * 40]
+    given = [*numbered(texts), *numbered(texts), *({"doc_id": None, "text": t} for t in texts)]
+    found = rows(sanitize(frame(spark, given), Policy(max_disclosure=0.8, everywhere=True)))
+    assert Counter((row["doc_id"], row["sanitized_text"]) for row in found) == Counter(
+        (row["doc_id"], expected.get(row["text"], row["text"])) for row in given
+    )
+
+
+def test_nothing_to_edit_anywhere(spark):
+    policy = Policy(everywhere=True)
+    assert rows(sanitize(frame(spark, []), policy)) == []
+    found = rows(sanitize(frame(spark, numbered(["a@b.org", None])), policy))
+    assert {row["sanitized_text"] for row in found} == {"[EMAIL]", None}
+
+
 def test_two_megabytes_of_rare_words_and_addresses(spark):
     words = [f"u{n}@example.org" if n % 10 == 0 else f"räre{n}" for n in range(170_001)]
     docs = frame(spark, numbered([" ".join(words), *["plain words"] * 9]))
